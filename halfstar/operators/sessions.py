@@ -1,0 +1,31 @@
+"""Group each user's ratings into sittings."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from halfstar.operators.joins import lookup
+
+
+def rating_sessions(ratings: DataFrame, gap_seconds: int) -> DataFrame:
+    """One row per user and run of ratings that has no pause longer than ``gap_seconds``.
+
+    Ratings in one time slot as long as the gap always belong together, so slots are aggregated
+    first and only they are put in order. A user's window is then bounded by the time span, not by
+    how much they rated.
+    """
+    slotted = ratings.withColumn("slot", F.floor(F.col("rated_at") / gap_seconds))
+    slots = slotted.groupBy("user_id", "slot").agg(F.min("rated_at").alias("first"), F.max("rated_at").alias("last"))
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    continues = F.try_subtract("first", F.lag("last").over(in_order)) <= gap_seconds
+    starts = slots.withColumn("starts", F.when(continues, 0).otherwise(1))
+    numbered = starts.select("user_id", "slot", F.sum("starts").over(in_order).alias("session"))
+    sessions = lookup(slotted, numbered, ["user_id", "slot"]).groupBy("user_id", "session").agg(
+        F.min("rated_at").alias("first_rated_at"),
+        F.max("rated_at").alias("last_rated_at"),
+        F.count("*").alias("n_ratings"),
+        F.count_distinct("movie_id").alias("n_movies"),
+        F.avg("rating").alias("mean_rating"),
+    )
+    return sessions.drop("session")
