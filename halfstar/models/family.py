@@ -1,0 +1,193 @@
+"""Fit many additive models in the passes that one model needs.
+
+An additive model is the mean rating plus one effect per factor. Factors are taken once each, in
+order: a value's effect is the sum of its rows' residuals divided by ``count + lambda``, and is then
+subtracted from those residuals.
+
+A family varies that fit in two ways. Each *variant* is a tuple with one lambda per factor; all
+variants see the same rows and are computed side by side. Each *group*, such as a fold, has its own
+rows. Variants that agree in their earlier lambdas have the same residuals and share them, so the
+first factor's table stays narrow however many variants there are. Once only coarse factors remain,
+the rows are rolled up to one per combination of them, and the ratings are not read again.
+
+Expressions are written as SQL text because a family has thousands of terms, and building each as
+a ``Column`` costs a call into the JVM.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from halfstar.models.factors import Factor
+from halfstar.operators.joins import Facts, Side
+from halfstar.storage.scratch import materialize
+
+# With more sums per id than this, shuffling the narrow rows beats shuffling partial sums.
+WIDE = 8
+
+Variant = tuple[float, ...]
+
+
+@dataclass(frozen=True)
+class ResidualSums:
+    """A keyed table of row counts ``n`` and of ``residual`` sums after the first few factors.
+
+    ``prefixes`` lists the choices of lambdas for those factors. With more than one, ``residual``
+    is an array in the same order.
+    """
+
+    table: DataFrame
+    prefixes: Sequence[Variant]
+
+    @property
+    def depth(self) -> int:
+        """How many factors have been subtracted."""
+        return len(self.prefixes[0])
+
+    @cached_property
+    def facts(self) -> Facts:
+        """The table as the many side of a join."""
+        return Facts(self.table)
+
+    def side(self, factor: Factor, groups: Sequence[str]) -> Side:
+        """The table as a lookup that adds the columns which :meth:`effect_sql` reads."""
+        names = {"n": f"n_{self.depth}", "residual": f"residual_{self.depth}"}
+        return factor.side(self.table.withColumnsRenamed(names), *groups)
+
+    def residual_sql(self, variant: Variant, column: str = "residual") -> str:
+        """A variant's residual sum."""
+        if len(self.prefixes) == 1:
+            return column
+        return f"get({column}, {self.prefixes.index(variant[: self.depth])})"
+
+    def effect_sql(self, variant: Variant) -> str:
+        """A variant's effect of the factor by which the table is keyed."""
+        residual = self.residual_sql(variant, f"residual_{self.depth}")
+        return f"{residual} / (n_{self.depth} + {_double(variant[self.depth])})"
+
+
+@dataclass(frozen=True)
+class Groups:
+    """The grouping column, if any, and each group's size and mean. No column means group None."""
+
+    keys: Sequence[str]
+    sizes: Mapping[int | None, int]
+    means: Mapping[int | None, float]
+
+    @property
+    def mean_sql(self) -> str:
+        """The mean of a row's group; null if that group had nothing to fit on."""
+        if self.keys and self.means:
+            cases = " ".join(f"WHEN {group} THEN {_double(mean)}" for group, mean in self.means.items())
+            return f"(CASE {self.keys[0]} {cases} END)"
+        return _double(self.means.get(None))
+
+
+@dataclass(frozen=True)
+class EffectFamily:
+    """Fitted models, one per group and variant."""
+
+    variants: Sequence[Variant]
+    groups: Groups
+    stages: Mapping[Factor, ResidualSums]
+
+    def effect_table(self, factor: Factor, variant: Variant) -> DataFrame:
+        """One variant's ``n_ratings`` and ``effect`` for each value of a factor."""
+        stage, keys = self.stages[factor], self.groups.keys
+        values = [f"n_{stage.depth} AS n_ratings", f"{stage.effect_sql(variant)} AS effect"]
+        return stage.side(factor, keys).table.selectExpr(*keys, factor.column, *values)
+
+    def errors(self, rows: DataFrame, known_only: bool = False) -> DataFrame:
+        """Score ``rows`` with their group's models; one row per group and ``variant`` number.
+
+        A row with any unknown value is predicted as the mean and counted in ``n_fallback``, or
+        left out with ``known_only``. ``baseline_rmse`` is the error of always predicting the mean.
+        """
+        stages = self.stages.values()
+        known = " AND ".join(f"n_{stage.depth} IS NOT NULL" for stage in stages)
+        joined = Facts(rows).join(*[stage.side(f, self.groups.keys) for f, stage in self.stages.items()])
+        joined = joined.selectExpr("*", f"rating - {self.groups.mean_sql} AS centred", f"{known} AS known")
+        if known_only:
+            joined = joined.where("known")
+        effects = [" + ".join(stage.effect_sql(variant) for stage in stages) for variant in self.variants]
+        scores = [f"sqrt(sum(pow(centred - if(known, {total}, 0), 2)) / count(*))" for total in effects]
+        totals = joined.groupBy(*self.groups.keys).agg(
+            F.count("*").alias("n_scored"),
+            F.count_if(~F.col("known")).alias("n_fallback"),
+            F.sqrt(F.avg(F.pow("centred", 2))).alias("baseline_rmse"),
+            F.expr(f"array({', '.join(scores)})").alias("scores"),
+        )
+        return totals.select("*", F.posexplode("scores").alias("variant", "rmse")).drop("scores")
+
+
+class FamilyTrainer:
+    """Fits families of ``rating`` on the same rows, reusing every table that an earlier fit made.
+
+    ``group`` names an integer column with a small set of values, each of which gets its own fit.
+    """
+
+    def __init__(self, rows: DataFrame, factors: Sequence[Factor], group: str | None = None):
+        self.factors = list(factors)
+        keys, columns = [group] if group else [], [factor.column for factor in factors]
+        first = rows.groupBy(*keys, columns[0]).agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
+        first = materialize(first)
+        totals = sorted(first.groupBy(*keys or [F.lit(None)]).agg(F.sum("n"), F.sum("stars")).collect())
+        self.groups = Groups(keys, {g: n for g, n, _ in totals}, {g: stars / n for g, n, stars in totals})
+
+        mean = self.groups.mean_sql
+        self._rows = ResidualSums(rows.selectExpr(*keys, *columns, "1L AS n", f"rating - {mean} AS residual"), [()])
+        centred = first.selectExpr(*keys, columns[0], "n", f"stars - n * {mean} AS residual")
+        self._made = {(factors[0],): [ResidualSums(centred, [()])]}
+
+    def fit(self, variants: Sequence[Variant]) -> EffectFamily:
+        """Fit every variant. An infinite lambda leaves its factor out."""
+        if any(len(variant) != len(self.factors) or min(variant) < 0 for variant in variants):
+            raise ValueError("a variant needs one lambda of at least 0 for each factor")
+        level, stages = self._rows, {}
+        for position, factor in enumerate(self.factors):
+            prefixes = list(dict.fromkeys(variant[:position] for variant in variants))
+            remaining = tuple(self.factors[position:])
+            all_coarse = len(remaining) > 1 and not any(later.is_id for later in remaining)
+            if stages and all_coarse and level is self._rows:
+                level = self._sums(level, stages, remaining, prefixes)
+            stages[factor] = self._sums(level, stages, (factor,), prefixes)
+        return EffectFamily(variants, self.groups, stages)
+
+    def _sums(
+        self,
+        level: ResidualSums,
+        stages: Mapping[Factor, ResidualSums],
+        by: tuple[Factor, ...],
+        prefixes: Sequence[Variant],
+    ) -> ResidualSums:
+        """Subtract from ``level`` the stages that it still contains, and sum it by some factors."""
+        made = self._made.setdefault(by, [])
+        for earlier in made:
+            if set(prefixes) <= set(earlier.prefixes):
+                return earlier
+
+        pending = {factor: stage for factor, stage in stages.items() if stage.depth >= level.depth}
+        effects = [" + ".join(stage.effect_sql(p) for stage in pending.values()) or "0" for p in prefixes]
+        sums = [f"sum({level.residual_sql(p)} - n * ({total}))" for p, total in zip(prefixes, effects)]
+        keys = [*self.groups.keys, *[factor.column for factor in by]]
+        joined = level.facts.join(*[stage.side(f, self.groups.keys) for f, stage in pending.items()])
+        if by[0].is_id and len(sums) > WIDE:
+            joined = level.facts.cluster(joined, keys)
+        residual = F.expr(sums[0] if len(sums) == 1 else f"array({', '.join(sums)})")
+        table = joined.groupBy(*keys).agg(F.sum("n").alias("n"), residual.alias("residual"))
+        made.append(ResidualSums(materialize(table), prefixes))
+        return made[-1]
+
+
+def uniform_variants(lambdas: Sequence[float], factors: Sequence[Factor]) -> list[Variant]:
+    """For each lambda, the variant that shrinks all factors by it."""
+    return [(float(lam),) * len(factors) for lam in lambdas]
+
+
+def _double(value: float | None) -> str:
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
