@@ -1,0 +1,10 @@
+"""Genre affinities in DuckDB SQL."""
+
+from halfstar.plans.common_sql import GENRE_NAMES, PREPARED, fit, query
+
+USER_GENRE_AFFINITY = query(
+    PREPARED,
+    fit("m", "prepared", "5"),
+    f"""SELECT user_id, genre, count(*) AS n_ratings, sum(residual) / (count(*) + 5) AS affinity
+    FROM (SELECT *, unnest({GENRE_NAMES}) AS genre FROM m_r5) GROUP BY ALL""",
+)
