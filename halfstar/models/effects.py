@@ -122,10 +122,10 @@ def fit_models(
     family = FamilyTrainer(rows, factors).fit(uniform_variants(lambdas, factors))
     return [
         EffectModel(
-            family.groups.means.get(None),
-            family.groups.sizes.get(None, 0),
+            family.means.get(None),
+            family.sizes.get(None, 0),
             variant[0],
-            {factor: family.effect_table(factor, variant) for factor in factors},
+            family.effect_tables(variant),
         )
         for variant in family.variants
     ]

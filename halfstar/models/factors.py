@@ -21,9 +21,9 @@ class Factor:
     column: str
     is_id: bool = False
 
-    def side(self, table: DataFrame, *further_keys: str) -> Side:
+    def side(self, table: DataFrame) -> Side:
         """How to look rows up in a table keyed by this factor."""
-        return Side(table, [*further_keys, self.column], nullable=[] if self.is_id else [self.column])
+        return Side(table, [self.column], nullable=[] if self.is_id else [self.column])
 
 
 MOVIE = Factor("movie", "movie_id", is_id=True)

@@ -2,13 +2,17 @@
 
 An additive model is the mean rating plus one effect per factor. Factors are taken once each, in
 order: a value's effect is the sum of its rows' residuals divided by ``count + lambda``, and is then
-subtracted from those residuals.
+subtracted from those residuals. Once only coarse factors remain, the rows are rolled up to one per
+combination of them, and the ratings are not read again.
 
-A family varies that fit in two ways. Each *variant* is a tuple with one lambda per factor; all
-variants see the same rows and are computed side by side. Each *group*, such as a fold, has its own
-rows. Variants that agree in their earlier lambdas have the same residuals and share them, so the
-first factor's table stays narrow however many variants there are. Once only coarse factors remain,
-the rows are rolled up to one per combination of them, and the ratings are not read again.
+A family varies that fit in two ways, and neither multiplies the rows that are shuffled:
+
+* A *variant* is a tuple with one lambda per factor. Variants are computed side by side, as the
+  slots of an array. Those that agree in their earlier lambdas have the same residuals and share a
+  slot, so the first factor's table stays narrow however many variants there are.
+* A *sample*, such as a fold, is a numbered subset of the rows with a fit of its own. Samples may
+  overlap. A factor's table has one row per value with a map over the samples, and a rating is
+  repeated for its samples only after the joins.
 
 Expressions are written as SQL text because a family has thousands of terms, and building each as
 a ``Column`` costs a call into the JVM.
@@ -18,14 +22,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models.factors import Factor
-from halfstar.operators.joins import Facts, Side
-from halfstar.storage.scratch import materialize
+from halfstar.operators.joins import Facts
+from halfstar.storage.scratch import materialize, materialize_with
 
 # With more sums per id than this, shuffling the narrow rows beats shuffling partial sums.
 WIDE = 8
@@ -34,154 +37,183 @@ Variant = tuple[float, ...]
 
 
 @dataclass(frozen=True)
-class ResidualSums:
-    """A keyed table of row counts ``n`` and of ``residual`` sums after the first few factors.
-
-    ``prefixes`` lists the choices of lambdas for those factors. With more than one, ``residual``
-    is an array in the same order.
-    """
+class Slots:
+    """The layout of a column that holds one number per distinct choice of the first lambdas."""
 
-    table: DataFrame
     prefixes: Sequence[Variant]
 
+    @classmethod
+    def of(cls, variants: Sequence[Variant], depth: int) -> Slots:
+        """The slots that tell these variants apart by their first ``depth`` lambdas."""
+        return cls(list(dict.fromkeys(variant[:depth] for variant in variants)))
+
+    def __len__(self) -> int:
+        return len(self.prefixes)
+
     @property
     def depth(self) -> int:
-        """How many factors have been subtracted."""
+        """How many lambdas the numbers depend on."""
         return len(self.prefixes[0])
 
-    @cached_property
-    def facts(self) -> Facts:
-        """The table as the many side of a join."""
-        return Facts(self.table)
-
-    def side(self, factor: Factor, groups: Sequence[str]) -> Side:
-        """The table as a lookup that adds the columns which :meth:`effect_sql` reads."""
-        names = {"n": f"n_{self.depth}", "residual": f"residual_{self.depth}"}
-        return factor.side(self.table.withColumnsRenamed(names), *groups)
+    def serves(self, variants: Sequence[Variant]) -> bool:
+        """Whether each of the variants has a slot."""
+        return all(variant[: self.depth] in self.prefixes for variant in variants)
 
-    def residual_sql(self, variant: Variant, column: str = "residual") -> str:
-        """A variant's residual sum."""
-        if len(self.prefixes) == 1:
-            return column
-        return f"get({column}, {self.prefixes.index(variant[: self.depth])})"
+    def pack(self, values: Sequence[str]) -> str:
+        """SQL for the column: an array, or the number itself if there is only one."""
+        return values[0] if len(self) == 1 else f"array({', '.join(values)})"
 
-    def effect_sql(self, variant: Variant) -> str:
-        """A variant's effect of the factor by which the table is keyed."""
-        residual = self.residual_sql(variant, f"residual_{self.depth}")
-        return f"{residual} / (n_{self.depth} + {_double(variant[self.depth])})"
+    def unpack(self, column: str, variant: Variant) -> str:
+        """SQL for a variant's number."""
+        return column if len(self) == 1 else f"get({column}, {self.prefixes.index(variant[: self.depth])})"
 
 
 @dataclass(frozen=True)
-class Groups:
-    """The grouping column, if any, and each group's size and mean. No column means group None."""
+class Stage:
+    """One factor's table. For each value it has the count ``n_<position>`` and, in the slots of
+    ``value_<position>``, either the effects or the residual sums that they are made from."""
 
-    keys: Sequence[str]
-    sizes: Mapping[int | None, int]
-    means: Mapping[int | None, float]
+    factor: Factor
+    position: int
+    slots: Slots
+    table: DataFrame
 
-    @property
-    def mean_sql(self) -> str:
-        """The mean of a row's group; null if that group had nothing to fit on."""
-        if self.keys and self.means:
-            cases = " ".join(f"WHEN {group} THEN {_double(mean)}" for group, mean in self.means.items())
-            return f"(CASE {self.keys[0]} {cases} END)"
-        return _double(self.means.get(None))
+    def effect_sql(self, variant: Variant) -> str:
+        """SQL for a variant's effect, over rows that were joined to the table."""
+        value = self.slots.unpack(f"value_{self.position}", variant)
+        if self.slots.depth > self.position:
+            return value
+        return f"{value} / (n_{self.position} + {_double(variant[self.position])})"
 
 
 @dataclass(frozen=True)
 class EffectFamily:
-    """Fitted models, one per group and variant."""
+    """Fitted models, one per sample and variant. Without samples the only key is ``None``."""
 
     variants: Sequence[Variant]
-    groups: Groups
-    stages: Mapping[Factor, ResidualSums]
+    sizes: Mapping[int | None, int]
+    means: Mapping[int | None, float]
+    stages: Sequence[Stage]
 
-    def effect_table(self, factor: Factor, variant: Variant) -> DataFrame:
-        """One variant's ``n_ratings`` and ``effect`` for each value of a factor."""
-        stage, keys = self.stages[factor], self.groups.keys
-        values = [f"n_{stage.depth} AS n_ratings", f"{stage.effect_sql(variant)} AS effect"]
-        return stage.side(factor, keys).table.selectExpr(*keys, factor.column, *values)
+    def effect_tables(self, variant: Variant) -> dict[Factor, DataFrame]:
+        """One variant's ``n_ratings`` and ``effect`` per factor, for a family without samples."""
+        return {
+            stage.factor: stage.table.selectExpr(
+                stage.factor.column, f"n_{stage.position} AS n_ratings", f"{stage.effect_sql(variant)} AS effect"
+            )
+            for stage in self.stages
+        }
 
-    def errors(self, rows: DataFrame, known_only: bool = False) -> DataFrame:
-        """Score ``rows`` with their group's models; one row per group and ``variant`` number.
+    def errors(self, rows: DataFrame, samples: Column | None = None, known_only: bool = False) -> DataFrame:
+        """Score each row with the models of its ``samples``; one row per ``sample`` and ``variant``.
 
         A row with any unknown value is predicted as the mean and counted in ``n_fallback``, or
         left out with ``known_only``. ``baseline_rmse`` is the error of always predicting the mean.
         """
-        stages = self.stages.values()
-        known = " AND ".join(f"n_{stage.depth} IS NOT NULL" for stage in stages)
-        joined = Facts(rows).join(*[stage.side(f, self.groups.keys) for f, stage in self.stages.items()])
-        joined = joined.selectExpr("*", f"rating - {self.groups.mean_sql} AS centred", f"{known} AS known")
-        if known_only:
-            joined = joined.where("known")
-        effects = [" + ".join(stage.effect_sql(variant) for stage in stages) for variant in self.variants]
-        scores = [f"sqrt(sum(pow(centred - if(known, {total}, 0), 2)) / count(*))" for total in effects]
-        totals = joined.groupBy(*self.groups.keys).agg(
+        known = " AND ".join(f"n_{stage.position} IS NOT NULL" for stage in self.stages)
+        joined = _per_sample(_join(Facts(rows), self.stages), self.stages, samples)
+        joined = joined.selectExpr("*", f"rating - {_mean_sql(self.means)} AS centred", f"{known} AS known")
+        effects = [" + ".join(stage.effect_sql(variant) for stage in self.stages) for variant in self.variants]
+        squares = [f"sum(pow(centred - if(known, {total}, 0), 2))" for total in effects]
+        totals = (joined.where("known") if known_only else joined).groupBy(*_sample_key(samples)).agg(
             F.count("*").alias("n_scored"),
             F.count_if(~F.col("known")).alias("n_fallback"),
             F.sqrt(F.avg(F.pow("centred", 2))).alias("baseline_rmse"),
-            F.expr(f"array({', '.join(scores)})").alias("scores"),
+            F.expr(f"array({', '.join(squares)})").alias("squares"),
         )
-        return totals.select("*", F.posexplode("scores").alias("variant", "rmse")).drop("scores")
+        scores = totals.select("*", F.posexplode("squares").alias("variant", "square"))
+        return scores.withColumn("rmse", F.sqrt(F.try_divide("square", "n_scored"))).drop("squares", "square")
+
+
+@dataclass(frozen=True)
+class _Level:
+    """Rows that stand for ``n`` ratings each, with the ``residual`` left after some factors."""
+
+    facts: Facts
+    slots: Slots
+    samples: Column | None = None
 
 
 class FamilyTrainer:
     """Fits families of ``rating`` on the same rows, reusing every table that an earlier fit made.
 
-    ``group`` names an integer column with a small set of values, each of which gets its own fit.
+    ``samples`` is the array of the samples that a row belongs to, out of a small set of integers.
     """
 
-    def __init__(self, rows: DataFrame, factors: Sequence[Factor], group: str | None = None):
-        self.factors = list(factors)
-        keys, columns = [group] if group else [], [factor.column for factor in factors]
-        first = rows.groupBy(*keys, columns[0]).agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
-        first = materialize(first)
-        totals = sorted(first.groupBy(*keys or [F.lit(None)]).agg(F.sum("n"), F.sum("stars")).collect())
-        self.groups = Groups(keys, {g: n for g, n, _ in totals}, {g: stars / n for g, n, stars in totals})
-
-        mean = self.groups.mean_sql
-        self._rows = ResidualSums(rows.selectExpr(*keys, *columns, "1L AS n", f"rating - {mean} AS residual"), [()])
-        centred = first.selectExpr(*keys, columns[0], "n", f"stars - n * {mean} AS residual")
-        self._made = {(factors[0],): [ResidualSums(centred, [()])]}
+    def __init__(self, rows: DataFrame, factors: Sequence[Factor], samples: Column | None = None):
+        self._factors, self._samples = list(factors), samples
+        key, sample = factors[0].column, _sample_key(samples)
+        first = _per_sample(rows, [], samples).groupBy(*sample, key).agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
+        if sample:
+            first = materialize(first)
+            totals = sorted(first.groupBy(*sample).agg(F.sum("n"), F.sum("stars")).collect())
+        else:
+            first, total = materialize_with(first, n=F.sum("n"), stars=F.sum("stars"))
+            totals = [(None, total["n"], total["stars"])] if total["n"] else []
+        self.sizes = {number: n for number, n, _ in totals}
+        self.means = {number: stars / n for number, n, stars in totals}
+
+        centred = first.selectExpr(*sample, key, "n", f"stars - n * {_mean_sql(self.means)} AS residual")
+        self._ratings = _Level(Facts(rows), Slots([()]), samples)
+        self._rollups: list[_Level] = []
+        self._stages = [Stage(factors[0], 0, Slots([()]), self._by_value(centred, 0))]
 
     def fit(self, variants: Sequence[Variant]) -> EffectFamily:
         """Fit every variant. An infinite lambda leaves its factor out."""
-        if any(len(variant) != len(self.factors) or min(variant) < 0 for variant in variants):
+        if any(len(variant) != len(self._factors) or min(variant) < 0 for variant in variants):
             raise ValueError("a variant needs one lambda of at least 0 for each factor")
-        level, stages = self._rows, {}
-        for position, factor in enumerate(self.factors):
-            prefixes = list(dict.fromkeys(variant[:position] for variant in variants))
-            remaining = tuple(self.factors[position:])
-            all_coarse = len(remaining) > 1 and not any(later.is_id for later in remaining)
-            if stages and all_coarse and level is self._rows:
-                level = self._sums(level, stages, remaining, prefixes)
-            stages[factor] = self._sums(level, stages, (factor,), prefixes)
-        return EffectFamily(variants, self.groups, stages)
-
-    def _sums(
-        self,
-        level: ResidualSums,
-        stages: Mapping[Factor, ResidualSums],
-        by: tuple[Factor, ...],
-        prefixes: Sequence[Variant],
-    ) -> ResidualSums:
-        """Subtract from ``level`` the stages that it still contains, and sum it by some factors."""
-        made = self._made.setdefault(by, [])
-        for earlier in made:
-            if set(prefixes) <= set(earlier.prefixes):
-                return earlier
-
-        pending = {factor: stage for factor, stage in stages.items() if stage.depth >= level.depth}
-        effects = [" + ".join(stage.effect_sql(p) for stage in pending.values()) or "0" for p in prefixes]
-        sums = [f"sum({level.residual_sql(p)} - n * ({total}))" for p, total in zip(prefixes, effects)]
-        keys = [*self.groups.keys, *[factor.column for factor in by]]
-        joined = level.facts.join(*[stage.side(f, self.groups.keys) for f, stage in pending.items()])
-        if by[0].is_id and len(sums) > WIDE:
-            joined = level.facts.cluster(joined, keys)
-        residual = F.expr(sums[0] if len(sums) == 1 else f"array({', '.join(sums)})")
-        table = joined.groupBy(*keys).agg(F.sum("n").alias("n"), residual.alias("residual"))
-        made.append(ResidualSums(materialize(table), prefixes))
-        return made[-1]
+        level, stages = self._ratings, []
+        for position in range(len(self._factors)):
+            remaining = self._factors[position:]
+            all_coarse = len(remaining) > 1 and not any(factor.is_id for factor in remaining)
+            if stages and all_coarse and level is self._ratings:
+                level = self._rollup(stages, variants)
+            stages.append(self._next_stage(level, stages, variants))
+        return EffectFamily(variants, self.sizes, self.means, stages)
+
+    def _rollup(self, stages: Sequence[Stage], variants: Sequence[Variant]) -> _Level:
+        for level in self._rollups:
+            if level.slots.serves(variants):
+                return level
+        slots, keys = Slots.of(variants, len(stages)), [f.column for f in self._factors[len(stages) :]]
+        self._rollups.append(_Level(Facts(materialize(self._sums(self._ratings, stages, keys, slots))), slots))
+        return self._rollups[-1]
+
+    def _next_stage(self, level: _Level, stages: Sequence[Stage], variants: Sequence[Variant]) -> Stage:
+        position, factor = len(stages), self._factors[len(stages)]
+        for stage in self._stages:
+            if stage.position == position and stage.slots.serves(variants):
+                return stage
+        # Stored effects spare every lookup its divisions; stored sums serve any lambda.
+        sums, effects = Slots.of(variants, position), Slots.of(variants, position + 1)
+        slots = effects if len(sums) == len(effects) > WIDE else sums
+        cluster = factor.is_id and len(slots) * len(self.means) > WIDE
+        table = self._by_value(self._sums(level, stages, [factor.column], slots, cluster), position)
+        self._stages.append(Stage(factor, position, slots, materialize(table)))
+        return self._stages[-1]
+
+    def _sums(self, level: _Level, stages: Sequence[Stage], keys: Sequence[str], slots: Slots, cluster: bool = False) -> DataFrame:
+        """Subtract from a level the stages that it still contains, and sum it by ``keys``."""
+        pending = stages[level.slots.depth :]
+        rows = _join(level.facts, pending)
+        rows = _per_sample(level.facts.cluster(rows, keys) if cluster else rows, pending, level.samples)
+        if level is self._ratings:
+            rows = rows.withColumns({"n": F.lit(1), "residual": F.expr(f"rating - {_mean_sql(self.means)}")})
+
+        def value(prefix: Variant) -> str:
+            effects = " + ".join(stage.effect_sql(prefix) for stage in pending) or "0"
+            total = f"sum({level.slots.unpack('residual', prefix)} - n * ({effects}))"
+            return total if slots.depth == len(stages) else f"{total} / (sum(n) + {_double(prefix[-1])})"
+
+        values = F.expr(slots.pack([value(prefix) for prefix in slots.prefixes]))
+        return rows.groupBy(*_sample_key(self._samples), *keys).agg(F.sum("n").alias("n"), values.alias("residual"))
+
+    def _by_value(self, sums: DataFrame, position: int) -> DataFrame:
+        key = self._factors[position].column
+        if self._samples is None:
+            return sums.toDF(key, f"n_{position}", f"value_{position}")
+        entries = F.collect_list(F.struct("sample", F.struct("n", "residual")))
+        return sums.groupBy(key).agg(F.map_from_entries(entries).alias(f"samples_{position}"))
 
 
 def uniform_variants(lambdas: Sequence[float], factors: Sequence[Factor]) -> list[Variant]:
@@ -189,5 +221,33 @@ def uniform_variants(lambdas: Sequence[float], factors: Sequence[Factor]) -> lis
     return [(float(lam),) * len(factors) for lam in lambdas]
 
 
+def _join(facts: Facts, stages: Sequence[Stage]) -> DataFrame:
+    return facts.join(*[stage.factor.side(stage.table) for stage in stages])
+
+
+def _sample_key(samples: Column | None) -> list[str]:
+    return [] if samples is None else ["sample"]
+
+
+def _per_sample(rows: DataFrame, stages: Sequence[Stage], samples: Column | None) -> DataFrame:
+    """Repeat joined rows for their samples, and take each stage's numbers for the row's sample."""
+    if samples is not None:
+        rows = rows.withColumn("sample", F.explode(samples))
+    picks = [
+        f"try_element_at(samples_{stage.position}, sample).{field} AS {name}_{stage.position}"
+        for stage in stages
+        if f"samples_{stage.position}" in stage.table.columns
+        for field, name in (("n", "n"), ("residual", "value"))
+    ]
+    return rows.selectExpr("*", *picks)
+
+
+def _mean_sql(means: Mapping[int | None, float]) -> str:
+    """The mean of a row's sample; null if that sample had nothing to fit on."""
+    if not means or None in means:
+        return _double(means.get(None))
+    return f"(CASE sample {' '.join(f'WHEN {number} THEN {_double(mean)}' for number, mean in means.items())} END)"
+
+
 def _double(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"

@@ -37,16 +37,18 @@ def cross_validate(
     if fit_on not in ("fold", "rest"):
         raise ValueError("fit_on must be 'fold' or 'rest'")
     numbers = list(range(1, folds + 1))
-    others = folded.withColumn("fold", F.explode(F.array(*[(F.col("fold") + k - 1) % folds + 1 for k in numbers[:-1]])))
-    fitted, scored = (folded, others) if fit_on == "fold" else (others, folded)
+    own = F.array("fold")
+    others = F.array(*[(F.col("fold") + step) % folds + 1 for step in range(folds - 1)])
+    fitted, scored = (own, others) if fit_on == "fold" else (others, own)
 
-    family = FamilyTrainer(fitted, factors, group="fold").fit(uniform_variants(lambdas, factors))
+    family = FamilyTrainer(folded, factors, fitted).fit(uniform_variants(lambdas, factors))
+    errors = materialize(family.errors(folded, scored).withColumnRenamed("sample", "fold"))
     trials = small_table(
         folded.sparkSession,
-        [(i, float(lam), fold, family.groups.sizes.get(fold, 0)) for i, lam in enumerate(lambdas) for fold in numbers],
+        [(i, float(lam), fold, family.sizes.get(fold, 0)) for i, lam in enumerate(lambdas) for fold in numbers],
         "variant INT, lam DOUBLE, fold INT, n_fit BIGINT",
     )
-    scores = trials.join(materialize(family.errors(scored)), ["variant", "fold"], "left")
+    scores = trials.join(errors, ["variant", "fold"], "left")
     scores = scores.fillna(0, ["n_scored", "n_fallback"])
     return scores.select("lam", "fold", "n_fit", "n_scored", "n_fallback", "rmse")
 
@@ -86,7 +88,7 @@ def search_lambdas(
     """
     schema = "sweep INT, factor STRING, lam DOUBLE, rmse DOUBLE"
     trainer = FamilyTrainer(train, factors)
-    if not trainer.groups.sizes or holdout.isEmpty():
+    if not trainer.sizes or holdout.isEmpty():
         return small_table(train.sparkSession, [], schema)
     # Fitting every choice for the id factors now means that no step reads the ratings again.
     choices = sorted({*candidates, start})

@@ -80,7 +80,7 @@ def draw_holdout(rows: DataFrame, draw: Draw, share: Fraction) -> DataFrame:
     """Add ``held_out``, true for the first ``share`` of each stratum, rounded up."""
     if not 0 < share <= 1:
         raise ValueError("the held-out share must lie above 0 and at most at 1")
-    bucketed = materialize(_with_buckets(rows, draw))
+    bucketed = materialize(_with_buckets(rows, draw).drop("_ticket"))
     boundaries = [
         bucket
         for bucket in _count_buckets(bucketed)
@@ -93,7 +93,7 @@ def draw_holdout(rows: DataFrame, draw: Draw, share: Fraction) -> DataFrame:
     number = F.col("_bucket")
     clear = bucketed.where(number != boundary).select(*rows.columns, (number < boundary).alias("held_out"))
     drawn = F.col("draw_rank") <= holdout_size(F.col("stratum_size"), share)
-    close = _ranked(bucketed.where(number == boundary), draw, boundaries)
+    close = _ranked(bucketed.where(number == boundary).withColumn("_ticket", draw.ticket), draw, boundaries)
     return clear.unionByName(materialize(close.select(*rows.columns, drawn.alias("held_out"))))
 
 
@@ -132,8 +132,8 @@ def _with_buckets(rows: DataFrame, draw: Draw, rows_per_break: int | None = None
     digits = 2
     while digits < MAX_BUCKET_DIGITS and labels.size > ROWS_PER_BUCKET * 16**digits:
         digits += 1
-    bucket = F.conv(F.substring(draw.ticket, 1, digits), 16, 10).cast("int")
-    return spread(rows).withColumns({"stratum": stratum, "_bucket": bucket})
+    bucket = F.conv(F.substring("_ticket", 1, digits), 16, 10).cast("int")
+    return spread(rows).withColumn("_ticket", draw.ticket).withColumns({"stratum": stratum, "_bucket": bucket})
 
 
 def _count_buckets(bucketed: DataFrame) -> list[_Bucket]:
@@ -146,7 +146,7 @@ def _count_buckets(bucketed: DataFrame) -> list[_Bucket]:
 
 
 def _ranked(bucketed: DataFrame, draw: Draw, buckets: Sequence[_Bucket]) -> DataFrame:
-    order = Window.partitionBy("stratum", "_bucket").orderBy(draw.ticket, draw.label)
+    order = Window.partitionBy("_bucket", "stratum").orderBy("_ticket", draw.label)
     if any(_is_crowded(bucket) for bucket in buckets):
         copies = F.col("_copies")
         through = F.sum(copies).over(order.rowsBetween(Window.unboundedPreceding, 0))
@@ -161,9 +161,9 @@ def _ranked(bucketed: DataFrame, draw: Draw, buckets: Sequence[_Bucket]) -> Data
         "stratum INT, _bucket INT, _rows_before BIGINT, stratum_size BIGINT",
     )
     return (
-        placed.join(F.broadcast(starts), ["stratum", "_bucket"])
+        placed.join(F.broadcast(starts), ["stratum", "_bucket"], "left")
         .withColumn("draw_rank", F.col("_rows_before") + F.col("_place"))
-        .drop("_bucket", "_place", "_rows_before")
+        .drop("_ticket", "_bucket", "_place", "_rows_before")
     )
 
 

@@ -132,6 +132,6 @@ def _top_percents(ratings: DataFrame, side: str) -> DataFrame:
 
     members = F.least(last, end_of(percent)) - F.greatest(first - 1, end_of(percent - 1))
     pieces = tiers.withColumn("top_percent", F.explode(F.sequence(percent_of(first), percent_of(last))))
-    return pieces.groupBy(F.lit(side).alias("side"), "top_percent").agg(
+    return pieces.where(members > 0).groupBy(F.lit(side).alias("side"), "top_percent").agg(
         F.sum(members).alias("n_ids"), F.sum(members * F.col("size")).alias("n_ratings")
     )
