@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 from pathlib import Path
 
@@ -9,6 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def sample_dir(scale: str) -> str:
@@ -51,3 +54,15 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with nulls first."""
     rows = [tuple(row) for row in frame.select(*columns or frame.columns).collect()]
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
+def largest_partition(frame: DataFrame) -> int:
+    """The most rows that one task produces."""
+    return frame.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0]
