@@ -18,7 +18,11 @@ def on_scale(rating: Column) -> Column:
 
 def clip_to_scale(prediction: Column) -> Column:
     """The nearest value on the star scale; null stays null."""
-    return F.when(prediction < MIN_STARS, MIN_STARS).when(prediction > MAX_STARS, MAX_STARS).otherwise(prediction)
+    return (
+        F.when(prediction < MIN_STARS, MIN_STARS)
+        .when(prediction > MAX_STARS, MAX_STARS)
+        .otherwise(prediction)
+    )
 
 
 def is_valid_rating() -> Column:

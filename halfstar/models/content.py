@@ -40,7 +40,9 @@ def with_expected_rating(movies: DataFrame) -> DataFrame:
         }
     )
     rated = described.where("n_ratings > 0")
-    evidence, mean, deviation = rated.agg(F.sum("trust"), F.avg("mean_rating"), F.stddev_pop("mean_rating")).first()
+    evidence, mean, deviation = rated.agg(
+        F.sum("trust"), F.avg("mean_rating"), F.stddev_pop("mean_rating")
+    ).first()
     if not evidence or deviation < 1e-6:
         return movies.withColumn("expected_rating", F.lit(mean or MID_SCALE))
 
@@ -49,7 +51,11 @@ def with_expected_rating(movies: DataFrame) -> DataFrame:
     steps = [
         CountVectorizer(inputCol="terms", outputCol="present", vocabSize=MAX_TERMS),
         VectorAssembler(inputCols=["present", "trend"], outputCol="features"),
-        LinearRegression(labelCol="mean_rating", weightCol="trust", regParam=penalty, standardization=False),
+        LinearRegression(
+            labelCol="mean_rating", weightCol="trust", regParam=penalty, standardization=False
+        ),
     ]
     predicted = Pipeline(stages=steps).fit(rated).transform(described)
-    return predicted.select(*movies.columns, clip_to_scale(F.col("prediction")).alias("expected_rating"))
+    return predicted.select(
+        *movies.columns, clip_to_scale(F.col("prediction")).alias("expected_rating")
+    )

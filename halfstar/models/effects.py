@@ -40,7 +40,10 @@ class EffectModel:
         return [
             factor.side(
                 table.withColumnsRenamed(
-                    {"effect": f"{prefix}{factor.name}_effect", "n_ratings": f"{prefix}{factor.name}_support"}
+                    {
+                        "effect": f"{prefix}{factor.name}_effect",
+                        "n_ratings": f"{prefix}{factor.name}_support",
+                    }
                 )
             )
             for factor, table in self.effects.items()
@@ -62,7 +65,9 @@ class EffectModel:
         ``mu`` and ``fell_back`` is true.
         """
         total = self.stages()[-1]
-        return self.attach(rows).withColumns({"prediction": F.coalesce(total, self.mean), "fell_back": total.isNull()})
+        return self.attach(rows).withColumns(
+            {"prediction": F.coalesce(total, self.mean), "fell_back": total.isNull()}
+        )
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Predict rated rows and add ``error``, the rating minus the prediction."""
@@ -87,7 +92,9 @@ class EffectModel:
         It is a single write, so a model at ``path`` is replaced only once the new one is complete.
         """
         header = self._header()
-        tables = [table.withColumn("factor", F.lit(factor.name)) for factor, table in self.effects.items()]
+        tables = [
+            table.withColumn("factor", F.lit(factor.name)) for factor, table in self.effects.items()
+        ]
         write_table(union_all([header, *tables]), path, partition_by=["factor"])
         return load_model(header.sparkSession, path)
 
@@ -108,11 +115,17 @@ def load_model(spark: SparkSession, path: str) -> EffectModel:
 
     def effect_table(factor: Factor) -> DataFrame:
         folder = f"{version}/factor={factor.name}"
-        table = spark.read.schema(stored.schema).parquet(folder) if header.n_ratings else stored.limit(0)
+        table = (
+            spark.read.schema(stored.schema).parquet(folder)
+            if header.n_ratings
+            else stored.limit(0)
+        )
         return table.select(factor.column, "n_ratings", "effect")
 
     factors = [Factor(*fields) for fields in header.factors]
-    return EffectModel(header.effect, header.n_ratings, header.lam, {f: effect_table(f) for f in factors})
+    return EffectModel(
+        header.effect, header.n_ratings, header.lam, {f: effect_table(f) for f in factors}
+    )
 
 
 def fit_models(

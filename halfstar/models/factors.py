@@ -23,7 +23,8 @@ class Factor:
 
     def side(self, table: DataFrame) -> Side:
         """How to look rows up in a table keyed by this factor."""
-        return Side(table, [self.column], nullable=[] if self.is_id else [self.column])
+        keys = [self.column]
+        return Side(table, keys) if self.is_id else Side(table, keys, nullable=keys, few_keys=True)
 
 
 MOVIE = Factor("movie", "movie_id", is_id=True)

@@ -65,7 +65,11 @@ class Slots:
 
     def unpack(self, column: str, variant: Variant) -> str:
         """SQL for a variant's number."""
-        return column if len(self) == 1 else f"get({column}, {self.prefixes.index(variant[: self.depth])})"
+        return (
+            column
+            if len(self) == 1
+            else f"get({column}, {self.prefixes.index(variant[: self.depth])})"
+        )
 
 
 @dataclass(frozen=True)
@@ -99,12 +103,16 @@ class EffectFamily:
         """One variant's ``n_ratings`` and ``effect`` per factor, for a family without samples."""
         return {
             stage.factor: stage.table.selectExpr(
-                stage.factor.column, f"n_{stage.position} AS n_ratings", f"{stage.effect_sql(variant)} AS effect"
+                stage.factor.column,
+                f"n_{stage.position} AS n_ratings",
+                f"{stage.effect_sql(variant)} AS effect",
             )
             for stage in self.stages
         }
 
-    def errors(self, rows: DataFrame, samples: Column | None = None, known_only: bool = False) -> DataFrame:
+    def errors(
+        self, rows: DataFrame, samples: Column | None = None, known_only: bool = False
+    ) -> DataFrame:
         """Score each row with the models of its ``samples``; one row per ``sample`` and ``variant``.
 
         A row with any unknown value is predicted as the mean and counted in ``n_fallback``, or
@@ -112,17 +120,28 @@ class EffectFamily:
         """
         known = " AND ".join(f"n_{stage.position} IS NOT NULL" for stage in self.stages)
         joined = _per_sample(_join(Facts(rows), self.stages), self.stages, samples)
-        joined = joined.selectExpr("*", f"rating - {_mean_sql(self.means)} AS centred", f"{known} AS known")
-        effects = [" + ".join(stage.effect_sql(variant) for stage in self.stages) for variant in self.variants]
+        joined = joined.selectExpr(
+            "*", f"rating - {_mean_sql(self.means)} AS centred", f"{known} AS known"
+        )
+        effects = [
+            " + ".join(stage.effect_sql(variant) for stage in self.stages)
+            for variant in self.variants
+        ]
         squares = [f"sum(pow(centred - if(known, {total}, 0), 2))" for total in effects]
-        totals = (joined.where("known") if known_only else joined).groupBy(*_sample_key(samples)).agg(
-            F.count("*").alias("n_scored"),
-            F.count_if(~F.col("known")).alias("n_fallback"),
-            F.sqrt(F.avg(F.pow("centred", 2))).alias("baseline_rmse"),
-            F.expr(f"array({', '.join(squares)})").alias("squares"),
+        totals = (
+            (joined.where("known") if known_only else joined)
+            .groupBy(*_sample_key(samples))
+            .agg(
+                F.count("*").alias("n_scored"),
+                F.count_if(~F.col("known")).alias("n_fallback"),
+                F.sqrt(F.avg(F.pow("centred", 2))).alias("baseline_rmse"),
+                F.expr(f"array({', '.join(squares)})").alias("squares"),
+            )
         )
         scores = totals.select("*", F.posexplode("squares").alias("variant", "square"))
-        return scores.withColumn("rmse", F.sqrt(F.try_divide("square", "n_scored"))).drop("squares", "square")
+        return scores.withColumn("rmse", F.sqrt(F.try_divide("square", "n_scored"))).drop(
+            "squares", "square"
+        )
 
 
 @dataclass(frozen=True)
@@ -143,7 +162,11 @@ class FamilyTrainer:
     def __init__(self, rows: DataFrame, factors: Sequence[Factor], samples: Column | None = None):
         self._factors, self._samples = list(factors), samples
         key, sample = factors[0].column, _sample_key(samples)
-        first = _per_sample(rows, [], samples).groupBy(*sample, key).agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
+        first = (
+            _per_sample(rows, [], samples)
+            .groupBy(*sample, key)
+            .agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
+        )
         if sample:
             first = materialize(first)
             totals = sorted(first.groupBy(*sample).agg(F.sum("n"), F.sum("stars")).collect())
@@ -153,7 +176,9 @@ class FamilyTrainer:
         self.sizes = {number: n for number, n, _ in totals}
         self.means = {number: stars / n for number, n, stars in totals}
 
-        centred = first.selectExpr(*sample, key, "n", f"stars - n * {_mean_sql(self.means)} AS residual")
+        centred = first.selectExpr(
+            *sample, key, "n", f"stars - n * {_mean_sql(self.means)} AS residual"
+        )
         self._ratings = _Level(Facts(rows), Slots([()]), samples)
         self._rollups: list[_Level] = []
         self._stages = [Stage(factors[0], 0, Slots([()]), self._by_value(centred, 0))]
@@ -175,11 +200,17 @@ class FamilyTrainer:
         for level in self._rollups:
             if level.slots.serves(variants):
                 return level
-        slots, keys = Slots.of(variants, len(stages)), [f.column for f in self._factors[len(stages) :]]
-        self._rollups.append(_Level(Facts(materialize(self._sums(self._ratings, stages, keys, slots))), slots))
+        slots, keys = Slots.of(variants, len(stages)), [
+            f.column for f in self._factors[len(stages) :]
+        ]
+        self._rollups.append(
+            _Level(Facts(materialize(self._sums(self._ratings, stages, keys, slots))), slots)
+        )
         return self._rollups[-1]
 
-    def _next_stage(self, level: _Level, stages: Sequence[Stage], variants: Sequence[Variant]) -> Stage:
+    def _next_stage(
+        self, level: _Level, stages: Sequence[Stage], variants: Sequence[Variant]
+    ) -> Stage:
         position, factor = len(stages), self._factors[len(stages)]
         for stage in self._stages:
             if stage.position == position and stage.slots.serves(variants):
@@ -192,21 +223,38 @@ class FamilyTrainer:
         self._stages.append(Stage(factor, position, slots, materialize(table)))
         return self._stages[-1]
 
-    def _sums(self, level: _Level, stages: Sequence[Stage], keys: Sequence[str], slots: Slots, cluster: bool = False) -> DataFrame:
+    def _sums(
+        self,
+        level: _Level,
+        stages: Sequence[Stage],
+        keys: Sequence[str],
+        slots: Slots,
+        cluster: bool = False,
+    ) -> DataFrame:
         """Subtract from a level the stages that it still contains, and sum it by ``keys``."""
         pending = stages[level.slots.depth :]
         rows = _join(level.facts, pending)
-        rows = _per_sample(level.facts.cluster(rows, keys) if cluster else rows, pending, level.samples)
+        rows = _per_sample(
+            level.facts.cluster(rows, keys) if cluster else rows, pending, level.samples
+        )
         if level is self._ratings:
-            rows = rows.withColumns({"n": F.lit(1), "residual": F.expr(f"rating - {_mean_sql(self.means)}")})
+            rows = rows.withColumns(
+                {"n": F.lit(1), "residual": F.expr(f"rating - {_mean_sql(self.means)}")}
+            )
 
         def value(prefix: Variant) -> str:
             effects = " + ".join(stage.effect_sql(prefix) for stage in pending) or "0"
             total = f"sum({level.slots.unpack('residual', prefix)} - n * ({effects}))"
-            return total if slots.depth == len(stages) else f"{total} / (sum(n) + {_double(prefix[-1])})"
+            return (
+                total
+                if slots.depth == len(stages)
+                else f"{total} / (sum(n) + {_double(prefix[-1])})"
+            )
 
         values = F.expr(slots.pack([value(prefix) for prefix in slots.prefixes]))
-        return rows.groupBy(*_sample_key(self._samples), *keys).agg(F.sum("n").alias("n"), values.alias("residual"))
+        return rows.groupBy(*_sample_key(self._samples), *keys).agg(
+            F.sum("n").alias("n"), values.alias("residual")
+        )
 
     def _by_value(self, sums: DataFrame, position: int) -> DataFrame:
         key = self._factors[position].column
@@ -246,7 +294,9 @@ def _mean_sql(means: Mapping[int | None, float]) -> str:
     """The mean of a row's sample; null if that sample had nothing to fit on."""
     if not means or None in means:
         return _double(means.get(None))
-    return f"(CASE sample {' '.join(f'WHEN {number} THEN {_double(mean)}' for number, mean in means.items())} END)"
+    return (
+        f"(CASE sample {' '.join(f'WHEN {number} THEN {_double(mean)}' for number, mean in means.items())} END)"
+    )
 
 
 def _double(value: float | None) -> str:

@@ -32,7 +32,9 @@ class JointFit:
     settled: bool
 
 
-def fit_jointly(ratings: DataFrame, lam: float, tolerance: float, max_iterations: int = 200) -> JointFit:
+def fit_jointly(
+    ratings: DataFrame, lam: float, tolerance: float, max_iterations: int = 200
+) -> JointFit:
     """Minimise the squared errors plus ``lam`` times the squared effects, around a fixed mean."""
     if lam <= 0:
         raise ValueError("the joint fit is unique only for a positive lambda")
@@ -42,36 +44,58 @@ def fit_jointly(ratings: DataFrame, lam: float, tolerance: float, max_iterations
     mu = F.lit(totals["mu"]).cast("double")
 
     user_weight = F.col("n") + lam
-    movies = rows.join(Side(users, ["user_id"])).groupBy("movie_id").agg(
-        count.alias("n_ratings"),
-        (count + lam - F.sum(1 / user_weight)).alias("scale"),
-        (lam + F.sum(lam / user_weight)).alias("row_sum"),
-        F.sum(F.col("rating") - mu - (F.col("stars") - F.col("n") * mu) / user_weight).alias("residual"),
+    movies = (
+        rows.join(Side(users, ["user_id"]))
+        .groupBy("movie_id")
+        .agg(
+            count.alias("n_ratings"),
+            (count + lam - F.sum(1 / user_weight)).alias("scale"),
+            (lam + F.sum(lam / user_weight)).alias("row_sum"),
+            F.sum(F.col("rating") - mu - (F.col("stars") - F.col("n") * mu) / user_weight).alias(
+                "residual"
+            ),
+        )
     )
     movies, iterations, bound = _solve(rows, movies, lam, tolerance, max_iterations)
 
     movies = movies.select("movie_id", "n_ratings", "effect")
-    users = rows.join(Side(movies, ["movie_id"])).groupBy("user_id").agg(
-        count.alias("n_ratings"), (F.sum(F.col("rating") - mu - F.col("effect")) / (count + lam)).alias("effect")
+    users = (
+        rows.join(Side(movies, ["movie_id"]))
+        .groupBy("user_id")
+        .agg(
+            count.alias("n_ratings"),
+            (F.sum(F.col("rating") - mu - F.col("effect")) / (count + lam)).alias("effect"),
+        )
     )
     return JointFit(totals["mu"], movies, users, iterations, bound, bound <= tolerance)
 
 
-def _solve(rows: Facts, movies: DataFrame, lam: float, tolerance: float, max_iterations: int) -> tuple[DataFrame, int, float]:
+def _solve(
+    rows: Facts, movies: DataFrame, lam: float, tolerance: float, max_iterations: int
+) -> tuple[DataFrame, int, float]:
     residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
     movies = movies.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
     iterations, previous_norm = 0, float("inf")
     while True:
         movies, state = materialize_with(
-            movies, norm=F.sum(residual * residual / F.col("scale")), bound=F.max(F.abs(residual) / F.col("row_sum"))
+            movies,
+            norm=F.sum(residual * residual / F.col("scale")),
+            bound=F.max(F.abs(residual) / F.col("row_sum")),
         )
         bound = state["bound"] or 0.0
         if bound <= tolerance or iterations == max_iterations:
             return movies, iterations, bound
-        movies = movies.withColumn("direction", residual / F.col("scale") + direction * (state["norm"] / previous_norm))
-        movies, along = materialize_with(_with_product(rows, movies, lam), curvature=F.sum(direction * product))
+        movies = movies.withColumn(
+            "direction", residual / F.col("scale") + direction * (state["norm"] / previous_norm)
+        )
+        movies, along = materialize_with(
+            _with_product(rows, movies, lam), curvature=F.sum(direction * product)
+        )
         step = state["norm"] / along["curvature"]
-        updates = {"effect": F.col("effect") + step * direction, "residual": residual - step * product}
+        updates = {
+            "effect": F.col("effect") + step * direction,
+            "residual": residual - step * product,
+        }
         movies = movies.withColumns(updates).drop("product")
         iterations, previous_norm = iterations + 1, state["norm"]
 
@@ -79,7 +103,13 @@ def _solve(rows: Facts, movies: DataFrame, lam: float, tolerance: float, max_ite
 def _with_product(rows: Facts, movies: DataFrame, lam: float) -> DataFrame:
     """Add the system's matrix times ``direction``: its direct cost, less what the users absorb."""
     moved = rows.join(Side(movies.select("movie_id", "direction"), ["movie_id"]))
-    users = moved.groupBy("user_id").agg((F.sum("direction") / (F.count("*") + lam)).alias("absorbed"))
-    absorbed = rows.join(Side(materialize(users), ["user_id"])).groupBy("movie_id").agg(F.sum("absorbed").alias("absorbed"))
+    users = moved.groupBy("user_id").agg(
+        (F.sum("direction") / (F.count("*") + lam)).alias("absorbed")
+    )
+    absorbed = (
+        rows.join(Side(materialize(users), ["user_id"]))
+        .groupBy("movie_id")
+        .agg(F.sum("absorbed").alias("absorbed"))
+    )
     product = (F.col("n_ratings") + lam) * F.col("direction") - F.col("absorbed")
     return movies.join(absorbed, "movie_id").withColumn("product", product).drop("absorbed")

@@ -45,7 +45,11 @@ def cross_validate(
     errors = materialize(family.errors(folded, scored).withColumnRenamed("sample", "fold"))
     trials = small_table(
         folded.sparkSession,
-        [(i, float(lam), fold, family.sizes.get(fold, 0)) for i, lam in enumerate(lambdas) for fold in numbers],
+        [
+            (i, float(lam), fold, family.sizes.get(fold, 0))
+            for i, lam in enumerate(lambdas)
+            for fold in numbers
+        ],
         "variant INT, lam DOUBLE, fold INT, n_fit BIGINT",
     )
     scores = trials.join(errors, ["variant", "fold"], "left")
@@ -96,9 +100,13 @@ def search_lambdas(
 
     current, steps = (start,) * len(factors), []
     for sweep, (position, factor) in product(range(1, sweeps + 1), enumerate(factors)):
-        trials = [(*current[:position], lam, *current[position + 1 :]) for lam in sorted(candidates)]
+        trials = [
+            (*current[:position], lam, *current[position + 1 :]) for lam in sorted(candidates)
+        ]
         scores = dict(trainer.fit(trials).errors(holdout).select("variant", "rmse").collect())
-        kept = min(i for i, score in scores.items() if score <= min(scores.values()) + SEARCH_TOLERANCE)
+        kept = min(
+            i for i, score in scores.items() if score <= min(scores.values()) + SEARCH_TOLERANCE
+        )
         current = trials[kept]
         steps.append((sweep, factor.name, float(current[position]), scores[kept]))
     return small_table(train.sparkSession, steps, schema)

@@ -26,7 +26,9 @@ OVERLOAD = 3
 CONSTANT = 1e-13
 
 
-def movie_correlations(ratings: DataFrame, min_common: int, ratings_per_block: int = RATINGS_PER_BLOCK) -> DataFrame:
+def movie_correlations(
+    ratings: DataFrame, min_common: int, ratings_per_block: int = RATINGS_PER_BLOCK
+) -> DataFrame:
     """``movie_a, movie_b, n_common, similarity`` for each pair with ``min_common`` shared users.
 
     ``ratings`` has one row per user and movie. Each pair appears once, in either order, unless one
@@ -54,21 +56,36 @@ def movie_correlations(ratings: DataFrame, min_common: int, ratings_per_block: i
         }
     )
     tasks = blocks * (blocks + 1) + size // limit
-    moments = routed.repartition(tasks, "tile", "shard").groupBy("tile", "shard").applyInArrow(tile_moments, SCHEMA)
+    moments = (
+        routed.repartition(tasks, "tile", "shard")
+        .groupBy("tile", "shard")
+        .applyInArrow(tile_moments, SCHEMA)
+    )
     if size > limit:
-        moments = moments.groupBy("movie_a", "movie_b").agg(*[F.sum(name).alias(name) for name in MOMENTS])
+        moments = moments.groupBy("movie_a", "movie_b").agg(
+            *[F.sum(name).alias(name) for name in MOMENTS]
+        )
     return _pearson(moments.where(F.col("n") >= min_common))
 
 
 def _route(ratings: DataFrame, blocks: int) -> DataFrame:
     """Each user's ratings of one block, once for every block in which that user rated anything."""
     block, partner = F.col("block"), F.col("partner")
-    segments = ratings.groupBy("user_id", F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).alias("block")).agg(
-        F.collect_list(F.struct("movie_id", "rating")).alias("rated"), F.count("*").alias("length")
+    segments = (
+        ratings.groupBy("user_id", F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).alias("block"))
+        .agg(
+            F.collect_list(F.struct("movie_id", "rating")).alias("rated"),
+            F.count("*").alias("length"),
+        )
     )
     partners = F.collect_list(block).over(Window.partitionBy("user_id"))
     segments = segments.select(
-        "user_id", "block", "length", F.col("rated.movie_id").alias("movies"), F.col("rated.rating").alias("ratings"), partners.alias("partners")
+        "user_id",
+        "block",
+        "length",
+        F.col("rated.movie_id").alias("movies"),
+        F.col("rated.rating").alias("ratings"),
+        partners.alias("partners"),
     )
     paired = materialize(segments).withColumn("partner", F.explode("partners"))
     return paired.where((block != partner) | (F.col("length") > 1)).select(
@@ -86,4 +103,6 @@ def _pearson(moments: DataFrame) -> DataFrame:
     spread_x, spread_y = n * xx - x * x, n * yy - y * y
     varying = (spread_x > CONSTANT * n * xx) & (spread_y > CONSTANT * n * yy)
     similarity = F.try_divide(n * xy - x * y, F.sqrt(spread_x * spread_y))
-    return moments.where(varying).select("movie_a", "movie_b", n.alias("n_common"), similarity.alias("similarity"))
+    return moments.where(varying).select(
+        "movie_a", "movie_b", n.alias("n_common"), similarity.alias("similarity")
+    )

@@ -14,7 +14,9 @@ from pyspark.sql.types import StructType
 RUN_LENGTH = 100_000
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A table of a few known rows. Passing Arrow keeps Python workers out of the plan."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
@@ -37,7 +39,9 @@ def spread(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
     smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
-    return frame.repartition(cores) if estimated_bytes(frame) < cores * smallest_split / 2 else frame
+    return (
+        frame.repartition(cores) if estimated_bytes(frame) < cores * smallest_split / 2 else frame
+    )
 
 
 def repeat_rows(frame: DataFrame, times: Column, index: str) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.frames import union_all
 from halfstar.operators.joins import Facts, Side, lookup
-from halfstar.storage.scratch import materialize, materialize_with
+from halfstar.storage.scratch import materialize, materialize_with, tidies_up
 
 
+@tidies_up
 def component_roots(edges: DataFrame) -> DataFrame:
     """For each ``node`` of a two-column edge list, the ``root``: the least node it is connected to.
 
@@ -33,7 +34,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
         )
         # In a finished star, a node with a smaller neighbour has no other neighbour.
         unfinished = F.bool_or("is_child") & (F.count("*") > 1)
-        nodes = ends.groupBy("node").agg(F.min("root").alias("root"), unfinished.alias("unfinished"))
+        nodes = ends.groupBy("node").agg(
+            F.min("root").alias("root"), unfinished.alias("unfinished")
+        )
         nodes, totals = materialize_with(nodes, unfinished=F.count_if("unfinished"))
         if totals["unfinished"] == 0:
             return nodes.select("node", "root")
@@ -47,6 +50,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     return linked.selectExpr("if(low = least, high, low) AS high", "least AS low")
 
 
+@tidies_up
 def bipartite_core(edges: DataFrame, min_degree: int) -> DataFrame:
     """The largest subgraph in which every node has at least ``min_degree`` partners.
 
@@ -61,13 +65,23 @@ def bipartite_core(edges: DataFrame, min_degree: int) -> DataFrame:
         return rows.select(F.lit(side).alias("side"), F.col(side).alias("member_id"))
 
     def partners_of_weak(nodes: DataFrame, side: str, other: str) -> DataFrame:
-        weak = nodes.where((F.col("side") == side) & (degree < min_degree)).select(F.col("member_id").alias(side))
-        return ends(facts.join(Side(weak, [side], "left_semi")), other).withColumn("n_in_core", F.lit(-1))
+        weak = nodes.where((F.col("side") == side) & (degree < min_degree)).select(
+            F.col("member_id").alias(side)
+        )
+        return ends(facts.join(Side(weak, [side], "left_semi")), other).withColumn(
+            "n_in_core", F.lit(-1)
+        )
 
-    changes = union_all([ends(edges, left), ends(edges, right)]).withColumns({"n_in_core": F.lit(1), "n_overall": F.lit(1)})
+    changes = union_all([ends(edges, left), ends(edges, right)]).withColumns(
+        {"n_in_core": F.lit(1), "n_overall": F.lit(1)}
+    )
     while True:
-        nodes = changes.groupBy("side", "member_id").agg(F.sum(degree).alias("n_in_core"), F.sum("n_overall").alias("n_overall"))
-        nodes, totals = materialize_with(nodes.dropna(subset=["n_overall"]), weak=F.count_if(degree < min_degree))
+        nodes = changes.groupBy("side", "member_id").agg(
+            F.sum(degree).alias("n_in_core"), F.sum("n_overall").alias("n_overall")
+        )
+        nodes, totals = materialize_with(
+            nodes.dropna(subset=["n_overall"]), weak=F.count_if(degree < min_degree)
+        )
         if totals["weak"] == 0:
             return nodes
         losses = [partners_of_weak(nodes, left, right), partners_of_weak(nodes, right, left)]

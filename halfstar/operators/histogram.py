@@ -55,13 +55,17 @@ def histograms(charts: Sequence[Chart]) -> DataFrame:
     )
 
     origin, width = F.col("origin"), F.col("width")
-    bin_of_x = F.greatest(F.ceil((F.col("x") - origin) / width - EDGE_TOLERANCE) - 1, F.lit(0)).cast("int")
+    bin_of_x = (
+        F.greatest(F.ceil((F.col("x") - origin) / width - EDGE_TOLERANCE) - 1, F.lit(0)).cast("int")
+    )
     filled = points.join(F.broadcast(axes.drop("x")), "chart").withColumn("bin", bin_of_x)
     every_bin = axes.withColumn("bin", F.explode(F.sequence(F.lit(0), bin_of_x)))
     lower_edge = origin + F.col("bin") * width
     return (
         filled.unionByName(every_bin.withColumn("n", F.lit(0)))
-        .groupBy("chart", "bin", lower_edge.alias("lower_edge"), (lower_edge + width).alias("upper_edge"))
+        .groupBy(
+            "chart", "bin", lower_edge.alias("lower_edge"), (lower_edge + width).alias("upper_edge")
+        )
         .agg(F.sum("n").alias("n"))
     )
 

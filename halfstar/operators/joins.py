@@ -1,8 +1,8 @@
 """Joins of many rows to a keyed table that stay balanced however skewed the keys are.
 
-A table within the session's broadcast threshold is broadcast. A larger one is joined by shuffle:
-the rows of each frequent key are then dealt over several partitions, and that key's table rows
-are copied to all of them.
+A table whose size is within the limit is broadcast. A larger one is joined by shuffle: the rows of
+each frequent key are then dealt over several partitions, and that key's table rows are copied to
+all of them.
 """
 
 from __future__ import annotations
@@ -23,16 +23,28 @@ from halfstar.session import shuffle_partitions
 MAX_HOT_KEYS = 10_000
 HOT_KEY_SAMPLE = 0.02
 SALTS_PER_PARTITION = 4
+FEW_KEYS_BROADCAST_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
 class Side:
-    """A table to look rows up in. Under a key named in ``nullable``, null matches null."""
+    """A table to look rows up in. Under a key named in ``nullable``, null matches null.
+
+    ``few_keys`` marks keys, such as years, whose number does not grow with the data. Shuffling by
+    those is a last resort, so their table has a size limit of its own instead of the session's.
+    """
 
     table: DataFrame
     keys: Sequence[str]
     how: str = "left"
     nullable: Sequence[str] = ()
+    few_keys: bool = False
+
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        if self.few_keys:
+            return estimated_bytes(self.table) <= FEW_KEYS_BROADCAST_BYTES
+        return fits_broadcast(self.table)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -64,13 +76,15 @@ class Facts:
         return _deal(joined, hot, keys).repartition(*keys, "_salt").drop("_salt")
 
     def _join_side(self, joined: DataFrame, side: Side) -> DataFrame:
-        if fits_broadcast(side.table):
+        if side.is_small():
             return _equi_join(joined, F.broadcast(side.table), side.keys, side.nullable, side.how)
         hot = self._hot(side.keys)
         if hot is None:
             return _equi_join(joined, side.table, side.keys, side.nullable, side.how)
         dealt, copied = _deal(joined, hot, side.keys), _copy(side.table, hot, side.keys)
-        return _equi_join(dealt, copied, [*side.keys, "_salt"], side.nullable, side.how).drop("_salt")
+        return _equi_join(dealt, copied, [*side.keys, "_salt"], side.nullable, side.how).drop(
+            "_salt"
+        )
 
     def _hot(self, keys: Sequence[str]) -> DataFrame | None:
         if tuple(keys) not in self._hot_keys:

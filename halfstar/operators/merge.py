@@ -17,7 +17,9 @@ def latest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> D
     return top_k(rows, keys, order, 1, "_place").drop("_place")
 
 
-def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], precedence: Sequence[str]
+) -> DataFrame:
     """Merge ``changes`` into a table with one row per key. Merging them twice changes nothing.
 
     If the changed keys are few enough to broadcast, the other stored rows are not shuffled.

@@ -25,23 +25,31 @@ CROWDED_BUCKET = 200
 MOVIES_PER_PIECE = 100_000
 
 
-def similar_sets(pairs: DataFrame, threshold: float, min_size: int, crowded: int = CROWDED_BUCKET) -> DataFrame:
+def similar_sets(
+    pairs: DataFrame, threshold: float, min_size: int, crowded: int = CROWDED_BUCKET
+) -> DataFrame:
     """``user_a, user_b, n_common, jaccard`` for users with at least ``min_size`` movies each.
 
     ``pairs`` holds distinct ``user_id, movie_id`` rows. Every reported figure is exact.
     """
-    sizes = pairs.groupBy("user_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    sizes = (
+        pairs.groupBy("user_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    )
     sizes, totals = materialize_with(sizes, users=F.count("*"))
     sets = Facts(materialize(_clustered(lookup(pairs, sizes, ["user_id"], "inner"))))
 
     banded = materialize(_band_buckets(sets.rows, *banding(totals["users"], threshold)))
     shared = materialize(banded.groupBy("bucket").count().where("count > 1"))
-    members, totals = materialize_with(lookup(banded, shared, ["bucket"], "inner"), most=F.max("count"))
+    members, totals = materialize_with(
+        lookup(banded, shared, ["bucket"], "inner"), most=F.max("count")
+    )
     candidates = _sharing(members.where(F.col("count") <= crowded), "bucket", threshold)
     if (totals["most"] or 0) > crowded:
         in_crowds = members.where(F.col("count") > crowded).select("user_id").distinct()
         crowd_sets = materialize(sets.join(Side(in_crowds, ["user_id"], "left_semi")))
-        candidates = candidates.union(_sharing(_rarest_movies(crowd_sets, threshold), "movie_id", threshold))
+        candidates = candidates.union(
+            _sharing(_rarest_movies(crowd_sets, threshold), "movie_id", threshold)
+        )
     return _verified(materialize(candidates.distinct()), sets, threshold)
 
 
@@ -54,13 +62,19 @@ def banding(n_users: int, threshold: float) -> tuple[int, int]:
 def _clustered(sets: DataFrame) -> DataFrame:
     """Bring each set together, huge ones in pieces, so that signatures shrink before the shuffle."""
     piece = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("size") / MOVIES_PER_PIECE))
-    return sets.repartition(shuffle_partitions(sets.sparkSession), "user_id", piece).sortWithinPartitions("user_id")
+    return sets.repartition(
+        shuffle_partitions(sets.sparkSession), "user_id", piece
+    ).sortWithinPartitions("user_id")
 
 
 def _band_buckets(sets: DataFrame, width: int, bands: int) -> DataFrame:
     per_band = sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
     minima = [F.min(F.xxhash64(F.col("band") * width + row, "movie_id")) for row in range(width)]
-    return per_band.groupBy("user_id", "size", "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
+    return (
+        per_band.groupBy("user_id", "size", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .drop("band")
+    )
 
 
 def _rarest_movies(sets: DataFrame, threshold: float) -> DataFrame:
@@ -76,13 +90,21 @@ def _sharing(members: DataFrame, key: str, threshold: float) -> DataFrame:
     a = members.selectExpr(key, "user_id AS user_a", "size AS size_a")
     b = members.selectExpr(key, "user_id AS user_b", "size AS size_b")
     comparable = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    return lookup(a, b, [key], "inner").where((F.col("user_a") < F.col("user_b")) & comparable).drop(key)
+    return (
+        lookup(a, b, [key], "inner")
+        .where((F.col("user_a") < F.col("user_b")) & comparable)
+        .drop(key)
+    )
 
 
 def _verified(candidates: DataFrame, sets: Facts, threshold: float) -> DataFrame:
-    movies_of_a = sets.join(Side(candidates.withColumn("user_id", F.col("user_a")), ["user_id"], "inner"))
+    movies_of_a = sets.join(
+        Side(candidates.withColumn("user_id", F.col("user_a")), ["user_id"], "inner")
+    )
     movies_of_b = sets.rows.selectExpr("user_id AS user_b", "movie_id")
     common = movies_of_a.join(movies_of_b, ["user_b", "movie_id"], "left_semi")
     counted = common.groupBy(*candidates.columns).agg(F.count("*").alias("n_common"))
     jaccard = F.col("n_common") / (F.col("size_a") + F.col("size_b") - F.col("n_common"))
-    return counted.where(jaccard >= threshold).select("user_a", "user_b", "n_common", jaccard.alias("jaccard"))
+    return counted.where(jaccard >= threshold).select(
+        "user_a", "user_b", "n_common", jaccard.alias("jaccard")
+    )

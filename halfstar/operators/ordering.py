@@ -35,7 +35,11 @@ def running_total(
 
 
 def top_k(
-    frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int, name: str = "place"
+    frame: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column | str],
+    k: int,
+    name: str = "place",
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
 

@@ -24,7 +24,9 @@ class Distribution:
     slices: Sequence[Row]
 
     @classmethod
-    def of(cls, frame: DataFrame, column: str, bounds: tuple[float, float] | None = None) -> Distribution:
+    def of(
+        cls, frame: DataFrame, column: str, bounds: tuple[float, float] | None = None
+    ) -> Distribution:
         """Summarise a column. ``bounds`` is a hint at its range that saves a scan."""
         values = frame.select(F.col(column).cast("double").alias("x")).where(F.abs("x") < math.inf)
         counts = values.groupBy(_slice_of(F.col("x"), bounds).alias("slice")).agg(
@@ -52,7 +54,9 @@ class Distribution:
             inside = {p - start for p in positions if start <= p < start + piece.n}
             if inside and piece.low < piece.high:
                 members = self.values.where(F.col("x").between(piece.low, piece.high))
-                answers = Distribution.of(members, "x", (piece.low, piece.high))._sorted_values(inside)
+                answers = Distribution.of(members, "x", (piece.low, piece.high))._sorted_values(
+                    inside
+                )
             else:
                 answers = dict.fromkeys(inside, piece.low)
             found.update({start + p: value for p, value in answers.items()})
@@ -68,7 +72,9 @@ def _slice_of(x: Column, bounds: tuple[float, float] | None) -> Column:
     return F.floor(share * SLICES)
 
 
-def with_median(counts: DataFrame, groups: Sequence[str], value: str, n: str, name: str) -> DataFrame:
+def with_median(
+    counts: DataFrame, groups: Sequence[str], value: str, n: str, name: str
+) -> DataFrame:
     """Add each group's exact median to a frequency table with one row per group and value.
 
     The window runs over distinct values, not rows, so it is small even for a huge group.

@@ -84,16 +84,22 @@ def draw_holdout(rows: DataFrame, draw: Draw, share: Fraction) -> DataFrame:
     boundaries = [
         bucket
         for bucket in _count_buckets(bucketed)
-        if bucket.rows_before < math.ceil(share * bucket.stratum_size) <= bucket.rows_before + bucket.size
+        if bucket.rows_before
+        < math.ceil(share * bucket.stratum_size)
+        <= bucket.rows_before + bucket.size
     ]
     boundary = F.lit(None)
     for bucket in boundaries:
         boundary = F.when(F.col("stratum") == bucket.stratum, bucket.number).otherwise(boundary)
 
     number = F.col("_bucket")
-    clear = bucketed.where(number != boundary).select(*rows.columns, (number < boundary).alias("held_out"))
+    clear = bucketed.where(number != boundary).select(
+        *rows.columns, (number < boundary).alias("held_out")
+    )
     drawn = F.col("draw_rank") <= holdout_size(F.col("stratum_size"), share)
-    close = _ranked(bucketed.where(number == boundary).withColumn("_ticket", draw.ticket), draw, boundaries)
+    close = _ranked(
+        bucketed.where(number == boundary).withColumn("_ticket", draw.ticket), draw, boundaries
+    )
     return clear.unionByName(materialize(close.select(*rows.columns, drawn.alias("held_out"))))
 
 
@@ -119,13 +125,19 @@ def flag_cold(drawn: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     sides = concurrently(drawn.sparkSession, *[partial(only_held_out, key) for key in keys])
     cold = reduce(operator.or_, [F.col(f"_cold_{key}").isNotNull() for key in keys])
-    held_out = Facts(drawn.where("held_out")).join(*sides).select(*drawn.columns, cold.alias("cold"))
+    held_out = (
+        Facts(drawn.where("held_out")).join(*sides).select(*drawn.columns, cold.alias("cold"))
+    )
     return drawn.where(~F.col("held_out")).withColumn("cold", F.lit(False)).unionByName(held_out)
 
 
 def _with_buckets(rows: DataFrame, draw: Draw, rows_per_break: int | None = None) -> DataFrame:
     labels = Distribution.of(rows, draw.label, draw.label_bounds)
-    count = MAX_BREAKS if rows_per_break is None else min(max(labels.size // rows_per_break, 2), MAX_BREAKS)
+    count = (
+        MAX_BREAKS
+        if rows_per_break is None
+        else min(max(labels.size // rows_per_break, 2), MAX_BREAKS)
+    )
     breaks = sorted(set(labels.quantiles([Fraction(i, count - 1) for i in range(count)])))
     stratum = sum(((F.col(draw.label) > edge).cast("int") for edge in breaks[1:]), F.lit(1))
 
@@ -133,7 +145,11 @@ def _with_buckets(rows: DataFrame, draw: Draw, rows_per_break: int | None = None
     while digits < MAX_BUCKET_DIGITS and labels.size > ROWS_PER_BUCKET * 16**digits:
         digits += 1
     bucket = F.conv(F.substring("_ticket", 1, digits), 16, 10).cast("int")
-    return spread(rows).withColumn("_ticket", draw.ticket).withColumns({"stratum": stratum, "_bucket": bucket})
+    return (
+        spread(rows)
+        .withColumn("_ticket", draw.ticket)
+        .withColumns({"stratum": stratum, "_bucket": bucket})
+    )
 
 
 def _count_buckets(bucketed: DataFrame) -> list[_Bucket]:
@@ -152,7 +168,9 @@ def _ranked(bucketed: DataFrame, draw: Draw, buckets: Sequence[_Bucket]) -> Data
         through = F.sum(copies).over(order.rowsBetween(Window.unboundedPreceding, 0))
         distinct = bucketed.groupBy(*bucketed.columns).agg(F.count("*").alias("_copies"))
         repeated = repeat_rows(distinct.withColumn("_ahead", through - copies), copies, "_copy")
-        placed = repeated.select(*bucketed.columns, (F.col("_ahead") + F.col("_copy")).alias("_place"))
+        placed = repeated.select(
+            *bucketed.columns, (F.col("_ahead") + F.col("_copy")).alias("_place")
+        )
     else:
         placed = bucketed.withColumn("_place", F.row_number().over(order))
     starts = small_table(

@@ -16,7 +16,9 @@ def rating_sessions(ratings: DataFrame, gap_seconds: int) -> DataFrame:
     how much they rated.
     """
     slotted = ratings.withColumn("slot", F.floor(F.col("rated_at") / gap_seconds))
-    slots = slotted.groupBy("user_id", "slot").agg(F.min("rated_at").alias("first"), F.max("rated_at").alias("last"))
+    slots = slotted.groupBy("user_id", "slot").agg(
+        F.min("rated_at").alias("first"), F.max("rated_at").alias("last")
+    )
     in_order = Window.partitionBy("user_id").orderBy("slot")
     continues = F.try_subtract("first", F.lag("last").over(in_order)) <= gap_seconds
     starts = slots.withColumn("starts", F.when(continues, 0).otherwise(1))

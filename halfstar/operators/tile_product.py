@@ -14,7 +14,9 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MOMENTS = ("n", "x", "y", "xx", "yy", "xy")
-SCHEMA = "movie_a BIGINT, movie_b BIGINT, n BIGINT, x DOUBLE, y DOUBLE, xx DOUBLE, yy DOUBLE, xy DOUBLE"
+SCHEMA = (
+    "movie_a BIGINT, movie_b BIGINT, n BIGINT, x DOUBLE, y DOUBLE, xx DOUBLE, yy DOUBLE, xy DOUBLE"
+)
 PRODUCTS_PER_STEP = 200_000
 MAX_DENSE_USERS = 63
 
@@ -32,10 +34,18 @@ class _Block(NamedTuple):
     def of(cls, segments: pa.Table) -> _Block:
         segments = segments.sort_by("user_id")
         lengths = segments["length"].to_numpy()
-        movie_ids, movie = np.unique(pc.list_flatten(segments["movies"]).to_numpy(), return_inverse=True)
+        movie_ids, movie = np.unique(
+            pc.list_flatten(segments["movies"]).to_numpy(), return_inverse=True
+        )
         user = np.repeat(np.arange(len(lengths)), lengths)
         order = np.argsort(user * len(movie_ids) + movie)
-        return cls(movie_ids, lengths, user, movie[order], pc.list_flatten(segments["ratings"]).to_numpy()[order])
+        return cls(
+            movie_ids,
+            lengths,
+            user,
+            movie[order],
+            pc.list_flatten(segments["ratings"]).to_numpy()[order],
+        )
 
     def dense(self, users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per movie, one bit for each of ``users`` who rated it; and those users' full rows."""
@@ -73,7 +83,9 @@ def tile_moments(tile: pa.Table) -> pa.Table:
         i = np.repeat(entries, lengths)
         j = np.repeat(run_end[entries] - np.cumsum(lengths), lengths) + np.arange(len(i))
         width = len(right.movie_ids)
-        cells, cell, n = np.unique(left.movie[i] * width + right.movie[j], return_inverse=True, return_counts=True)
+        cells, cell, n = np.unique(
+            left.movie[i] * width + right.movie[j], return_inverse=True, return_counts=True
+        )
         a, b = np.divmod(cells, width)
         shared = left_bits[a] & right_bits[b]
         n += np.bitwise_count(shared)
@@ -85,8 +97,15 @@ def tile_moments(tile: pa.Table) -> pa.Table:
             pair = np.flatnonzero(shared >> slot & 1)
             samples.append((pair, left_rows[slot, a[pair]], right_rows[slot, b[pair]]))
         pair, x, y = (np.concatenate(column) for column in zip(*samples))
-        sums = [np.bincount(pair, terms, len(a)).astype(float) for terms in (x, y, x * x, y * y, x * y)]
-        parts.append(pa.table([left.movie_ids[a], right.movie_ids[b], n[keep], *sums], ["movie_a", "movie_b", *MOMENTS]))
+        sums = [
+            np.bincount(pair, terms, len(a)).astype(float) for terms in (x, y, x * x, y * y, x * y)
+        ]
+        parts.append(
+            pa.table(
+                [left.movie_ids[a], right.movie_ids[b], n[keep], *sums],
+                ["movie_a", "movie_b", *MOMENTS],
+            )
+        )
     return pa.concat_tables(parts)
 
 

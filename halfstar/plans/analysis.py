@@ -16,11 +16,20 @@ from halfstar.plans.ingest import ARCHIVE_TABLES, ingest_archives
 from halfstar.plans.profile import REPORT_TABLES, Profile
 from halfstar.plans.splits import DEFAULT_SEED, set_aside_test, set_aside_validation, subset
 from halfstar.session import concurrently
-from halfstar.storage.scratch import output_folder
-from halfstar.storage.tables import read_or_build, read_table, table_exists, write_table, write_tables
-
-
-def full_analysis_run(spark: SparkSession, folder: str, out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+from halfstar.storage.scratch import output_folder, tidies_up
+from halfstar.storage.tables import (
+    read_or_build,
+    read_table,
+    table_exists,
+    write_table,
+    write_tables,
+)
+
+
+@tidies_up
+def full_analysis_run(
+    spark: SparkSession, folder: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Ingest a folder of zip archives, split, profile, fit seven models, tune and validate.
 
     Returns the seven test scores and the tuned model's validation score. Run it again with the
@@ -52,9 +61,13 @@ class AnalysisRun:
         test_scores = selection.named_scores(self._read("plain_scores"), self._read("test_score"))
         self._stage(["leaderboard"], lambda: selection.publish_scores(test_scores, self.out_dir))
 
-        final_score = self._read("validation_score").withColumn("model_id", F.lit(selection.TUNED_MODEL_ID))
+        final_score = self._read("validation_score").withColumn(
+            "model_id", F.lit(selection.TUNED_MODEL_ID)
+        )
         parts = {"test": test_scores, "validation": final_score}
-        scores = union_all(part.withColumn("scored_on", F.lit(name)) for name, part in parts.items())
+        scores = union_all(
+            part.withColumn("scored_on", F.lit(name)) for name, part in parts.items()
+        )
         return scores.select("model_id", "scored_on", "lam", "n_scored", "rmse")
 
     def _stage(self, tables: Sequence[str], run: Callable[[], object]) -> None:
@@ -67,7 +80,9 @@ class AnalysisRun:
     def _check_parameters(self) -> None:
         wanted = (self.archive_dir, self.seed)
         parameters = small_table(self.spark, [wanted], "archive_dir STRING, seed BIGINT")
-        stored = tuple(read_or_build(self.spark, f"{self.out_dir}/parameters", lambda: parameters).first())
+        stored = tuple(
+            read_or_build(self.spark, f"{self.out_dir}/parameters", lambda: parameters).first()
+        )
         if stored != wanted:
             raise ValueError(f"{self.out_dir} holds a run of {stored[0]} with seed {stored[1]}")
 
@@ -76,8 +91,12 @@ class AnalysisRun:
 
     def _draw_validation(self) -> None:
         years = {"release_year": release_year("title"), "rating_year": utc_year(F.col("rated_at"))}
-        split = set_aside_validation(self._read("movie_ratings").withColumns(years).drop("title"), self.seed)
-        write_tables(self.out_dir, {name: subset(split, name) for name in ("working", "validation")})
+        split = set_aside_validation(
+            self._read("movie_ratings").withColumns(years).drop("title"), self.seed
+        )
+        write_tables(
+            self.out_dir, {name: subset(split, name) for name in ("working", "validation")}
+        )
 
     def _draw_test(self) -> None:
         split = set_aside_test(self._read("working"), self.seed)
@@ -91,14 +110,20 @@ class AnalysisRun:
         write_table(scores, f"{self.out_dir}/plain_scores")
 
     def _tune(self) -> None:
-        write_table(selection.shrinkage_curve(self._read("train"), self.seed), f"{self.out_dir}/tuning_curve")
+        write_table(
+            selection.shrinkage_curve(self._read("train"), self.seed),
+            f"{self.out_dir}/tuning_curve",
+        )
 
     def _refit(self) -> None:
         selection.refit_best(self._read("train"), self._read("tuning_curve"), self.out_dir)
 
     def _score_tuned_model(self) -> None:
         model = self._saved_model()
-        scores = {f"{name}_score": selection.holdout_score(model, self._read(name)) for name in ("test", "validation")}
+        scores = {
+            f"{name}_score": selection.holdout_score(model, self._read(name))
+            for name in ("test", "validation")
+        }
         write_tables(self.out_dir, scores)
 
     def _saved_model(self) -> EffectModel | None:

@@ -20,7 +20,9 @@ IS_VALID = "user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 0.5
 RELEASE_YEAR = "CASE WHEN regexp_full_match(title, '(?s).*[0-9]{4}.') THEN title[-5:-2]::INT END"
 RATING_DAY = "make_timestamp(rated_at * 1000000)::DATE"
 RATING_YEAR = f"year({RATING_DAY})::INT"
-GENRE_NAMES = "list_distinct([lower(trim(g, ' ')) FOR g IN string_split(genres, '|') IF trim(g, ' ') <> ''])"
+GENRE_NAMES = (
+    "list_distinct([lower(trim(g, ' ')) FOR g IN string_split(genres, '|') IF trim(g, ' ') <> ''])"
+)
 
 
 def query(*parts: str) -> str:
@@ -43,7 +45,9 @@ PREPARED_MESSAGES = f"{MESSAGES}, {with_features('feed', 'messages')}"
 
 def ranked(name: str, source: str, salt: str) -> str:
     """``source`` with ``stratum``, ``draw_rank`` and ``held_out``."""
-    points = f"least(5, greatest(2, (SELECT count(*) FROM {source}) // 5))" if salt == "fold" else "5"
+    points = (
+        f"least(5, greatest(2, (SELECT count(*) FROM {source}) // 5))" if salt == "fold" else "5"
+    )
     return f"""{name}_breaks AS (
         SELECT list_distinct(CASE {points}
             WHEN 2 THEN quantile_cont(rating, [0, 1])
@@ -63,7 +67,10 @@ def holdouts(source: str) -> str:
     """``outer_split`` and ``inner_split`` of ``source``, and their subsets under their names."""
 
     def warm(drawn: str) -> str:
-        return " AND ".join(f"{key} IN (SELECT {key} FROM {drawn} WHERE NOT held_out)" for key in ("user_id", "movie_id"))
+        return " AND ".join(
+            f"{key} IN (SELECT {key} FROM {drawn} WHERE NOT held_out)"
+            for key in ("user_id", "movie_id")
+        )
 
     return f"""{ranked("outer_draw", source, "outer")},
     outer_split AS MATERIALIZED (
@@ -82,7 +89,9 @@ def holdouts(source: str) -> str:
     test AS (SELECT * EXCLUDE (subset) FROM inner_split WHERE subset = 'test')"""
 
 
-def fit(model: str, source: str, lam: str, order: Sequence[str] = STANDARD_ORDER, trial: str = "0") -> str:
+def fit(
+    model: str, source: str, lam: str, order: Sequence[str] = STANDARD_ORDER, trial: str = "0"
+) -> str:
     """Effect tables ``<model>_b<i>`` and residuals ``<model>_r<i>``, fitted per value of ``trial``."""
     parts = [
         f"{model}_rows AS (SELECT {trial} AS t, {lam} AS penalty, * FROM {source})",
@@ -101,7 +110,9 @@ def fit(model: str, source: str, lam: str, order: Sequence[str] = STANDARD_ORDER
     return ",\n".join(parts)
 
 
-def score(name: str, model: str, source: str, order: Sequence[str] = STANDARD_ORDER, trial: str = "0") -> str:
+def score(
+    name: str, model: str, source: str, order: Sequence[str] = STANDARD_ORDER, trial: str = "0"
+) -> str:
     """``source`` with effects ``b<i>``, supports ``n<i>``, stages ``p<i>`` and the ``prediction``."""
     stages = [
         f"e{i}.b AS b{i}, e{i}.n AS n{i}, {' + '.join(f'e{j}.b' for j in range(i + 1))} AS p{i}"
@@ -118,7 +129,9 @@ def score(name: str, model: str, source: str, order: Sequence[str] = STANDARD_OR
         LEFT JOIN {model}_b0 e0 ON s.t = e0.t {" ".join(joins)})"""
 
 
-SCORED = f"{PREPARED}, {PREPARED_MESSAGES}, {fit('m', 'prepared', '5')}, {score('scored', 'm', 'feed')}"
+SCORED = (
+    f"{PREPARED}, {PREPARED_MESSAGES}, {fit('m', 'prepared', '5')}, {score('scored', 'm', 'feed')}"
+)
 
 
 def rmse(error: str = "error") -> str:

@@ -27,7 +27,9 @@ def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     members = union_all(
         [
             anchors.selectExpr("'user' AS side", "user_id AS member_id", "anchor AS node"),
-            links.selectExpr("'movie' AS side", "movie_id AS member_id", "movie_id AS node").distinct(),
+            links.selectExpr(
+                "'movie' AS side", "movie_id AS member_id", "movie_id AS node"
+            ).distinct(),
         ]
     )
     component = F.coalesce("root", "node").alias("component_id")

@@ -31,7 +31,9 @@ HALF_STAR = 0.5
 
 def prepare_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each valid rating with its genres, release year and rating year; quarantine the rest."""
-    ratings, movies = read_dataset(spark, data_dir, "ratings"), read_dataset(spark, data_dir, "movies")
+    ratings, movies = read_dataset(spark, data_dir, "ratings"), read_dataset(
+        spark, data_dir, "movies"
+    )
     tables = {
         "prepared_ratings": with_features(valid(ratings), movies).select(*PREPARED_COLUMNS),
         "quarantine/ratings": invalid(ratings),
@@ -45,7 +47,9 @@ def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     The history is read once and rolled up from distinct rows to pairs to movies, so the catalog
     is joined to one row per movie.
     """
-    user, movie, rating, copies = (F.col(name) for name in ("user_id", "movie_id", "rating", "copies"))
+    user, movie, rating, copies = (
+        F.col(name) for name in ("user_id", "movie_id", "rating", "copies")
+    )
     flaws = {
         "all_rows": F.lit(True),
         "null_user": user.isNull(),
@@ -55,7 +59,11 @@ def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "off_scale": ~on_scale(rating),
         "off_step": on_scale(rating) & (rating % HALF_STAR != 0),
     }
-    distinct_rows = read_dataset(spark, data_dir, "ratings").groupBy(*RATING_COLUMNS).agg(F.count("*").alias("copies"))
+    distinct_rows = (
+        read_dataset(spark, data_dir, "ratings")
+        .groupBy(*RATING_COLUMNS)
+        .agg(F.count("*").alias("copies"))
+    )
     per_pair = distinct_rows.groupBy(*PAIR).agg(
         *[F.sum(F.when(flaw, copies)).alias(name) for name, flaw in flaws.items()],
         F.sum(copies - 1).alias("extra_copy"),
@@ -70,14 +78,18 @@ def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     findings.append("unlisted_movie")
 
     totals = per_movie.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in findings])
-    report = totals.withColumn("total", F.col("all_rows")).unpivot("total", findings, "finding", "n_rows")
+    report = totals.withColumn("total", F.col("all_rows")).unpivot(
+        "total", findings, "finding", "n_rows"
+    )
     return report.select("finding", "n_rows", F.try_divide("n_rows", "total").alias("share"))
 
 
 def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the movies that are unlisted, unrated, or lack a year or genres, with their ratings."""
     rated = history(spark, data_dir).groupBy("movie_id").agg(F.count("*").alias("n_ratings"))
-    catalog = movie_features(read_dataset(spark, data_dir, "movies")).withColumn("listed", F.lit(True))
+    catalog = movie_features(read_dataset(spark, data_dir, "movies")).withColumn(
+        "listed", F.lit(True)
+    )
     listed = F.col("listed").isNotNull()
     gaps = F.array(
         F.when(~listed, "unlisted"),
@@ -86,7 +98,9 @@ def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(listed & (F.coalesce("genres", F.lit("")) == ""), "no_genres"),
     )
     movies = catalog.join(rated, "movie_id", "full").fillna({"n_ratings": 0})
-    return movies.select("movie_id", F.explode(gaps).alias("gap"), "n_ratings").dropna(subset=["gap"])
+    return movies.select("movie_id", F.explode(gaps).alias("gap"), "n_ratings").dropna(
+        subset=["gap"]
+    )
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -97,30 +111,42 @@ def upsert_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     folder = output_folder(spark, out_dir)
     past = history(spark, data_dir).withColumn("message_id", F.lit(None).cast("long"))
-    stored = read_or_build(spark, f"{folder}/current_ratings", lambda: latest(past, PAIR, RATING_PRECEDENCE))
+    stored = read_or_build(
+        spark, f"{folder}/current_ratings", lambda: latest(past, PAIR, RATING_PRECEDENCE)
+    )
 
     feed = read_dataset(spark, data_dir, "rating_feed")
     tables = {
-        "current_ratings": upsert(stored, valid(feed).select(*stored.columns), PAIR, RATING_PRECEDENCE),
+        "current_ratings": upsert(
+            stored, valid(feed).select(*stored.columns), PAIR, RATING_PRECEDENCE
+        ),
         "quarantine/feed": invalid(feed),
     }
     origin = F.when(F.col("message_id").isNull(), "history").otherwise("feed")
-    return write_tables(folder, tables)["current_ratings"].select(*RATING_COLUMNS, origin.alias("origin"))
+    return write_tables(folder, tables)["current_ratings"].select(
+        *RATING_COLUMNS, origin.alias("origin")
+    )
 
 
 def catalog_corrections(lines: DataFrame) -> DataFrame:
     """The last accepted line of each movie, as ``movie_id, title, genres``."""
-    return latest(accepted_movies(lines), ["movie_id"], ["line_id"]).select("movie_id", "title", "genres")
+    return latest(accepted_movies(lines), ["movie_id"], ["line_id"]).select(
+        "movie_id", "title", "genres"
+    )
 
 
-def upsert_movie_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_movie_catalog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Apply the lines of corrections and new movies to the stored catalog.
 
     The catalog starts from ``movies`` if it doesn't exist yet. ``outcome`` compares each movie
     with that starting point, so a rerun reports the same.
     """
     folder = output_folder(spark, out_dir)
-    movies, lines = read_dataset(spark, data_dir, "movies"), read_dataset(spark, data_dir, "movie_lines")
+    movies, lines = read_dataset(spark, data_dir, "movies"), read_dataset(
+        spark, data_dir, "movie_lines"
+    )
     stored = read_or_build(spark, f"{folder}/catalog", lambda: movies)
     corrections = catalog_corrections(lines)
     tables = {
@@ -138,7 +164,9 @@ def upsert_movie_catalog(spark: SparkSession, data_dir: str, out_dir: str | None
     return merged.join(before, "movie_id", "left").select(*merged.columns, outcome.alias("outcome"))
 
 
-def restate_prepared_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def restate_prepared_ratings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Carry catalog corrections into the stored prepared ratings and report each changed rating.
 
     Changes are found per movie. Applying them sets values instead of adding rows, so it is safe
@@ -159,11 +187,20 @@ def restate_prepared_ratings(spark: SparkSession, data_dir: str, out_dir: str |
     changes = materialize(new.join(old, "movie_id", "left").where(changed))
 
     marked = lookup(stored, changes, ["movie_id"])
-    updates = {name: F.when(changed, F.col(f"new_{name}")).otherwise(F.col(name)) for name in ("genres", "release_year")}
+    updates = {
+        name: F.when(changed, F.col(f"new_{name}")).otherwise(F.col(name))
+        for name in ("genres", "release_year")
+    }
     tables = {
         "prepared_ratings": marked.withColumns(updates).select(*PREPARED_COLUMNS),
         "restated_ratings": marked.where(changed).select(
-            *PAIR, "rating", "rating_year", "old_genres", "new_genres", "old_release_year", "new_release_year"
+            *PAIR,
+            "rating",
+            "rating_year",
+            "old_genres",
+            "new_genres",
+            "old_release_year",
+            "new_release_year",
         ),
     }
     return write_tables(folder, tables)["restated_ratings"]

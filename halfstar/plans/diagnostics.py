@@ -17,7 +17,7 @@ from halfstar.operators.merge import latest
 from halfstar.operators.ordering import top_k
 from halfstar.operators.quantiles import with_median
 from halfstar.plans.modelling import model_and_messages, scored_messages
-from halfstar.session import concurrently
+from halfstar.session import concurrently, shuffle_partitions
 from halfstar.sources.ratings import FEATURE_COLUMNS, PAIR, prepared_history, prepared_messages
 from halfstar.storage.scratch import materialize
 
@@ -33,14 +33,18 @@ def variance_explained(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = prepared_history(spark, data_dir)
     model = fit_model(rows, lam=0)
     squares = [F.sum(F.pow(F.col("rating") - prediction, 2)) for prediction in model.stages()]
-    totals = model.attach(rows).agg(F.array(*squares).alias("squares"), (F.min("rating") < F.max("rating")).alias("varies"))
+    totals = model.attach(rows).agg(
+        F.array(*squares).alias("squares"), (F.min("rating") < F.max("rating")).alias("varies")
+    )
     share = F.when(F.col("varies"), 1 - F.col("residual_ss") / F.col("squares")[0])
     stages = totals.dropna().select("*", F.posexplode("squares").alias("stage", "residual_ss"))
 
     names = F.lit([MEAN, *[factor.name for factor in model.effects]])
     values = model.as_table().groupBy("factor").agg(F.count("*").alias("n_values"))
     named = stages.withColumn("factor", names[F.col("stage")]).join(values, "factor")
-    return named.select("stage", "factor", "n_values", "residual_ss", share.alias("explained_share"))
+    return named.select(
+        "stage", "factor", "n_values", "residual_ss", share.alias("explained_share")
+    )
 
 
 def fallback_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,23 +93,33 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
         "rmse_plain": F.col("rating") - F.coalesce(plain.stages("plain_")[-1], plain.mean),
         "rmse_shrunk": F.col("rating") - F.coalesce(shrunk.stages()[-1], shrunk.mean),
     }
-    bands = [_power_of_ten(F.col(f"{side}_support")).alias(f"{side}_band") for side in ("user", "movie")]
+    bands = [
+        _power_of_ten(F.col(f"{side}_support")).alias(f"{side}_band") for side in ("user", "movie")
+    ]
     attached = Facts(feed).join(*plain.sides("plain_"), *shrunk.sides())
-    return attached.groupBy(*bands).agg(F.count("*").alias("n_scored"), *[rmse(e).alias(name) for name, e in errors.items()])
+    return attached.groupBy(*bands).agg(
+        F.count("*").alias("n_scored"), *[rmse(e).alias(name) for name, e in errors.items()]
+    )
 
 
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether predicted stars come true: actual new ratings per half star of prediction."""
     stars = (F.floor(2 * F.col("prediction") + 0.5) / 2).alias("predicted_stars")
     scored = scored_messages(spark, data_dir).where(~F.col("fell_back"))
-    counts = scored.groupBy(stars, "rating").agg(F.count("*").alias("n"), F.sum("prediction").alias("predicted"))
+    counts = scored.groupBy(stars, "rating").agg(
+        F.count("*").alias("n"), F.sum("prediction").alias("predicted")
+    )
     n, close = F.col("n"), F.abs(F.col("rating") - F.col("predicted_stars")) <= 0.5
-    return with_median(counts, ["predicted_stars"], "rating", "n", "median").groupBy("predicted_stars").agg(
-        F.sum(n).alias("n_scored"),
-        (F.sum("predicted") / F.sum(n)).alias("mean_prediction"),
-        (F.sum(n * F.col("rating")) / F.sum(n)).alias("mean_rating"),
-        F.max("median").alias("median_rating"),
-        (F.sum(n * close.cast("int")) / F.sum(n)).alias("close_share"),
+    return (
+        with_median(counts, ["predicted_stars"], "rating", "n", "median")
+        .groupBy("predicted_stars")
+        .agg(
+            F.sum(n).alias("n_scored"),
+            (F.sum("predicted") / F.sum(n)).alias("mean_prediction"),
+            (F.sum(n * F.col("rating")) / F.sum(n)).alias("mean_rating"),
+            F.max("median").alias("median_rating"),
+            (F.sum(n * close.cast("int")) / F.sum(n)).alias("close_share"),
+        )
     )
 
 
@@ -118,7 +132,11 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     ideal = top_k(movies, ["user_id"], [F.desc("rating")], LIST_LENGTH)
     parts = [
         movies.select(*PAIR),
-        predicted.select("user_id", gain.alias("gain"), (F.col("rating") >= LIKED_STARS).cast("int").alias("liked")),
+        predicted.select(
+            "user_id",
+            gain.alias("gain"),
+            (F.col("rating") >= LIKED_STARS).cast("int").alias("liked"),
+        ),
         ideal.select("user_id", gain.alias("ideal_gain")),
     ]
     users = union_all(parts).groupBy("user_id").agg(
@@ -138,12 +156,21 @@ def rmse_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     users = scored_messages(spark, data_dir).groupBy("user_id").agg(
         F.count("*").alias("n"), F.sum(F.pow("error", 2)).alias("squares")
     )
+    # Spark would merge these few narrow rows into one task, not knowing that they will multiply.
+    users = users.repartition(shuffle_partitions(spark), "user_id")
     original = F.col("resample") == 0
     drawn = users.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(RESAMPLES))))
     drawn = drawn.withColumn("chance", F.xxhash64("user_id", "resample") / 2.0**64 + 0.5)
-    times = F.when(original, 1).otherwise(sum((F.col("chance") > p).cast("int") for p in POISSON_CDF))
-    resamples = drawn.withColumn("times", times).groupBy("resample").agg(
-        F.expr("sum(times * n) AS n"), F.expr("sqrt(try_divide(sum(times * squares), sum(times * n))) AS rmse")
+    times = F.when(original, 1).otherwise(
+        sum((F.col("chance") > p).cast("int") for p in POISSON_CDF)
+    )
+    resamples = (
+        drawn.withColumn("times", times)
+        .groupBy("resample")
+        .agg(
+            F.expr("sum(times * n) AS n"),
+            F.expr("sqrt(try_divide(sum(times * squares), sum(times * n))) AS rmse"),
+        )
     )
     resampled = F.when(~original, F.col("rmse"))
     interval = resamples.agg(

@@ -1,6 +1,15 @@
 """The model diagnostics in DuckDB SQL."""
 
-from halfstar.plans.common_sql import FACTOR_COLUMNS, PREPARED, SCORED, fit, query, rmse, score, union_all
+from halfstar.plans.common_sql import (
+    FACTOR_COLUMNS,
+    PREPARED,
+    SCORED,
+    fit,
+    query,
+    rmse,
+    score,
+    union_all,
+)
 
 _STAGES = [
     f"""SELECT {i} AS stage, '{name}' AS factor, (SELECT count(*) FROM m_b{i}) AS n_values,

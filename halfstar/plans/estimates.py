@@ -32,24 +32,36 @@ def approx_dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         estimate(F.col("movie_id")).alias("est_movies"),
         estimate(F.xxhash64(*PAIR)).alias("est_pairs"),
     )
-    return counts.withColumn("est_density", F.expr("try_divide(est_pairs, double(est_users) * est_movies)"))
+    return counts.withColumn(
+        "est_density", F.expr("try_divide(est_pairs, double(est_users) * est_movies)")
+    )
 
 
 def audience_sketches(prepared: DataFrame) -> DataFrame:
     """Per genre string and rating year, ``n_ratings`` and a mergeable ``sketch`` of the users."""
-    return prepared.dropna(subset=["rating_year"]).groupBy("genres", "rating_year").agg(
-        F.count("*").alias("n_ratings"), F.hll_sketch_agg("user_id", AUDIENCE_SKETCH_BITS).alias("sketch")
+    return (
+        prepared.dropna(subset=["rating_year"])
+        .groupBy("genres", "rating_year")
+        .agg(
+            F.count("*").alias("n_ratings"),
+            F.hll_sketch_agg("user_id", AUDIENCE_SKETCH_BITS).alias("sketch"),
+        )
     )
 
 
 def audiences_to_date(sketches: DataFrame) -> DataFrame:
     """Each year's audience and that of all years up to it, from the sketches alone."""
     to_date = F.hll_union_agg("sketch").over(Window.partitionBy("genres").orderBy("rating_year"))
-    estimates = {"est_users": F.hll_sketch_estimate("sketch"), "est_users_to_date": F.hll_sketch_estimate(to_date)}
+    estimates = {
+        "est_users": F.hll_sketch_estimate("sketch"),
+        "est_users_to_date": F.hll_sketch_estimate(to_date),
+    }
     return sketches.withColumns(estimates).drop("sketch")
 
 
-def approx_audience_sizes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_audience_sizes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store a sketch per genre string and year, and estimate yearly and cumulative audiences."""
     prepared = with_features(history(spark, data_dir), read_dataset(spark, data_dir, "movies"))
     path = f"{output_folder(spark, out_dir)}/audience_sketches"
@@ -60,10 +72,18 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the tail of the model's absolute error on the history, per year."""
     rows = prepared_history(spark, data_dir)
     shares = [percent / 100 for percent in ERROR_PERCENTILES]
-    years = fit_model(rows).score(rows).groupBy("rating_year").agg(
-        F.count("*").alias("n_ratings"), F.percentile_approx(F.abs("error"), shares, QUANTILE_ACCURACY).alias("errors")
+    years = (
+        fit_model(rows)
+        .score(rows)
+        .groupBy("rating_year")
+        .agg(
+            F.count("*").alias("n_ratings"),
+            F.percentile_approx(F.abs("error"), shares, QUANTILE_ACCURACY).alias("errors"),
+        )
+    )
+    by_percent = F.explode(F.map_from_arrays(F.lit(list(ERROR_PERCENTILES)), "errors")).alias(
+        "pct", "abs_error"
     )
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(ERROR_PERCENTILES)), "errors")).alias("pct", "abs_error")
     return years.select("*", by_percent).select("rating_year", "pct", "n_ratings", "abs_error")
 
 
@@ -75,8 +95,15 @@ def approx_popular_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ratings = history(spark, data_dir)
     candidates = ratings.freqItems(["movie_id"], POPULAR_SHARE / 2).first()[0]
-    is_candidate = F.expr(f"movie_id IN ({', '.join(f'{movie}L' for movie in candidates) or 'NULL'})")
-    counts = ratings.groupBy(F.when(is_candidate, F.col("movie_id")).alias("movie_id")).agg(F.count("*").alias("est_ratings"))
-    summary = counts.agg(F.collect_list(F.struct(*counts.columns)).alias("counts"), F.sum("est_ratings").alias("n_total"))
+    is_candidate = F.expr(
+        f"movie_id IN ({', '.join(f'{movie}L' for movie in candidates) or 'NULL'})"
+    )
+    counts = ratings.groupBy(F.when(is_candidate, F.col("movie_id")).alias("movie_id")).agg(
+        F.count("*").alias("est_ratings")
+    )
+    summary = counts.agg(
+        F.collect_list(F.struct(*counts.columns)).alias("counts"),
+        F.sum("est_ratings").alias("n_total"),
+    )
     popular = F.col("est_ratings") / F.col("n_total") >= POPULAR_SHARE
     return summary.select(F.inline("counts"), "n_total").dropna(subset=["movie_id"]).where(popular)

@@ -45,7 +45,9 @@ EFFECT_ABLATION = query(
     union_all([_without(name) for name in ["none", *FACTOR_COLUMNS]]),
 )
 
-EFFECT_ORDER_COMPARISON = query(PREPARED, PREPARED_MESSAGES, union_all([_in_order(name) for name in _ORDERS]))
+EFFECT_ORDER_COMPARISON = query(
+    PREPARED, PREPARED_MESSAGES, union_all([_in_order(name) for name in _ORDERS])
+)
 
 YEARLY_BACKTEST = query(
     PREPARED,

@@ -10,9 +10,15 @@ from halfstar.operators.joins import lookup
 from halfstar.operators.merge import latest
 from halfstar.sources.archives import list_members, member_lines, read_archives, read_members
 from halfstar.sources.datasets import read_dataset
-from halfstar.sources.lines import accepted_movies, accepted_ratings, read_lines, rejected_movies, rejected_ratings
+from halfstar.sources.lines import (
+    accepted_movies,
+    accepted_ratings,
+    read_lines,
+    rejected_movies,
+    rejected_ratings,
+)
 from halfstar.sources.ratings import RATING_COLUMNS
-from halfstar.storage.scratch import materialize, output_folder
+from halfstar.storage.scratch import materialize, output_folder, tidies_up
 from halfstar.storage.tables import write_table, write_tables
 
 RATINGS_MEMBER = "ratings.dat"
@@ -20,7 +26,9 @@ MOVIES_MEMBER = "movies.dat"
 ARCHIVE_TABLES = ("movie_ratings", "quarantine/archives", "quarantine/archive_lines")
 
 
-def load_rating_files(spark: SparkSession, folder: str, out_dir: str | None = None, in_parts: bool = False) -> DataFrame:
+def load_rating_files(
+    spark: SparkSession, folder: str, out_dir: str | None = None, in_parts: bool = False
+) -> DataFrame:
     """Load a folder of rating text files into table ``ratings`` and quarantine the other lines."""
     lines = read_lines(spark.read, folder, in_parts)
     tables = {
@@ -34,13 +42,17 @@ def load_movie_files(spark: SparkSession, folder: str, out_dir: str | None = Non
     """Load a folder of movie text files into table ``movies`` and quarantine the other lines."""
     lines = read_lines(spark.read, folder)
     tables = {
-        "movies": accepted_movies(lines).drop("file_name").withColumn("release_year", release_year("title")),
+        "movies": accepted_movies(lines)
+        .drop("file_name")
+        .withColumn("release_year", release_year("title")),
         "quarantine/movie_lines": rejected_movies(lines),
     }
     return write_tables(output_folder(spark, out_dir), tables)["movies"]
 
 
-def rating_line_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rating_line_rejects(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """List every unusable rating line with its file and the reason, for the sender to repair."""
     rejects = rejected_ratings(read_dataset(spark, data_dir, "rating_lines"))
     return write_table(rejects, f"{output_folder(spark, out_dir)}/quarantine/rating_line_rejects")
@@ -52,20 +64,31 @@ def archive_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return members.select("archive_id", "member_name", "readable", "n_bytes", "n_lines")
 
 
+@tidies_up
 def ingest_archives(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Unpack a folder of zip archives and store every rating with its movie's title and genres.
 
     A movie may be listed in any archive; of several listings the one fetched last counts.
     Unreadable archives and rejected lines go to quarantine tables.
     """
-    blocks = materialize(read_members(read_archives(spark, folder), [RATINGS_MEMBER, MOVIES_MEMBER]))
-    rating_lines, movie_lines = member_lines(blocks, RATINGS_MEMBER), member_lines(blocks, MOVIES_MEMBER)
-
-    listings = latest(accepted_movies(movie_lines), ["movie_id"], ["archive_id", "archive_name", "block", "line"])
+    blocks = materialize(
+        read_members(read_archives(spark, folder), [RATINGS_MEMBER, MOVIES_MEMBER])
+    )
+    rating_lines, movie_lines = member_lines(blocks, RATINGS_MEMBER), member_lines(
+        blocks, MOVIES_MEMBER
+    )
+
+    listings = latest(
+        accepted_movies(movie_lines), ["movie_id"], ["archive_id", "archive_name", "block", "line"]
+    )
     movies = materialize(listings.select("movie_id", "title", "genres"))
     joined = lookup(accepted_ratings(rating_lines).select(*RATING_COLUMNS), movies, ["movie_id"])
     broken = blocks.where(~F.col("readable")).select("archive_id", "archive_name")
-    rejects = rejected_ratings(rating_lines).unionByName(rejected_movies(movie_lines)).drop("block", "line")
+    rejects = (
+        rejected_ratings(rating_lines)
+        .unionByName(rejected_movies(movie_lines))
+        .drop("block", "line")
+    )
 
     tables = dict(zip(ARCHIVE_TABLES, (joined, broken, rejects)))
     return write_tables(output_folder(spark, out_dir), tables)["movie_ratings"]

@@ -12,7 +12,7 @@ from halfstar.models.joint import fit_jointly
 from halfstar.operators.frames import small_table, union_all
 from halfstar.session import concurrently
 from halfstar.sources.ratings import PAIR, history, prepared_history, prepared_messages
-from halfstar.storage.scratch import output_folder
+from halfstar.storage.scratch import output_folder, tidies_up
 from halfstar.storage.tables import table_exists, write_table
 
 log = logging.getLogger(__name__)
@@ -20,10 +20,14 @@ log = logging.getLogger(__name__)
 JOINT_TOLERANCE = 0.004
 
 
-def model_and_messages(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA) -> tuple[EffectModel, DataFrame]:
+def model_and_messages(
+    spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA
+) -> tuple[EffectModel, DataFrame]:
     """The model of the history, and the new ratings on which to try it."""
     model, feed = concurrently(
-        spark, lambda: fit_model(prepared_history(spark, data_dir), lam), lambda: prepared_messages(spark, data_dir)
+        spark,
+        lambda: fit_model(prepared_history(spark, data_dir), lam),
+        lambda: prepared_messages(spark, data_dir),
     )
     return model, feed
 
@@ -50,7 +54,9 @@ def regularized_effects(
 def staged_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each new rating with all six unregularized models, with no fallback for unknowns."""
     model, feed = model_and_messages(spark, data_dir, lam=0)
-    stages = [prediction.alias(f"model_{number}") for number, prediction in enumerate(model.stages(), 1)]
+    stages = [
+        prediction.alias(f"model_{number}") for number, prediction in enumerate(model.stages(), 1)
+    ]
     return model.attach(feed).select("message_id", "rating", *stages)
 
 
@@ -61,7 +67,10 @@ def score_new_ratings(
     folder = output_folder(spark, out_dir)
     model, feed = model_and_messages(spark, data_dir, lam)
     predictions = model.save(f"{folder}/model").predict(feed)
-    return write_table(predictions.select("message_id", *PAIR, "rating", "prediction", "fell_back"), f"{folder}/predictions")
+    return write_table(
+        predictions.select("message_id", *PAIR, "rating", "prediction", "fell_back"),
+        f"{folder}/predictions",
+    )
 
 
 def refit_with_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,26 +82,43 @@ def refit_with_feed(spark: SparkSession, data_dir: str, out_dir: str | None = No
     path = f"{output_folder(spark, out_dir)}/model"
     past = prepared_history(spark, data_dir)
     old, new = concurrently(
-        spark, lambda: fit_model(past), lambda: fit_model(union_all([past, prepared_messages(spark, data_dir)]))
+        spark,
+        lambda: fit_model(past),
+        lambda: fit_model(union_all([past, prepared_messages(spark, data_dir)])),
     )
     if not table_exists(spark, path):
         old = old.save(path)
     new = new.save(path)
 
-    before = old.as_table().selectExpr("factor", "factor_value", "-n_ratings AS n_ratings", "effect AS old_effect")
-    return union_all([before, new.as_table()]).groupBy("factor", "factor_value").agg(
-        F.sum("n_ratings").alias("n_added"), F.max("old_effect").alias("old_effect"), F.max("effect").alias("new_effect")
+    before = old.as_table().selectExpr(
+        "factor", "factor_value", "-n_ratings AS n_ratings", "effect AS old_effect"
+    )
+    return (
+        union_all([before, new.as_table()])
+        .groupBy("factor", "factor_value")
+        .agg(
+            F.sum("n_ratings").alias("n_added"),
+            F.max("old_effect").alias("old_effect"),
+            F.max("effect").alias("new_effect"),
+        )
     )
 
 
+@tidies_up
 def joint_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit movie and user effects jointly until they settle; ``joint_fit`` records how that went."""
     fit = fit_jointly(history(spark, data_dir), DEFAULT_LAMBDA, JOINT_TOLERANCE)
     outcome = (fit.iterations, fit.settled, fit.error_bound)
-    log.log(logging.INFO if fit.settled else logging.WARNING, "joint fit: %d iterations, settled: %s, error at most %g", *outcome)
+    log.log(
+        logging.INFO if fit.settled else logging.WARNING,
+        "joint fit: %d iterations, settled: %s, error at most %g",
+        *outcome,
+    )
     report = small_table(spark, [outcome], "iterations INT, settled BOOLEAN, error_bound DOUBLE")
     write_table(report, f"{output_folder(spark, out_dir)}/joint_fit")
     return union_all(
-        table.select(F.lit(side).alias("side"), F.col(f"{side}_id").alias("member_id"), "n_ratings", "effect")
+        table.select(
+            F.lit(side).alias("side"), F.col(f"{side}_id").alias("member_id"), "n_ratings", "effect"
+        )
         for side, table in (("movie", fit.movies), ("user", fit.users))
     )

@@ -1,11 +1,25 @@
 """Fitted effects and their predictions in DuckDB SQL."""
 
-from halfstar.plans.common_sql import FACTOR_COLUMNS, PREPARED, PREPARED_MESSAGES, SCORED, fit, query, score, union_all
+from halfstar.plans.common_sql import (
+    FACTOR_COLUMNS,
+    PREPARED,
+    PREPARED_MESSAGES,
+    SCORED,
+    fit,
+    query,
+    score,
+    union_all,
+)
 
 
 def _effects(model: str) -> str:
-    mean = f"SELECT 'mean' AS factor, NULL::VARCHAR AS factor_value, n AS n_ratings, b AS effect FROM {model}_b0"
-    factors = [f"SELECT '{name}', v::VARCHAR, n, b FROM {model}_b{i}" for i, name in enumerate(FACTOR_COLUMNS, 1)]
+    mean = (
+        f"SELECT 'mean' AS factor, NULL::VARCHAR AS factor_value, n AS n_ratings, b AS effect FROM {model}_b0"
+    )
+    factors = [
+        f"SELECT '{name}', v::VARCHAR, n, b FROM {model}_b{i}"
+        for i, name in enumerate(FACTOR_COLUMNS, 1)
+    ]
     return union_all([mean, *factors])
 
 
@@ -23,7 +37,9 @@ STAGED_PREDICTIONS = query(
     FROM scored""",
 )
 
-SCORE_NEW_RATINGS = query(SCORED, "SELECT message_id, user_id, movie_id, rating, prediction, fell_back FROM scored")
+SCORE_NEW_RATINGS = query(
+    SCORED, "SELECT message_id, user_id, movie_id, rating, prediction, fell_back FROM scored"
+)
 
 REFIT_WITH_FEED = query(
     PREPARED,

@@ -13,7 +13,7 @@ from halfstar.operators.histogram import Chart, histograms
 from halfstar.plans.splits import set_aside_validation, subset
 from halfstar.sources.datasets import read_dataset
 from halfstar.sources.ratings import history, movie_features
-from halfstar.storage.scratch import output_folder
+from halfstar.storage.scratch import output_folder, tidies_up
 from halfstar.storage.tables import write_tables
 
 BINS = 50
@@ -39,9 +39,13 @@ class Profile:
         if movies is None:
             by_movie = _count_by(ratings, "movie_id", "genres", "release_year")
         else:
-            by_movie = _count_by(ratings, "movie_id").join(movie_features(movies), "movie_id", "left")
+            by_movie = _count_by(ratings, "movie_id").join(
+                movie_features(movies), "movie_id", "left"
+            )
             ratings = ratings.withColumn("rating_year", utc_year(F.col("rated_at")))
-        return cls(by_movie, *[_count_by(ratings, key) for key in ("user_id", "rating_year", "rating")])
+        return cls(
+            by_movie, *[_count_by(ratings, key) for key in ("user_id", "rating_year", "rating")]
+        )
 
     def summary(self) -> DataFrame:
         """One row of exact counts, in which null is one of the distinct values."""
@@ -58,11 +62,15 @@ class Profile:
             self.by_rating_year.agg(F.count("*").alias("n_rating_years")),
         ]
         stacked = union_all(parts)
-        return stacked.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in stacked.columns])
+        return stacked.agg(
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in stacked.columns]
+        )
 
     def mean_rating(self) -> DataFrame:
         """One row with the mean over all ratings."""
-        return self.by_rating.agg((F.sum(F.col("rating") * F.col("n")) / F.sum("n")).alias("mean_rating"))
+        return self.by_rating.agg(
+            (F.sum(F.col("rating") * F.col("n")) / F.sum("n")).alias("mean_rating")
+        )
 
     def popularity_charts(self) -> list[Chart]:
         """Movies, users and genre strings by the log10 of their number of ratings."""
@@ -111,6 +119,7 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return bins.drop("chart").withColumn("mean_rating", mean)
 
 
+@tidies_up
 def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the exploratory report on the working set, leaving the validation rows unseen."""
     working = subset(set_aside_validation(history(spark, data_dir)), "working")

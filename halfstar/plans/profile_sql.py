@@ -13,7 +13,10 @@ _POINTS = {
 
 
 def _bins(source: str, *charts: str) -> str:
-    points = [f"SELECT '{chart}' AS chart, x::DOUBLE AS x FROM ({_POINTS[chart].format(source)}) v(x)" for chart in charts]
+    points = [
+        f"SELECT '{chart}' AS chart, x::DOUBLE AS x FROM ({_POINTS[chart].format(source)}) v(x)"
+        for chart in charts
+    ]
     return f"""points AS (FROM ({union_all(points)}) WHERE x IS NOT NULL),
     axes AS (
         SELECT chart, if(max(x) = min(x), 0.1, (max(x) - min(x)) / if(chart = 'rating', 9, 49)) AS w,
@@ -37,11 +40,17 @@ DATASET_SUMMARY = query(
         count(DISTINCT [rating_year]) AS n_rating_years
     FROM prepared""",
 )
-POPULARITY_HISTOGRAMS = query(PREPARED, _bins("prepared", "movie", "user", "genres"), "SELECT * FROM bins")
-YEAR_HISTOGRAMS = query(PREPARED, _bins("prepared", "release_year", "rating_year"), "SELECT * FROM bins")
+POPULARITY_HISTOGRAMS = query(
+    PREPARED, _bins("prepared", "movie", "user", "genres"), "SELECT * FROM bins"
+)
+YEAR_HISTOGRAMS = query(
+    PREPARED, _bins("prepared", "release_year", "rating_year"), "SELECT * FROM bins"
+)
 RATING_HISTOGRAM = query(
     HISTORY,
     _bins("history", "rating"),
     "SELECT * EXCLUDE (chart), (SELECT avg(rating) FROM history) AS mean_rating FROM bins",
 )
-EXPLORATION_REPORT = query(PREPARED, holdouts("prepared"), _bins("working", *_POINTS), "SELECT * FROM bins")
+EXPLORATION_REPORT = query(
+    PREPARED, holdouts("prepared"), _bins("working", *_POINTS), "SELECT * FROM bins"
+)

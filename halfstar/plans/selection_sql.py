@@ -39,9 +39,13 @@ _TUNED = f"""{_cross_validation("train")}, best AS (FROM curve WHERE is_best),
 
 CV_FOLD_SCORES = query(PREPARED, _cross_validation("prepared"), "SELECT * FROM fold_scores")
 
-CV_TUNING_CURVE = query(PREPARED, _cross_validation("prepared"), "SELECT * EXCLUDE (sd_rmse) FROM curve")
+CV_TUNING_CURVE = query(
+    PREPARED, _cross_validation("prepared"), "SELECT * EXCLUDE (sd_rmse) FROM curve"
+)
 
-CV_STANDARD_CURVE = query(PREPARED, _cross_validation("prepared", "fold <> own_fold"), "SELECT * FROM curve")
+CV_STANDARD_CURVE = query(
+    PREPARED, _cross_validation("prepared", "fold <> own_fold"), "SELECT * FROM curve"
+)
 
 COMPARE_EFFECT_MODELS = query(_SPLITS, _PLAIN, "SELECT * FROM plain_scores")
 

@@ -13,7 +13,7 @@ from halfstar.operators.minhash import similar_sets
 from halfstar.operators.ordering import top_k
 from halfstar.session import concurrently
 from halfstar.sources.ratings import PAIR, history, messages
-from halfstar.storage.scratch import materialize, materialize_with
+from halfstar.storage.scratch import materialize, materialize_with, tidies_up
 
 PARTNERS = 20
 MIN_COMMON_USERS = 10
@@ -29,9 +29,13 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 
 def movie_partners(current: DataFrame) -> DataFrame:
     """Each movie's most positively correlated movies, in order."""
-    pairs = movie_correlations(current, MIN_COMMON_USERS).where(F.col("similarity") > MIN_SIMILARITY)
+    pairs = movie_correlations(current, MIN_COMMON_USERS).where(
+        F.col("similarity") > MIN_SIMILARITY
+    )
     both_ways = pairs.selectExpr(
-        "stack(2, movie_a, movie_b, movie_b, movie_a) AS (movie_id, similar_id)", "n_common", "similarity"
+        "stack(2, movie_a, movie_b, movie_b, movie_a) AS (movie_id, similar_id)",
+        "n_common",
+        "similarity",
     )
     partners = top_k(both_ways, ["movie_id"], [best_first("similarity"), "similar_id"], PARTNERS)
     return partners.select("movie_id", "place", "similar_id", "n_common", "similarity")
@@ -42,10 +46,13 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return movie_partners(current_ratings(history(spark, data_dir)))
 
 
+@tidies_up
 def neighbor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict new ratings from how far the same user rated similar movies above their means."""
     current = current_ratings(history(spark, data_dir))
-    per_movie = current.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
+    per_movie = current.groupBy("movie_id").agg(
+        F.count("*").alias("n"), F.sum("rating").alias("stars")
+    )
     partners, feed, (per_movie, totals) = concurrently(
         spark,
         lambda: materialize(movie_partners(current).select("movie_id", "similar_id", "similarity")),
@@ -58,8 +65,13 @@ def neighbor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id", "movie_id AS similar_id", "rating - movie_mean AS deviation"
     )
     asked = lookup(feed.select(*PAIR).distinct(), partners, ["movie_id"], "inner")
-    evidence = asked.join(deviations, ["user_id", "similar_id"]).groupBy(*PAIR).agg(
-        F.count("*").alias("n_neighbors"), F.expr("sum(similarity * deviation) / sum(similarity) AS shift")
+    evidence = (
+        asked.join(deviations, ["user_id", "similar_id"])
+        .groupBy(*PAIR)
+        .agg(
+            F.count("*").alias("n_neighbors"),
+            F.expr("sum(similarity * deviation) / sum(similarity) AS shift"),
+        )
     )
     informed = Facts(feed).join(Side(means, ["movie_id"]), Side(materialize(evidence), PAIR))
     prediction = F.coalesce("movie_mean", F.lit(totals["mean"])) + F.col("shift")
@@ -68,6 +80,7 @@ def neighbor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidies_up
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of active users who rated largely the same movies, missing about 1% at most."""
     pairs = materialize(history(spark, data_dir).select(*PAIR).distinct())

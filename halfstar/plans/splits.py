@@ -15,11 +15,18 @@ from halfstar.functions.ratings import MAX_STARS, MIN_STARS
 from halfstar.models.tuning import FOLDS
 from halfstar.operators.frames import union_all
 from halfstar.operators.joins import Facts, Side, lookup
-from halfstar.operators.sampling import Draw, assign_folds, draw_holdout, flag_cold, holdout_size, rank_in_strata
+from halfstar.operators.sampling import (
+    Draw,
+    assign_folds,
+    draw_holdout,
+    flag_cold,
+    holdout_size,
+    rank_in_strata,
+)
 from halfstar.session import concurrently
 from halfstar.sources.datasets import read_dataset
 from halfstar.sources.ratings import PAIR, RATING_COLUMNS, history, messages, with_features
-from halfstar.storage.scratch import materialize, output_folder
+from halfstar.storage.scratch import materialize, output_folder, tidies_up
 from halfstar.storage.tables import write_tables
 
 DEFAULT_SEED = 1
@@ -71,23 +78,34 @@ def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_folds(history(spark, data_dir))
 
 
+@tidies_up
 def validation_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set a stratified tenth aside and store the tables ``working`` and ``validation``."""
     split = set_aside_validation(history(spark, data_dir))
-    return _store_subsets(split, read_dataset(spark, data_dir, "movies"), out_dir, "working", "validation")
+    return _store_subsets(
+        split, read_dataset(spark, data_dir, "movies"), out_dir, "working", "validation"
+    )
 
 
+@tidies_up
 def train_test_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the working set and store the tables ``train``, ``test`` and ``dropped``."""
     split = set_aside_test(subset(set_aside_validation(history(spark, data_dir)), "working"))
-    return _store_subsets(split, read_dataset(spark, data_dir, "movies"), out_dir, "train", "test", "dropped")
+    return _store_subsets(
+        split, read_dataset(spark, data_dir, "movies"), out_dir, "train", "test", "dropped"
+    )
 
 
+@tidies_up
 def split_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each subset's size and mean, and how far it shares users, movies and pairs with train."""
     outer = set_aside_validation(history(spark, data_dir))
-    rows = union_all([outer.where("subset = 'validation'"), set_aside_test(subset(outer, "working"))])
-    pairs = materialize(rows.groupBy("subset", *PAIR).agg(F.count("*").alias("n"), F.sum("rating").alias("stars")))
+    rows = union_all(
+        [outer.where("subset = 'validation'"), set_aside_test(subset(outer, "working"))]
+    )
+    pairs = materialize(
+        rows.groupBy("subset", *PAIR).agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
+    )
     in_train = F.col("subset") == "train"
 
     train = pairs.where(in_train).withColumns({"warm": F.lit(True), "pair_seen": F.lit(True)})
@@ -107,24 +125,39 @@ def cold_start_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each new rating whether the history knows its user, its movie and the pair."""
     screened = with_familiarity(materialize(messages(spark, data_dir)), history(spark, data_dir))
     user, movie = F.col("user_seen"), F.col("movie_seen")
-    status = F.when(user & movie, "warm").when(movie, "new_user").when(user, "new_movie").otherwise("both_new")
+    status = (
+        F.when(user & movie, "warm")
+        .when(movie, "new_user")
+        .when(user, "new_movie")
+        .otherwise("both_new")
+    )
     return screened.select("message_id", *PAIR, status.alias("status"), "pair_seen")
 
 
 def with_familiarity(rows: DataFrame, known: DataFrame) -> DataFrame:
     """Add ``user_seen``, ``movie_seen`` and ``pair_seen``: whether they occur in ``known``."""
     # Only pairs that are asked about are kept, which is far fewer than all known pairs.
-    shared_pairs = lookup(known.select(*PAIR), materialize(rows.select(*PAIR).distinct()), PAIR, "left_semi")
-    seen = {"user_seen": known.select("user_id"), "movie_seen": known.select("movie_id"), "pair_seen": shared_pairs}
+    shared_pairs = lookup(
+        known.select(*PAIR), materialize(rows.select(*PAIR).distinct()), PAIR, "left_semi"
+    )
+    seen = {
+        "user_seen": known.select("user_id"),
+        "movie_seen": known.select("movie_id"),
+        "pair_seen": shared_pairs,
+    }
 
     def side(flag: str) -> Side:
-        return Side(materialize(seen[flag].distinct().withColumn(flag, F.lit(True))), seen[flag].columns)
+        return Side(
+            materialize(seen[flag].distinct().withColumn(flag, F.lit(True))), seen[flag].columns
+        )
 
     sides = concurrently(rows.sparkSession, *[lambda flag=flag: side(flag) for flag in seen])
     return Facts(rows).join(*sides).fillna(False, list(seen))
 
 
-def _store_subsets(split: DataFrame, movies: DataFrame, out_dir: str | None, *names: str) -> DataFrame:
+def _store_subsets(
+    split: DataFrame, movies: DataFrame, out_dir: str | None, *names: str
+) -> DataFrame:
     tables = {name: with_features(split.where(F.col("subset") == name), movies) for name in names}
     stored = union_all(write_tables(output_folder(split.sparkSession, out_dir), tables).values())
     labels = split.columns[len(RATING_COLUMNS) :]

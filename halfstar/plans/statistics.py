@@ -28,11 +28,15 @@ def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     # Movies with equally many ratings share a place, so only the distinct counts are ordered.
     tiers = stats.groupBy("n_ratings").agg(F.count("*").alias("tied"))
     tiers, _ = running_total(tiers, [F.desc("n_ratings")], F.col("tied"), "through")
-    places = materialize(tiers.select("n_ratings", (F.col("through") - F.col("tied") + 1).alias("place")))
+    places = materialize(
+        tiers.select("n_ratings", (F.col("through") - F.col("tied") + 1).alias("place"))
+    )
 
     titles = read_dataset(spark, data_dir, "movies").select("movie_id", "title")
     placed = lookup(stats, places, ["n_ratings"]).join(titles, "movie_id", "left")
-    return placed.select("movie_id", "title", "n_ratings", "n_users", "mean_rating", "sd_rating", "place")
+    return placed.select(
+        "movie_id", "title", "n_ratings", "n_users", "mean_rating", "sd_rating", "place"
+    )
 
 
 def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +54,13 @@ def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     movies = ratings.groupBy("user_id").agg(F.count_distinct("movie_id").alias("n_movies"))
     return stats.join(movies, "user_id").select(
-        "user_id", "n_ratings", "n_movies", "mean_rating", "median_rating", "first_rated_at", "last_rated_at"
+        "user_id",
+        "n_ratings",
+        "n_movies",
+        "mean_rating",
+        "median_rating",
+        "first_rated_at",
+        "last_rated_at",
     )
 
 
@@ -58,13 +68,19 @@ def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each whole genre string its ratings, movies, users, mean and share of all ratings."""
     ratings = history(spark, data_dir)
     catalog = read_dataset(spark, data_dir, "movies").select("movie_id", "genres")
-    per_movie = ratings.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
+    per_movie = ratings.groupBy("movie_id").agg(
+        F.count("*").alias("n"), F.sum("rating").alias("stars")
+    )
     audience = lookup(ratings, catalog, ["movie_id"]).select("genres", "user_id").distinct()
-    stats = union_all([per_movie.join(catalog, "movie_id", "left"), audience]).groupBy("genres").agg(
-        F.sum("n").alias("n_ratings"),
-        F.count("movie_id").alias("n_movies"),
-        F.count("user_id").alias("n_users"),
-        (F.sum("stars") / F.sum("n")).alias("mean_rating"),
+    stats = (
+        union_all([per_movie.join(catalog, "movie_id", "left"), audience])
+        .groupBy("genres")
+        .agg(
+            F.sum("n").alias("n_ratings"),
+            F.count("movie_id").alias("n_movies"),
+            F.count("user_id").alias("n_users"),
+            (F.sum("stars") / F.sum("n")).alias("mean_rating"),
+        )
     )
     stats, totals = materialize_with(stats, ratings=F.sum("n_ratings"))
     return stats.withColumn("share", F.col("n_ratings") / (totals["ratings"] or 1))
@@ -80,7 +96,9 @@ def year_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("user_id").alias("n_users"),
         F.avg("rating").alias("mean_rating"),
     )
-    return cells.select("grain", "release_year", "rating_year", "n_ratings", "n_users", "mean_rating")
+    return cells.select(
+        "grain", "release_year", "rating_year", "n_ratings", "n_users", "mean_rating"
+    )
 
 
 def popularity_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,11 +118,17 @@ def single_genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("n"), F.sum("rating").alias("stars")
     )
     catalog = read_dataset(spark, data_dir, "movies").select("movie_id", "genres")
-    per_string = per_movie.join(catalog, "movie_id", "left").groupBy("genres", "rating_year").agg(*totals)
+    per_string = (
+        per_movie.join(catalog, "movie_id", "left").groupBy("genres", "rating_year").agg(*totals)
+    )
 
     # Every string also counts under the null genre, which so becomes the total of its year.
     names = F.array_append(F.coalesce(genre_names("genres"), F.array()), F.lit(None).cast("string"))
-    per_genre = per_string.withColumn("genre", F.explode(names)).groupBy("genre", "rating_year").agg(*totals)
+    per_genre = (
+        per_string.withColumn("genre", F.explode(names))
+        .groupBy("genre", "rating_year")
+        .agg(*totals)
+    )
     share = F.col("n") / F.max("n").over(Window.partitionBy("rating_year"))
     year_before = Window.partitionBy("genre").orderBy("rating_year").rangeBetween(-1, -1)
     return per_genre.withColumn("share_of_year", share).dropna(subset=["genre"]).select(
@@ -125,13 +149,17 @@ def _top_percents(ratings: DataFrame, side: str) -> DataFrame:
     first, last, percent = F.col("last") - F.col("tied") + 1, F.col("last"), F.col("top_percent")
 
     def percent_of(position: Column) -> Column:
-        return F.call_function("div", position * 100 + (n_ids - 1), F.lit(max(n_ids, 1))).cast("int")
+        return F.call_function("div", position * 100 + (n_ids - 1), F.lit(max(n_ids, 1))).cast(
+            "int"
+        )
 
     def end_of(top_percent: Column) -> Column:
         return F.call_function("div", top_percent.cast("long") * n_ids, F.lit(100))
 
     members = F.least(last, end_of(percent)) - F.greatest(first - 1, end_of(percent - 1))
-    pieces = tiers.withColumn("top_percent", F.explode(F.sequence(percent_of(first), percent_of(last))))
+    pieces = tiers.withColumn(
+        "top_percent", F.explode(F.sequence(percent_of(first), percent_of(last)))
+    )
     return pieces.where(members > 0).groupBy(F.lit(side).alias("side"), "top_percent").agg(
         F.sum(members).alias("n_ids"), F.sum(members * F.col("size")).alias("n_ratings")
     )

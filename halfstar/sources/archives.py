@@ -33,7 +33,16 @@ BLOCK_CHARS = 1 << 18
 BATCH_CHARS = 1 << 24
 ZIP_BYTES_PER_TASK = 1 << 25
 # What zipfile and its decompressors raise for a cut-off, damaged, encrypted or foreign file.
-DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
 Unpacker = Callable[[zipfile.ZipFile], Iterator[dict]]
 
@@ -44,11 +53,15 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     The id is the number that ends the file's name, as in ``volume-0042.zip``, or null.
     """
     scanned = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
-    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(scanned) // ZIP_BYTES_PER_TASK)
+    tasks = max(
+        spark.sparkContext.defaultParallelism, estimated_bytes(scanned) // ZIP_BYTES_PER_TASK
+    )
     found = scanned.select(F.substring_index("path", "/", -1).alias("archive_name"), "content")
     # Spark lists an empty file but never scans it, and a failed download must still be reported.
     names = [(unquote(posixpath.basename(path)),) for path in scanned.inputFiles()]
-    empty = small_table(spark, names, "archive_name STRING").join(found.coalesce(tasks), "archive_name", "left_anti")
+    empty = small_table(spark, names, "archive_name STRING").join(
+        found.coalesce(tasks), "archive_name", "left_anti"
+    )
     number = F.regexp_extract("archive_name", r"((?:^-)?[0-9]+)\.zip$", 1).try_cast("long")
     return (
         found.coalesce(tasks)
@@ -59,7 +72,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_members(archives: DataFrame) -> DataFrame:
     """One row per file in a readable archive, with its size and lines; one per other archive."""
-    return _unpack(archives, _describe_members, "member_name STRING, n_bytes BIGINT, n_lines BIGINT")
+    return _unpack(
+        archives, _describe_members, "member_name STRING, n_bytes BIGINT, n_lines BIGINT"
+    )
 
 
 def read_members(archives: DataFrame, base_names: Collection[str]) -> DataFrame:
@@ -80,7 +95,9 @@ def member_lines(blocks: DataFrame, base_name: str) -> DataFrame:
 
 
 def _unpack(archives: DataFrame, unpacker: Unpacker, columns: str) -> DataFrame:
-    schema = StructType.fromDDL(f"archive_id BIGINT, archive_name STRING, readable BOOLEAN, {columns}")
+    schema = StructType.fromDDL(
+        f"archive_id BIGINT, archive_name STRING, readable BOOLEAN, {columns}"
+    )
     arrow_schema = to_arrow_schema(schema)
 
     def unpack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +113,9 @@ def _unpack(archives: DataFrame, unpacker: Unpacker, columns: str) -> DataFrame:
                         rows, chars = [], 0
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return archives.select("archive_id", "archive_name", "zip_bytes").mapInArrow(unpack_partition, schema)
+    return archives.select("archive_id", "archive_name", "zip_bytes").mapInArrow(
+        unpack_partition, schema
+    )
 
 
 def _open_if_intact(content: bytes) -> zipfile.ZipFile | None:

@@ -22,7 +22,9 @@ STARS = r"[0-9]+(?:\.[0-9]+)?"
 EPOCH_SECONDS = "[0-9]{0,11}"
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, in_parts: bool = False) -> DataFrame:
+def read_lines(
+    reader: DataFrameReader | DataStreamReader, folder: str, in_parts: bool = False
+) -> DataFrame:
     """Every line of a folder's UTF-8 files as ``file_name, raw_line``, in batch or as a stream.
 
     With ``in_parts``, each file was delivered as a folder ``file_name=NAME`` of pieces.
@@ -81,7 +83,9 @@ def _rating_fields() -> list[Column]:
 
 def _is_rating_line() -> Column:
     # One match of the whole line is several times cheaper than testing field by field.
-    line = f"(?:{RATING_SEPARATOR})".join(f" *+{field} *+" for field in (ID, ID, f"({STARS})", EPOCH_SECONDS))
+    line = f"(?:{RATING_SEPARATOR})".join(
+        f" *+{field} *+" for field in (ID, ID, f"({STARS})", EPOCH_SECONDS)
+    )
     stars = F.regexp_extract("raw_line", rf"\A{line}\z", 1).try_cast("double")
     return F.coalesce(on_scale(stars), F.lit(False))
 

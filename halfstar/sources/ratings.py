@@ -39,6 +39,16 @@ def with_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return joined.withColumn("rating_year", utc_year(F.col("rated_at")))
 
 
+def prepare(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """:func:`with_features` for rows that will be read several times.
+
+    The join to the catalog is written out if it needs a shuffle; a broadcast join is cheaper to
+    repeat than to store.
+    """
+    prepared = with_features(ratings, movies)
+    return prepared if fits_broadcast(movie_features(movies)) else materialize(prepared)
+
+
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rows of the rating history, repeats included."""
     return valid(read_dataset(spark, data_dir, "ratings"))
@@ -50,14 +60,8 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepared_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history with its features, for jobs that read it several times.
-
-    The join to the catalog is written out if it needs a shuffle; a broadcast join is cheaper to
-    repeat than to store.
-    """
-    movies = read_dataset(spark, data_dir, "movies")
-    prepared = with_features(history(spark, data_dir), movies)
-    return prepared if fits_broadcast(movie_features(movies)) else materialize(prepared)
+    """The history with its features, for jobs that read it several times."""
+    return prepare(history(spark, data_dir), read_dataset(spark, data_dir, "movies"))
 
 
 def prepared_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,3 +24,9 @@ def make_transient_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application created."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

@@ -9,6 +9,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -16,6 +20,9 @@ from halfstar.storage import files
 
 _scratch_folders: dict[str, str] = {}
 _setup = threading.RLock()
+_tables_made: ContextVar[list[str]] = ContextVar("tables_made")
+
+Arguments = ParamSpec("Arguments")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,6 +60,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark)
     frame.write.parquet(path)
+    _tables_made.get([]).append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -61,3 +69,25 @@ def materialize_with(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dic
     observation = Observation()
     stored = materialize(frame.observe(observation, *[c.alias(n) for n, c in totals.items()]))
     return stored, observation.get
+
+
+def tidies_up(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """When ``job`` returns, remove the tables that it materialized and its result does not read."""
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        made: list[str] = []
+        token = _tables_made.set(made)
+        try:
+            result = job(*args, **kwargs)
+        finally:
+            _tables_made.reset(token)
+        still_read = {file.split("/")[-2] for file in result.inputFiles()}
+        for path in made:
+            if path.split("/")[-1] in still_read:
+                _tables_made.get([]).append(path)
+            else:
+                files.remove_own_folder(result.sparkSession, path)
+        return result
+
+    return run

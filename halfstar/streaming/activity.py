@@ -22,14 +22,21 @@ SESSION_GAP_SECONDS = 1800
 GRACE_SECONDS = 3600
 
 
-def stream_current_movie_means(spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def stream_current_movie_means(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """Keep each movie's live mean, in which a user's newer rating replaces their older one.
 
     The state is per user and movie. A movie's totals move by the difference between its changed
     pairs and what they were, so a popular movie is never recounted.
     """
     folder = output_folder(spark, out_dir)
-    pairs = KeyedTable(spark, f"{folder}/live_ratings", "user_id BIGINT, movie_id BIGINT, rating DOUBLE, n_replaced BIGINT", PAIR)
+    pairs = KeyedTable(
+        spark,
+        f"{folder}/live_ratings",
+        "user_id BIGINT, movie_id BIGINT, rating DOUBLE, n_replaced BIGINT",
+        PAIR,
+    )
     means = KeyedTable(
         spark,
         f"{folder}/live_movie_means",
@@ -52,38 +59,58 @@ def stream_current_movie_means(spark: SparkSession, data_dir: str, out_dir: str
     return means.read().drop("stars")
 
 
-def stream_trending_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def stream_trending_movies(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """Keep the ten most rated movies of every sliding week.
 
     The state is per day and movie, a seventh of what windows would need. A batch ranks anew the
     weeks that contain one of its days, however old they are.
     """
     folder = output_folder(spark, out_dir)
-    days = KeyedTable(spark, f"{folder}/daily_movie_counts", "day DATE, movie_id BIGINT, n BIGINT, stars DOUBLE", ["day", "movie_id"])
+    days = KeyedTable(
+        spark,
+        f"{folder}/daily_movie_counts",
+        "day DATE, movie_id BIGINT, n BIGINT, stars DOUBLE",
+        ["day", "movie_id"],
+    )
     trending = KeyedTable(
         spark,
         f"{folder}/trending_movies",
         "window_start DATE, place INT, movie_id BIGINT, n_ratings BIGINT, mean_rating DOUBLE",
         ["window_start"],
     )
-    window_start = F.explode(F.array(*[F.date_sub("day", back) for back in range(WINDOW_DAYS)])).alias("window_start")
+    window_start = F.explode(
+        F.array(*[F.date_sub("day", back) for back in range(WINDOW_DAYS)])
+    ).alias("window_start")
 
     def update(changed: DataFrame, batch_id: int) -> None:
         touched = days.upsert(changed, batch_id).select(window_start).distinct()
-        counts = lookup(days.read(before=batch_id + 1).select("*", window_start), touched, ["window_start"], "left_semi")
+        counts = lookup(
+            days.read(before=batch_id + 1).select("*", window_start),
+            touched,
+            ["window_start"],
+            "left_semi",
+        )
         weeks = counts.groupBy("window_start", "movie_id").agg(
             F.sum("n").alias("n_ratings"), (F.sum("stars") / F.sum("n")).alias("mean_rating")
         )
-        trending.upsert(top_k(weeks, ["window_start"], [F.desc("n_ratings"), "movie_id"], LIST_LENGTH), batch_id)
+        trending.upsert(
+            top_k(weeks, ["window_start"], [F.desc("n_ratings"), "movie_id"], LIST_LENGTH), batch_id
+        )
 
-    daily = _dated_messages(spark, data_dir, intake).groupBy(utc_date(F.col("rated_at")).alias("day"), "movie_id").agg(
-        F.count("*").alias("n"), F.sum("rating").alias("stars")
+    daily = (
+        _dated_messages(spark, data_dir, intake)
+        .groupBy(utc_date(F.col("rated_at")).alias("day"), "movie_id")
+        .agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
     )
     run_stream(daily, update, f"{folder}/checkpoints/trending_movies", intake)
     return trending.read()
 
 
-def stream_rating_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def stream_rating_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """Keep each user's sittings: runs of ratings with no pause longer than half an hour.
 
     A late message may bridge sittings of any age, so a batch rebuilds those of the users in it.
@@ -102,11 +129,18 @@ def stream_rating_sessions(spark: SparkSession, data_dir: str, out_dir: str | No
         their_ratings = lookup(events.read(), users, ["user_id"], "left_semi")
         sessions.upsert(rating_sessions(their_ratings, SESSION_GAP_SECONDS), batch_id)
 
-    run_stream(_dated_messages(spark, data_dir, intake), update, f"{folder}/checkpoints/rating_sessions", intake)
+    run_stream(
+        _dated_messages(spark, data_dir, intake),
+        update,
+        f"{folder}/checkpoints/rating_sessions",
+        intake,
+    )
     return sessions.read()
 
 
-def stream_late_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def stream_late_ratings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """Close each day's totals an hour after midnight UTC, and set later arrivals aside.
 
     Lateness is judged by a message's own ``received_at``, not by a watermark, so it is the same in
@@ -137,9 +171,18 @@ def stream_late_ratings(spark: SparkSession, data_dir: str, out_dir: str | None
             F.when(late, 0.0).otherwise(F.col("rating")).alias("on_time_stars"),
             F.col("rating").alias("stars"),
         )
-        concurrently(spark, lambda: late_messages.append(batch.where(late), batch_id), lambda: days.add(amounts, batch_id))
+        concurrently(
+            spark,
+            lambda: late_messages.append(batch.where(late), batch_id),
+            lambda: days.add(amounts, batch_id),
+        )
 
-    run_stream(_dated_messages(spark, data_dir, intake), update, f"{folder}/checkpoints/daily_totals", intake)
+    run_stream(
+        _dated_messages(spark, data_dir, intake),
+        update,
+        f"{folder}/checkpoints/daily_totals",
+        intake,
+    )
     return days.read().drop("on_time_stars", "stars")
 
 

@@ -21,12 +21,22 @@ PREPARED_FEED = (
 
 
 def stream_ingest_rating_files(
-    spark: SparkSession, folder: str, out_dir: str | None = None, in_parts: bool = False, intake: Intake = CATCH_UP
+    spark: SparkSession,
+    folder: str,
+    out_dir: str | None = None,
+    in_parts: bool = False,
+    intake: Intake = CATCH_UP,
 ) -> DataFrame:
     """Load each rating text file that arrives in a folder exactly once; report what each held."""
     out_dir = output_folder(spark, out_dir)
-    ratings = AppendTable(spark, f"{out_dir}/loaded_ratings", f"file_name STRING, {SCHEMAS['ratings']}")
-    rejects = AppendTable(spark, f"{out_dir}/quarantine/loaded_lines", "file_name STRING, raw_line STRING, reason STRING")
+    ratings = AppendTable(
+        spark, f"{out_dir}/loaded_ratings", f"file_name STRING, {SCHEMAS['ratings']}"
+    )
+    rejects = AppendTable(
+        spark,
+        f"{out_dir}/quarantine/loaded_lines",
+        "file_name STRING, raw_line STRING, reason STRING",
+    )
 
     @rereading
     def load(lines: DataFrame, batch_id: int) -> None:
@@ -36,7 +46,12 @@ def stream_ingest_rating_files(
             lambda: rejects.append(rejected_ratings(lines), batch_id),
         )
 
-    run_stream(read_lines(intake.reader(spark), folder, in_parts), load, f"{out_dir}/checkpoints/loaded_ratings", intake)
+    run_stream(
+        read_lines(intake.reader(spark), folder, in_parts),
+        load,
+        f"{out_dir}/checkpoints/loaded_ratings",
+        intake,
+    )
     return union_all([ratings.read(), rejects.read()]).groupBy("file_name").agg(
         F.count("rating").alias("n_accepted"),
         F.count("reason").alias("n_rejected"),
@@ -45,14 +60,18 @@ def stream_ingest_rating_files(
     )
 
 
-def stream_prepare_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def stream_prepare_feed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """Append each valid message once, with its features, and quarantine the invalid ones.
 
     The catalog is read anew for every batch, so corrections apply to later messages.
     """
     folder = output_folder(spark, out_dir)
     prepared = AppendTable(spark, f"{folder}/prepared_feed", PREPARED_FEED)
-    rejects = AppendTable(spark, f"{folder}/quarantine/messages", f"{SCHEMAS['rating_feed']}, reason STRING")
+    rejects = AppendTable(
+        spark, f"{folder}/quarantine/messages", f"{SCHEMAS['rating_feed']}, reason STRING"
+    )
 
     @rereading
     def prepare(batch: DataFrame, batch_id: int) -> None:

@@ -2,49 +2,65 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_date
 from halfstar.models.effects import DEFAULT_LAMBDA, EffectModel, fit_model, load_model
-from halfstar.models.factors import Factor
+from halfstar.models.factors import STANDARD_FACTORS
 from halfstar.sources.datasets import read_dataset
 from halfstar.sources.ratings import history, prepared_history, with_features
 from halfstar.storage.scratch import output_folder
 from halfstar.storage.tables import read_or_build, read_table, table_exists
+from halfstar.streaming.ingest import PREPARED_FEED
+from halfstar.streaming.online import OnlineModel
 from halfstar.streaming.runner import CATCH_UP, Intake, message_stream, rereading, run_stream
 from halfstar.streaming.sinks import AppendTable, KeyedTable
 
-ONLINE_PREDICTIONS = (
-    "batch_id BIGINT, message_id BIGINT, user_id BIGINT, movie_id BIGINT, genres STRING, "
-    "release_year INT, rating_year INT, rating DOUBLE, prediction DOUBLE, fell_back BOOLEAN"
+ONLINE_PREDICTIONS = ", ".join(
+    [
+        f"batch_id BIGINT, {PREPARED_FEED}, prediction DOUBLE, fell_back BOOLEAN",
+        *[f"{f.name}_effect DOUBLE, {f.name}_support BIGINT" for f in STANDARD_FACTORS],
+    ]
 )
 
 
-def stream_movie_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def stream_movie_effects(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """Keep the global mean and the shrunk movie effects current, starting from the history."""
     folder = output_folder(spark, out_dir)
-    read_or_build(spark, f"{folder}/history_movie_totals", lambda: _movie_totals(history(spark, data_dir)))
+    read_or_build(
+        spark, f"{folder}/history_movie_totals", lambda: _movie_totals(history(spark, data_dir))
+    )
     totals = _movie_totals(message_stream(spark, data_dir, intake))
-    run_stream(totals, _feed_totals(spark, folder).upsert, f"{folder}/checkpoints/movie_effects", intake)
+    run_stream(
+        totals, _feed_totals(spark, folder).upsert, f"{folder}/checkpoints/movie_effects", intake
+    )
     return current_movie_effects(spark, folder)
 
 
-def current_movie_effects(spark: SparkSession, out_dir: str, lam: float = DEFAULT_LAMBDA) -> DataFrame:
+def current_movie_effects(
+    spark: SparkSession, out_dir: str, lam: float = DEFAULT_LAMBDA
+) -> DataFrame:
     """The effects as of the last finished batch; safe to call while the stream runs.
 
     Every message moves the mean and with it all effects. So counts and sums are what is stored,
     which changes only for the movies in a batch, and the effects are derived here.
     """
-    both = read_table(spark, f"{out_dir}/history_movie_totals").unionByName(_feed_totals(spark, out_dir).read())
+    both = read_table(spark, f"{out_dir}/history_movie_totals").unionByName(
+        _feed_totals(spark, out_dir).read()
+    )
     n, stars = F.sum("n"), F.sum("stars")
     mu = F.lit(both.agg(stars / n).first()[0]).cast("double")
-    return both.groupBy("movie_id").agg(n.alias("n_ratings"), mu.alias("mu"), ((stars - n * mu) / (n + lam)).alias("effect"))
+    return both.groupBy("movie_id").agg(
+        n.alias("n_ratings"), mu.alias("mu"), ((stars - n * mu) / (n + lam)).alias("effect")
+    )
 
 
-def stream_daily_rmse(spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def stream_daily_rmse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """Score arriving ratings with the saved model and keep each day's error and fallback count."""
     folder = output_folder(spark, out_dir)
     model = _saved_model(spark, data_dir, f"{folder}/model")
@@ -53,7 +69,10 @@ def stream_daily_rmse(spark: SparkSession, data_dir: str, out_dir: str | None =
         f"{folder}/daily_errors",
         "received_day DATE, n_scored BIGINT, n_fallback BIGINT, errors DOUBLE, squares DOUBLE, mean_error DOUBLE, rmse DOUBLE",
         ["received_day"],
-        derived={"mean_error": F.expr("errors / n_scored"), "rmse": F.expr("sqrt(squares / n_scored)")},
+        derived={
+            "mean_error": F.expr("errors / n_scored"),
+            "rmse": F.expr("sqrt(squares / n_scored)"),
+        },
     )
 
     @rereading
@@ -68,36 +87,37 @@ def stream_daily_rmse(spark: SparkSession, data_dir: str, out_dir: str | None =
         )
         days.add(amounts, batch_id)
 
-    run_stream(message_stream(spark, data_dir, intake), update, f"{folder}/checkpoints/daily_errors", intake)
+    run_stream(
+        message_stream(spark, data_dir, intake),
+        update,
+        f"{folder}/checkpoints/daily_errors",
+        intake,
+    )
     return days.read().drop("errors", "squares")
 
 
-def stream_online_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def stream_online_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """Predict each arriving batch, then update all five effects from it; return the predictions.
 
-    Every value keeps its count and residual sum. A batch adds to them factor by factor, each time
-    with the earlier effects already updated, so it costs what the batch holds and not what the
-    history does. The mean stays that of the history; the rating-year effect takes up any drift.
+    The model starts as the fit of the history. A batch rewrites only the effects of its own
+    users, movies, years and genres. Each stored prediction keeps the effects that made it up.
     """
     folder = output_folder(spark, out_dir)
     start = _saved_model(spark, data_dir, f"{folder}/online_model/start")
-    tables = {factor: _online_effects(start, factor, f"{folder}/online_model") for factor in start.effects}
+    model = OnlineModel(start, f"{folder}/online_model")
     predictions = AppendTable(spark, f"{folder}/online_predictions", ONLINE_PREDICTIONS)
 
     @rereading
     def predict_then_learn(batch: DataFrame, batch_id: int) -> None:
-        rows = with_features(batch, read_dataset(spark, data_dir, "movies"))
-        known = {factor: table.read(before=batch_id).drop("residual") for factor, table in tables.items()}
-        predicted = replace(start, effects=known).predict(rows)
-        rows = predictions.append(predicted.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-
-        updated = replace(start, effects={})
-        for factor, table in tables.items():
-            residual = F.col("rating") - updated.stages()[-1]
-            amounts = updated.attach(rows).select(factor.column, F.lit(1).alias("n_ratings"), residual.alias("residual"))
-            updated = replace(start, effects={**updated.effects, factor: table.add(amounts, batch_id).drop("residual")})
-
-    run_stream(message_stream(spark, data_dir, intake), predict_then_learn, f"{folder}/checkpoints/online_model", intake)
+        numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        rows = with_features(numbered, read_dataset(spark, data_dir, "movies"))
+        predicted = predictions.append(model.read(before=batch_id).predict(rows), batch_id)
+        model.learn(predicted, batch_id)
+
+    messages = message_stream(spark, data_dir, intake)
+    run_stream(messages, predict_then_learn, f"{folder}/checkpoints/online_model", intake)
     return predictions.read().select("batch_id", "message_id", "rating", "prediction", "fell_back")
 
 
@@ -108,22 +128,14 @@ def _saved_model(spark: SparkSession, data_dir: str, path: str) -> EffectModel:
     return fit_model(prepared_history(spark, data_dir)).save(path)
 
 
-def _online_effects(start: EffectModel, factor: Factor, folder: str) -> KeyedTable:
-    weight = F.col("n_ratings") + start.lam
-    initial = start.effects[factor].withColumn("residual", F.col("effect") * weight)
-    return KeyedTable(
-        initial.sparkSession,
-        f"{folder}/{factor.name}",
-        initial.schema.toDDL(),
-        [factor.column],
-        derived={"effect": F.col("residual") / weight},
-        initial=initial,
-    )
-
-
 def _movie_totals(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
 
 
 def _feed_totals(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/feed_movie_totals", "movie_id BIGINT, n BIGINT, stars DOUBLE", ["movie_id"])
+    return KeyedTable(
+        spark,
+        f"{folder}/feed_movie_totals",
+        "movie_id BIGINT, n BIGINT, stars DOUBLE",
+        ["movie_id"],
+    )

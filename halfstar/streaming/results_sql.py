@@ -1,8 +1,18 @@
 """What each stream's table holds once the whole feed has arrived, in DuckDB SQL."""
 
-from halfstar.plans.common_sql import HISTORY, MESSAGES, PREPARED_MESSAGES, RATING_DAY, SCORED, query, rmse
+from halfstar.plans.common_sql import (
+    HISTORY,
+    MESSAGES,
+    PREPARED_MESSAGES,
+    RATING_DAY,
+    SCORED,
+    query,
+    rmse,
+)
 
-_DATED = f"{MESSAGES}, dated AS (SELECT *, {RATING_DAY} AS rating_day FROM messages WHERE rated_at IS NOT NULL)"
+_DATED = (
+    f"{MESSAGES}, dated AS (SELECT *, {RATING_DAY} AS rating_day FROM messages WHERE rated_at IS NOT NULL)"
+)
 
 PREPARED_FEED = query(PREPARED_MESSAGES, "SELECT * EXCLUDE (received_at, rated_at) FROM feed")
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from halfstar.operators.frames import small_table, union_all
 from halfstar.operators.joins import lookup
@@ -30,15 +31,15 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and return them as read back."""
-        return write_table(rows.select(*self._empty().columns), f"{self.path}/batch-{batch_id:010d}")
+        columns = StructType.fromDDL(self.schema).names
+        return write_table(rows.select(*columns), f"{self.path}/batch-{batch_id:010d}")
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
         folders = _finished(self.spark, self.path, "batch").values()
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self._empty()
-
-    def _empty(self) -> DataFrame:
-        return small_table(self.spark, [], self.schema)
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
 
 @dataclass(frozen=True)
@@ -60,18 +61,21 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that stood before a batch whether or not it was begun."""
         layers = self._layers(before)
-        if not layers:
-            return small_table(self.spark, [], self.schema)
-        current = [self._filter(layer, union_all(layers[age + 1 :]), "left_anti") for age, layer in enumerate(layers[:-1])]
-        return union_all([*current, layers[-1]])
+        if len(layers) < 2:
+            return layers[0] if layers else small_table(self.spark, [], self.schema)
+        layers = [layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)]
+        changed = union_all(layers[1:]).groupBy(*self.keys).agg(F.max("_layer").alias("_newest"))
+        rows = lookup(union_all(layers), changed, self.keys, nullable=self.keys)
+        return rows.where("_layer = coalesce(_newest, 0)").drop("_layer", "_newest")
 
     def previous(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """What the table held before a batch for the keys of ``rows``."""
-        return self._filter(self.read(before=batch_id), rows, "left_semi")
+        keys = rows.select(*self.keys).distinct()
+        return lookup(self.read(before=batch_id), keys, self.keys, "left_semi", nullable=self.keys)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Replace the rows of these keys and return the new ones as read back."""
-        columns = small_table(self.spark, [], self.schema).columns
+        columns = StructType.fromDDL(self.schema).names
         changes = write_table(rows.select(*columns), f"{self.path}/changes-{batch_id:010d}")
         if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
             write_table(self.read(before=batch_id + 1), f"{self.path}/snapshot-{batch_id:010d}")
@@ -80,23 +84,31 @@ class KeyedTable:
     def add(self, amounts: DataFrame, batch_id: int) -> DataFrame:
         """Add the numeric columns of ``amounts`` to their keys' totals; return the changed rows."""
         sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self.keys]
-        totals = union_all([amounts, self.previous(amounts, batch_id)]).groupBy(*self.keys).agg(*sums)
+        totals = (
+            union_all([amounts, self.previous(amounts, batch_id)]).groupBy(*self.keys).agg(*sums)
+        )
         return self.upsert(totals.withColumns(dict(self.derived)), batch_id)
 
-    def _filter(self, rows: DataFrame, by: DataFrame, how: str) -> DataFrame:
-        return lookup(rows, by.select(*self.keys).distinct(), self.keys, how, nullable=self.keys)
-
     def _layers(self, before: int | None) -> list[DataFrame]:
         """The last whole table and the change sets after it, oldest first."""
         snapshots = _finished(self.spark, self.path, "snapshot", before)
         since = max(snapshots, default=-1)
-        changes = [folder for n, folder in _finished(self.spark, self.path, "changes", before).items() if n > since]
+        changes = [
+            folder
+            for n, folder in _finished(self.spark, self.path, "changes", before).items()
+            if n > since
+        ]
         folders = [snapshots[since], *changes] if snapshots else changes
         start = [] if snapshots or self.initial is None else [self.initial]
-        return [*start, *[self.spark.read.schema(self.schema).parquet(folder) for folder in folders]]
+        return [
+            *start,
+            *[self.spark.read.schema(self.schema).parquet(folder) for folder in folders],
+        ]
 
 
-def _finished(spark: SparkSession, path: str, kind: str, before: int | None = None) -> dict[int, str]:
+def _finished(
+    spark: SparkSession, path: str, kind: str, before: int | None = None
+) -> dict[int, str]:
     """The newest complete output of each batch, in batch order."""
     versions = complete_versions(spark, f"{path}/{kind}-*")
     newest = {int(posixpath.dirname(version).rpartition("-")[2]): version for version in versions}

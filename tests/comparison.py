@@ -40,7 +40,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     for name in actual.column_names:
         if name in floats:
             assert actual[name].is_null().equals(expected[name].is_null()), name
-            np.testing.assert_allclose(actual[name], expected[name], rtol=1e-10, atol=1e-10, err_msg=name)
+            np.testing.assert_allclose(
+                actual[name], expected[name], rtol=1e-10, atol=1e-10, err_msg=name
+            )
         else:
             assert actual[name].equals(expected[name]), name
 
@@ -65,4 +67,10 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
 
 def largest_partition(frame: DataFrame) -> int:
     """The most rows that one task produces."""
-    return frame.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0]
+    return (
+        frame.select(F.spark_partition_id().alias("task"))
+        .groupBy("task")
+        .count()
+        .agg(F.max("count"))
+        .first()[0]
+    )

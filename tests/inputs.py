@@ -12,7 +12,12 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-_RATING = {"user_id": pa.int64(), "movie_id": pa.int64(), "rating": pa.float64(), "rated_at": pa.int64()}
+_RATING = {
+    "user_id": pa.int64(),
+    "movie_id": pa.int64(),
+    "rating": pa.float64(),
+    "rated_at": pa.int64(),
+}
 ARROW_SCHEMAS = {
     "ratings": _RATING,
     "movies": {"movie_id": pa.int64(), "title": pa.string(), "genres": pa.string()},
@@ -121,18 +126,33 @@ def odd_tables() -> dict[str, list[tuple]]:
     def stars() -> float:
         return rng.choice([rng.randint(1, 10) / 2] * 4 + [rng.uniform(0.5, 5)])
 
-    ratings = [(rng.choice(users), rng.choice(movies), stars(), rng.choice(times)) for _ in range(600)]
+    ratings = [
+        (rng.choice(users), rng.choice(movies), stars(), rng.choice(times)) for _ in range(600)
+    ]
     ratings += [(1, 1, 4.0, YEAR_2000)] * 150
     ratings += [(100 + n, 1, stars(), YEAR_2000 + n) for n in range(60)]
     ratings += [(2, 200 + n, stars(), YEAR_2001 + n) for n in range(40)]
-    unusable = [(None, 1, 3.0, 5), (1, None, 3.0, 5), (None, None, None, None), (None, None, None, None)]
-    unusable += [(500, 1, value, 5) for value in (None, float("nan"), float("inf"), 0.25, -1.0, 45.0)]
+    unusable = [
+        (None, 1, 3.0, 5),
+        (1, None, 3.0, 5),
+        (None, None, None, None),
+        (None, None, None, None),
+    ]
+    unusable += [
+        (500, 1, value, 5) for value in (None, float("nan"), float("inf"), 0.25, -1.0, 45.0)
+    ]
 
     gaps = [0, 1, 1799, 1800, 1801, 3600, 3601, 86_399, 86_400, 7 * 86_400]
     moments = [*times, *[start + gap for start in (YEAR_2001, YEAR_2002) for gap in gaps]]
-    news = [(rng.choice([*users[:8], 900]), rng.choice([*movies, 99]), stars(), rng.choice(moments)) for _ in range(300)]
+    news = [
+        (rng.choice([*users[:8], 900]), rng.choice([*movies, 99]), stars(), rng.choice(moments))
+        for _ in range(300)
+    ]
     delays = [-7200, 0, 3599.999, 3600, 3601, 89_999.5, 90_000]
-    feed = [(n, instant((row[3] or YEAR_2001) + rng.choice(delays)), *row) for n, row in enumerate(news + unusable)]
+    feed = [
+        (n, instant((row[3] or YEAR_2001) + rng.choice(delays)), *row)
+        for n, row in enumerate(news + unusable)
+    ]
     feed += feed[::7]
     rng.shuffle(feed)
 

@@ -41,15 +41,22 @@ def ingested_dir(spark, root, scores):
     """What the run ingested, as tables for DuckDB."""
     rows = read_table(spark, f"{root}/out/movie_ratings")
     movies = rows.select("movie_id", "title", "genres").distinct()
-    return inputs.write_tables(root / "tables", ratings=rows_of(rows, *RATING_COLUMNS), movies=rows_of(movies))
+    return inputs.write_tables(
+        root / "tables", ratings=rows_of(rows, *RATING_COLUMNS), movies=rows_of(movies)
+    )
 
 
 def test_a_resumed_run_gives_the_scores_of_the_separate_steps(scores, ingested_dir):
-    plain = run_sql(ingested_dir, selection_sql.COMPARE_EFFECT_MODELS).sort_by("model_id").to_pylist()
+    plain = (
+        run_sql(ingested_dir, selection_sql.COMPARE_EFFECT_MODELS).sort_by("model_id").to_pylist()
+    )
     (tuned,) = run_sql(ingested_dir, selection_sql.TUNE_AND_REFIT).to_pylist()
     (final,) = run_sql(ingested_dir, selection_sql.FINAL_VALIDATION).to_pylist()
     assert scores == [
-        *[(row["model_id"], "test", None, row["n_scored"], pytest.approx(row["rmse"])) for row in plain],
+        *[
+            (row["model_id"], "test", None, row["n_scored"], pytest.approx(row["rmse"]))
+            for row in plain
+        ],
         (7, "test", tuned["lam"], tuned["n_test"], pytest.approx(tuned["test_rmse"])),
         (7, "validation", final["lam"], final["n_scored"], pytest.approx(final["rmse"])),
     ]
@@ -61,7 +68,11 @@ def test_the_run_stores_its_report_model_and_leaderboard(spark, root, scores, in
 
     working = stored("working").toPandas()
     assert_matches_sql(stored("report/histograms"), ingested_dir, profile_sql.EXPLORATION_REPORT)
-    assert stored("report/summary").first()[:3] == (working.user_id.nunique(), working.movie_id.nunique(), len(working))
+    assert stored("report/summary").first()[:3] == (
+        working.user_id.nunique(),
+        working.movie_id.nunique(),
+        len(working),
+    )
     assert stored("report/mean_rating").first()[0] == pytest.approx(working.rating.mean())
     assert (stored("tuning_curve").count(), stored("leaderboard").count()) == (41, 7)
     assert load_model(spark, f"{root}/out/model").lam == scores[-1][2]
@@ -79,4 +90,7 @@ def test_a_run_is_not_resumed_with_another_seed(spark, root, scores):
 
 def test_without_a_readable_archive_all_eight_scores_are_missing(spark, tmp_path):
     (tmp_path / "1.zip").write_bytes(b"")
-    assert rows_of(full_analysis_run(spark, str(tmp_path)), "lam", "n_scored", "rmse") == [(None, 0, None)] * 8
+    assert (
+        rows_of(full_analysis_run(spark, str(tmp_path)), "lam", "n_scored", "rmse")
+        == [(None, 0, None)] * 8
+    )

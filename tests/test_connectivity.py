@@ -18,7 +18,9 @@ def chains_dir(tmp_path_factory):
     shuffled = random.Random(3).sample(range(1000, 1400), 400)
     steps = [pair for chain in (range(300), shuffled) for pair in zip(chain, chain[1:])]
     ratings = [(user, movie, 3.0, 0) for user, pair in enumerate(steps) for movie in pair]
-    return inputs.write_tables(tmp_path_factory.mktemp("chains"), ratings=[*ratings, (5000, 5000, 1.0, 0)])
+    return inputs.write_tables(
+        tmp_path_factory.mktemp("chains"), ratings=[*ratings, (5000, 5000, 1.0, 0)]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -26,14 +28,26 @@ def ring_dir(tmp_path_factory):
     """A ring with a tail that can only be peeled off link by link."""
     ring = [(n, (n + step) % 4) for n in range(4) for step in (0, 1)]
     tail = [(n, n - step) for n in range(4, 8) for step in (0, 1)]
-    return inputs.write_tables(tmp_path_factory.mktemp("ring"), ratings=[(*pair, 3.0, 0) for pair in ring + tail] * 2)
+    return inputs.write_tables(
+        tmp_path_factory.mktemp("ring"), ratings=[(*pair, 3.0, 0) for pair in ring + tail] * 2
+    )
 
 
-@pytest.mark.parametrize(("session", "data"), [("spark", "small_dir"), ("spark", "chains_dir"), ("awkward_spark", "odd_dir"), ("spark", "empty_dir")])
+@pytest.mark.parametrize(
+    ("session", "data"),
+    [
+        ("spark", "small_dir"),
+        ("spark", "chains_dir"),
+        ("awkward_spark", "odd_dir"),
+        ("spark", "empty_dir"),
+    ],
+)
 def test_components_equal_those_of_union_find(request, session, data):
     spark, data_dir = request.getfixturevalue(session), request.getfixturevalue(data)
     ratings = brute_force.history(data_dir)
-    roots = brute_force.component_roots([(("movie", m), ("user", u)) for u, m in zip(ratings.user_id, ratings.movie_id)])
+    roots = brute_force.component_roots(
+        [(("movie", m), ("user", u)) for u, m in zip(ratings.user_id, ratings.movie_id)]
+    )
     sizes = Counter(roots.values())
     expected = sorted((*node, root[1], sizes[root]) for node, root in roots.items())
     assert rows_of(connectivity.rating_graph_components(spark, data_dir)) == expected
@@ -41,7 +55,13 @@ def test_components_equal_those_of_union_find(request, session, data):
 
 @pytest.mark.parametrize(
     ("session", "data", "min_partners"),
-    [("spark", "small_dir", 10), ("spark", "ring_dir", 2), ("spark", "ring_dir", 3), ("awkward_spark", "odd_dir", 10), ("spark", "empty_dir", 10)],
+    [
+        ("spark", "small_dir", 10),
+        ("spark", "ring_dir", 2),
+        ("spark", "ring_dir", 3),
+        ("awkward_spark", "odd_dir", 10),
+        ("spark", "empty_dir", 10),
+    ],
 )
 def test_the_core_is_what_peeling_leaves(request, session, data, min_partners):
     spark, data_dir = request.getfixturevalue(session), request.getfixturevalue(data)

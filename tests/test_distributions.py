@@ -43,13 +43,27 @@ def test_quantiles_agree_with_numpy(spark, values):
 
 def test_bins_are_centred_and_closed_on_the_right(spark):
     bins = histograms([Chart("stars", column_of(spark, [*STARS, None]), F.col("x"), 5)])
-    assert rows_of(bins, "lower_edge", "upper_edge", "n") == [(0.5, 1.5, 1), (1.5, 2.5, 1), (2.5, 3.5, 2), (3.5, 4.5, 3), (4.5, 5.5, 1)]
+    assert rows_of(bins, "lower_edge", "upper_edge", "n") == [
+        (0.5, 1.5, 1),
+        (1.5, 2.5, 1),
+        (2.5, 3.5, 2),
+        (3.5, 4.5, 3),
+        (4.5, 5.5, 1),
+    ]
 
 
 def test_gaps_constants_and_empty_charts(spark):
     samples = {"gap": [0.0, 3.0], "constant": [2.0, 2.0], "empty": [None]}
-    bins = histograms([Chart(name, column_of(spark, values), F.col("x"), 4) for name, values in samples.items()])
-    assert rows_of(bins, "chart", "bin", "n") == [("constant", 0, 2), ("gap", 0, 1), ("gap", 1, 0), ("gap", 2, 0), ("gap", 3, 1)]
+    bins = histograms(
+        [Chart(name, column_of(spark, values), F.col("x"), 4) for name, values in samples.items()]
+    )
+    assert rows_of(bins, "chart", "bin", "n") == [
+        ("constant", 0, 2),
+        ("gap", 0, 1),
+        ("gap", 1, 0),
+        ("gap", 2, 0),
+        ("gap", 3, 1),
+    ]
 
 
 def test_a_single_bin_is_refused(spark):

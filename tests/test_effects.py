@@ -34,8 +34,20 @@ NEW_USER = (4, 1, 4.0, YEAR_2000)
 NEW_MOVIE = (1, 4, 3.0, YEAR_2001)
 NEW_YEAR = (2, 2, 3.0, YEAR_2002)
 EFFECTS = {
-    0: [[1, -3 / 2, 0], [5 / 6, -3 / 4, -1 / 3], [-1 / 20, 1 / 12], [-1 / 5, 1 / 15], [-23 / 60, 2 / 9, 1 / 30]],
-    2: [[3 / 5, -3 / 4, 0], [43 / 100, -11 / 40, -27 / 100], [-69 / 1400, 23 / 1000], [-1093 / 2800, 5281 / 28000], [-19871 / 112000, 572 / 4375, -9731 / 140000]],
+    0: [
+        [1, -3 / 2, 0],
+        [5 / 6, -3 / 4, -1 / 3],
+        [-1 / 20, 1 / 12],
+        [-1 / 5, 1 / 15],
+        [-23 / 60, 2 / 9, 1 / 30],
+    ],
+    2: [
+        [3 / 5, -3 / 4, 0],
+        [43 / 100, -11 / 40, -27 / 100],
+        [-69 / 1400, 23 / 1000],
+        [-1093 / 2800, 5281 / 28000],
+        [-19871 / 112000, 572 / 4375, -9731 / 140000],
+    ],
 }
 
 
@@ -58,7 +70,10 @@ def test_effects_equal_the_exact_fractions(models, lam):
 
 def test_one_unknown_value_discards_all_effects(spark, models):
     predicted = models[0].predict(prepared(spark, [KNOWN, NEW_USER, NEW_MOVIE, NEW_YEAR]))
-    assert rows_of(predicted, "fell_back", "prediction") == [(False, pytest.approx(11 / 9)), *[(True, 3.5)] * 3]
+    assert rows_of(predicted, "fell_back", "prediction") == [
+        (False, pytest.approx(11 / 9)),
+        *[(True, 3.5)] * 3,
+    ]
 
 
 def test_predictions_are_not_clipped(spark, models):
@@ -67,7 +82,9 @@ def test_predictions_are_not_clipped(spark, models):
 
 
 def test_a_plain_model_has_no_score_if_it_lacks_an_effect(spark):
-    scores = selection.plain_model_scores(prepared(spark, TRAIN), prepared(spark, [KNOWN, NEW_YEAR]))
+    scores = selection.plain_model_scores(
+        prepared(spark, TRAIN), prepared(spark, [KNOWN, NEW_YEAR])
+    )
     expected = [1.118034, 0.707107, 1.346291, 1.392839, 1.581139, None]
     assert [rmse for _, rmse in rows_of(scores, "model_id", "rmse")] == pytest.approx(expected)
 
@@ -80,7 +97,9 @@ def test_a_saved_model_comes_back_whole(spark, models, tmp_path):
 
 
 def test_any_categorical_column_can_be_a_factor(spark):
-    rows = small_table(spark, [("tv", 4.0), ("tv", 5.0), (None, 1.5)], "device STRING, rating DOUBLE")
+    rows = small_table(
+        spark, [("tv", 4.0), ("tv", 5.0), (None, 1.5)], "device STRING, rating DOUBLE"
+    )
     model = fit_model(rows, 0, [Factor("device", "device")])
     assert rows_of(model.predict(rows), "prediction") == [(1.5,), (4.5,), (4.5,)]
     with pytest.raises(ValueError):
@@ -98,12 +117,19 @@ def test_a_repeated_refit_adds_no_message_twice(spark, odd_dir, tmp_path):
 def test_the_smallest_lambda_wins_a_tie_and_a_missing_score_never_wins(spark):
     scores = [(0.0, 0.1), (0.0, None), (1.0, 0.7), (1.0, 0.9), (2.0, 0.9), (2.0, 0.7)]
     curve = tuning_curve(small_table(spark, scores, "lam DOUBLE, rmse DOUBLE"))
-    assert rows_of(curve, "lam", "mean_rmse", "is_best") == [(0, None, False), (1, 0.8, True), (2, 0.8, False)]
+    assert rows_of(curve, "lam", "mean_rmse", "is_best") == [
+        (0, None, False),
+        (1, 0.8, True),
+        (2, 0.8, False),
+    ]
 
 
 def test_the_leaderboard_keeps_one_row_per_model_and_shares_places(spark, tmp_path):
     schema = "model_id INT, model_name STRING, rmse DOUBLE"
-    for scores in ([(1, "a", 0.5), (2, "b", 0.9)], [(1, "a", 1.0), (3, "c", 0.9 + 1e-12), (4, "d", None)]):
+    for scores in (
+        [(1, "a", 0.5), (2, "b", 0.9)],
+        [(1, "a", 1.0), (3, "c", 0.9 + 1e-12), (4, "d", None)],
+    ):
         board = selection.publish_scores(small_table(spark, scores, schema), str(tmp_path))
     assert rows_of(board, "model_id", "place") == [(1, 3), (2, 1), (3, 1), (4, None)]
 
@@ -114,21 +140,37 @@ def test_the_lambda_search_takes_the_steps_of_a_plain_loop(spark, small_dir):
     for sweep in (1, 2):
         for at, factor in enumerate(STANDARD_FACTORS):
             trials = {lam: [*lambdas[:at], lam, *lambdas[at + 1 :]] for lam in (0, 1, 2, 5, 10, 50)}
-            scores = {lam: brute_force.rmse(feed.rating, brute_force.predict(train, feed, trial)) for lam, trial in trials.items()}
+            scores = {
+                lam: brute_force.rmse(feed.rating, brute_force.predict(train, feed, trial))
+                for lam, trial in trials.items()
+            }
             lambdas[at] = min(lam for lam in scores if scores[lam] <= min(scores.values()) + 1e-10)
-            expected.append((sweep, factor.name, lambdas[at], pytest.approx(scores[lambdas[at]], abs=1e-12)))
+            expected.append(
+                (sweep, factor.name, lambdas[at], pytest.approx(scores[lambdas[at]], abs=1e-12))
+            )
     assert rows_of(experiments.per_effect_lambda_search(spark, small_dir)) == sorted(expected)
 
 
-@pytest.mark.parametrize(("session", "data"), [("spark", "small_dir"), ("awkward_spark", "odd_dir")])
-def test_joint_effects_lie_within_their_bound_of_the_ridge_solution(request, tmp_path, session, data):
+@pytest.mark.parametrize(
+    ("session", "data"), [("spark", "small_dir"), ("awkward_spark", "odd_dir")]
+)
+def test_joint_effects_lie_within_their_bound_of_the_ridge_solution(
+    request, tmp_path, session, data
+):
     spark, data_dir = request.getfixturevalue(session), request.getfixturevalue(data)
     ratings = brute_force.history(data_dir)
-    design = pd.concat({side: pd.get_dummies(ratings[f"{side}_id"], dtype=float) for side in ("movie", "user")}, axis=1)
+    design = pd.concat(
+        {side: pd.get_dummies(ratings[f"{side}_id"], dtype=float) for side in ("movie", "user")},
+        axis=1,
+    )
     x, y = design.to_numpy(), (ratings.rating - ratings.rating.mean()).to_numpy()
     exact = np.linalg.solve(x.T @ x + 5 * np.eye(x.shape[1]), x.T @ y)
 
-    found = modelling.joint_effects(spark, data_dir, str(tmp_path)).toPandas().sort_values(["side", "member_id"])
+    found = (
+        modelling.joint_effects(spark, data_dir, str(tmp_path))
+        .toPandas()
+        .sort_values(["side", "member_id"])
+    )
     report = read_table(spark, f"{tmp_path}/joint_fit").first()
     assert found.n_ratings.tolist() == x.sum(axis=0).tolist()
     assert report.settled and np.abs(found.effect - exact).max() <= report.error_bound < 0.005

@@ -22,7 +22,11 @@ def ratings(data_dir):
 
 def test_distinct_counts(spark, data_dir, ratings):
     row = estimates.approx_dataset_summary(spark, data_dir).first()
-    exact = [ratings.user_id.nunique(), ratings.movie_id.nunique(), ratings.groupby(["user_id", "movie_id"]).ngroups]
+    exact = [
+        ratings.user_id.nunique(),
+        ratings.movie_id.nunique(),
+        ratings.groupby(["user_id", "movie_id"]).ngroups,
+    ]
     assert row.n_ratings == len(ratings)
     assert list(row[1:4]) == pytest.approx(exact, rel=0.03, abs=2)
     assert row.est_density == row.est_pairs / (row.est_users * row.est_movies)
@@ -40,9 +44,15 @@ def test_yearly_and_cumulative_audiences(spark, data_dir, ratings):
 
 
 def test_error_percentiles(spark, data_dir, ratings):
-    errors = (ratings.rating - brute_force.predict(ratings, ratings, [5] * 5)).abs().groupby(ratings.rating_year)
+    errors = (
+        (ratings.rating - brute_force.predict(ratings, ratings, [5] * 5))
+        .abs()
+        .groupby(ratings.rating_year)
+    )
     found = rows_of(estimates.approx_error_quantiles(spark, data_dir).fillna(-1))
-    assert [row[:3] for row in found] == [(year, pct, len(rows)) for year, rows in errors for pct in (50, 90, 99)]
+    assert [row[:3] for row in found] == [
+        (year, pct, len(rows)) for year, rows in errors for pct in (50, 90, 99)
+    ]
     for year, pct, _, estimate in found:
         assert 100 * (errors.get_group(year) < estimate - 1e-9).mean() <= pct + 0.5
         assert 100 * (errors.get_group(year) <= estimate + 1e-9).mean() >= pct - 0.5
@@ -50,20 +60,31 @@ def test_error_percentiles(spark, data_dir, ratings):
 
 def test_popular_movies(spark, data_dir, ratings):
     counts = ratings.movie_id.value_counts()
-    expected = sorted((movie, n, len(ratings)) for movie, n in counts.items() if n * 500 >= len(ratings))
+    expected = sorted(
+        (movie, n, len(ratings)) for movie, n in counts.items() if n * 500 >= len(ratings)
+    )
     assert rows_of(estimates.approx_popular_movies(spark, data_dir)) == expected
 
 
-def test_the_bootstrap_interval_is_near_the_normal_one_in_any_session(spark, awkward_spark, medium_dir):
+def test_the_bootstrap_interval_is_near_the_normal_one_in_any_session(
+    spark, awkward_spark, medium_dir
+):
     feed = brute_force.feed(medium_dir)
-    squares = (feed.rating - brute_force.predict(brute_force.history(medium_dir), feed, [5] * 5)) ** 2
+    squares = (
+        feed.rating - brute_force.predict(brute_force.history(medium_dir), feed, [5] * 5)
+    ) ** 2
     rmse = np.sqrt(squares.mean())
-    spread = np.sqrt(((squares - rmse**2).groupby(feed.user_id).sum() ** 2).sum()) / (2 * len(feed) * rmse)
+    spread = np.sqrt(((squares - rmse**2).groupby(feed.user_id).sum() ** 2).sum()) / (
+        2 * len(feed) * rmse
+    )
 
     row = diagnostics.rmse_bootstrap_interval(spark, medium_dir).first()
     assert (row.n_scored, row.rmse) == (len(feed), pytest.approx(rmse))
     assert row[2:] == pytest.approx((rmse - 1.96 * spread, rmse + 1.96 * spread), abs=spread / 2)
-    assert tuple(diagnostics.rmse_bootstrap_interval(awkward_spark, medium_dir).first()) == pytest.approx(tuple(row))
+    assert (
+        tuple(diagnostics.rmse_bootstrap_interval(awkward_spark, medium_dir).first())
+        == pytest.approx(tuple(row))
+    )
 
 
 def test_no_ratings_give_zero_counts(spark, empty_dir):

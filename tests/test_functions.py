@@ -36,7 +36,11 @@ def test_release_year_needs_four_ascii_digits_before_the_last_character(check):
 
 
 def test_years_are_those_of_utc(check):
-    check(utc_year, "BIGINT", {YEAR_2000 - 1: 1999, YEAR_2000: 2000, 0: 1970, -1: 1969, None: None, 2**62: None})
+    check(
+        utc_year,
+        "BIGINT",
+        {YEAR_2000 - 1: 1999, YEAR_2000: 2000, 0: 1970, -1: 1969, None: None, 2**62: None},
+    )
 
 
 def test_a_fixed_split_pads_and_keeps_the_rest(check):
@@ -45,7 +49,9 @@ def test_a_fixed_split_pads_and_keeps_the_rest(check):
 
 
 def test_genre_names_are_trimmed_folded_and_distinct(check):
-    check(genre_names, "STRING", {" Drama |drama||(none)|": ["drama", "(none)"], "": [], None: None})
+    check(
+        genre_names, "STRING", {" Drama |drama||(none)|": ["drama", "(none)"], "": [], None: None}
+    )
 
 
 def test_clipping_keeps_a_missing_prediction_missing(check):

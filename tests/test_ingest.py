@@ -18,8 +18,15 @@ def test_rating_lines_are_loaded_or_quarantined_unchanged(spark, tmp_path):
     (tmp_path / "in" / "a b+c%.dat").write_bytes("\r\n".join(ODD_RATING_LINES).encode())
     for _ in range(2):
         loaded = ingest.load_rating_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
-    assert rows_of(loaded) == [(1, 2, 3.5, 946684800), (1, 2, 5.0, 0), (7, 8, 0.5, None), (999999999999999999, 2, 5.0, 99999999999)]
-    rejects = sorted(("a b+c%.dat", line, reason) for line, reason in ODD_RATING_LINES.items() if reason)
+    assert rows_of(loaded) == [
+        (1, 2, 3.5, 946684800),
+        (1, 2, 5.0, 0),
+        (7, 8, 0.5, None),
+        (999999999999999999, 2, 5.0, 99999999999),
+    ]
+    rejects = sorted(
+        ("a b+c%.dat", line, reason) for line, reason in ODD_RATING_LINES.items() if reason
+    )
     assert rows_of(read_table(spark, f"{tmp_path}/out/quarantine/rating_lines")) == rejects
 
 
@@ -54,7 +61,9 @@ def volumes(tmp_path, monkeypatch):
                 "empty.txt": "",
             }
         ),
-        "volume-10.zip": zipped({"movies.dat": b"1::New \xff (1993)::D\n", "ratings.dat": "1::1::4::10\n"}),
+        "volume-10.zip": zipped(
+            {"movies.dat": b"1::New \xff (1993)::D\n", "ratings.dat": "1::1::4::10\n"}
+        ),
         "3.zip": b"",
         "4.zip": stored[:-10],
         "5.zip": stored.replace(b"checked", b"chocked"),
@@ -91,7 +100,10 @@ def test_ratings_get_the_last_listing_and_broken_archives_give_nothing(spark, vo
     broken = read_table(spark, f"{tmp_path}/out/quarantine/archives")
     assert rows_of(broken, "archive_name") == [("3.zip",), ("4.zip",), ("5.zip",), ("page.zip",)]
     rejects = read_table(spark, f"{tmp_path}/out/quarantine/archive_lines")
-    assert rows_of(rejects, "archive_id", "member_name", "raw_line") == [(2, "set/movies.dat", "bad"), (2, "set/ratings.dat", "")]
+    assert rows_of(rejects, "archive_id", "member_name", "raw_line") == [
+        (2, "set/movies.dat", "bad"),
+        (2, "set/ratings.dat", ""),
+    ]
 
 
 def test_an_empty_folder_gives_empty_tables(spark, tmp_path):

@@ -45,7 +45,9 @@ def test_null_matches_null_only_where_asked(spark):
 
 
 def test_a_third_of_the_rows_under_one_key_is_spread_out(cluster_like):
-    rows, table = skewed(cluster_like, "7"), cluster_like.range(2000).selectExpr("id AS k", "1 AS v")
+    rows, table = skewed(cluster_like, "7"), cluster_like.range(2000).selectExpr(
+        "id AS k", "1 AS v"
+    )
     assert largest_partition(rows.join(table, "k")) >= 10_000
     assert largest_partition(lookup(rows, table, ["k"])) < 3000
 

@@ -12,7 +12,6 @@ from halfstar.operators import frames, sampling
 from halfstar.operators.frames import small_table
 from halfstar.operators.sampling import Draw, assign_folds, draw_holdout, flag_cold, rank_in_strata
 from halfstar.plans import splits, splits_sql
-from halfstar.sources.ratings import history
 from halfstar.storage.tables import read_table
 from tests import inputs
 from tests.comparison import assert_matches_sql, plan_of, rows_of
@@ -29,7 +28,9 @@ def scores(spark):
 def test_a_holdout_is_the_first_share_of_each_stratum(scores, share):
     ranked = rank_in_strata(scores, DRAW).collect()
     assert sorted(Counter(row.stratum for row in ranked).values()) == [250, 251, 251, 251]
-    expected = sorted((row.id, row.draw_rank <= math.ceil(share * row.stratum_size)) for row in ranked)
+    expected = sorted(
+        (row.id, row.draw_rank <= math.ceil(share * row.stratum_size)) for row in ranked
+    )
     assert rows_of(draw_holdout(scores, DRAW, share), "id", "held_out") == expected
 
 
@@ -47,7 +48,9 @@ def test_no_stratum_is_sorted_in_one_task(scores):
 
 @pytest.mark.parametrize("size", [1, 9, 15, 22, 25])
 def test_small_tables_get_fewer_strata(spark, tmp_path, size):
-    folder = inputs.write_tables(tmp_path, ratings=[(n, 1, 0.5 + n * 7 % 10 / 2, n) for n in range(size)])
+    folder = inputs.write_tables(
+        tmp_path, ratings=[(n, 1, 0.5 + n * 7 % 10 / 2, n) for n in range(size)]
+    )
     assert_matches_sql(splits.fold_assignment(spark, folder), folder, splits_sql.FOLD_ASSIGNMENT)
 
 
@@ -62,13 +65,17 @@ def test_a_crowd_of_identical_rows_is_ranked_without_being_sorted(spark, odd_dir
 @pytest.mark.parametrize("rows_per_bucket", [10, sampling.ROWS_PER_BUCKET])
 def test_a_holdout_may_end_among_identical_rows(spark, monkeypatch, rows_per_bucket):
     monkeypatch.setattr(sampling, "ROWS_PER_BUCKET", rows_per_bucket)
-    drawn = draw_holdout(spark.range(301).selectExpr("1 AS id", "2D AS score"), DRAW, Fraction(1, 10))
+    drawn = draw_holdout(
+        spark.range(301).selectExpr("1 AS id", "2D AS score"), DRAW, Fraction(1, 10)
+    )
     assert Counter(row.held_out for row in drawn.collect()) == {True: 31, False: 270}
 
 
 def test_each_key_must_be_known_but_not_from_the_same_row(spark):
     rows = [(1, 1, False), (2, 2, False), (1, 2, True), (3, 1, True), (3, 2, True), (1, 3, True)]
-    flagged = flag_cold(small_table(spark, rows, "user INT, movie INT, held_out BOOLEAN"), ["user", "movie"])
+    flagged = flag_cold(
+        small_table(spark, rows, "user INT, movie INT, held_out BOOLEAN"), ["user", "movie"]
+    )
     assert rows_of(flagged.where("cold"), "user", "movie") == [(1, 3), (3, 1), (3, 2)]
     assert flagged.count() == len(rows)
 
@@ -84,4 +91,6 @@ def test_the_stored_subsets_are_those_reported_also_after_a_rerun(spark, odd_dir
     first = splits.train_test_split(spark, odd_dir, str(tmp_path))
     splits.train_test_split(spark, odd_dir, str(tmp_path))
     for name in ("train", "test"):
-        assert rows_of(read_table(spark, f"{tmp_path}/{name}"), *first.columns) == rows_of(first.where(first.subset == name))
+        assert rows_of(read_table(spark, f"{tmp_path}/{name}"), *first.columns) == rows_of(
+            first.where(first.subset == name)
+        )

@@ -31,7 +31,9 @@ def matrix():
 
 @pytest.mark.parametrize("ratings_per_block", [100, 1_000_000])
 @pytest.mark.parametrize("min_common", [2, 7])
-def test_correlations_equal_those_of_pandas_however_the_tiles_are_cut(spark, matrix, monkeypatch, min_common, ratings_per_block):
+def test_correlations_equal_those_of_pandas_however_the_tiles_are_cut(
+    spark, matrix, monkeypatch, min_common, ratings_per_block
+):
     monkeypatch.setattr(tile_product, "PRODUCTS_PER_STEP", 50)
     rows = [(user, movie, stars) for (user, movie), stars in matrix.stack().dropna().items()]
     ratings = small_table(spark, rows, "user_id BIGINT, movie_id BIGINT, rating DOUBLE")
@@ -39,24 +41,35 @@ def test_correlations_equal_those_of_pandas_however_the_tiles_are_cut(spark, mat
 
     exact, rated = matrix.corr(min_periods=min_common), matrix.notna().astype(int)
     common = rated.T @ rated
-    expected = [(a, b, common[a][b], pytest.approx(exact[a][b], abs=1e-12)) for a, b in itertools.combinations(matrix, 2) if pd.notna(exact[a][b])]
+    expected = [
+        (a, b, common[a][b], pytest.approx(exact[a][b], abs=1e-12))
+        for a, b in itertools.combinations(matrix, 2)
+        if pd.notna(exact[a][b])
+    ]
     assert sorted((min(a, b), max(a, b), n, r) for a, b, n, r in found) == expected
 
 
 def similar_pairs(sets, min_size):
     """All pairs of large enough sets with a Jaccard similarity of at least a half."""
     large = sorted(user for user in sets if len(sets[user]) >= min_size)
-    overlaps = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in itertools.combinations(large, 2)]
+    overlaps = [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b]))
+        for a, b in itertools.combinations(large, 2)
+    ]
     return {(a, b, both, both / either) for a, b, both, either in overlaps if 2 * both >= either}
 
 
 def test_similar_users_are_real_and_nearly_all_found(spark, medium_dir):
-    truth = similar_pairs(brute_force.history(medium_dir).groupby("user_id").movie_id.agg(set).to_dict(), 20)
+    truth = similar_pairs(
+        brute_force.history(medium_dir).groupby("user_id").movie_id.agg(set).to_dict(), 20
+    )
     found = rows_of(similarity.approx_similar_users(spark, medium_dir))
     assert truth and set(found) <= truth and len(found) == len(set(found)) >= 0.9 * len(truth)
 
 
-@pytest.mark.parametrize(("session", "crowded"), [("spark", 200), ("spark", 1), ("awkward_spark", 5)])
+@pytest.mark.parametrize(
+    ("session", "crowded"), [("spark", 200), ("spark", 1), ("awkward_spark", 5)]
+)
 def test_pairs_at_the_threshold_are_found_also_in_crowded_buckets(request, session, crowded):
     rng, sets = random.Random(1), {}
     for user in range(0, 200, 2):

@@ -24,7 +24,9 @@ def test_a_write_replaces_the_table_and_may_read_it(spark, tmp_path):
 def test_a_failed_write_leaves_the_old_content(spark, tmp_path):
     write_table(spark.range(2), str(tmp_path))
     with pytest.raises(PySparkException):
-        write_table(spark.range(100).selectExpr("if(id = 99, raise_error('lost'), id) AS id"), str(tmp_path))
+        write_table(
+            spark.range(100).selectExpr("if(id = 99, raise_error('lost'), id) AS id"), str(tmp_path)
+        )
     assert read_table(spark, str(tmp_path)).count() == 2
     assert write_table(spark.range(5), str(tmp_path)).count() == 5
 
@@ -53,7 +55,9 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-@pytest.mark.parametrize(("size", "expected"), [(4, {"n": 4, "total": 6}), (0, {"n": 0, "total": None})])
+@pytest.mark.parametrize(
+    ("size", "expected"), [(4, {"n": 4, "total": 6}), (0, {"n": 0, "total": None})]
+)
 def test_totals_come_with_the_write(spark, size, expected):
     assert materialize_with(spark.range(size), n=F.count("*"), total=F.sum("id"))[1] == expected
 

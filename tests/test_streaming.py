@@ -62,7 +62,10 @@ def resumed(spark, odd_dir, root):
             run(job)
 
     def deliver(number, action):
-        pq.write_table(inputs.arrow_table("rating_feed", DELIVERIES[number]), root / "inbox" / f"{number}.parquet")
+        pq.write_table(
+            inputs.arrow_table("rating_feed", DELIVERIES[number]),
+            root / "inbox" / f"{number}.parquet",
+        )
         return dict(zip(jobs, concurrently(spark, *[partial(action, job) for job in jobs])))
 
     deliver(0, run)
@@ -85,7 +88,11 @@ def test_invalid_and_late_messages_are_set_aside_once(spark, resumed, root):
 
     assert message_ids("quarantine/messages") == [(n,) for n in range(300, 310)]
     late = message_ids("late_messages")
-    assert len(late) == len(set(late)) == resumed[activity.stream_late_ratings].agg(F.sum("n_late")).first()[0]
+    assert (
+        len(late)
+        == len(set(late))
+        == resumed[activity.stream_late_ratings].agg(F.sum("n_late")).first()[0]
+    )
 
 
 def test_the_online_model_predicts_each_batch_before_it_learns_from_it(resumed, odd_dir):
@@ -107,12 +114,16 @@ def test_the_online_model_predicts_each_batch_before_it_learns_from_it(resumed,
     learn(past)
     for _, batch in found.groupby("batch_id"):
         rows = feed.loc[batch.index]
-        assert np.allclose(batch.prediction, mu + sum(effect(rows, column) for column in STANDARD_ORDER).fillna(0))
+        assert np.allclose(
+            batch.prediction, mu + sum(effect(rows, column) for column in STANDARD_ORDER).fillna(0)
+        )
         learn(rows)
 
 
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, resumed):
-    assert [spark.conf.get(name, None) for name in runner.STATE_STORE_DEFAULTS] == [None] * len(runner.STATE_STORE_DEFAULTS)
+    assert [spark.conf.get(name, None) for name in runner.STATE_STORE_DEFAULTS] == [None] * len(
+        runner.STATE_STORE_DEFAULTS
+    )
 
 
 def test_each_text_file_is_loaded_once(spark, tmp_path, monkeypatch):
@@ -126,7 +137,11 @@ def test_each_text_file_is_loaded_once(spark, tmp_path, monkeypatch):
         patch.setattr(ingest, "run_stream", run_and_die_in_second_batch)
         run()
     (tmp_path / "in" / "c.dat").write_text("user::movie\n")
-    assert rows_of(run()) == [("a.dat", 2, 1, 8.0, 10), ("b.dat", 1, 1, 0.5, None), ("c.dat", 0, 1, 0.0, None)]
+    assert rows_of(run()) == [
+        ("a.dat", 2, 1, 8.0, 10),
+        ("b.dat", 1, 1, 0.5, None),
+        ("c.dat", 0, 1, 0.0, None),
+    ]
 
 
 def test_totals_survive_replays_and_snapshots(spark, tmp_path, monkeypatch):
