@@ -22,10 +22,13 @@ from halfstar.plans import (
     modelling,
     profile,
     recommendations,
+    segments,
     selection,
     similarity,
     splits,
     statistics,
+    uncertainty,
+    variance,
 )
 from halfstar.session import build_session
 from halfstar.storage.tables import write_table
@@ -81,17 +84,21 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     modelling.score_new_ratings,
     modelling.refit_with_feed,
     modelling.joint_effects,
-    diagnostics.variance_explained,
     diagnostics.fallback_policy_comparison,
     diagnostics.error_by_segment,
     diagnostics.error_by_support,
     diagnostics.prediction_calibration,
     diagnostics.ranking_quality,
-    diagnostics.rmse_bootstrap_interval,
+    variance.variance_explained,
+    variance.estimated_lambdas,
+    variance.rating_noise_floor,
+    uncertainty.rmse_bootstrap_interval,
+    uncertainty.effect_gain_intervals,
     experiments.yearly_backtest,
     experiments.effect_ablation,
     experiments.effect_order_comparison,
     experiments.per_effect_lambda_search,
+    experiments.learning_curve,
     recommendations.top_movies_per_genre,
     recommendations.recommend_unseen_movies,
     recommendations.personal_recommendations,
@@ -100,11 +107,11 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     similarity.approx_similar_users,
     connectivity.rating_graph_components,
     connectivity.warm_core,
-    learning.user_genre_affinity,
+    segments.user_genre_affinity,
+    segments.user_taste_groups,
+    segments.movie_audience_groups,
+    segments.grouped_effect_predictions,
     learning.factor_model_predictions,
-    learning.user_taste_groups,
-    learning.movie_audience_groups,
-    learning.grouped_effect_predictions,
     learning.cold_movie_estimates,
     learning.factor_model_tuning,
     stream_ingest.stream_ingest_rating_files,
@@ -122,6 +129,7 @@ OPTIONS = {
     "out_dir": {"help": "folder for the job's tables; use the same one to rerun or resume"},
     "seed": {"type": int, "help": "seed of the holdouts and folds"},
     "lam": {"type": float, "help": "shrinkage of the effects"},
+    "k": {"type": int, "help": "length of each list"},
     "min_partners": {"type": int, "help": "partners that each member of the core needs"},
     "in_parts": {"action": "store_true", "help": "each file is a folder file_name=NAME of pieces"},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},

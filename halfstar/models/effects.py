@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.models.factors import STANDARD_FACTORS, Factor
-from halfstar.models.family import FamilyTrainer, uniform_variants
+from halfstar.models.family import uniform_variants
+from halfstar.models.training import FamilyTrainer
 from halfstar.operators.frames import small_table, union_all
 from halfstar.operators.joins import Facts, Side
 from halfstar.storage.tables import current_version, write_table
@@ -22,8 +23,11 @@ MEAN = "mean"
 
 @dataclass(frozen=True)
 class EffectModel:
-    """A fitted model. ``effects`` holds, in fitting order, each factor's table of its column,
-    ``n_ratings`` and ``effect``. ``mu`` is None if there was nothing to fit on."""
+    """A fitted model; ``mu`` is None if there was nothing to fit on.
+
+    ``effects`` holds, in fitting order, each factor's table of its column, ``n_ratings`` and
+    ``effect``.
+    """
 
     mu: float | None
     n_ratings: int
@@ -36,7 +40,7 @@ class EffectModel:
         return F.lit(self.mu).cast("double")
 
     def sides(self, prefix: str = "") -> list[Side]:
-        """Lookups that add ``<factor>_effect`` and ``<factor>_support``, null for unknown values."""
+        """Lookups that add ``<factor>_effect`` and ``<factor>_support``, null if unknown."""
         return [
             factor.side(
                 table.withColumnsRenamed(
@@ -74,7 +78,7 @@ class EffectModel:
         return self.predict(rows).withColumn("error", F.col("rating") - F.col("prediction"))
 
     def as_table(self) -> DataFrame:
-        """All effects as ``factor, factor_value, n_ratings, effect``, with ``mu`` as factor 'mean'."""
+        """All effects as ``factor, factor_value, n_ratings, effect``; ``mu`` is factor 'mean'."""
         tables = [
             table.select(
                 F.lit(factor.name).alias("factor"),
@@ -99,9 +103,10 @@ class EffectModel:
         return load_model(header.sparkSession, path)
 
     def _header(self) -> DataFrame:
+        factors = [astuple(factor) for factor in self.effects]
         return small_table(
             next(iter(self.effects.values())).sparkSession,
-            [(MEAN, self.n_ratings, self.mu, self.lam, [astuple(factor) for factor in self.effects])],
+            [(MEAN, self.n_ratings, self.mu, self.lam, factors)],
             "factor STRING, n_ratings BIGINT, effect DOUBLE, lam DOUBLE, "
             "factors ARRAY<STRUCT<name: STRING, column: STRING, is_id: BOOLEAN>>",
         )
@@ -132,7 +137,7 @@ def fit_models(
     rows: DataFrame, lambdas: Sequence[float], factors: Sequence[Factor] = STANDARD_FACTORS
 ) -> list[EffectModel]:
     """One model of ``rating`` for each lambda, all fitted in the same passes over ``rows``."""
-    family = FamilyTrainer(rows, factors).fit(uniform_variants(lambdas, factors))
+    family = FamilyTrainer(Facts(rows), factors).fit(uniform_variants(lambdas, factors))
     return [
         EffectModel(
             family.means.get(None),

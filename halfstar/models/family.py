@@ -1,11 +1,7 @@
-"""Fit many additive models in the passes that one model needs.
+"""Many additive models that share their tables, so that one pass scores them all.
 
-An additive model is the mean rating plus one effect per factor. Factors are taken once each, in
-order: a value's effect is the sum of its rows' residuals divided by ``count + lambda``, and is then
-subtracted from those residuals. Once only coarse factors remain, the rows are rolled up to one per
-combination of them, and the ratings are not read again.
-
-A family varies that fit in two ways, and neither multiplies the rows that are shuffled:
+An additive model is the mean rating plus one effect per factor. A family varies it in two ways,
+and neither multiplies the rows that are shuffled:
 
 * A *variant* is a tuple with one lambda per factor. Variants are computed side by side, as the
   slots of an array. Those that agree in their earlier lambdas have the same residuals and share a
@@ -28,10 +24,6 @@ from pyspark.sql import functions as F
 
 from halfstar.models.factors import Factor
 from halfstar.operators.joins import Facts
-from halfstar.storage.scratch import materialize, materialize_with
-
-# With more sums per id than this, shuffling the narrow rows beats shuffling partial sums.
-WIDE = 8
 
 Variant = tuple[float, ...]
 
@@ -40,7 +32,7 @@ Variant = tuple[float, ...]
 class Slots:
     """The layout of a column that holds one number per distinct choice of the first lambdas."""
 
-    prefixes: Sequence[Variant]
+    prefixes: Sequence[Variant] = ((),)
 
     @classmethod
     def of(cls, variants: Sequence[Variant], depth: int) -> Slots:
@@ -65,17 +57,18 @@ class Slots:
 
     def unpack(self, column: str, variant: Variant) -> str:
         """SQL for a variant's number."""
-        return (
-            column
-            if len(self) == 1
-            else f"get({column}, {self.prefixes.index(variant[: self.depth])})"
-        )
+        slot = self.prefixes.index(variant[: self.depth])
+        return column if len(self) == 1 else f"get({column}, {slot})"
 
 
 @dataclass(frozen=True)
 class Stage:
-    """One factor's table. For each value it has the count ``n_<position>`` and, in the slots of
-    ``value_<position>``, either the effects or the residual sums that they are made from."""
+    """The table of the factor that is fitted at ``position``.
+
+    Each value of the factor has a count ``n_<position>`` and the slots ``value_<position>``. These
+    hold effects if they depend on the factor's own lambda, else residual sums. With samples, both
+    are the fields of a map ``samples_<position>``.
+    """
 
     factor: Factor
     position: int
@@ -87,7 +80,7 @@ class Stage:
         value = self.slots.unpack(f"value_{self.position}", variant)
         if self.slots.depth > self.position:
             return value
-        return f"{value} / (n_{self.position} + {_double(variant[self.position])})"
+        return f"{value} / (n_{self.position} + {double_sql(variant[self.position])})"
 
 
 @dataclass(frozen=True)
@@ -111,193 +104,78 @@ class EffectFamily:
         }
 
     def errors(
-        self, rows: DataFrame, samples: Column | None = None, known_only: bool = False
+        self, rows: Facts, samples: Column | None = None, known_only: bool = False
     ) -> DataFrame:
-        """Score each row with the models of its ``samples``; one row per ``sample`` and ``variant``.
+        """Score rows with the models of their ``samples``; a row per ``sample`` and ``variant``.
 
         A row with any unknown value is predicted as the mean and counted in ``n_fallback``, or
         left out with ``known_only``. ``baseline_rmse`` is the error of always predicting the mean.
         """
         known = " AND ".join(f"n_{stage.position} IS NOT NULL" for stage in self.stages)
-        joined = _per_sample(_join(Facts(rows), self.stages), self.stages, samples)
-        joined = joined.selectExpr(
-            "*", f"rating - {_mean_sql(self.means)} AS centred", f"{known} AS known"
+        joined = per_sample(join_stages(rows, self.stages), self.stages, samples).selectExpr(
+            "*", f"rating - {by_sample_sql(self.means)} AS centred", f"{known} AS known"
         )
-        effects = [
-            " + ".join(stage.effect_sql(variant) for stage in self.stages)
+        if known_only:
+            joined = joined.where("known")
+        squares = [
+            f"sum(pow(centred - if(known, {effects_sql(self.stages, variant)}, 0), 2))"
             for variant in self.variants
         ]
-        squares = [f"sum(pow(centred - if(known, {total}, 0), 2))" for total in effects]
-        totals = (
-            (joined.where("known") if known_only else joined)
-            .groupBy(*_sample_key(samples))
-            .agg(
-                F.count("*").alias("n_scored"),
-                F.count_if(~F.col("known")).alias("n_fallback"),
-                F.sqrt(F.avg(F.pow("centred", 2))).alias("baseline_rmse"),
-                F.expr(f"array({', '.join(squares)})").alias("squares"),
-            )
+        totals = joined.groupBy(*sample_key(samples)).agg(
+            F.count("*").alias("n_scored"),
+            F.count_if(~F.col("known")).alias("n_fallback"),
+            F.sqrt(F.avg(F.pow("centred", 2))).alias("baseline_rmse"),
+            F.expr(f"array({', '.join(squares)})").alias("squares"),
         )
         scores = totals.select("*", F.posexplode("squares").alias("variant", "square"))
-        return scores.withColumn("rmse", F.sqrt(F.try_divide("square", "n_scored"))).drop(
-            "squares", "square"
+        return scores.selectExpr(
+            *sample_key(samples),
+            "variant",
+            f"coalesce(bigint({by_sample_sql(self.sizes)}), 0) AS n_fit",
+            "n_scored",
+            "n_fallback",
+            "sqrt(try_divide(square, n_scored)) AS rmse",
+            "baseline_rmse",
         )
 
 
-@dataclass(frozen=True)
-class _Level:
-    """Rows that stand for ``n`` ratings each, with the ``residual`` left after some factors."""
-
-    facts: Facts
-    slots: Slots
-    samples: Column | None = None
-
-
-class FamilyTrainer:
-    """Fits families of ``rating`` on the same rows, reusing every table that an earlier fit made.
-
-    ``samples`` is the array of the samples that a row belongs to, out of a small set of integers.
-    """
+def uniform_variants(lambdas: Sequence[float], factors: Sequence[Factor]) -> list[Variant]:
+    """For each lambda, the variant that shrinks all factors by it."""
+    return [(float(lam),) * len(factors) for lam in lambdas]
 
-    def __init__(self, rows: DataFrame, factors: Sequence[Factor], samples: Column | None = None):
-        self._factors, self._samples = list(factors), samples
-        key, sample = factors[0].column, _sample_key(samples)
-        first = (
-            _per_sample(rows, [], samples)
-            .groupBy(*sample, key)
-            .agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
-        )
-        if sample:
-            first = materialize(first)
-            totals = sorted(first.groupBy(*sample).agg(F.sum("n"), F.sum("stars")).collect())
-        else:
-            first, total = materialize_with(first, n=F.sum("n"), stars=F.sum("stars"))
-            totals = [(None, total["n"], total["stars"])] if total["n"] else []
-        self.sizes = {number: n for number, n, _ in totals}
-        self.means = {number: stars / n for number, n, stars in totals}
-
-        centred = first.selectExpr(
-            *sample, key, "n", f"stars - n * {_mean_sql(self.means)} AS residual"
-        )
-        self._ratings = _Level(Facts(rows), Slots([()]), samples)
-        self._rollups: list[_Level] = []
-        self._stages = [Stage(factors[0], 0, Slots([()]), self._by_value(centred, 0))]
-
-    def fit(self, variants: Sequence[Variant]) -> EffectFamily:
-        """Fit every variant. An infinite lambda leaves its factor out."""
-        if any(len(variant) != len(self._factors) or min(variant) < 0 for variant in variants):
-            raise ValueError("a variant needs one lambda of at least 0 for each factor")
-        level, stages = self._ratings, []
-        for position in range(len(self._factors)):
-            remaining = self._factors[position:]
-            all_coarse = len(remaining) > 1 and not any(factor.is_id for factor in remaining)
-            if stages and all_coarse and level is self._ratings:
-                level = self._rollup(stages, variants)
-            stages.append(self._next_stage(level, stages, variants))
-        return EffectFamily(variants, self.sizes, self.means, stages)
-
-    def _rollup(self, stages: Sequence[Stage], variants: Sequence[Variant]) -> _Level:
-        for level in self._rollups:
-            if level.slots.serves(variants):
-                return level
-        slots, keys = Slots.of(variants, len(stages)), [
-            f.column for f in self._factors[len(stages) :]
-        ]
-        self._rollups.append(
-            _Level(Facts(materialize(self._sums(self._ratings, stages, keys, slots))), slots)
-        )
-        return self._rollups[-1]
-
-    def _next_stage(
-        self, level: _Level, stages: Sequence[Stage], variants: Sequence[Variant]
-    ) -> Stage:
-        position, factor = len(stages), self._factors[len(stages)]
-        for stage in self._stages:
-            if stage.position == position and stage.slots.serves(variants):
-                return stage
-        # Stored effects spare every lookup its divisions; stored sums serve any lambda.
-        sums, effects = Slots.of(variants, position), Slots.of(variants, position + 1)
-        slots = effects if len(sums) == len(effects) > WIDE else sums
-        cluster = factor.is_id and len(slots) * len(self.means) > WIDE
-        table = self._by_value(self._sums(level, stages, [factor.column], slots, cluster), position)
-        self._stages.append(Stage(factor, position, slots, materialize(table)))
-        return self._stages[-1]
-
-    def _sums(
-        self,
-        level: _Level,
-        stages: Sequence[Stage],
-        keys: Sequence[str],
-        slots: Slots,
-        cluster: bool = False,
-    ) -> DataFrame:
-        """Subtract from a level the stages that it still contains, and sum it by ``keys``."""
-        pending = stages[level.slots.depth :]
-        rows = _join(level.facts, pending)
-        rows = _per_sample(
-            level.facts.cluster(rows, keys) if cluster else rows, pending, level.samples
-        )
-        if level is self._ratings:
-            rows = rows.withColumns(
-                {"n": F.lit(1), "residual": F.expr(f"rating - {_mean_sql(self.means)}")}
-            )
 
-        def value(prefix: Variant) -> str:
-            effects = " + ".join(stage.effect_sql(prefix) for stage in pending) or "0"
-            total = f"sum({level.slots.unpack('residual', prefix)} - n * ({effects}))"
-            return (
-                total
-                if slots.depth == len(stages)
-                else f"{total} / (sum(n) + {_double(prefix[-1])})"
-            )
+def join_stages(rows: Facts, stages: Sequence[Stage]) -> DataFrame:
+    """Look the rows up in each stage's table."""
+    return rows.join(*[stage.factor.side(stage.table) for stage in stages])
 
-        values = F.expr(slots.pack([value(prefix) for prefix in slots.prefixes]))
-        return rows.groupBy(*_sample_key(self._samples), *keys).agg(
-            F.sum("n").alias("n"), values.alias("residual")
-        )
 
-    def _by_value(self, sums: DataFrame, position: int) -> DataFrame:
-        key = self._factors[position].column
-        if self._samples is None:
-            return sums.toDF(key, f"n_{position}", f"value_{position}")
-        entries = F.collect_list(F.struct("sample", F.struct("n", "residual")))
-        return sums.groupBy(key).agg(F.map_from_entries(entries).alias(f"samples_{position}"))
+def per_sample(joined: DataFrame, stages: Sequence[Stage], samples: Column | None) -> DataFrame:
+    """Repeat joined rows for their samples, and take each stage's numbers for the row's sample."""
+    if samples is not None:
+        joined = joined.withColumn("sample", F.explode(samples))
+    maps = [name for stage in stages for name in stage.table.columns if name.startswith("samples_")]
+    picked = joined.withColumns({name: F.try_element_at(name, "sample") for name in maps})
+    return picked.select("*", *[f"{name}.*" for name in maps])
 
 
-def uniform_variants(lambdas: Sequence[float], factors: Sequence[Factor]) -> list[Variant]:
-    """For each lambda, the variant that shrinks all factors by it."""
-    return [(float(lam),) * len(factors) for lam in lambdas]
+def sample_key(samples: Column | None) -> list[str]:
+    """The grouping column that keeps samples apart, if there are any."""
+    return [] if samples is None else ["sample"]
 
 
-def _join(facts: Facts, stages: Sequence[Stage]) -> DataFrame:
-    return facts.join(*[stage.factor.side(stage.table) for stage in stages])
+def effects_sql(stages: Sequence[Stage], variant: Variant) -> str:
+    """SQL for the sum of a variant's effects."""
+    return f"({' + '.join(stage.effect_sql(variant) for stage in stages) or 0})"
 
 
-def _sample_key(samples: Column | None) -> list[str]:
-    return [] if samples is None else ["sample"]
+def by_sample_sql(numbers: Mapping[int | None, float]) -> str:
+    """SQL for the number of a row's sample; null if that sample had nothing to fit on."""
+    if not numbers or None in numbers:
+        return double_sql(numbers.get(None))
+    cases = [f"WHEN {sample} THEN {double_sql(number)}" for sample, number in numbers.items()]
+    return f"(CASE sample {' '.join(cases)} END)"
 
 
-def _per_sample(rows: DataFrame, stages: Sequence[Stage], samples: Column | None) -> DataFrame:
-    """Repeat joined rows for their samples, and take each stage's numbers for the row's sample."""
-    if samples is not None:
-        rows = rows.withColumn("sample", F.explode(samples))
-    picks = [
-        f"try_element_at(samples_{stage.position}, sample).{field} AS {name}_{stage.position}"
-        for stage in stages
-        if f"samples_{stage.position}" in stage.table.columns
-        for field, name in (("n", "n"), ("residual", "value"))
-    ]
-    return rows.selectExpr("*", *picks)
-
-
-def _mean_sql(means: Mapping[int | None, float]) -> str:
-    """The mean of a row's sample; null if that sample had nothing to fit on."""
-    if not means or None in means:
-        return _double(means.get(None))
-    return (
-        f"(CASE sample {' '.join(f'WHEN {number} THEN {_double(mean)}' for number, mean in means.items())} END)"
-    )
-
-
-def _double(value: float | None) -> str:
+def double_sql(value: float | None) -> str:
+    """An exact literal, also of infinity or null."""
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"

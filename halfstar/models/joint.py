@@ -11,12 +11,16 @@ of a row's residual to its sum. The fit stops on that proven bound, not on a sma
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import Facts, Side
+from halfstar.functions.metrics import shrunk_mean
+from halfstar.models.factors import MOVIE, USER
+from halfstar.operators.joins import Facts
+from halfstar.operators.totals import deviation_sum, pooled_mean, totals_by
 from halfstar.storage.scratch import materialize, materialize_with
 
 
@@ -38,78 +42,64 @@ def fit_jointly(
     """Minimise the squared errors plus ``lam`` times the squared effects, around a fixed mean."""
     if lam <= 0:
         raise ValueError("the joint fit is unique only for a positive lambda")
-    rows, count = Facts(ratings.select("user_id", "movie_id", "rating")), F.count("*")
-    users = rows.rows.groupBy("user_id").agg(count.alias("n"), F.sum("rating").alias("stars"))
-    users, totals = materialize_with(users, mu=F.sum("stars") / F.sum("n"))
-    mu = F.lit(totals["mu"]).cast("double")
+    rows = Facts(ratings.select("user_id", "movie_id", "rating"))
+    users, overall = materialize_with(totals_by(ratings, "user_id"), mu=pooled_mean())
+    mu = overall["mu"]
 
+    system = _movie_system(rows, users, mu, lam)
+    solved, iterations, bound = _solve(rows, system, lam, tolerance, max_iterations)
+    movies = solved.select("movie_id", "n_ratings", "effect")
+
+    leftover = F.col("rating") - F.lit(mu) - F.col("effect")
+    by_user = rows.join(MOVIE.side(movies)).groupBy("user_id")
+    users = by_user.agg(F.count("*").alias("n_ratings"), shrunk_mean(leftover, lam).alias("effect"))
+    return JointFit(mu, movies, users, iterations, bound, settled=bound <= tolerance)
+
+
+def _movie_system(rows: Facts, users: DataFrame, mu: float | None, lam: float) -> DataFrame:
+    """Per movie, the right-hand side as ``residual``, a diagonal ``scale`` and the ``row_sum``."""
     user_weight = F.col("n") + lam
-    movies = (
-        rows.join(Side(users, ["user_id"]))
-        .groupBy("movie_id")
-        .agg(
-            count.alias("n_ratings"),
-            (count + lam - F.sum(1 / user_weight)).alias("scale"),
-            (lam + F.sum(lam / user_weight)).alias("row_sum"),
-            F.sum(F.col("rating") - mu - (F.col("stars") - F.col("n") * mu) / user_weight).alias(
-                "residual"
-            ),
-        )
-    )
-    movies, iterations, bound = _solve(rows, movies, lam, tolerance, max_iterations)
-
-    movies = movies.select("movie_id", "n_ratings", "effect")
-    users = (
-        rows.join(Side(movies, ["movie_id"]))
-        .groupBy("user_id")
-        .agg(
-            count.alias("n_ratings"),
-            (F.sum(F.col("rating") - mu - F.col("effect")) / (count + lam)).alias("effect"),
-        )
+    leftover = F.col("rating") - F.lit(mu) - deviation_sum(mu) / user_weight
+    by_movie = rows.join(USER.side(users)).groupBy("movie_id")
+    return by_movie.agg(
+        F.count("*").alias("n_ratings"),
+        F.sum(leftover).alias("residual"),
+        (lam + F.sum(1 - 1 / user_weight)).alias("scale"),
+        (lam + F.sum(lam / user_weight)).alias("row_sum"),
     )
-    return JointFit(totals["mu"], movies, users, iterations, bound, bound <= tolerance)
 
 
 def _solve(
     rows: Facts, movies: DataFrame, lam: float, tolerance: float, max_iterations: int
 ) -> tuple[DataFrame, int, float]:
-    residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
+    """Conjugate gradients from zero: the movies with their ``effect``, iterations, error bound."""
+    effect, residual = F.col("effect"), F.col("residual")
+    direction, product = F.col("direction"), F.col("product")
+    scaled = residual / F.col("scale")
     movies = movies.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
-    iterations, previous_norm = 0, float("inf")
+    iterations, previous_norm = 0, math.inf
     while True:
         movies, state = materialize_with(
-            movies,
-            norm=F.sum(residual * residual / F.col("scale")),
-            bound=F.max(F.abs(residual) / F.col("row_sum")),
+            movies, norm=F.sum(residual * scaled), bound=F.max(F.abs(residual) / F.col("row_sum"))
         )
-        bound = state["bound"] or 0.0
+        norm, bound = state["norm"], state["bound"] or 0.0
         if bound <= tolerance or iterations == max_iterations:
             return movies, iterations, bound
-        movies = movies.withColumn(
-            "direction", residual / F.col("scale") + direction * (state["norm"] / previous_norm)
-        )
-        movies, along = materialize_with(
-            _with_product(rows, movies, lam), curvature=F.sum(direction * product)
-        )
-        step = state["norm"] / along["curvature"]
-        updates = {
-            "effect": F.col("effect") + step * direction,
-            "residual": residual - step * product,
-        }
-        movies = movies.withColumns(updates).drop("product")
-        iterations, previous_norm = iterations + 1, state["norm"]
+
+        movies = movies.withColumn("direction", scaled + direction * (norm / previous_norm))
+        movies = _with_product(rows, movies, lam)
+        movies, along = materialize_with(movies, curvature=F.sum(direction * product))
+        step = norm / along["curvature"]
+        moved = {"effect": effect + step * direction, "residual": residual - step * product}
+        movies = movies.withColumns(moved).drop("product")
+        iterations, previous_norm = iterations + 1, norm
 
 
 def _with_product(rows: Facts, movies: DataFrame, lam: float) -> DataFrame:
     """Add the system's matrix times ``direction``: its direct cost, less what the users absorb."""
-    moved = rows.join(Side(movies.select("movie_id", "direction"), ["movie_id"]))
-    users = moved.groupBy("user_id").agg(
-        (F.sum("direction") / (F.count("*") + lam)).alias("absorbed")
-    )
-    absorbed = (
-        rows.join(Side(materialize(users), ["user_id"]))
-        .groupBy("movie_id")
-        .agg(F.sum("absorbed").alias("absorbed"))
-    )
+    by_user = rows.join(MOVIE.side(movies.select("movie_id", "direction"))).groupBy("user_id")
+    users = materialize(by_user.agg(shrunk_mean("direction", lam).alias("absorbed")))
+    by_movie = rows.join(USER.side(users)).groupBy("movie_id")
+    absorbed = by_movie.agg(F.sum("absorbed").alias("absorbed"))
     product = (F.col("n_ratings") + lam) * F.col("direction") - F.col("absorbed")
     return movies.join(absorbed, "movie_id").withColumn("product", product).drop("absorbed")

@@ -1,0 +1,151 @@
+"""Fit a family of additive models in the passes that one model needs.
+
+Factors are taken once each, in order: a value's effect is the sum of its rows' residuals divided
+by ``count + lambda``, and is then subtracted from those residuals. Once only coarse factors remain,
+the rows are rolled up to one per combination of them, and the ratings are not read again. The
+standard model so takes three passes: by movie, by user, and the roll-up.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from halfstar.models.factors import Factor
+from halfstar.models.family import (
+    EffectFamily,
+    Slots,
+    Stage,
+    Variant,
+    by_sample_sql,
+    double_sql,
+    effects_sql,
+    join_stages,
+    per_sample,
+    sample_key,
+)
+from halfstar.operators.joins import Facts
+from halfstar.operators.totals import roll_up, totals_by
+from halfstar.storage.scratch import materialize, materialize_with
+
+# With more sums per id than this, shuffling the narrow rows beats shuffling partial sums.
+WIDE = 8
+
+
+@dataclass(frozen=True)
+class _Level:
+    """Rows that stand for ``n`` ratings each, with the ``residual`` left after some factors."""
+
+    facts: Facts
+    slots: Slots
+    samples: Column | None = None
+
+
+class FamilyTrainer:
+    """Fits families of ``rating`` on the same rows, reusing every table that an earlier fit made.
+
+    ``samples`` is the array of the samples that a row belongs to, out of a small set of integers.
+    """
+
+    def __init__(self, rows: Facts, factors: Sequence[Factor], samples: Column | None = None):
+        self._factors = list(factors)
+        self._sample_key = sample_key(samples)
+        keys = [*self._sample_key, factors[0].column]
+        first, totals = self._store_totals(totals_by(per_sample(rows.rows, [], samples), *keys))
+        self.sizes = {sample: n for sample, n, _ in totals}
+        self.means = {sample: stars / n for sample, n, stars in totals}
+
+        centred = first.selectExpr(*keys, "n", f"stars - n * {by_sample_sql(self.means)}")
+        table = self._stage_table(centred, 0)
+        table = materialize(table) if self._sample_key else table
+        self._stages = [Stage(factors[0], 0, Slots(), table)]
+        self._ratings = _Level(rows, Slots(), samples)
+        self._rollups: list[_Level] = []
+
+    def fit(self, variants: Sequence[Variant]) -> EffectFamily:
+        """Fit every variant. An infinite lambda leaves its factor out."""
+        if any(len(variant) != len(self._factors) or min(variant) < 0 for variant in variants):
+            raise ValueError("a variant needs one lambda of at least 0 for each factor")
+        level, stages = self._ratings, []
+        for position in range(len(self._factors)):
+            remaining = self._factors[position:]
+            all_coarse = len(remaining) > 1 and not any(factor.is_id for factor in remaining)
+            if stages and all_coarse and level is self._ratings:
+                level = self._rollup(stages, variants)
+            stages.append(self._next_stage(level, stages, variants))
+        return EffectFamily(variants, self.sizes, self.means, stages)
+
+    def _store_totals(self, totals: DataFrame) -> tuple[DataFrame, list[tuple]]:
+        """Write the first factor's totals, and sum them to ``(sample, n, stars)``."""
+        if self._sample_key:
+            stored = materialize(totals)
+            return stored, sorted(roll_up(stored, *self._sample_key).collect())
+        stored, overall = materialize_with(totals, n=F.sum("n"), stars=F.sum("stars"))
+        return stored, [(None, overall["n"], overall["stars"])] if overall["n"] else []
+
+    def _rollup(self, stages: Sequence[Stage], variants: Sequence[Variant]) -> _Level:
+        for level in self._rollups:
+            if level.slots.serves(variants):
+                return level
+        slots = Slots.of(variants, len(stages))
+        keys = [factor.column for factor in self._factors[len(stages) :]]
+        cells = materialize(self._sums(self._ratings, stages, keys, slots))
+        self._rollups.append(_Level(Facts(cells), slots))
+        return self._rollups[-1]
+
+    def _next_stage(
+        self, level: _Level, stages: Sequence[Stage], variants: Sequence[Variant]
+    ) -> Stage:
+        position, factor = len(stages), self._factors[len(stages)]
+        for stage in self._stages:
+            if stage.position == position and stage.slots.serves(variants):
+                return stage
+        # Stored effects spare every lookup its divisions; stored sums serve any lambda.
+        sums, effects = Slots.of(variants, position), Slots.of(variants, position + 1)
+        slots = effects if len(sums) == len(effects) > WIDE else sums
+        cluster = factor.is_id and len(slots) * len(self.means) > WIDE
+        values = self._sums(level, stages, [factor.column], slots, cluster)
+        table = materialize(self._stage_table(values, position))
+        self._stages.append(Stage(factor, position, slots, table))
+        return self._stages[-1]
+
+    def _sums(
+        self,
+        level: _Level,
+        stages: Sequence[Stage],
+        keys: Sequence[str],
+        slots: Slots,
+        cluster: bool = False,
+    ) -> DataFrame:
+        """Subtract from a level the stages that it still contains, and sum it by ``keys``."""
+        pending = stages[level.slots.depth :]
+        rows = join_stages(level.facts, pending)
+        if cluster:
+            rows = level.facts.cluster(rows, keys)
+        rows = per_sample(rows, pending, level.samples)
+        if level is self._ratings:
+            centred = F.expr(f"rating - {by_sample_sql(self.means)}")
+            rows = rows.withColumns({"n": F.lit(1), "residual": centred})
+
+        values = []
+        for prefix in slots.prefixes:
+            before = level.slots.unpack("residual", prefix)
+            value = f"sum({before} - n * {effects_sql(pending, prefix)})"
+            if slots.depth > len(stages):
+                value += f" / (sum(n) + {double_sql(prefix[-1])})"
+            values.append(value)
+        return rows.groupBy(*self._sample_key, *keys).agg(
+            F.sum("n").alias("n"), F.expr(slots.pack(values)).alias("residual")
+        )
+
+    def _stage_table(self, sums: DataFrame, position: int) -> DataFrame:
+        """Bring rows of sample, value, count and slots into the form that a stage holds."""
+        key, fields = self._factors[position].column, [f"n_{position}", f"value_{position}"]
+        table = sums.toDF(*self._sample_key, key, *fields)
+        if not self._sample_key:
+            return table
+        entries = F.collect_list(F.struct("sample", F.struct(*fields)))
+        return table.groupBy(key).agg(F.map_from_entries(entries).alias(f"samples_{position}"))

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from halfstar.models.effects import DEFAULT_LAMBDA
 from halfstar.models.factors import STANDARD_FACTORS, Factor
-from halfstar.models.family import FamilyTrainer, uniform_variants
+from halfstar.models.family import uniform_variants
+from halfstar.models.training import FamilyTrainer
 from halfstar.operators.frames import small_table
+from halfstar.operators.joins import Facts
 from halfstar.storage.scratch import materialize
 
 FOLDS = 5
@@ -36,23 +38,22 @@ def cross_validate(
     """
     if fit_on not in ("fold", "rest"):
         raise ValueError("fit_on must be 'fold' or 'rest'")
-    numbers = list(range(1, folds + 1))
     own = F.array("fold")
     others = F.array(*[(F.col("fold") + step) % folds + 1 for step in range(folds - 1)])
     fitted, scored = (own, others) if fit_on == "fold" else (others, own)
 
-    family = FamilyTrainer(folded, factors, fitted).fit(uniform_variants(lambdas, factors))
-    errors = materialize(family.errors(folded, scored).withColumnRenamed("sample", "fold"))
+    rows = Facts(folded)
+    family = FamilyTrainer(rows, factors, fitted).fit(uniform_variants(lambdas, factors))
+    errors = materialize(family.errors(rows, scored).withColumnRenamed("sample", "fold"))
+
+    # A fold with nothing to score has no errors, but is still reported.
+    grid = product(enumerate(lambdas), range(1, folds + 1))
     trials = small_table(
         folded.sparkSession,
-        [
-            (i, float(lam), fold, family.sizes.get(fold, 0))
-            for i, lam in enumerate(lambdas)
-            for fold in numbers
-        ],
+        [(variant, float(lam), fold, family.sizes.get(fold, 0)) for (variant, lam), fold in grid],
         "variant INT, lam DOUBLE, fold INT, n_fit BIGINT",
     )
-    scores = trials.join(errors, ["variant", "fold"], "left")
+    scores = trials.join(errors.drop("n_fit"), ["variant", "fold"], "left")
     scores = scores.fillna(0, ["n_scored", "n_fallback"])
     return scores.select("lam", "fold", "n_fit", "n_scored", "n_fallback", "rmse")
 
@@ -91,22 +92,19 @@ def search_lambdas(
     Each step keeps the smallest candidate that scores within a tolerance of the best.
     """
     schema = "sweep INT, factor STRING, lam DOUBLE, rmse DOUBLE"
-    trainer = FamilyTrainer(train, factors)
+    trainer = FamilyTrainer(Facts(train), factors)
     if not trainer.sizes or holdout.isEmpty():
         return small_table(train.sparkSession, [], schema)
     # Fitting every choice for the id factors now means that no step reads the ratings again.
     choices = sorted({*candidates, start})
     trainer.fit(list(product(*[choices if factor.is_id else [start] for factor in factors])))
 
-    current, steps = (start,) * len(factors), []
-    for sweep, (position, factor) in product(range(1, sweeps + 1), enumerate(factors)):
-        trials = [
-            (*current[:position], lam, *current[position + 1 :]) for lam in sorted(candidates)
-        ]
-        scores = dict(trainer.fit(trials).errors(holdout).select("variant", "rmse").collect())
-        kept = min(
-            i for i, score in scores.items() if score <= min(scores.values()) + SEARCH_TOLERANCE
-        )
+    unseen, current, steps = Facts(holdout), (start,) * len(factors), []
+    for sweep, (at, factor) in product(range(1, sweeps + 1), enumerate(factors)):
+        trials = [(*current[:at], lam, *current[at + 1 :]) for lam in sorted(candidates)]
+        scores = dict(trainer.fit(trials).errors(unseen).select("variant", "rmse").collect())
+        good_enough = min(scores.values()) + SEARCH_TOLERANCE
+        kept = min(trial for trial, score in scores.items() if score <= good_enough)
         current = trials[kept]
-        steps.append((sweep, factor.name, float(current[position]), scores[kept]))
+        steps.append((sweep, factor.name, float(current[at]), scores[kept]))
     return small_table(train.sparkSession, steps, schema)

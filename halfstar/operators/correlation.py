@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import Facts, Side, lookup
 from halfstar.operators.tile_product import MOMENTS, SCHEMA, tile_moments
 from halfstar.storage.scratch import materialize, materialize_with
 
@@ -37,57 +37,41 @@ def movie_correlations(
     support = ratings.groupBy("movie_id").count().where(F.col("count") >= min_common)
     support, totals = materialize_with(support, ratings=F.sum("count"))
     size = totals["ratings"] or 0
-    busy_cores = math.isqrt(2 * ratings.sparkSession.sparkContext.defaultParallelism) + 1
-    blocks = min(max(math.ceil(size / ratings_per_block), busy_cores), MAX_BLOCKS)
+    enough_for_all_cores = math.isqrt(2 * ratings.sparkSession.sparkContext.defaultParallelism) + 1
+    blocks = min(max(math.ceil(size / ratings_per_block), enough_for_all_cores), MAX_BLOCKS)
 
-    routed = _route(lookup(ratings, support, ["movie_id"], "left_semi"), blocks)
-    limit = OVERLOAD * ratings_per_block
-    if size > limit:
-        loads = routed.groupBy("tile").agg(F.ceil(F.sum("length") / limit).alias("shards"))
-        routed = lookup(routed, materialize(loads), ["tile"])
-    else:
-        routed = routed.withColumn("shards", F.lit(1))
-
-    # A shard sees only some of the users, so it cannot yet tell which pairs have enough of them.
-    routed = routed.withColumns(
-        {
-            "shard": F.pmod(F.xxhash64("user_id"), "shards"),
-            "min_common": F.when(F.col("shards") == 1, min_common).otherwise(1),
-        }
-    )
+    segments = materialize(_segments(lookup(ratings, support, ["movie_id"], "left_semi"), blocks))
+    routed, limit = _route(segments, blocks), OVERLOAD * ratings_per_block
     tasks = blocks * (blocks + 1) + size // limit
-    moments = (
-        routed.repartition(tasks, "tile", "shard")
-        .groupBy("tile", "shard")
-        .applyInArrow(tile_moments, SCHEMA)
-    )
-    if size > limit:
-        moments = moments.groupBy("movie_a", "movie_b").agg(
-            *[F.sum(name).alias(name) for name in MOMENTS]
-        )
+    if size <= limit:
+        return _pearson(_multiply(routed.withColumn("shards", F.lit(1)), min_common, tasks))
+
+    loads = routed.groupBy("tile").agg(F.ceil(F.sum("length") / limit).alias("shards"))
+    divided = Facts(routed).join(Side(materialize(loads), ["tile"], few_keys=True))
+    sums = [F.sum(name).alias(name) for name in MOMENTS]
+    moments = _multiply(divided, min_common, tasks).groupBy("movie_a", "movie_b").agg(*sums)
     return _pearson(moments.where(F.col("n") >= min_common))
 
 
-def _route(ratings: DataFrame, blocks: int) -> DataFrame:
-    """Each user's ratings of one block, once for every block in which that user rated anything."""
-    block, partner = F.col("block"), F.col("partner")
-    segments = (
-        ratings.groupBy("user_id", F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).alias("block"))
-        .agg(
-            F.collect_list(F.struct("movie_id", "rating")).alias("rated"),
-            F.count("*").alias("length"),
-        )
-    )
-    partners = F.collect_list(block).over(Window.partitionBy("user_id"))
-    segments = segments.select(
+def _segments(ratings: DataFrame, blocks: int) -> DataFrame:
+    """Each user's ratings of one block as arrays, with all that user's blocks as ``partners``."""
+    block = F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).alias("block")
+    rated = F.collect_list(F.struct("movie_id", "rating")).alias("rated")
+    segments = ratings.groupBy("user_id", block).agg(rated)
+    return segments.select(
         "user_id",
         "block",
-        "length",
+        F.size("rated").cast("long").alias("length"),
         F.col("rated.movie_id").alias("movies"),
         F.col("rated.rating").alias("ratings"),
-        partners.alias("partners"),
+        F.collect_list("block").over(Window.partitionBy("user_id")).alias("partners"),
     )
-    paired = materialize(segments).withColumn("partner", F.explode("partners"))
+
+
+def _route(segments: DataFrame, blocks: int) -> DataFrame:
+    """Each segment once for every ``tile`` in which it has something to be multiplied with."""
+    block, partner = F.col("block"), F.col("partner")
+    paired = segments.withColumn("partner", F.explode("partners"))
     return paired.where((block != partner) | (F.col("length") > 1)).select(
         (F.least(block, partner) * blocks + F.greatest(block, partner)).alias("tile"),
         (block <= partner).alias("is_left"),
@@ -98,6 +82,18 @@ def _route(ratings: DataFrame, blocks: int) -> DataFrame:
     )
 
 
+def _multiply(routed: DataFrame, min_common: int, tasks: int) -> DataFrame:
+    shard = F.pmod(F.xxhash64("user_id"), "shards")
+    # A shard sees only some of the users, so it cannot yet tell which pairs have enough of them.
+    needed = F.when(F.col("shards") == 1, min_common).otherwise(1)
+    return (
+        routed.withColumns({"shard": shard, "min_common": needed})
+        .repartition(tasks, "tile", "shard")
+        .groupBy("tile", "shard")
+        .applyInArrow(tile_moments, SCHEMA)
+    )
+
+
 def _pearson(moments: DataFrame) -> DataFrame:
     n, x, y, xx, yy, xy = (F.col(name) for name in MOMENTS)
     spread_x, spread_y = n * xx - x * x, n * yy - y * y

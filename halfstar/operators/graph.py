@@ -6,11 +6,14 @@ step gathers a node's neighbours, so a hub with most of the edges costs no more
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.frames import union_all
-from halfstar.operators.joins import Facts, Side, lookup
+from halfstar.operators.joins import Facts, Side, lookup, measured
+from halfstar.session import map_concurrently
 from halfstar.storage.scratch import materialize, materialize_with, tidies_up
 
 
@@ -26,22 +29,26 @@ def component_roots(edges: DataFrame) -> DataFrame:
     links = edges.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
     while True:
         links = materialize(links.distinct())
-        ends = union_all(
-            [
-                links.selectExpr("high AS node", "low AS root", "true AS is_child"),
-                links.selectExpr("low AS node", "low AS root", "false AS is_child"),
-            ]
-        )
-        # In a finished star, a node with a smaller neighbour has no other neighbour.
-        unfinished = F.bool_or("is_child") & (F.count("*") > 1)
-        nodes = ends.groupBy("node").agg(
-            F.min("root").alias("root"), unfinished.alias("unfinished")
-        )
-        nodes, totals = materialize_with(nodes, unfinished=F.count_if("unfinished"))
-        if totals["unfinished"] == 0:
+        nodes, totals = materialize_with(_neighbourhoods(links), left=F.count_if("unfinished"))
+        if totals["left"] == 0:
             return nodes.select("node", "root")
-        raised = lookup(links, nodes.selectExpr("node AS low", "root"), ["low"])
-        links = _small_star(materialize(raised.selectExpr("high", "root AS low").distinct()))
+        links = _small_star(materialize(_large_star(links, nodes)))
+
+
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    """Per node, the least of itself and its neighbours, and whether it is not yet in a star."""
+    children = links.selectExpr("high AS node", "low AS root", "true AS is_child")
+    parents = links.selectExpr("low AS node", "low AS root", "false AS is_child")
+    # In a finished star, a node with a smaller neighbour has no other neighbour.
+    unfinished = F.bool_or("is_child") & (F.count("*") > 1)
+    by_node = children.union(parents).groupBy("node")
+    return by_node.agg(F.min("root").alias("root"), unfinished.alias("unfinished"))
+
+
+def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the least node of its neighbourhood."""
+    linked = lookup(links, nodes.selectExpr("node AS low", "root"), ["low"])
+    return linked.selectExpr("high", "root AS low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -58,31 +65,29 @@ def bipartite_core(edges: DataFrame, min_degree: int) -> DataFrame:
     ``side, member_id, n_in_core, n_overall``. Only the degrees are rewritten while peeling: the
     edges of the nodes just removed are subtracted from their partners.
     """
-    facts, (left, right) = Facts(edges), edges.columns
-    degree = F.col("n_in_core")
-
-    def ends(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(F.lit(side).alias("side"), F.col(side).alias("member_id"))
-
-    def partners_of_weak(nodes: DataFrame, side: str, other: str) -> DataFrame:
-        weak = nodes.where((F.col("side") == side) & (degree < min_degree)).select(
-            F.col("member_id").alias(side)
-        )
-        return ends(facts.join(Side(weak, [side], "left_semi")), other).withColumn(
-            "n_in_core", F.lit(-1)
-        )
-
-    changes = union_all([ends(edges, left), ends(edges, right)]).withColumns(
-        {"n_in_core": F.lit(1), "n_overall": F.lit(1)}
-    )
+    facts, degree = Facts(edges), F.col("n_in_core")
+    ends = union_all(_ends(edges, side) for side in edges.columns)
+    changes = ends.withColumns({"n_in_core": F.lit(1), "n_overall": F.lit(1)})
     while True:
         nodes = changes.groupBy("side", "member_id").agg(
             F.sum(degree).alias("n_in_core"), F.sum("n_overall").alias("n_overall")
         )
-        nodes, totals = materialize_with(
-            nodes.dropna(subset=["n_overall"]), weak=F.count_if(degree < min_degree)
-        )
+        # A loss may also reach a node that is gone already; it has no overall count.
+        alive = nodes.dropna(subset=["n_overall"])
+        nodes, totals = materialize_with(alive, weak=F.count_if(degree < min_degree))
         if totals["weak"] == 0:
             return nodes
-        losses = [partners_of_weak(nodes, left, right), partners_of_weak(nodes, right, left)]
-        changes = union_all([nodes.where(degree >= min_degree), *losses])
+        losses_from = partial(_losses, facts, nodes.where(degree < min_degree))
+        losses = map_concurrently(edges.sparkSession, losses_from, edges.columns)
+        changes = union_all([nodes.where(degree >= min_degree), *losses.values()])
+
+
+def _ends(edges: DataFrame, side: str) -> DataFrame:
+    return edges.select(F.lit(side).alias("side"), F.col(side).alias("member_id"))
+
+
+def _losses(edges: Facts, removed: DataFrame, side: str) -> DataFrame:
+    """A degree of minus one for every partner of one side's removed nodes."""
+    ids = measured(removed.where(F.col("side") == side).select(F.col("member_id").alias(side)))
+    partners = edges.join(Side(ids, [side], "left_semi")).drop(side)
+    return _ends(partners, *partners.columns).withColumn("n_in_core", F.lit(-1))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.frames import estimated_bytes, small_table
 from halfstar.session import shuffle_partitions
+from halfstar.storage.scratch import materialize
 
 # Keys beyond the most frequent MAX_HOT_KEYS each hold under 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
@@ -53,6 +54,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Write out a filtered table that looks too large to broadcast, to learn its real size."""
+    return table if fits_broadcast(table) else materialize(table)
+
+
 class Facts:
     """Rows that are joined to keyed tables, possibly many times.
 

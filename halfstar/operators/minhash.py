@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import Facts, Side, lookup
+from halfstar.operators.joins import Facts, Side, lookup, measured
 from halfstar.session import shuffle_partitions
 from halfstar.storage.scratch import materialize, materialize_with
 
@@ -32,24 +32,21 @@ def similar_sets(
 
     ``pairs`` holds distinct ``user_id, movie_id`` rows. Every reported figure is exact.
     """
-    sizes = (
-        pairs.groupBy("user_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    )
-    sizes, totals = materialize_with(sizes, users=F.count("*"))
+    sizes = pairs.groupBy("user_id").agg(F.count("*").alias("size"))
+    sizes, totals = materialize_with(sizes.where(F.col("size") >= min_size), users=F.count("*"))
     sets = Facts(materialize(_clustered(lookup(pairs, sizes, ["user_id"], "inner"))))
 
     banded = materialize(_band_buckets(sets.rows, *banding(totals["users"], threshold)))
-    shared = materialize(banded.groupBy("bucket").count().where("count > 1"))
-    members, totals = materialize_with(
-        lookup(banded, shared, ["bucket"], "inner"), most=F.max("count")
-    )
+    shared = banded.groupBy("bucket").count().where("count > 1")
+    shared, totals = materialize_with(shared, crowds=F.count_if(F.col("count") > crowded))
+    members = materialize(lookup(banded, shared, ["bucket"], "inner"))
+
     candidates = _sharing(members.where(F.col("count") <= crowded), "bucket", threshold)
-    if (totals["most"] or 0) > crowded:
+    if totals["crowds"]:
         in_crowds = members.where(F.col("count") > crowded).select("user_id").distinct()
-        crowd_sets = materialize(sets.join(Side(in_crowds, ["user_id"], "left_semi")))
-        candidates = candidates.union(
-            _sharing(_rarest_movies(crowd_sets, threshold), "movie_id", threshold)
-        )
+        their_sets = materialize(sets.join(Side(measured(in_crowds), ["user_id"], "left_semi")))
+        prefixes = _rarest_movies(their_sets, threshold)
+        candidates = candidates.union(_sharing(prefixes, "movie_id", threshold))
     return _verified(materialize(candidates.distinct()), sets, threshold)
 
 
@@ -60,11 +57,10 @@ def banding(n_users: int, threshold: float) -> tuple[int, int]:
 
 
 def _clustered(sets: DataFrame) -> DataFrame:
-    """Bring each set together, huge ones in pieces, so that signatures shrink before the shuffle."""
+    """Bring each set together, huge ones in pieces, so it is signed before the next shuffle."""
     piece = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("size") / MOVIES_PER_PIECE))
-    return sets.repartition(
-        shuffle_partitions(sets.sparkSession), "user_id", piece
-    ).sortWithinPartitions("user_id")
+    partitions = shuffle_partitions(sets.sparkSession)
+    return sets.repartition(partitions, "user_id", piece).sortWithinPartitions("user_id")
 
 
 def _band_buckets(sets: DataFrame, width: int, bands: int) -> DataFrame:

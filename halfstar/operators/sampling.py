@@ -15,22 +15,23 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from halfstar.functions.integers import ceil_div
 from halfstar.operators.frames import repeat_rows, small_table, spread
 from halfstar.operators.joins import Facts, Side
 from halfstar.operators.quantiles import Distribution
-from halfstar.session import concurrently
+from halfstar.session import map_concurrently
 from halfstar.storage.scratch import materialize
 
 MAX_BREAKS = 5
 ROWS_PER_BUCKET = 100_000
 # Four hexadecimal digits and four strata bound the collected bucket counts at 262,144.
-MAX_BUCKET_DIGITS = 4
+MIN_BUCKET_DIGITS, MAX_BUCKET_DIGITS = 2, 4
 # Only copies of one row can make a bucket this many times larger than planned.
 CROWDING = 4
 
@@ -63,6 +64,13 @@ class _Bucket(NamedTuple):
     rows_before: int
     stratum_size: int
 
+    def ends_holdout(self, share: Fraction) -> bool:
+        return 0 < math.ceil(share * self.stratum_size) - self.rows_before <= self.size
+
+    def is_crowded(self) -> bool:
+        planned = max(ROWS_PER_BUCKET, self.stratum_size / 16**MAX_BUCKET_DIGITS)
+        return self.size > CROWDING * planned
+
 
 def rank_in_strata(rows: DataFrame, draw: Draw) -> DataFrame:
     """Add ``stratum``, its ``stratum_size`` and ``draw_rank``, which counts from 1 within it."""
@@ -72,8 +80,7 @@ def rank_in_strata(rows: DataFrame, draw: Draw) -> DataFrame:
 
 def holdout_size(stratum_size: Column, share: Fraction) -> Column:
     """The ``share`` of a stratum, rounded up in exact integer arithmetic."""
-    scaled = stratum_size * share.numerator + (share.denominator - 1)
-    return F.call_function("div", scaled, F.lit(share.denominator))
+    return ceil_div(stratum_size * share.numerator, share.denominator)
 
 
 def draw_holdout(rows: DataFrame, draw: Draw, share: Fraction) -> DataFrame:
@@ -81,26 +88,17 @@ def draw_holdout(rows: DataFrame, draw: Draw, share: Fraction) -> DataFrame:
     if not 0 < share <= 1:
         raise ValueError("the held-out share must lie above 0 and at most at 1")
     bucketed = materialize(_with_buckets(rows, draw).drop("_ticket"))
-    boundaries = [
-        bucket
-        for bucket in _count_buckets(bucketed)
-        if bucket.rows_before
-        < math.ceil(share * bucket.stratum_size)
-        <= bucket.rows_before + bucket.size
-    ]
+    boundaries = [bucket for bucket in _count_buckets(bucketed) if bucket.ends_holdout(share)]
     boundary = F.lit(None)
     for bucket in boundaries:
         boundary = F.when(F.col("stratum") == bucket.stratum, bucket.number).otherwise(boundary)
 
     number = F.col("_bucket")
-    clear = bucketed.where(number != boundary).select(
-        *rows.columns, (number < boundary).alias("held_out")
-    )
+    clear = bucketed.where(number != boundary).withColumn("held_out", number < boundary)
+    close = bucketed.where(number == boundary).withColumn("_ticket", draw.ticket)
     drawn = F.col("draw_rank") <= holdout_size(F.col("stratum_size"), share)
-    close = _ranked(
-        bucketed.where(number == boundary).withColumn("_ticket", draw.ticket), draw, boundaries
-    )
-    return clear.unionByName(materialize(close.select(*rows.columns, drawn.alias("held_out"))))
+    close = _ranked(close, draw, boundaries).select(*rows.columns, drawn.alias("held_out"))
+    return clear.select(*close.columns).union(materialize(close))
 
 
 def assign_folds(rows: DataFrame, draw: Draw, folds: int) -> DataFrame:
@@ -123,33 +121,27 @@ def flag_cold(drawn: DataFrame, keys: Sequence[str]) -> DataFrame:
         flags = drawn.groupBy(key).agg(F.bool_and("held_out").alias(f"_cold_{key}"))
         return Side(materialize(flags.where(f"_cold_{key}")), [key], nullable=[key])
 
-    sides = concurrently(drawn.sparkSession, *[partial(only_held_out, key) for key in keys])
+    sides = map_concurrently(drawn.sparkSession, only_held_out, keys)
     cold = reduce(operator.or_, [F.col(f"_cold_{key}").isNotNull() for key in keys])
-    held_out = (
-        Facts(drawn.where("held_out")).join(*sides).select(*drawn.columns, cold.alias("cold"))
-    )
-    return drawn.where(~F.col("held_out")).withColumn("cold", F.lit(False)).unionByName(held_out)
+    held_out = Facts(drawn.where("held_out")).join(*sides.values())
+    kept = drawn.where(~F.col("held_out")).withColumn("cold", F.lit(False))
+    return kept.union(held_out.select(*drawn.columns, cold))
 
 
 def _with_buckets(rows: DataFrame, draw: Draw, rows_per_break: int | None = None) -> DataFrame:
     labels = Distribution.of(rows, draw.label, draw.label_bounds)
-    count = (
-        MAX_BREAKS
-        if rows_per_break is None
-        else min(max(labels.size // rows_per_break, 2), MAX_BREAKS)
-    )
+    count = MAX_BREAKS
+    if rows_per_break is not None:
+        count = min(max(labels.size // rows_per_break, 2), MAX_BREAKS)
     breaks = sorted(set(labels.quantiles([Fraction(i, count - 1) for i in range(count)])))
     stratum = sum(((F.col(draw.label) > edge).cast("int") for edge in breaks[1:]), F.lit(1))
 
-    digits = 2
+    digits = MIN_BUCKET_DIGITS
     while digits < MAX_BUCKET_DIGITS and labels.size > ROWS_PER_BUCKET * 16**digits:
         digits += 1
     bucket = F.conv(F.substring("_ticket", 1, digits), 16, 10).cast("int")
-    return (
-        spread(rows)
-        .withColumn("_ticket", draw.ticket)
-        .withColumns({"stratum": stratum, "_bucket": bucket})
-    )
+    ticketed = spread(rows).withColumn("_ticket", draw.ticket)
+    return ticketed.withColumns({"stratum": stratum, "_bucket": bucket})
 
 
 def _count_buckets(bucketed: DataFrame) -> list[_Bucket]:
@@ -163,14 +155,8 @@ def _count_buckets(bucketed: DataFrame) -> list[_Bucket]:
 
 def _ranked(bucketed: DataFrame, draw: Draw, buckets: Sequence[_Bucket]) -> DataFrame:
     order = Window.partitionBy("_bucket", "stratum").orderBy("_ticket", draw.label)
-    if any(_is_crowded(bucket) for bucket in buckets):
-        copies = F.col("_copies")
-        through = F.sum(copies).over(order.rowsBetween(Window.unboundedPreceding, 0))
-        distinct = bucketed.groupBy(*bucketed.columns).agg(F.count("*").alias("_copies"))
-        repeated = repeat_rows(distinct.withColumn("_ahead", through - copies), copies, "_copy")
-        placed = repeated.select(
-            *bucketed.columns, (F.col("_ahead") + F.col("_copy")).alias("_place")
-        )
+    if any(bucket.is_crowded() for bucket in buckets):
+        placed = _place_by_counting(bucketed, order)
     else:
         placed = bucketed.withColumn("_place", F.row_number().over(order))
     starts = small_table(
@@ -185,6 +171,10 @@ def _ranked(bucketed: DataFrame, draw: Draw, buckets: Sequence[_Bucket]) -> Data
     )
 
 
-def _is_crowded(bucket: _Bucket) -> bool:
-    planned = max(ROWS_PER_BUCKET, bucket.stratum_size / 16**MAX_BUCKET_DIGITS)
-    return bucket.size > CROWDING * planned
+def _place_by_counting(bucketed: DataFrame, order: WindowSpec) -> DataFrame:
+    """Like ``row_number``, but identical rows go through the window as one row with a count."""
+    copies = F.col("_copies")
+    through = F.sum(copies).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    distinct = bucketed.groupBy(*bucketed.columns).agg(F.count("*").alias("_copies"))
+    repeated = repeat_rows(distinct.withColumn("_ahead", through - copies), copies, "_copy")
+    return repeated.select(*bucketed.columns, (F.col("_ahead") + F.col("_copy")).alias("_place"))

@@ -14,7 +14,7 @@ from halfstar.operators.frames import small_table, union_all
 from halfstar.plans import selection
 from halfstar.plans.ingest import ARCHIVE_TABLES, ingest_archives
 from halfstar.plans.profile import REPORT_TABLES, Profile
-from halfstar.plans.splits import DEFAULT_SEED, set_aside_test, set_aside_validation, subset
+from halfstar.plans.splits import DEFAULT_SEED, folded, set_aside_test, set_aside_validation, subset
 from halfstar.session import concurrently
 from halfstar.storage.scratch import output_folder, tidies_up
 from halfstar.storage.tables import (
@@ -110,10 +110,7 @@ class AnalysisRun:
         write_table(scores, f"{self.out_dir}/plain_scores")
 
     def _tune(self) -> None:
-        write_table(
-            selection.shrinkage_curve(self._read("train"), self.seed),
-            f"{self.out_dir}/tuning_curve",
-        )
+        selection.store_curve(folded(self._read("train"), seed=self.seed), self.out_dir)
 
     def _refit(self) -> None:
         selection.refit_best(self._read("train"), self._read("tuning_curve"), self.out_dir)

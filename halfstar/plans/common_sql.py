@@ -57,7 +57,8 @@ def ranked(name: str, source: str, salt: str) -> str:
         FROM {source}),
     {name} AS MATERIALIZED (
         SELECT *, row_number() OVER (PARTITION BY stratum ORDER BY
-                md5(concat('1|{salt}|', user_id, '|', movie_id, '|', rated_at)), rating) AS draw_rank,
+                md5(concat('1|{salt}|', user_id, '|', movie_id, '|', rated_at)), rating)
+                    AS draw_rank,
             draw_rank <= (count(*) OVER (PARTITION BY stratum) + 9) // 10 AS held_out
         FROM (SELECT s.*, greatest(1, len([b FOR b IN breaks IF b < rating]))::INT AS stratum
               FROM {source} s, {name}_breaks))"""
@@ -79,11 +80,13 @@ def holdouts(source: str) -> str:
             held_out AND NOT ({warm("outer_draw")}) AS returned
         FROM outer_draw),
     working AS (SELECT * EXCLUDE (subset, returned) FROM outer_split WHERE subset = 'working'),
-    validation AS (SELECT * EXCLUDE (subset, returned) FROM outer_split WHERE subset = 'validation'),
+    validation AS (
+        SELECT * EXCLUDE (subset, returned) FROM outer_split WHERE subset = 'validation'),
     {ranked("inner_draw", "working", "inner")},
     inner_split AS MATERIALIZED (
         SELECT * EXCLUDE (stratum, draw_rank, held_out),
-            CASE WHEN NOT held_out THEN 'train' WHEN {warm("inner_draw")} THEN 'test' ELSE 'dropped' END AS subset
+            CASE WHEN NOT held_out THEN 'train' WHEN {warm("inner_draw")} THEN 'test'
+                ELSE 'dropped' END AS subset
         FROM inner_draw),
     train AS (SELECT * EXCLUDE (subset) FROM inner_split WHERE subset = 'train'),
     test AS (SELECT * EXCLUDE (subset) FROM inner_split WHERE subset = 'test')"""
@@ -92,20 +95,24 @@ def holdouts(source: str) -> str:
 def fit(
     model: str, source: str, lam: str, order: Sequence[str] = STANDARD_ORDER, trial: str = "0"
 ) -> str:
-    """Effect tables ``<model>_b<i>`` and residuals ``<model>_r<i>``, fitted per value of ``trial``."""
+    """Effect tables ``<model>_b<i>`` and residuals ``<model>_r<i>``, one fit per ``trial``."""
     parts = [
         f"{model}_rows AS (SELECT {trial} AS t, {lam} AS penalty, * FROM {source})",
-        f"{model}_b0 AS MATERIALIZED (SELECT t, count(*) AS n, avg(rating) AS b FROM {model}_rows GROUP BY t)",
-        f"{model}_r0 AS (SELECT r.*, rating - b AS residual FROM {model}_rows r JOIN {model}_b0 USING (t))",
+        f"""{model}_b0 AS MATERIALIZED (
+            SELECT t, count(*) AS n, avg(rating) AS b FROM {model}_rows GROUP BY t)""",
+        f"""{model}_r0 AS (
+            SELECT r.*, rating - b AS residual FROM {model}_rows r JOIN {model}_b0 USING (t))""",
     ]
     for i, key in enumerate(order, 1):
         parts += [
             f"""{model}_b{i} AS MATERIALIZED (
-                SELECT t, {key} AS v, count(*) AS n, sum(residual) / (count(*) + any_value(penalty)) AS b
+                SELECT t, {key} AS v, count(*) AS n,
+                    sum(residual) / (count(*) + any_value(penalty)) AS b
                 FROM {model}_r{i - 1} GROUP BY t, v)""",
             f"""{model}_r{i} AS (
                 SELECT r.* REPLACE (residual - b AS residual)
-                FROM {model}_r{i - 1} r JOIN {model}_b{i} e ON r.t = e.t AND r.{key} IS NOT DISTINCT FROM e.v)""",
+                FROM {model}_r{i - 1} r JOIN {model}_b{i} e
+                    ON r.t = e.t AND r.{key} IS NOT DISTINCT FROM e.v)""",
         ]
     return ",\n".join(parts)
 
@@ -113,7 +120,7 @@ def fit(
 def score(
     name: str, model: str, source: str, order: Sequence[str] = STANDARD_ORDER, trial: str = "0"
 ) -> str:
-    """``source`` with effects ``b<i>``, supports ``n<i>``, stages ``p<i>`` and the ``prediction``."""
+    """``source`` with effects ``b<i>``, supports ``n<i>``, stages ``p<i>`` and ``prediction``."""
     stages = [
         f"e{i}.b AS b{i}, e{i}.n AS n{i}, {' + '.join(f'e{j}.b' for j in range(i + 1))} AS p{i}"
         for i in range(len(order) + 1)

@@ -30,7 +30,7 @@ HALF_STAR = 0.5
 
 
 def prepare_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each valid rating with its genres, release year and rating year; quarantine the rest."""
+    """Store each valid rating with its genres and both years, and quarantine the rest."""
     ratings, movies = read_dataset(spark, data_dir, "ratings"), read_dataset(
         spark, data_dir, "movies"
     )

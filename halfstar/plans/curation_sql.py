@@ -6,7 +6,8 @@ from halfstar.plans.ingest_sql import ACCEPTED_MOVIE_LINES
 PREPARE_RATINGS = query(PREPARED, "SELECT * EXCLUDE (rated_at) FROM prepared")
 
 RATING_QUALITY_AUDIT = query(
-    """pairs AS (SELECT user_id, movie_id FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL),
+    """pairs AS (
+        SELECT user_id, movie_id FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL),
     findings (finding, n_rows) AS (
         SELECT 'all_rows', count(*) FROM ratings
         UNION ALL SELECT 'null_user', count(*) FROM ratings WHERE user_id IS NULL
@@ -17,9 +18,12 @@ RATING_QUALITY_AUDIT = query(
             WHERE isnan(rating) OR rating < 0.5 OR rating > 5
         UNION ALL SELECT 'off_step', count(*) FROM ratings
             WHERE rating BETWEEN 0.5 AND 5 AND rating * 2 <> floor(rating * 2)
-        UNION ALL SELECT 'unlisted_movie', count(movie_id) FROM ratings ANTI JOIN movies USING (movie_id)
-        UNION ALL SELECT 'extra_copy', count(*) FROM (FROM ratings EXCEPT ALL SELECT DISTINCT * FROM ratings)
-        UNION ALL SELECT 'extra_for_pair', count(*) FROM (FROM pairs EXCEPT ALL SELECT DISTINCT * FROM pairs))""",
+        UNION ALL SELECT 'unlisted_movie', count(movie_id) FROM ratings
+            ANTI JOIN movies USING (movie_id)
+        UNION ALL SELECT 'extra_copy', count(*)
+            FROM (FROM ratings EXCEPT ALL SELECT DISTINCT * FROM ratings)
+        UNION ALL SELECT 'extra_for_pair', count(*)
+            FROM (FROM pairs EXCEPT ALL SELECT DISTINCT * FROM pairs))""",
     "SELECT *, n_rows / (SELECT nullif(count(*), 0) FROM ratings) AS share FROM findings",
 )
 
@@ -62,7 +66,8 @@ UPSERT_MOVIE_CATALOG = query(
 RESTATE_PREPARED_RATINGS = query(
     PREPARED,
     _MERGED_CATALOG,
-    f"""SELECT user_id, movie_id, rating, rating_year, p.genres AS old_genres, m.genres AS new_genres,
+    f"""SELECT user_id, movie_id, rating, rating_year,
+        p.genres AS old_genres, m.genres AS new_genres,
         release_year AS old_release_year, {RELEASE_YEAR} AS new_release_year
     FROM prepared p LEFT JOIN merged m USING (movie_id)
     WHERE old_genres IS DISTINCT FROM new_genres

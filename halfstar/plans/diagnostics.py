@@ -1,50 +1,25 @@
-"""Where and how the additive model errs."""
+"""Where and how the additive model errs on new ratings."""
 
 from __future__ import annotations
 
-import math
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import best_first, mae, rmse
 from halfstar.functions.ratings import clip_to_scale
-from halfstar.models.effects import DEFAULT_LAMBDA, MEAN, fit_model, fit_models
+from halfstar.models.effects import DEFAULT_LAMBDA, fit_models
 from halfstar.operators.frames import union_all
 from halfstar.operators.joins import Facts
 from halfstar.operators.merge import latest
 from halfstar.operators.ordering import top_k
 from halfstar.operators.quantiles import with_median
 from halfstar.plans.modelling import model_and_messages, scored_messages
-from halfstar.session import concurrently, shuffle_partitions
+from halfstar.session import concurrently
 from halfstar.sources.ratings import FEATURE_COLUMNS, PAIR, prepared_history, prepared_messages
 from halfstar.storage.scratch import materialize
 
 LIST_LENGTH = 10
 LIKED_STARS = 4
-RESAMPLES = 400
-# P(X <= k) for a Poisson variable with mean 1; larger values are rarer than one in a billion.
-POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(k) for k in range(12)))
-
-
-def variance_explained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of the variation in the ratings each successive unregularized effect removes."""
-    rows = prepared_history(spark, data_dir)
-    model = fit_model(rows, lam=0)
-    squares = [F.sum(F.pow(F.col("rating") - prediction, 2)) for prediction in model.stages()]
-    totals = model.attach(rows).agg(
-        F.array(*squares).alias("squares"), (F.min("rating") < F.max("rating")).alias("varies")
-    )
-    share = F.when(F.col("varies"), 1 - F.col("residual_ss") / F.col("squares")[0])
-    stages = totals.dropna().select("*", F.posexplode("squares").alias("stage", "residual_ss"))
-
-    names = F.lit([MEAN, *[factor.name for factor in model.effects]])
-    values = model.as_table().groupBy("factor").agg(F.count("*").alias("n_values"))
-    named = stages.withColumn("factor", names[F.col("stage")]).join(values, "factor")
-    return named.select(
-        "stage", "factor", "n_values", "residual_ss", share.alias("explained_share")
-    )
 
 
 def fallback_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +72,8 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
         _power_of_ten(F.col(f"{side}_support")).alias(f"{side}_band") for side in ("user", "movie")
     ]
     attached = Facts(feed).join(*plain.sides("plain_"), *shrunk.sides())
-    return attached.groupBy(*bands).agg(
-        F.count("*").alias("n_scored"), *[rmse(e).alias(name) for name, e in errors.items()]
-    )
+    scores = [rmse(error).alias(name) for name, error in errors.items()]
+    return attached.groupBy(*bands).agg(F.count("*").alias("n_scored"), *scores)
 
 
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,17 +83,14 @@ def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = scored.groupBy(stars, "rating").agg(
         F.count("*").alias("n"), F.sum("prediction").alias("predicted")
     )
+    counts = with_median(counts, ["predicted_stars"], "rating", "n", "median")
     n, close = F.col("n"), F.abs(F.col("rating") - F.col("predicted_stars")) <= 0.5
-    return (
-        with_median(counts, ["predicted_stars"], "rating", "n", "median")
-        .groupBy("predicted_stars")
-        .agg(
-            F.sum(n).alias("n_scored"),
-            (F.sum("predicted") / F.sum(n)).alias("mean_prediction"),
-            (F.sum(n * F.col("rating")) / F.sum(n)).alias("mean_rating"),
-            F.max("median").alias("median_rating"),
-            (F.sum(n * close.cast("int")) / F.sum(n)).alias("close_share"),
-        )
+    return counts.groupBy("predicted_stars").agg(
+        F.sum(n).alias("n_scored"),
+        (F.sum("predicted") / F.sum(n)).alias("mean_prediction"),
+        (F.sum(n * F.col("rating")) / F.sum(n)).alias("mean_rating"),
+        F.max("median").alias("median_rating"),
+        (F.sum(n * close.cast("int")) / F.sum(n)).alias("close_share"),
     )
 
 
@@ -130,13 +101,10 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     gain = F.col("rating") / F.log2(F.col("place") + 1)
     predicted = top_k(movies, ["user_id"], [best_first("prediction"), "movie_id"], LIST_LENGTH)
     ideal = top_k(movies, ["user_id"], [F.desc("rating")], LIST_LENGTH)
+    liked = (F.col("rating") >= LIKED_STARS).cast("int")
     parts = [
         movies.select(*PAIR),
-        predicted.select(
-            "user_id",
-            gain.alias("gain"),
-            (F.col("rating") >= LIKED_STARS).cast("int").alias("liked"),
-        ),
+        predicted.select("user_id", gain.alias("gain"), liked.alias("liked")),
         ideal.select("user_id", gain.alias("ideal_gain")),
     ]
     users = union_all(parts).groupBy("user_id").agg(
@@ -147,41 +115,6 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.where("n_movies >= 2")
 
 
-def rmse_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a 95% interval around the error on new ratings by resampling users with replacement.
-
-    This is the Poisson bootstrap: how often a user is drawn into a resample comes from a hash of
-    the two, so no user list is needed and every run draws alike. Resample 0 takes each user once.
-    """
-    users = scored_messages(spark, data_dir).groupBy("user_id").agg(
-        F.count("*").alias("n"), F.sum(F.pow("error", 2)).alias("squares")
-    )
-    # Spark would merge these few narrow rows into one task, not knowing that they will multiply.
-    users = users.repartition(shuffle_partitions(spark), "user_id")
-    original = F.col("resample") == 0
-    drawn = users.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(RESAMPLES))))
-    drawn = drawn.withColumn("chance", F.xxhash64("user_id", "resample") / 2.0**64 + 0.5)
-    times = F.when(original, 1).otherwise(
-        sum((F.col("chance") > p).cast("int") for p in POISSON_CDF)
-    )
-    resamples = (
-        drawn.withColumn("times", times)
-        .groupBy("resample")
-        .agg(
-            F.expr("sum(times * n) AS n"),
-            F.expr("sqrt(try_divide(sum(times * squares), sum(times * n))) AS rmse"),
-        )
-    )
-    resampled = F.when(~original, F.col("rmse"))
-    interval = resamples.agg(
-        F.max(F.when(original, F.col("n"))).alias("n_scored"),
-        F.max(F.when(original, F.col("rmse"))).alias("rmse"),
-        F.percentile(resampled, 0.025).alias("rmse_low"),
-        F.percentile(resampled, 0.975).alias("rmse_high"),
-    )
-    return interval.where("n_scored > 0")
-
-
 def _power_of_ten(count: Column) -> Column:
     """The greatest power of ten not above a count, from its digits; 0 for none."""
     return F.coalesce(F.pow(10, F.length(count.cast("string")) - 1).cast("long"), F.lit(0))

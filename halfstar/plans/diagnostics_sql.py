@@ -1,36 +1,14 @@
 """The model diagnostics in DuckDB SQL."""
 
-from halfstar.plans.common_sql import (
-    FACTOR_COLUMNS,
-    PREPARED,
-    SCORED,
-    fit,
-    query,
-    rmse,
-    score,
-    union_all,
-)
-
-_STAGES = [
-    f"""SELECT {i} AS stage, '{name}' AS factor, (SELECT count(*) FROM m_b{i}) AS n_values,
-        sum(residual ** 2) AS residual_ss FROM m_r{i} HAVING count(*) > 0"""
-    for i, name in enumerate(["mean", *FACTOR_COLUMNS])
-]
-
-VARIANCE_EXPLAINED = query(
-    PREPARED,
-    fit("m", "prepared", "0"),
-    f"stages AS ({union_all(_STAGES)})",
-    """SELECT *, if((SELECT min(rating) < max(rating) FROM history),
-        1 - residual_ss / (SELECT residual_ss FROM stages WHERE stage = 0), NULL) AS explained_share
-    FROM stages""",
-)
+from halfstar.plans.common_sql import SCORED, fit, query, rmse, score
 
 FALLBACK_POLICY_COMPARISON = query(
     SCORED,
-    """rules AS (FROM (VALUES ('mean'), ('partial')) p(policy), (VALUES (false), (true)) c(clipped)),
+    """rules AS (
+        FROM (VALUES ('mean'), ('partial')) p(policy), (VALUES (false), (true)) c(clipped)),
     errors AS (
-        SELECT policy, clipped, if(policy = 'mean', prediction, list_sum([b0, b1, b2, b3, b4, b5])) AS p,
+        SELECT policy, clipped,
+            if(policy = 'mean', prediction, list_sum([b0, b1, b2, b3, b4, b5])) AS p,
             rating - if(clipped AND p IS NOT NULL, least(5, greatest(0.5, p)), p) AS e, message_id
         FROM rules, scored)""",
     """SELECT policy, clipped, count(message_id) AS n_scored, sqrt(avg(e * e)) AS rmse,
@@ -74,7 +52,8 @@ RANKING_QUALITY = query(
         FROM scored QUALIFY message_id = max(message_id) OVER (PARTITION BY user_id, movie_id)),
     placed AS (
         SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY rating DESC) AS ideal,
-            row_number() OVER (PARTITION BY user_id ORDER BY round(prediction, 9) DESC, movie_id) AS place
+            row_number() OVER (PARTITION BY user_id
+                ORDER BY round(prediction, 9) DESC, movie_id) AS place
         FROM kept)""",
     """SELECT user_id, count(*) AS n_movies,
         sum(rating / log2(place + 1)) FILTER (place <= 10)

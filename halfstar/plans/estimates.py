@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.models.effects import fit_model
 from halfstar.sources.datasets import read_dataset
 from halfstar.sources.ratings import PAIR, history, prepared_history, with_features
-from halfstar.storage.scratch import output_folder
+from halfstar.storage.scratch import materialize_with, output_folder
 from halfstar.storage.tables import write_table
 
 # HyperLogLog sizes as powers of two; the standard errors are 0.6% and 1.2%.
@@ -95,15 +95,9 @@ def approx_popular_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ratings = history(spark, data_dir)
     candidates = ratings.freqItems(["movie_id"], POPULAR_SHARE / 2).first()[0]
-    is_candidate = F.expr(
-        f"movie_id IN ({', '.join(f'{movie}L' for movie in candidates) or 'NULL'})"
-    )
-    counts = ratings.groupBy(F.when(is_candidate, F.col("movie_id")).alias("movie_id")).agg(
-        F.count("*").alias("est_ratings")
-    )
-    summary = counts.agg(
-        F.collect_list(F.struct(*counts.columns)).alias("counts"),
-        F.sum("est_ratings").alias("n_total"),
-    )
-    popular = F.col("est_ratings") / F.col("n_total") >= POPULAR_SHARE
-    return summary.select(F.inline("counts"), "n_total").dropna(subset=["movie_id"]).where(popular)
+    is_candidate = F.expr(f"movie_id IN ({', '.join(map(str, candidates)) or 'NULL'})")
+    by_candidate = ratings.groupBy(F.when(is_candidate, F.col("movie_id")).alias("movie_id"))
+    counts = by_candidate.agg(F.count("*").alias("est_ratings"))
+    counts, overall = materialize_with(counts, n=F.sum("est_ratings"))
+    counts = counts.dropna().withColumn("n_total", F.lit(overall["n"]).cast("long"))
+    return counts.where(F.col("est_ratings") / F.col("n_total") >= POPULAR_SHARE)

@@ -8,6 +8,7 @@ from halfstar.plans.common_sql import (
     STANDARD_ORDER,
     fit,
     query,
+    ranked,
     rmse,
     score,
     union_all,
@@ -59,3 +60,16 @@ YEARLY_BACKTEST = query(
         {rmse("rating - p0")} AS baseline_rmse
     FROM scored WHERE n0 IS NOT NULL GROUP BY ALL""",
 )
+
+LEARNING_CURVE = query(
+    PREPARED,
+    PREPARED_MESSAGES,
+    ranked("dealt", "prepared", "fold"),
+    "sizes AS (SELECT range::INT AS folds_used FROM range(1, 6))",
+    fit("m", "dealt JOIN sizes ON (draw_rank - 1) % 5 < folds_used", "5", trial="folds_used"),
+    score("scored", "m", "feed, sizes", trial="folds_used"),
+    f"""SELECT folds_used, coalesce(n0, 0) AS n_fit, count(*) AS n_scored,
+        count(*) FILTER (fell_back) AS n_fallback, {rmse()} AS rmse,
+        {rmse("rating - p0")} AS baseline_rmse
+    FROM scored GROUP BY ALL""",
+)

@@ -11,7 +11,8 @@ CHECKED_RATING_LINES = r"""checked_lines AS (
         WHEN NOT regexp_full_match(f[3], '[0-9]+(\.[0-9]+)?') THEN 'rating_format'
         WHEN try_cast(f[3] AS DOUBLE) NOT BETWEEN 0.5 AND 5 THEN 'rating_range'
         WHEN NOT regexp_full_match(f[4], '[0-9]{0,11}') THEN 'rated_at' END AS reason
-    FROM (SELECT *, [trim(x, ' ') FOR x IN string_split(replace(raw_line, '::', chr(9)), chr(9))] AS f
+    FROM (SELECT *, [trim(x, ' ')
+        FOR x IN string_split(replace(raw_line, '::', chr(9)), chr(9))] AS f
           FROM rating_lines))"""
 
 ACCEPTED_MOVIE_LINES = """accepted_movies AS (

@@ -66,11 +66,9 @@ def score_new_ratings(
     """Save the regularized model and store the saved copy's predictions for the new ratings."""
     folder = output_folder(spark, out_dir)
     model, feed = model_and_messages(spark, data_dir, lam)
-    predictions = model.save(f"{folder}/model").predict(feed)
-    return write_table(
-        predictions.select("message_id", *PAIR, "rating", "prediction", "fell_back"),
-        f"{folder}/predictions",
-    )
+    predicted = model.save(f"{folder}/model").predict(feed)
+    predictions = predicted.select("message_id", *PAIR, "rating", "prediction", "fell_back")
+    return write_table(predictions, f"{folder}/predictions")
 
 
 def refit_with_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -109,16 +107,11 @@ def joint_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Fit movie and user effects jointly until they settle; ``joint_fit`` records how that went."""
     fit = fit_jointly(history(spark, data_dir), DEFAULT_LAMBDA, JOINT_TOLERANCE)
     outcome = (fit.iterations, fit.settled, fit.error_bound)
-    log.log(
-        logging.INFO if fit.settled else logging.WARNING,
-        "joint fit: %d iterations, settled: %s, error at most %g",
-        *outcome,
-    )
+    level = logging.INFO if fit.settled else logging.WARNING
+    log.log(level, "joint fit: %d iterations, settled: %s, error at most %g", *outcome)
     report = small_table(spark, [outcome], "iterations INT, settled BOOLEAN, error_bound DOUBLE")
     write_table(report, f"{output_folder(spark, out_dir)}/joint_fit")
     return union_all(
-        table.select(
-            F.lit(side).alias("side"), F.col(f"{side}_id").alias("member_id"), "n_ratings", "effect"
-        )
+        table.selectExpr(f"'{side}' AS side", f"{side}_id AS member_id", "n_ratings", "effect")
         for side, table in (("movie", fit.movies), ("user", fit.users))
     )

@@ -13,9 +13,8 @@ from halfstar.plans.common_sql import (
 
 
 def _effects(model: str) -> str:
-    mean = (
-        f"SELECT 'mean' AS factor, NULL::VARCHAR AS factor_value, n AS n_ratings, b AS effect FROM {model}_b0"
-    )
+    mean = f"""SELECT 'mean' AS factor, NULL::VARCHAR AS factor_value, n AS n_ratings, b AS effect
+        FROM {model}_b0"""
     factors = [
         f"SELECT '{name}', v::VARCHAR, n, b FROM {model}_b{i}"
         for i, name in enumerate(FACTOR_COLUMNS, 1)

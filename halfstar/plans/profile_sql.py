@@ -19,7 +19,8 @@ def _bins(source: str, *charts: str) -> str:
     ]
     return f"""points AS (FROM ({union_all(points)}) WHERE x IS NOT NULL),
     axes AS (
-        SELECT chart, if(max(x) = min(x), 0.1, (max(x) - min(x)) / if(chart = 'rating', 9, 49)) AS w,
+        SELECT chart,
+            if(max(x) = min(x), 0.1, (max(x) - min(x)) / if(chart = 'rating', 9, 49)) AS w,
             w / 2 + floor((min(x) - w / 2) / w) * w AS origin
         FROM points GROUP BY chart),
     filled AS (

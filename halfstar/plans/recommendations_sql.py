@@ -9,7 +9,8 @@ TOP_MOVIES_PER_GENRE = query(
             mu + sum(rating - mu) / (count(*) + 5) AS score
         FROM history, (SELECT avg(rating) AS mu FROM history) GROUP BY movie_id, mu)""",
     """SELECT genres,
-        row_number() OVER (PARTITION BY genres ORDER BY round(score, 9) DESC, movie_id)::INT AS place,
+        row_number() OVER (PARTITION BY genres
+            ORDER BY round(score, 9) DESC, movie_id)::INT AS place,
         movie_id, title, n_ratings, mean_rating, score
     FROM scores JOIN movies USING (movie_id) WHERE genres IS NOT NULL QUALIFY place <= 10""",
 )

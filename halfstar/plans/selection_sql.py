@@ -10,14 +10,16 @@ def _cross_validation(source: str, fitted: str = "fold = own_fold") -> str:
     trials AS (
         SELECT step * 10 + fold AS trial, step / 4 AS lam, fold::INT AS fold
         FROM range(41) a(step), range(1, 6) b(fold)),
-    trial_rows AS NOT MATERIALIZED (SELECT *, (draw_rank - 1) % 5 + 1 AS own_fold FROM dealt, trials),
+    trial_rows AS NOT MATERIALIZED (
+        SELECT *, (draw_rank - 1) % 5 + 1 AS own_fold FROM dealt, trials),
     {fit("cv", f"(FROM trial_rows WHERE {fitted})", "lam", trial="trial")},
     {score("cv_scored", "cv", f"(FROM trial_rows WHERE NOT ({fitted}))", trial="trial")},
     fold_scores AS (
         SELECT lam, fold, coalesce(n, 0) AS n_fit, coalesce(scored, 0) AS n_scored,
             coalesce(fallback, 0) AS n_fallback, rmse
         FROM trials LEFT JOIN cv_b0 ON t = trial LEFT JOIN (
-            SELECT trial, count(*) AS scored, count(*) FILTER (fell_back) AS fallback, {rmse()} AS rmse
+            SELECT trial, count(*) AS scored, count(*) FILTER (fell_back) AS fallback,
+                {rmse()} AS rmse
             FROM cv_scored GROUP BY trial) USING (trial)),
     curve AS MATERIALIZED (
         SELECT lam, if(count(rmse) = 5, avg(rmse ORDER BY fold), NULL) AS mean_rmse,

@@ -11,6 +11,7 @@ from halfstar.operators.joins import Facts, Side, lookup
 from halfstar.operators.merge import latest
 from halfstar.operators.minhash import similar_sets
 from halfstar.operators.ordering import top_k
+from halfstar.operators.totals import pooled_mean, totals_by
 from halfstar.session import concurrently
 from halfstar.sources.ratings import PAIR, history, messages
 from halfstar.storage.scratch import materialize, materialize_with, tidies_up
@@ -50,33 +51,29 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict new ratings from how far the same user rated similar movies above their means."""
     current = current_ratings(history(spark, data_dir))
-    per_movie = current.groupBy("movie_id").agg(
-        F.count("*").alias("n"), F.sum("rating").alias("stars")
-    )
-    partners, feed, (per_movie, totals) = concurrently(
+    partners, feed, (per_movie, overall) = concurrently(
         spark,
         lambda: materialize(movie_partners(current).select("movie_id", "similar_id", "similarity")),
-        lambda: materialize(messages(spark, data_dir)),
-        lambda: materialize_with(per_movie, mean=F.sum("stars") / F.sum("n")),
+        lambda: messages(spark, data_dir),
+        lambda: materialize_with(totals_by(current, "movie_id"), mean=pooled_mean()),
     )
     means = per_movie.selectExpr("movie_id", "stars / n AS movie_mean")
 
-    deviations = lookup(current, means, ["movie_id"]).selectExpr(
-        "user_id", "movie_id AS similar_id", "rating - movie_mean AS deviation"
+    # Going from a message to its movie's few partners bounds the work, whatever its user rated.
+    partners = lookup(partners, means.toDF("similar_id", "similar_mean"), ["similar_id"])
+    asked = lookup(feed.select(*PAIR).distinct(), materialize(partners), ["movie_id"], "inner")
+    rated = asked.join(
+        current.withColumnRenamed("movie_id", "similar_id"), ["user_id", "similar_id"]
     )
-    asked = lookup(feed.select(*PAIR).distinct(), partners, ["movie_id"], "inner")
-    evidence = (
-        asked.join(deviations, ["user_id", "similar_id"])
-        .groupBy(*PAIR)
-        .agg(
-            F.count("*").alias("n_neighbors"),
-            F.expr("sum(similarity * deviation) / sum(similarity) AS shift"),
-        )
+    evidence = rated.groupBy(*PAIR).agg(
+        F.count("*").cast("int").alias("n_neighbors"),
+        F.expr("sum(similarity * (rating - similar_mean)) / sum(similarity) AS shift"),
     )
+
     informed = Facts(feed).join(Side(means, ["movie_id"]), Side(materialize(evidence), PAIR))
-    prediction = F.coalesce("movie_mean", F.lit(totals["mean"])) + F.col("shift")
+    prediction = F.coalesce("movie_mean", F.lit(overall["mean"])) + F.col("shift")
     return informed.fillna(0, ["n_neighbors", "shift"]).select(
-        "message_id", "rating", F.col("n_neighbors").cast("int"), prediction.alias("prediction")
+        "message_id", "rating", "n_neighbors", prediction.alias("prediction")
     )
 
 

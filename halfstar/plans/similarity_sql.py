@@ -25,7 +25,8 @@ NEIGHBOR_PREDICTIONS = query(
     MESSAGES,
     """means AS (SELECT movie_id, avg(rating) AS mean FROM kept GROUP BY 1),
     neighbors AS (
-        SELECT message_id, count(*) AS n, sum(similarity * (k.rating - mean)) / sum(similarity) AS shift
+        SELECT message_id, count(*) AS n,
+            sum(similarity * (k.rating - mean)) / sum(similarity) AS shift
         FROM messages m JOIN partners p USING (movie_id)
         JOIN kept k ON k.user_id = m.user_id AND k.movie_id = similar_id
         JOIN means ON means.movie_id = similar_id GROUP BY 1)""",

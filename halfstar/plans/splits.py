@@ -6,7 +6,9 @@ the test set, and what is left is the train set.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +25,24 @@ from halfstar.operators.sampling import (
     holdout_size,
     rank_in_strata,
 )
-from halfstar.session import concurrently
+from halfstar.session import map_concurrently
 from halfstar.sources.datasets import read_dataset
-from halfstar.sources.ratings import PAIR, RATING_COLUMNS, history, messages, with_features
+from halfstar.sources.ratings import (
+    FEATURE_COLUMNS,
+    PAIR,
+    PREPARED_COLUMNS,
+    RATING_COLUMNS,
+    history,
+    messages,
+    prepare,
+    with_features,
+)
 from halfstar.storage.scratch import materialize, output_folder, tidies_up
 from halfstar.storage.tables import write_tables
 
 DEFAULT_SEED = 1
 HOLDOUT_SHARE = Fraction(1, 10)
+FAMILIARITY = {"user_seen": ("user_id",), "movie_seen": ("movie_id",), "pair_seen": PAIR}
 
 
 def rating_draw(salt: str, seed: int = DEFAULT_SEED) -> Draw:
@@ -61,9 +73,52 @@ def subset(split: DataFrame, name: str) -> DataFrame:
     return split.where(F.col("subset") == name).drop("subset", "returned")
 
 
-def with_folds(ratings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``stratum`` and ``fold`` for cross-validation."""
-    return assign_folds(ratings, rating_draw("fold", seed), FOLDS)
+def folded(
+    ratings: DataFrame, movies: DataFrame | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Write out the ratings with ``fold`` and features: their own, or those from ``movies``."""
+    rows = assign_folds(ratings, rating_draw("fold", seed), FOLDS)
+    if movies is not None:
+        rows = with_features(rows, movies)
+    return materialize(rows.select(*PREPARED_COLUMNS, "fold"))
+
+
+def folded_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole history, ready for cross-validation."""
+    return folded(history(spark, data_dir), read_dataset(spark, data_dir, "movies"))
+
+
+class Holdouts:
+    """The history, divided for model selection.
+
+    The draws move only the four rating columns. A part gets its features when it is first used.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._movies = read_dataset(spark, data_dir, "movies")
+        self._outer = set_aside_validation(history(spark, data_dir))
+        self._inner = set_aside_test(subset(self._outer, "working"))
+        self.train_ratings = subset(self._inner, "train")
+
+    @cached_property
+    def train(self) -> DataFrame:
+        """The rows on which models are fitted."""
+        return prepare(self.train_ratings, self._movies)
+
+    @cached_property
+    def folded_train(self) -> DataFrame:
+        """The same rows with a ``fold`` that is drawn from them alone."""
+        return folded(self.train_ratings, self._movies)
+
+    @cached_property
+    def test(self) -> DataFrame:
+        """The rows on which models are compared."""
+        return prepare(subset(self._inner, "test"), self._movies)
+
+    @cached_property
+    def validation(self) -> DataFrame:
+        """The rows that only the final model may see."""
+        return prepare(subset(self._outer, "validation"), self._movies)
 
 
 def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,55 +130,46 @@ def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the ratings into five repeatable folds, balanced within each quantile stratum."""
-    return with_folds(history(spark, data_dir))
+    return assign_folds(history(spark, data_dir), rating_draw("fold"), FOLDS)
 
 
 @tidies_up
 def validation_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set a stratified tenth aside and store the tables ``working`` and ``validation``."""
     split = set_aside_validation(history(spark, data_dir))
-    return _store_subsets(
-        split, read_dataset(spark, data_dir, "movies"), out_dir, "working", "validation"
-    )
+    stored = _store_subsets(split, ["working", "validation"], data_dir, out_dir)
+    return stored.select(*RATING_COLUMNS, *FEATURE_COLUMNS, "subset", "returned")
 
 
 @tidies_up
 def train_test_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the working set and store the tables ``train``, ``test`` and ``dropped``."""
     split = set_aside_test(subset(set_aside_validation(history(spark, data_dir)), "working"))
-    return _store_subsets(
-        split, read_dataset(spark, data_dir, "movies"), out_dir, "train", "test", "dropped"
-    )
+    stored = _store_subsets(split, ["train", "test", "dropped"], data_dir, out_dir)
+    return stored.select(*RATING_COLUMNS, *FEATURE_COLUMNS, "subset")
 
 
 @tidies_up
 def split_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each subset's size and mean, and how far it shares users, movies and pairs with train."""
+    """Check each subset's size and mean, and what it shares with train: users, movies, pairs."""
     outer = set_aside_validation(history(spark, data_dir))
-    rows = union_all(
-        [outer.where("subset = 'validation'"), set_aside_test(subset(outer, "working"))]
-    )
-    pairs = materialize(
-        rows.groupBy("subset", *PAIR).agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
-    )
-    in_train = F.col("subset") == "train"
-
-    train = pairs.where(in_train).withColumns({"warm": F.lit(True), "pair_seen": F.lit(True)})
-    others = with_familiarity(pairs.where(~in_train), pairs.where(in_train))
-    others = others.withColumn("warm", F.col("user_seen") & F.col("movie_seen"))
-    return union_all([train, others]).groupBy("subset").agg(
-        F.sum("n").alias("n_ratings"),
+    inner = set_aside_test(subset(outer, "working"))
+    held_out = union_all([outer.where("subset = 'validation'"), inner.where("subset != 'train'")])
+    compared = with_familiarity(materialize(held_out), subset(inner, "train"))
+    rows = union_all([compared, inner.where("subset = 'train'")]).fillna(True, list(FAMILIARITY))
+    return rows.groupBy("subset").agg(
+        F.count("*").alias("n_ratings"),
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("movie_id").alias("n_movies"),
-        (F.sum("stars") / F.sum("n")).alias("mean_rating"),
-        F.sum(F.when(F.col("warm"), 0).otherwise(F.col("n"))).alias("n_cold"),
-        F.sum(F.when(F.col("pair_seen"), F.col("n")).otherwise(0)).alias("n_pair_in_train"),
+        F.avg("rating").alias("mean_rating"),
+        F.count_if(~(F.col("user_seen") & F.col("movie_seen"))).alias("n_cold"),
+        F.count_if("pair_seen").alias("n_pair_in_train"),
     )
 
 
 def cold_start_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each new rating whether the history knows its user, its movie and the pair."""
-    screened = with_familiarity(materialize(messages(spark, data_dir)), history(spark, data_dir))
+    screened = with_familiarity(messages(spark, data_dir), history(spark, data_dir))
     user, movie = F.col("user_seen"), F.col("movie_seen")
     status = (
         F.when(user & movie, "warm")
@@ -136,29 +182,23 @@ def cold_start_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_familiarity(rows: DataFrame, known: DataFrame) -> DataFrame:
     """Add ``user_seen``, ``movie_seen`` and ``pair_seen``: whether they occur in ``known``."""
-    # Only pairs that are asked about are kept, which is far fewer than all known pairs.
-    shared_pairs = lookup(
-        known.select(*PAIR), materialize(rows.select(*PAIR).distinct()), PAIR, "left_semi"
-    )
-    seen = {
-        "user_seen": known.select("user_id"),
-        "movie_seen": known.select("movie_id"),
-        "pair_seen": shared_pairs,
-    }
 
-    def side(flag: str) -> Side:
-        return Side(
-            materialize(seen[flag].distinct().withColumn(flag, F.lit(True))), seen[flag].columns
-        )
+    def seen(flag: str) -> Side:
+        keys = FAMILIARITY[flag]
+        found = known.select(*keys)
+        if keys == PAIR:
+            # Nearly all known pairs are distinct, so only those that are asked about are kept.
+            found = lookup(found, materialize(rows.select(*PAIR).distinct()), PAIR, "left_semi")
+        return Side(materialize(found.distinct().withColumn(flag, F.lit(True))), keys)
 
-    sides = concurrently(rows.sparkSession, *[lambda flag=flag: side(flag) for flag in seen])
-    return Facts(rows).join(*sides).fillna(False, list(seen))
+    sides = map_concurrently(rows.sparkSession, seen, FAMILIARITY)
+    return Facts(rows).join(*sides.values()).fillna(False, list(FAMILIARITY))
 
 
 def _store_subsets(
-    split: DataFrame, movies: DataFrame, out_dir: str | None, *names: str
+    split: DataFrame, names: Sequence[str], data_dir: str, out_dir: str | None
 ) -> DataFrame:
+    spark = split.sparkSession
+    movies = read_dataset(spark, data_dir, "movies")
     tables = {name: with_features(split.where(F.col("subset") == name), movies) for name in names}
-    stored = union_all(write_tables(output_folder(split.sparkSession, out_dir), tables).values())
-    labels = split.columns[len(RATING_COLUMNS) :]
-    return stored.select(*stored.drop(*labels).columns, *labels)
+    return union_all(write_tables(output_folder(spark, out_dir), tables).values())

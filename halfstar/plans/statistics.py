@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_year
+from halfstar.functions.integers import ceil_div, floor_div
 from halfstar.functions.text import genre_names
 from halfstar.operators.frames import union_all
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import running_total
 from halfstar.operators.quantiles import with_median
+from halfstar.operators.totals import pooled_mean, roll_up, totals_by
+from halfstar.session import map_concurrently
 from halfstar.sources.datasets import read_dataset
 from halfstar.sources.ratings import history, with_features
 from halfstar.storage.scratch import materialize, materialize_with
@@ -28,9 +33,7 @@ def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     # Movies with equally many ratings share a place, so only the distinct counts are ordered.
     tiers = stats.groupBy("n_ratings").agg(F.count("*").alias("tied"))
     tiers, _ = running_total(tiers, [F.desc("n_ratings")], F.col("tied"), "through")
-    places = materialize(
-        tiers.select("n_ratings", (F.col("through") - F.col("tied") + 1).alias("place"))
-    )
+    places = materialize(tiers.selectExpr("n_ratings", "through - tied + 1 AS place"))
 
     titles = read_dataset(spark, data_dir, "movies").select("movie_id", "title")
     placed = lookup(stats, places, ["n_ratings"]).join(titles, "movie_id", "left")
@@ -68,19 +71,13 @@ def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each whole genre string its ratings, movies, users, mean and share of all ratings."""
     ratings = history(spark, data_dir)
     catalog = read_dataset(spark, data_dir, "movies").select("movie_id", "genres")
-    per_movie = ratings.groupBy("movie_id").agg(
-        F.count("*").alias("n"), F.sum("rating").alias("stars")
-    )
+    movies = totals_by(ratings, "movie_id").join(catalog, "movie_id", "left")
     audience = lookup(ratings, catalog, ["movie_id"]).select("genres", "user_id").distinct()
-    stats = (
-        union_all([per_movie.join(catalog, "movie_id", "left"), audience])
-        .groupBy("genres")
-        .agg(
-            F.sum("n").alias("n_ratings"),
-            F.count("movie_id").alias("n_movies"),
-            F.count("user_id").alias("n_users"),
-            (F.sum("stars") / F.sum("n")).alias("mean_rating"),
-        )
+    stats = union_all([movies, audience]).groupBy("genres").agg(
+        F.sum("n").alias("n_ratings"),
+        F.count("movie_id").alias("n_movies"),
+        F.count("user_id").alias("n_users"),
+        pooled_mean().alias("mean_rating"),
     )
     stats, totals = materialize_with(stats, ratings=F.sum("n_ratings"))
     return stats.withColumn("share", F.col("n_ratings") / (totals["ratings"] or 1))
@@ -104,7 +101,8 @@ def year_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def popularity_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the long tail: the share of all ratings in each percent of the movies and users."""
     ratings = history(spark, data_dir)
-    percents = union_all(_top_percents(ratings, side) for side in ("movie", "user"))
+    sides = map_concurrently(spark, partial(_top_percents, ratings), ["movie", "user"])
+    percents = union_all(sides.values())
     side = Window.partitionBy("side")
     share = F.sum("n_ratings").over(side.orderBy("top_percent")) / F.sum("n_ratings").over(side)
     return percents.withColumn("cumulative_share", share)
@@ -113,22 +111,13 @@ def popularity_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def single_genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each single genre's share of the year's ratings, and its mean, from year to year."""
     dated = history(spark, data_dir).dropna(subset=["rated_at"])
-    totals = [F.sum("n").alias("n"), F.sum("stars").alias("stars")]
-    per_movie = dated.groupBy("movie_id", utc_year(F.col("rated_at")).alias("rating_year")).agg(
-        F.count("*").alias("n"), F.sum("rating").alias("stars")
-    )
+    per_movie = totals_by(dated, "movie_id", utc_year(F.col("rated_at")).alias("rating_year"))
     catalog = read_dataset(spark, data_dir, "movies").select("movie_id", "genres")
-    per_string = (
-        per_movie.join(catalog, "movie_id", "left").groupBy("genres", "rating_year").agg(*totals)
-    )
+    per_string = roll_up(per_movie.join(catalog, "movie_id", "left"), "genres", "rating_year")
 
     # Every string also counts under the null genre, which so becomes the total of its year.
     names = F.array_append(F.coalesce(genre_names("genres"), F.array()), F.lit(None).cast("string"))
-    per_genre = (
-        per_string.withColumn("genre", F.explode(names))
-        .groupBy("genre", "rating_year")
-        .agg(*totals)
-    )
+    per_genre = roll_up(per_string.withColumn("genre", F.explode(names)), "genre", "rating_year")
     share = F.col("n") / F.max("n").over(Window.partitionBy("rating_year"))
     year_before = Window.partitionBy("genre").orderBy("rating_year").rangeBetween(-1, -1)
     return per_genre.withColumn("share_of_year", share).dropna(subset=["genre"]).select(
@@ -149,17 +138,14 @@ def _top_percents(ratings: DataFrame, side: str) -> DataFrame:
     first, last, percent = F.col("last") - F.col("tied") + 1, F.col("last"), F.col("top_percent")
 
     def percent_of(position: Column) -> Column:
-        return F.call_function("div", position * 100 + (n_ids - 1), F.lit(max(n_ids, 1))).cast(
-            "int"
-        )
+        return ceil_div(position * 100, max(n_ids, 1)).cast("int")
 
     def end_of(top_percent: Column) -> Column:
-        return F.call_function("div", top_percent.cast("long") * n_ids, F.lit(100))
+        return floor_div(top_percent.cast("long") * n_ids, 100)
 
     members = F.least(last, end_of(percent)) - F.greatest(first - 1, end_of(percent - 1))
-    pieces = tiers.withColumn(
-        "top_percent", F.explode(F.sequence(percent_of(first), percent_of(last)))
-    )
+    touched = F.sequence(percent_of(first), percent_of(last))
+    pieces = tiers.withColumn("top_percent", F.explode(touched))
     return pieces.where(members > 0).groupBy(F.lit(side).alias("side"), "top_percent").agg(
         F.sum(members).alias("n_ids"), F.sum(members * F.col("size")).alias("n_ratings")
     )

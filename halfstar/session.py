@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import Any
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 MAX_CONCURRENT_ACTIONS = 6
 
 # Tuning only: every job gives the same rows without these settings.
@@ -47,3 +51,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
             for action in actions
         ]
         return [future.result() for future in running]
+
+
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """Run ``action`` on all items at the same time and return each item's result."""
+    actions = {item: partial(action, item) for item in items}
+    return dict(zip(actions, concurrently(spark, *actions.values())))

@@ -30,13 +30,13 @@ def dataset_path(data_dir: str, name: str) -> str:
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of a table. A mismatch fails here, before any work is done."""
     frame = spark.read.parquet(dataset_path(data_dir, name))
-    declared = StructType.fromDDL(SCHEMAS[name])
+    declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}
     found = dict(frame.dtypes)
     problems = [
-        f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
-        for field in declared
-        if found.get(field.name) != field.dataType.simpleString()
+        f"{column} should be {kind} but is {found.get(column, 'missing')}"
+        for column, kind in declared.items()
+        if found.get(column) != kind
     ]
     if problems:
         raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
-    return frame.select(*declared.names)
+    return frame.select(*declared)

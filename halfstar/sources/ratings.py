@@ -55,8 +55,8 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid message of the feed once, however often it was delivered."""
-    return valid(read_dataset(spark, data_dir, "rating_feed")).drop("received_at").distinct()
+    """Each valid message of the feed once, written out for repeated reading."""
+    return materialize(_deliveries(spark, data_dir).distinct())
 
 
 def prepared_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +65,10 @@ def prepared_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepared_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct valid messages with their features, written out for repeated reading."""
-    feed = valid(read_dataset(spark, data_dir, "rating_feed")).drop("received_at")
-    return materialize(with_features(feed, read_dataset(spark, data_dir, "movies")).distinct())
+    """:func:`messages` with their features."""
+    movies = read_dataset(spark, data_dir, "movies")
+    return materialize(with_features(_deliveries(spark, data_dir), movies).distinct())
+
+
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valid(read_dataset(spark, data_dir, "rating_feed")).drop("received_at")

@@ -11,11 +11,10 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.session import concurrently
+from halfstar.session import map_concurrently
 from halfstar.storage import files
 
 VERSION_GLOB = "v" + "[0-9]" * 8
@@ -59,8 +58,11 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 def write_tables(folder: str, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Write independent tables side by side, each under its name in ``folder``."""
     spark = next(iter(frames.values())).sparkSession
-    writes = [partial(write_table, frame, f"{folder}/{name}") for name, frame in frames.items()]
-    return dict(zip(frames, concurrently(spark, *writes)))
+
+    def write(name: str) -> DataFrame:
+        return write_table(frames[name], f"{folder}/{name}")
+
+    return map_concurrently(spark, write, frames)
 
 
 def read_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:

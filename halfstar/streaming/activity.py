@@ -9,6 +9,7 @@ from halfstar.functions.dates import utc_date
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import top_k
 from halfstar.operators.sessions import rating_sessions
+from halfstar.operators.totals import pooled_mean, totals_by
 from halfstar.session import concurrently
 from halfstar.sources.datasets import SCHEMAS
 from halfstar.sources.ratings import PAIR
@@ -80,30 +81,22 @@ def stream_trending_movies(
         "window_start DATE, place INT, movie_id BIGINT, n_ratings BIGINT, mean_rating DOUBLE",
         ["window_start"],
     )
-    window_start = F.explode(
-        F.array(*[F.date_sub("day", back) for back in range(WINDOW_DAYS)])
-    ).alias("window_start")
+    starts = F.array(*[F.date_sub("day", back) for back in range(WINDOW_DAYS)])
+    window_start = F.explode(starts).alias("window_start")
 
     def update(changed: DataFrame, batch_id: int) -> None:
         touched = days.upsert(changed, batch_id).select(window_start).distinct()
-        counts = lookup(
-            days.read(before=batch_id + 1).select("*", window_start),
-            touched,
-            ["window_start"],
-            "left_semi",
-        )
-        weeks = counts.groupBy("window_start", "movie_id").agg(
-            F.sum("n").alias("n_ratings"), (F.sum("stars") / F.sum("n")).alias("mean_rating")
-        )
-        trending.upsert(
-            top_k(weeks, ["window_start"], [F.desc("n_ratings"), "movie_id"], LIST_LENGTH), batch_id
+        counts = days.read(before=batch_id + 1).select("*", window_start)
+        weeks = (
+            lookup(counts, touched, ["window_start"], "left_semi")
+            .groupBy("window_start", "movie_id")
+            .agg(F.sum("n").alias("n_ratings"), pooled_mean().alias("mean_rating"))
         )
+        lists = top_k(weeks, ["window_start"], [F.desc("n_ratings"), "movie_id"], LIST_LENGTH)
+        trending.upsert(lists, batch_id)
 
-    daily = (
-        _dated_messages(spark, data_dir, intake)
-        .groupBy(utc_date(F.col("rated_at")).alias("day"), "movie_id")
-        .agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
-    )
+    day = utc_date(F.col("rated_at")).alias("day")
+    daily = totals_by(_dated_messages(spark, data_dir, intake), day, "movie_id")
     run_stream(daily, update, f"{folder}/checkpoints/trending_movies", intake)
     return trending.read()
 
@@ -120,7 +113,8 @@ def stream_rating_sessions(
     sessions = KeyedTable(
         spark,
         f"{folder}/rating_sessions",
-        "user_id BIGINT, first_rated_at BIGINT, last_rated_at BIGINT, n_ratings BIGINT, n_movies BIGINT, mean_rating DOUBLE",
+        "user_id BIGINT, first_rated_at BIGINT, last_rated_at BIGINT, "
+        "n_ratings BIGINT, n_movies BIGINT, mean_rating DOUBLE",
         ["user_id"],
     )
 
@@ -129,12 +123,8 @@ def stream_rating_sessions(
         their_ratings = lookup(events.read(), users, ["user_id"], "left_semi")
         sessions.upsert(rating_sessions(their_ratings, SESSION_GAP_SECONDS), batch_id)
 
-    run_stream(
-        _dated_messages(spark, data_dir, intake),
-        update,
-        f"{folder}/checkpoints/rating_sessions",
-        intake,
-    )
+    messages = _dated_messages(spark, data_dir, intake)
+    run_stream(messages, update, f"{folder}/checkpoints/rating_sessions", intake)
     return sessions.read()
 
 
@@ -177,12 +167,8 @@ def stream_late_ratings(
             lambda: days.add(amounts, batch_id),
         )
 
-    run_stream(
-        _dated_messages(spark, data_dir, intake),
-        update,
-        f"{folder}/checkpoints/daily_totals",
-        intake,
-    )
+    messages = _dated_messages(spark, data_dir, intake)
+    run_stream(messages, update, f"{folder}/checkpoints/daily_totals", intake)
     return days.read().drop("on_time_stars", "stars")
 
 

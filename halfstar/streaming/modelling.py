@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import utc_date
 from halfstar.models.effects import DEFAULT_LAMBDA, EffectModel, fit_model, load_model
 from halfstar.models.factors import STANDARD_FACTORS
+from halfstar.operators.totals import deviation_sum, pooled_mean, roll_up, totals_by
 from halfstar.sources.datasets import read_dataset
 from halfstar.sources.ratings import history, prepared_history, with_features
 from halfstar.storage.scratch import output_folder
@@ -30,13 +31,11 @@ def stream_movie_effects(
 ) -> DataFrame:
     """Keep the global mean and the shrunk movie effects current, starting from the history."""
     folder = output_folder(spark, out_dir)
-    read_or_build(
-        spark, f"{folder}/history_movie_totals", lambda: _movie_totals(history(spark, data_dir))
-    )
-    totals = _movie_totals(message_stream(spark, data_dir, intake))
-    run_stream(
-        totals, _feed_totals(spark, folder).upsert, f"{folder}/checkpoints/movie_effects", intake
-    )
+    past = totals_by(history(spark, data_dir), "movie_id")
+    read_or_build(spark, f"{folder}/history_movie_totals", lambda: past)
+    arriving = totals_by(message_stream(spark, data_dir, intake), "movie_id")
+    table = _feed_totals(spark, folder)
+    run_stream(arriving, table.upsert, f"{folder}/checkpoints/movie_effects", intake)
     return current_movie_effects(spark, folder)
 
 
@@ -48,13 +47,14 @@ def current_movie_effects(
     Every message moves the mean and with it all effects. So counts and sums are what is stored,
     which changes only for the movies in a batch, and the effects are derived here.
     """
-    both = read_table(spark, f"{out_dir}/history_movie_totals").unionByName(
-        _feed_totals(spark, out_dir).read()
-    )
-    n, stars = F.sum("n"), F.sum("stars")
-    mu = F.lit(both.agg(stars / n).first()[0]).cast("double")
-    return both.groupBy("movie_id").agg(
-        n.alias("n_ratings"), mu.alias("mu"), ((stars - n * mu) / (n + lam)).alias("effect")
+    past = read_table(spark, f"{out_dir}/history_movie_totals")
+    both = past.unionByName(_feed_totals(spark, out_dir).read())
+    mu = both.agg(pooled_mean()).first()[0]
+    return roll_up(both, "movie_id").select(
+        "movie_id",
+        F.col("n").alias("n_ratings"),
+        F.lit(mu).cast("double").alias("mu"),
+        (deviation_sum(mu) / (F.col("n") + lam)).alias("effect"),
     )
 
 
@@ -67,7 +67,8 @@ def stream_daily_rmse(
     days = KeyedTable(
         spark,
         f"{folder}/daily_errors",
-        "received_day DATE, n_scored BIGINT, n_fallback BIGINT, errors DOUBLE, squares DOUBLE, mean_error DOUBLE, rmse DOUBLE",
+        "received_day DATE, n_scored BIGINT, n_fallback BIGINT, errors DOUBLE, squares DOUBLE, "
+        "mean_error DOUBLE, rmse DOUBLE",
         ["received_day"],
         derived={
             "mean_error": F.expr("errors / n_scored"),
@@ -128,10 +129,6 @@ def _saved_model(spark: SparkSession, data_dir: str, path: str) -> EffectModel:
     return fit_model(prepared_history(spark, data_dir)).save(path)
 
 
-def _movie_totals(ratings: DataFrame) -> DataFrame:
-    return ratings.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
-
-
 def _feed_totals(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(
         spark,

@@ -10,9 +10,8 @@ from halfstar.plans.common_sql import (
     rmse,
 )
 
-_DATED = (
-    f"{MESSAGES}, dated AS (SELECT *, {RATING_DAY} AS rating_day FROM messages WHERE rated_at IS NOT NULL)"
-)
+_DATED = f"""{MESSAGES},
+    dated AS (SELECT *, {RATING_DAY} AS rating_day FROM messages WHERE rated_at IS NOT NULL)"""
 
 PREPARED_FEED = query(PREPARED_MESSAGES, "SELECT * EXCLUDE (received_at, rated_at) FROM feed")
 
@@ -20,7 +19,8 @@ CURRENT_MOVIE_MEANS = query(
     MESSAGES,
     """aged AS (
         SELECT *, row_number() OVER (
-            PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, message_id DESC) AS age
+            PARTITION BY user_id, movie_id
+                ORDER BY rated_at DESC NULLS LAST, message_id DESC) AS age
         FROM messages)""",
     """SELECT movie_id, count(*) FILTER (age = 1) AS n_users,
         count(*) FILTER (age > 1) AS n_replaced, avg(rating) FILTER (age = 1) AS mean_rating
@@ -49,7 +49,8 @@ TRENDING_MOVIES = query(
             avg(rating) AS mean_rating
         FROM dated, range(7) r(back) GROUP BY ALL)""",
     """SELECT window_start,
-        row_number() OVER (PARTITION BY window_start ORDER BY n_ratings DESC, movie_id)::INT AS place,
+        row_number() OVER (PARTITION BY window_start
+            ORDER BY n_ratings DESC, movie_id)::INT AS place,
         movie_id, n_ratings, mean_rating
     FROM weeks QUALIFY place <= 10""",
 )
@@ -60,7 +61,8 @@ RATING_SESSIONS = query(
         SELECT *, rated_at - lag(rated_at) OVER (PARTITION BY user_id ORDER BY rated_at) AS gap
         FROM dated),
     numbered AS (
-        SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY user_id ORDER BY rated_at) AS sitting
+        SELECT *, count(*) FILTER (gap > 1800)
+            OVER (PARTITION BY user_id ORDER BY rated_at) AS sitting
         FROM gaps)""",
     """SELECT user_id, min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at,
         count(*) AS n_ratings, count(DISTINCT movie_id) AS n_movies, avg(rating) AS mean_rating

@@ -15,7 +15,9 @@ from halfstar.sources.ratings import valid
 # A copy of a message may come at any time, so every id stays in the state and there is no
 # watermark. RocksDB keeps that state off the heap. A session's own choices take precedence.
 STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -38,7 +40,10 @@ class Intake:
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A stream reader that takes files at this pace."""
-        return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        # By default Spark would skip a file that arrives with a modification time a week old.
+        return spark.readStream.options(
+            maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d"
+        )
 
 
 CATCH_UP = Intake()

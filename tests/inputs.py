@@ -118,7 +118,7 @@ def zipped(members: Mapping[str, str | bytes], method: int = zipfile.ZIP_DEFLATE
 
 
 def odd_tables() -> dict[str, list[tuple]]:
-    """A few hundred rows with nulls, copies, huge ids, edge times and ratings off the usual steps."""
+    """A few hundred rows with nulls, copies, huge ids, edge times and fractional stars."""
     rng = random.Random(7)
     users, movies = [*range(1, 31), BIG_ID, -4], [*range(1, 15), BIG_ID]
     times = [None, 0, -1, YEAR_2000 - 1, YEAR_2000, YEAR_2001 - 1, YEAR_2001]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from halfstar.plans import diagnostics, estimates
+from halfstar.plans import estimates, uncertainty
 from tests import brute_force
 from tests.comparison import rows_of
 
@@ -78,11 +78,11 @@ def test_the_bootstrap_interval_is_near_the_normal_one_in_any_session(
         2 * len(feed) * rmse
     )
 
-    row = diagnostics.rmse_bootstrap_interval(spark, medium_dir).first()
+    row = uncertainty.rmse_bootstrap_interval(spark, medium_dir).first()
     assert (row.n_scored, row.rmse) == (len(feed), pytest.approx(rmse))
     assert row[2:] == pytest.approx((rmse - 1.96 * spread, rmse + 1.96 * spread), abs=spread / 2)
     assert (
-        tuple(diagnostics.rmse_bootstrap_interval(awkward_spark, medium_dir).first())
+        tuple(uncertainty.rmse_bootstrap_interval(awkward_spark, medium_dir).first())
         == pytest.approx(tuple(row))
     )
 

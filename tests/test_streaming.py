@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import partial
 
 import numpy as np
@@ -126,7 +127,7 @@ def test_starting_a_stream_leaves_the_session_settings_alone(spark, resumed):
     )
 
 
-def test_each_text_file_is_loaded_once(spark, tmp_path, monkeypatch):
+def test_each_text_file_is_loaded_once_however_old_it_is(spark, tmp_path, monkeypatch):
     run = partial(ingest.stream_ingest_rating_files, spark, f"{tmp_path}/in", f"{tmp_path}/out")
     (tmp_path / "in").mkdir()
     assert run().count() == 0
@@ -137,6 +138,7 @@ def test_each_text_file_is_loaded_once(spark, tmp_path, monkeypatch):
         patch.setattr(ingest, "run_stream", run_and_die_in_second_batch)
         run()
     (tmp_path / "in" / "c.dat").write_text("user::movie\n")
+    os.utime(tmp_path / "in" / "c.dat", (inputs.YEAR_2000, inputs.YEAR_2000))
     assert rows_of(run()) == [
         ("a.dat", 2, 1, 8.0, 10),
         ("b.dat", 1, 1, 0.5, None),
