@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.models.factors import STANDARD_FACTORS, Factor
-from halfstar.models.family import uniform_variants
-from halfstar.models.training import FamilyTrainer
 from halfstar.operators.frames import small_table, union_all
 from halfstar.operators.joins import Facts, Side
+from halfstar.operators.totals import deviation_sum, pooled_mean, totals_by
+from halfstar.storage.scratch import materialize, materialize_with
 from halfstar.storage.tables import current_version, write_table
 
 DEFAULT_LAMBDA = 5.0
@@ -31,9 +31,15 @@ class EffectModel:
 
     mu: float | None
     n_ratings: int
-    lam: float
+    lambdas: Mapping[Factor, float]
     effects: Mapping[Factor, DataFrame]
 
+    @property
+    def lam(self) -> float | None:
+        """The lambda that all factors share, if they do."""
+        lam, *others = set(self.lambdas.values())
+        return None if others else lam
+
     @property
     def mean(self) -> Column:
         """``mu`` as a column."""
@@ -41,17 +47,7 @@ class EffectModel:
 
     def sides(self, prefix: str = "") -> list[Side]:
         """Lookups that add ``<factor>_effect`` and ``<factor>_support``, null if unknown."""
-        return [
-            factor.side(
-                table.withColumnsRenamed(
-                    {
-                        "effect": f"{prefix}{factor.name}_effect",
-                        "n_ratings": f"{prefix}{factor.name}_support",
-                    }
-                )
-            )
-            for factor, table in self.effects.items()
-        ]
+        return _sides(self.effects, prefix)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the columns of :meth:`sides`."""
@@ -88,7 +84,7 @@ class EffectModel:
             )
             for factor, table in self.effects.items()
         ]
-        return union_all([*tables, self._header().drop("lam", "factors").where("n_ratings > 0")])
+        return union_all([*tables, self._header().drop("factors").where("n_ratings > 0")])
 
     def save(self, path: str) -> EffectModel:
         """Store the model as a table partitioned by factor, and return it as read back.
@@ -103,12 +99,12 @@ class EffectModel:
         return load_model(header.sparkSession, path)
 
     def _header(self) -> DataFrame:
-        factors = [astuple(factor) for factor in self.effects]
+        factors = [(*astuple(factor), lam) for factor, lam in self.lambdas.items()]
         return small_table(
             next(iter(self.effects.values())).sparkSession,
-            [(MEAN, self.n_ratings, self.mu, self.lam, factors)],
-            "factor STRING, n_ratings BIGINT, effect DOUBLE, lam DOUBLE, "
-            "factors ARRAY<STRUCT<name: STRING, column: STRING, is_id: BOOLEAN>>",
+            [(MEAN, self.n_ratings, self.mu, factors)],
+            "factor STRING, n_ratings BIGINT, effect DOUBLE, "
+            "factors ARRAY<STRUCT<name: STRING, column: STRING, is_id: BOOLEAN, lam: DOUBLE>>",
         )
 
 
@@ -127,30 +123,67 @@ def load_model(spark: SparkSession, path: str) -> EffectModel:
         )
         return table.select(factor.column, "n_ratings", "effect")
 
-    factors = [Factor(*fields) for fields in header.factors]
-    return EffectModel(
-        header.effect, header.n_ratings, header.lam, {f: effect_table(f) for f in factors}
-    )
-
-
-def fit_models(
-    rows: DataFrame, lambdas: Sequence[float], factors: Sequence[Factor] = STANDARD_FACTORS
-) -> list[EffectModel]:
-    """One model of ``rating`` for each lambda, all fitted in the same passes over ``rows``."""
-    family = FamilyTrainer(Facts(rows), factors).fit(uniform_variants(lambdas, factors))
-    return [
-        EffectModel(
-            family.means.get(None),
-            family.sizes.get(None, 0),
-            variant[0],
-            family.effect_tables(variant),
-        )
-        for variant in family.variants
-    ]
+    lambdas = {Factor(*fields): lam for *fields, lam in header.factors}
+    effects = {factor: effect_table(factor) for factor in lambdas}
+    return EffectModel(header.effect, header.n_ratings, lambdas, effects)
 
 
 def fit_model(
     rows: DataFrame, lam: float = DEFAULT_LAMBDA, factors: Sequence[Factor] = STANDARD_FACTORS
 ) -> EffectModel:
-    """Fit each factor once, in order, on what the earlier ones leave of ``rating``."""
-    return fit_models(rows, [lam], factors)[0]
+    """Fit each factor once, in order, on what the earlier ones leave of ``rating``.
+
+    A value's effect is the sum of its rows' residuals divided by their count plus ``lam``.
+    """
+    return fit_with_lambdas(rows, dict.fromkeys(factors, lam))
+
+
+def fit_with_lambdas(rows: DataFrame, lambdas: Mapping[Factor, float]) -> EffectModel:
+    """Like :func:`fit_model`, with a lambda of its own for each factor.
+
+    Once only coarse factors remain, the rows are rolled up to one per combination of them. The
+    standard model so reads the ratings three times: by movie, by user, and for the roll-up.
+    """
+    if min(lambdas.values()) < 0:
+        raise ValueError("lambda must not be negative")
+    first, *remaining = lambdas
+    totals, overall = materialize_with(
+        totals_by(rows, first.column), n=F.sum("n"), mu=pooled_mean()
+    )
+    mu = overall["mu"]
+    effects = {first: _shrunk(totals.withColumn("residual", deviation_sum(mu)), first, lambdas)}
+
+    level = Facts(rows.withColumns({"n": F.lit(1), "residual": F.col("rating") - F.lit(mu)}))
+    pending = dict(effects)
+    while remaining:
+        only_coarse = not any(factor.is_id for factor in remaining)
+        if only_coarse and len(remaining) > 1 and any(factor.is_id for factor in pending):
+            level, pending = Facts(materialize(_residual_sums(level, pending, remaining))), {}
+        factor = remaining.pop(0)
+        table = _shrunk(_residual_sums(level, pending, [factor]), factor, lambdas)
+        effects[factor] = pending[factor] = materialize(table)
+    return EffectModel(mu, overall["n"] or 0, {f: float(x) for f, x in lambdas.items()}, effects)
+
+
+def _residual_sums(
+    level: Facts, effects: Mapping[Factor, DataFrame], by: Sequence[Factor]
+) -> DataFrame:
+    """Subtract effects from rows that stand for ``n`` ratings each, and sum them by factors."""
+    explained = sum((F.col(f"{factor.name}_effect") for factor in effects), F.lit(0.0))
+    residual = F.col("residual") - F.col("n") * explained
+    groups = level.join(*_sides(effects)).groupBy(*[factor.column for factor in by])
+    return groups.agg(F.sum("n").alias("n"), F.sum(residual).alias("residual"))
+
+
+def _shrunk(sums: DataFrame, factor: Factor, lambdas: Mapping[Factor, float]) -> DataFrame:
+    effect = F.col("residual") / (F.col("n") + lambdas[factor])
+    return sums.select(factor.column, F.col("n").alias("n_ratings"), effect.alias("effect"))
+
+
+def _sides(effects: Mapping[Factor, DataFrame], prefix: str = "") -> list[Side]:
+    sides = []
+    for factor, table in effects.items():
+        name = prefix + factor.name
+        columns = {"effect": f"{name}_effect", "n_ratings": f"{name}_support"}
+        sides.append(factor.side(table.withColumnsRenamed(columns)))
+    return sides

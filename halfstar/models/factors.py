@@ -33,4 +33,5 @@ RELEASE_YEAR = Factor("release_year", "release_year")
 GENRES = Factor("genres", "genres")
 RATING_YEAR = Factor("rating_year", "rating_year")
 
-STANDARD_FACTORS = (MOVIE, USER, RELEASE_YEAR, GENRES, RATING_YEAR)
+COARSE_FACTORS = (RELEASE_YEAR, GENRES, RATING_YEAR)
+STANDARD_FACTORS = (MOVIE, USER, *COARSE_FACTORS)

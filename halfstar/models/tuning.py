@@ -10,16 +10,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from halfstar.models.effects import DEFAULT_LAMBDA
-from halfstar.models.factors import STANDARD_FACTORS, Factor
-from halfstar.models.family import uniform_variants
-from halfstar.models.training import FamilyTrainer
-from halfstar.operators.frames import small_table
-from halfstar.operators.joins import Facts
-from halfstar.storage.scratch import materialize
+from halfstar.models.sweep import Sample, Sweep
+from halfstar.operators.frames import small_table, union_all
 
 FOLDS = 5
-# The candidate lambdas: 0 to 10 in steps of 0.25.
+# The candidate lambdas of cross-validation: 0 to 10 in steps of 0.25.
 LAMBDA_GRID = tuple(step / 4 for step in range(41))
+# Scores this close differ only by the order in which they were summed, and count as tied.
+SUMMATION_NOISE = 1e-14
 SEARCH_LAMBDAS = (0.0, 1.0, 2.0, 5.0, 10.0, 50.0)
 SEARCH_TOLERANCE = 1e-10
 
@@ -29,33 +27,24 @@ def cross_validate(
     fit_on: Literal["fold", "rest"] = "fold",
     lambdas: Sequence[float] = LAMBDA_GRID,
     folds: int = FOLDS,
-    factors: Sequence[Factor] = STANDARD_FACTORS,
 ) -> DataFrame:
     """Score every lambda in every ``fold``: ``lam, fold, n_fit, n_scored, n_fallback, rmse``.
 
     ``fit_on="fold"`` fits on one fold and scores the others; ``"rest"`` is the ordinary direction.
-    All folds and lambdas share the same few passes. ``rmse`` is null if either side is empty.
+    ``rmse`` is null if either side is empty.
     """
     if fit_on not in ("fold", "rest"):
         raise ValueError("fit_on must be 'fold' or 'rest'")
-    own = F.array("fold")
-    others = F.array(*[(F.col("fold") + step) % folds + 1 for step in range(folds - 1)])
-    fitted, scored = (own, others) if fit_on == "fold" else (others, own)
-
-    rows = Facts(folded)
-    family = FamilyTrainer(rows, factors, fitted).fit(uniform_variants(lambdas, factors))
-    errors = materialize(family.errors(rows, scored).withColumnRenamed("sample", "fold"))
-
-    # A fold with nothing to score has no errors, but is still reported.
-    grid = product(enumerate(lambdas), range(1, folds + 1))
-    trials = small_table(
-        folded.sparkSession,
-        [(variant, float(lam), fold, family.sizes.get(fold, 0)) for (variant, lam), fold in grid],
-        "variant INT, lam DOUBLE, fold INT, n_fit BIGINT",
+    every, samples = set(range(1, folds + 1)), {}
+    for fold in every:
+        own, others = {fold}, every - {fold}
+        samples[fold] = Sample(own, others) if fit_on == "fold" else Sample(others, own)
+
+    sweep = Sweep(folded, F.col("fold"), samples)
+    lam = F.lit([float(lam) for lam in lambdas])[F.col("variant")]
+    return sweep.errors(sweep.uniform(lambdas)).select(
+        lam.alias("lam"), F.col("sample").alias("fold"), "n_fit", "n_scored", "n_fallback", "rmse"
     )
-    scores = trials.join(errors.drop("n_fit"), ["variant", "fold"], "left")
-    scores = scores.fillna(0, ["n_scored", "n_fallback"])
-    return scores.select("lam", "fold", "n_fit", "n_scored", "n_fallback", "rmse")
 
 
 def tuning_curve(scores: DataFrame) -> DataFrame:
@@ -63,11 +52,9 @@ def tuning_curve(scores: DataFrame) -> DataFrame:
 
     A lambda with a missing fold has no score and cannot be the best.
     """
-    # Summing in a fixed order keeps lambdas with equal fold scores exactly tied.
-    total = F.aggregate(F.array_sort(F.collect_list("rmse")), F.lit(0.0), lambda a, b: a + b)
     complete = F.count("rmse") == F.count("*")
     curve = scores.groupBy("lam").agg(
-        F.when(complete, total / F.count("*")).alias("mean_rmse"),
+        F.when(complete, F.avg("rmse")).alias("mean_rmse"),
         F.when(complete, F.stddev_samp("rmse")).alias("sd_rmse"),
     )
     best = best_point(curve)
@@ -76,7 +63,15 @@ def tuning_curve(scores: DataFrame) -> DataFrame:
 
 def best_point(curve: DataFrame) -> Row | None:
     """The row with the lowest ``mean_rmse`` and then the smallest ``lam``, if any has a score."""
-    return curve.dropna(subset=["mean_rmse"]).orderBy("mean_rmse", "lam").first()
+    points = sorted(curve.dropna(subset=["mean_rmse"]).collect(), key=lambda point: point.lam)
+    lowest = min((point.mean_rmse for point in points), default=None)
+    return next((point for point in points if point.mean_rmse <= lowest + SUMMATION_NOISE), None)
+
+
+def holdout_sweep(train: DataFrame, holdout: DataFrame) -> Sweep:
+    """A sweep whose only sample is fitted on ``train`` and scored on ``holdout``."""
+    rows = union_all([train.withColumn("part", F.lit(0)), holdout.withColumn("part", F.lit(1))])
+    return Sweep(rows, F.col("part"), {0: Sample(fitted={0}, scored={1})})
 
 
 def search_lambdas(
@@ -85,26 +80,28 @@ def search_lambdas(
     candidates: Sequence[float] = SEARCH_LAMBDAS,
     start: float = DEFAULT_LAMBDA,
     sweeps: int = 2,
-    factors: Sequence[Factor] = STANDARD_FACTORS,
 ) -> DataFrame:
     """Improve one factor's lambda at a time against ``holdout``: ``sweep, factor, lam, rmse``.
 
-    Each step keeps the smallest candidate that scores within a tolerance of the best.
+    Each step keeps the smallest candidate that scores within a tolerance of the best. A step that
+    has to fit models also fits all that the next step could ask for, which halves the scans.
     """
+    models = holdout_sweep(train, holdout)
+    current, scores, steps = (start,) * len(models.factors), {}, []
+
+    def trials(variant: tuple[float, ...], at: int) -> list[tuple[float, ...]]:
+        return [(*variant[:at], lam, *variant[at + 1 :]) for lam in sorted(candidates)]
+
+    for sweep, (at, factor) in product(range(1, sweeps + 1), enumerate(models.factors)):
+        tried = trials(current, at)
+        if not scores.keys() >= set(tried):
+            ahead = [later for trial in tried for later in trials(trial, (at + 1) % len(current))]
+            variants = sorted({*tried, *ahead} - scores.keys())
+            scores |= {variants[r.variant]: r.rmse for r in models.errors(variants).collect()}
+        if scores[tried[0]] is None:
+            break
+        good_enough = min(scores[trial] for trial in tried) + SEARCH_TOLERANCE
+        current = next(trial for trial in tried if scores[trial] <= good_enough)
+        steps.append((sweep, factor.name, float(current[at]), scores[current]))
     schema = "sweep INT, factor STRING, lam DOUBLE, rmse DOUBLE"
-    trainer = FamilyTrainer(Facts(train), factors)
-    if not trainer.sizes or holdout.isEmpty():
-        return small_table(train.sparkSession, [], schema)
-    # Fitting every choice for the id factors now means that no step reads the ratings again.
-    choices = sorted({*candidates, start})
-    trainer.fit(list(product(*[choices if factor.is_id else [start] for factor in factors])))
-
-    unseen, current, steps = Facts(holdout), (start,) * len(factors), []
-    for sweep, (at, factor) in product(range(1, sweeps + 1), enumerate(factors)):
-        trials = [(*current[:at], lam, *current[at + 1 :]) for lam in sorted(candidates)]
-        scores = dict(trainer.fit(trials).errors(unseen).select("variant", "rmse").collect())
-        good_enough = min(scores.values()) + SEARCH_TOLERANCE
-        kept = min(trial for trial, score in scores.items() if score <= good_enough)
-        current = trials[kept]
-        steps.append((sweep, factor.name, float(current[at]), scores[kept]))
     return small_table(train.sparkSession, steps, schema)

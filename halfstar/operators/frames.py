@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -44,6 +45,13 @@ def spread(frame: DataFrame) -> DataFrame:
     )
 
 
+def piece_count(spark: SparkSession, rows: int, smallest: int, largest: int) -> int:
+    """How many pieces of a size between the bounds keep the cores equally busy."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(rows / (cores * largest))
+    return max(min(waves * cores, rows // smallest), 1)
+
+
 def repeat_rows(frame: DataFrame, times: Column, index: str) -> DataFrame:
     """Repeat each row ``times`` times, numbering the copies from 1 in column ``index``.
 

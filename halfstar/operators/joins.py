@@ -74,13 +74,6 @@ class Facts:
         """Join the rows to each side in turn. Every key must be a column of the rows."""
         return reduce(self._join_side, sides, self.rows)
 
-    def cluster(self, joined: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Bring the rows of each key together, except that frequent keys stay split."""
-        hot = self._hot(keys)
-        if hot is None:
-            return joined.repartition(*keys)
-        return _deal(joined, hot, keys).repartition(*keys, "_salt").drop("_salt")
-
     def _join_side(self, joined: DataFrame, side: Side) -> DataFrame:
         if side.is_small():
             return _equi_join(joined, F.broadcast(side.table), side.keys, side.nullable, side.how)

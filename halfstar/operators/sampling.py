@@ -154,7 +154,7 @@ def _count_buckets(bucketed: DataFrame) -> list[_Bucket]:
 
 
 def _ranked(bucketed: DataFrame, draw: Draw, buckets: Sequence[_Bucket]) -> DataFrame:
-    order = Window.partitionBy("_bucket", "stratum").orderBy("_ticket", draw.label)
+    order = Window.partitionBy("_bucket", "stratum").orderBy(F.unhex("_ticket"), draw.label)
     if any(bucket.is_crowded() for bucket in buckets):
         placed = _place_by_counting(bucketed, order)
     else:

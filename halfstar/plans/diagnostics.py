@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import best_first, mae, rmse
 from halfstar.functions.ratings import clip_to_scale
-from halfstar.models.effects import DEFAULT_LAMBDA, fit_models
+from halfstar.models.effects import fit_model
 from halfstar.operators.frames import union_all
 from halfstar.operators.joins import Facts
 from halfstar.operators.merge import latest
@@ -59,9 +59,11 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare errors with and without shrinkage by how many past ratings user and movie have."""
-    (plain, shrunk), feed = concurrently(
+    past = prepared_history(spark, data_dir)
+    plain, shrunk, feed = concurrently(
         spark,
-        lambda: fit_models(prepared_history(spark, data_dir), [0, DEFAULT_LAMBDA]),
+        lambda: fit_model(past, lam=0),
+        lambda: fit_model(past),
         lambda: prepared_messages(spark, data_dir),
     )
     errors = {

@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextvars import ContextVar
 from functools import wraps
 from typing import ParamSpec
@@ -55,11 +55,11 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scratch_folders[shared]}/{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and return a scan of the result."""
+def materialize(frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``frame`` once and return a scan of the result; ``options`` go to the writer."""
     spark = frame.sparkSession
     path = scratch_path(spark)
-    frame.write.parquet(path)
+    frame.write.options(**options or {}).parquet(path)
     _tables_made.get([]).append(path)
     return spark.read.schema(frame.schema).parquet(path)
 

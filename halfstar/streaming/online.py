@@ -42,8 +42,9 @@ class OnlineModel:
 
         Factors are taken in fitting order, each with the earlier ones already updated.
         """
-        rows, lam, updated = Facts(attached), self._start.lam, {}
+        rows, updated = Facts(attached), {}
         for factor, table in self._tables.items():
+            lam = self._start.lambdas[factor]
             earlier = replace(self._start, effects=dict(updated))
             residual = F.col("rating") - earlier.stages("new_")[-1]
             old_count = F.coalesce(F.max(f"{factor.name}_support"), F.lit(0))

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from halfstar.models.effects import fit_model, fit_models, load_model
+from halfstar.models.effects import fit_model, load_model
 from halfstar.models.factors import STANDARD_FACTORS, Factor
 from halfstar.models.joint import fit_jointly
 from halfstar.models.tuning import tuning_curve
@@ -58,7 +58,7 @@ def prepared(spark, ratings):
 
 @pytest.fixture(scope="module")
 def models(spark):
-    return dict(zip(EFFECTS, fit_models(prepared(spark, TRAIN), list(EFFECTS))))
+    return {lam: fit_model(prepared(spark, TRAIN), lam) for lam in EFFECTS}
 
 
 @pytest.mark.parametrize("lam", EFFECTS)
