@@ -99,7 +99,7 @@ class EffectModel:
         return load_model(header.sparkSession, path)
 
     def _header(self) -> DataFrame:
-        factors = [(*astuple(factor), lam) for factor, lam in self.lambdas.items()]
+        factors = [(*astuple(factor), float(lam)) for factor, lam in self.lambdas.items()]
         return small_table(
             next(iter(self.effects.values())).sparkSession,
             [(MEAN, self.n_ratings, self.mu, factors)],
@@ -129,16 +129,24 @@ def load_model(spark: SparkSession, path: str) -> EffectModel:
 
 
 def fit_model(
-    rows: DataFrame, lam: float = DEFAULT_LAMBDA, factors: Sequence[Factor] = STANDARD_FACTORS
+    rows: DataFrame,
+    lam: float = DEFAULT_LAMBDA,
+    factors: Sequence[Factor] = STANDARD_FACTORS,
+    attributes: DataFrame | None = None,
 ) -> EffectModel:
     """Fit each factor once, in order, on what the earlier ones leave of ``rating``.
 
     A value's effect is the sum of its rows' residuals divided by their count plus ``lam``.
+
+    ``attributes`` may supply columns per value of the first factor, such as a movie's genres. They
+    reach the rows together with the first effect, which saves joining the ratings to them.
     """
-    return fit_with_lambdas(rows, dict.fromkeys(factors, lam))
+    return fit_with_lambdas(rows, dict.fromkeys(factors, float(lam)), attributes)
 
 
-def fit_with_lambdas(rows: DataFrame, lambdas: Mapping[Factor, float]) -> EffectModel:
+def fit_with_lambdas(
+    rows: DataFrame, lambdas: Mapping[Factor, float], attributes: DataFrame | None = None
+) -> EffectModel:
     """Like :func:`fit_model`, with a lambda of its own for each factor.
 
     Once only coarse factors remain, the rows are rolled up to one per combination of them. The
@@ -147,22 +155,34 @@ def fit_with_lambdas(rows: DataFrame, lambdas: Mapping[Factor, float]) -> Effect
     if min(lambdas.values()) < 0:
         raise ValueError("lambda must not be negative")
     first, *remaining = lambdas
-    totals, overall = materialize_with(
-        totals_by(rows, first.column), n=F.sum("n"), mu=pooled_mean()
-    )
+    totals = totals_by(rows, first.column)
+    if attributes is not None:
+        totals = totals.join(attributes, first.column, "left")
+    totals, overall = materialize_with(totals, n=F.sum("n"), mu=pooled_mean())
     mu = overall["mu"]
-    effects = {first: _shrunk(totals.withColumn("residual", deviation_sum(mu)), first, lambdas)}
+    described = _shrunk(totals.withColumn("residual", deviation_sum(mu)), lambdas[first])
+    effects = {first: described.select(first.column, "n_ratings", "effect")}
 
-    level = Facts(rows.withColumns({"n": F.lit(1), "residual": F.col("rating") - F.lit(mu)}))
-    pending = dict(effects)
+    ratings = Facts(_first_residuals(rows, mu, first.side(described), remaining))
+    level, pending = ratings, {}
     while remaining:
-        only_coarse = not any(factor.is_id for factor in remaining)
-        if only_coarse and len(remaining) > 1 and any(factor.is_id for factor in pending):
+        if level is ratings and len(remaining) > 1 and not any(f.is_id for f in remaining):
             level, pending = Facts(materialize(_residual_sums(level, pending, remaining))), {}
         factor = remaining.pop(0)
-        table = _shrunk(_residual_sums(level, pending, [factor]), factor, lambdas)
+        table = _shrunk(_residual_sums(level, pending, [factor]), lambdas[factor])
         effects[factor] = pending[factor] = materialize(table)
-    return EffectModel(mu, overall["n"] or 0, {f: float(x) for f, x in lambdas.items()}, effects)
+    return EffectModel(mu, overall["n"] or 0, lambdas, effects)
+
+
+def _first_residuals(
+    rows: DataFrame, mu: float | None, first: Side, remaining: Sequence[Factor]
+) -> DataFrame:
+    """The rows less the mean and the first effect; stored if that spares a second shuffle."""
+    residual = F.col("rating") - F.lit(mu) - F.col("effect")
+    residuals = Facts(rows).join(first).select(
+        *[factor.column for factor in remaining], F.lit(1).alias("n"), residual.alias("residual")
+    )
+    return residuals if first.is_small() or len(remaining) < 2 else materialize(residuals)
 
 
 def _residual_sums(
@@ -175,9 +195,9 @@ def _residual_sums(
     return groups.agg(F.sum("n").alias("n"), F.sum(residual).alias("residual"))
 
 
-def _shrunk(sums: DataFrame, factor: Factor, lambdas: Mapping[Factor, float]) -> DataFrame:
-    effect = F.col("residual") / (F.col("n") + lambdas[factor])
-    return sums.select(factor.column, F.col("n").alias("n_ratings"), effect.alias("effect"))
+def _shrunk(sums: DataFrame, lam: float) -> DataFrame:
+    effect = F.col("residual") / (F.col("n") + lam)
+    return sums.withColumn("effect", effect).withColumnRenamed("n", "n_ratings").drop("residual")
 
 
 def _sides(effects: Mapping[Factor, DataFrame], prefix: str = "") -> list[Side]:

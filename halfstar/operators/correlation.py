@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import Facts, Side, lookup
+from halfstar.operators.joins import lookup
 from halfstar.operators.tile_product import MOMENTS, SCHEMA, tile_moments
 from halfstar.storage.scratch import materialize, materialize_with
 
@@ -47,7 +47,7 @@ def movie_correlations(
         return _pearson(_multiply(routed.withColumn("shards", F.lit(1)), min_common, tasks))
 
     loads = routed.groupBy("tile").agg(F.ceil(F.sum("length") / limit).alias("shards"))
-    divided = Facts(routed).join(Side(materialize(loads), ["tile"], few_keys=True))
+    divided = lookup(routed, materialize(loads), ["tile"], few_keys=True)
     sums = [F.sum(name).alias(name) for name in MOMENTS]
     moments = _multiply(divided, min_common, tasks).groupBy("movie_a", "movie_b").agg(*sums)
     return _pearson(moments.where(F.col("n") >= min_common))

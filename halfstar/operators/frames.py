@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from halfstar.session import shuffle_partitions
+
 RUN_LENGTH = 100_000
 
 
@@ -61,4 +63,5 @@ def repeat_rows(frame: DataFrame, times: Column, index: str) -> DataFrame:
     starts = F.sequence(F.lit(1).cast("long"), times, F.lit(RUN_LENGTH))
     runs = frame.where(times > 0).withColumn("_run", F.explode(starts))
     run = F.sequence("_run", F.least(F.col("_run") + (RUN_LENGTH - 1), times))
-    return runs.repartition(*runs.columns).withColumn(index, F.explode(run)).drop("_run")
+    dealt = runs.repartition(shuffle_partitions(frame.sparkSession), *runs.columns)
+    return dealt.withColumn(index, F.explode(run)).drop("_run")

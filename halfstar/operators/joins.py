@@ -29,8 +29,9 @@ FEW_KEYS_BROADCAST_BYTES = 64 << 20
 
 @dataclass(frozen=True)
 class Side:
-    """A table to look rows up in. Under a key named in ``nullable``, null matches null.
+    """A table to look rows up in.
 
+    ``how`` is left, inner, left_semi or left_anti. Under a key in ``nullable``, null matches null.
     ``few_keys`` marks keys, such as years, whose number does not grow with the data. Shuffling by
     those is a last resort, so their table has a size limit of its own instead of the session's.
     """
@@ -97,9 +98,10 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     nullable: Sequence[str] = (),
+    few_keys: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to one table. ``how`` is left, inner, left_semi or left_anti."""
-    return Facts(rows).join(Side(table, keys, how, nullable))
+    """Join ``rows`` to one table. The options are those of :class:`Side`."""
+    return Facts(rows).join(Side(table, keys, how, nullable, few_keys))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -127,8 +129,10 @@ def _with_salt_count(frame: DataFrame, hot: DataFrame, keys: Sequence[str]) -> D
 
 
 def _deal(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # The source partition separates even identical rows, and is the same when a task is retried.
-    salt = F.pmod(F.spark_partition_id(), "_salts")
+    # Another id separates the rows of one source partition, and the partition separates even
+    # identical rows. Unlike a random number, both are the same when a task is retried.
+    other_ids = [name for name, kind in rows.dtypes if kind == "bigint" and name not in keys]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *other_ids[:1]), "_salts")
     return _with_salt_count(rows, hot, keys).withColumn("_salt", salt).drop("_salts")
 
 

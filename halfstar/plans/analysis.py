@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.dates import utc_year
 from halfstar.functions.text import release_year
 from halfstar.models.effects import EffectModel, load_model
 from halfstar.operators.frames import small_table, union_all
@@ -16,6 +15,7 @@ from halfstar.plans.ingest import ARCHIVE_TABLES, ingest_archives
 from halfstar.plans.profile import REPORT_TABLES, Profile
 from halfstar.plans.splits import DEFAULT_SEED, folded, set_aside_test, set_aside_validation, subset
 from halfstar.session import concurrently
+from halfstar.sources.ratings import with_rating_year
 from halfstar.storage.scratch import output_folder, tidies_up
 from halfstar.storage.tables import (
     read_or_build,
@@ -90,17 +90,15 @@ class AnalysisRun:
         ingest_archives(self.spark, self.archive_dir, self.out_dir)
 
     def _draw_validation(self) -> None:
-        years = {"release_year": release_year("title"), "rating_year": utc_year(F.col("rated_at"))}
-        split = set_aside_validation(
-            self._read("movie_ratings").withColumns(years).drop("title"), self.seed
-        )
-        write_tables(
-            self.out_dir, {name: subset(split, name) for name in ("working", "validation")}
-        )
+        ingested = with_rating_year(self._read("movie_ratings"))
+        prepared = ingested.withColumn("release_year", release_year("title")).drop("title")
+        self._write_subsets(set_aside_validation(prepared, self.seed), "working", "validation")
 
     def _draw_test(self) -> None:
-        split = set_aside_test(self._read("working"), self.seed)
-        write_tables(self.out_dir, {name: subset(split, name) for name in ("train", "test")})
+        self._write_subsets(set_aside_test(self._read("working"), self.seed), "train", "test")
+
+    def _write_subsets(self, split: DataFrame, *names: str) -> None:
+        write_tables(self.out_dir, {name: subset(split, name) for name in names})
 
     def _profile(self) -> None:
         Profile.of(self._read("working")).write_report(self.out_dir)

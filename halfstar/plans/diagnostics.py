@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import best_first, mae, rmse
 from halfstar.functions.ratings import clip_to_scale
-from halfstar.models.effects import fit_model
 from halfstar.operators.frames import union_all
 from halfstar.operators.joins import Facts
 from halfstar.operators.merge import latest
 from halfstar.operators.ordering import top_k
 from halfstar.operators.quantiles import with_median
-from halfstar.plans.modelling import model_and_messages, scored_messages
+from halfstar.plans.modelling import history_model, model_and_messages, scored_messages
 from halfstar.session import concurrently
-from halfstar.sources.ratings import FEATURE_COLUMNS, PAIR, prepared_history, prepared_messages
+from halfstar.sources.ratings import FEATURE_COLUMNS, PAIR, prepared_messages
 from halfstar.storage.scratch import materialize
 
 LIST_LENGTH = 10
@@ -59,11 +58,10 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare errors with and without shrinkage by how many past ratings user and movie have."""
-    past = prepared_history(spark, data_dir)
     plain, shrunk, feed = concurrently(
         spark,
-        lambda: fit_model(past, lam=0),
-        lambda: fit_model(past),
+        lambda: history_model(spark, data_dir, lam=0),
+        lambda: history_model(spark, data_dir),
         lambda: prepared_messages(spark, data_dir),
     )
     errors = {

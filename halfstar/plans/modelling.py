@@ -11,7 +11,15 @@ from halfstar.models.effects import DEFAULT_LAMBDA, EffectModel, fit_model
 from halfstar.models.joint import fit_jointly
 from halfstar.operators.frames import small_table, union_all
 from halfstar.session import concurrently
-from halfstar.sources.ratings import PAIR, history, prepared_history, prepared_messages
+from halfstar.sources.datasets import read_dataset
+from halfstar.sources.ratings import (
+    PAIR,
+    history,
+    messages,
+    movie_features,
+    prepared_messages,
+    with_rating_year,
+)
 from halfstar.storage.scratch import output_folder, tidies_up
 from halfstar.storage.tables import table_exists, write_table
 
@@ -20,13 +28,25 @@ log = logging.getLogger(__name__)
 JOINT_TOLERANCE = 0.004
 
 
+def ratings_model(
+    ratings: DataFrame, movies: DataFrame, lam: float = DEFAULT_LAMBDA
+) -> EffectModel:
+    """The five-effect model of valid ratings that have not been joined to their movies."""
+    return fit_model(with_rating_year(ratings), lam, attributes=movie_features(movies))
+
+
+def history_model(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA) -> EffectModel:
+    """The five-effect model of the whole history."""
+    return ratings_model(history(spark, data_dir), read_dataset(spark, data_dir, "movies"), lam)
+
+
 def model_and_messages(
     spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA
 ) -> tuple[EffectModel, DataFrame]:
     """The model of the history, and the new ratings on which to try it."""
     model, feed = concurrently(
         spark,
-        lambda: fit_model(prepared_history(spark, data_dir), lam),
+        lambda: history_model(spark, data_dir, lam),
         lambda: prepared_messages(spark, data_dir),
     )
     return model, feed
@@ -40,14 +60,14 @@ def scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequential_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the mean and the five unregularized effect tables that models 1 to 6 share."""
-    return fit_model(prepared_history(spark, data_dir), lam=0).as_table()
+    return history_model(spark, data_dir, lam=0).as_table()
 
 
 def regularized_effects(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, lam: float = DEFAULT_LAMBDA
 ) -> DataFrame:
     """Fit the mean and five effect tables shrunk by ``lam``, save them and list what was saved."""
-    model = fit_model(prepared_history(spark, data_dir), lam)
+    model = history_model(spark, data_dir, lam)
     return model.save(f"{output_folder(spark, out_dir)}/model").as_table()
 
 
@@ -78,11 +98,11 @@ def refit_with_feed(spark: SparkSession, data_dir: str, out_dir: str | None = No
     a message twice. It is saved as the next version, beside the old one.
     """
     path = f"{output_folder(spark, out_dir)}/model"
-    past = prepared_history(spark, data_dir)
+    past, movies = history(spark, data_dir), read_dataset(spark, data_dir, "movies")
     old, new = concurrently(
         spark,
-        lambda: fit_model(past),
-        lambda: fit_model(union_all([past, prepared_messages(spark, data_dir)])),
+        lambda: ratings_model(past, movies),
+        lambda: ratings_model(union_all([past, messages(spark, data_dir)]), movies),
     )
     if not table_exists(spark, path):
         old = old.save(path)

@@ -7,12 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.dates import utc_year
 from halfstar.operators.frames import union_all
 from halfstar.operators.histogram import Chart, histograms
 from halfstar.plans.splits import set_aside_validation, subset
 from halfstar.sources.datasets import read_dataset
-from halfstar.sources.ratings import history, movie_features
+from halfstar.sources.ratings import history, movie_features, with_rating_year
 from halfstar.storage.scratch import output_folder, tidies_up
 from halfstar.storage.tables import write_tables
 
@@ -42,7 +41,7 @@ class Profile:
             by_movie = _count_by(ratings, "movie_id").join(
                 movie_features(movies), "movie_id", "left"
             )
-            ratings = ratings.withColumn("rating_year", utc_year(F.col("rated_at")))
+            ratings = with_rating_year(ratings)
         return cls(
             by_movie, *[_count_by(ratings, key) for key in ("user_id", "rating_year", "rating")]
         )

@@ -36,7 +36,7 @@ def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     places = materialize(tiers.selectExpr("n_ratings", "through - tied + 1 AS place"))
 
     titles = read_dataset(spark, data_dir, "movies").select("movie_id", "title")
-    placed = lookup(stats, places, ["n_ratings"]).join(titles, "movie_id", "left")
+    placed = lookup(stats, places, ["n_ratings"], few_keys=True).join(titles, "movie_id", "left")
     return placed.select(
         "movie_id", "title", "n_ratings", "n_users", "mean_rating", "sd_rating", "place"
     )

@@ -33,10 +33,14 @@ def movie_features(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", "genres", release_year("title").alias("release_year"))
 
 
+def with_rating_year(ratings: DataFrame) -> DataFrame:
+    """Add ``rating_year``, the UTC calendar year of ``rated_at``."""
+    return ratings.withColumn("rating_year", utc_year(F.col("rated_at")))
+
+
 def with_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Add ``genres``, ``release_year`` and ``rating_year``. Ratings of unlisted movies stay."""
-    joined = lookup(ratings, movie_features(movies), ["movie_id"])
-    return joined.withColumn("rating_year", utc_year(F.col("rated_at")))
+    return with_rating_year(lookup(ratings, movie_features(movies), ["movie_id"]))
 
 
 def prepare(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from typing import ParamSpec
@@ -71,6 +72,17 @@ def materialize_with(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dic
     return stored, observation.get
 
 
+@contextmanager
+def temporarily_stored(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
+    """``frame`` as a table that ``spark`` reads, and that is removed on leaving the block."""
+    path = scratch_path(spark)
+    try:
+        frame.write.parquet(path)
+        yield spark.read.schema(frame.schema).parquet(path)
+    finally:
+        files.remove_own_folder(spark, path)
+
+
 def tidies_up(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
     """When ``job`` returns, remove the tables that it materialized and its result does not read."""
 

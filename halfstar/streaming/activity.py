@@ -14,7 +14,7 @@ from halfstar.session import concurrently
 from halfstar.sources.datasets import SCHEMAS
 from halfstar.sources.ratings import PAIR
 from halfstar.storage.scratch import output_folder
-from halfstar.streaming.runner import CATCH_UP, Intake, message_stream, rereading, run_stream
+from halfstar.streaming.runner import CATCH_UP, Intake, message_stream, run_stream
 from halfstar.streaming.sinks import AppendTable, KeyedTable
 
 WINDOW_DAYS = 7
@@ -88,7 +88,7 @@ def stream_trending_movies(
         touched = days.upsert(changed, batch_id).select(window_start).distinct()
         counts = days.read(before=batch_id + 1).select("*", window_start)
         weeks = (
-            lookup(counts, touched, ["window_start"], "left_semi")
+            lookup(counts, touched, ["window_start"], "left_semi", few_keys=True)
             .groupBy("window_start", "movie_id")
             .agg(F.sum("n").alias("n_ratings"), pooled_mean().alias("mean_rating"))
         )
@@ -152,7 +152,6 @@ def stream_late_ratings(
     rating_day = utc_date(F.col("rated_at"))
     late = utc_date(F.unix_seconds("received_at") - GRACE_SECONDS) > rating_day
 
-    @rereading
     def update(batch: DataFrame, batch_id: int) -> None:
         amounts = batch.select(
             rating_day.alias("rating_day"),

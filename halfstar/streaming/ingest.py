@@ -11,7 +11,7 @@ from halfstar.sources.datasets import SCHEMAS, read_dataset
 from halfstar.sources.lines import accepted_ratings, read_lines, rejected_ratings
 from halfstar.sources.ratings import invalid, valid, with_features
 from halfstar.storage.scratch import output_folder
-from halfstar.streaming.runner import CATCH_UP, Intake, deliveries, rereading, run_stream
+from halfstar.streaming.runner import CATCH_UP, Intake, deliveries, run_stream
 from halfstar.streaming.sinks import AppendTable
 
 PREPARED_FEED = (
@@ -38,7 +38,6 @@ def stream_ingest_rating_files(
         "file_name STRING, raw_line STRING, reason STRING",
     )
 
-    @rereading
     def load(lines: DataFrame, batch_id: int) -> None:
         concurrently(
             spark,
@@ -73,7 +72,6 @@ def stream_prepare_feed(
         spark, f"{folder}/quarantine/messages", f"{SCHEMAS['rating_feed']}, reason STRING"
     )
 
-    @rereading
     def prepare(batch: DataFrame, batch_id: int) -> None:
         movies = read_dataset(batch.sparkSession, data_dir, "movies")
         concurrently(

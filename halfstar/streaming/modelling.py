@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_date
-from halfstar.models.effects import DEFAULT_LAMBDA, EffectModel, fit_model, load_model
+from halfstar.models.effects import DEFAULT_LAMBDA, EffectModel, load_model
 from halfstar.models.factors import STANDARD_FACTORS
 from halfstar.operators.totals import deviation_sum, pooled_mean, roll_up, totals_by
+from halfstar.plans.modelling import history_model
 from halfstar.sources.datasets import read_dataset
-from halfstar.sources.ratings import history, prepared_history, with_features
+from halfstar.sources.ratings import history, with_features
 from halfstar.storage.scratch import output_folder
 from halfstar.storage.tables import read_or_build, read_table, table_exists
 from halfstar.streaming.ingest import PREPARED_FEED
 from halfstar.streaming.online import OnlineModel
-from halfstar.streaming.runner import CATCH_UP, Intake, message_stream, rereading, run_stream
+from halfstar.streaming.runner import CATCH_UP, Intake, message_stream, run_stream
 from halfstar.streaming.sinks import AppendTable, KeyedTable
 
 ONLINE_PREDICTIONS = ", ".join(
@@ -76,7 +77,6 @@ def stream_daily_rmse(
         },
     )
 
-    @rereading
     def update(batch: DataFrame, batch_id: int) -> None:
         scored = model.score(with_features(batch, read_dataset(spark, data_dir, "movies")))
         amounts = scored.select(
@@ -110,7 +110,6 @@ def stream_online_model(
     model = OnlineModel(start, f"{folder}/online_model")
     predictions = AppendTable(spark, f"{folder}/online_predictions", ONLINE_PREDICTIONS)
 
-    @rereading
     def predict_then_learn(batch: DataFrame, batch_id: int) -> None:
         numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         rows = with_features(numbered, read_dataset(spark, data_dir, "movies"))
@@ -126,7 +125,7 @@ def _saved_model(spark: SparkSession, data_dir: str, path: str) -> EffectModel:
     """The model at ``path``, fitted on the history and saved there first if there is none."""
     if table_exists(spark, path):
         return load_model(spark, path)
-    return fit_model(prepared_history(spark, data_dir)).save(path)
+    return history_model(spark, data_dir).save(path)
 
 
 def _feed_totals(spark: SparkSession, folder: str) -> KeyedTable:

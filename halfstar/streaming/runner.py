@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from halfstar.sources.datasets import SCHEMAS, dataset_path
 from halfstar.sources.ratings import valid
+from halfstar.storage.scratch import temporarily_stored
 
 # A copy of a message may come at any time, so every id stays in the state and there is no
 # watermark. RocksDB keeps that state off the heap. A session's own choices take precedence.
@@ -61,27 +62,20 @@ def message_stream(spark: SparkSession, data_dir: str, intake: Intake) -> DataFr
     return valid(deliveries(spark, data_dir, intake)).dropDuplicates(["message_id"])
 
 
-def rereading(handle: Handler) -> Handler:
-    """Cache each batch for a handler that reads it more than once, or only in part."""
-
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist().count()
-        try:
-            handle(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return handle_cached
-
-
 def run_stream(stream: DataFrame, handle: Handler, checkpoint: str, intake: Intake) -> None:
     """Pass each batch's new or updated rows to ``handle``, going on where ``checkpoint`` left off.
 
-    State is committed as a batch is computed, so ``handle`` must read all of it exactly once, or
-    be wrapped in :func:`rereading`.
+    A batch is written out first. That commits the state exactly once however often the handler
+    reads it, and lets the handler's joins be planned by real sizes and adaptively, which Spark
+    does not do inside a stateful stream.
     """
+
+    def handle_stored(batch: DataFrame, batch_id: int) -> None:
+        with temporarily_stored(stream.sparkSession, batch) as stored:
+            handle(stored, batch_id)
+
     trigger = {"processingTime": intake.interval} if intake.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_stored).trigger(**trigger)
     with _defaults(stream.sparkSession, STATE_STORE_DEFAULTS):
         query = writer.option("checkpointLocation", checkpoint).start()
     try:

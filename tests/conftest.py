@@ -18,7 +18,10 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         # The inputs are so small that the optimizing compiler would never pay for itself.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+        "spark.buffer.pageSize": "1m",
     }
     session = build_session("halfstar tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -27,11 +30,12 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def awkward_spark(spark) -> SparkSession:
-    """A session far from UTC and without ANSI mode, in which no table may be broadcast."""
+    """A session far from UTC, without ANSI mode, automatic broadcasts or fused stages."""
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
     session.conf.set("spark.sql.ansi.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.codegen.wholeStage", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     return session
 

@@ -52,6 +52,11 @@ def test_a_third_of_the_rows_under_one_key_is_spread_out(cluster_like):
     assert largest_partition(lookup(rows, table, ["k"])) < 3000
 
 
+def test_a_frequent_key_within_one_input_partition_is_spread_out(cluster_like):
+    rows = cluster_like.range(0, 30_000, 1, 1).selectExpr("id", "if(id % 3 = 0, 7, id) AS k")
+    assert largest_partition(lookup(rows, cluster_like.range(2000).toDF("k"), ["k"])) < 3000
+
+
 def test_even_keys_need_no_salt(cluster_like):
     assert hot_keys(cluster_like.range(100_000), ["id"]) is None
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.frames import small_table
 from halfstar.plans.common_sql import STANDARD_ORDER
-from halfstar.session import concurrently
+from halfstar.session import map_concurrently
 from halfstar.streaming import activity, ingest, modelling, results_sql, runner, sinks
 from halfstar.streaming.runner import Intake
 from halfstar.streaming.sinks import AppendTable, KeyedTable
@@ -67,7 +67,7 @@ def resumed(spark, odd_dir, root):
             inputs.arrow_table("rating_feed", DELIVERIES[number]),
             root / "inbox" / f"{number}.parquet",
         )
-        return dict(zip(jobs, concurrently(spark, *[partial(action, job) for job in jobs])))
+        return map_concurrently(spark, action, jobs)
 
     deliver(0, run)
     with pytest.MonkeyPatch.context() as patch:
