@@ -95,7 +95,7 @@ def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the model as a recommender: how well it orders each user's newly rated movies."""
+    """Assess the model as a recommender: how well it orders each user's newly rated movies."""
     scored = scored_messages(spark, data_dir).select("message_id", *PAIR, "rating", "prediction")
     movies = materialize(latest(scored, PAIR, ["message_id"]).drop("message_id"))
     gain = F.col("rating") / F.log2(F.col("place") + 1)

@@ -13,6 +13,7 @@ from halfstar.sources.datasets import read_dataset
 from halfstar.sources.lines import (
     accepted_movies,
     accepted_ratings,
+    holds_parts,
     read_lines,
     rejected_movies,
     rejected_ratings,
@@ -26,11 +27,9 @@ MOVIES_MEMBER = "movies.dat"
 ARCHIVE_TABLES = ("movie_ratings", "quarantine/archives", "quarantine/archive_lines")
 
 
-def load_rating_files(
-    spark: SparkSession, folder: str, out_dir: str | None = None, in_parts: bool = False
-) -> DataFrame:
+def load_rating_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Load a folder of rating text files into table ``ratings`` and quarantine the other lines."""
-    lines = read_lines(spark.read, folder, in_parts)
+    lines = read_lines(spark.read, folder, holds_parts(spark, folder))
     tables = {
         "ratings": accepted_ratings(lines).select(*RATING_COLUMNS),
         "quarantine/rating_lines": rejected_ratings(lines),

@@ -7,12 +7,13 @@ keep its other columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from halfstar.functions.ratings import on_scale
 from halfstar.functions.text import matches_whole, split_fixed
+from halfstar.storage import files
 
 # The grammar of the two line formats. Spaces around a rating field or a movie id are ignored.
 MOVIE_SEPARATOR = "::"
@@ -22,6 +23,11 @@ STARS = r"[0-9]+(?:\.[0-9]+)?"
 EPOCH_SECONDS = "[0-9]{0,11}"
 
 
+def holds_parts(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder's files were delivered in pieces, as :func:`read_lines` describes."""
+    return bool(files.matching(spark, f"{folder}/file_name=*"))
+
+
 def read_lines(
     reader: DataFrameReader | DataStreamReader, folder: str, in_parts: bool = False
 ) -> DataFrame:
