@@ -43,11 +43,11 @@ def movie_correlations(
     segments = materialize(_segments(lookup(ratings, support, ["movie_id"], "left_semi"), blocks))
     routed, limit = _route(segments, blocks), OVERLOAD * ratings_per_block
     tasks = blocks * (blocks + 1) + size // limit
-    if size <= limit:
+    loads = _overloaded_tiles(routed, limit) if size > limit else None
+    if loads is None:
         return _pearson(_multiply(routed.withColumn("shards", F.lit(1)), min_common, tasks))
 
-    loads = routed.groupBy("tile").agg(F.ceil(F.sum("length") / limit).alias("shards"))
-    divided = lookup(routed, materialize(loads), ["tile"], few_keys=True)
+    divided = lookup(routed, loads, ["tile"], few_keys=True).fillna({"shards": 1})
     sums = [F.sum(name).alias(name) for name in MOMENTS]
     moments = _multiply(divided, min_common, tasks).groupBy("movie_a", "movie_b").agg(*sums)
     return _pearson(moments.where(F.col("n") >= min_common))
@@ -82,6 +82,13 @@ def _route(segments: DataFrame, blocks: int) -> DataFrame:
     )
 
 
+def _overloaded_tiles(routed: DataFrame, limit: int) -> DataFrame | None:
+    """The tiles with over ``limit`` ratings and the ``shards`` they need, if there are any."""
+    loads = routed.groupBy("tile").agg(F.ceil(F.sum("length") / limit).alias("shards"))
+    overloaded, found = materialize_with(loads.where("shards > 1"), tiles=F.count("*"))
+    return overloaded if found["tiles"] else None
+
+
 def _multiply(routed: DataFrame, min_common: int, tasks: int) -> DataFrame:
     shard = F.pmod(F.xxhash64("user_id"), "shards")
     # A shard sees only some of the users, so it cannot yet tell which pairs have enough of them.

@@ -82,9 +82,8 @@ class Facts:
         if hot is None:
             return _equi_join(joined, side.table, side.keys, side.nullable, side.how)
         dealt, copied = _deal(joined, hot, side.keys), _copy(side.table, hot, side.keys)
-        return _equi_join(dealt, copied, [*side.keys, "_salt"], side.nullable, side.how).drop(
-            "_salt"
-        )
+        salted_keys = [*side.keys, "_salt"]
+        return _equi_join(dealt, copied, salted_keys, side.nullable, side.how).drop("_salt")
 
     def _hot(self, keys: Sequence[str]) -> DataFrame | None:
         if tuple(keys) not in self._hot_keys:
@@ -109,15 +108,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
     Shares are estimated from a sample. They decide where rows are joined, never whether.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
+    all_salts = shuffle_partitions(rows.sparkSession) * SALTS_PER_PARTITION
     sample = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0)
     counts = sample.groupingSets([list(keys), []], *keys).agg(
         F.grouping_id().alias("_is_total"), F.count("*").alias("_n")
     )
-    leaders = counts.orderBy(F.desc("_is_total"), F.desc("_n")).limit(MAX_HOT_KEYS + 1).collect()
+    by_size = counts.orderBy(F.desc("_is_total"), F.desc("_n"))
+    leaders = by_size.limit(1 + min(all_salts, MAX_HOT_KEYS)).collect()
     hot = []
     for row in leaders[1:]:
-        salts = math.ceil(row["_n"] / leaders[0]["_n"] * partitions * SALTS_PER_PARTITION)
+        salts = math.ceil(row["_n"] / leaders[0]["_n"] * all_salts)
         if salts > 1:
             hot.append((*row[: len(keys)], salts))
     schema = sample.withColumn("_salts", F.lit(1)).schema

@@ -21,6 +21,7 @@ MISS_RATE = 0.01
 # The Jaccard similarity expected of unrelated users, which decides how selective a band must be.
 BACKGROUND = 1 / 30
 MIN_BAND_WIDTH = 3
+BANDS_PER_AGGREGATE = 8
 CROWDED_BUCKET = 200
 MOVIES_PER_PIECE = 100_000
 
@@ -64,12 +65,19 @@ def _clustered(sets: DataFrame) -> DataFrame:
 
 
 def _band_buckets(sets: DataFrame, width: int, bands: int) -> DataFrame:
-    per_band = sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    minima = [F.min(F.xxhash64(F.col("band") * width + row, "movie_id")) for row in range(width)]
+    """Each user's ``bucket`` in at least ``bands`` bands, of which one aggregate holds several."""
+
+    def bucket(band: int) -> str:
+        seeds = [f"(first_band + {band}) * {width} + {row}" for row in range(width)]
+        return f"xxhash64({', '.join(f'min(xxhash64({seed}, movie_id))' for seed in seeds)})"
+
+    first_bands = F.lit(list(range(0, bands, BANDS_PER_AGGREGATE)))
+    buckets = F.expr(f"array({', '.join(map(bucket, range(BANDS_PER_AGGREGATE)))})")
     return (
-        per_band.groupBy("user_id", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
+        sets.withColumn("first_band", F.explode(first_bands))
+        .groupBy("user_id", "size", "first_band")
+        .agg(buckets.alias("buckets"))
+        .select("user_id", "size", F.explode("buckets").alias("bucket"))
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -34,18 +35,11 @@ class _Block(NamedTuple):
     def of(cls, segments: pa.Table) -> _Block:
         segments = segments.sort_by("user_id")
         lengths = segments["length"].to_numpy()
-        movie_ids, movie = np.unique(
-            pc.list_flatten(segments["movies"]).to_numpy(), return_inverse=True
-        )
+        ids, rating = (pc.list_flatten(segments[name]).to_numpy() for name in ("movies", "ratings"))
+        movie_ids, movie = np.unique(ids, return_inverse=True)
         user = np.repeat(np.arange(len(lengths)), lengths)
         order = np.argsort(user * len(movie_ids) + movie)
-        return cls(
-            movie_ids,
-            lengths,
-            user,
-            movie[order],
-            pc.list_flatten(segments["ratings"]).to_numpy()[order],
-        )
+        return cls(movie_ids, lengths, user, movie[order], rating[order])
 
     def dense(self, users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per movie, one bit for each of ``users`` who rated it; and those users' full rows."""
@@ -58,55 +52,59 @@ class _Block(NamedTuple):
         return bits, rows
 
 
-def tile_moments(tile: pa.Table) -> pa.Table:
-    """Count and sum the ratings of every pair of movies that ``min_common`` users share.
+class _Tile:
+    """Two blocks with the same users, or on the diagonal one block twice.
 
-    Such a pair has a user outside any ``min_common - 1`` users. The most active ones therefore
-    propose no pairs and only add to those that others propose, which keeps their cost linear.
+    A pair of movies with ``min_common`` users has one outside any ``min_common - 1`` users. The
+    busiest therefore propose no pairs and only add to those that others propose, which keeps a
+    user who rated everything from costing the square of that.
     """
-    min_common = tile["min_common"][0].as_py()
-    diagonal = pc.all(tile["is_left"]).as_py()
-    left = _Block.of(tile.filter(tile["is_left"]))
-    right = left if diagonal else _Block.of(tile.filter(pc.invert(tile["is_left"])))
-
-    busiest = np.argsort(-left.lengths * right.lengths)[: min(min_common - 1, MAX_DENSE_USERS)]
-    (left_bits, left_rows), (right_bits, right_rows) = left.dense(busiest), right.dense(busiest)
-
-    # Each left entry meets a run of its user's right entries: on the diagonal, the later ones.
-    run_end = np.cumsum(right.lengths)[left.user]
-    run_length = run_end - np.arange(1, len(run_end) + 1) if diagonal else right.lengths[left.user]
-    run_length[np.isin(left.user, busiest)] = 0
-
-    parts = []
-    for entries in _steps(left.movie, run_length):
-        lengths = run_length[entries]
+
+    def __init__(self, left: _Block, right: _Block, min_common: int):
+        self.left, self.right, self.min_common = left, right, min_common
+        busiest = np.argsort(-left.lengths * right.lengths)[: min(min_common - 1, MAX_DENSE_USERS)]
+        self.left_bits, self.left_rows = left.dense(busiest)
+        self.right_bits, self.right_rows = right.dense(busiest)
+
+        # Each left entry meets a run of its user's right entries: on the diagonal, the later ones.
+        self.run_end = np.cumsum(right.lengths)[left.user]
+        later = self.run_end - np.arange(1, len(left.user) + 1)
+        self.run_length = later if left is right else right.lengths[left.user]
+        self.run_length[np.isin(left.user, busiest)] = 0
+
+    def moments(self, entries: np.ndarray) -> pa.Table:
+        """The moments of the qualifying pairs whose left movie has its entries among these."""
+        left, right, lengths = self.left, self.right, self.run_length[entries]
         i = np.repeat(entries, lengths)
-        j = np.repeat(run_end[entries] - np.cumsum(lengths), lengths) + np.arange(len(i))
-        width = len(right.movie_ids)
-        cells, cell, n = np.unique(
-            left.movie[i] * width + right.movie[j], return_inverse=True, return_counts=True
-        )
-        a, b = np.divmod(cells, width)
-        shared = left_bits[a] & right_bits[b]
-        n += np.bitwise_count(shared)
-
-        keep = n >= min_common
-        a, b, shared, used = a[keep], b[keep], shared[keep], keep[cell]
-        samples = [((np.cumsum(keep) - 1)[cell[used]], left.rating[i[used]], right.rating[j[used]])]
-        for slot in range(len(busiest)):
+        j = np.repeat(self.run_end[entries] - np.cumsum(lengths), lengths) + np.arange(len(i))
+        codes = left.movie[i] * len(right.movie_ids) + right.movie[j]
+        codes, pair, n = np.unique(codes, return_inverse=True, return_counts=True)
+        a, b = np.divmod(codes, len(right.movie_ids))
+        n += np.bitwise_count(self.left_bits[a] & self.right_bits[b])
+
+        keep = n >= self.min_common
+        a, b, used = a[keep], b[keep], keep[pair]
+        proposed = (np.cumsum(keep) - 1)[pair[used]], left.rating[i[used]], right.rating[j[used]]
+        pair, x, y = map(np.concatenate, zip(proposed, *self._from_busiest(a, b)))
+        sums = [np.bincount(pair, v, len(a)).astype(float) for v in (x, y, x * x, y * y, x * y)]
+        columns = [left.movie_ids[a], right.movie_ids[b], n[keep], *sums]
+        return pa.table(columns, ["movie_a", "movie_b", *MOMENTS])
+
+    def _from_busiest(self, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each of the busiest users: which of these pairs they rated, and both ratings."""
+        shared = self.left_bits[a] & self.right_bits[b]
+        for slot in range(len(self.left_rows)):
             pair = np.flatnonzero(shared >> slot & 1)
-            samples.append((pair, left_rows[slot, a[pair]], right_rows[slot, b[pair]]))
-        pair, x, y = (np.concatenate(column) for column in zip(*samples))
-        sums = [
-            np.bincount(pair, terms, len(a)).astype(float) for terms in (x, y, x * x, y * y, x * y)
-        ]
-        parts.append(
-            pa.table(
-                [left.movie_ids[a], right.movie_ids[b], n[keep], *sums],
-                ["movie_a", "movie_b", *MOMENTS],
-            )
-        )
-    return pa.concat_tables(parts)
+            yield pair, self.left_rows[slot, a[pair]], self.right_rows[slot, b[pair]]
+
+
+def tile_moments(segments: pa.Table) -> pa.Table:
+    """Count and sum the ratings of every pair of movies that ``min_common`` users share."""
+    is_left = segments["is_left"]
+    left = _Block.of(segments.filter(is_left))
+    right = left if pc.all(is_left).as_py() else _Block.of(segments.filter(pc.invert(is_left)))
+    tile = _Tile(left, right, segments["min_common"][0].as_py())
+    return pa.concat_tables(map(tile.moments, _steps(left.movie, tile.run_length)))
 
 
 def _steps(movie: np.ndarray, products: np.ndarray) -> list[np.ndarray]:

@@ -31,9 +31,8 @@ HALF_STAR = 0.5
 
 def prepare_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each valid rating with its genres and both years, and quarantine the rest."""
-    ratings, movies = read_dataset(spark, data_dir, "ratings"), read_dataset(
-        spark, data_dir, "movies"
-    )
+    ratings = read_dataset(spark, data_dir, "ratings")
+    movies = read_dataset(spark, data_dir, "movies")
     tables = {
         "prepared_ratings": with_features(valid(ratings), movies).select(*PREPARED_COLUMNS),
         "quarantine/ratings": invalid(ratings),
@@ -78,18 +77,18 @@ def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     findings.append("unlisted_movie")
 
     totals = per_movie.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in findings])
-    report = totals.withColumn("total", F.col("all_rows")).unpivot(
-        "total", findings, "finding", "n_rows"
+    return (
+        totals.withColumn("total", F.col("all_rows"))
+        .unpivot("total", findings, "finding", "n_rows")
+        .select("finding", "n_rows", F.try_divide("n_rows", "total").alias("share"))
     )
-    return report.select("finding", "n_rows", F.try_divide("n_rows", "total").alias("share"))
 
 
 def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the movies that are unlisted, unrated, or lack a year or genres, with their ratings."""
     rated = history(spark, data_dir).groupBy("movie_id").agg(F.count("*").alias("n_ratings"))
-    catalog = movie_features(read_dataset(spark, data_dir, "movies")).withColumn(
-        "listed", F.lit(True)
-    )
+    catalog = movie_features(read_dataset(spark, data_dir, "movies"))
+    movies = catalog.withColumn("listed", F.lit(True)).join(rated, "movie_id", "full")
     listed = F.col("listed").isNotNull()
     gaps = F.array(
         F.when(~listed, "unlisted"),
@@ -97,9 +96,10 @@ def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(listed & F.col("release_year").isNull(), "no_year"),
         F.when(listed & (F.coalesce("genres", F.lit("")) == ""), "no_genres"),
     )
-    movies = catalog.join(rated, "movie_id", "full").fillna({"n_ratings": 0})
-    return movies.select("movie_id", F.explode(gaps).alias("gap"), "n_ratings").dropna(
-        subset=["gap"]
+    return (
+        movies.fillna({"n_ratings": 0})
+        .select("movie_id", F.explode(gaps).alias("gap"), "n_ratings")
+        .dropna(subset=["gap"])
     )
 
 
@@ -116,23 +116,16 @@ def upsert_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
     feed = read_dataset(spark, data_dir, "rating_feed")
-    tables = {
-        "current_ratings": upsert(
-            stored, valid(feed).select(*stored.columns), PAIR, RATING_PRECEDENCE
-        ),
-        "quarantine/feed": invalid(feed),
-    }
+    merged = upsert(stored, valid(feed).select(*stored.columns), PAIR, RATING_PRECEDENCE)
+    written = write_tables(folder, {"current_ratings": merged, "quarantine/feed": invalid(feed)})
     origin = F.when(F.col("message_id").isNull(), "history").otherwise("feed")
-    return write_tables(folder, tables)["current_ratings"].select(
-        *RATING_COLUMNS, origin.alias("origin")
-    )
+    return written["current_ratings"].select(*RATING_COLUMNS, origin.alias("origin"))
 
 
 def catalog_corrections(lines: DataFrame) -> DataFrame:
     """The last accepted line of each movie, as ``movie_id, title, genres``."""
-    return latest(accepted_movies(lines), ["movie_id"], ["line_id"]).select(
-        "movie_id", "title", "genres"
-    )
+    winners = latest(accepted_movies(lines), ["movie_id"], ["line_id"])
+    return winners.select("movie_id", "title", "genres")
 
 
 def upsert_movie_catalog(
@@ -144,9 +137,8 @@ def upsert_movie_catalog(
     with that starting point, so a rerun reports the same.
     """
     folder = output_folder(spark, out_dir)
-    movies, lines = read_dataset(spark, data_dir, "movies"), read_dataset(
-        spark, data_dir, "movie_lines"
-    )
+    movies = read_dataset(spark, data_dir, "movies")
+    lines = read_dataset(spark, data_dir, "movie_lines")
     stored = read_or_build(spark, f"{folder}/catalog", lambda: movies)
     corrections = catalog_corrections(lines)
     tables = {

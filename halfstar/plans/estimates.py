@@ -81,9 +81,8 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
             F.percentile_approx(F.abs("error"), shares, QUANTILE_ACCURACY).alias("errors"),
         )
     )
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(ERROR_PERCENTILES)), "errors")).alias(
-        "pct", "abs_error"
-    )
+    errors = F.map_from_arrays(F.lit(list(ERROR_PERCENTILES)), "errors")
+    by_percent = F.explode(errors).alias("pct", "abs_error")
     return years.select("*", by_percent).select("rating_year", "pct", "n_ratings", "abs_error")
 
 

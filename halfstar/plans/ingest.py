@@ -73,9 +73,8 @@ def ingest_archives(spark: SparkSession, folder: str, out_dir: str | None = None
     blocks = materialize(
         read_members(read_archives(spark, folder), [RATINGS_MEMBER, MOVIES_MEMBER])
     )
-    rating_lines, movie_lines = member_lines(blocks, RATINGS_MEMBER), member_lines(
-        blocks, MOVIES_MEMBER
-    )
+    rating_lines = member_lines(blocks, RATINGS_MEMBER)
+    movie_lines = member_lines(blocks, MOVIES_MEMBER)
 
     listings = latest(
         accepted_movies(movie_lines), ["movie_id"], ["archive_id", "archive_name", "block", "line"]

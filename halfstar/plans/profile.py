@@ -38,9 +38,8 @@ class Profile:
         if movies is None:
             by_movie = _count_by(ratings, "movie_id", "genres", "release_year")
         else:
-            by_movie = _count_by(ratings, "movie_id").join(
-                movie_features(movies), "movie_id", "left"
-            )
+            catalog = movie_features(movies)
+            by_movie = _count_by(ratings, "movie_id").join(catalog, "movie_id", "left")
             ratings = with_rating_year(ratings)
         return cls(
             by_movie, *[_count_by(ratings, key) for key in ("user_id", "rating_year", "rating")]

@@ -30,10 +30,8 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 
 def movie_partners(current: DataFrame) -> DataFrame:
     """Each movie's most positively correlated movies, in order."""
-    pairs = movie_correlations(current, MIN_COMMON_USERS).where(
-        F.col("similarity") > MIN_SIMILARITY
-    )
-    both_ways = pairs.selectExpr(
+    pairs = movie_correlations(current, MIN_COMMON_USERS)
+    both_ways = pairs.where(F.col("similarity") > MIN_SIMILARITY).selectExpr(
         "stack(2, movie_a, movie_b, movie_b, movie_a) AS (movie_id, similar_id)",
         "n_common",
         "similarity",

@@ -10,6 +10,7 @@ from __future__ import annotations
 import io
 import lzma
 import posixpath
+import struct
 import sys
 import zipfile
 import zlib
@@ -37,6 +38,7 @@ DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
+    struct.error,
     EOFError,
     OSError,
     OverflowError,
@@ -53,21 +55,19 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     The id is the number that ends the file's name, as in ``volume-0042.zip``, or null.
     """
     scanned = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
-    tasks = max(
-        spark.sparkContext.defaultParallelism, estimated_bytes(scanned) // ZIP_BYTES_PER_TASK
-    )
-    found = scanned.select(F.substring_index("path", "/", -1).alias("archive_name"), "content")
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, estimated_bytes(scanned) // ZIP_BYTES_PER_TASK)
+    name = F.substring_index("path", "/", -1).alias("archive_name")
+    found = scanned.coalesce(tasks).select(name, F.col("content").alias("zip_bytes"))
+
     # Spark lists an empty file but never scans it, and a failed download must still be reported.
     names = [(unquote(posixpath.basename(path)),) for path in scanned.inputFiles()]
-    empty = small_table(spark, names, "archive_name STRING").join(
-        found.coalesce(tasks), "archive_name", "left_anti"
-    )
+    listed = small_table(spark, names, "archive_name STRING")
+    empty = listed.join(found, "archive_name", "left_anti").hint("rebalance")
+    archives = found.union(empty.withColumn("zip_bytes", F.lit(b"")))
+
     number = F.regexp_extract("archive_name", r"((?:^-)?[0-9]+)\.zip$", 1).try_cast("long")
-    return (
-        found.coalesce(tasks)
-        .unionByName(empty.withColumn("content", F.lit(b"")).hint("rebalance"))
-        .select(number.alias("archive_id"), "archive_name", F.col("content").alias("zip_bytes"))
-    )
+    return archives.select(number.alias("archive_id"), "*")
 
 
 def list_members(archives: DataFrame) -> DataFrame:

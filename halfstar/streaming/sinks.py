@@ -46,7 +46,7 @@ class AppendTable:
 class KeyedTable:
     """A table in which a batch replaces all rows of the keys that it writes.
 
-    A batch stores only its changes, so its cost follows its own size and not the table's. Every
+    A batch stores only its changes, so what it writes follows its own size, not the table's. Every
     few batches the whole table is stored, which bounds the change sets that a reader must merge.
     ``derived`` columns are recomputed whenever totals are added.
     """
@@ -93,17 +93,11 @@ class KeyedTable:
         """The last whole table and the change sets after it, oldest first."""
         snapshots = _finished(self.spark, self.path, "snapshot", before)
         since = max(snapshots, default=-1)
-        changes = [
-            folder
-            for n, folder in _finished(self.spark, self.path, "changes", before).items()
-            if n > since
-        ]
-        folders = [snapshots[since], *changes] if snapshots else changes
-        start = [] if snapshots or self.initial is None else [self.initial]
-        return [
-            *start,
-            *[self.spark.read.schema(self.schema).parquet(folder) for folder in folders],
-        ]
+        changes = _finished(self.spark, self.path, "changes", before)
+        reader = self.spark.read.schema(self.schema)
+        whole = reader.parquet(snapshots[since]) if snapshots else self.initial
+        later = [reader.parquet(folder) for n, folder in changes.items() if n > since]
+        return later if whole is None else [whole, *later]
 
 
 def _finished(

@@ -6,6 +6,7 @@ import zipfile
 
 import pytest
 
+from halfstar.operators.frames import small_table
 from halfstar.plans import ingest
 from halfstar.sources import archives
 from halfstar.storage.tables import read_table
@@ -106,6 +107,21 @@ def test_ratings_get_the_last_listing_and_broken_archives_give_nothing(spark, vo
     ]
 
 
+def test_no_damage_to_any_byte_stops_the_job(spark):
+    methods = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2)
+    sound = [zipped({"ratings.dat": "1::1::4::10\n" * 20}, method) for method in methods]
+    damaged = [
+        content[:at] + rest
+        for content in sound
+        for at in range(len(content))
+        for rest in (b"", b"\x00" + content[at + 1 :], b"\xff" + content[at + 1 :])
+    ]
+    rows = [(number, f"{number}.zip", content) for number, content in enumerate(damaged)]
+    table = small_table(spark, rows, "archive_id BIGINT, archive_name STRING, zip_bytes BINARY")
+    members = archives.list_members(table)
+    assert set(rows_of(members, "readable", "n_lines")) == {(False, None), (True, 20)}
+
+
 def test_an_empty_folder_gives_empty_tables(spark, tmp_path):
     for job in (ingest.archive_manifest, ingest.ingest_archives, ingest.load_rating_files):
         assert job(spark, str(tmp_path)).count() == 0
