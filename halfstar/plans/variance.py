@@ -30,8 +30,8 @@ def estimated_lambdas(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     n, values = F.col("n_ratings"), F.col("n_values")
     within = F.try_divide("residual_ss", n - values)
-    removed = F.get("squares", F.col("stage") - 1) - F.col("residual_ss")
-    between = F.try_divide(removed - (values - 1) * within, n - F.col("squared_sizes") / n)
+    beyond_chance = F.col("effect_ss") - (values - 1) * within
+    between = F.try_divide(beyond_chance, n - F.col("squared_sizes") / n)
     return (
         _stage_squares(prepared_history(spark, data_dir))
         .where("stage > 0")
@@ -68,7 +68,7 @@ def rating_noise_floor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stage_squares(rows: DataFrame) -> DataFrame:
-    """Per stage of the unregularized fit: its ``residual_ss``, and the sizes of its groups.
+    """Per stage of the unregularized fit: the squares that it leaves and removes, and its sizes.
 
     Every row also has the ``squares`` of all stages and whether the rating ``varies`` at all.
     """
@@ -82,6 +82,7 @@ def _stage_squares(rows: DataFrame) -> DataFrame:
         F.count("*").alias("n_values"),
         F.sum("n_ratings").alias("n_ratings"),
         F.sum(F.pow("n_ratings", 2)).alias("squared_sizes"),
+        F.sum(F.col("n_ratings") * F.pow("effect", 2)).alias("effect_ss"),
     )
     names = F.lit([MEAN, *[factor.name for factor in model.effects]])
     return stages.withColumn("factor", names[F.col("stage")]).join(sizes, "factor")
