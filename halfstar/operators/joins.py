@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import math
 import operator
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.frames import estimated_bytes, small_table
@@ -24,7 +25,8 @@ from halfstar.storage.scratch import materialize
 MAX_HOT_KEYS = 10_000
 HOT_KEY_SAMPLE = 0.02
 SALTS_PER_PARTITION = 4
-FEW_KEYS_BROADCAST_BYTES = 64 << 20
+FEW_KEYS_BROADCAST_BYTES = 1 << 20
+UNSTABLE_TYPES = r"\b(map|variant|float|double)\b(?!:)"
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,7 @@ class Side:
 
     ``how`` is left, inner, left_semi or left_anti. Under a key in ``nullable``, null matches null.
     ``few_keys`` marks keys, such as years, whose number does not grow with the data. Shuffling by
-    those is a last resort, so their table has a size limit of its own instead of the session's.
+    those is a last resort, so their table is broadcast up to 1 MB whatever the session's limit.
     """
 
     table: DataFrame
@@ -44,9 +46,8 @@ class Side:
 
     def is_small(self) -> bool:
         """Whether the table may be broadcast."""
-        if self.few_keys:
-            return estimated_bytes(self.table) <= FEW_KEYS_BROADCAST_BYTES
-        return fits_broadcast(self.table)
+        is_tiny = self.few_keys and estimated_bytes(self.table) <= FEW_KEYS_BROADCAST_BYTES
+        return is_tiny or fits_broadcast(self.table)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -81,8 +82,8 @@ class Facts:
         hot = self._hot(side.keys)
         if hot is None:
             return _equi_join(joined, side.table, side.keys, side.nullable, side.how)
-        dealt, copied = _deal(joined, hot, side.keys), _copy(side.table, hot, side.keys)
-        salted_keys = [*side.keys, "_salt"]
+        dealt = _deal(joined, hot, side.keys, _row_hash(self.rows))
+        copied, salted_keys = _copy(side.table, hot, side.keys), [*side.keys, "_salt"]
         return _equi_join(dealt, copied, salted_keys, side.nullable, side.how).drop("_salt")
 
     def _hot(self, keys: Sequence[str]) -> DataFrame | None:
@@ -128,11 +129,18 @@ def _with_salt_count(frame: DataFrame, hot: DataFrame, keys: Sequence[str]) -> D
     return _equi_join(frame, F.broadcast(hot), keys, keys, "left").fillna({"_salts": 1})
 
 
-def _deal(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Another id separates the rows of one source partition, and the partition separates even
-    # identical rows. Unlike a random number, both are the same when a task is retried.
-    other_ids = [name for name, kind in rows.dtypes if kind == "bigint" and name not in keys]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *other_ids[:1]), "_salts")
+def _row_hash(rows: DataFrame) -> Column:
+    """A number that tells rows apart and, unlike a random one, is the same when a task is retried.
+
+    The partition separates even identical rows. Maps and variants cannot be hashed, and a sum of
+    floats may come out differently in a retry, so those columns are left out.
+    """
+    stable = [name for name, kind in rows.dtypes if not re.search(UNSTABLE_TYPES, kind)]
+    return F.hash(F.spark_partition_id(), *stable)
+
+
+def _deal(rows: DataFrame, hot: DataFrame, keys: Sequence[str], row_hash: Column) -> DataFrame:
+    salt = F.pmod(row_hash, "_salts")
     return _with_salt_count(rows, hot, keys).withColumn("_salt", salt).drop("_salts")
 
 

@@ -52,8 +52,10 @@ def test_a_third_of_the_rows_under_one_key_is_spread_out(cluster_like):
     assert largest_partition(lookup(rows, table, ["k"])) < 3000
 
 
-def test_a_frequent_key_within_one_input_partition_is_spread_out(cluster_like):
-    rows = cluster_like.range(0, 30_000, 1, 1).selectExpr("id", "if(id % 3 = 0, 7, id) AS k")
+def test_one_user_and_movie_within_one_input_partition_are_spread_out(cluster_like):
+    rows = cluster_like.range(0, 30_000, 1, 1).selectExpr(
+        "1L AS user_id", "map(1, 2) AS extra", "if(id % 3 = 0, 7, id) AS k", "id AS rated_at"
+    )
     assert largest_partition(lookup(rows, cluster_like.range(2000).toDF("k"), ["k"])) < 3000
 
 
@@ -65,6 +67,7 @@ def test_only_a_table_within_the_threshold_is_broadcast(spark):
     rows = spark.range(100_000)
     assert "BroadcastHashJoin" in plan_of(lookup(rows, spark.range(10), ["id"]))
     assert "Broadcast" not in plan_of(lookup(rows, spark.range(10**9), ["id"]))
+    assert "Broadcast" not in plan_of(lookup(rows, spark.range(6 * 10**6), ["id"], few_keys=True))
 
 
 @pytest.mark.parametrize("session", ["spark", "awkward_spark"])
