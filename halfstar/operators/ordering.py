@@ -28,7 +28,9 @@ def running_total(
         frame.sparkSession, zip([part for part, _ in totals], starts), "_range INT, _offset BIGINT"
     )
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = ranged.join(F.broadcast(offsets), "_range").withColumn(
+    # Hashing the range numbers would give some tasks several ranges and others none.
+    dealt = ranged.repartitionById(max(len(totals), 1), "_range")
+    summed = dealt.join(F.broadcast(offsets), "_range").withColumn(
         name, F.col("_offset") + F.sum(weight).over(so_far)
     )
     return summed.drop("_range", "_offset"), starts[-1]
