@@ -6,6 +6,7 @@ and gives later joins its real size instead of an estimate.
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import threading
 import uuid
@@ -21,7 +22,7 @@ from halfstar.storage import files
 
 _scratch_folders: dict[str, str] = {}
 _setup = threading.RLock()
-_tables_made: ContextVar[list[str]] = ContextVar("tables_made")
+_tables_made: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("tables_made")
 
 Arguments = ParamSpec("Arguments")
 
@@ -61,7 +62,7 @@ def materialize(frame: DataFrame, options: Mapping[str, str] | None = None) -> D
     spark = frame.sparkSession
     path = scratch_path(spark)
     frame.write.options(**options or {}).parquet(path)
-    _tables_made.get([]).append(path)
+    _tables_made.get([]).append((spark, path))
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -84,22 +85,37 @@ def temporarily_stored(spark: SparkSession, frame: DataFrame) -> Iterator[DataFr
 
 
 def tidies_up(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
-    """When ``job`` returns, remove the tables that it materialized and its result does not read."""
+    """When ``job`` ends, remove the tables that it materialized and that no result of it reads."""
 
     @wraps(job)
     def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
-        made: list[str] = []
+        made, still_read = [], set()
         token = _tables_made.set(made)
         try:
             result = job(*args, **kwargs)
+            still_read = _table_names(result)
+            return result
         finally:
             _tables_made.reset(token)
-        still_read = {file.split("/")[-2] for file in result.inputFiles()}
-        for path in made:
-            if path.split("/")[-1] in still_read:
-                _tables_made.get([]).append(path)
-            else:
-                files.remove_own_folder(result.sparkSession, path)
-        return result
+            for spark, path in made:
+                if posixpath.basename(path) in still_read:
+                    _tables_made.get([]).append((spark, path))
+                else:
+                    files.remove_own_folder(spark, path)
 
     return run
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove now the tables behind ``frames`` that the running :func:`tidies_up` job made.
+
+    Loops call this for the tables of their previous step. Any other table is left alone.
+    """
+    names, made = set().union(*map(_table_names, frames)), _tables_made.get([])
+    for spark, path in [table for table in made if posixpath.basename(table[1]) in names]:
+        files.remove_own_folder(spark, path)
+        made.remove((spark, path))
+
+
+def _table_names(frame: DataFrame) -> set[str]:
+    return {file.split("/")[-2] for file in frame.inputFiles()}

@@ -9,7 +9,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from halfstar.sources.datasets import SchemaMismatch, read_dataset
-from halfstar.storage.scratch import materialize, materialize_with, shared_folder
+from halfstar.storage.files import matching
+from halfstar.storage.scratch import (
+    materialize,
+    materialize_with,
+    release,
+    shared_folder,
+    tidies_up,
+)
 from halfstar.storage.tables import read_or_build, read_table, table_exists, write_table
 from tests.comparison import rows_of
 
@@ -62,6 +69,24 @@ def test_totals_come_with_the_write(spark, size, expected):
     assert materialize_with(spark.range(size), n=F.count("*"), total=F.sum("id"))[1] == expected
 
 
+def test_a_job_removes_only_its_own_tables_and_does_so_when_it_fails(spark):
+    given, made = materialize(spark.range(1)), []
+
+    def exists(table):
+        return bool(matching(spark, table.inputFiles()[0]))
+
+    @tidies_up
+    def job():
+        made.extend([materialize(given), materialize(given)])
+        release(given, made[0])
+        assert [*map(exists, [given, *made])] == [True, False, True]
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        job()
+    assert [*map(exists, [given, *made])] == [True, False, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
