@@ -2,9 +2,9 @@
 
 TOP_INNER_PRODUCTS = """
 WITH whole AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)) AS vector
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
     FROM embeddings
-    WHERE len(embedding) > 0 AND len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(embedding) > 0 AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scores AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
     FROM whole q JOIN whole c ON len(q.vector) = len(c.vector) AND q.vec_id <> c.vec_id
