@@ -161,8 +161,8 @@ def restate_prepared_ratings(
 ) -> DataFrame:
     """Carry catalog corrections into the stored prepared ratings and report each changed rating.
 
-    Changes are found per movie. Applying them sets values instead of adding rows, so it is safe
-    to repeat after a stop.
+    Every corrected movie's rows are set to its last correction, whatever they held, so the job is
+    safe to repeat after a stop or with more lines. The report compares with ``movies``.
     """
     folder = output_folder(spark, out_dir)
     movies = read_dataset(spark, data_dir, "movies")
@@ -176,11 +176,11 @@ def restate_prepared_ratings(
     old = movie_features(movies).toDF("movie_id", "old_genres", "old_release_year")
     new = movie_features(corrections).toDF("movie_id", "new_genres", "new_release_year")
     changed = ~(_same("old_genres", "new_genres") & _same("old_release_year", "new_release_year"))
-    changes = materialize(new.join(old, "movie_id", "left").where(changed))
+    corrected = new.join(old, "movie_id", "left").withColumn("corrected", F.lit(True))
 
-    marked = lookup(stored, changes, ["movie_id"])
+    marked = lookup(stored, materialize(corrected), ["movie_id"])
     updates = {
-        name: F.when(changed, F.col(f"new_{name}")).otherwise(F.col(name))
+        name: F.when(F.col("corrected"), F.col(f"new_{name}")).otherwise(F.col(name))
         for name in ("genres", "release_year")
     }
     tables = {
