@@ -27,3 +27,8 @@ def genre_names(genres: Column | str) -> Column:
     """The distinct single genres of a bar-separated string, trimmed and lower-cased."""
     names = F.transform(F.split(genres, r"\|"), lambda name: F.lower(F.trim(name)))
     return F.array_distinct(F.array_remove(names, ""))
+
+
+def percent_decoded(name: Column | str) -> Column:
+    """A name from a URI as plain text. Unlike in a form, a plus there is not a space."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -8,23 +8,28 @@ from pyspark.sql import functions as F
 from halfstar.functions.text import release_year
 from halfstar.operators.joins import lookup
 from halfstar.operators.merge import latest
-from halfstar.sources.archives import list_members, member_lines, read_archives, read_members
+from halfstar.sources.archives import list_members, member_lines, read_archives
 from halfstar.sources.datasets import read_dataset
 from halfstar.sources.lines import (
     accepted_movies,
     accepted_ratings,
     holds_parts,
+    movie_columns,
+    movie_fault,
+    rating_columns,
+    rating_fault,
     read_lines,
     rejected_movies,
     rejected_ratings,
 )
 from halfstar.sources.ratings import RATING_COLUMNS
-from halfstar.storage.scratch import materialize, output_folder, tidies_up
+from halfstar.storage.scratch import materialize, materialize_with, output_folder, tidies_up
 from halfstar.storage.tables import write_table, write_tables
 
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 ARCHIVE_TABLES = ("movie_ratings", "quarantine/archives", "quarantine/archive_lines")
+REJECT_COLUMNS = ("member_name", "raw_line", "reason")
 
 
 def load_rating_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -70,23 +75,28 @@ def ingest_archives(spark: SparkSession, folder: str, out_dir: str | None = None
     A movie may be listed in any archive; of several listings the one fetched last counts.
     Unreadable archives and rejected lines go to quarantine tables.
     """
-    blocks = materialize(
-        read_members(read_archives(spark, folder), [RATINGS_MEMBER, MOVIES_MEMBER])
-    )
-    rating_lines = member_lines(blocks, RATINGS_MEMBER)
-    movie_lines = member_lines(blocks, MOVIES_MEMBER)
-
-    listings = latest(
-        accepted_movies(movie_lines), ["movie_id"], ["archive_id", "archive_name", "block", "line"]
-    )
+    lines = member_lines(read_archives(spark, folder), [RATINGS_MEMBER, MOVIES_MEMBER])
+    parsed, found = materialize_with(_parsed(lines), broken=F.count_if(~F.col("readable")))
+    broken = parsed.where("NOT readable").select("archive_id", "archive_name")
+    if found["broken"]:
+        broken = materialize(broken)
+        parsed = lookup(parsed, broken.select("archive_name"), ["archive_name"], "left_anti")
+
+    movie_lines = parsed.where("NOT is_rating AND reason IS NULL").withColumns(movie_columns())
+    listings = latest(movie_lines, ["movie_id"], ["archive_id", "archive_name", "block", "line"])
     movies = materialize(listings.select("movie_id", "title", "genres"))
-    joined = lookup(accepted_ratings(rating_lines).select(*RATING_COLUMNS), movies, ["movie_id"])
-    broken = blocks.where(~F.col("readable")).select("archive_id", "archive_name")
-    rejects = (
-        rejected_ratings(rating_lines)
-        .unionByName(rejected_movies(movie_lines))
-        .drop("block", "line")
-    )
-
-    tables = dict(zip(ARCHIVE_TABLES, (joined, broken, rejects)))
+    ratings = parsed.where("is_rating AND reason IS NULL").select(*RATING_COLUMNS)
+    rejects = parsed.dropna(subset="reason").select(*broken.columns, *REJECT_COLUMNS)
+
+    tables = dict(zip(ARCHIVE_TABLES, (lookup(ratings, movies, ["movie_id"]), broken, rejects)))
     return write_tables(output_folder(spark, out_dir), tables)["movie_ratings"]
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Each line with its ``reason``, if it has a fault. A sound rating is typed instead of raw."""
+    is_rating = F.substring_index("member_name", "/", -1) == RATINGS_MEMBER
+    fault = F.when(is_rating, rating_fault()).otherwise(movie_fault())
+    reason = F.when(F.col("too_long"), "too_long").otherwise(fault)
+    judged = lines.withColumns({"is_rating": is_rating, "reason": reason, **rating_columns()})
+    stays_raw = F.expr("NOT is_rating OR reason IS NOT NULL")
+    return judged.withColumns({n: F.when(stays_raw, F.col(n)) for n in ("raw_line", "line")})

@@ -1,37 +1,45 @@
 """Zip archives in a folder, unpacked on the executors.
 
-Spark has no zip codec, so each task inflates its archives with ``zipfile`` and hands the text
-back in blocks of whole lines. Splitting and parsing stay in the JVM, after a shuffle that spreads
-the blocks of a large archive over the cluster. Spark reads a binary file of up to 2 GiB.
+Spark has no zip codec, so the tasks get the archives' paths. A task streams an archive of any size
+through ``zipfile`` and hands the text back in blocks of whole lines. Splitting and parsing stay in
+the JVM, after a shuffle that spreads the blocks of a large archive over the cluster. The folder
+must be on a file system that PyArrow can open.
 """
 
 from __future__ import annotations
 
 import io
+import itertools
 import lzma
 import posixpath
+import re
+import string
 import struct
 import sys
 import zipfile
 import zlib
 from collections.abc import Callable, Collection, Iterator
 from functools import partial
-from urllib.parse import unquote
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from halfstar.operators.frames import estimated_bytes, small_table
+from halfstar.functions.text import percent_decoded
+from halfstar.storage import files
 
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_CHARS = 1 << 18
 BATCH_CHARS = 1 << 24
+MAX_LINE_CHARS = 1 << 24
+READ_BYTES = 1 << 20
 ZIP_BYTES_PER_TASK = 1 << 25
 # What zipfile and its decompressors raise for a cut-off, damaged, encrypted or foreign file.
 DAMAGE = (
@@ -49,25 +57,22 @@ DAMAGE = (
 Unpacker = Callable[[zipfile.ZipFile], Iterator[dict]]
 
 
+class StorageFailure(Exception):
+    """A read failed. That says nothing about the archive, so the task fails and is retried."""
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``*.zip`` file of a folder as ``archive_id, archive_name, zip_bytes``.
+    """Every ``*.zip`` file of a folder as ``archive_id, archive_name, uri``.
 
     The id is the number that ends the file's name, as in ``volume-0042.zip``, or null.
     """
-    scanned = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(cores, estimated_bytes(scanned) // ZIP_BYTES_PER_TASK)
-    name = F.substring_index("path", "/", -1).alias("archive_name")
-    found = scanned.coalesce(tasks).select(name, F.col("content").alias("zip_bytes"))
-
-    # Spark lists an empty file but never scans it, and a failed download must still be reported.
-    names = [(unquote(posixpath.basename(path)),) for path in scanned.inputFiles()]
-    listed = small_table(spark, names, "archive_name STRING")
-    empty = listed.join(found, "archive_name", "left_anti").hint("rebalance")
-    archives = found.union(empty.withColumn("zip_bytes", F.lit(b"")))
-
-    number = F.regexp_extract("archive_name", r"((?:^-)?[0-9]+)\.zip$", 1).try_cast("long")
-    return archives.select(number.alias("archive_id"), "*")
+    uris, size = files.listing(spark, folder, "*.zip")
+    tasks = size // ZIP_BYTES_PER_TASK
+    if tasks > spark.sparkContext.defaultParallelism:
+        uris = uris.repartition(tasks, "uri")
+    name = percent_decoded(F.substring_index("uri", "/", -1))
+    number = F.regexp_extract(name, r"((?:^-)?[0-9]+)\.zip$", 1).try_cast("long")
+    return uris.select(number.alias("archive_id"), name.alias("archive_name"), "uri")
 
 
 def list_members(archives: DataFrame) -> DataFrame:
@@ -77,21 +82,18 @@ def list_members(archives: DataFrame) -> DataFrame:
     )
 
 
-def read_members(archives: DataFrame, base_names: Collection[str]) -> DataFrame:
-    """The text of the members with one of these names, in any folder, as numbered blocks.
+def member_lines(archives: DataFrame, base_names: Collection[str]) -> DataFrame:
+    """Each ``raw_line`` of the members with one of these names, in any folder.
 
-    An unreadable archive gives one row with ``readable`` false and none of its text.
+    ``block`` and ``line`` give the order within an archive. A line far beyond ``MAX_LINE_CHARS``
+    is marked ``too_long`` and only its start is given. Damage may show after some lines were
+    read: the archive then also has a row with ``readable`` false, and its lines must be discarded.
     """
     unpacker = partial(_member_blocks, frozenset(base_names))
-    blocks = _unpack(archives, unpacker, "member_name STRING, block INT, text STRING")
-    return blocks.repartition("archive_name", "block")
-
-
-def member_lines(blocks: DataFrame, base_name: str) -> DataFrame:
-    """The ``raw_line`` values of one kind of member; ``block`` and ``line`` give their order."""
-    members = blocks.where(F.substring_index("member_name", "/", -1) == base_name)
-    lines = F.posexplode(F.split("text", "\n")).alias("line", "raw_line")
-    return members.select("archive_id", "archive_name", "member_name", "block", lines)
+    columns = "member_name STRING, block INT, text STRING, too_long BOOLEAN"
+    blocks = _unpack(archives, unpacker, columns).repartition("archive_name", "block")
+    lines = F.posexplode_outer(F.split("text", "\n")).alias("line", "raw_line")
+    return blocks.select("*", lines).drop("text")
 
 
 def _unpack(archives: DataFrame, unpacker: Unpacker, columns: str) -> DataFrame:
@@ -104,48 +106,99 @@ def _unpack(archives: DataFrame, unpacker: Unpacker, columns: str) -> DataFrame:
         for batch in batches:
             rows, chars = [], 0
             for source in batch.to_pylist():
-                archive = _open_if_intact(source.pop("zip_bytes"))
-                for row in unpacker(archive) if archive else [{}]:
-                    rows.append({**source, "readable": archive is not None, **row})
+                for row in _rows_until_damage(source.pop("uri"), unpacker):
+                    rows.append({**source, "readable": True, **row})
                     chars += len(row.get("text", ""))
                     if chars >= BATCH_CHARS:
                         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
                         rows, chars = [], 0
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return archives.select("archive_id", "archive_name", "zip_bytes").mapInArrow(
-        unpack_partition, schema
-    )
+    return archives.select("archive_id", "archive_name", "uri").mapInArrow(unpack_partition, schema)
+
+
+def _rows_until_damage(uri: str, unpacker: Unpacker) -> Iterator[dict]:
+    # PyArrow knows S3 by another scheme than Hadoop does, and takes only ASCII in a URI.
+    ascii_uri = quote(re.sub("^s3[an]:", "s3:", uri), safe=string.punctuation)
+    file_system, path = FileSystem.from_uri(ascii_uri)
+    with file_system.open_input_file(path) as file:
+        try:
+            yield from unpacker(zipfile.ZipFile(io.BufferedReader(_StoredFile(file), READ_BYTES)))
+        except DAMAGE:
+            yield {"readable": False}
 
 
-def _open_if_intact(content: bytes) -> zipfile.ZipFile | None:
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        for member in archive.infolist():
-            with archive.open(member) as stream:
-                while stream.read(BLOCK_CHARS):
-                    pass
-    except DAMAGE:
-        return None
-    return archive
+class _StoredFile(io.RawIOBase):
+    """A seekable stream whose own failures cannot be mistaken for damage."""
 
+    def __init__(self, file: pa.NativeFile):
+        self.file, self.size, self.position = file, file.size(), 0
 
-def _text_blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[str]:
-    """Runs of whole lines joined by LF, whether they ended in LF, CR, CRLF or the member's end."""
-    with io.TextIOWrapper(archive.open(member), encoding="utf-8", errors="replace") as text:
-        while block := text.read(BLOCK_CHARS) + text.readline():
-            yield block.removesuffix("\n")
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = (0, self.position, self.size)[whence] + offset
+        if not 0 <= position <= self.size:
+            raise OSError("position outside the file")
+        self.position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            data = self.file.read_at(min(len(buffer), self.size - self.position), self.position)
+        except OSError as error:
+            raise StorageFailure(str(error)) from error
+        buffer[: len(data)] = data
+        self.position += len(data)
+        return len(data)
+
+
+def _open_text(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> io.TextIOWrapper:
+    """A member's text, in which LF, CR and CRLF all read as LF."""
+    return io.TextIOWrapper(archive.open(member), encoding="utf-8", errors="replace")
+
+
+def _count_lines(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> int:
+    ends, last = 0, "\n"
+    with _open_text(archive, member) as text:
+        while piece := text.read(BLOCK_CHARS):
+            ends, last = ends + piece.count("\n"), piece[-1]
+    return ends + (last != "\n")
 
 
 def _describe_members(archive: zipfile.ZipFile) -> Iterator[dict]:
-    for member in archive.infolist():
+    counted = [(member, _count_lines(archive, member)) for member in archive.infolist()]
+    for member, lines in counted:
         if not member.filename.endswith("/"):
-            lines = sum(block.count("\n") + 1 for block in _text_blocks(archive, member))
             yield {"member_name": member.filename, "n_bytes": member.file_size, "n_lines": lines}
 
 
 def _member_blocks(base_names: frozenset[str], archive: zipfile.ZipFile) -> Iterator[dict]:
-    members = [m for m in archive.infolist() if posixpath.basename(m.filename) in base_names]
-    blocks = ((member, text) for member in members for text in _text_blocks(archive, member))
-    for number, (member, text) in enumerate(blocks):
-        yield {"member_name": member.filename, "block": number, "text": text}
+    numbers = itertools.count()
+    for member in archive.infolist():
+        if posixpath.basename(member.filename) in base_names:
+            with _open_text(archive, member) as text:
+                for block in _text_blocks(text):
+                    yield {"member_name": member.filename, "block": next(numbers), **block}
+        else:
+            # Reading a member to its end verifies its checksum.
+            _count_lines(archive, member)
+
+
+def _text_blocks(text: io.TextIOWrapper) -> Iterator[dict]:
+    """Runs of whole lines joined by LF. The start of an endless line is a block of its own."""
+    while start := text.read(BLOCK_CHARS):
+        rest = text.readline(MAX_LINE_CHARS)
+        if len(rest) < MAX_LINE_CHARS or rest.endswith("\n"):
+            yield {"text": (start + rest).removesuffix("\n"), "too_long": False}
+            continue
+        whole, line_end, endless = (start + rest).rpartition("\n")
+        if line_end:
+            yield {"text": whole, "too_long": False}
+        yield {"text": endless[:BLOCK_CHARS], "too_long": True}
+        while rest and not rest.endswith("\n"):
+            rest = text.readline(MAX_LINE_CHARS)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from halfstar.functions.ratings import on_scale
-from halfstar.functions.text import matches_whole, split_fixed
+from halfstar.functions.text import matches_whole, percent_decoded, split_fixed
 from halfstar.storage import files
 
 # The grammar of the two line formats. Spaces around a rating field or a movie id are ignored.
@@ -38,28 +38,47 @@ def read_lines(
     if in_parts:
         lines = reader.schema("raw_line STRING, file_name STRING").text(folder)
         return lines.select(F.coalesce("file_name", F.lit("")).alias("file_name"), "raw_line")
-    # File metadata is percent-encoded, and url_decode would turn a plain plus into a space.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    name = percent_decoded("_metadata.file_name")
     return reader.schema("raw_line STRING").text(folder).select(name.alias("file_name"), "raw_line")
 
 
 def accepted_ratings(lines: DataFrame) -> DataFrame:
     """Well-formed ``user::movie::rating::epoch seconds`` lines as typed columns."""
+    return lines.where(_is_rating_line()).withColumns(rating_columns()).drop("raw_line")
+
+
+def rejected_ratings(lines: DataFrame) -> DataFrame:
+    """All other rating lines, unchanged, with the first ``reason`` that applies."""
+    return lines.where(~_is_rating_line()).withColumn("reason", rating_fault())
+
+
+def accepted_movies(lines: DataFrame) -> DataFrame:
+    """``movie::title::genres`` lines with a usable id; missing fields are empty strings."""
+    return lines.where(_is_movie_line()).withColumns(movie_columns()).drop("raw_line")
+
+
+def rejected_movies(lines: DataFrame) -> DataFrame:
+    """All other movie lines, unchanged, with a ``reason``."""
+    return lines.where(~_is_movie_line()).withColumn("reason", movie_fault())
+
+
+def rating_columns() -> dict[str, Column]:
+    """The typed fields of a rating line that has no fault."""
     user, movie, stars, seconds = _rating_fields()
-    typed = {
+    return {
         "user_id": user.try_cast("long"),
         "movie_id": movie.try_cast("long"),
         "rating": stars.try_cast("double"),
         "rated_at": F.nullif(seconds, F.lit("")).try_cast("long"),
     }
-    return lines.where(_is_rating_line()).withColumns(typed).drop("raw_line")
 
 
-def rejected_ratings(lines: DataFrame) -> DataFrame:
-    """All other rating lines, unchanged, with the first ``reason`` that applies."""
+def rating_fault() -> Column:
+    """The first thing wrong with a rating line, or null."""
     user, movie, stars, _ = _rating_fields()
-    reason = (
-        F.when(F.trim("raw_line") == "", "blank")
+    return (
+        F.when(_is_rating_line(), None)
+        .when(F.trim("raw_line") == "", "blank")
         .when(F.size(F.split("raw_line", RATING_SEPARATOR, 5)) != 4, "field_count")
         .when(~matches_whole(user, ID), "user_id")
         .when(~matches_whole(movie, ID), "movie_id")
@@ -67,20 +86,18 @@ def rejected_ratings(lines: DataFrame) -> DataFrame:
         .when(~on_scale(stars.try_cast("double")), "rating_range")
         .otherwise("rated_at")
     )
-    return lines.where(~_is_rating_line()).withColumn("reason", reason)
 
 
-def accepted_movies(lines: DataFrame) -> DataFrame:
-    """``movie::title::genres`` lines with a usable id; missing fields are empty strings."""
+def movie_columns() -> dict[str, Column]:
+    """The typed fields of a movie line that has no fault."""
     movie, title, genres = split_fixed("raw_line", MOVIE_SEPARATOR, 3)
-    typed = {"movie_id": F.trim(movie).try_cast("long"), "title": title, "genres": genres}
-    return lines.where(_is_movie_line()).withColumns(typed).drop("raw_line")
+    return {"movie_id": F.trim(movie).try_cast("long"), "title": title, "genres": genres}
 
 
-def rejected_movies(lines: DataFrame) -> DataFrame:
-    """All other movie lines, unchanged, with a ``reason``."""
-    reason = F.when(F.trim("raw_line") == "", "blank").otherwise("movie_id")
-    return lines.where(~_is_movie_line()).withColumn("reason", reason)
+def movie_fault() -> Column:
+    """What is wrong with a movie line, or null."""
+    blank = F.trim("raw_line") == ""
+    return F.when(_is_movie_line(), None).when(blank, "blank").otherwise("movie_id")
 
 
 def _rating_fields() -> list[Column]:

@@ -1,8 +1,10 @@
-"""Folder operations on any file system that Spark can reach."""
+"""File and folder operations on any file system that Spark can reach."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from contextlib import closing
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -17,6 +19,19 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def listing(spark: SparkSession, folder: str, name_pattern: str) -> tuple[DataFrame, int]:
+    """The ``uri`` of each matching file of a folder, empty ones included, and their total bytes.
+
+    The names go from Spark's own file index into the table without passing through Python.
+    """
+    scan = spark.read.format("binaryFile").option("pathGlobFilter", name_pattern).load(folder)._jdf
+    jvm = spark.sparkContext._jvm
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan.inputFiles())
+    uris = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+    size = int(scan.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return DataFrame(uris.toDF(), spark).toDF("uri"), size
+
+
 def make_transient_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed when the application ends."""
     file_system, location = _locate(spark, path)
@@ -30,3 +45,20 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that this application created."""
     file_system, location = _locate(spark, path)
     file_system.delete(location, True)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears only once it is complete."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(".draft")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, location):
+        raise OSError(f"could not create {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

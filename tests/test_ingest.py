@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import zipfile
+from unittest.mock import Mock
 
 import pytest
 
-from halfstar.operators.frames import small_table
 from halfstar.plans import ingest
 from halfstar.sources import archives
 from halfstar.storage.tables import read_table
@@ -107,7 +108,7 @@ def test_ratings_get_the_last_listing_and_broken_archives_give_nothing(spark, vo
     ]
 
 
-def test_no_damage_to_any_byte_stops_the_job(spark):
+def test_no_damage_to_any_byte_stops_the_job(spark, tmp_path):
     methods = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2)
     sound = [zipped({"ratings.dat": "1::1::4::10\n" * 20}, method) for method in methods]
     damaged = [
@@ -116,12 +117,39 @@ def test_no_damage_to_any_byte_stops_the_job(spark):
         for at in range(len(content))
         for rest in (b"", b"\x00" + content[at + 1 :], b"\xff" + content[at + 1 :])
     ]
-    rows = [(number, f"{number}.zip", content) for number, content in enumerate(damaged)]
-    table = small_table(spark, rows, "archive_id BIGINT, archive_name STRING, zip_bytes BINARY")
-    members = archives.list_members(table)
+    for number, content in enumerate(damaged):
+        (tmp_path / f"{number}.zip").write_bytes(content)
+    members = ingest.archive_manifest(spark, str(tmp_path))
     assert set(rows_of(members, "readable", "n_lines")) == {(False, None), (True, 20)}
 
 
+def test_an_archive_may_be_larger_than_two_gibibytes(spark, tmp_path):
+    with open(tmp_path / "déjà + 100% 7.zip", "wb") as file:
+        # The gap is a hole, which takes no room on disk.
+        file.seek(3 << 30)
+        with zipfile.ZipFile(file, "w") as archive:
+            archive.writestr("ratings.dat", "1::2::3::4\n")
+    assert rows_of(ingest.ingest_archives(spark, str(tmp_path))) == [(1, 2, 3.0, 4, None, None)]
+
+
+def test_an_endless_line_is_quarantined_without_being_held(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "BLOCK_CHARS", 14)
+    monkeypatch.setattr(archives, "MAX_LINE_CHARS", 20)
+    lines = ["1::1::1::1", "2::2::2::2" + " " * 99 + "x", "3::3::3::3", "4" * 99]
+    (tmp_path / "1.zip").write_bytes(zipped({"ratings.dat": "\n".join(lines)}))
+    loaded = ingest.ingest_archives(spark, str(tmp_path), f"{tmp_path}/out")
+    rejects = read_table(spark, f"{tmp_path}/out/quarantine/archive_lines")
+    assert rows_of(loaded, "user_id") == [(1,), (3,)]
+    assert rows_of(rejects, "reason") == [("too_long",)] * 2
+
+
+def test_a_failing_store_is_not_taken_for_a_damaged_archive():
+    file = Mock(**{"size.return_value": 100, "read_at.side_effect": OSError("connection reset")})
+    with pytest.raises(archives.StorageFailure) as failure:
+        zipfile.ZipFile(io.BufferedReader(archives._StoredFile(file)))
+    assert not isinstance(failure.value, archives.DAMAGE)
+
+
 def test_an_empty_folder_gives_empty_tables(spark, tmp_path):
     for job in (ingest.archive_manifest, ingest.ingest_archives, ingest.load_rating_files):
         assert job(spark, str(tmp_path)).count() == 0
