@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_date
@@ -74,19 +74,23 @@ def stream_trending_movies(
         f"{folder}/daily_movie_counts",
         "day DATE, movie_id BIGINT, n BIGINT, stars DOUBLE",
         ["day", "movie_id"],
+        bucket_by=_week_number("day"),
     )
     trending = KeyedTable(
         spark,
         f"{folder}/trending_movies",
         "window_start DATE, place INT, movie_id BIGINT, n_ratings BIGINT, mean_rating DOUBLE",
         ["window_start"],
+        bucket_by=_week_number("window_start"),
     )
     starts = F.array(*[F.date_sub("day", back) for back in range(WINDOW_DAYS)])
     window_start = F.explode(starts).alias("window_start")
+    window_days = F.array(*[F.date_add("window_start", ahead) for ahead in range(WINDOW_DAYS)])
 
     def update(changed: DataFrame, batch_id: int) -> None:
         touched = days.upsert(changed, batch_id).select(window_start).distinct()
-        counts = days.read(before=batch_id + 1).select("*", window_start)
+        needed = touched.select(F.explode(window_days).alias("day"))
+        counts = days.read(before=batch_id + 1, having=needed).select("*", window_start)
         weeks = (
             lookup(counts, touched, ["window_start"], "left_semi", few_keys=True)
             .groupBy("window_start", "movie_id")
@@ -109,7 +113,13 @@ def stream_rating_sessions(
     A late message may bridge sittings of any age, so a batch rebuilds those of the users in it.
     """
     folder = output_folder(spark, out_dir)
-    events = AppendTable(spark, f"{folder}/session_ratings", SCHEMAS["ratings"])
+    events = KeyedTable(
+        spark,
+        f"{folder}/session_ratings",
+        f"message_id BIGINT, {SCHEMAS['ratings']}",
+        ["message_id"],
+        bucket_by=F.xxhash64("user_id"),
+    )
     sessions = KeyedTable(
         spark,
         f"{folder}/rating_sessions",
@@ -119,8 +129,8 @@ def stream_rating_sessions(
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        users = events.append(batch, batch_id).select("user_id").distinct()
-        their_ratings = lookup(events.read(), users, ["user_id"], "left_semi")
+        users = events.upsert(batch, batch_id).select("user_id")
+        their_ratings = events.read(before=batch_id + 1, having=users)
         sessions.upsert(rating_sessions(their_ratings, SESSION_GAP_SECONDS), batch_id)
 
     messages = _dated_messages(spark, data_dir, intake)
@@ -171,5 +181,9 @@ def stream_late_ratings(
     return days.read().drop("on_time_stars", "stars")
 
 
+def _week_number(date: str) -> Column:
+    return F.floor(F.unix_date(date) / WINDOW_DAYS)
+
+
 def _dated_messages(spark: SparkSession, data_dir: str, intake: Intake) -> DataFrame:
     return message_stream(spark, data_dir, intake).dropna(subset=["rated_at"])

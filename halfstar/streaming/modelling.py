@@ -62,9 +62,13 @@ def current_movie_effects(
 def stream_daily_rmse(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = CATCH_UP
 ) -> DataFrame:
-    """Score arriving ratings with the saved model and keep each day's error and fallback count."""
+    """Score arriving ratings with a saved model and keep each day's error and fallback count.
+
+    The model is the fit of the history at the first start. It is saved apart from the one that
+    other jobs replace, so all days are scored alike.
+    """
     folder = output_folder(spark, out_dir)
-    model = _saved_model(spark, data_dir, f"{folder}/model")
+    model = _saved_model(spark, data_dir, f"{folder}/daily_errors_model")
     days = KeyedTable(
         spark,
         f"{folder}/daily_errors",

@@ -6,19 +6,23 @@ unfinished batch under the same id, and its new output replaces whatever the fir
 
 from __future__ import annotations
 
+import json
 import posixpath
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from halfstar.operators.frames import small_table, union_all
 from halfstar.operators.joins import lookup
-from halfstar.storage.tables import complete_versions, write_table
+from halfstar.session import shuffle_partitions
+from halfstar.storage import files
+from halfstar.storage.tables import VERSION_GLOB, complete_versions, current_version, write_table
 
-BATCHES_PER_SNAPSHOT = 8
+MAX_LAYERS = 8
+LAYERS_FILE = "_layers.json"
 
 
 @dataclass(frozen=True)
@@ -36,7 +40,8 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        folders = _finished(self.spark, self.path, "batch").values()
+        versions = complete_versions(self.spark, f"{self.path}/batch-*")
+        folders = {posixpath.dirname(version): version for version in versions}.values()
         if not folders:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
@@ -46,9 +51,11 @@ class AppendTable:
 class KeyedTable:
     """A table in which a batch replaces all rows of the keys that it writes.
 
-    A batch stores only its changes, so what it writes follows its own size, not the table's. Every
-    few batches the whole table is stored, which bounds the change sets that a reader must merge.
-    ``derived`` columns are recomputed whenever totals are added.
+    Rows lie in buckets, as many as the session had shuffle partitions at the first write. They are
+    dealt by a hash of the keys, or by the integer ``bucket_by``, which must be the same for all
+    rows of a key. A batch adds a layer of changes to the buckets that it touches, merges those of
+    them that have too many, and notes every bucket's layers. So it neither reads nor writes any
+    other bucket. ``derived`` columns are recomputed whenever totals are added.
     """
 
     spark: SparkSession
@@ -57,29 +64,51 @@ class KeyedTable:
     keys: Sequence[str]
     derived: Mapping[str, Column] = field(default_factory=dict)
     initial: DataFrame | None = None
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that stood before a batch whether or not it was begun."""
-        layers = self._layers(before)
-        if len(layers) < 2:
-            return layers[0] if layers else small_table(self.spark, [], self.schema)
-        layers = [layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)]
-        changed = union_all(layers[1:]).groupBy(*self.keys).agg(F.max("_layer").alias("_newest"))
-        rows = lookup(union_all(layers), changed, self.keys, nullable=self.keys)
-        return rows.where("_layer = coalesce(_newest, 0)").drop("_layer", "_newest")
+    bucket_by: Column | None = None
+
+    def read(self, before: int | None = None, having: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that stood before a batch whether or not it was begun.
+
+        With ``having``, only rows that equal one of its rows are read. Its columns must decide
+        the bucket, and be the same for all rows of a key.
+        """
+        buckets = self._buckets(before)
+        if having is not None:
+            numbers = having.select(self._bucket(len(buckets))).distinct()
+            buckets = [buckets[number] for (number,) in numbers.collect()] if any(buckets) else []
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if having is None:
+                return rows
+            return lookup(rows, having.distinct(), having.columns, "left_semi", having.columns)
+
+        if not any(buckets):
+            return self._scan([]).drop("_batch") if self.initial is None else wanted(self.initial)
+        written = self._scan([layer for layers in buckets for layer in layers])
+        rows = self._newest(wanted(written)) if max(map(len, buckets)) > 1 else wanted(written)
+        if self.initial is None:
+            return rows.drop("_batch")
+        kept = lookup(self.initial, written.select(*self.keys), self.keys, "left_anti", self.keys)
+        return rows.drop("_batch").unionByName(wanted(kept))
 
     def previous(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """What the table held before a batch for the keys of ``rows``."""
-        keys = rows.select(*self.keys).distinct()
-        return lookup(self.read(before=batch_id), keys, self.keys, "left_semi", nullable=self.keys)
+        return self.read(before=batch_id, having=rows.select(*self.keys))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Replace the rows of these keys and return the new ones as read back."""
-        columns = StructType.fromDDL(self.schema).names
-        changes = write_table(rows.select(*columns), f"{self.path}/changes-{batch_id:010d}")
-        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
-            write_table(self.read(before=batch_id + 1), f"{self.path}/snapshot-{batch_id:010d}")
-        return changes
+        buckets, name = self._buckets(before=batch_id), f"changes-{batch_id:010d}"
+        rows = rows.withColumn("_batch", F.lit(batch_id).cast("long"))
+        changes = self._write(rows, name, len(buckets))
+        for number, layer in changes.items():
+            buckets[number].append(layer)
+        if due := [layer for n in changes if len(buckets[n]) >= MAX_LAYERS for layer in buckets[n]]:
+            whole = self._newest(self._scan(due))
+            for number, layer in self._write(whole, f"whole-{batch_id:010d}", len(buckets)).items():
+                buckets[number] = [layer]
+        version = current_version(self.spark, f"{self.path}/{name}")
+        files.write_text(self.spark, f"{version}/{LAYERS_FILE}", json.dumps(buckets))
+        return self._scan(changes.values()).drop("_batch")
 
     def add(self, amounts: DataFrame, batch_id: int) -> DataFrame:
         """Add the numeric columns of ``amounts`` to their keys' totals; return the changed rows."""
@@ -89,21 +118,38 @@ class KeyedTable:
         )
         return self.upsert(totals.withColumns(dict(self.derived)), batch_id)
 
-    def _layers(self, before: int | None) -> list[DataFrame]:
-        """The last whole table and the change sets after it, oldest first."""
-        snapshots = _finished(self.spark, self.path, "snapshot", before)
-        since = max(snapshots, default=-1)
-        changes = _finished(self.spark, self.path, "changes", before)
-        reader = self.spark.read.schema(self.schema)
-        whole = reader.parquet(snapshots[since]) if snapshots else self.initial
-        later = [reader.parquet(folder) for n, folder in changes.items() if n > since]
-        return later if whole is None else [whole, *later]
-
-
-def _finished(
-    spark: SparkSession, path: str, kind: str, before: int | None = None
-) -> dict[int, str]:
-    """The newest complete output of each batch, in batch order."""
-    versions = complete_versions(spark, f"{path}/{kind}-*")
-    newest = {int(posixpath.dirname(version).rpartition("-")[2]): version for version in versions}
-    return {n: folder for n, folder in newest.items() if before is None or n < before}
+    def _buckets(self, before: int | None) -> list[list[str]]:
+        """The folders of each bucket's layers, as the last finished batch before one noted them."""
+
+        def notes(batches: str) -> list[str]:
+            pattern = f"{self.path}/changes-{batches}/{VERSION_GLOB}/{LAYERS_FILE}"
+            found = files.matching(self.spark, pattern)
+            return [n for n in found if before is None or int(n.split("/")[-3][-10:]) < before]
+
+        found = (before and notes(f"{before - 1:010d}")) or notes("*")
+        if not found:
+            return [[] for _ in range(shuffle_partitions(self.spark))]
+        return json.loads(files.read_text(self.spark, found[-1]))
+
+    def _bucket(self, count: int) -> Column:
+        number = F.xxhash64(*self.keys) if self.bucket_by is None else self.bucket_by
+        return F.pmod(number, F.lit(count)).alias("bucket")
+
+    def _write(self, rows: DataFrame, name: str, count: int) -> dict[int, str]:
+        """Store rows by bucket, and give the folder of each bucket that has any."""
+        columns = StructType.fromDDL(self.schema).names
+        dealt = rows.select(*columns, "_batch", self._bucket(count)).hint("rebalance", "bucket")
+        write_table(dealt, f"{self.path}/{name}", partition_by=["bucket"])
+        version = current_version(self.spark, f"{self.path}/{name}")
+        folders = files.matching(self.spark, f"{version}/bucket=*")
+        return {int(f.rpartition("=")[2]): "/".join(f.split("/")[-3:]) for f in folders}
+
+    def _scan(self, layers: Collection[str]) -> DataFrame:
+        schema = f"{self.schema}, _batch BIGINT"
+        if not layers:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in layers])
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import posixpath
 from functools import partial
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.frames import small_table
 from halfstar.plans.common_sql import STANDARD_ORDER
+from halfstar.plans.modelling import refit_with_feed
 from halfstar.session import map_concurrently
 from halfstar.streaming import activity, ingest, modelling, results_sql, runner, sinks
 from halfstar.streaming.runner import Intake
@@ -71,7 +73,7 @@ def resumed(spark, odd_dir, root):
 
     deliver(0, run)
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 2)
+        patch.setattr(sinks, "MAX_LAYERS", 2)
         for module in (activity, ingest, modelling):
             patch.setattr(module, "run_stream", run_and_die_in_second_batch)
         deliver(1, crash)
@@ -146,11 +148,53 @@ def test_each_text_file_is_loaded_once_however_old_it_is(spark, tmp_path, monkey
     ]
 
 
-def test_totals_survive_replays_and_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 3)
+def test_totals_survive_replays_and_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_LAYERS", 2)
     table = KeyedTable(spark, str(tmp_path), "k INT, n BIGINT", ["k"])
     for batch_id in (0, 1, 1, 2, 2, 3, 4, 4):
         table.add(small_table(spark, [(None, 1), (batch_id % 2, 10)], table.schema), batch_id)
     assert rows_of(table.read()) == [(None, 5), (0, 30), (1, 20)]
     assert rows_of(table.read(before=2)) == [(None, 2), (0, 10), (1, 10)]
     assert not any("changes-0000000001" in file for file in table.read().inputFiles())
+
+
+def test_a_refit_in_the_same_folder_does_not_reach_the_error_monitor(spark, tmp_path):
+    feed = [(n, inputs.instant(0), 2, 1, 1.0, 0) for n in (1, 2)]
+    folder = inputs.write_tables(tmp_path / "in", ratings=[(1, 1, 4.0, 0)], rating_feed=feed)
+    out_dir, intake = f"{tmp_path}/out", Intake(inbox=f"{tmp_path}/inbox")
+    (tmp_path / "inbox").mkdir()
+    for message in feed:
+        delivery = inputs.arrow_table("rating_feed", [message])
+        pq.write_table(delivery, f"{intake.inbox}/{message[0]}.parquet")
+        days = modelling.stream_daily_rmse(spark, folder, out_dir, intake)
+        refit_with_feed(spark, folder, out_dir)
+    assert rows_of(days, "n_scored", "n_fallback", "rmse") == [(2, 2, 3.0)]
+
+
+def test_a_small_batch_reads_only_its_buckets_however_long_the_history(
+    spark, tmp_path, monkeypatch
+):
+    weeks = [inputs.YEAR_2000 + n % 2 * 28 * 86_400 for n in range(20)]
+    feed = [(n, inputs.instant(0), n % 2, n % 2, 1 + n % 3, at + n) for n, at in enumerate(weeks)]
+    folder = inputs.write_tables(tmp_path / "in", rating_feed=feed)
+    intake = Intake(files_per_batch=1, inbox=f"{tmp_path}/inbox")
+    (tmp_path / "inbox").mkdir()
+    for message in feed:
+        delivery = inputs.arrow_table("rating_feed", [message])
+        pq.write_table(delivery, f"{intake.inbox}/{message[0]}.parquet")
+    scans, scan = [], KeyedTable._scan
+
+    def noted(table, layers):
+        scans.append((table.path, [posixpath.basename(layer) for layer in layers]))
+        return scan(table, layers)
+
+    monkeypatch.setattr(KeyedTable, "_scan", noted)
+    jobs = [job for job in FEED_STREAMS if job.__module__ == activity.__name__][:3]
+    results = map_concurrently(spark, lambda job: job(spark, folder, None, intake), jobs)
+    for job, result in results.items():
+        assert_matches_sql(result, folder, FEED_STREAMS[job])
+
+    for detail in ("live_ratings", "daily_movie_counts", "session_ratings"):
+        read = [buckets for path, buckets in scans if path.endswith(detail)]
+        assert len(read) >= 40 and len(set().union(*read)) == 2
+        assert all(len(set(buckets)) <= 1 and len(buckets) <= sinks.MAX_LAYERS for buckets in read)
