@@ -1,10 +1,14 @@
 """Exact Pearson correlations between movies over the users who rated both.
 
 The sums behind all correlations form a sparse matrix product, which is computed in tiles. Movies
-are hashed into blocks, and a tile is a pair of blocks. A user's ratings travel only to the tiles
-in whose two blocks that user rated something, and are multiplied there with NumPy. No row per
-user and pair of movies is ever shuffled, and a user who rated everything is spread over all tiles.
-A tile that very popular movies overload is divided by user, and its partial sums are added up.
+are hashed into at most ``MAX_BLOCKS`` blocks, and a tile is a pair of blocks. A user's ratings
+travel only to the tiles in whose two blocks that user rated something, so a rating is copied at
+most once per block however large the data is. A tile with too many ratings for one task is divided
+by user, and its partial sums are added up.
+
+A pair of movies with ``min_common`` users has one outside any ``min_common - 1`` users. The busiest
+are therefore set aside for the whole job and only add to the pairs that others propose, which keeps
+a user who rated everything from costing the square of that.
 """
 
 from __future__ import annotations
@@ -14,49 +18,65 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import Facts, Side, lookup, measured
 from halfstar.operators.tile_product import MOMENTS, SCHEMA, tile_moments
 from halfstar.storage.scratch import materialize, materialize_with
 
-RATINGS_PER_BLOCK = 2_000_000
-MAX_BLOCKS = 1024
-# A tile holds two blocks; one that is this many blocks heavy is divided.
-OVERLOAD = 3
+MOVIES_PER_BLOCK = 20_000
+MAX_BLOCKS = 32
+RATINGS_PER_TASK = 6_000_000
+# Each user who is set aside takes one bit of a movie's ``busy_bits``.
+MAX_BUSY_USERS = 31
 # A variance below this share of the mean square is rounding noise: the ratings are constant.
 CONSTANT = 1e-13
 
 
 def movie_correlations(
-    ratings: DataFrame, min_common: int, ratings_per_block: int = RATINGS_PER_BLOCK
+    ratings: DataFrame, min_common: int, ratings_per_task: int = RATINGS_PER_TASK
 ) -> DataFrame:
     """``movie_a, movie_b, n_common, similarity`` for each pair with ``min_common`` shared users.
 
     ``ratings`` has one row per user and movie. Each pair appears once, in either order, unless one
     of its movies has the same rating from all shared users.
     """
-    support = ratings.groupBy("movie_id").count().where(F.col("count") >= min_common)
-    support, totals = materialize_with(support, ratings=F.sum("count"))
-    size = totals["ratings"] or 0
+    by_activity = ratings.groupBy("user_id").count().orderBy(F.desc("count"), "user_id")
+    busiest = [row.user_id for row in by_activity.take(min(min_common - 1, MAX_BUSY_USERS))]
+    movies, totals = materialize_with(
+        _with_busy_ratings(ratings, busiest).where(F.col("support") >= min_common),
+        movies=F.count("*"),
+        ratings=F.sum("support"),
+    )
     enough_for_all_cores = math.isqrt(2 * ratings.sparkSession.sparkContext.defaultParallelism) + 1
-    blocks = min(max(math.ceil(size / ratings_per_block), enough_for_all_cores), MAX_BLOCKS)
-
-    segments = materialize(_segments(lookup(ratings, support, ["movie_id"], "left_semi"), blocks))
-    routed, limit = _route(segments, blocks), OVERLOAD * ratings_per_block
-    tasks = blocks * (blocks + 1) + size // limit
-    loads = _overloaded_tiles(routed, limit) if size > limit else None
-    if loads is None:
-        return _pearson(_multiply(routed.withColumn("shards", F.lit(1)), min_common, tasks))
-
-    divided = lookup(routed, loads, ["tile"], few_keys=True).fillna({"shards": 1})
-    sums = [F.sum(name).alias(name) for name in MOMENTS]
-    moments = _multiply(divided, min_common, tasks).groupBy("movie_a", "movie_b").agg(*sums)
-    return _pearson(moments.where(F.col("n") >= min_common))
+    blocks = min(max(totals["movies"] // MOVIES_PER_BLOCK, enough_for_all_cores), MAX_BLOCKS)
+
+    others = ratings.where(~F.col("user_id").isin(busiest))
+    others = lookup(others, movies.select("movie_id", "busy_bits"), ["movie_id"], "inner")
+    routed = _route(materialize(_segments(others, blocks)), blocks)
+    may_overflow = (totals["ratings"] or 0) > ratings_per_task
+    shards = _shards(routed, ratings_per_task) if may_overflow else {}
+    moments = _multiply(routed, [shards.get(tile, 1) for tile in range(blocks**2)], min_common)
+    if shards:
+        sums = [F.sum(name).alias(name) for name in MOMENTS]
+        moments = moments.groupBy("movie_a", "movie_b", "n_busy").agg(*sums)
+    qualifying = materialize(moments.where(F.col("n") + F.col("n_busy") >= min_common))
+    return _pearson(_add_busiest(qualifying, movies, len(busiest)))
+
+
+def _with_busy_ratings(ratings: DataFrame, busiest: list[int]) -> DataFrame:
+    """Per movie, its ``support``, each busy user's rating or null, and a bit for each rating."""
+    own = [F.col("user_id") == user for user in busiest]
+    bits = [F.when(is_own, 1 << slot) for slot, is_own in enumerate(own)]
+    return ratings.groupBy("movie_id").agg(
+        F.count("*").alias("support"),
+        F.array(*[F.max(F.when(is_own, F.col("rating"))) for is_own in own]).alias("busy"),
+        F.bit_or(F.coalesce(*bits, F.lit(0))).alias("busy_bits"),
+    ).withColumn("busy", F.col("busy").cast("array<double>"))
 
 
 def _segments(ratings: DataFrame, blocks: int) -> DataFrame:
     """Each user's ratings of one block as arrays, with all that user's blocks as ``partners``."""
-    block = F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).alias("block")
-    rated = F.collect_list(F.struct("movie_id", "rating")).alias("rated")
+    block = F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).cast("int").alias("block")
+    rated = F.collect_list(F.struct("movie_id", "rating", "busy_bits")).alias("rated")
     segments = ratings.groupBy("user_id", block).agg(rated)
     return segments.select(
         "user_id",
@@ -64,6 +84,7 @@ def _segments(ratings: DataFrame, blocks: int) -> DataFrame:
         F.size("rated").cast("long").alias("length"),
         F.col("rated.movie_id").alias("movies"),
         F.col("rated.rating").alias("ratings"),
+        F.col("rated.busy_bits").alias("busy_bits"),
         F.collect_list("block").over(Window.partitionBy("user_id")).alias("partners"),
     )
 
@@ -79,28 +100,40 @@ def _route(segments: DataFrame, blocks: int) -> DataFrame:
         "length",
         "movies",
         "ratings",
+        "busy_bits",
     )
 
 
-def _overloaded_tiles(routed: DataFrame, limit: int) -> DataFrame | None:
-    """The tiles with over ``limit`` ratings and the ``shards`` they need, if there are any."""
+def _shards(routed: DataFrame, limit: int) -> dict[int, int]:
+    """The tiles with over ``limit`` ratings, and the number of shards that each needs."""
     loads = routed.groupBy("tile").agg(F.ceil(F.sum("length") / limit).alias("shards"))
-    overloaded, found = materialize_with(loads.where("shards > 1"), tiles=F.count("*"))
-    return overloaded if found["tiles"] else None
+    return dict(loads.where("shards > 1").collect())
 
 
-def _multiply(routed: DataFrame, min_common: int, tasks: int) -> DataFrame:
-    shard = F.pmod(F.xxhash64("user_id"), "shards")
+def _multiply(routed: DataFrame, shards_by_tile: list[int], min_common: int) -> DataFrame:
+    shards = F.lit(shards_by_tile)[F.col("tile")]
     # A shard sees only some of the users, so it cannot yet tell which pairs have enough of them.
-    needed = F.when(F.col("shards") == 1, min_common).otherwise(1)
+    needed = F.when(shards == 1, min_common).otherwise(1)
     return (
-        routed.withColumns({"shard": shard, "min_common": needed})
-        .repartition(tasks, "tile", "shard")
+        routed.withColumns({"shard": F.pmod(F.xxhash64("user_id"), shards), "min_common": needed})
+        .repartition(sum(shards_by_tile), "tile", "shard")
         .groupBy("tile", "shard")
         .applyInArrow(tile_moments, SCHEMA)
     )
 
 
+def _add_busiest(moments: DataFrame, movies: DataFrame, count: int) -> DataFrame:
+    """Add to each pair's moments the ratings of the busy users who rated both its movies."""
+    busy = measured(movies.where("busy_bits != 0").select("movie_id", "busy"))
+    sides = [Side(busy.toDF(f"movie_{end}", f"busy_{end}"), [f"movie_{end}"]) for end in "ab"]
+    totals = {name: F.col(name) for name in MOMENTS}
+    for slot in range(count):
+        x, y = F.col("busy_a")[slot], F.col("busy_b")[slot]
+        for name, amount in zip(MOMENTS, (1, x, y, x * x, y * y, x * y)):
+            totals[name] += F.when((x * y).isNotNull(), amount).otherwise(0)
+    return Facts(moments).join(*sides).withColumns(totals)
+
+
 def _pearson(moments: DataFrame) -> DataFrame:
     n, x, y, xx, yy, xy = (F.col(name) for name in MOMENTS)
     spread_x, spread_y = n * xx - x * x, n * yy - y * y

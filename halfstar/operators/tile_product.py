@@ -16,16 +16,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MOMENTS = ("n", "x", "y", "xx", "yy", "xy")
 SCHEMA = (
-    "movie_a BIGINT, movie_b BIGINT, n BIGINT, x DOUBLE, y DOUBLE, xx DOUBLE, yy DOUBLE, xy DOUBLE"
+    "movie_a BIGINT, movie_b BIGINT, n_busy BIGINT, "
+    "n BIGINT, x DOUBLE, y DOUBLE, xx DOUBLE, yy DOUBLE, xy DOUBLE"
 )
 PRODUCTS_PER_STEP = 200_000
-MAX_DENSE_USERS = 63
 
 
 class _Block(NamedTuple):
     """A sparse matrix whose entries are sorted by user and then by movie."""
 
     movie_ids: np.ndarray
+    busy_bits: np.ndarray
     lengths: np.ndarray
     user: np.ndarray
     movie: np.ndarray
@@ -35,44 +36,25 @@ class _Block(NamedTuple):
     def of(cls, segments: pa.Table) -> _Block:
         segments = segments.sort_by("user_id")
         lengths = segments["length"].to_numpy()
-        ids, rating = (pc.list_flatten(segments[name]).to_numpy() for name in ("movies", "ratings"))
-        movie_ids, movie = np.unique(ids, return_inverse=True)
+        lists = segments.select(["movies", "ratings", "busy_bits"]).columns
+        ids, rating, busy_bits = (pc.list_flatten(column).to_numpy() for column in lists)
+        movie_ids, first, movie = np.unique(ids, return_index=True, return_inverse=True)
         user = np.repeat(np.arange(len(lengths)), lengths)
         order = np.argsort(user * len(movie_ids) + movie)
-        return cls(movie_ids, lengths, user, movie[order], rating[order])
-
-    def dense(self, users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per movie, one bit for each of ``users`` who rated it; and those users' full rows."""
-        bits = np.zeros(len(self.movie_ids), np.int64)
-        rows = np.zeros((len(users), len(self.movie_ids)))
-        for slot, user in enumerate(users):
-            entries = slice(*np.searchsorted(self.user, [user, user + 1]))
-            bits[self.movie[entries]] |= 1 << slot
-            rows[slot, self.movie[entries]] = self.rating[entries]
-        return bits, rows
+        return cls(movie_ids, busy_bits[first], lengths, user, movie[order], rating[order])
 
 
 class _Tile:
-    """Two blocks with the same users, or on the diagonal one block twice.
-
-    A pair of movies with ``min_common`` users has one outside any ``min_common - 1`` users. The
-    busiest therefore propose no pairs and only add to those that others propose, which keeps a
-    user who rated everything from costing the square of that.
-    """
+    """Two blocks with the same users, or on the diagonal one block twice."""
 
     def __init__(self, left: _Block, right: _Block, min_common: int):
         self.left, self.right, self.min_common = left, right, min_common
-        busiest = np.argsort(-left.lengths * right.lengths)[: min(min_common - 1, MAX_DENSE_USERS)]
-        self.left_bits, self.left_rows = left.dense(busiest)
-        self.right_bits, self.right_rows = right.dense(busiest)
-
         # Each left entry meets a run of its user's right entries: on the diagonal, the later ones.
         self.run_end = np.cumsum(right.lengths)[left.user]
         later = self.run_end - np.arange(1, len(left.user) + 1)
         self.run_length = later if left is right else right.lengths[left.user]
-        self.run_length[np.isin(left.user, busiest)] = 0
 
-    def moments(self, entries: np.ndarray) -> pa.Table:
+    def moments(self, entries: np.ndarray) -> pa.RecordBatch:
         """The moments of the qualifying pairs whose left movie has its entries among these."""
         left, right, lengths = self.left, self.right, self.run_length[entries]
         i = np.repeat(entries, lengths)
@@ -80,31 +62,27 @@ class _Tile:
         codes = left.movie[i] * len(right.movie_ids) + right.movie[j]
         codes, pair, n = np.unique(codes, return_inverse=True, return_counts=True)
         a, b = np.divmod(codes, len(right.movie_ids))
-        n += np.bitwise_count(self.left_bits[a] & self.right_bits[b])
+        n_busy = np.bitwise_count(left.busy_bits[a] & right.busy_bits[b]).astype(np.int64)
 
-        keep = n >= self.min_common
+        keep = n + n_busy >= self.min_common
         a, b, used = a[keep], b[keep], keep[pair]
-        proposed = (np.cumsum(keep) - 1)[pair[used]], left.rating[i[used]], right.rating[j[used]]
-        pair, x, y = map(np.concatenate, zip(proposed, *self._from_busiest(a, b)))
+        pair, x, y = (np.cumsum(keep) - 1)[pair[used]], left.rating[i[used]], right.rating[j[used]]
         sums = [np.bincount(pair, v, len(a)).astype(float) for v in (x, y, x * x, y * y, x * y)]
-        columns = [left.movie_ids[a], right.movie_ids[b], n[keep], *sums]
-        return pa.table(columns, ["movie_a", "movie_b", *MOMENTS])
+        columns = [left.movie_ids[a], right.movie_ids[b], n_busy[keep], n[keep], *sums]
+        return pa.record_batch(columns, ["movie_a", "movie_b", "n_busy", *MOMENTS])
 
-    def _from_busiest(self, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each of the busiest users: which of these pairs they rated, and both ratings."""
-        shared = self.left_bits[a] & self.right_bits[b]
-        for slot in range(len(self.left_rows)):
-            pair = np.flatnonzero(shared >> slot & 1)
-            yield pair, self.left_rows[slot, a[pair]], self.right_rows[slot, b[pair]]
 
+def tile_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count and sum the ratings of every pair of movies that ``min_common`` users share.
 
-def tile_moments(segments: pa.Table) -> pa.Table:
-    """Count and sum the ratings of every pair of movies that ``min_common`` users share."""
+    ``n_busy`` counts the users that were set aside. They help a pair qualify, but are in no sum.
+    """
+    segments = pa.Table.from_batches(batches)
     is_left = segments["is_left"]
     left = _Block.of(segments.filter(is_left))
     right = left if pc.all(is_left).as_py() else _Block.of(segments.filter(pc.invert(is_left)))
     tile = _Tile(left, right, segments["min_common"][0].as_py())
-    return pa.concat_tables(map(tile.moments, _steps(left.movie, tile.run_length)))
+    yield from map(tile.moments, _steps(left.movie, tile.run_length))
 
 
 def _steps(movie: np.ndarray, products: np.ndarray) -> list[np.ndarray]:

@@ -9,8 +9,8 @@ from halfstar.functions.metrics import best_first
 from halfstar.operators.correlation import movie_correlations
 from halfstar.operators.joins import Facts, Side, lookup
 from halfstar.operators.merge import latest
-from halfstar.operators.minhash import similar_sets
 from halfstar.operators.ordering import top_k
+from halfstar.operators.set_similarity import similar_sets
 from halfstar.operators.totals import pooled_mean, totals_by
 from halfstar.session import concurrently
 from halfstar.sources.ratings import PAIR, history, messages
@@ -40,6 +40,7 @@ def movie_partners(current: DataFrame) -> DataFrame:
     return partners.select("movie_id", "place", "similar_id", "n_common", "similarity")
 
 
+@tidies_up
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each movie the twenty that its audience rated most alike, by exact correlation."""
     return movie_partners(current_ratings(history(spark, data_dir)))
@@ -77,6 +78,6 @@ def neighbor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @tidies_up
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of active users who rated largely the same movies, missing about 1% at most."""
+    """Find pairs of active users who rated largely the same movies, without comparing all."""
     pairs = materialize(history(spark, data_dir).select(*PAIR).distinct())
     return similar_sets(pairs, MIN_JACCARD, MIN_MOVIES_PER_USER)

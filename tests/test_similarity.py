@@ -8,11 +8,12 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from halfstar.operators import tile_product
+from halfstar.operators import correlation, set_similarity, tile_product
 from halfstar.operators.correlation import movie_correlations
 from halfstar.operators.frames import small_table
-from halfstar.operators.minhash import MISS_RATE, banding, similar_sets
+from halfstar.operators.set_similarity import candidate_pairs, similar_sets
 from halfstar.plans import similarity
 from tests import brute_force
 from tests.comparison import rows_of
@@ -29,15 +30,15 @@ def matrix():
     return pd.DataFrame(np.where(rated, stars, np.nan))
 
 
-@pytest.mark.parametrize("ratings_per_block", [100, 1_000_000])
+@pytest.mark.parametrize("ratings_per_task", [300, 1_000_000])
 @pytest.mark.parametrize("min_common", [2, 7])
 def test_correlations_equal_those_of_pandas_however_the_tiles_are_cut(
-    spark, matrix, monkeypatch, min_common, ratings_per_block
+    spark, matrix, monkeypatch, min_common, ratings_per_task
 ):
     monkeypatch.setattr(tile_product, "PRODUCTS_PER_STEP", 50)
     rows = [(user, movie, stars) for (user, movie), stars in matrix.stack().dropna().items()]
     ratings = small_table(spark, rows, "user_id BIGINT, movie_id BIGINT, rating DOUBLE")
-    found = movie_correlations(ratings, min_common, ratings_per_block).collect()
+    found = movie_correlations(ratings, min_common, ratings_per_task).collect()
 
     exact, rated = matrix.corr(min_periods=min_common), matrix.notna().astype(int)
     common = rated.T @ rated
@@ -49,6 +50,41 @@ def test_correlations_equal_those_of_pandas_however_the_tiles_are_cut(
     assert sorted((min(a, b), max(a, b), n, r) for a, b, n, r in found) == expected
 
 
+@pytest.fixture
+def traffic(monkeypatch):
+    """Gets the rows sent to the tiles, the most shards of a tile and the rows sent back."""
+    counts, multiply = [], correlation._multiply
+
+    def counted(routed, shards, min_common):
+        moments = multiply(routed, shards, min_common)
+        counts.append((routed.count(), max(shards), moments.count()))
+        return moments
+
+    monkeypatch.setattr(correlation, "_multiply", counted)
+    return counts
+
+
+def test_a_heavy_user_proposes_no_pairs_in_tiles_that_blockbusters_divide(spark, traffic):
+    blockbusters = spark.range(6000).selectExpr("id div 2 AS user_id", "id % 2 AS movie_id")
+    heavy = spark.range(2000).selectExpr("-1", "id")
+    others = spark.range(20_000).selectExpr("10000 + id", "id % 2000")
+    stars = F.expr("pmod(hash(user_id, movie_id), 5) + 1D")
+    ratings = blockbusters.union(heavy).union(others).withColumn("rating", stars)
+    assert rows_of(movie_correlations(ratings, 10, 2000), "n_common") == [(3001,)]
+    ((_, shards, emitted),) = traffic
+    assert shards == emitted == 3
+
+
+def test_the_rows_routed_per_rating_do_not_grow_with_the_ratings(spark, traffic):
+    for users in (50, 500):
+        ratings = spark.range(users * 60).selectExpr(
+            "id div 60 AS user_id", "id * 7 % 200 AS movie_id", "id % 7 / 2 + 1 AS rating"
+        )
+        movie_correlations(ratings, 2, 2000)
+    (few, _, _), (many, shards, _) = traffic
+    assert shards > 1 and many / 499 <= 1.01 * few / 49
+
+
 def similar_pairs(sets, min_size):
     """All pairs of large enough sets with a Jaccard similarity of at least a half."""
     large = sorted(user for user in sets if len(sets[user]) >= min_size)
@@ -59,29 +95,37 @@ def similar_pairs(sets, min_size):
     return {(a, b, both, both / either) for a, b, both, either in overlaps if 2 * both >= either}
 
 
-def test_similar_users_are_real_and_nearly_all_found(spark, medium_dir):
+def test_similar_users_are_real_and_all_found(spark, medium_dir):
     truth = similar_pairs(
         brute_force.history(medium_dir).groupby("user_id").movie_id.agg(set).to_dict(), 20
     )
     found = rows_of(similarity.approx_similar_users(spark, medium_dir))
-    assert truth and set(found) <= truth and len(found) == len(set(found)) >= 0.9 * len(truth)
+    assert truth and found == sorted(truth)
 
 
-@pytest.mark.parametrize(
-    ("session", "crowded"), [("spark", 200), ("spark", 1), ("awkward_spark", 5)]
-)
-def test_pairs_at_the_threshold_are_found_also_in_crowded_buckets(request, session, crowded):
-    rng, sets = random.Random(1), {}
-    for user in range(0, 200, 2):
-        own = rng.sample(range(100, 100_000), 20)
-        sets[user], sets[user + 1] = {*range(8), *own[:13]}, {*range(8), *own[7:]}
+def as_pairs(spark, sets):
     rows = [(user, movie) for user, movies in sets.items() for movie in movies]
-    pairs = small_table(request.getfixturevalue(session), rows, "user_id BIGINT, movie_id BIGINT")
-    truth, found = similar_pairs(sets, 20), rows_of(similar_sets(pairs, 0.5, 20, crowded))
-    assert len(truth) == 100 and set(found) <= truth and len(found) >= 95
+    return small_table(spark, rows, "user_id BIGINT, movie_id BIGINT")
 
 
-@pytest.mark.parametrize("users", [0, 10**3, 10**6, 10**9])
-def test_banding_keeps_its_miss_rate_at_any_size(users):
-    width, bands = banding(users, 0.5)
-    assert (1 - 0.5**width) ** bands <= MISS_RATE
+@pytest.mark.parametrize("session", ["spark", "awkward_spark"])
+def test_pairs_at_the_threshold_are_found_whatever_their_sizes(request, session, monkeypatch):
+    monkeypatch.setattr(set_similarity, "MOVIES_PER_PIECE", 20)
+    rng, sets = random.Random(1), {}
+    for user in range(0, 200, 2):
+        common, rest = 20 + user, rng.sample(range(100, 100_000), 32 + 2 * user)
+        shared, apart = {*range(8), *rest[: common - 8]}, rest[common - 8 :]
+        cut = rng.choice([0, common // 2, rng.randrange(common)])
+        sets[user], sets[user + 1] = shared | {*apart[:cut]}, shared | {*apart[cut:]}
+    sets |= {-1: sets[0], 500: sets[0], 501: sets[1], 502: set(range(19)), 503: set(range(19))}
+    truth = similar_pairs(sets, 20)
+    found = similar_sets(as_pairs(request.getfixturevalue(session), sets), 0.5, 20)
+    assert len(truth) == 109 and rows_of(found) == sorted(truth)
+
+
+def test_shared_blockbusters_make_few_candidates(spark):
+    rng = random.Random(2)
+    sets = {user: {*range(10), *rng.sample(range(10, 310), 12)} for user in range(1500)}
+    candidates = candidate_pairs(as_pairs(spark, sets).selectExpr("*", "22L AS size"), 0.5)
+    found, truth = set(rows_of(candidates, "a", "b")), {p[:2] for p in similar_pairs(sets, 20)}
+    assert truth and truth <= found and len(found) < 0.01 * 1500 * 1499 / 2
