@@ -11,10 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.frames import union_all
-from halfstar.operators.joins import Facts, Side, lookup, measured
+from halfstar.operators.frames import piece_count, union_all
+from halfstar.operators.joins import Facts, Side, lookup
+from halfstar.operators.peeling import peel_block
 from halfstar.session import map_concurrently
-from halfstar.storage.scratch import materialize, materialize_with, tidies_up
+from halfstar.storage.scratch import materialize, materialize_with, release, tidies_up
+
+MIN_BLOCK_EDGES, MAX_BLOCK_EDGES = 200_000, 2_000_000
 
 
 @tidies_up
@@ -62,32 +65,35 @@ def bipartite_core(edges: DataFrame, min_degree: int) -> DataFrame:
     """The largest subgraph in which every node has at least ``min_degree`` partners.
 
     ``edges`` holds distinct pairs in two columns whose names become the ``side``. Returns
-    ``side, member_id, n_in_core, n_overall``. Only the degrees are rewritten while peeling: the
-    edges of the nodes just removed are subtracted from their partners.
+    ``side, member_id, n_in_core, n_overall``. Each step counts the degrees and then peels blocks
+    of edges as far as each can tell alone. Only the remaining edges go on to the next step.
     """
-    facts, degree = Facts(edges), F.col("n_in_core")
-    ends = union_all(_ends(edges, side) for side in edges.columns)
-    changes = ends.withColumns({"n_in_core": F.lit(1), "n_overall": F.lit(1)})
+    spark, sides = edges.sparkSession, edges.columns
+    remaining, overall = edges, None
     while True:
-        nodes = changes.groupBy("side", "member_id").agg(
-            F.sum(degree).alias("n_in_core"), F.sum("n_overall").alias("n_overall")
-        )
-        # A loss may also reach a node that is gone already; it has no overall count.
-        alive = nodes.dropna(subset=["n_overall"])
-        nodes, totals = materialize_with(alive, weak=F.count_if(degree < min_degree))
-        if totals["weak"] == 0:
-            return nodes
-        losses_from = partial(_losses, facts, nodes.where(degree < min_degree))
-        losses = map_concurrently(edges.sparkSession, losses_from, edges.columns)
-        changes = union_all([nodes.where(degree >= min_degree), *losses.values()])
-
-
-def _ends(edges: DataFrame, side: str) -> DataFrame:
-    return edges.select(F.lit(side).alias("side"), F.col(side).alias("member_id"))
-
-
-def _losses(edges: Facts, removed: DataFrame, side: str) -> DataFrame:
-    """A degree of minus one for every partner of one side's removed nodes."""
-    ids = measured(removed.where(F.col("side") == side).select(F.col("member_id").alias(side)))
-    partners = edges.join(Side(ids, [side], "left_semi")).drop(side)
-    return _ends(partners, *partners.columns).withColumn("n_in_core", F.lit(-1))
+        counted = map_concurrently(spark, partial(_degrees, remaining), sides)
+        degrees = {side: table for side, (table, _) in counted.items()}
+        totals = [found for _, found in counted.values()]
+        overall = overall or degrees
+        if all(found["least"] is None or found["least"] >= min_degree for found in totals):
+            break
+        blocks = piece_count(spark, totals[0]["edges"], MIN_BLOCK_EDGES, MAX_BLOCK_EDGES)
+        known = Facts(remaining).join(*[Side(degrees[side], [side]) for side in sides])
+        blocked = known.repartitionByRange(blocks, *sides)
+        peeled = materialize(blocked.mapInArrow(partial(peel_block, min_degree), edges.schema))
+        if remaining is not edges:
+            release(remaining, *degrees.values())
+        remaining = peeled
+    return union_all(
+        degrees[side].toDF("member_id", "n_in_core")
+        .join(overall[side].toDF("member_id", "n_overall"), "member_id")
+        .select(F.lit(side).alias("side"), "*")
+        for side in sides
+    )
+
+
+def _degrees(edges: DataFrame, side: str) -> tuple[DataFrame, dict]:
+    """The degree of each of a side's nodes; and the ``least`` one and the number of ``edges``."""
+    name = f"{side}_degree"
+    degrees = edges.groupBy(side).agg(F.count("*").alias(name))
+    return materialize_with(degrees, least=F.min(name), edges=F.sum(name))

@@ -9,7 +9,7 @@ from halfstar.operators.frames import union_all
 from halfstar.operators.graph import bipartite_core, component_roots
 from halfstar.operators.joins import lookup
 from halfstar.sources.ratings import PAIR, history
-from halfstar.storage.scratch import materialize
+from halfstar.storage.scratch import materialize, tidies_up
 
 MIN_PARTNERS = 10
 
@@ -38,6 +38,7 @@ def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(members, sizes, ["component_id"])
 
 
+@tidies_up
 def warm_core(spark: SparkSession, data_dir: str, min_partners: int = MIN_PARTNERS) -> DataFrame:
     """Find the largest set of users and movies in which each has at least ten partners."""
     pairs = history(spark, data_dir).selectExpr("user_id AS user", "movie_id AS movie").distinct()

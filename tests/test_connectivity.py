@@ -7,6 +7,8 @@ from collections import Counter
 
 import pytest
 
+from halfstar.operators import graph
+from halfstar.operators.frames import small_table
 from halfstar.plans import connectivity
 from tests import brute_force, inputs
 from tests.comparison import rows_of
@@ -73,3 +75,13 @@ def test_the_core_is_what_peeling_leaves(request, session, data, min_partners):
         for member, degree in sorted(Counter(core[f"{side}_id"]).items())
     ]
     assert rows_of(connectivity.warm_core(spark, data_dir, min_partners)) == expected
+
+
+def test_a_long_tail_across_blocks_goes_in_a_few_shrinking_steps(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(graph, "piece_count", lambda _, edges, *bounds: sizes.append(edges) or 3)
+    ring = [(n, (n + step) % 3000) for n in range(3000) for step in (0, 1)]
+    tail = [(n, n - step) for n in range(3000, 6000) for step in (0, 1)]
+    core = graph.bipartite_core(small_table(spark, ring + tail, "user BIGINT, movie BIGINT"), 2)
+    assert rows_of(core, "member_id", "n_in_core") == sorted([(n, 2) for n in range(3000)] * 2)
+    assert 1 < len(sizes) <= 3 and sizes == sorted(set(sizes), reverse=True)
