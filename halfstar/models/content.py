@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import MID_SCALE, clip_to_scale
 from halfstar.functions.text import genre_names
 
-# The most frequent genres and decades that get a coefficient; this bounds the normal equations.
-MAX_TERMS = 1000
+# Every genre and decade gets a coefficient; by default Spark ML keeps only the most frequent.
+ALL_TERMS = 2**31 - 1
 # Years outside this span are typing errors, and must not tilt the trend.
 FIRST_YEAR, LAST_YEAR = 1890, 2050
 # A movie with this many ratings counts half as much as one with very many.
@@ -49,10 +49,14 @@ def with_expected_rating(movies: DataFrame) -> DataFrame:
     # Spark divides the loss by the total weight, and the penalty by the label's deviation.
     penalty = PENALTY * deviation / evidence
     steps = [
-        CountVectorizer(inputCol="terms", outputCol="present", vocabSize=MAX_TERMS),
+        CountVectorizer(inputCol="terms", outputCol="present", vocabSize=ALL_TERMS),
         VectorAssembler(inputCols=["present", "trend"], outputCol="features"),
         LinearRegression(
-            labelCol="mean_rating", weightCol="trust", regParam=penalty, standardization=False
+            labelCol="mean_rating",
+            weightCol="trust",
+            regParam=penalty,
+            standardization=False,
+            solver="l-bfgs",
         ),
     ]
     predicted = Pipeline(stages=steps).fit(rated).transform(described)
