@@ -9,14 +9,12 @@ buckets only. A holdout needs even less: only the one bucket that its boundary f
 
 from __future__ import annotations
 
-import math
 import operator
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
-from typing import NamedTuple
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,14 +22,16 @@ from pyspark.sql import functions as F
 from halfstar.functions.integers import ceil_div
 from halfstar.operators.frames import repeat_rows, small_table, spread
 from halfstar.operators.joins import Facts, Side
+from halfstar.operators.ordering import running_total
 from halfstar.operators.quantiles import Distribution
 from halfstar.session import map_concurrently
 from halfstar.storage.scratch import materialize
 
 MAX_BREAKS = 5
 ROWS_PER_BUCKET = 100_000
-# Four hexadecimal digits and four strata bound the collected bucket counts at 262,144.
-MIN_BUCKET_DIGITS, MAX_BUCKET_DIGITS = 2, 4
+MIN_BUCKET_DIGITS = 2
+# Up to this many rows, the bucket counts are few enough to be added up without a Spark job.
+MAX_ROWS_FOR_LOCAL_SUMS = 400_000_000
 # Only copies of one row can make a bucket this many times larger than planned.
 CROWDING = 4
 
@@ -56,26 +56,16 @@ class Draw:
         fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.identity]
         return F.md5(F.concat_ws("|", F.lit(f"{self.seed}|{self.salt}"), *fields))
 
-
-class _Bucket(NamedTuple):
-    stratum: int
-    number: int
-    size: int
-    rows_before: int
-    stratum_size: int
-
-    def ends_holdout(self, share: Fraction) -> bool:
-        return 0 < math.ceil(share * self.stratum_size) - self.rows_before <= self.size
-
-    def is_crowded(self) -> bool:
-        planned = max(ROWS_PER_BUCKET, self.stratum_size / 16**MAX_BUCKET_DIGITS)
-        return self.size > CROWDING * planned
+    @property
+    def bucket_column(self) -> str:
+        """The column in which an earlier draw may have stored this one's buckets."""
+        return f"_{self.salt}_bucket_{self.seed}"
 
 
 def rank_in_strata(rows: DataFrame, draw: Draw) -> DataFrame:
     """Add ``stratum``, its ``stratum_size`` and ``draw_rank``, which counts from 1 within it."""
-    bucketed = _with_buckets(rows, draw)
-    return _ranked(bucketed, draw, _count_buckets(bucketed))
+    bucketed, size = _with_buckets(rows, draw)
+    return _ranked(bucketed, draw, _bucket_starts(bucketed, size))
 
 
 def holdout_size(stratum_size: Column, share: Fraction) -> Column:
@@ -83,22 +73,33 @@ def holdout_size(stratum_size: Column, share: Fraction) -> Column:
     return ceil_div(stratum_size * share.numerator, share.denominator)
 
 
-def draw_holdout(rows: DataFrame, draw: Draw, share: Fraction) -> DataFrame:
-    """Add ``held_out``, true for the first ``share`` of each stratum, rounded up."""
+def draw_holdout(
+    rows: DataFrame, draw: Draw, share: Fraction, later: Sequence[Draw] = ()
+) -> DataFrame:
+    """Add ``held_out``, true for the first ``share`` of each stratum, rounded up.
+
+    The rows are stored with their buckets. Draws that are named as ``later`` get theirs into the
+    same copy, as further columns of the result, and so need no copy of their own.
+    """
     if not 0 < share <= 1:
         raise ValueError("the held-out share must lie above 0 and at most at 1")
-    bucketed = materialize(_with_buckets(rows, draw).drop("_ticket"))
-    boundaries = [bucket for bucket in _count_buckets(bucketed) if bucket.ends_holdout(share)]
+    bucketed, size = _with_buckets(rows, draw, later)
+    if draw.bucket_column not in rows.columns:
+        bucketed = materialize(bucketed)
+    starts = _bucket_starts(bucketed, size)
+    missing = holdout_size(F.col("stratum_size"), share) - F.col("_rows_before")
+    boundaries = starts.where(missing.between(1, F.col("_size"))).collect()
     boundary = F.lit(None)
-    for bucket in boundaries:
-        boundary = F.when(F.col("stratum") == bucket.stratum, bucket.number).otherwise(boundary)
+    for row in boundaries:
+        boundary = F.when(F.col("stratum") == row.stratum, row["_bucket"]).otherwise(boundary)
 
-    number = F.col("_bucket")
+    number, columns = F.col("_bucket"), bucketed.drop("stratum", "_bucket").columns
     clear = bucketed.where(number != boundary).withColumn("held_out", number < boundary)
-    close = bucketed.where(number == boundary).withColumn("_ticket", draw.ticket)
+    starts = small_table(rows.sparkSession, boundaries, starts.schema)
+    close = _ranked(bucketed.where(number == boundary), draw, starts)
     drawn = F.col("draw_rank") <= holdout_size(F.col("stratum_size"), share)
-    close = _ranked(close, draw, boundaries).select(*rows.columns, drawn.alias("held_out"))
-    return clear.select(*close.columns).union(materialize(close))
+    close = materialize(close.select(*columns, drawn.alias("held_out")))
+    return clear.select(*close.columns).union(close)
 
 
 def assign_folds(rows: DataFrame, draw: Draw, folds: int) -> DataFrame:
@@ -108,10 +109,10 @@ def assign_folds(rows: DataFrame, draw: Draw, folds: int) -> DataFrame:
     """
     if folds < 2:
         raise ValueError("cross-validation needs at least two folds")
-    bucketed = _with_buckets(rows, draw, rows_per_break=folds)
+    bucketed, size = _with_buckets(rows, draw, rows_per_break=folds)
     fold = ((F.col("draw_rank") - 1) % folds + 1).cast("int")
-    ranked = _ranked(bucketed, draw, _count_buckets(bucketed))
-    return ranked.select(*rows.columns, "stratum", fold.alias("fold"))
+    ranked = _ranked(bucketed, draw, _bucket_starts(bucketed, size))
+    return ranked.select(*bucketed.drop("_bucket").columns, fold.alias("fold"))
 
 
 def flag_cold(drawn: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -125,10 +126,13 @@ def flag_cold(drawn: DataFrame, keys: Sequence[str]) -> DataFrame:
     cold = reduce(operator.or_, [F.col(f"_cold_{key}").isNotNull() for key in keys])
     held_out = Facts(drawn.where("held_out")).join(*sides.values())
     kept = drawn.where(~F.col("held_out")).withColumn("cold", F.lit(False))
-    return kept.union(held_out.select(*drawn.columns, cold))
+    return kept.union(materialize(held_out.select(*drawn.columns, cold.alias("cold"))))
 
 
-def _with_buckets(rows: DataFrame, draw: Draw, rows_per_break: int | None = None) -> DataFrame:
+def _with_buckets(
+    rows: DataFrame, draw: Draw, later: Sequence[Draw] = (), rows_per_break: int | None = None
+) -> tuple[DataFrame, int]:
+    """The rows with ``stratum``, ``_bucket`` and the buckets of later draws; and their number."""
     labels = Distribution.of(rows, draw.label, draw.label_bounds)
     count = MAX_BREAKS
     if rows_per_break is not None:
@@ -137,37 +141,51 @@ def _with_buckets(rows: DataFrame, draw: Draw, rows_per_break: int | None = None
     stratum = sum(((F.col(draw.label) > edge).cast("int") for edge in breaks[1:]), F.lit(1))
 
     digits = MIN_BUCKET_DIGITS
-    while digits < MAX_BUCKET_DIGITS and labels.size > ROWS_PER_BUCKET * 16**digits:
+    while labels.size > ROWS_PER_BUCKET * 16**digits:
         digits += 1
-    bucket = F.conv(F.substring("_ticket", 1, digits), 16, 10).cast("int")
-    ticketed = spread(rows).withColumn("_ticket", draw.ticket)
-    return ticketed.withColumns({"stratum": stratum, "_bucket": bucket})
-
-
-def _count_buckets(bucketed: DataFrame) -> list[_Bucket]:
-    counts = sorted(bucketed.groupBy("stratum", "_bucket").count().collect())
-    sizes, starts = Counter(), []
-    for stratum, _, size in counts:
-        starts.append(sizes[stratum])
-        sizes[stratum] += size
-    return [_Bucket(*row, start, sizes[row.stratum]) for row, start in zip(counts, starts)]
+    missing = {
+        each.bucket_column: F.conv(F.substring(each.ticket, 1, digits), 16, 10).cast("long")
+        for each in (*later, draw)
+        if each.bucket_column not in rows.columns
+    }
+    hashed = spread(rows).withColumns(missing) if missing else rows
+    bucketed = hashed.withColumnRenamed(draw.bucket_column, "_bucket")
+    return bucketed.withColumn("stratum", stratum), labels.size
+
+
+def _bucket_starts(bucketed: DataFrame, size: int) -> DataFrame:
+    """``stratum, _bucket, _size``, the ``_rows_before`` it in its stratum, and ``stratum_size``."""
+    counts = bucketed.groupBy("stratum", "_bucket").agg(F.count("*").alias("_size"))
+    if size <= MAX_ROWS_FOR_LOCAL_SUMS:
+        parts = sorted(counts.collect())
+        rows = [(*part, n) for part, n in zip(parts, accumulate(part[-1] for part in parts))]
+        schema = "stratum INT, _bucket BIGINT, _size BIGINT, _through BIGINT"
+        summed = small_table(bucketed.sparkSession, rows, schema)
+    else:
+        order, counts = ["stratum", "_bucket"], materialize(counts)
+        parts = counts.groupBy("stratum").sum("_size").collect()
+        summed = materialize(running_total(counts, order, F.col("_size"), "_through")[0])
+    sizes = [sum(part[-1] for part in parts if part.stratum == n) for n in range(MAX_BREAKS)]
+    earlier_strata = F.lit([0, *accumulate(sizes)])[F.col("stratum")]
+    return summed.select(
+        *counts.columns,
+        (F.col("_through") - F.col("_size") - earlier_strata).alias("_rows_before"),
+        F.lit(sizes)[F.col("stratum")].cast("long").alias("stratum_size"),
+    )
 
 
-def _ranked(bucketed: DataFrame, draw: Draw, buckets: Sequence[_Bucket]) -> DataFrame:
-    order = Window.partitionBy("_bucket", "stratum").orderBy(F.unhex("_ticket"), draw.label)
-    if any(bucket.is_crowded() for bucket in buckets):
-        placed = _place_by_counting(bucketed, order)
+def _ranked(bucketed: DataFrame, draw: Draw, starts: DataFrame) -> DataFrame:
+    ticketed, keys = bucketed.withColumn("_ticket", F.unhex(draw.ticket)), ["_bucket", "stratum"]
+    order = Window.partitionBy(*keys).orderBy("_ticket", draw.label)
+    if starts.where(F.col("_size") > CROWDING * ROWS_PER_BUCKET).isEmpty():
+        placed = ticketed.withColumn("_place", F.row_number().over(order))
     else:
-        placed = bucketed.withColumn("_place", F.row_number().over(order))
-    starts = small_table(
-        bucketed.sparkSession,
-        [(b.stratum, b.number, b.rows_before, b.stratum_size) for b in buckets],
-        "stratum INT, _bucket INT, _rows_before BIGINT, stratum_size BIGINT",
-    )
+        placed = _place_by_counting(ticketed, order)
+    starts = F.broadcast(starts) if Side(starts, keys, few_keys=True).is_small() else starts
     return (
-        placed.join(F.broadcast(starts), ["stratum", "_bucket"], "left")
+        placed.join(starts, keys, "left")
         .withColumn("draw_rank", F.col("_rows_before") + F.col("_place"))
-        .drop("_ticket", "_bucket", "_place", "_rows_before")
+        .drop("_ticket", "_bucket", "_place", "_size", "_rows_before")
     )
 
 

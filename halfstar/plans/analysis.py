@@ -13,7 +13,14 @@ from halfstar.operators.frames import small_table, union_all
 from halfstar.plans import selection
 from halfstar.plans.ingest import ARCHIVE_TABLES, ingest_archives
 from halfstar.plans.profile import REPORT_TABLES, Profile
-from halfstar.plans.splits import DEFAULT_SEED, folded, set_aside_test, set_aside_validation, subset
+from halfstar.plans.splits import (
+    DEFAULT_SEED,
+    Settings,
+    folded,
+    set_aside_test,
+    set_aside_validation,
+    subset,
+)
 from halfstar.session import concurrently
 from halfstar.sources.ratings import with_rating_year
 from halfstar.storage.scratch import output_folder, tidies_up
@@ -108,7 +115,8 @@ class AnalysisRun:
         write_table(scores, f"{self.out_dir}/plain_scores")
 
     def _tune(self) -> None:
-        selection.store_curve(folded(self._read("train"), seed=self.seed), self.out_dir)
+        train = folded(self._read("train"), settings=Settings(self.seed))
+        selection.store_curve(train, self.out_dir)
 
     def _refit(self) -> None:
         selection.refit_best(self._read("train"), self._read("tuning_curve"), self.out_dir)

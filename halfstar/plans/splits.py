@@ -7,6 +7,7 @@ the test set, and what is left is the train set.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import MAX_STARS, MIN_STARS
-from halfstar.models.tuning import FOLDS
+from halfstar.models.tuning import FOLDS, LAMBDA_GRID
 from halfstar.operators.frames import union_all
 from halfstar.operators.joins import Facts, Side, lookup
 from halfstar.operators.sampling import (
@@ -41,31 +42,61 @@ from halfstar.storage.scratch import materialize, output_folder, tidies_up
 from halfstar.storage.tables import write_tables
 
 DEFAULT_SEED = 1
-HOLDOUT_SHARE = Fraction(1, 10)
+HOLDOUT_PERCENT = 10
+HOLDOUT_SHARE = Fraction(HOLDOUT_PERCENT, 100)
 FAMILIARITY = {"user_seen": ("user_id",), "movie_seen": ("movie_id",), "pair_seen": PAIR}
 
 
+@dataclass(frozen=True)
+class Settings:
+    """What an analysis may choose: how its holdouts and folds are drawn, and the lambdas to try."""
+
+    seed: int = DEFAULT_SEED
+    holdout_percent: int = HOLDOUT_PERCENT
+    n_folds: int = FOLDS
+    lambdas: Sequence[float] = LAMBDA_GRID
+
+
+STANDARD = Settings()
+
+
 def rating_draw(salt: str, seed: int = DEFAULT_SEED) -> Draw:
     """A random order of ratings within strata of their stars."""
     return Draw("rating", (*PAIR, "rated_at"), salt, seed, (MIN_STARS, MAX_STARS))
 
 
-def set_aside_validation(ratings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def set_aside_validation(
+    ratings: DataFrame,
+    seed: int = DEFAULT_SEED,
+    share: Fraction = HOLDOUT_SHARE,
+    later: Sequence[Draw] = (),
+) -> DataFrame:
     """Add ``subset``, 'working' or 'validation', and ``returned``.
 
     A drawn rating whose user or movie has no undrawn rating could only be guessed at, so it
-    returns to the working set. No row is lost.
+    returns to the working set. No row is lost. ``later`` draws are prepared for in the same pass.
     """
-    drawn = flag_cold(draw_holdout(ratings, rating_draw("outer", seed), HOLDOUT_SHARE), PAIR)
+    drawn = flag_cold(draw_holdout(ratings, rating_draw("outer", seed), share, later), PAIR)
     name = F.when(F.col("held_out") & ~F.col("cold"), "validation").otherwise("working")
-    return drawn.select(*ratings.columns, name.alias("subset"), F.col("cold").alias("returned"))
+    return drawn.withColumns({"subset": name, "returned": F.col("cold")}).drop("held_out", "cold")
 
 
-def set_aside_test(working: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def set_aside_test(
+    working: DataFrame, seed: int = DEFAULT_SEED, share: Fraction = HOLDOUT_SHARE
+) -> DataFrame:
     """Add ``subset``: 'train', 'test', or 'dropped' if train lacks a drawn row's user or movie."""
-    drawn = flag_cold(draw_holdout(working, rating_draw("inner", seed), HOLDOUT_SHARE), PAIR)
+    drawn = flag_cold(draw_holdout(working, rating_draw("inner", seed), share), PAIR)
     name = F.when(~F.col("held_out"), "train").when(F.col("cold"), "dropped").otherwise("test")
-    return drawn.select(*working.columns, name.alias("subset"))
+    return drawn.withColumn("subset", name).drop("held_out", "cold")
+
+
+def nested_splits(ratings: DataFrame, settings: Settings = STANDARD) -> tuple[DataFrame, DataFrame]:
+    """The validation split and the test split of its working set, from one stored copy."""
+    seed, share = settings.seed, Fraction(settings.holdout_percent, 100)
+    inner_draw = rating_draw("inner", seed)
+    outer = set_aside_validation(ratings, seed, share, later=[inner_draw])
+    inner = set_aside_test(subset(outer, "working"), seed, share)
+    return outer.drop(inner_draw.bucket_column), inner
 
 
 def subset(split: DataFrame, name: str) -> DataFrame:
@@ -74,10 +105,10 @@ def subset(split: DataFrame, name: str) -> DataFrame:
 
 
 def folded(
-    ratings: DataFrame, movies: DataFrame | None = None, seed: int = DEFAULT_SEED
+    ratings: DataFrame, movies: DataFrame | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
     """Write out the ratings with ``fold`` and features: their own, or those from ``movies``."""
-    rows = assign_folds(ratings, rating_draw("fold", seed), FOLDS)
+    rows = assign_folds(ratings, rating_draw("fold", settings.seed), settings.n_folds)
     if movies is not None:
         rows = with_features(rows, movies)
     return materialize(rows.select(*PREPARED_COLUMNS, "fold"))
@@ -94,10 +125,10 @@ class Holdouts:
     The draws move only the four rating columns. A part gets its features when it is first used.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = STANDARD):
+        self.settings = settings
         self._movies = read_dataset(spark, data_dir, "movies")
-        self._outer = set_aside_validation(history(spark, data_dir))
-        self._inner = set_aside_test(subset(self._outer, "working"))
+        self._outer, self._inner = nested_splits(history(spark, data_dir), settings)
         self.train_ratings = subset(self._inner, "train")
 
     @cached_property
@@ -108,7 +139,7 @@ class Holdouts:
     @cached_property
     def folded_train(self) -> DataFrame:
         """The same rows with a ``fold`` that is drawn from them alone."""
-        return folded(self.train_ratings, self._movies)
+        return folded(self.train_ratings, self._movies, self.settings)
 
     @cached_property
     def test(self) -> DataFrame:
@@ -144,7 +175,7 @@ def validation_split(spark: SparkSession, data_dir: str, out_dir: str | None = N
 @tidies_up
 def train_test_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the working set and store the tables ``train``, ``test`` and ``dropped``."""
-    split = set_aside_test(subset(set_aside_validation(history(spark, data_dir)), "working"))
+    _, split = nested_splits(history(spark, data_dir))
     stored = _store_subsets(split, ["train", "test", "dropped"], data_dir, out_dir)
     return stored.select(*RATING_COLUMNS, *FEATURE_COLUMNS, "subset")
 
@@ -152,8 +183,7 @@ def train_test_split(spark: SparkSession, data_dir: str, out_dir: str | None = N
 @tidies_up
 def split_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each subset's size and mean, and what it shares with train: users, movies, pairs."""
-    outer = set_aside_validation(history(spark, data_dir))
-    inner = set_aside_test(subset(outer, "working"))
+    outer, inner = nested_splits(history(spark, data_dir))
     held_out = union_all([outer.where("subset = 'validation'"), inner.where("subset != 'train'")])
     compared = with_familiarity(materialize(held_out), subset(inner, "train"))
     rows = union_all([compared, inner.where("subset = 'train'")]).fillna(True, list(FAMILIARITY))

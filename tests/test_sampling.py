@@ -71,6 +71,25 @@ def test_a_holdout_may_end_among_identical_rows(spark, monkeypatch, rows_per_buc
     assert Counter(row.held_out for row in drawn.collect()) == {True: 31, False: 270}
 
 
+def test_more_digits_and_distributed_sums_change_no_draw(scores, monkeypatch):
+    def draws():
+        holdout = draw_holdout(scores, DRAW, Fraction(1, 10))
+        return rows_of(rank_in_strata(scores, DRAW)), rows_of(holdout)
+
+    expected = draws()
+    monkeypatch.setattr(sampling, "MIN_BUCKET_DIGITS", 9)
+    monkeypatch.setattr(sampling, "MAX_ROWS_FOR_LOCAL_SUMS", 0)
+    assert draws() == expected
+
+
+def test_a_later_draw_shares_the_copy_of_the_first(scores):
+    later, share = Draw("score", ["id"], "later"), Fraction(1, 10)
+    first = draw_holdout(scores, DRAW, share, [later]).where("NOT held_out").drop("held_out")
+    second = draw_holdout(first, later, share)
+    assert set(first.inputFiles()) <= set(second.inputFiles())
+    assert rows_of(second) == rows_of(draw_holdout(first.select(*scores.columns), later, share))
+
+
 def test_each_key_must_be_known_but_not_from_the_same_row(spark):
     rows = [(1, 1, False), (2, 2, False), (1, 2, True), (3, 1, True), (3, 2, True), (1, 3, True)]
     flagged = flag_cold(
