@@ -39,19 +39,21 @@ class Chart:
         return totals.dropna().withColumn("chart", F.lit(self.name))
 
 
-def histograms(charts: Sequence[Chart]) -> DataFrame:
+def histograms(charts: Sequence[Chart], mean: str | None = None) -> DataFrame:
     """One row per chart and bin: ``chart, bin, lower_edge, upper_edge, n``.
 
     Bins are closed on the right and centred on multiples of the width, which is the range
-    divided by one less than the number of bins. A chart without values has no rows.
+    divided by one less than the number of bins. A chart without values has no rows. ``mean`` names
+    a further column for the mean of each chart's values.
     """
     points = materialize(union_all(chart.frequencies() for chart in charts))
     bins = {chart.name: chart.bins for chart in charts}
-    ranges = points.groupBy("chart").agg(F.min("x"), F.max("x")).collect()
+    summary = (F.min("x"), F.max("x"), F.expr("sum(x * n) / sum(n)"))
+    ranges = points.groupBy("chart").agg(*summary).collect()
     axes = small_table(
         points.sparkSession,
-        [(name, *_axis(low, high, bins[name]), high) for name, low, high in ranges],
-        "chart STRING, origin DOUBLE, width DOUBLE, x DOUBLE",
+        [(name, *_axis(low, high, bins[name]), high, own) for name, low, high, own in ranges],
+        "chart STRING, origin DOUBLE, width DOUBLE, x DOUBLE, mean DOUBLE",
     )
 
     origin, width = F.col("origin"), F.col("width")
@@ -66,7 +68,7 @@ def histograms(charts: Sequence[Chart]) -> DataFrame:
         .groupBy(
             "chart", "bin", lower_edge.alias("lower_edge"), (lower_edge + width).alias("upper_edge")
         )
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n"), *([F.max("mean").alias(mean)] if mean else []))
     )
 
 

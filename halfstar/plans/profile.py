@@ -111,10 +111,8 @@ def year_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the distribution of the stars given, with the mean rating in every row."""
-    ratings = history(spark, data_dir)
-    mean = F.lit(ratings.agg(F.avg("rating")).first()[0]).cast("double")
-    bins = histograms([Chart("rating", ratings, F.col("rating"), RATING_BINS)])
-    return bins.drop("chart").withColumn("mean_rating", mean)
+    chart = Chart("rating", history(spark, data_dir), F.col("rating"), RATING_BINS)
+    return histograms([chart], mean="mean_rating").drop("chart")
 
 
 @tidies_up
