@@ -15,6 +15,7 @@ from halfstar.plans import (
     connectivity,
     curation,
     diagnostics,
+    drift,
     estimates,
     experiments,
     ingest,
@@ -75,6 +76,8 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     selection.tune_and_refit,
     selection.model_leaderboard,
     selection.final_validation,
+    selection.compare_analysis_settings,
+    selection.score_with_tuned_model,
     selection.cv_fold_scores,
     selection.cv_tuning_curve,
     selection.cv_standard_curve,
@@ -89,6 +92,7 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     diagnostics.error_by_support,
     diagnostics.prediction_calibration,
     diagnostics.ranking_quality,
+    drift.feed_drift_report,
     variance.variance_explained,
     variance.estimated_lambdas,
     variance.rating_noise_floor,
@@ -102,6 +106,7 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     recommendations.top_movies_per_genre,
     recommendations.recommend_unseen_movies,
     recommendations.personal_recommendations,
+    recommendations.recommendation_backtest,
     similarity.similar_movies,
     similarity.neighbor_predictions,
     similarity.approx_similar_users,
@@ -125,9 +130,25 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     stream_modelling.stream_online_model,
 )
 
+# Parameters whose fields are options of their own.
+BUNDLES = {"intake": Intake, "settings": splits.Settings}
+
+
+def run_settings(text: str) -> splits.Settings:
+    """The settings of one run, from ``SEED,PERCENT,FOLDS`` and any lambdas after them."""
+    seed, percent, folds, *lambdas = text.split(",")
+    grid = [float(lam) for lam in lambdas] or splits.STANDARD.lambdas
+    return splits.Settings(int(seed), int(percent), int(folds), grid)
+
+
 OPTIONS = {
     "out_dir": {"help": "folder for the job's tables; use the same one to rerun or resume"},
     "seed": {"type": int, "help": "seed of the holdouts and folds"},
+    "holdout_percent": {"type": int, "help": "percent of the ratings that each holdout takes"},
+    "n_folds": {"type": int, "help": "folds of the cross-validation"},
+    "lambdas": {"type": float, "nargs": "+", "help": "shrinkage values that tuning tries"},
+    "runs": {"type": run_settings, "nargs": "+", "metavar": "SEED,PERCENT,FOLDS[,LAMBDA...]"},
+    "model_dir": {"help": "folder of a saved model, such as OUT_DIR/model after tuning"},
     "lam": {"type": float, "help": "shrinkage of the effects"},
     "k": {"type": int, "help": "length of each list"},
     "min_partners": {"type": int, "help": "partners that each member of the core needs"},
@@ -151,9 +172,9 @@ def build_parser() -> argparse.ArgumentParser:
         content = "the Parquet tables" if source == "data_dir" else "the delivered files"
         command.add_argument("input", help=f"folder of {content}")
         command.add_argument("--save", metavar="TABLE", help="store the result as this table")
-        if "intake" in options:
-            options.remove("intake")
-            options += [field.name for field in fields(Intake)]
+        for name in BUNDLES.keys() & options:
+            options.remove(name)
+            options += [field.name for field in fields(BUNDLES[name])]
         for name in options:
             flag = "--" + name.replace("_", "-")
             command.add_argument(flag, default=argparse.SUPPRESS, **OPTIONS[name])
@@ -164,9 +185,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the job that a parsed command line names."""
     options = dict(vars(arguments))
     job, source, table = options.pop("job"), options.pop("input"), options.pop("save")
-    intake = {f.name: options.pop(f.name) for f in fields(Intake) if f.name in options}
-    if intake:
-        options["intake"] = Intake(**intake)
+    for name in BUNDLES.keys() & inspect.signature(job).parameters.keys():
+        given = [field.name for field in fields(BUNDLES[name]) if field.name in options]
+        options[name] = BUNDLES[name](**{field: options.pop(field) for field in given})
     result = job(spark, source, **options)
     return write_table(result, table) if table else result
 

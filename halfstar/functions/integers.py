@@ -1,4 +1,4 @@
-"""Exact division of counts, which a detour through floating point could put off by one."""
+"""Exact arithmetic on counts, which a detour through floating point could put off by one."""
 
 from __future__ import annotations
 
@@ -14,3 +14,8 @@ def floor_div(count: Column, divisor: int) -> Column:
 def ceil_div(count: Column, divisor: int) -> Column:
     """A count divided by a positive number, rounded up."""
     return floor_div(count + (divisor - 1), divisor)
+
+
+def power_of_ten(count: Column) -> Column:
+    """The greatest power of ten not above a count, from its digits; 0 for none."""
+    return F.coalesce(F.pow(10, F.length(count.cast("string")) - 1).cast("long"), F.lit(0))

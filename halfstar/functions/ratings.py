@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 MIN_STARS = 0.5
 MAX_STARS = 5.0
+LIKED_STARS = 4.0
 # The only guess there is when nothing has been rated.
 MID_SCALE = (MIN_STARS + MAX_STARS) / 2
 

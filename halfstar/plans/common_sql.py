@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from halfstar.plans.splits import STANDARD, Settings
+
 FACTOR_COLUMNS = {
     "movie": "movie_id",
     "user": "user_id",
@@ -43,11 +45,11 @@ PREPARED = f"{HISTORY}, {with_features('prepared', 'history')}"
 PREPARED_MESSAGES = f"{MESSAGES}, {with_features('feed', 'messages')}"
 
 
-def ranked(name: str, source: str, salt: str) -> str:
+def ranked(name: str, source: str, salt: str, settings: Settings = STANDARD) -> str:
     """``source`` with ``stratum``, ``draw_rank`` and ``held_out``."""
-    points = (
-        f"least(5, greatest(2, (SELECT count(*) FROM {source}) // 5))" if salt == "fold" else "5"
-    )
+    seed, percent = settings.seed, settings.holdout_percent
+    per_fold = f"(SELECT count(*) FROM {source}) // {settings.n_folds}"
+    points = f"least(5, greatest(2, {per_fold}))" if salt == "fold" else "5"
     return f"""{name}_breaks AS (
         SELECT list_distinct(CASE {points}
             WHEN 2 THEN quantile_cont(rating, [0, 1])
@@ -57,14 +59,14 @@ def ranked(name: str, source: str, salt: str) -> str:
         FROM {source}),
     {name} AS MATERIALIZED (
         SELECT *, row_number() OVER (PARTITION BY stratum ORDER BY
-                md5(concat('1|{salt}|', user_id, '|', movie_id, '|', rated_at)), rating)
+                md5(concat('{seed}|{salt}|', user_id, '|', movie_id, '|', rated_at)), rating)
                     AS draw_rank,
-            draw_rank <= (count(*) OVER (PARTITION BY stratum) + 9) // 10 AS held_out
+            draw_rank <= (count(*) OVER (PARTITION BY stratum) * {percent} + 99) // 100 AS held_out
         FROM (SELECT s.*, greatest(1, len([b FOR b IN breaks IF b < rating]))::INT AS stratum
               FROM {source} s, {name}_breaks))"""
 
 
-def holdouts(source: str) -> str:
+def holdouts(source: str, settings: Settings = STANDARD) -> str:
     """``outer_split`` and ``inner_split`` of ``source``, and their subsets under their names."""
 
     def warm(drawn: str) -> str:
@@ -73,7 +75,7 @@ def holdouts(source: str) -> str:
             for key in ("user_id", "movie_id")
         )
 
-    return f"""{ranked("outer_draw", source, "outer")},
+    return f"""{ranked("outer_draw", source, "outer", settings)},
     outer_split AS MATERIALIZED (
         SELECT * EXCLUDE (stratum, draw_rank, held_out),
             if(held_out AND {warm("outer_draw")}, 'validation', 'working') AS subset,
@@ -82,7 +84,7 @@ def holdouts(source: str) -> str:
     working AS (SELECT * EXCLUDE (subset, returned) FROM outer_split WHERE subset = 'working'),
     validation AS (
         SELECT * EXCLUDE (subset, returned) FROM outer_split WHERE subset = 'validation'),
-    {ranked("inner_draw", "working", "inner")},
+    {ranked("inner_draw", "working", "inner", settings)},
     inner_split AS MATERIALIZED (
         SELECT * EXCLUDE (stratum, draw_rank, held_out),
             CASE WHEN NOT held_out THEN 'train' WHEN {warm("inner_draw")} THEN 'test'

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.integers import power_of_ten
 from halfstar.functions.metrics import best_first, mae, rmse
-from halfstar.functions.ratings import clip_to_scale
+from halfstar.functions.ratings import LIKED_STARS, clip_to_scale
 from halfstar.operators.frames import union_all
 from halfstar.operators.joins import Facts
 from halfstar.operators.merge import latest
@@ -18,7 +19,6 @@ from halfstar.sources.ratings import FEATURE_COLUMNS, PAIR, prepared_messages
 from halfstar.storage.scratch import materialize
 
 LIST_LENGTH = 10
-LIKED_STARS = 4
 
 
 def fallback_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
         "rmse_shrunk": F.col("rating") - F.coalesce(shrunk.stages()[-1], shrunk.mean),
     }
     bands = [
-        _power_of_ten(F.col(f"{side}_support")).alias(f"{side}_band") for side in ("user", "movie")
+        power_of_ten(F.col(f"{side}_support")).alias(f"{side}_band") for side in ("user", "movie")
     ]
     attached = Facts(feed).join(*plain.sides("plain_"), *shrunk.sides())
     scores = [rmse(error).alias(name) for name, error in errors.items()]
@@ -113,8 +113,3 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("liked").alias("liked_share"),
     )
     return users.where("n_movies >= 2")
-
-
-def _power_of_ten(count: Column) -> Column:
-    """The greatest power of ten not above a count, from its digits; 0 for none."""
-    return F.coalesce(F.pow(10, F.length(count.cast("string")) - 1).cast("long"), F.lit(0))

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.models.effects import DEFAULT_LAMBDA, EffectModel, fit_model
+from halfstar.models.effects import DEFAULT_LAMBDA, EffectModel, fit_model, load_model
 from halfstar.models.joint import fit_jointly
 from halfstar.operators.frames import small_table, union_all
 from halfstar.session import concurrently
@@ -58,6 +58,16 @@ def scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(feed)
 
 
+def predict_from_saved(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Each new rating with a saved model's ``lam``, ``prediction`` and ``fell_back``.
+
+    This reads no rating history and leaves the model as it is.
+    """
+    model = load_model(spark, model_dir)
+    predicted = model.predict(prepared_messages(spark, data_dir))
+    return predicted.withColumn("lam", F.lit(model.lam).cast("double"))
+
+
 def sequential_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the mean and the five unregularized effect tables that models 1 to 6 share."""
     return history_model(spark, data_dir, lam=0).as_table()
@@ -81,12 +91,23 @@ def staged_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_new_ratings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, lam: float = DEFAULT_LAMBDA
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    lam: float = DEFAULT_LAMBDA,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Save the regularized model and store the saved copy's predictions for the new ratings."""
+    """Store the predictions for the new ratings of the model that is saved in ``model_dir``.
+
+    Without that, the history is fitted with ``lam`` and saved as ``scoring_model`` first. Scoring
+    never replaces the ``model`` of the output folder.
+    """
     folder = output_folder(spark, out_dir)
-    model, feed = model_and_messages(spark, data_dir, lam)
-    predicted = model.save(f"{folder}/model").predict(feed)
+    if model_dir is None:
+        model, feed = model_and_messages(spark, data_dir, lam)
+        predicted = model.save(f"{folder}/scoring_model").predict(feed)
+    else:
+        predicted = predict_from_saved(spark, data_dir, model_dir)
     predictions = predicted.select("message_id", *PAIR, "rating", "prediction", "fell_back")
     return write_table(predictions, f"{folder}/predictions")
 

@@ -1,17 +1,31 @@
 """Cross-validation, model comparison and final validation in DuckDB SQL."""
 
-from halfstar.plans.common_sql import PREPARED, fit, holdouts, query, ranked, rmse, score, union_all
-from halfstar.plans.selection import MODEL_NAMES
+from halfstar.plans.common_sql import (
+    PREPARED,
+    PREPARED_MESSAGES,
+    fit,
+    holdouts,
+    query,
+    ranked,
+    rmse,
+    score,
+    union_all,
+)
+from halfstar.plans.selection import COMPARED_RUNS, MODEL_NAMES
+from halfstar.plans.splits import STANDARD, Settings
 
 
-def _cross_validation(source: str, fitted: str = "fold = own_fold") -> str:
+def _cross_validation(
+    source: str, fitted: str = "fold = own_fold", settings: Settings = STANDARD
+) -> str:
     """``fold_scores`` of one model per lambda and fold, and their ``curve``."""
-    return f"""{ranked("dealt", source, "fold")},
+    folds, lambdas = settings.n_folds, list(settings.lambdas)
+    return f"""{ranked("dealt", source, "fold", settings)},
     trials AS (
-        SELECT step * 10 + fold AS trial, step / 4 AS lam, fold::INT AS fold
-        FROM range(41) a(step), range(1, 6) b(fold)),
+        SELECT step * {folds} + fold AS trial, {lambdas}[step + 1]::DOUBLE AS lam, fold::INT AS fold
+        FROM range({len(lambdas)}) a(step), range(1, {folds + 1}) b(fold)),
     trial_rows AS NOT MATERIALIZED (
-        SELECT *, (draw_rank - 1) % 5 + 1 AS own_fold FROM dealt, trials),
+        SELECT *, (draw_rank - 1) % {folds} + 1 AS own_fold FROM dealt, trials),
     {fit("cv", f"(FROM trial_rows WHERE {fitted})", "lam", trial="trial")},
     {score("cv_scored", "cv", f"(FROM trial_rows WHERE NOT ({fitted}))", trial="trial")},
     fold_scores AS (
@@ -22,12 +36,33 @@ def _cross_validation(source: str, fitted: str = "fold = own_fold") -> str:
                 {rmse()} AS rmse
             FROM cv_scored GROUP BY trial) USING (trial)),
     curve AS MATERIALIZED (
-        SELECT lam, if(count(rmse) = 5, avg(rmse ORDER BY fold), NULL) AS mean_rmse,
-            if(count(rmse) = 5, stddev_samp(rmse), NULL) AS sd_rmse,
+        SELECT lam, if(count(rmse) = {folds}, avg(rmse ORDER BY fold), NULL) AS mean_rmse,
+            if(count(rmse) = {folds}, stddev_samp(rmse), NULL) AS sd_rmse,
             mean_rmse IS NOT NULL AND row_number() OVER (ORDER BY mean_rmse, lam) = 1 AS is_best
         FROM fold_scores GROUP BY lam)"""
 
 
+def _tuned(settings: Settings) -> str:
+    """The ``best`` point of the train set's curve, its model ``tuned`` and the rows ``tested``."""
+    return f"""{_cross_validation("train", settings=settings)}, best AS (FROM curve WHERE is_best),
+    {fit("tuned", "train, best", "lam")}, {score("tested", "tuned", "test")}"""
+
+
+def _run_scores(run_id: int, settings: Settings) -> str:
+    return query(
+        PREPARED,
+        holdouts("prepared", settings),
+        _tuned(settings),
+        score("validated", "tuned", "validation"),
+        f"""SELECT {run_id} AS run_id, {settings.seed} AS seed,
+            {settings.holdout_percent} AS holdout_percent, {settings.n_folds} AS n_folds,
+            lam, mean_rmse AS cv_rmse, n AS n_train, on_test.*, on_validation.*
+        FROM best, tuned_b0, (SELECT count(*) AS n_test, {rmse()} AS test_rmse FROM tested) on_test,
+            (SELECT count(*) AS n_validation, {rmse()} AS validation_rmse FROM validated)
+                on_validation""",
+    )
+
+
 _SPLITS = f"{PREPARED}, {holdouts('prepared')}"
 _PLAIN_SCORES = [
     f"""SELECT {i + 1} AS model_id, count(*) AS n_scored, count(*) - count(p{i}) AS n_unknown,
@@ -36,8 +71,7 @@ _PLAIN_SCORES = [
 ]
 _PLAIN = f"""{fit("plain", "train", "0")}, {score("plain_scored", "plain", "test")},
     plain_scores AS ({union_all(_PLAIN_SCORES)})"""
-_TUNED = f"""{_cross_validation("train")}, best AS (FROM curve WHERE is_best),
-    {fit("tuned", "train, best", "lam")}, {score("tested", "tuned", "test")}"""
+_TUNED = _tuned(STANDARD)
 
 CV_FOLD_SCORES = query(PREPARED, _cross_validation("prepared"), "SELECT * FROM fold_scores")
 
@@ -78,3 +112,13 @@ FINAL_VALIDATION = query(
         SELECT count(*) AS n_scored, count(*) FILTER (fell_back) AS n_fallback, {rmse()} AS rmse
         FROM validated) v""",
 )
+
+COMPARE_ANALYSIS_SETTINGS = union_all([_run_scores(*run) for run in enumerate(COMPARED_RUNS, 1)])
+
+SCORE_WITH_TUNED_MODEL = query(
+    _SPLITS,
+    _TUNED,
+    PREPARED_MESSAGES,
+    score("scored", "tuned", "feed"),
+    "SELECT message_id, user_id, movie_id, rating, lam, prediction, fell_back FROM scored, best",
+)

@@ -6,7 +6,9 @@ import pytest
 
 from halfstar import cli
 from halfstar.models.effects import load_model
+from halfstar.plans.splits import Settings
 from halfstar.storage.tables import read_table
+from tests.comparison import rows_of
 
 
 @pytest.mark.parametrize("command", [[], *[[job.__name__] for job in cli.JOBS]], ids=" ".join)
@@ -31,3 +33,20 @@ def test_a_stream_takes_its_options_and_its_result_can_be_saved(spark, odd_dir,
 def test_an_option_that_the_job_lacks_is_refused():
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["dataset_summary", "data", "--seed", "2"])
+
+
+def test_scoring_takes_the_tuned_model_and_leaves_it_current(spark, odd_dir, tmp_path):
+    def run(job, *options):
+        line = [job, odd_dir, "--out-dir", str(tmp_path), *options]
+        result = cli.run(spark, cli.build_parser().parse_args(line))
+        return rows_of(result, "message_id", "prediction")
+
+    tuned = run("score_with_tuned_model", "--seed", "2", "--n-folds", "2", "--lambdas", "30", "40")
+    assert run("score_new_ratings") != tuned
+    assert run("score_new_ratings", "--model-dir", f"{tmp_path}/model") == tuned
+    assert load_model(spark, f"{tmp_path}/model").lam in (30, 40)
+
+
+def test_each_run_to_compare_is_one_argument():
+    line = ["compare_analysis_settings", "data", "--runs", "4,10,5", "5,20,3,0.5,2"]
+    assert cli.build_parser().parse_args(line).runs == [Settings(4), Settings(5, 20, 3, [0.5, 2])]
