@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -159,11 +159,16 @@ OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    program: str = "halfstar",
+    purpose: str = "Rating analytics on Apache Spark.",
+    jobs: Sequence[Callable[..., DataFrame]] = JOBS,
+    known_options: Mapping[str, dict] = OPTIONS,
+) -> argparse.ArgumentParser:
     """A parser whose result holds ``job``, ``input``, ``save`` and the options that were given."""
-    parser = argparse.ArgumentParser("halfstar", description="Rating analytics on Apache Spark.")
+    parser = argparse.ArgumentParser(program, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__, help=summary, description=text)
@@ -177,7 +182,7 @@ def build_parser() -> argparse.ArgumentParser:
             options += [field.name for field in fields(BUNDLES[name])]
         for name in options:
             flag = "--" + name.replace("_", "-")
-            command.add_argument(flag, default=argparse.SUPPRESS, **OPTIONS[name])
+            command.add_argument(flag, default=argparse.SUPPRESS, **known_options[name])
     return parser
 
 
@@ -192,9 +197,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return write_table(result, table) if table else result
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one job and print the first rows of its result."""
-    arguments = build_parser().parse_args(argv)
+    arguments = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
     with build_session(f"halfstar {arguments.job.__name__}") as spark:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 def sample_dir(scale: str) -> str:
     """A folder of sample tables, such as 'sf0.001'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the sample tables {scale}")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
