@@ -53,7 +53,7 @@ def approximate_neighbours(
         found = []
         for query_id, target, offered in zip(block["vec_id"].to_pylist(), targets, offers):
             offered = offered[ids[offered] != query_id]
-            # Unlike a matrix product, einsum rounds equal rows equally, so that they tie.
+            # Unlike a matrix product, einsum sums all rows in one order, so that equal ones tie.
             products = np.einsum("ij,j->i", points.take(offered, axis=0), target)
             cosines = products / (lengths[offered] * np.linalg.norm(target))
             found += [(query_id, ids[offered[n]], cosines[n]) for n in _highest(cosines, k)]
