@@ -30,12 +30,15 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     a, b = (F.col(name) for name in edges.columns)
     links = edges.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+    links = materialize(links.distinct())
     while True:
-        links = materialize(links.distinct())
         nodes, totals = materialize_with(_neighbourhoods(links), left=F.count_if("unfinished"))
         if totals["left"] == 0:
             return nodes.select("node", "root")
-        links = _small_star(materialize(_large_star(links, nodes)))
+        halfway = materialize(_large_star(links, nodes))
+        release(links, nodes)
+        links = materialize(_small_star(halfway).distinct())
+        release(halfway)
 
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:
