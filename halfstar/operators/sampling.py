@@ -166,7 +166,7 @@ def _bucket_starts(bucketed: DataFrame, size: int) -> DataFrame:
         parts = counts.groupBy("stratum").sum("_size").collect()
         summed = materialize(running_total(counts, order, F.col("_size"), "_through")[0])
     sizes = [sum(part[-1] for part in parts if part.stratum == n) for n in range(MAX_BREAKS)]
-    earlier_strata = F.lit([0, *accumulate(sizes)])[F.col("stratum")]
+    earlier_strata = F.lit([0, *accumulate(sizes)]).cast("array<long>")[F.col("stratum")]
     return summed.select(
         *counts.columns,
         (F.col("_through") - F.col("_size") - earlier_strata).alias("_rows_before"),
