@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,9 +25,9 @@ from halfstar.llm.texts import (
 
 ID_TYPE = np.dtype("<u4")
 ID_LISTS = pa.list_(pa.uint32())
-TEXT_BYTES_AT_ONCE = 8 << 20
+TEXT_BYTES_AT_ONCE = 4 << 20
 TOKENIZER_BYTES_AT_ONCE = 32 << 10
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 28 << 20
 
 LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 BLANKS = np.isin(np.arange(256), list(string.whitespace.encode()))
@@ -96,11 +97,14 @@ class Encoder:
             # Frequent words turn up early, so the older half is the one worth keeping.
             half = len(self.words) // 2
             self.words, self.word_ids = self.words[:half], self.word_ids[:half]
-        known = len(self.words)
-        numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
-        new_ids = self._directly(numbered.dictionary[known:])
-        self.words, self.word_ids = numbered.dictionary, pa.concat_arrays([self.word_ids, new_ids])
-        return self.word_ids.take(numbered.indices[known:])
+        # Looking the remembered words up among these, not the reverse, keeps the hash table small.
+        places, numbers = pc.index_in(self.words, words), np.full(len(words), -1)
+        numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new_words = words.filter(numbers < 0)
+        numbers[numbers < 0] = len(self.words) + np.arange(len(new_words))
+        self.word_ids = pa.concat_arrays([self.word_ids, self._directly(new_words)])
+        self.words = pa.concat_arrays([self.words, new_words])
+        return self.word_ids.take(numbers)
 
 
 def _with_plainer_words(texts: pa.Array) -> pa.Array:
