@@ -10,13 +10,13 @@ buckets only. A holdout needs even less: only the one bucket that its boundary f
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from halfstar.functions.integers import ceil_div
@@ -78,28 +78,59 @@ def draw_holdout(
 ) -> DataFrame:
     """Add ``held_out``, true for the first ``share`` of each stratum, rounded up.
 
-    The rows are stored with their buckets. Draws that are named as ``later`` get theirs into the
-    same copy, as further columns of the result, and so need no copy of their own.
+    The rows are stored with their buckets, and the flag is a condition on that one table. Draws
+    that are named as ``later`` get what they need into the same copy, as further columns of the
+    result, and so make none of their own.
     """
     if not 0 < share <= 1:
         raise ValueError("the held-out share must lie above 0 and at most at 1")
     bucketed, size = _with_buckets(rows, draw, later)
     if draw.bucket_column not in rows.columns:
-        bucketed = materialize(bucketed)
-    starts = _bucket_starts(bucketed, size)
+        position = F.struct("_metadata.file_name", "_metadata.row_index")
+        bucketed = materialize(bucketed).withColumn("_position", position)
     missing = holdout_size(F.col("stratum_size"), share) - F.col("_rows_before")
-    boundaries = starts.where(missing.between(1, F.col("_size"))).collect()
-    boundary = F.lit(None)
-    for row in boundaries:
-        boundary = F.when(F.col("stratum") == row.stratum, row["_bucket"]).otherwise(boundary)
+    starts = _bucket_starts(bucketed, size).withColumn("_missing", missing)
+    boundaries = starts.where("_missing BETWEEN 1 AND _size").collect()
+    number, boundary = F.col("_bucket"), _by_stratum(boundaries, lambda row: row["_bucket"])
 
-    number, columns = F.col("_bucket"), bucketed.drop("stratum", "_bucket").columns
-    clear = bucketed.where(number != boundary).withColumn("held_out", number < boundary)
-    starts = small_table(rows.sparkSession, boundaries, starts.schema)
-    close = _ranked(bucketed.where(number == boundary), draw, starts)
-    drawn = F.col("draw_rank") <= holdout_size(F.col("stratum_size"), share)
-    close = materialize(close.select(*columns, drawn.alias("held_out")))
-    return clear.select(*close.columns).union(close)
+    close = bucketed.where(number == boundary)
+    is_drawn = _among_first(close, draw, _by_stratum(boundaries, lambda row: row["_missing"]))
+    held_out = F.when(number == boundary, is_drawn).otherwise(number < boundary)
+    drawn = bucketed.withColumn("held_out", held_out).drop("stratum", "_bucket")
+    return drawn if later else drawn.drop("_position")
+
+
+def _among_first(close: DataFrame, draw: Draw, wanted: Column) -> Column:
+    """Whether a row of ``close``, which has one bucket per stratum, is among its first ``wanted``.
+
+    Where the last one wanted has copies, their stored ``_position`` decides between them.
+    """
+    key = F.struct(draw.ticket, F.col(draw.label).cast("double"))
+    copies = close.groupBy("stratum", key.alias("key")).agg(F.count("*").alias("n"))
+    spare = F.sum("n").over(Window.partitionBy("stratum").orderBy("key")) - wanted
+    lasts = copies.withColumn("spare", spare).where("spare BETWEEN 0 AND n - 1").collect()
+    if not lasts:
+        return F.lit(False)
+
+    def is_taken_copy(last: Row) -> Column:
+        if not last.spare:
+            return F.lit(True)
+        positions = materialize(close.where(key == _literal(last.key)).select("_position"))
+        numbered, _ = running_total(positions, ["_position"], F.lit(1), "copy")
+        final = numbered.where(F.col("copy") == last.n - last.spare).first()
+        return F.col("_position") <= _literal(final["_position"]).cast(positions.dtypes[0][1])
+
+    last_key = _by_stratum(lasts, lambda last: _literal(last.key))
+    return F.when(key == last_key, _by_stratum(lasts, is_taken_copy)).otherwise(key < last_key)
+
+
+def _by_stratum(rows: Sequence[Row], value: Callable[[Row], object]) -> Column:
+    options = [F.when(F.col("stratum") == row.stratum, value(row)) for row in rows]
+    return F.coalesce(*options, F.lit(None))
+
+
+def _literal(fields: Row) -> Column:
+    return F.struct(*map(F.lit, fields))
 
 
 def assign_folds(rows: DataFrame, draw: Draw, folds: int) -> DataFrame:
@@ -124,6 +155,9 @@ def flag_cold(drawn: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     sides = map_concurrently(drawn.sparkSession, only_held_out, keys)
     cold = reduce(operator.or_, [F.col(f"_cold_{key}").isNotNull() for key in keys])
+    if all(side.is_small() for side in sides.values()):
+        return Facts(drawn).join(*sides.values()).select(*drawn.columns, cold.alias("cold"))
+    # Only held-out rows can be cold, so the others are spared the shuffles.
     held_out = Facts(drawn.where("held_out")).join(*sides.values())
     kept = drawn.where(~F.col("held_out")).withColumn("cold", F.lit(False))
     return kept.union(materialize(held_out.select(*drawn.columns, cold.alias("cold"))))

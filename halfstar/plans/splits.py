@@ -93,10 +93,9 @@ def set_aside_test(
 def nested_splits(ratings: DataFrame, settings: Settings = STANDARD) -> tuple[DataFrame, DataFrame]:
     """The validation split and the test split of its working set, from one stored copy."""
     seed, share = settings.seed, Fraction(settings.holdout_percent, 100)
-    inner_draw = rating_draw("inner", seed)
-    outer = set_aside_validation(ratings, seed, share, later=[inner_draw])
+    outer = set_aside_validation(ratings, seed, share, later=[rating_draw("inner", seed)])
     inner = set_aside_test(subset(outer, "working"), seed, share)
-    return outer.drop(inner_draw.bucket_column), inner
+    return outer.select(*ratings.columns, "subset", "returned"), inner
 
 
 def subset(split: DataFrame, name: str) -> DataFrame:

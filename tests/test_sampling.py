@@ -90,6 +90,15 @@ def test_a_later_draw_shares_the_copy_of_the_first(scores):
     assert rows_of(second) == rows_of(draw_holdout(first.select(*scores.columns), later, share))
 
 
+@pytest.mark.parametrize("session", ["spark", "awkward_spark"])
+def test_both_holdouts_may_end_among_the_same_identical_rows(request, session):
+    rows = request.getfixturevalue(session).range(200)
+    _, inner = splits.nested_splits(
+        rows.selectExpr("1L user_id", "1L movie_id", "4D rating", "0L rated_at")
+    )
+    assert Counter(row.subset for row in inner.collect()) == {"train": 162, "test": 18}
+
+
 def test_each_key_must_be_known_but_not_from_the_same_row(spark):
     rows = [(1, 1, False), (2, 2, False), (1, 2, True), (3, 1, True), (3, 2, True), (1, 3, True)]
     flagged = flag_cold(
