@@ -20,7 +20,8 @@ from halfstar.llm.texts import offsets_of, over_texts, readable_text, slices
 from halfstar.operators.joins import lookup
 from halfstar.storage.scratch import materialize, materialize_with
 
-SLICE_BYTES = 2 << 20
+COUNT_COLUMNS = ["unit", "n_all", "n_learned"]
+TALLY_BYTES, SCORING_BYTES = 10_000_000, 1_500_000
 BANDS_PER_DOUBLING = 4
 MAX_BROADCAST_UNIT_BYTES = 64
 
@@ -42,27 +43,27 @@ def count_units(docs: DataFrame, learn: Column, split: Splitter, unit_type: str)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, flags in (batch.columns for batch in batches):
-            tallies = [
-                _tally(split(part)[0], learned)
-                for learned in (True, False)
-                for part in slices(texts.filter(pc.equal(flags, learned)), SLICE_BYTES)
-            ]
-            by_unit = pa.concat_tables(tallies).group_by("unit", use_threads=False)
-            yield from by_unit.aggregate([("all", "sum"), ("learned", "sum")]).to_batches()
+            for learned in (True, False):
+                for part in slices(texts.filter(pc.equal(flags, learned)), TALLY_BYTES):
+                    units, counts = _tally(part, split)
+                    yield pa.record_batch([units, counts, counts * learned], COUNT_COLUMNS)
 
     texts = docs.select(readable_text().alias("text"), learn.eqNullSafe(True).alias("learn"))
-    partial = texts.mapInArrow(count, f"unit {unit_type}, all_sum long, learned_sum long")
-    return partial.groupBy("unit").agg(
-        F.sum("all_sum").alias("n_all"), F.sum("learned_sum").alias("n_learned")
-    )
+    partial = texts.mapInArrow(count, f"unit {unit_type}, n_all long, n_learned long")
+    return partial.groupBy("unit").sum("n_all", "n_learned").toDF(*COUNT_COLUMNS)
 
 
-def _tally(units: pa.Array, learned: bool) -> pa.Table:
-    if pa.types.is_integer(units.type):
-        distinct, counts = np.unique(units.to_numpy(), return_counts=True)
-    else:
-        distinct, counts = pc.value_counts(units).flatten()
-    return pa.table({"unit": distinct, "all": counts, "learned": np.asarray(counts) * learned})
+def _tally(texts: pa.Array, split: Splitter) -> tuple[pa.Array, np.ndarray]:
+    """The distinct units of some texts, and how often each occurs."""
+    tallies = []
+    for units, _ in map(split, slices(texts)):
+        if pa.types.is_integer(units.type):
+            distinct, counts = np.unique(units.to_numpy(), return_counts=True)
+        else:
+            distinct, counts = pc.value_counts(units).flatten()
+        tallies.append(pa.table({"unit": distinct, "n": counts}))
+    merged = pa.concat_tables(tallies).group_by("unit", use_threads=False).aggregate([("n", "sum")])
+    return merged["unit"].combine_chunks(), merged["n_sum"].to_numpy()
 
 
 def fit_unigrams(docs: DataFrame, learn: Column) -> UnitModel:
@@ -147,7 +148,7 @@ def _begin(model: UnitModel, limit: int) -> Column:
 
     unit = model.table.schema["unit"].dataType.simpleString()
     returns = f"n_units long, n_known long, log10_p double, rare array<{unit}>"
-    return over_texts(sum_frequent, returns, SLICE_BYTES)
+    return over_texts(sum_frequent, returns, SCORING_BYTES)
 
 
 def _frequent(table: DataFrame, limit: int) -> pa.Table:
