@@ -87,7 +87,8 @@ def drop_near_duplicates(
     )
     identified = docs.select(identity.alias("doc_id"), "text")
     groups = near_duplicate_groups(identified, shingle_words, max_distance)
-    leaders = materialize(groups.select(F.col("component_id").alias("identity")).distinct())
-    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
+    # A struct key would be cast for the join, and the texts then shuffled a second time.
+    leaders = materialize(groups.select(F.to_json("component_id").alias("identity")).distinct())
+    rows = docs.select(F.to_json(identity).alias("identity"), F.struct("*").alias("row"))
     single = top_k(rows, ["identity"], ["identity"], 1)
     return single.join(leaders, "identity").select("row.*")

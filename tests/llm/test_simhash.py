@@ -17,7 +17,7 @@ from halfstar.llm.pigeonring import BIT_VALUES, bounded_buckets, chain_prefixes,
 from halfstar.llm.simhash import drop_near_duplicates
 from halfstar.operators.frames import small_table
 from tests.brute_force import component_roots
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 from tests.llm.corpus import in_order, prose, read_rows
 
 
@@ -78,10 +78,12 @@ def test_a_crowded_bucket_is_split(spark, crowded):
     assert buckets.groupBy("bucket").count().agg(F.max("count")).first()[0] <= 40
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(awkward_spark):
     generator = random.Random(4)
     long, other, third = prose(generator, 3000), prose(generator, 50), prose(generator, 50)
     kept = [(None, third, "x"), (1, long + " more", "x"), (1, other, "x"), (7, None, "x")]
     dropped = [*kept[2:], (2, long, "y"), (3, long.upper(), "y"), (None, other, "y"), (8, " ", "y")]
-    docs = small_table(spark, dropped + kept, "doc_id long, text string, identity string")
-    assert rows_of(drop_near_duplicates(docs)) == in_order(kept)
+    docs = small_table(awkward_spark, dropped + kept, "doc_id long, text string, identity string")
+    unique = drop_near_duplicates(docs)
+    # The other exchange carries the keys of the rows to keep.
+    assert plan_of(unique).count("Exchange") == 2 and rows_of(unique) == in_order(kept)
