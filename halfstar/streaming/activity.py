@@ -158,6 +158,7 @@ def stream_late_ratings(
             "on_time_mean": F.try_divide("on_time_stars", "n_on_time"),
             "final_mean": F.col("stars") / (F.col("n_on_time") + F.col("n_late")),
         },
+        bucket_by=F.year("rating_day"),
     )
     rating_day = utc_date(F.col("rated_at"))
     late = utc_date(F.unix_seconds("received_at") - GRACE_SECONDS) > rating_day

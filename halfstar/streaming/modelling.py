@@ -79,6 +79,7 @@ def stream_daily_rmse(
             "mean_error": F.expr("errors / n_scored"),
             "rmse": F.expr("sqrt(squares / n_scored)"),
         },
+        bucket_by=F.year("received_day"),
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:

@@ -28,6 +28,7 @@ class OnlineModel:
                 effects.schema.toNullable().toDDL(),
                 [factor.column],
                 initial=effects,
+                bucket_by=None if factor.is_id else F.lit(0),
             )
             for factor, effects in start.effects.items()
         }

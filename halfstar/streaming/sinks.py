@@ -133,7 +133,7 @@ class KeyedTable:
 
     def _bucket(self, count: int) -> Column:
         number = F.xxhash64(*self.keys) if self.bucket_by is None else self.bucket_by
-        return F.pmod(number, F.lit(count)).alias("bucket")
+        return F.pmod(F.coalesce(number, F.lit(0)), F.lit(count)).alias("bucket")
 
     def _write(self, rows: DataFrame, name: str, count: int) -> dict[int, str]:
         """Store rows by bucket, and give the folder of each bucket that has any."""

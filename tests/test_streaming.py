@@ -174,8 +174,9 @@ def test_a_refit_in_the_same_folder_does_not_reach_the_error_monitor(spark, tmp_
 def test_a_small_batch_reads_only_its_buckets_however_long_the_history(
     spark, tmp_path, monkeypatch
 ):
-    weeks = [inputs.YEAR_2000 + n % 2 * 28 * 86_400 for n in range(20)]
-    feed = [(n, inputs.instant(0), n % 2, n % 2, 1 + n % 3, at + n) for n, at in enumerate(weeks)]
+    # Two ids and two weeks that fall into different buckets take turns.
+    turns = [(0, inputs.YEAR_2000), (2, inputs.YEAR_2000 + 28 * 86_400)] * 10
+    feed = [(n, inputs.instant(0), i, i, 1 + n % 3, at + n) for n, (i, at) in enumerate(turns)]
     folder = inputs.write_tables(tmp_path / "in", rating_feed=feed)
     intake = Intake(files_per_batch=1, inbox=f"{tmp_path}/inbox")
     (tmp_path / "inbox").mkdir()
