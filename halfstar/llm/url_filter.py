@@ -70,35 +70,61 @@ def mine_rules(
 
     A rule's ``support`` is the number of rows that bear it out: at least ``min_count``, and the
     share ``min_support`` of all. Its ``confidence`` is at least ``min_confidence``, and above that
-    of every rule with one token fewer. Its ``anchor`` is its rarest token. Tokens combine within
-    runs of ``BASKET_TOKENS``, and none is left out.
+    of every rule with one token fewer. Both are counted over whole URLs. Its ``anchor`` is its
+    rarest token. A URL with over ``BASKET_TOKENS`` frequent tokens proposes combinations within
+    runs of that many, rarest first, and none of them is left out.
 
     Rows without a token or with another verdict than allow or block are skipped, and repeated rows
     count each time. Too few rows give no rules.
     """
-    tokenised = labelled.select(url_tokens().alias("tokens"), "verdict")
-    usable = tokenised.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.size("tokens") > 0))
-    first = F.explode(F.sequence(F.lit(1), F.size("tokens"), F.lit(BASKET_TOKENS)))
-    items = F.array_append(F.slice("tokens", F.col("first"), BASKET_TOKENS), F.col("verdict"))
-    baskets, found = materialize_with(
-        usable.withColumn("first", first).select(items.alias("items"), "first"),
-        baskets=F.count("*"),
-        urls=F.count_if(F.col("first") == 1),
-    )
+    tokenised = labelled.select(url_tokens().alias("held"), "verdict")
+    usable = tokenised.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.size("held") > 0))
+    numbered = usable.withColumn("number", F.monotonically_increasing_id())
+    urls, found = materialize_with(numbered, urls=F.count("*"))
     needed = max(min_count, math.ceil(min_support * found["urls"]), 1)
-    if needed > found["urls"]:
+    postings = urls.select("number", "verdict", F.explode("held").alias("anchor"))
+    frequent = materialize(postings.groupBy("anchor").count().where(F.col("count") >= needed))
+    if frequent.isEmpty():
         return small_table(labelled.sparkSession, [], RULE_SCHEMA)
 
+    # A rare token can be in no rule, so it need not take a place in a basket.
+    by_url = lookup(postings, frequent, ["anchor"], "inner").groupBy("number", "verdict")
+    rarest_first = F.array_sort(F.collect_list(F.struct("count", "anchor")))["anchor"]
+    examples = materialize(by_url.agg(rarest_first.alias("held")).drop("number"))
+    proposed = materialize(_anchored(_proposed(examples, needed, min_confidence), frequent))
+    rules = _measured(proposed, examples).where(F.col("confidence") >= min_confidence)
+    return materialize(_without_redundant(materialize(rules)))
+
+
+def _proposed(examples: DataFrame, needed: int, min_confidence: float) -> DataFrame:
+    """The ``tokens`` and ``verdict`` of the rules that FP-growth finds in the examples' baskets."""
+    first = F.explode(F.sequence(F.lit(1), F.size("held"), F.lit(BASKET_TOKENS)))
+    items = F.array_append(F.slice("held", F.col("first"), BASKET_TOKENS), F.col("verdict"))
+    baskets, found = materialize_with(
+        examples.withColumn("first", first).select(items.alias("items")), baskets=F.count("*")
+    )
     miner = FPGrowth(minSupport=(needed - 0.5) / found["baskets"], minConfidence=min_confidence)
     rules = miner.fit(baskets).associationRules.select(
-        F.array_sort("antecedent").alias("tokens"),
-        F.col("consequent")[0].alias("verdict"),
-        "confidence",
-        F.round(F.col("support") * found["baskets"]).cast("long").alias("support"),
+        F.array_sort("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict")
     )
-    rules = _without_redundant(materialize(rules.where(F.col("verdict").isin(ALLOW, BLOCK))))
-    counts = baskets.select(F.explode("items").alias("anchor")).groupBy("anchor").count()
-    return materialize(_anchored(materialize(rules), counts.where(F.col("count") >= needed)))
+    return materialize(rules.where(F.col("verdict").isin(ALLOW, BLOCK)))
+
+
+def _measured(rules: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add ``confidence`` and ``support``, meeting all examples with the same tokens as one row."""
+    alike = materialize(examples.groupBy("held", F.col("verdict").alias("label")).count())
+    support = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("count")))
+    by_rule = _fitting(alike, rules).groupBy(*rules.columns)
+    return by_rule.agg((support / F.sum("count")).alias("confidence"), support.alias("support"))
+
+
+def _fitting(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row with each rule whose tokens are all in its ``held``.
+
+    The rules are an inverted index: a row meets only those anchored at one of its tokens.
+    """
+    offered = lookup(rows.withColumn("anchor", F.explode("held")), rules, ["anchor"], "inner")
+    return offered.where(F.size(F.array_except("tokens", "held")) == 0)
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
@@ -111,7 +137,7 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
 
 def _anchored(rules: DataFrame, token_counts: DataFrame) -> DataFrame:
     postings = rules.withColumn("anchor", F.explode("tokens"))
-    counted = lookup(postings, materialize(token_counts), ["anchor"])
+    counted = lookup(postings, token_counts, ["anchor"])
     rarest = top_k(counted, ["tokens", "verdict"], ["count", "anchor"], 1)
     return rarest.select("anchor", *rules.columns)
 
@@ -144,10 +170,7 @@ def judge_urls(
 
 
 def _best_matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The rules are an inverted index: a URL meets only those anchored at one of its tokens."""
-    postings = urls.withColumn("held", url_tokens()).withColumn("anchor", F.explode("held"))
-    offered = lookup(postings, rules, ["anchor"], "inner")
-    fitting = offered.where(F.size(F.array_except("tokens", "held")) == 0)
+    fitting = _fitting(urls.withColumn("held", url_tokens()), rules)
     order = [F.desc("confidence"), F.desc("support"), F.desc("verdict"), "tokens"]
     best = top_k(fitting, ["url"], order, 1).withColumn("mined_rule", F.array_join("tokens", " "))
     return best.select("url", "mined_rule", "confidence", "verdict")
