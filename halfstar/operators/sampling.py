@@ -91,10 +91,11 @@ def draw_holdout(
     missing = holdout_size(F.col("stratum_size"), share) - F.col("_rows_before")
     starts = _bucket_starts(bucketed, size).withColumn("_missing", missing)
     boundaries = starts.where("_missing BETWEEN 1 AND _size").collect()
-    number, boundary = F.col("_bucket"), _by_stratum(boundaries, lambda row: row["_bucket"])
+    number, boundary = F.col("_bucket"), _by_stratum(boundaries, lambda row: F.lit(row["_bucket"]))
 
     close = bucketed.where(number == boundary)
-    is_drawn = _among_first(close, draw, _by_stratum(boundaries, lambda row: row["_missing"]))
+    wanted = _by_stratum(boundaries, lambda row: F.lit(row["_missing"]))
+    is_drawn = _among_first(close, draw, wanted)
     held_out = F.when(number == boundary, is_drawn).otherwise(number < boundary)
     drawn = bucketed.withColumn("held_out", held_out).drop("stratum", "_bucket")
     return drawn if later else drawn.drop("_position")
@@ -103,34 +104,36 @@ def draw_holdout(
 def _among_first(close: DataFrame, draw: Draw, wanted: Column) -> Column:
     """Whether a row of ``close``, which has one bucket per stratum, is among its first ``wanted``.
 
-    Where the last one wanted has copies, their stored ``_position`` decides between them.
+    Where the last one wanted has copies, their stored ``_position`` decides between them. Every
+    later scan repeats this condition, so it is kept to one comparison and one hash.
     """
-    key = F.struct(draw.ticket, F.col(draw.label).cast("double"))
+    fields = [draw.ticket.alias("ticket"), F.col(draw.label).cast("double").alias("label")]
+    key = F.struct(*fields)
     copies = close.groupBy("stratum", key.alias("key")).agg(F.count("*").alias("n"))
     spare = F.sum("n").over(Window.partitionBy("stratum").orderBy("key")) - wanted
     lasts = copies.withColumn("spare", spare).where("spare BETWEEN 0 AND n - 1").collect()
-    if not lasts:
-        return F.lit(False)
+    if not any(last.spare for last in lasts):
+        return key <= _by_stratum(lasts, lambda last: _literal(last.key))
 
-    def is_taken_copy(last: Row) -> Column:
-        if not last.spare:
-            return F.lit(True)
-        positions = materialize(close.where(key == _literal(last.key)).select("_position"))
-        numbered, _ = running_total(positions, ["_position"], F.lit(1), "copy")
-        final = numbered.where(F.col("copy") == last.n - last.spare).first()
-        return F.col("_position") <= _literal(final["_position"]).cast(positions.dtypes[0][1])
+    def with_position(last: Row) -> Column:
+        own = close.where(key == _literal(last.key)).select("_position")
+        if last.spare:
+            numbered, _ = running_total(materialize(own), ["_position"], F.lit(1), "copy")
+            own = numbered.where(F.col("copy") == last.n - last.spare)
+        final = _literal(own.agg(F.max("_position")).first()[0])
+        return _literal(last.key).withField("_position", final)
 
-    last_key = _by_stratum(lasts, lambda last: _literal(last.key))
-    return F.when(key == last_key, _by_stratum(lasts, is_taken_copy)).otherwise(key < last_key)
+    return F.struct(*fields, "_position") <= _by_stratum(lasts, with_position)
 
 
-def _by_stratum(rows: Sequence[Row], value: Callable[[Row], object]) -> Column:
-    options = [F.when(F.col("stratum") == row.stratum, value(row)) for row in rows]
-    return F.coalesce(*options, F.lit(None))
+def _by_stratum(rows: Sequence[Row], value: Callable[[Row], Column]) -> Column:
+    """The constant of each row's stratum, looked up in one literal array."""
+    values = {row.stratum: value(row) for row in rows}
+    return F.array(*[values.get(n, F.lit(None)) for n in range(MAX_BREAKS)])[F.col("stratum")]
 
 
 def _literal(fields: Row) -> Column:
-    return F.struct(*map(F.lit, fields))
+    return F.struct(*[F.lit(value).alias(name) for name, value in fields.asDict().items()])
 
 
 def assign_folds(rows: DataFrame, draw: Draw, folds: int) -> DataFrame:
@@ -172,7 +175,7 @@ def _with_buckets(
     if rows_per_break is not None:
         count = min(max(labels.size // rows_per_break, 2), MAX_BREAKS)
     breaks = sorted(set(labels.quantiles([Fraction(i, count - 1) for i in range(count)])))
-    stratum = sum(((F.col(draw.label) > edge).cast("int") for edge in breaks[1:]), F.lit(1))
+    stratum = sum(((F.col(draw.label) > edge).cast("int") for edge in breaks[1:-1]), F.lit(1))
 
     digits = MIN_BUCKET_DIGITS
     while labels.size > ROWS_PER_BUCKET * 16**digits:
