@@ -85,17 +85,26 @@ def set_aside_test(
     working: DataFrame, seed: int = DEFAULT_SEED, share: Fraction = HOLDOUT_SHARE
 ) -> DataFrame:
     """Add ``subset``: 'train', 'test', or 'dropped' if train lacks a drawn row's user or movie."""
-    drawn = flag_cold(draw_holdout(working, rating_draw("inner", seed), share), PAIR)
+    return _with_test_subsets(draw_holdout(working, rating_draw("inner", seed), share))
+
+
+def _with_test_subsets(drawn: DataFrame) -> DataFrame:
     name = F.when(~F.col("held_out"), "train").when(F.col("cold"), "dropped").otherwise("test")
-    return drawn.withColumn("subset", name).drop("held_out", "cold")
+    return flag_cold(drawn, PAIR).withColumn("subset", name).drop("held_out", "cold")
 
 
 def nested_splits(ratings: DataFrame, settings: Settings = STANDARD) -> tuple[DataFrame, DataFrame]:
     """The validation split and the test split of its working set, from one stored copy."""
+    outer, drawn = _nested_draws(ratings, settings)
+    return outer, _with_test_subsets(drawn)
+
+
+def _nested_draws(ratings: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """The validation split, and its working set with the rows ``held_out`` of the train set."""
     seed, share = settings.seed, Fraction(settings.holdout_percent, 100)
     outer = set_aside_validation(ratings, seed, share, later=[rating_draw("inner", seed)])
-    inner = set_aside_test(subset(outer, "working"), seed, share)
-    return outer.select(*ratings.columns, "subset", "returned"), inner
+    drawn = draw_holdout(subset(outer, "working"), rating_draw("inner", seed), share)
+    return outer.select(*ratings.columns, "subset", "returned"), drawn
 
 
 def subset(split: DataFrame, name: str) -> DataFrame:
@@ -122,13 +131,14 @@ class Holdouts:
     """The history, divided for model selection.
 
     The draws move only the four rating columns. A part gets its features when it is first used.
+    Only the test set depends on which drawn rows are cold, so only its readers pay to find them.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = STANDARD):
         self.settings = settings
         self._movies = read_dataset(spark, data_dir, "movies")
-        self._outer, self._inner = nested_splits(history(spark, data_dir), settings)
-        self.train_ratings = subset(self._inner, "train")
+        self._outer, self._drawn = _nested_draws(history(spark, data_dir), settings)
+        self.train_ratings = self._drawn.where(~F.col("held_out")).drop("held_out")
 
     @cached_property
     def train(self) -> DataFrame:
@@ -143,7 +153,7 @@ class Holdouts:
     @cached_property
     def test(self) -> DataFrame:
         """The rows on which models are compared."""
-        return prepare(subset(self._inner, "test"), self._movies)
+        return prepare(subset(_with_test_subsets(self._drawn), "test"), self._movies)
 
     @cached_property
     def validation(self) -> DataFrame:

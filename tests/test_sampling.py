@@ -99,6 +99,12 @@ def test_both_holdouts_may_end_among_the_same_identical_rows(request, session):
     assert Counter(row.subset for row in inner.collect()) == {"train": 162, "test": 18}
 
 
+def test_reading_the_train_set_hashes_once_per_draw_and_joins_only_for_the_first(spark, small_dir):
+    plans = plan_of(splits.Holdouts(spark, small_dir).train_ratings, "extended")
+    optimized = plans.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("md5(") == 2 and optimized.count("Join ") == 2
+
+
 def test_each_key_must_be_known_but_not_from_the_same_row(spark):
     rows = [(1, 1, False), (2, 2, False), (1, 2, True), (3, 1, True), (3, 2, True), (1, 3, True)]
     flagged = flag_cold(
