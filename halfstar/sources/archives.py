@@ -31,6 +31,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.functions.text import percent_decoded
+from halfstar.session import shuffle_partitions
 from halfstar.storage import files
 
 # Executors need not have this package installed.
@@ -91,7 +92,9 @@ def member_lines(archives: DataFrame, base_names: Collection[str]) -> DataFrame:
     """
     unpacker = partial(_member_blocks, frozenset(base_names))
     columns = "member_name STRING, block INT, text STRING, too_long BOOLEAN"
-    blocks = _unpack(archives, unpacker, columns).repartition("archive_name", "block")
+    # A stated count keeps Spark from merging partitions, which are small but slow to parse.
+    tasks = shuffle_partitions(archives.sparkSession)
+    blocks = _unpack(archives, unpacker, columns).repartition(tasks, "archive_name", "block")
     lines = F.posexplode_outer(F.split("text", "\n")).alias("line", "raw_line")
     return blocks.select("*", lines).drop("text")
 

@@ -79,7 +79,7 @@ def rating_fault() -> Column:
     return (
         F.when(_is_rating_line(), None)
         .when(F.trim("raw_line") == "", "blank")
-        .when(F.size(F.split("raw_line", RATING_SEPARATOR, 5)) != 4, "field_count")
+        .when(F.size(F.split(_with_tabs(), "\t", 5)) != 4, "field_count")
         .when(~matches_whole(user, ID), "user_id")
         .when(~matches_whole(movie, ID), "movie_id")
         .when(~matches_whole(stars, STARS), "rating_format")
@@ -101,7 +101,12 @@ def movie_fault() -> Column:
 
 
 def _rating_fields() -> list[Column]:
-    return [F.trim(field) for field in split_fixed("raw_line", RATING_SEPARATOR, 4)]
+    return [F.trim(field) for field in split_fixed(_with_tabs(), "\t", 4)]
+
+
+def _with_tabs() -> Column:
+    # Splitting at anything but one plain character compiles a pattern anew for every line.
+    return F.replace("raw_line", F.lit("::"), F.lit("\t"))
 
 
 def _is_rating_line() -> Column:
