@@ -4,6 +4,7 @@ from halfstar import cli
 from halfstar.llm import jobs
 
 JOBS = (
+    jobs.page_texts,
     jobs.document_quality,
     jobs.document_languages,
     jobs.text_likelihoods,
@@ -12,10 +13,16 @@ JOBS = (
     jobs.url_verdicts,
     jobs.source_mix,
     jobs.pack_documents,
+    jobs.dataset_manifest,
+    jobs.whitened_embeddings,
     jobs.nearest_embeddings,
     jobs.top_inner_products,
 )
-OPTIONS = {"tokenizer_dir": {"help": "folder of the tokenizer file; by default TOKENIZER_DIR"}}
+OPTIONS = {
+    "tokenizer_dir": {"help": "folder of the tokenizer file; by default TOKENIZER_DIR"},
+    "components": {"type": int, "help": "most dimensions that a whitened embedding keeps"},
+    "out_dir": cli.OPTIONS["out_dir"],
+}
 PARSER = cli.build_parser("halfstar.llm", "Training data from a crawled corpus.", JOBS, OPTIONS)
 
 if __name__ == "__main__":

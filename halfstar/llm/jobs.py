@@ -7,19 +7,30 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm import context_tree, language, likelihood, mixing, pii, quality, url_filter
+from halfstar.llm import (
+    context_tree,
+    language,
+    likelihood,
+    merkle,
+    mixing,
+    pii,
+    quality,
+    url_filter,
+)
 from halfstar.llm.kd_search import exact_top_k
 from halfstar.llm.packing import pack_best_fit
 from halfstar.llm.pii_examples import starter_examples
 from halfstar.llm.pii_patterns import PATTERN_KINDS
 from halfstar.llm.prefix_forest import approximate_neighbours
 from halfstar.llm.simhash import near_duplicate_groups
+from halfstar.llm.site_templates import extract_main_text
 from halfstar.llm.tokens import token_pieces
 from halfstar.llm.url_filter import ALLOW, BLOCK, ListedRule
+from halfstar.llm.whitening import fit_whitening, moments_of
 from halfstar.operators.joins import lookup
 from halfstar.session import concurrently
 from halfstar.sources.datasets import dataset_path
-from halfstar.storage.scratch import materialize, tidies_up
+from halfstar.storage.scratch import materialize, output_folder, tidies_up
 
 TOKENIZER_FILE, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
@@ -32,6 +43,7 @@ URL_RULES = (
     ListedRule("com", "/fr/", ALLOW),
     ListedRule("com", "/de/", BLOCK),
 )
+WHITENED_COMPONENTS = 32
 DOCUMENT_IN_PATH = r"/([0-9]{1,18})(\.html|/)?$"
 
 
@@ -187,6 +199,76 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule", "confidence")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page, without what its site repeats around the articles."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extract_main_text(pages).select("page_id", "url", "text", n_chars, "template_chars")
+
+
+@tidies_up
+def dataset_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a Merkle ``manifest`` of all documents, and give each its proof of belonging to it."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    leaves = docs.select("doc_id", "source", _document_leaf("text").alias("leaf"))
+    manifest = merkle.build_manifest(leaves).save(f"{output_folder(spark, out_dir)}/manifest")
+    return manifest.prove(manifest.leaves).withColumn("root", F.lit(manifest.root).cast("string"))
+
+
+@tidies_up
+def audit_received_texts(docs: DataFrame) -> DataFrame:
+    """Check each ``received_text`` against the Merkle manifest of the documents as they were sent.
+
+    A row is ``verified`` if its leaf with the received text, folded with its proof, gives the root.
+    """
+    changed = F.when(~F.col("received_text").eqNullSafe(docs.text), _document_leaf("received_text"))
+    digests = _document_leaf("text").alias("leaf"), changed.alias("changed_leaf")
+    manifest = merkle.build_manifest(docs.select("doc_id", "source", *digests))
+    folded = manifest.prove(manifest.leaves.select("doc_id", "address", "changed_leaf")).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        F.lit(manifest.root).cast("string").alias("root"),
+        merkle.proof_digest("proof").alias("proof_sha256"),
+        merkle.folded_root(F.coalesce("changed_leaf", "leaf"), "proof").alias("folded_root"),
+    )
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(
+    spark: SparkSession, data_dir: str, components: int = WHITENED_COMPONENTS
+) -> DataFrame:
+    """Reduce all embeddings to their leading components, uncorrelated and of variance 1."""
+    rows = read_corpus_table(spark, data_dir, "embeddings")
+    return rows.withColumn("embedding", fit_whitening(rows, components).whitened())
+
+
+@tidies_up
+def whitening_report(codes: DataFrame, components: int = WHITENED_COMPONENTS) -> DataFrame:
+    """Whiten integer embeddings; give one row per usable vector and ``component``, with checks.
+
+    ``n`` vectors were fitted, and ``deviation`` is a vector's squared distance from their mean,
+    times n². ``explained`` is the component's share of the variance. ``identity_error`` is
+    measured anew on all the ``whitened`` values.
+    """
+    model = fit_whitening(codes, components)
+    columns = model.fitted.deviation().alias("deviation"), model.whitened().alias("embedding")
+    white = materialize(codes.select("vec_id", *columns))
+    return white.select("*", F.posexplode("embedding").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.fitted.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained().tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(moments_of(white).identity_error()).alias("identity_error"),
+    )
+
+
+def _document_leaf(text: str) -> Column:
+    return merkle.leaf_digest("doc_id", "source", "lang", "n_chars", text)
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     """A null ``doc_id`` is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

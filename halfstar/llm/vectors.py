@@ -20,11 +20,16 @@ PARTITIONS_PER_CELL = 3
 MAX_PARTITIONS = 200_000
 
 
+def is_finite_vector() -> Column:
+    """Whether ``embedding`` has components and all are finite; null may stand for false."""
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))
+    return (F.size("embedding") > 0) & finite
+
+
 def finite_vectors(frame: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` as doubles, where there is an id and only finite components."""
     vectors = frame.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    finite = F.forall("embedding", lambda component: F.abs(component) < float("inf"))
-    return vectors.dropna().where((F.size("embedding") > 0) & finite)
+    return vectors.dropna().where(is_finite_vector())
 
 
 def matrix_of(vectors: pa.Table) -> np.ndarray:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections.abc import Sequence
+from html import escape
 from pathlib import Path
 
 import numpy as np
@@ -24,12 +25,13 @@ SCHEMAS = {
     },
     "labels": {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()},
     "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())},
-    "pages": {"page_id": pa.int64(), "url": pa.string()},
+    "pages": {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()},
 }
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = (
     "row number key size score rank shard place fingerprint identity held_out verdict host "
-    "length ids epochs features lang_pred tagged_spans count _salt _range record a.b"
+    "length ids epochs features lang_pred tagged_spans count _salt _range record a.b "
+    "leaf address prefix position site page counts width"
 ).split()
 
 ODD_TEXTS = [
@@ -88,11 +90,13 @@ def odd_tables() -> dict[str, list[tuple]]:
         *("http://com/fr/", "x://a.com/de", "http://a.net/" + "/".join(map(str, range(3000)))),
         *["http://a.net/b/c/d/e/f/g/h/i/j/k/l/m/n/o/p/q/r/s/t/u/v/w/x/y/z/5"] * 30,
     ]
+    htmls = [text and f"<nav>Home</nav><article><p>{escape(text)}" for text in ODD_TEXTS]
+    pages = [(n, url, htmls[n % len(htmls)]) for n, url in enumerate(urls)]
     return {
         "documents": docs,
         "labels": labels + labels[:9],
         "embeddings": vectors,
-        "pages": [*enumerate(urls), (None, urls[6]), (6, urls[6])],
+        "pages": [*pages, (None, *pages[6][1:]), pages[6]],
     }
 
 
