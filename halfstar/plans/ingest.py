@@ -95,8 +95,7 @@ def ingest_archives(spark: SparkSession, folder: str, out_dir: str | None = None
 def _parsed(lines: DataFrame) -> DataFrame:
     """Each line with its ``reason``, if it has a fault. A sound rating is typed instead of raw."""
     is_rating = F.substring_index("member_name", "/", -1) == RATINGS_MEMBER
-    fault = F.when(is_rating, rating_fault()).otherwise(movie_fault())
-    reason = F.when(F.col("too_long"), "too_long").otherwise(fault)
+    reason = F.when(is_rating, rating_fault()).otherwise(movie_fault())
     judged = lines.withColumns({"is_rating": is_rating, "reason": reason, **rating_columns()})
     stays_raw = F.expr("NOT is_rating OR reason IS NOT NULL")
     return judged.withColumns({n: F.when(stays_raw, F.col(n)) for n in ("raw_line", "line")})

@@ -1,9 +1,10 @@
 """Zip archives in a folder, unpacked on the executors.
 
 Spark has no zip codec, so the tasks get the archives' paths. A task streams an archive of any size
-through ``zipfile`` and hands the text back in blocks of whole lines. Splitting and parsing stay in
-the JVM, after a shuffle that spreads the blocks of a large archive over the cluster. The folder
-must be on a file system that PyArrow can open.
+through ``zipfile`` and hands the text back in blocks of whole lines; a block with a very long line
+travels as numbered pieces. Joining, splitting and parsing stay in the JVM, after a shuffle that
+spreads the blocks of a large archive over the cluster. The folder must be on a file system that
+PyArrow can open.
 """
 
 from __future__ import annotations
@@ -39,7 +40,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_CHARS = 1 << 18
 BATCH_CHARS = 1 << 24
-MAX_LINE_CHARS = 1 << 24
 READ_BYTES = 1 << 20
 ZIP_BYTES_PER_TASK = 1 << 25
 # What zipfile and its decompressors raise for a cut-off, damaged, encrypted or foreign file.
@@ -86,15 +86,18 @@ def list_members(archives: DataFrame) -> DataFrame:
 def member_lines(archives: DataFrame, base_names: Collection[str]) -> DataFrame:
     """Each ``raw_line`` of the members with one of these names, in any folder.
 
-    ``block`` and ``line`` give the order within an archive. A line far beyond ``MAX_LINE_CHARS``
-    is marked ``too_long`` and only its start is given. Damage may show after some lines were
-    read: the archive then also has a row with ``readable`` false, and its lines must be discarded.
+    Lines of any length are given whole, and ``block`` and ``line`` give their order within an
+    archive. Damage may show after some lines were read: the archive then also has a row with
+    ``readable`` false, and its lines must be discarded.
     """
-    unpacker = partial(_member_blocks, frozenset(base_names))
-    columns = "member_name STRING, block INT, text STRING, too_long BOOLEAN"
+    unpacker = partial(_member_pieces, frozenset(base_names))
+    pieces = _unpack(archives, unpacker, "member_name STRING, block INT, piece INT, text STRING")
     # A stated count keeps Spark from merging partitions, which are small but slow to parse.
-    tasks = shuffle_partitions(archives.sparkSession)
-    blocks = _unpack(archives, unpacker, columns).repartition(tasks, "archive_name", "block")
+    dealt = pieces.repartition(shuffle_partitions(archives.sparkSession), "archive_name", "block")
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "text")))["text"]
+    blocks = dealt.groupBy(*pieces.drop("piece", "text").columns).agg(
+        F.when(F.col("readable"), F.array_join(in_order, "")).alias("text")
+    )
     lines = F.posexplode_outer(F.split("text", "\n")).alias("line", "raw_line")
     return blocks.select("*", lines).drop("text")
 
@@ -180,28 +183,23 @@ def _describe_members(archive: zipfile.ZipFile) -> Iterator[dict]:
             yield {"member_name": member.filename, "n_bytes": member.file_size, "n_lines": lines}
 
 
-def _member_blocks(base_names: frozenset[str], archive: zipfile.ZipFile) -> Iterator[dict]:
+def _member_pieces(base_names: frozenset[str], archive: zipfile.ZipFile) -> Iterator[dict]:
     numbers = itertools.count()
     for member in archive.infolist():
-        if posixpath.basename(member.filename) in base_names:
-            with _open_text(archive, member) as text:
-                for block in _text_blocks(text):
-                    yield {"member_name": member.filename, "block": next(numbers), **block}
-        else:
+        if posixpath.basename(member.filename) not in base_names:
             # Reading a member to its end verifies its checksum.
             _count_lines(archive, member)
-
-
-def _text_blocks(text: io.TextIOWrapper) -> Iterator[dict]:
-    """Runs of whole lines joined by LF. The start of an endless line is a block of its own."""
-    while start := text.read(BLOCK_CHARS):
-        rest = text.readline(MAX_LINE_CHARS)
-        if len(rest) < MAX_LINE_CHARS or rest.endswith("\n"):
-            yield {"text": (start + rest).removesuffix("\n"), "too_long": False}
             continue
-        whole, line_end, endless = (start + rest).rpartition("\n")
-        if line_end:
-            yield {"text": whole, "too_long": False}
-        yield {"text": endless[:BLOCK_CHARS], "too_long": True}
-        while rest and not rest.endswith("\n"):
-            rest = text.readline(MAX_LINE_CHARS)
+        with _open_text(archive, member) as text:
+            while start := text.read(BLOCK_CHARS):
+                block = {"member_name": member.filename, "block": next(numbers)}
+                for number, piece in enumerate(_to_line_end(start, text)):
+                    yield {**block, "piece": number, "text": piece}
+
+
+def _to_line_end(start: str, text: io.TextIOWrapper) -> Iterator[str]:
+    """``start`` and the rest of its last line, without that line's end, in bounded pieces."""
+    piece = start + text.readline(BLOCK_CHARS)
+    while piece:
+        yield piece.removesuffix("\n")
+        piece = "" if piece.endswith("\n") else text.readline(BLOCK_CHARS)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import io
+import itertools
 import zipfile
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from halfstar.plans import ingest
 from halfstar.sources import archives
@@ -132,15 +135,41 @@ def test_an_archive_may_be_larger_than_two_gibibytes(spark, tmp_path):
     assert rows_of(ingest.ingest_archives(spark, str(tmp_path))) == [(1, 2, 3.0, 4, None, None)]
 
 
-def test_an_endless_line_is_quarantined_without_being_held(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(archives, "BLOCK_CHARS", 14)
-    monkeypatch.setattr(archives, "MAX_LINE_CHARS", 20)
-    lines = ["1::1::1::1", "2::2::2::2" + " " * 99 + "x", "3::3::3::3", "4" * 99]
-    (tmp_path / "1.zip").write_bytes(zipped({"ratings.dat": "\n".join(lines)}))
-    loaded = ingest.ingest_archives(spark, str(tmp_path), f"{tmp_path}/out")
-    rejects = read_table(spark, f"{tmp_path}/out/quarantine/archive_lines")
-    assert rows_of(loaded, "user_id") == [(1,), (3,)]
-    assert rows_of(rejects, "reason") == [("too_long",)] * 2
+def test_an_archive_loads_like_its_files_however_long_the_lines_are(spark, tmp_path):
+    title = "é" * 18_000_000 + " (1999)"
+    long_ratings = ["5::77::4::" + " " * 18_000_000 + "9", "6::77::3::9" * 100_000]
+    members = {
+        "ratings": "\r\n".join([*ODD_RATING_LINES, *long_ratings, "", "1::1::1::1"]),
+        "movies": "\n".join(["x" * 1_000_000, *ODD_MOVIE_LINES, f"77::{title}::Epic"]),
+    }
+    (tmp_path / "1.zip").write_bytes(zipped({f"{n}.dat": text for n, text in members.items()}))
+    for name, text in members.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "lines.dat").write_bytes(text.encode())
+    out_dir = f"{tmp_path}/out"
+    loaded = ingest.ingest_archives(spark, str(tmp_path), out_dir)
+    ratings = ingest.load_rating_files(spark, f"{tmp_path}/ratings", out_dir)
+    movies = ingest.load_movie_files(spark, f"{tmp_path}/movies", out_dir)
+
+    def rejects(*tables):
+        stored = [read_table(spark, f"{out_dir}/quarantine/{table}") for table in tables]
+        return sorted(row for table in stored for row in rows_of(table, "raw_line", "reason"))
+
+    assert rows_of(loaded, *ratings.columns) == rows_of(ratings)
+    for table in (loaded, movies):
+        assert rows_of(table.where("movie_id = 77"), "title", "genres") == [(title, "Epic")]
+    assert rejects("archive_lines") == rejects("rating_lines", "movie_lines")
+
+
+@given(st.text("aé\r\n", max_size=40) | st.text("abcdefghi\n", min_size=30))
+def test_bounded_pieces_add_up_to_the_lines_of_a_member(text):
+    archive = zipfile.ZipFile(io.BytesIO(zipped({"lines": text})))
+    with patch.object(archives, "BLOCK_CHARS", 3):
+        pieces = list(archives._member_pieces(frozenset(["lines"]), archive))
+    blocks = itertools.groupby(pieces, lambda piece: piece["block"])
+    texts = ["".join(piece["text"] for piece in block) for _, block in blocks]
+    assert [line for block in texts for line in block.split("\n")] == text.splitlines()
+    assert all(len(piece["text"]) <= 6 for piece in pieces)
 
 
 def test_a_failing_store_is_not_taken_for_a_damaged_archive():
