@@ -4,8 +4,7 @@ FP-growth finds the combinations of URL tokens that go with a verdict, as in Liu
 "Integrating Classification and Association Rule Mining" (1998). Everything runs in the JVM.
 
 FP-growth lists every subset of a frequent basket, so it would never finish on a long URL with many
-copies. The combinations that occur in long URLs are therefore grown one token at a time, and only
-while a further token can still change the confidence. No rule is lost either way.
+copies. It therefore gets the :mod:`~halfstar.llm.baskets`, which are short but hold the same rules.
 """
 
 from __future__ import annotations
@@ -16,17 +15,17 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.frames import small_table, union_all
+from halfstar.llm.baskets import item_baskets, spelled_out
+from halfstar.operators.frames import repeat_rows, small_table, union_all
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import top_k
-from halfstar.storage.scratch import materialize, materialize_with, release, tidies_up
+from halfstar.storage.scratch import materialize, materialize_with, tidies_up
 
 ALLOW, BLOCK = "allow", "block"
 URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
-BASKET_FACTS = ("number", "label", "is_long", "count")
 RULE_SCHEMA = "anchor string, tokens array<string>, verdict string, confidence double, support long"
 
 
@@ -68,15 +67,13 @@ def mine_rules(
     min_support: float = 0.001,
     min_count: int = 10,
     min_confidence: float = 0.8,
-    basket_tokens: int = 10,
 ) -> DataFrame:
     """From rows of ``url`` and ``verdict``, the sets of ``tokens`` that imply a ``verdict``.
 
     A rule's ``support`` is the number of rows that bear it out: at least ``min_count``, and the
     share ``min_support`` of all. Its ``confidence`` is at least ``min_confidence``, and above that
     of every rule with one token fewer. Both are counted over whole URLs. Its ``anchor`` is its
-    rarest token. A URL counts as long beyond ``basket_tokens`` frequent tokens, which changes the
-    cost but never the rules.
+    rarest token.
 
     Rows without a token or with another verdict than allow or block are skipped, and repeated rows
     count each time. Too few rows give no rules.
@@ -93,95 +90,32 @@ def mine_rules(
 
     # A rare token can be in no rule, so it need not take a place in a basket.
     by_url = lookup(postings, frequent, ["anchor"], "inner").groupBy("number", "verdict")
-    baskets = by_url.agg(F.sort_array(F.collect_list("anchor")).alias("held")).select(
-        "held", F.col("verdict").alias("label"), (F.size("held") > basket_tokens).alias("is_long")
-    )
-    baskets, found = materialize_with(baskets, all=F.count("*"), long=F.count_if("is_long"))
-    alike = materialize(baskets.groupBy(*baskets.columns).count())
-    short = baskets.where(~F.col("is_long"))
-    proposed = [_by_fp_growth(short, found["all"] - found["long"], needed, min_confidence)]
-    if found["long"]:
-        proposed.append(_within_long_urls(alike, needed, min_confidence))
-    candidates = materialize(_anchored(_with_rivals(union_all(proposed)), frequent))
+    held = by_url.agg(F.sort_array(F.collect_list("anchor")).alias("held"))
+    alike = materialize(held.groupBy("held", F.col("verdict").alias("label")).count())
+    baskets, items = item_baskets(alike, needed)
+    proposed = spelled_out(_by_fp_growth(baskets, needed, min_confidence), items)
+    candidates = materialize(_anchored(_with_rivals(materialize(proposed)), frequent))
     rules = _measured(candidates, alike).where(F.col("confidence") >= min_confidence)
     return materialize(_without_redundant(materialize(rules)))
 
 
-def _by_fp_growth(baskets: DataFrame, count: int, needed: int, min_confidence: float) -> DataFrame:
-    """The ``tokens`` and ``verdict`` of the rules that hold among these ``count`` baskets."""
-    if count < needed:
-        return small_table(baskets.sparkSession, [], RULE_SCHEMA).select("tokens", "verdict")
-    items = baskets.select(F.array_append("held", F.col("label")).alias("items"))
-    miner = FPGrowth(minSupport=(needed - 0.5) / count, minConfidence=min_confidence)
-    rules = miner.fit(items).associationRules.select(
-        F.sort_array("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict")
-    )
-    return materialize(rules.where(F.col("verdict").isin(ALLOW, BLOCK)))
-
-
-@tidies_up
-def _within_long_urls(alike: DataFrame, needed: int, min_confidence: float) -> DataFrame:
-    """The ``tokens`` and ``verdict`` of the rules that fit a long URL, and a few redundant ones.
-
-    A row is a basket, a ``stem`` of its tokens and the ``rest`` that may follow. A stem stops
-    growing once it is rare, has one verdict only, or fits the same URLs as the stem before it.
-    """
-    rows = alike.selectExpr(
-        "monotonically_increasing_id() AS number",
-        *BASKET_FACTS[1:],
-        "cast(array() AS array<string>) AS stem",
-        "bigint(NULL) AS stem_total",
-        "held AS rest",
-    )
-    rows, levels, keys = materialize(rows), [], ["stem", "token"]
-    while True:
-        steps = rows.withColumn("token", F.explode("rest")).drop("rest")
-        level, found = materialize_with(_telling(steps, needed), mixed=F.count_if("is_mixed"))
-        levels.append(level)
-        if not found["mixed"]:
-            break
-        growing = lookup(steps, level.where("is_mixed").select(*keys, "total"), keys, "inner")
-        longer = materialize(_lengthened(growing))
-        release(rows)
-        rows = longer
-    rules = union_all(levels).select(
-        F.sort_array(F.array_append("stem", F.col("token"))).alias("tokens"),
-        F.explode("supports").alias("verdict", "support"),
-        "total",
-    )
-    strong = (F.col("support") >= needed) & (F.col("support") / F.col("total") >= min_confidence)
-    return rules.where(strong).select("tokens", "verdict")
-
-
-def _telling(steps: DataFrame, needed: int) -> DataFrame:
-    """Each frequent ``stem`` and ``token`` of a long URL that fit fewer URLs than the stem does."""
-    counted = steps.groupBy("stem", "token", "stem_total").agg(
-        F.sum("count").alias("total"),
-        F.sum(F.when(F.col("label") == BLOCK, F.col("count")).otherwise(0)).alias("blocked"),
-        F.bool_or("is_long").alias("in_long_url"),
-    )
-    blocked, allowed = F.col("blocked"), F.col("total") - F.col("blocked")
-    narrower = counted.where("in_long_url AND NOT total <=> stem_total")
-    return narrower.where(F.greatest(blocked, allowed) >= needed).select(
-        "stem",
-        "token",
-        "total",
-        F.create_map(F.lit(BLOCK), blocked, F.lit(ALLOW), allowed).alias("supports"),
-        (F.least(blocked, allowed) > 0).alias("is_mixed"),
-    )
-
-
-def _lengthened(steps: DataFrame) -> DataFrame:
-    """Put each token on its stem. The commoner tokens of the same basket and stem may follow it."""
-    rarest_first = F.sort_array(F.collect_list(F.struct("total", "token"))).alias("options")
-    stems = steps.groupBy(*BASKET_FACTS, "stem").agg(rarest_first)
-    chosen = stems.select("*", F.posexplode("options").alias("place", "chosen"))
-    return chosen.where("place + 1 < size(options)").selectExpr(
-        *BASKET_FACTS,
-        "array_append(stem, chosen.token) AS stem",
-        "chosen.total AS stem_total",
-        "slice(options.token, place + 2, size(options)) AS rest",
+def _by_fp_growth(baskets: DataFrame, needed: int, min_confidence: float) -> DataFrame:
+    """The ``items`` and ``verdict`` of the rules that no rule with one item fewer matches."""
+    baskets, found = materialize_with(baskets, rows=F.sum("count"))
+    rows = repeat_rows(baskets, F.col("count"), "copy").select("items")
+    itemsets = FPGrowth(minSupport=(needed - 0.5) / found["rows"]).fit(rows).freqItemsets
+    verdicts = F.lit([ALLOW, BLOCK])
+    split = itemsets.select(
+        F.sort_array(F.array_except("items", verdicts)).alias("tokens"),
+        F.get(F.array_intersect("items", verdicts), 0).alias("verdict"),
+        "freq",
     )
+    # Of the at most three itemsets with the same antecedent, the one without a verdict is greatest.
+    confidence = F.col("freq") / F.max("freq").over(Window.partitionBy("tokens"))
+    rules = split.withColumns({"confidence": confidence, "is_proposed": F.lit(True)}).dropna()
+    strong = rules.where((F.size("tokens") > 0) & (F.col("confidence") >= min_confidence))
+    best = _without_redundant(materialize(strong))
+    return materialize(best.select(F.col("tokens").alias("items"), "verdict"))
 
 
 def _with_rivals(proposed: DataFrame) -> DataFrame:
