@@ -3,6 +3,9 @@
 After Friedman, Bentley and Finkel (1977), with the best-first order of Hjaltason and Samet (1999).
 A query first searches one shard. Its kth score there goes with it to all the others, which then
 open only the boxes, and return only the rows, that can still beat it.
+
+A box is multiplied in 64 bits where no sum can overflow them, and otherwise in Python's unbounded
+integers. A huge vector so slows down only the boxes that hold it.
 """
 
 from __future__ import annotations
@@ -10,18 +13,30 @@ from __future__ import annotations
 import heapq
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.vectors import BLOCK_QUERIES, SearchGrid, finite_vectors, matrix_of, ranked
-from halfstar.storage.scratch import materialize, tidies_up
+from halfstar.llm.vectors import (
+    BLOCK_QUERIES,
+    Search,
+    finite_vectors,
+    matrix_of,
+    one_per_id,
+    ranked,
+    search_shards,
+)
+from halfstar.storage.scratch import materialize, materialize_with, tidies_up
 
 # A distance is (-score, id), so that less is better and no two rows tie.
 Distance = tuple[float, float]
 UNBOUNDED: Distance = (math.inf, math.inf)
+LONG_LIMIT = 2**63
+# Scores travel between tasks clipped to this, which keeps all that don't fit a long recognisable.
+SCORE_LIMIT, SCORE_TYPE = 2**64, pa.decimal128(20, 0)
 
 
 @tidies_up
@@ -40,39 +55,55 @@ def exact_top_k(
     as floor(scale * x), so scores are exact integers.
 
     A query never finds its own id, and ties go to the smaller id. Null ids take no part, nor do
-    vectors that are null, empty, hold a null or non-finite component, or are so large that a score
-    might not fit 64 bits. A repeated id counts once, with its least vector. Vectors of different
-    lengths don't meet. An empty input gives no rows.
+    vectors that are null, empty or hold a null or non-finite component. Every other vector does,
+    however large; only a returned score that doesn't fit a long is an error. A repeated id counts
+    once, with its least vector. Vectors of different lengths don't meet. An empty input gives no
+    rows.
     """
 
-    def search(shard: pa.Table, block: pa.Table) -> list[tuple]:
-        tree = build_tree(shard["vec_id"].to_numpy(), matrix_of(shard), leaf_rows)
-        found = []
-        for query, target in zip(block.select(["vec_id", "kth"]).to_pylist(), matrix_of(block)):
-            own_id, kth = query["vec_id"], query["kth"]
-            limit = (-kth["score"], kth["vec_id"]) if kth else UNBOUNDED
-            best = nearest(tree, target, k, own_id, limit)
-            found += [(own_id, vec_id, -cost) for cost, vec_id in best]
-        return found
-
-    grid = SearchGrid.of(_whole(rows, scale), _whole(queries, scale), shard_rows, block_queries)
+    def index(shard: pa.Table) -> Search:
+        tree = build_tree(shard["vec_id"].to_numpy(), _whole(matrix_of(shard), scale), leaf_rows)
+
+        def search(block: pa.Table) -> list[tuple]:
+            found, targets = [], _whole(matrix_of(block), scale)
+            for query, target in zip(block.select(["vec_id", "kth"]).to_pylist(), targets):
+                own_id, kth = query["vec_id"], query["kth"]
+                limit = (-int(kth["score"]), kth["vec_id"]) if kth else UNBOUNDED
+                for cost, vec_id in nearest(tree, target, k, own_id, limit):
+                    found.append((own_id, vec_id, max(-SCORE_LIMIT, min(-cost, SCORE_LIMIT))))
+            return found
+
+        return search
+
+    def visit(visits: DataFrame) -> DataFrame:
+        dealt = rows.withColumn("shard", home)
+        return search_shards(dealt, visits, shards, index, SCORE_TYPE, block_queries)
+
+    rows, found = materialize_with(one_per_id(finite_vectors(rows)), n=F.count("*"))
+    queries = materialize(one_per_id(finite_vectors(queries)))
+    shards = max(-(-found["n"] // shard_rows), 1)
+    home = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
     unknown = F.lit(None).cast("struct<score: long, vec_id: long>")
-    first_visits = grid.queries.withColumns({"shard": grid.home_shard(), "kth": unknown})
-    at_home = materialize(grid.search(first_visits, search, pa.int64()))
+    at_home = materialize(visit(queries.withColumns({"shard": home, "kth": unknown})))
 
     kth = ranked(at_home, k).where(F.col("rank") == k)
     kth = kth.select(F.col("query_id").alias("vec_id"), F.struct("score", "vec_id").alias("kth"))
-    visits = grid.to_every_shard(grid.queries.join(kth, "vec_id", "left"))
-    elsewhere = grid.search(visits.where(F.col("shard") != grid.home_shard()), search, pa.int64())
-    return ranked(at_home.union(elsewhere), k)
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    visits = queries.join(kth, "vec_id", "left").withColumn("shard", every_shard)
+    elsewhere = visit(visits.where(F.col("shard") != home))
+    return ranked(at_home.union(elsewhere), k).withColumn("score", _long_score())
 
 
 @dataclass(frozen=True)
 class Box:
-    """The tight bounding box of some points. It holds either two halves or, as a leaf, them."""
+    """The tight bounding box of some points. It holds either two halves or, as a leaf, them.
+
+    ``reach`` is the largest absolute component of any of them.
+    """
 
     low: np.ndarray
     high: np.ndarray
+    reach: int
     least_id: int
     halves: tuple[Box, ...] = ()
     ids: np.ndarray | None = None
@@ -85,24 +116,32 @@ class Box:
 
 def build_tree(ids: np.ndarray, points: np.ndarray, leaf_rows: int) -> Box:
     """Halve the points at the median of their widest component until they fit a leaf."""
-    low, high, least_id = points.min(axis=0), points.max(axis=0), int(ids.min())
+    points = _narrowed(points)
+    low, high = points.min(axis=0), points.max(axis=0)
+    bounds = low, high, int(max(high.max(), -low.min())), int(ids.min())
     if len(ids) <= leaf_rows:
-        return Box(low, high, least_id, ids=ids, points=points)
+        return Box(*bounds, ids=ids, points=points)
     order = np.argsort(points[:, np.argmax(high - low)], kind="stable")
     halves = (build_tree(ids[half], points[half], leaf_rows) for half in np.array_split(order, 2))
-    return Box(low, high, least_id, tuple(halves))
+    return Box(*bounds, tuple(halves))
 
 
 def nearest(tree: Box, target: np.ndarray, k: int, own_id: int, limit: Distance) -> list[Distance]:
     """The ``k`` least distances below ``limit``, opening the most promising box first."""
+    narrow, wide = _narrowed(target), target.astype(object)
+    weight = np.abs(wide).sum()
+
+    def suited(box: Box) -> np.ndarray:
+        return narrow if box.reach * weight < LONG_LIMIT else wide
+
     best: list[Distance] = []
-    frontier = [(tree.bound(target), tree)]
+    frontier = [(tree.bound(suited(tree)), tree)]
     while frontier and frontier[0][0] < limit:
         _, box = heapq.heappop(frontier)
         for half in box.halves:
-            heapq.heappush(frontier, (half.bound(target), half))
+            heapq.heappush(frontier, (half.bound(suited(half)), half))
         if not box.halves:
-            costs = -(box.points @ target)
+            costs = -(box.points @ suited(box))
             near = (costs <= limit[0]) & (box.ids != own_id)
             found = zip(costs[near].tolist(), box.ids[near].tolist())
             best = sorted([*best, *(distance for distance in found if distance < limit)])[:k]
@@ -110,7 +149,24 @@ def nearest(tree: Box, target: np.ndarray, k: int, own_id: int, limit: Distance)
     return best
 
 
-def _whole(frame: DataFrame, scale: float) -> DataFrame:
-    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding")) * abs(scale) + 1
-    safe = finite_vectors(frame).where(largest * largest * F.size("embedding") < 2.0**63)
-    return safe.withColumn("embedding", F.transform("embedding", lambda x: F.floor(x * scale)))
+def _whole(vectors: np.ndarray, scale: float) -> np.ndarray:
+    """floor(scale * x), as 64-bit integers if all fit with room to spare and else as unbounded."""
+    with np.errstate(over="ignore"):
+        floors = np.floor(vectors * scale)
+    huge = np.abs(floors) >= LONG_LIMIT // 2
+    whole = np.where(huge, 0, floors).astype(np.int64)
+    if huge.any():
+        whole = whole.astype(object)
+        whole[huge] = [math.floor(Fraction(x) * Fraction(scale)) for x in vectors[huge]]
+    return whole
+
+
+def _narrowed(integers: np.ndarray) -> np.ndarray:
+    fits = integers.dtype == object and np.abs(integers).max() < LONG_LIMIT // 2
+    return integers.astype(np.int64) if fits else integers
+
+
+def _long_score() -> Column:
+    problem = "the inner product of vectors %s and %s does not fit 64 bits; use a smaller scale"
+    failure = F.raise_error(F.format_string(problem, "query_id", "vec_id"))
+    return F.coalesce(F.col("score").try_cast("long"), failure)

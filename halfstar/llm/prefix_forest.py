@@ -2,25 +2,38 @@
 
 After Bawa, Condie and Ganesan, "LSH Forest: Self-Tuning Indexes for Similarity Search" (2005). A
 tree is a sorted array of 64-bit strings of hyperplane signs, so the rows under any prefix lie
-side by side. Every row is indexed, in the forest of its shard; nothing is fitted.
+side by side. Nothing is fitted.
+
+One tree spans all rows and is stored. Its ranges are the shards, and a query goes only to those
+whose prefixes a neighbour may well have. The other trees are local to a shard, whose task builds
+them once and streams its queries through them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.llm.prefix_routing import HASH_BITS, RoutingTree, near_one
 from halfstar.llm.texts import places_within
-from halfstar.llm.vectors import BLOCK_QUERIES, SearchGrid, finite_vectors, matrix_of, ranked
-from halfstar.storage.scratch import tidies_up
+from halfstar.llm.vectors import (
+    BLOCK_QUERIES,
+    Search,
+    finite_vectors,
+    matrix_of,
+    one_per_id,
+    ranked,
+    search_shards,
+)
+from halfstar.storage.scratch import materialize, tidies_up
 
-HASH_BITS = 64
 ALL_BITS = np.uint64(2**HASH_BITS - 1)
 QUERIES_AT_ONCE = 1024
+SCOUTED_ROWS = 2048
 
 
 @tidies_up
@@ -32,6 +45,7 @@ def approximate_neighbours(
     rows_per_tree: int = 32,
     shard_rows: int = 32_768,
     block_queries: int = BLOCK_QUERIES,
+    miss_chance: float = 0.02,
     seed: int = 0,
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id, rank, vec_id`` and the exact ``score``.
@@ -40,28 +54,57 @@ def approximate_neighbours(
     ``rows_per_tree`` buy recall with time. The defaults find over nine neighbours in ten even
     among unclustered vectors of 64 components; clustered ones need far fewer trees.
 
+    A query first scouts the rows around its own prefix. Its kth cosine there bounds the angle to
+    its neighbours, and it skips the shards that together hold one with only ``miss_chance``.
+
     A query never finds its own id, and ties go to the smaller id. Null ids take no part, nor do
     vectors that are null, empty, zero or hold a null or non-finite component. A repeated id counts
     once, with its least vector. Vectors of different lengths don't meet. An empty input gives no
     rows.
     """
 
-    def search(shard: pa.Table, block: pa.Table) -> list[tuple]:
-        ids, points = shard["vec_id"].to_numpy(), _scaled(matrix_of(shard))
-        targets, lengths = _scaled(matrix_of(block)), np.linalg.norm(points, axis=1)
-        offers = PrefixForest(points, trees, seed).candidates(targets, max(rows_per_tree, k + 1))
-        found = []
-        for query_id, target, offered in zip(block["vec_id"].to_pylist(), targets, offers):
+    def scout(shard: pa.Table) -> Search:
+        scorer, strings = _Scorer(shard, k), shard["string"].to_numpy()
+        members = np.argsort(strings, kind="stable")
+
+        def search(block: pa.Table) -> list[tuple]:
+            places = strings[members].searchsorted(block["string"]) - SCOUTED_ROWS // 2
+            starts = places.clip(0, max(len(members) - SCOUTED_ROWS, 0))
+            return scorer.best(block, (members[start : start + SCOUTED_ROWS] for start in starts))
+
+        return search
+
+    def index(shard: pa.Table) -> Search:
+        scorer, wanted = _Scorer(shard, k), max(rows_per_tree, k + 1)
+        forest = PrefixForest(scorer.points, trees, seed)
+        return lambda block: scorer.best(block, forest.candidates(_points(block), wanted))
+
+    tree = RoutingTree.of(_directions(rows), shard_rows, seed)
+    queries = materialize(tree.with_home(_directions(queries)))
+    scouted = search_shards(tree.rows, queries, tree.shards, scout, pa.float64(), block_queries)
+    kth = ranked(scouted, k).where(F.col("rank") == k).selectExpr("query_id vec_id", "score cosine")
+    visits = tree.visits(materialize(queries.join(kth, "vec_id", "left")), miss_chance)
+    found = search_shards(tree.rows, visits, tree.shards, index, pa.float64(), block_queries)
+    return ranked(found, k)
+
+
+class _Scorer:
+    """Exact cosines between queries and the rows of a shard that are offered to them."""
+
+    def __init__(self, shard: pa.Table, k: int):
+        self.ids, self.points, self.k = shard["vec_id"].to_numpy(), _points(shard), k
+        self.lengths = np.linalg.norm(self.points, axis=1)
+
+    def best(self, block: pa.Table, offers: Iterable[np.ndarray]) -> list[tuple]:
+        found, ids = [], self.ids
+        for query_id, target, offered in zip(block["vec_id"].to_pylist(), _points(block), offers):
             offered = offered[ids[offered] != query_id]
             # Unlike a matrix product, einsum sums all rows in one order, so that equal ones tie.
-            products = np.einsum("ij,j->i", points.take(offered, axis=0), target)
-            cosines = products / (lengths[offered] * np.linalg.norm(target))
-            found += [(query_id, ids[offered[n]], cosines[n]) for n in _highest(cosines, k)]
+            products = np.einsum("ij,j->i", self.points.take(offered, axis=0), target)
+            cosines = products / (self.lengths[offered] * np.linalg.norm(target))
+            found += [(query_id, ids[offered[n]], cosines[n]) for n in _highest(cosines, self.k)]
         return found
 
-    grid = SearchGrid.of(_directions(rows), _directions(queries), shard_rows, block_queries)
-    return ranked(grid.search(grid.to_every_shard(grid.queries), search, pa.float64()), k)
-
 
 class PrefixForest:
     """Per tree, the sorted hash strings of some points and the point behind each."""
@@ -130,12 +173,11 @@ def _from_first_set_bit(bits: np.ndarray) -> np.ndarray:
 
 
 def _directions(frame: DataFrame) -> DataFrame:
-    return finite_vectors(frame).where(F.exists("embedding", lambda component: component != 0))
+    return one_per_id(finite_vectors(frame).where(F.exists("embedding", lambda x: x != 0)))
 
 
-def _scaled(points: np.ndarray) -> np.ndarray:
-    """Rows brought near 1 by powers of two, which avoids overflow and changes no cosine."""
-    return np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
+def _points(vectors: pa.Table) -> np.ndarray:
+    return near_one(matrix_of(vectors))
 
 
 def _highest(scores: np.ndarray, k: int) -> np.ndarray:

@@ -1,23 +1,25 @@
-"""What the vector searches share: bounded shards of rows that meet bounded blocks of queries."""
+"""What the vector operators share, and bounded shards of rows through which queries stream."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from halfstar.operators.frames import union_all
 from halfstar.operators.ordering import top_k
-from halfstar.session import concurrently
-from halfstar.storage.scratch import materialize_with
 
-BLOCK_QUERIES = 16_384
-PARTITIONS_PER_CELL = 3
+BLOCK_QUERIES = 4096
 MAX_PARTITIONS = 200_000
+TASK_ORDER = ("shard", "width", "is_query")
+
+# Gives ``query_id, vec_id, score`` rows for a block of queries.
+Search = Callable[[pa.Table], list[tuple]]
 
 
 def is_finite_vector() -> Column:
@@ -37,67 +39,43 @@ def matrix_of(vectors: pa.Table) -> np.ndarray:
     return vectors["embedding"].combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
 
 
-@dataclass(frozen=True)
-class SearchGrid:
-    """Rows dealt into shards and queries into blocks; a task holds one of each at a time."""
-
-    rows: DataFrame
-    queries: DataFrame
-    shards: int
-    blocks: int
-
-    @classmethod
-    def of(
-        cls, rows: DataFrame, queries: DataFrame, shard_rows: int, block_queries: int
-    ) -> SearchGrid:
-        """Store both sides with one vector per id, its least, and size the grid by their counts."""
-
-        def stored(vectors: DataFrame, part_size: int) -> tuple[DataFrame, int]:
-            single = top_k(vectors, ["vec_id"], ["embedding"], 1).drop("place")
-            table, found = materialize_with(single, n=F.count("*"))
-            return table, max(-(-found["n"] // part_size), 1)
-
-        (stored_rows, shards), (stored_queries, blocks) = concurrently(
-            rows.sparkSession,
-            lambda: stored(rows, shard_rows),
-            lambda: stored(queries, block_queries),
-        )
-        return cls(stored_rows, stored_queries, shards, blocks)
-
-    def home_shard(self) -> Column:
-        """The shard that a ``vec_id`` falls into."""
-        return F.pmod(F.xxhash64("vec_id"), F.lit(self.shards)).cast("int")
-
-    def to_every_shard(self, queries: DataFrame) -> DataFrame:
-        """One copy of each query per ``shard``."""
-        return queries.withColumn("shard", _each_below(self.shards))
-
-    def search(
-        self, visits: DataFrame, kernel: Callable[[pa.Table, pa.Table], list], score: pa.DataType
-    ) -> DataFrame:
-        """Run queries that name a ``shard`` against its rows of the same length.
-
-        ``kernel(rows, queries)`` gets the rows by rising id, and returns those of the result:
-        ``query_id, vec_id, score``.
-        """
-        schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score})
-
-        def search_cell(rows: pa.Table, queries: pa.Table) -> pa.Table:
-            found = kernel(rows.sort_by("vec_id"), queries) if len(rows) and len(queries) else []
-            return pa.table(list(zip(*found)), schema=schema) if found else schema.empty_table()
-
-        def by_cell(vectors: DataFrame) -> GroupedData:
-            # A stated count keeps Spark from merging cells, which are small but slow.
-            partitions = min(self.shards * self.blocks * PARTITIONS_PER_CELL, MAX_PARTITIONS)
-            sized = vectors.withColumn("width", F.size("embedding"))
-            cell = ("shard", "block", "width")
-            return sized.repartition(partitions, *cell).groupBy(*cell)
-
-        rows = self.rows.withColumn("shard", self.home_shard())
-        rows = rows.withColumn("block", _each_below(self.blocks))
-        visits = visits.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(self.blocks)))
-        cells = by_cell(rows).cogroup(by_cell(visits))
-        return cells.applyInArrow(search_cell, from_arrow_schema(schema))
+def one_per_id(vectors: DataFrame) -> DataFrame:
+    """Each ``vec_id`` once, with its least vector."""
+    return top_k(vectors, ["vec_id"], ["embedding"], 1).drop("place")
+
+
+def search_shards(
+    rows: DataFrame,
+    visits: DataFrame,
+    shards: int,
+    index: Callable[[pa.Table], Search],
+    score: pa.DataType,
+    block_queries: int,
+) -> DataFrame:
+    """Run queries against the rows of the same length in the ``shard`` that each of them names.
+
+    ``index`` gets a shard's rows, by rising id, once. The queries then stream past in blocks, so
+    neither a task's memory nor the work on the rows grows with their number.
+    """
+    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score})
+
+    def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in itertools.groupby(_runs(batches), lambda run: run[0][:2]):
+            held, search = [], None
+            for (*_, is_query), run in runs:
+                if not is_query:
+                    held.append(run)
+                elif held:
+                    search = search or index(pa.concat_tables(held).sort_by("vec_id"))
+                    blocks = map(pa.table, run.to_batches(block_queries))
+                    for found in filter(None, map(search, blocks)):
+                        yield pa.record_batch(list(zip(*found)), schema=schema)
+
+    sides = [rows.withColumn("is_query", F.lit(0)), visits.withColumn("is_query", F.lit(1))]
+    both = union_all(sides).withColumn("width", F.size("embedding"))
+    dealt = both.repartitionById(min(shards, MAX_PARTITIONS), "shard")
+    ordered = dealt.sortWithinPartitions(*TASK_ORDER)
+    return ordered.mapInArrow(search_partition, from_arrow_schema(schema))
 
 
 def ranked(matches: DataFrame, k: int) -> DataFrame:
@@ -106,5 +84,10 @@ def ranked(matches: DataFrame, k: int) -> DataFrame:
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.Table]]:
+    """The values of ``TASK_ORDER``, with consecutive rows that have them."""
+    for batch in batches:
+        keys = np.column_stack([batch[name] for name in TASK_ORDER])
+        changes = np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1
+        for first, end in itertools.pairwise([0, *changes, len(keys)]):
+            yield keys[first].tolist(), pa.table(batch[first:end])

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from halfstar.llm import jobs, jobs_sql, kd_search
+from halfstar.llm import jobs, jobs_sql, kd_search, prefix_forest
 from halfstar.llm.kd_search import exact_top_k
 from halfstar.llm.prefix_forest import PrefixForest, approximate_neighbours
+from halfstar.llm.prefix_routing import likely_shards
+from halfstar.llm.vectors import search_shards
 from halfstar.operators.frames import small_table
 from tests.comparison import assert_matches_sql, rows_of
-from tests.llm.corpus import read_rows
+from tests.llm.corpus import read_rows, write_corpus
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -98,7 +105,79 @@ def test_a_repeated_id_counts_once_and_a_null_id_never(spark, search):
     assert rows_of(search(rows, rows, 5)) == [(1, 1, 2, 1), (2, 1, 1, 1)]
 
 
-def test_huge_components_overflow_nothing(spark):
+def in_1024ths(vectors):
+    """Unbounded integers, by id."""
+    return {
+        number: np.array([math.floor(1024 * Fraction(x)) for x in vector], object)
+        for number, vector in vectors
+    }
+
+
+def test_huge_components_overflow_no_cosine(spark):
     rows = small_table(spark, [(1, [1e300, 0.0]), (2, [2e9, 0.0]), (3, [2e9, 0.0])], SCHEMA)
     assert set(rows_of(approximate_neighbours(rows, rows, 2), "score")) == {(1.0,)}
-    assert rows_of(exact_top_k(rows, rows, 2)) == [(2, 1, 3, 4 * 10**18), (3, 1, 2, 4 * 10**18)]
+
+
+def test_top_inner_products_round_down_and_keep_large_vectors(spark, tmp_path):
+    points = np.random.default_rng(7).normal(scale=0.1, size=(250, 64)).astype(np.float32)
+    points[100, 0], points[7, 1], points[8, 2] = 400_000, -3e9, 3e12
+    vectors = list(enumerate(points.tolist()))
+    found = jobs.top_inner_products(spark, write_corpus(tmp_path, embeddings=vectors))
+    assert rows_of(found) == best_of_all(in_1024ths(vectors), 100, 10, np.dot)
+
+
+def test_only_a_returned_score_has_to_fit_a_long(spark):
+    vectors = [(0, [1e308, 1e308, 1.0]), (1, [-1.0, 0.0, 0.0]), (2, [-1e308, -1e308, 0.0])]
+    vectors += [(n, [10.0**n, -(10.0**n), n / 7]) for n in range(3, 300, 20)]
+    rows = small_table(spark, vectors, SCHEMA)
+
+    def search(k):
+        return rows_of(exact_top_k(rows, rows.where("vec_id = 0"), k, 1024, 2, shard_rows=6))
+
+    assert search(15) == best_of_all(in_1024ths(vectors), 1000, 15, np.dot)
+    with pytest.raises(SparkRuntimeException, match="vectors 0 and 1 does not fit"):
+        search(16)
+
+
+def test_a_shard_is_indexed_once_however_many_blocks_of_queries_pass(spark):
+    indexed = spark.sparkContext.accumulator(0)
+
+    def index(shard):
+        indexed.add(len(shard))
+        return lambda block: [(n, len(shard), len(block)) for n in block["vec_id"].to_pylist()]
+
+    rows = spark.range(300).selectExpr("id vec_id", "array(1D) embedding", "int(id % 3) shard")
+    found = rows_of(search_shards(rows, rows, 3, index, pa.int64(), block_queries=10))
+    assert found == [(n, 100, 10) for n in range(300)] and indexed.value == 300
+
+
+def test_clustered_queries_visit_few_shards_and_keep_their_recall(spark, monkeypatch):
+    random = np.random.default_rng(8)
+    points = random.normal(size=(300, 32)).repeat(20, axis=0) + random.normal(0, 0.2, (6000, 32))
+    points[4000:] = points[4000]
+    visits = []
+
+    def counted(rows, queries, *others):
+        visits.append(queries.count())
+        return search_shards(rows, queries, *others)
+
+    monkeypatch.setattr(prefix_forest, "search_shards", counted)
+    rows = small_table(spark, enumerate(points.tolist()), SCHEMA)
+    found = approximate_neighbours(rows, rows.where("vec_id % 100 = 0"), 5, 8, shard_rows=150)
+    truth = {(query, n) for query, _, n, _ in best_of_all(dict(enumerate(points)), 100, 5, cosine)}
+    assert len(truth.intersection(rows_of(found, "query_id", "vec_id"))) >= 0.95 * len(truth)
+    assert visits[-1] < 0.2 * 60 * 40
+
+
+@pytest.mark.parametrize("angle", [0.3, 1.0])
+def test_routing_misses_a_neighbour_no_more_often_than_stated(angle):
+    random = np.random.default_rng(9)
+    starts = np.sort(np.append(random.integers(-(2**63), 2**63, 99), -(2**63)))
+    missed, visited = 0, 0
+    for own, sideways in random.normal(size=(1000, 2, 64)):
+        bits = math.cos(angle) * own + math.sin(angle) * sideways > 0
+        string = int.from_bytes(np.packbits(bits), "big") - 2**63
+        shards = likely_shards(starts, own, math.cos(angle), miss_chance=0.1)
+        missed += starts.searchsorted(string) - 1 not in shards
+        visited += len(shards)
+    assert 0 < missed < 120 and visited < 1000 * 50 * angle
