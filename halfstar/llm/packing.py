@@ -13,7 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.storage.scratch import materialize_with
+from halfstar.llm.rows import unwrapped, wrapped
+from halfstar.operators.joins import lookup
+from halfstar.operators.ordering import running_total
+from halfstar.storage.scratch import materialize, materialize_with
+
+IDENTITY = ("doc_id", "piece")
+# Fewer copies of a piece than this may all go to one shard.
+CROWD = 32
 
 
 def pack_best_fit(pieces: DataFrame, capacity: int, shard_pieces: int = 50_000) -> DataFrame:
@@ -22,10 +29,13 @@ def pack_best_fit(pieces: DataFrame, capacity: int, shard_pieces: int = 50_000)
     ``pieces`` has ``doc_id, piece, length``, and pieces of equal length are placed in the order of
     the first two. Other columns are carried along; the two added ones replace any of their names.
     Repeated rows are each placed. A piece whose length is null or not within 1 to ``capacity``
-    gets nulls. An empty input gives no rows.
+    gets nulls. An empty input gives no rows. The layout doesn't depend on the order or the
+    partitioning of the input.
     """
     numbered = pieces.select(
-        F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")
+        wrapped(),
+        F.xxhash64(*IDENTITY, "length").alias("key"),
+        F.monotonically_increasing_id().alias("number"),
     )
     stored, found = materialize_with(numbered, n=F.count("*"))
     shards = max(-(-found["n"] // shard_pieces), 1)
@@ -44,13 +54,25 @@ def pack_best_fit(pieces: DataFrame, capacity: int, shard_pieces: int = 50_000)
             places = [pa.array(sequences, pa.int64()), pa.array(offsets, pa.int64())]
             yield pa.record_batch([batch["row"], *places], ["row", "sequence_id", "offset"])
 
-    shard = F.pmod(F.xxhash64("number"), F.lit(shards)).cast("int").alias("shard")
-    dealt = stored.select("row", shard, "row.length").repartitionById(shards, "shard")
-    ordered = dealt.sortWithinPartitions("shard", F.desc("length"), "row.doc_id", "row.piece")
+    shard = F.pmod(F.xxhash64("key", "copy"), F.lit(shards)).cast("int").alias("shard")
+    dealt = _with_copy_numbers(stored).select("row", shard, "row.length")
+    ordered = dealt.repartitionById(shards, "shard").sortWithinPartitions(
+        "shard", F.desc("length"), *(f"row.{name}" for name in IDENTITY)
+    )
     schema = stored.select("row").schema.add("sequence_id", "long").add("offset", "long")
-    row = F.col("row").withField("sequence_id", F.col("sequence_id"))
     placed = ordered.mapInArrow(place, schema)
-    return placed.select(row.withField("offset", F.col("offset")).alias("row")).select("row.*")
+    return unwrapped(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+
+
+def _with_copy_numbers(stored: DataFrame) -> DataFrame:
+    """Number the rows of every crowd with one ``key``; the others get a null ``copy``."""
+    crowded = stored.groupBy("key").count().where(F.col("count") >= CROWD).select("key")
+    crowded, found = materialize_with(crowded, n=F.count("*"))
+    if not found["n"]:
+        return stored.withColumn("copy", F.lit(None).cast("long"))
+    members = materialize(lookup(stored.select("key", "number"), crowded, ["key"], "left_semi"))
+    copies, _ = running_total(members, ["key", "number"], F.lit(1), "copy")
+    return stored.join(materialize(copies.drop("key")), "number", "left")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -122,6 +122,14 @@ def test_identical_pieces_spread_over_shards_which_waste_little(spark):
     assert largest_partition(packed) < 1200 and set(rows_of(packed, "shard")) == {("x",)}
 
 
+def test_a_sharded_layout_is_the_same_in_any_partitioning(spark):
+    pieces = spark.range(6000).selectExpr(
+        "if(id % 3 = 0, NULL, id div 4) doc_id", "0 piece", "pmod(hash(doc_id), 99) + 1 length"
+    )
+    few, many = (rows_of(pack_best_fit(pieces.repartition(n), 100, 1000)) for n in (3, 5))
+    assert few == many and len(few) == 6000
+
+
 def test_a_piece_that_cannot_be_placed_gets_nulls(spark):
     rows = [(1, 0, length, "old") for length in (None, 0, 8, 9)]
     pieces = small_table(spark, rows, "doc_id long, piece int, length long, offset string")
