@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import operator
+from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.likelihood import UnitModel, count_units
-from halfstar.llm.texts import to_bytes
+from halfstar.llm.texts import from_bytes, is_long, piece_bounds, to_bytes
 from halfstar.storage.scratch import materialize, materialize_with, tidies_up
 
 # No UTF-8 text holds this byte. It fills the contexts before a text, and ends the text.
@@ -40,7 +41,7 @@ def fit_context_tree(docs: DataFrame, learn: Column, depth: int = 4) -> UnitMode
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from 0 to {MAX_DEPTH}")
-    split = partial(_bytes_in_context, depth=depth)
+    split = partial(_units_by_piece, depth=depth)
     counts, totals = materialize_with(count_units(docs, learn, split, "long"), n=F.sum("n_learned"))
     return UnitModel(split, _with_probabilities(counts, depth), totals["n"] or 0)
 
@@ -50,6 +51,20 @@ def bits_per_byte(score: Column) -> Column:
     return -score["log10_p"] * math.log2(10) / score["n_units"]
 
 
+def _units_by_piece(texts: pa.Array, depth: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """A piece of a long text carries the bytes before it, and only the last has the end."""
+    if not is_long(texts):
+        yield _bytes_in_context(texts, depth)
+        return
+    data, _ = to_bytes(texts)
+    for start, end in piece_bounds(data):
+        carried = min(start, depth)
+        piece = data[start - carried : end]
+        units, _ = _bytes_in_context(from_bytes(piece, np.array([0, len(piece)])), depth)
+        own = units[carried : len(piece) + (end == len(data))]
+        yield own, np.array([0, len(own)])
+
+
 def _bytes_in_context(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
     """Each unit as a number whose lowest byte is the newest."""
     data, offsets = to_bytes(pc.ascii_lower(texts))

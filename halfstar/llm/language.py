@@ -15,19 +15,30 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.texts import over_texts, readable_text, to_bytes, windows, with_fields
+from halfstar.llm.characters import CASELESS, stand_ins
+from halfstar.llm.texts import (
+    over_texts,
+    piece_bounds,
+    readable_text,
+    to_bytes,
+    windows,
+    with_fields,
+)
 from halfstar.llm.training import balanced_sample, minimize
+from halfstar.storage.scratch import materialize, materialize_with
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 LETTER_BYTES = np.isin(np.arange(256), [*string.ascii_letters.encode(), *range(0x80, 0x100)])
+LETTER_STAND_INS = np.isin(np.arange(128), list((string.ascii_letters + CASELESS).encode()))
+LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 PADDING = np.uint8(ord(" "))
 WINDOW_BYTES, MARGIN_BYTES = 128, 2
 WINDOWS_AT_ONCE = 48
-EXCERPT_CHARS = 1024
 # Training windows end after a length from this range, so some are as short as short texts.
 TRAINING_LENGTHS = (8, 3 * WINDOW_BYTES)
 
@@ -77,11 +88,11 @@ class ByteNetwork:
 
     def chances(self, texts: pa.Array) -> np.ndarray:
         """Per text and language, the mean chance over its windows, weighted by their letters."""
-        data, offsets = _padded_bytes(texts)
+        data, offsets = to_bytes(texts)
         totals = np.zeros((len(texts), len(self.languages)))
         stride = WINDOW_BYTES - 2 * MARGIN_BYTES
         for owners, places in windows(offsets, stride, MARGIN_BYTES, WINDOWS_AT_ONCE):
-            batch = data[places].astype(np.intp)
+            batch = _bytes_at(data, places).astype(np.intp)
             _, chances = self.classify(self.convolve(batch))
             np.add.at(totals, owners, chances * LETTER_BYTES[batch].sum(axis=0)[:, None])
         return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1)
@@ -97,16 +108,18 @@ def train_language_network(
 ) -> ByteNetwork:
     """Learn ``lang`` from ``text``, on at most ``max_examples`` rows shared among the languages.
 
-    Each example is an excerpt of ``EXCERPT_CHARS`` characters from anywhere in its text. Rows
-    without a language or a letter are skipped, and repeated ones count once. With no rows left,
-    the network knows no language. Many or similar languages need more filters and steps.
+    The tasks draw as many windows as the steps will use, each from a random letter of a whole
+    text. Rows without a language or a letter are skipped, and repeated ones count once. With no
+    rows left, the network knows no language. Many or similar languages need more filters and steps.
     """
-    labelled = docs.select(readable_text().alias("text"), F.col("lang").cast("string"))
-    last_start = F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0))
-    start = F.pmod(F.hash("text"), last_start + 1) + 1
-    excerpts = labelled.withColumn("text", F.substring("text", start, EXCERPT_CHARS))
-    sample = balanced_sample(excerpts, "lang", max_examples).where(F.col("text").rlike(LETTER))
-    examples = sample.toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
+    labelled = docs.select(readable_text().alias("text"), F.col("lang").cast("string")).dropna()
+    keyed = labelled.withColumn("key", F.xxhash64("text", "lang"))
+    keys = materialize(keyed.where(F.col("text").rlike(LETTER)).select("lang", "key"))
+    chosen, found = materialize_with(balanced_sample(keys, "lang", max_examples), n=F.count("*"))
+    drawn = _random_windows(steps * WINDOWS_AT_ONCE // max(found["n"], 1) + 1, seed)
+    sample = keyed.join(F.broadcast(chosen.select("key")), "key")
+    examples = sample.select("lang", "key", drawn.alias("windows")).distinct().toArrow()
+    examples = examples.sort_by([("lang", "ascending"), ("key", "ascending")])
     labels = examples["lang"].combine_chunks().dictionary_encode()
 
     random = np.random.default_rng(seed)
@@ -117,26 +130,52 @@ def train_language_network(
         np.zeros(len(labels.dictionary)),
     )
     if len(examples):
-        _train(network, examples["text"].combine_chunks(), labels.indices.to_numpy(), steps, random)
+        pool = to_bytes(examples["windows"].combine_chunks())[0].reshape(-1, WINDOW_BYTES)
+        truth = labels.indices.to_numpy().repeat(len(pool) // len(examples))
+        _train(network, pool, truth, steps, random)
     return network
 
 
+def _random_windows(count: int, seed: int) -> Column:
+    """``count`` windows of each ``text``, end to end. Equal texts give equal ones."""
+
+    def draw(texts: pa.Array) -> pa.Array:
+        data, offsets = to_bytes(texts)
+        drawn = []
+        for text in np.split(data, offsets[1:-1]):
+            random = np.random.default_rng([seed, xxhash.xxh3_64_intdigest(text)])
+            starts = _random_letters(text, count, random) - MARGIN_BYTES
+            places = starts[:, None] + np.arange(WINDOW_BYTES)
+            drawn.append(_bytes_at(text, np.where(places < len(text), places, -1)).tobytes())
+        return pa.array(drawn, pa.binary())
+
+    return over_texts(draw, "binary")
+
+
+def _random_letters(data: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """The places of letters drawn evenly from a text: each piece replaces its share of them."""
+    drawn, seen = np.zeros(count, np.int64), 0
+    for start, end in piece_bounds(data):
+        piece = data[start:end]
+        letters = np.flatnonzero(piece & 0xC0 != 0x80)[LETTER_STAND_INS[stand_ins(piece)]]
+        seen += len(letters)
+        replaced = random.random(count) * seen < len(letters)
+        drawn[replaced] = start + random.choice(letters, replaced.sum())
+    return drawn
+
+
 def _train(
     network: ByteNetwork,
-    texts: pa.Array,
+    pool: np.ndarray,
     labels: np.ndarray,
     steps: int,
     random: np.random.Generator,
 ) -> None:
-    data, offsets = _padded_bytes(texts)
+    batches = iter(np.resize(random.permutation(len(pool)), (steps, WINDOWS_AT_ONCE)))
 
     def gradients() -> list[np.ndarray]:
-        drawn = random.integers(len(texts), size=WINDOWS_AT_ONCE)
-        firsts, ends = offsets[drawn], offsets[drawn + 1]
-        starts = random.integers(firsts, np.maximum(ends - WINDOW_BYTES, firsts), endpoint=True)
-        lengths = random.integers(*TRAINING_LENGTHS, size=WINDOWS_AT_ONCE)
-        places = starts + np.arange(WINDOW_BYTES)[:, None]
-        batch = data[np.where(places < np.minimum(ends, starts + lengths), places, -1)]
+        drawn, lengths = next(batches), random.integers(*TRAINING_LENGTHS, size=WINDOWS_AT_ONCE)
+        batch = np.where(np.arange(WINDOW_BYTES)[:, None] < lengths, pool[drawn].T, PADDING)
         return network.gradients(batch.astype(np.intp), labels[drawn])
 
     minimize([*network.filters, network.weights, network.biases], gradients, steps, rate=0.04)
@@ -147,7 +186,8 @@ def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
 
     A text that is null or has no letter gets ``und`` and 0, as do all texts if the network knows
     no language. A tie goes to the language that sorts first. Each row is judged alone, by its text
-    only. Other columns are kept unless they have one of the two names.
+    only. Other columns are kept unless they have one of the two names. An empty input gives no
+    rows. However long a text is, a task holds only it and one batch of windows.
     """
 
     def identify(texts: pa.Array) -> pa.Array:
@@ -159,7 +199,6 @@ def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     return with_fields(docs, over_texts(identify, "lang_pred string, score double"))
 
 
-def _padded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes with A-Z in lower case, then the padding, which place -1 thus refers to."""
-    data, offsets = to_bytes(pc.ascii_lower(texts))
-    return np.append(data, PADDING), offsets
+def _bytes_at(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The bytes at some places, with A-Z in lower case, and padding for a negative place."""
+    return np.where(places < 0, PADDING, LOWER_CASE.take(data.take(places, mode="clip")))

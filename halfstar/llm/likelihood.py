@@ -2,7 +2,8 @@
 
 A model is a Spark table with one row per distinct unit of the corpus, so it grows with the corpus
 and is never collected. A bounded number of frequent units is broadcast and summed in the scan. All
-other occurrences are joined to the table, so the split changes the cost but not the result.
+others are counted per text and joined to the table, so the split changes the cost but not the
+result.
 """
 
 from __future__ import annotations
@@ -15,18 +16,30 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from halfstar.llm.texts import offsets_of, over_texts, readable_text, slices
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from halfstar.llm.rows import unwrapped
+from halfstar.llm.texts import (
+    WHITE_SPACE,
+    is_long,
+    offsets_of,
+    readable_text,
+    separated_pieces,
+    slices,
+    split_words,
+)
 from halfstar.operators.joins import lookup
 from halfstar.storage.scratch import materialize, materialize_with
 
 COUNT_COLUMNS = ["unit", "n_all", "n_learned"]
-TALLY_BYTES, SCORING_BYTES = 10_000_000, 1_500_000
+TOTALS = ("n_units", "n_known", "log10_p")
+TALLY_UNITS, SCORING_BYTES = 800_000, 1_500_000
 BANDS_PER_DOUBLING = 4
 MAX_BROADCAST_UNIT_BYTES = 64
 
-# Gives the units of some texts end to end, at least one per text, and each text's offset in them.
-Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
+# Yields the units of a slice of texts end to end, at least one per text, and each text's offset in
+# them. For a long text it yields those of one piece after another.
+Splitter = Callable[[pa.Array], Iterator[tuple[pa.Array, np.ndarray]]]
 
 
 @dataclass(frozen=True)
@@ -44,8 +57,9 @@ def count_units(docs: DataFrame, learn: Column, split: Splitter, unit_type: str)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, flags in (batch.columns for batch in batches):
             for learned in (True, False):
-                for part in slices(texts.filter(pc.equal(flags, learned)), TALLY_BYTES):
-                    units, counts = _tally(part, split)
+                chosen = pc.equal(flags, learned)
+                own = texts if chosen.true_count == len(texts) else texts.filter(chosen)
+                for units, counts in _tallies(own, split):
                     yield pa.record_batch([units, counts, counts * learned], COUNT_COLUMNS)
 
     texts = docs.select(readable_text().alias("text"), learn.eqNullSafe(True).alias("learn"))
@@ -53,17 +67,27 @@ def count_units(docs: DataFrame, learn: Column, split: Splitter, unit_type: str)
     return partial.groupBy("unit").sum("n_all", "n_learned").toDF(*COUNT_COLUMNS)
 
 
-def _tally(texts: pa.Array, split: Splitter) -> tuple[pa.Array, np.ndarray]:
-    """The distinct units of some texts, and how often each occurs."""
+def _tallies(texts: pa.Array, split: Splitter) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Distinct units and how often each occurs, for one bounded part of the texts after another."""
     tallies = []
-    for units, _ in map(split, slices(texts)):
+    for units, _ in (run for part in slices(texts) for run in split(part)):
         if pa.types.is_integer(units.type):
             distinct, counts = np.unique(units.to_numpy(), return_counts=True)
         else:
             distinct, counts = pc.value_counts(units).flatten()
         tallies.append(pa.table({"unit": distinct, "n": counts}))
-    merged = pa.concat_tables(tallies).group_by("unit", use_threads=False).aggregate([("n", "sum")])
-    return merged["unit"].combine_chunks(), merged["n_sum"].to_numpy()
+        if sum(map(len, tallies)) >= TALLY_UNITS:
+            yield _merged(tallies)
+            tallies = []
+    if tallies:
+        yield _merged(tallies)
+
+
+def _merged(tallies: list[pa.Table]) -> tuple[pa.Array, np.ndarray]:
+    merged = pa.concat_tables(tallies)
+    if len(tallies) > 1:
+        merged = merged.group_by("unit", use_threads=False).aggregate([("n", "sum")])
+    return merged["unit"].combine_chunks(), merged.drop_columns("unit")[0].to_numpy()
 
 
 def fit_unigrams(docs: DataFrame, learn: Column) -> UnitModel:
@@ -81,14 +105,18 @@ def fit_unigrams(docs: DataFrame, learn: Column) -> UnitModel:
     return UnitModel(_words_and_end, counts.withColumn("log10_p", log10_p), n_learned)
 
 
-def _words_and_end(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _words_and_end(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """The end is the empty string that an added blank leaves behind."""
+    if is_long(texts):
+        pieces = map(split_words, separated_pieces(texts, WHITE_SPACE, bytes.lower))
+        yield from ((words, np.array([0, len(words)])) for words, _ in pieces if len(words))
+        texts = pa.array([""])
     ended = pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), "", " ")
     lists = pc.ascii_split_whitespace(ended)
     bounds = lists.offsets.to_numpy()
     kept = pc.binary_length(lists.values).to_numpy() > 0
     kept[bounds[1:] - 1] = True
-    return lists.values.filter(kept), offsets_of(kept)[bounds]
+    yield lists.values.filter(kept), offsets_of(kept)[bounds]
 
 
 def score_texts(
@@ -99,56 +127,76 @@ def score_texts(
     The models must have been fitted on ``docs``; to score texts without learning from them, fit
     with ``learn`` false for them. Known units are those that a learned text holds. A null text
     counts as empty. Each row is scored alone, so repeated rows repeat. Other columns are kept
-    unless a model has their name. An empty input gives no rows.
+    unless a model has their name. An empty input gives no rows. A long text is scored in pieces
+    whose totals Spark adds up, so a task needs little memory beyond the text itself.
     """
-    begun = {f"{name}_begun": _begin(model, broadcast_units) for name, model in models.items()}
+    context = docs.sparkSession.sparkContext
+    scorers = {
+        f"{name}_part": (model.split, context.broadcast(_frequent(model.table, broadcast_units)))
+        for name, model in models.items()
+    }
     row = F.struct("*").withField("text", F.lit("")).alias("row")
-    numbered = docs.select(row, "text", F.monotonically_increasing_id().alias("number"))
-    stored = materialize(numbered.withColumns(begun).drop("text"))
-
-    scored, row = stored, F.col("row")
-    for column, (name, model) in zip(begun, models.items()):
-        rare = stored.select("number", F.explode(f"{column}.rare").alias("unit"))
-        found = lookup(rare, model.table.drop("n_all"), ["unit"], "inner").groupBy("number")
-        known, log10_p = f"{name}_known", f"{name}_log10_p"
-        rest = found.agg(
-            F.count_if(F.col("n_learned") > 0).alias(known), F.sum("log10_p").alias(log10_p)
-        )
-        scored = scored.join(rest, "number", "left").fillna(0, [known, log10_p])
-        total = F.struct(
-            F.col(f"{column}.n_units").alias("n_units"),
-            (F.col(f"{column}.n_known") + F.col(known)).alias("n_known"),
-            (F.col(f"{column}.log10_p") + F.col(log10_p)).alias("log10_p"),
-        )
-        row = row.withField(name, total)
-    return scored.select(row.alias("row")).select("row.*").drop("text")
-
-
-def _begin(model: UnitModel, limit: int) -> Column:
-    """Each text's totals over the frequent units, and a list of its ``rare`` ones."""
-    shared = model.table.sparkSession.sparkContext.broadcast(_frequent(model.table, limit))
-    split = model.split
-
-    def sum_frequent(texts: pa.Array) -> pa.Array:
-        frequent = shared.value
-        units, offsets = split(texts)
-        places = pc.index_in(units, frequent["unit"].combine_chunks()).fill_null(-1).to_numpy()
-        rare = np.flatnonzero(places < 0)
-
-        def total(values: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(np.append(values, 0)[places], offsets[:-1])
-
-        fields = {
-            "n_units": np.diff(offsets),
-            "n_known": total(frequent["n_learned"].to_numpy() > 0),
-            "log10_p": total(frequent["log10_p"].to_numpy()),
-            "rare": pa.ListArray.from_arrays(rare.searchsorted(offsets), units.take(rare)),
-        }
-        return pa.record_batch(fields).to_struct_array()
-
-    unit = model.table.schema["unit"].dataType.simpleString()
-    returns = f"n_units long, n_known long, log10_p double, rare array<{unit}>"
-    return over_texts(sum_frequent, returns, SCORING_BYTES)
+    numbered = docs.select(F.monotonically_increasing_id().alias("number"), row, readable_text())
+    no_parts = {column: _no_part(model) for column, model in zip(scorers, models.values())}
+    schema = numbered.select("number", "row").withColumns(no_parts).schema.toNullable()
+    fields = to_arrow_schema(schema)
+
+    def rows_with(numbers: pa.Array, column: str, values: pa.Array) -> pa.RecordBatch:
+        nulls = {field.name: pa.nulls(len(numbers), field.type) for field in fields}
+        return pa.record_batch({**nulls, "number": numbers, column: values}).cast(fields)
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for numbers, rows, texts in (batch.columns for batch in batches):
+            yield rows_with(numbers, "row", rows)
+            for part in slices(texts, SCORING_BYTES):
+                owners, numbers = numbers[: len(part)], numbers[len(part) :]
+                for column, (split, frequent) in scorers.items():
+                    for units, offsets in split(part):
+                        yield rows_with(owners, column, _parts(units, offsets, frequent.value))
+
+    stored = materialize(numbered.mapInArrow(begin, schema))
+    scored = stored.where(F.col("row").isNotNull()).select("number", "row")
+    for column, model in zip(scorers, models.values()):
+        parts = stored.select("number", f"{column}.*").dropna(subset="n_units")
+        scored = scored.join(_totals(parts, model).withColumnRenamed("totals", column), "number")
+    return unwrapped(scored, **dict(zip(models, map(F.col, scorers)))).drop("text")
+
+
+def _no_part(model: UnitModel) -> Column:
+    """A null of the type of :func:`_parts`."""
+    rare = f"array<struct<unit: {dict(model.table.dtypes)['unit']}, times: long>>"
+    return F.lit(None).cast(f"struct<n_units: long, n_known: long, log10_p: double, rare: {rare}>")
+
+
+def _parts(units: pa.Array, offsets: np.ndarray, frequent: pa.Table) -> pa.StructArray:
+    """Per text or piece, the totals over the frequent units, and its distinct ``rare`` ones."""
+    places = pc.index_in(units, frequent["unit"].combine_chunks()).fill_null(-1).to_numpy()
+
+    def total(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(np.append(values, 0)[places], offsets[:-1])
+
+    missed = np.flatnonzero(places < 0)
+    rare, owners = units.take(missed), offsets.searchsorted(missed, "right") - 1
+    keys = owners << 32 | pc.rank(rare, tiebreaker="dense").to_numpy().view(np.int64)
+    _, firsts, times = np.unique(keys, return_index=True, return_counts=True)
+    counted = pa.record_batch({"unit": rare.take(firsts), "times": times}).to_struct_array()
+    fields = {
+        "n_units": np.diff(offsets),
+        "n_known": total(frequent["n_learned"].to_numpy() > 0),
+        "log10_p": total(frequent["log10_p"].to_numpy()),
+        "rare": pa.ListArray.from_arrays(owners[firsts].searchsorted(range(len(offsets))), counted),
+    }
+    return pa.record_batch(fields).to_struct_array()
+
+
+def _totals(parts: DataFrame, model: UnitModel) -> DataFrame:
+    """Per text ``number``, the ``totals`` of its parts and of their rare units."""
+    rare = parts.select("number", F.inline("rare"))
+    found = lookup(rare, model.table.drop("n_all"), ["unit"], "inner").selectExpr(
+        "number", "0L", "if(n_learned > 0, times, 0)", "times * log10_p"
+    )
+    sums = F.struct(*(F.sum(name).alias(name) for name in TOTALS)).alias("totals")
+    return parts.select("number", *TOTALS).union(found).groupBy("number").agg(sums)
 
 
 def _frequent(table: DataFrame, limit: int) -> pa.Table:

@@ -4,15 +4,26 @@ from __future__ import annotations
 
 import itertools
 import string
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.additive_model import AdditiveModel, fit_additive_model
-from halfstar.llm.texts import non_empty, over_texts, split_words, to_bytes
+from halfstar.llm.texts import (
+    WHITE_SPACE,
+    is_long,
+    non_empty,
+    over_texts,
+    piece_bounds,
+    separated_pieces,
+    split_words,
+    to_bytes,
+)
 from halfstar.llm.training import bounded_sample
 from halfstar.storage.scratch import materialize
 
@@ -20,12 +31,13 @@ BYTE_CLASSES = {
     "small_letters": string.ascii_lowercase.encode() + bytes(range(0x80, 0x100)),
     "capitals": string.ascii_uppercase.encode(),
     "digits": string.digits.encode(),
-    "blanks": string.whitespace.encode(),
+    "blanks": WHITE_SPACE,
     "stops": b".,;:",
     "outbursts": b"!?",
     "symbols": b"#$%&*+<=>@[\\]^_`{|}~",
 }
 SHORT_WORD_BYTES = 3
+HASH_RANGES = np.arange(1, 64, dtype=np.uint64) << 58
 FEATURES = (
     *BYTE_CLASSES,
     "log_bytes",
@@ -60,42 +72,79 @@ def train_quality_model(
 def quality_score(model: AdditiveModel) -> Column:
     """The chance that a row's whole ``text`` deserves label 1. A null text scores as an empty one.
 
-    Nothing but the text counts, so repeated texts score alike.
+    Nothing but the text counts, so repeated texts score alike and an empty table stays empty. A
+    long text is measured in pieces, keeping twelve bytes for each distinct word or line of each.
     """
     return over_texts(lambda texts: pa.array(model.chances(text_features(texts))), "double")
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
     """One row of ``FEATURES`` per text; most are shares of its bytes, words or lines."""
-    count = len(texts)
     data, offsets = to_bytes(texts)
     sizes = np.diff(offsets)
-    histograms = [np.bincount(data[a:b], minlength=256) for a, b in itertools.pairwise(offsets)]
-    shares = np.stack(histograms) / np.maximum(sizes, 1)[:, None]
-
-    words, word_owners = split_words(pc.ascii_lower(texts))
-    lines, line_owners = non_empty(pc.split_pattern(texts, "\n"))
-    n_words = np.maximum(np.bincount(word_owners, minlength=count), 1)
-    n_lines = np.maximum(np.bincount(line_owners, minlength=count), 1)
-    word_bytes = pc.binary_length(words).to_numpy()
+    if is_long(texts):
+        histograms = _histograms(data, piece_bounds(data)).sum(axis=0, keepdims=True)
+        words = _counts_by_piece(separated_pieces(texts, WHITE_SPACE, bytes.lower), split_words)
+        lines = _counts_by_piece(separated_pieces(texts, b"\n"), _split_lines)
+    else:
+        histograms = _histograms(data, itertools.pairwise(offsets))
+        words = _counts(*split_words(pc.ascii_lower(texts)), len(texts))
+        lines = _counts(*_split_lines(texts), len(texts))
+
+    shares = histograms / np.maximum(sizes, 1)[:, None]
+    n_words, n_lines = np.maximum(words[0], 1), np.maximum(lines[0], 1)
     features = [
         *(shares.take(list(members), axis=1).sum(axis=1) for members in BYTE_CLASSES.values()),
         np.log1p(sizes),
         -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=1),
-        np.log1p(np.bincount(word_owners, word_bytes, count) / n_words),
-        np.bincount(word_owners[word_bytes <= SHORT_WORD_BYTES], minlength=count) / n_words,
+        np.log1p((sizes - histograms[:, list(WHITE_SPACE)].sum(axis=1)) / n_words),
+        words[1] / n_words,
         np.log(n_words / n_lines),
-        *_repeats(words, word_owners, count) / n_words,
-        *_repeats(lines, line_owners, count) / n_lines,
+        *words[2:] / n_words,
+        *lines[2:] / n_lines,
     ]
     return np.column_stack(features)
 
 
-def _repeats(units: pa.Array, owners: np.ndarray, count: int) -> np.ndarray:
-    """Per text, how many units repeat any earlier one, its commonest one, and the one before."""
+def _histograms(data: np.ndarray, bounds: Iterable[tuple[int, int]]) -> np.ndarray:
+    return np.stack([np.bincount(data[start:end], minlength=256) for start, end in bounds])
+
+
+def _split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    return non_empty(pc.split_pattern(texts, "\n"))
+
+
+def _counts(units: pa.Array, owners: np.ndarray, count: int) -> np.ndarray:
+    """Per text: its units, the short ones, and the repeats of any, the commonest and the last."""
     keys = owners << 32 | units.dictionary_encode().indices.to_numpy()
     distinct, times = np.unique(keys, return_counts=True)
     most = np.zeros(count, np.int64)
     np.maximum.at(most, distinct >> 32, times - 1)
-    echoes = np.bincount(owners[1:][keys[1:] == keys[:-1]], minlength=count)
-    return np.stack([np.bincount(distinct >> 32, times - 1, count), most, echoes])
+    is_short = pc.binary_length(units).to_numpy() <= SHORT_WORD_BYTES
+    chosen = (owners, owners[is_short], owners[1:][keys[1:] == keys[:-1]])
+    total, short, echoes = (np.bincount(some, minlength=count) for some in chosen)
+    return np.stack([total, short, np.bincount(distinct >> 32, times - 1, count), most, echoes])
+
+
+def _counts_by_piece(pieces: Iterable[pa.Array], split: Callable) -> np.ndarray:
+    """:func:`_counts` of one text. Tallies of hashed units are merged a range at a time."""
+    total, short, echoes, last, tallies = 0, 0, 0, None, []
+    for units, _ in filter(lambda found: len(found[0]), map(split, pieces)):
+        numbered = units.dictionary_encode()
+        numbers = numbered.indices.to_numpy()
+        total += len(units)
+        short += (pc.binary_length(units).to_numpy() <= SHORT_WORD_BYTES).sum()
+        echoes += (numbers[1:] == numbers[:-1]).sum() + (units[0].as_py() == last)
+        last = units[-1].as_py()
+        distinct = np.asarray(numbered.dictionary.cast(pa.binary()))
+        tally = np.empty(len(distinct), [("hash", np.uint64), ("times", np.uint32)])
+        tally["hash"] = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)
+        tally["times"] = np.bincount(numbers)
+        tally = tally[tally["hash"].argsort()]
+        tallies.append(np.split(tally, tally["hash"].searchsorted(HASH_RANGES)))
+
+    repeats, most = total, 0
+    for tally in map(np.concatenate, zip(*tallies)):
+        times = np.bincount(np.unique(tally["hash"], return_inverse=True)[1], tally["times"])
+        repeats, most = repeats - len(times), max(most, times.max(initial=0) - 1)
+    return np.array([total, short, repeats, most, echoes], float)[:, None]

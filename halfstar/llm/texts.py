@@ -1,7 +1,11 @@
-"""Running array code over whole texts inside Spark tasks, a bounded slice at a time."""
+"""Running array code over whole texts inside Spark tasks, a bounded slice or piece at a time."""
 
 from __future__ import annotations
 
+import hashlib
+import itertools
+import re
+import string
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,7 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = string.whitespace.encode()
+CHARACTER_START = re.compile(rb"[^\x80-\xbf]")
 SLICE_BYTES = 1 << 20
+# A longer text is worked through in pieces of about this size.
+PIECE_BYTES = 1 << 20
 
 
 def readable_text() -> Column:
@@ -40,10 +48,53 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Runs of whole texts that exceed ``slice_bytes`` by one text at most."""
-    numbers = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // slice_bytes
-    _, firsts, counts = np.unique(numbers, return_index=True, return_counts=True)
-    return (texts.slice(first, count) for first, count in zip(firsts, counts))
+    """Runs of whole texts that exceed ``slice_bytes`` by one at most. A long text stands alone."""
+    lengths = pc.binary_length(texts).to_numpy()
+    numbers, long = offsets_of(lengths)[:-1] // slice_bytes, np.flatnonzero(lengths > PIECE_BYTES)
+    firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
+    bounds = np.unique(np.concatenate([firsts, long, long + 1, [len(texts)]]))
+    return (texts[first:end] for first, end in itertools.pairwise(bounds))
+
+
+def is_long(texts: pa.Array) -> bool:
+    """Whether one of the :func:`slices` is a single text to be worked through in pieces."""
+    return len(texts) == 1 and pc.binary_length(texts)[0].as_py() > PIECE_BYTES
+
+
+def next_cut(data: np.ndarray, place: int, cut: re.Pattern = CHARACTER_START) -> int:
+    """Where ``cut`` first matches some bytes from ``place`` on, or else their end."""
+    found = cut.search(data, place)
+    return found.start() if found else len(data)
+
+
+def piece_bounds(data: np.ndarray, cut: re.Pattern = CHARACTER_START) -> Iterator[tuple[int, int]]:
+    """The start and end of each piece of a text's bytes. Pieces begin where ``cut`` matches."""
+    start = 0
+    while start < len(data):
+        end = next_cut(data, start + PIECE_BYTES, cut)
+        yield start, end
+        start = end
+
+
+def separated_pieces(
+    text: pa.Array, separators: bytes, normal: Callable[[bytes], bytes] = bytes
+) -> Iterator[pa.Array]:
+    """One text, made ``normal``, in pieces that divide no run of bytes between ``separators``.
+
+    A run that is itself too long for a piece is replaced by its digest, which tells it apart.
+    """
+    data, start = to_bytes(text)[0], 0
+    while window := data[start : start + PIECE_BYTES + 1].tobytes():
+        size = max(map(window.rfind, separators)) + 1 if len(window) > PIECE_BYTES else len(window)
+        piece = normal(window[:size])
+        if not size:
+            run = data[start : next_cut(data, start, re.compile(b"[%s]" % separators))]
+            digest = hashlib.sha256()
+            for first, end in piece_bounds(run):
+                digest.update(normal(run[first:end].tobytes()))
+            piece, size = b"\0" + digest.hexdigest().encode(), len(run)
+        yield pa.array([piece], pa.string())
+        start += size
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -91,12 +142,11 @@ def windows(
     Yields batches: each window's run, and a column of item numbers per window, with -1 wherever
     the window reaches beyond its run.
     """
-    counts = -(-np.diff(offsets) // stride)
-    all_runs = np.repeat(np.arange(len(counts)), counts)
-    starts = offsets[all_runs] + stride * places_within(counts)
+    firsts = offsets_of(-(-np.diff(offsets) // stride))
     steps = np.arange(-margin, stride + margin)[:, None]
-    for first in range(0, len(starts), batch_size):
-        runs = all_runs[first : first + batch_size]
-        items = starts[first : first + batch_size] + steps
+    for first in range(0, firsts[-1], batch_size):
+        numbers = np.arange(first, min(first + batch_size, firsts[-1]))
+        runs = firsts.searchsorted(numbers, "right") - 1
+        items = offsets[runs] + stride * (numbers - firsts[runs]) + steps
         items[(items < offsets[runs]) | (items >= offsets[runs + 1])] = -1
         yield runs, items

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import array
 import os
 import string
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -15,9 +17,11 @@ from tokenizers import Tokenizer
 
 from halfstar.llm.texts import (
     from_bytes,
+    is_long,
+    next_cut,
     offsets_of,
-    over_texts,
     places_within,
+    readable_text,
     slices,
     split_words,
     to_bytes,
@@ -27,6 +31,8 @@ ID_TYPE = np.dtype("<u4")
 ID_LISTS = pa.list_(pa.uint32())
 TEXT_BYTES_AT_ONCE = 4 << 20
 TOKENIZER_BYTES_AT_ONCE = 32 << 10
+OVERLAP_BYTES, CUTS_TRIED = 1024, 256
+IDS_AT_ONCE = 1 << 20
 REMEMBERED_BYTES = 28 << 20
 
 LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
@@ -40,24 +46,32 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length:
 
     Returns ``doc_id, piece, start, length`` and ``ids``, as little-endian unsigned 32-bit numbers.
     Other columns are ignored. A null or empty text is the end id alone. Each row is treated alone,
-    so repeated rows give repeated pieces and a null ``doc_id`` is kept. Only the machine that
-    starts the job reads ``tokenizer_file``.
+    so repeated rows give repeated pieces and a null ``doc_id`` is kept. An empty input gives no
+    rows. A long text is encoded and sent on bit by bit, so a task needs little memory beyond the
+    text itself. Only the machine that starts the job reads ``tokenizer_file``.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps a broadcast value between tasks, and with it the words that it has seen.
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        return _cut(shared.value["encoder"].encode(texts), end_id, max_length)
-
-    cut = docs.withColumn("ids", over_texts(encode, "array<binary>", TEXT_BYTES_AT_ONCE))
-    return cut.select("doc_id", F.posexplode("ids").alias("piece", "ids")).select(
+        for doc_ids, texts in (batch.columns for batch in batches):
+            for part in slices(texts, TEXT_BYTES_AT_ONCE):
+                owners, doc_ids = doc_ids[: len(part)], doc_ids[len(part) :]
+                for first, pieces in _pieces(shared.value["encoder"], part, end_id, max_length):
+                    firsts = np.full(len(part), first, np.int32)
+                    yield pa.record_batch({"doc_id": owners, "first": firsts, "pieces": pieces})
+
+    texts = docs.select("doc_id", readable_text().alias("text"))
+    schema = texts.selectExpr("doc_id", "0 first", "array(binary(NULL)) pieces").schema.toNullable()
+    cut = texts.mapInArrow(encode, schema)
+    return cut.select("doc_id", "first", F.posexplode("pieces").alias("place", "ids")).selectExpr(
         "doc_id",
-        "piece",
-        (F.col("piece").cast("long") * max_length).alias("start"),
-        (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("length"),
+        "first + place AS piece",
+        f"bigint(first + place) * {max_length} AS start",
+        f"length(ids) div {ID_TYPE.itemsize} AS length",
         "ids",
     )
 
@@ -78,11 +92,53 @@ class Encoder:
         """The ids of each text, without special tokens around them."""
         return self._by_word(texts) if self.words_stand_alone else self._directly(texts)
 
+    def stream(self, data: np.ndarray) -> Iterator[list[int]]:
+        """The ids of one text's bytes, bit by bit, from windows that overlap.
+
+        A window gives way to the next only at a place from which both find the same tokens. Byte
+        pair encoding has one result in which all adjacent tokens are compatible, so that holds
+        even within an endless word. Where there is no such place, the window grows instead.
+        """
+        start, end, ids = 0, 0, []
+        while end < len(data):
+            if found := self._shared_tail(data, start, end, ids):
+                cut, tail = found
+                further = next_cut(data, cut + TOKENIZER_BYTES_AT_ONCE)
+                following, settled = self._ids(data[cut:further]), (len(tail) + 1) // 2
+                if following[:settled] == tail[:settled]:
+                    yield ids[: len(ids) - len(tail)]
+                    start, end, ids = cut, further, following
+                    continue
+            end = next_cut(data, end + max(end - start, TOKENIZER_BYTES_AT_ONCE))
+            ids = self._ids(data[start:end])
+        yield ids
+
+    def _shared_tail(
+        self, data: np.ndarray, start: int, end: int, ids: list[int]
+    ) -> tuple[int, list[int]] | None:
+        """A place near the window's end whose rest, encoded alone, gives the window's last ids."""
+        cut = max(end - OVERLAP_BYTES, start)
+        for _ in range(CUTS_TRIED):
+            cut = next_cut(data, cut + 1)
+            if end - cut < OVERLAP_BYTES // 2:
+                break
+            tail = self._ids(data[cut:end])
+            if len(tail) <= len(ids) and ids[len(ids) - len(tail) :] == tail:
+                return cut, tail
+        return None
+
+    def _ids(self, data: np.ndarray) -> list[int]:
+        texts = [data.tobytes().decode()]
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids
+
     def _directly(self, texts: pa.Array) -> pa.ListArray:
         lists = [pa.array([], ID_LISTS)]
         for part in slices(texts, TOKENIZER_BYTES_AT_ONCE):
-            encoded = self.tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False)
-            lists.append(pa.array([encoding.ids for encoding in encoded], ID_LISTS))
+            # Only the last text of a slice can be larger than the tokenizer should see at once.
+            short, last = part[:-1].to_pylist(), to_bytes(part[-1:])[0]
+            encoded = self.tokenizer.encode_batch_fast(short, add_special_tokens=False)
+            streamed = [number for ids in self.stream(last) for number in ids]
+            lists.append(pa.array([*(encoding.ids for encoding in encoded), streamed], ID_LISTS))
         return pa.concat_arrays(lists)
 
     def _by_word(self, texts: pa.Array) -> pa.ListArray:
@@ -119,11 +175,29 @@ def _with_plainer_words(texts: pa.Array) -> pa.Array:
     return from_bytes(np.insert(data, marks, ord(" ")), offsets + marks.searchsorted(offsets))
 
 
-def _cut(ids: pa.ListArray, end_id: int, max_length: int) -> pa.ListArray:
-    lengths = ids.value_lengths().to_numpy().astype(np.int64)
-    ended = np.insert(np.asarray(ids.flatten(), ID_TYPE), np.cumsum(lengths), end_id)
-    counts = lengths // max_length + 1
-    starts = np.repeat(offsets_of(lengths + 1)[:-1], counts) + max_length * places_within(counts)
-    bounds = np.append(starts, len(ended)) * ID_TYPE.itemsize
-    pieces = from_bytes(ended.view(np.uint8), bounds, pa.binary())
+def _pieces(
+    encoder: Encoder, texts: pa.Array, end_id: int, max_length: int
+) -> Iterator[tuple[int, pa.ListArray]]:
+    """Each text's pieces, and the number of the first. A long text gives several such lists."""
+    if not is_long(texts):
+        ids = encoder.encode(texts)
+        lengths = ids.value_lengths().to_numpy().astype(np.int64)
+        ended = np.insert(np.asarray(ids.flatten(), ID_TYPE), np.cumsum(lengths), end_id)
+        yield 0, _cut(ended, lengths + 1, max_length)
+        return
+    first, pending = 0, array.array("I")
+    for ids in encoder.stream(to_bytes(texts)[0]):
+        pending.extend(ids)
+        if (whole := len(pending) - len(pending) % max_length) >= IDS_AT_ONCE:
+            yield first, _cut(np.array(pending[:whole], ID_TYPE), np.array([whole]), max_length)
+            first, pending = first + whole // max_length, pending[whole:]
+    pending.append(end_id)
+    yield first, _cut(np.array(pending, ID_TYPE), np.array([len(pending)]), max_length)
+
+
+def _cut(ids: np.ndarray, lengths: np.ndarray, max_length: int) -> pa.ListArray:
+    counts = -(-lengths // max_length)
+    starts = np.repeat(offsets_of(lengths)[:-1], counts) + max_length * places_within(counts)
+    bounds = np.append(starts, len(ids)) * ID_TYPE.itemsize
+    pieces = from_bytes(ids.view(np.uint8), bounds, pa.binary())
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), pieces)

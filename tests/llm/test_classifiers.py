@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from halfstar.llm import jobs, language, quality
+from halfstar.llm import additive_model, jobs, language, quality
 from halfstar.llm.additive_model import fit_additive_model
 from halfstar.llm.training import balanced_sample, bounded_sample
 from tests.comparison import rows_of
@@ -46,6 +47,39 @@ def test_the_end_of_a_text_counts_like_its_start(spark, odd_corpus):
     assert rows_of(language.identify_languages(rows, ignorant), "lang_pred") == [("und",)]
 
 
+def test_a_language_is_learned_from_a_few_words_before_a_long_table(spark):
+    generator = random.Random(3)
+    tables = [prose(generator, 100, "kuzwäjy") + " 12 345" * 200_000 for _ in range(10)]
+    docs = text_table(spark, [*tables, *(prose(generator, 100) for _ in range(10))])
+    labelled = docs.selectExpr("text", "if(doc_id < 10, 'bb', 'aa') AS lang")
+    network = language.train_language_network(labelled, steps=100)
+    unseen = pa.array([prose(generator, 30), prose(generator, 30, "kuzwäjy")])
+    assert network.languages == ["aa", "bb"] and network.chances(unseen).diagonal().min() > 0.95
+
+
+def test_batched_windows_give_the_chances_of_a_plain_forward_pass():
+    numbers = np.random.default_rng(4)
+    filters = [numbers.normal(size=(width, 256, 2)) - 1 for width in (2, 3)]
+    weights, biases = numbers.normal(size=(4, 3)), numbers.normal(size=3)
+
+    def pooled(window, taps):
+        starts = range(len(window) - len(taps) + 1)
+        return max(0, *(sum(tap[window[at + n]] for n, tap in enumerate(taps)) for at in starts))
+
+    def plain_chances(text):
+        data, totals = text.encode().lower(), np.zeros(3)
+        for start in range(0, len(data), 124):
+            window = (b"  " + data)[start : start + 128].ljust(128)
+            maxima = [pooled(window, taps[:, :, n]) for taps in filters for n in range(2)]
+            odds = np.exp(maxima @ weights + biases)
+            totals += odds / odds.sum() * sum(byte > 127 or chr(byte).isalpha() for byte in window)
+        return totals / totals.sum()
+
+    texts = ["Hi", prose(random.Random(5), 90, "aBcÄé1"), "x" * 124]
+    found = language.ByteNetwork(list("abc"), filters, weights, biases).chances(pa.array(texts))
+    np.testing.assert_allclose(found, [plain_chances(text) for text in texts], rtol=1e-12)
+
+
 def test_the_gradients_of_the_network_are_those_of_its_loss():
     random = np.random.default_rng(2)
     filters = [random.normal(size=(width, 256, 2)) for width in (1, 3)]
@@ -98,6 +132,39 @@ def test_a_pair_table_learns_what_no_single_feature_shows():
     assert (1, 3) in paired.tables and accuracy > 0.97 and without < 0.6
 
 
+def test_lookup_tables_score_as_the_boosted_trees_behind_them_do():
+    numbers = np.random.default_rng(6)
+    features = numbers.integers(4, size=(400, 2)).astype(float)
+    first, second = features.T
+    labels = (numbers.random(400) < 0.1 + 0.1 * first + 0.5 * ((first > 1) ^ (second > 0))) * 1
+    logits = np.full(400, math.log((labels.sum() + 0.5) / (400.5 - labels.sum())))
+
+    def quadrants(rows, columns):
+        """Every way to cut each column once."""
+        if not columns:
+            return [[rows]]
+        lows = [columns[0] <= value for value in range(3)]
+        rest = quadrants(rows, columns[1:])
+        return [[p & side for p in parts for side in (low, ~low)] for low in lows for parts in rest]
+
+    def tree(rows, columns, levels, chances):
+        def step(part):
+            return (labels - chances)[part].sum() / ((chances * (1 - chances))[part].sum() + 1)
+
+        def worth(parts):
+            return sum(step(part) * (labels - chances)[part].sum() for part in parts)
+
+        parts = max(quadrants(rows, columns), key=worth)
+        if levels and worth(parts) - worth([rows]) > additive_model.MIN_GAIN * (len(parts) - 1):
+            return sum(tree(part, columns, levels - 1, chances) for part in parts)
+        return step(rows) * rows
+
+    for columns in [[first], [second]] * 3 + [[first, second]] * 3:
+        logits += 0.1 * tree(first >= 0, columns, 2 // len(columns), 1 / (1 + np.exp(-logits)))
+    model = fit_additive_model(features, labels, cycles=3, pairs=1)
+    np.testing.assert_allclose(model.chances(features), 1 / (1 + np.exp(-logits)), rtol=1e-12)
+
+
 def test_without_examples_every_text_scores_a_half():
     model = fit_additive_model(np.zeros((0, len(quality.FEATURES))), np.zeros(0))
     assert model.chances(quality.text_features(pa.array(["", "text"]))).tolist() == [0.5, 0.5]
