@@ -20,7 +20,7 @@ RUNS = ((0, 0), (-1, 0), (0, 1), (-2, 0), (-1, 1), (0, 2), (-3, 0), (0, 3))
 REACH = 3
 SLOT_BITS = 22
 GOLDEN_RATIO_HASH = np.uint32(0x9E3779B1)
-SEQUENCES_PER_STEP = 64
+SEQUENCES_PER_STEP = 96
 WEIGHT_PENALTY = 1e-4
 
 
@@ -77,8 +77,11 @@ class RandomField:
         real = symbols != 0
         errors = _normalised((forward * backward)[real]) - np.eye(count)[states[real]]
         rows = np.concatenate([self._rows[slots[real]] for slots in _feature_slots(symbols)])
-        by_state = [np.bincount(rows, np.tile(e, len(RUNS)), len(self.weights)) for e in errors.T]
-        return [np.column_stack(by_state) / symbols.shape[1], by_transitions / symbols.shape[1]]
+        seen, places = np.unique(rows, return_inverse=True)
+        by_state = [np.bincount(places, np.tile(e, len(RUNS)), len(seen)) for e in errors.T]
+        by_weights = np.zeros_like(self.weights)
+        by_weights[seen] = np.column_stack(by_state) / symbols.shape[1]
+        return [by_weights, by_transitions / symbols.shape[1]]
 
 
 def fit_random_field(
@@ -100,7 +103,7 @@ def fit_random_field(
         by_weights, by_transitions = field.gradients(
             _batch([symbols[n] for n in drawn]), _batch([states[n] for n in drawn])
         )
-        return [by_weights.astype(np.float32) + WEIGHT_PENALTY * field.weights, by_transitions]
+        return [by_weights + WEIGHT_PENALTY * field.weights, by_transitions]
 
     minimize([field.weights, field.transitions], gradients, steps if symbols else 0, rate=0.1)
     # A fresh object leaves the large lookup of rows behind when it is sent to the tasks.

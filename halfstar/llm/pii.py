@@ -14,8 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.crf import RandomField, fit_random_field
-from halfstar.llm.pii_patterns import SPANS, Span, pattern_spans
-from halfstar.llm.texts import over_texts, readable_text, windows, with_fields
+from halfstar.llm.pii_patterns import BETWEEN_MATCHES, SPANS, Span, by_kind, pattern_spans
+from halfstar.llm.texts import (
+    over_texts,
+    piece_bounds,
+    readable_text,
+    to_bytes,
+    windows,
+    with_fields,
+)
 from halfstar.llm.training import bounded_sample
 from halfstar.llm.word_shapes import shape_tokens
 
@@ -34,31 +41,35 @@ class Tagger:
     def tag(self, texts: pa.Array) -> Iterator[tuple[int, Span]]:
         """The number of a text and a span in it. Overlapping windows cover each text whole."""
         tokens = shape_tokens(texts)
-        shapes = np.append(tokens.shapes, np.uint8(0))
-        states, middle = np.zeros(len(shapes), np.int16), slice(MARGIN_TOKENS, -MARGIN_TOKENS)
-        for _, places in windows(tokens.offsets, STRIDE_TOKENS, MARGIN_TOKENS, WINDOWS_AT_ONCE):
-            states[places[middle]] = self.field.decode(shapes[places])[middle]
-
+        numbers, states = self._inside_spans(tokens.shapes, tokens.offsets)
         kinds = (states + 1) // 2
-        goes_on = (states > 0) & (states % 2 == 0) & (kinds == np.roll(kinds, 1))
-        goes_on[tokens.offsets] = False
-        firsts = np.flatnonzero((states > 0) & ~goes_on)
-        lasts = np.flatnonzero((states > 0) & ~np.roll(goes_on, -1))
-        found = np.column_stack([kinds[firsts], *tokens.locate(firsts, lasts)]).tolist()
+        follows = (numbers == np.roll(numbers, 1) + 1) & ~np.isin(numbers, tokens.offsets)
+        begins = ~(follows & (states % 2 == 0) & (kinds == np.roll(kinds, 1)))
+        places = tokens.locate(numbers[begins], numbers[np.roll(begins, -1)])
+        found = np.column_stack([kinds[begins], *places]).tolist()
         return ((text, (self.kinds[kind - 1], start, end)) for kind, text, start, end in found)
 
     def find(self, texts: pa.Array) -> tuple[list[list[Span]], list[list[Span]]]:
         """Per text, the spans of the patterns, and the tagged ones that none of them contains."""
         matched, tagged = [[] for _ in range(len(texts))], [[] for _ in range(len(texts))]
+        data, offsets = to_bytes(texts)
         for number in np.flatnonzero(pc.match_substring_regex(texts, "[0-9@]")):
-            matched[number] = pattern_spans(texts[number].as_py())
+            matched[number] = by_kind(_matched(data[offsets[number] : offsets[number + 1]]))
         for number, span in self.tag(texts):
             tagged[number].append(span)
         return matched, [new and _outside(new, known) for new, known in zip(tagged, matched)]
 
+    def _inside_spans(self, shapes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The ascending numbers of the tokens whose state is not 0, and those states."""
+        found, middle = [np.zeros((2, 0), np.int64)], slice(MARGIN_TOKENS, -MARGIN_TOKENS)
+        for _, places in windows(offsets, STRIDE_TOKENS, MARGIN_TOKENS, WINDOWS_AT_ONCE):
+            states = self.field.decode(np.where(places < 0, 0, shapes[places]))[middle].T
+            found.append(np.stack([places[middle].T[states > 0], states[states > 0]]))
+        return np.hstack(found)
+
 
 def train_tagger(
-    examples: DataFrame, max_examples: int = 5000, steps: int = 150, seed: int = 0
+    examples: DataFrame, max_examples: int = 10_000, steps: int = 200, seed: int = 0
 ) -> Tagger:
     """Learn from at most ``max_examples`` short rows of ``text`` and its ``spans``.
 
@@ -94,7 +105,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     ``pattern_spans`` are those of the fixed patterns. ``tagged_spans`` are the tagger's, by start,
     without those that lie within one of the former. A null or empty text has none. Each row is
-    searched alone. Other columns are kept unless they have one of the two names.
+    searched alone, so repeated rows repeat. Other columns are kept unless they have one of the two
+    names. An empty input gives no rows. A long text is read in pieces, keeping a byte per token.
     """
 
     def find(texts: pa.Array) -> pa.Array:
@@ -108,17 +120,28 @@ def redacted_text(tagger: Tagger) -> Column:
     """``text`` with every span of :func:`find_personal_data` replaced by its kind, as ``[EMAIL]``.
 
     Overlapping spans become one, named after the first. A text without spans stays as it is, and
-    null stays null.
+    null stays null. Nothing else of a row counts, so repeated texts agree and an empty table stays
+    empty. A task holds two copies of a long text that it changes.
     """
 
     def redact(texts: pa.Array) -> pa.Array:
+        data, offsets = to_bytes(texts)
         spans = (matched + tagged for matched, tagged in zip(*tagger.find(texts)))
-        masked = [_masked(text.as_py(), own) if own else None for text, own in zip(texts, spans)]
-        return pa.array(masked, pa.string())
+        rows = zip(itertools.pairwise(offsets), spans)
+        return pa.array([_masked(data[a:b], own) if own else None for (a, b), own in rows], "string")
 
     return F.coalesce(over_texts(redact, "string"), "text")
 
 
+def _matched(data: np.ndarray) -> Iterator[Span]:
+    """The spans of the patterns in a text's bytes, from pieces that divide no match."""
+    done = 0
+    for first, last in piece_bounds(data, BETWEEN_MATCHES):
+        piece = str(data[first:last], "utf-8")
+        yield from ((kind, done + start, done + end) for kind, start, end in pattern_spans(piece))
+        done += len(piece)
+
+
 def _outside(spans: Sequence[Span], known: Sequence[Span]) -> list[Span]:
     bounds = sorted(span[1:] for span in known)
     starts = [start for start, _ in bounds]
@@ -126,10 +149,22 @@ def _outside(spans: Sequence[Span], known: Sequence[Span]) -> list[Span]:
     return [span for span in spans if reach[bisect.bisect(starts, span[1])] < span[2]]
 
 
-def _masked(text: str, spans: Sequence[Span]) -> str:
+def _masked(data: np.ndarray, spans: Sequence[Span]) -> bytes:
+    spans = sorted(spans, key=lambda span: span[1])
     parts, done = [], 0
-    for kind, start, end in sorted(spans, key=lambda span: span[1]):
+    for (kind, *_), (start, end) in zip(spans, _in_bytes(data, [span[1:] for span in spans])):
         if start >= done:
-            parts += [text[done:start], f"[{kind.upper()}]"]
+            parts += [data[done:start], f"[{kind.upper()}]".encode()]
         done = max(done, end)
-    return "".join([*parts, text[done:]])
+    return b"".join([*parts, data[done:]])
+
+
+def _in_bytes(data: np.ndarray, code_points: Sequence) -> np.ndarray:
+    """Places in a text, from code points to bytes."""
+    ahead, places = np.array(code_points), np.full(np.shape(code_points), len(data))
+    for start, end in piece_bounds(data):
+        characters = np.flatnonzero(data[start:end] & 0xC0 != 0x80)
+        here = (ahead >= 0) & (ahead < len(characters))
+        places[here] = start + characters[ahead[here]]
+        ahead -= len(characters)
+    return places

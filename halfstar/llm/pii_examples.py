@@ -1,7 +1,8 @@
 """A small labelled table to start a tagger of personal data from. Everything in it is made up.
 
 In a form, # stands for a random digit, and {word}, {Word} and {WORD} for a random word in that
-case. {card} is a number that passes the card check, and {hex} is a hexadecimal string.
+case. {card} is a number that passes the card check, {hex} a short hexadecimal string and {key} a
+long one.
 """
 
 from __future__ import annotations
@@ -17,17 +18,28 @@ from halfstar.llm.word_shapes import CUE_WORDS
 from halfstar.operators.frames import small_table
 
 # A kind, what may lead up to it, and its forms.
+NAMES = "{Word}|{Word} {Word}|{Word} {Word}|{Word}-{Word} {Word}|{Word} {Word}-{Word}"
 PERSONAL = (
+    ("person", "Mr. |Mrs |Dr. |Frau |Prof. Dr. |Dear Ms. |Dear Mr ", NAMES + "|{Word} {WORD}. {Word}"),
+    ("person", "Mr. |Mrs |Dr. ", NAMES + "|{WORD}'{Word}|{Word} {WORD}'{Word}"),
+    ("person", "Dear |my name is |My name is |Name: |Regards, |regards, |Sincerely,\n", NAMES),
     (
-        "person",
-        "Mr. |Mrs |Dr. |Frau |Dear |my name is |Name: |Regards, ",
-        "{Word}|{Word} {Word}|{Word} {Word}|{Word}-{Word} {Word}",
+        "address",
+        "||at |in |{Word}: ",
+        "## {Word} Street|### {Word} {Word} Avenue|# {Word} Road|### {Word} Lane|#### {Word} Ave"
+        "|#### {Word} {Word} Blvd|## {Word} {Word} Rd|##### {Word} Drive|###B {Word} St"
+        "|## rue {Word}|## rue de {Word}|Calle {Word} ##",
     ),
     (
-        "address",
-        "|at |in ",
-        "## {Word} Street|### {Word} {Word} Avenue|# {Word} Road|### {Word} Lane|#### {Word} Drive"
-        "|## rue {Word}|Calle {Word} ##",
+        "secret",
+        """token = "|token: |Token: |api_key="|API_KEY=|key = '|secret: "|Bearer |?token="""
+        """|access_token = "|SECRET_KEY = "|secret = |key is |"token": \"""",
+        "{key}|{key}|{key}|{word}_{key}|{word}-{key}|{word}_{word}_{key}",
+    ),
+    (
+        "secret",
+        """password: |Password: |password=|PASSWORD=|password = "|pwd='|password is """,
+        "{word}##|{Word}####|{key}",
     ),
     ("telephone", "|call |Tel: ", "(###) ###-####|###-###-####|###.###.####|## ## ## ## ##"),
     ("telephone", "||Phone ", "+# (###) ###-####|+# ### ### ####|+## ## #### ####|+## ### #######"),
@@ -47,18 +59,22 @@ HARMLESS = (
     "|$###.##|#,###,###|##%|#|##|###|####|#####|######|########|##########|############|(####)"
     "|###-###|### ###|ISBN ###-#-###-#####-#|{WORD}-####|{WORD}-#####-##|{WORD} {WORD}-{WORD} #.#"
     "|## {Word} ####|## {Word}|### {Word} {Word}|#### #### #### ####|####-####-####-####"
-    '|######################|{word} = "{hex}"|{hex}|{word}_{hex}|{WORD}####{WORD}##{WORD}|{WORD}##'
+    '|######################|{word} = "{hex}"|{hex}|{word}_{hex}|{WORD}####|{WORD}##|{key}'
+    '|{word} = "{word}"|key = "{word}"|token: {word}|password is {word}|{word}: {key}|key {Word}'
+    "|{word} {key} {word}|{key}/{key}+{key}/{hex}|{word}.com/{word}/{key}|{key}.{word}"
+    "|Dear Customer|Dear Sir or Madam|Dear Valued Member|Dear all|Regards, Team {Word}|漢字"
     "|##.###.##.###|###.###.###.###|###.##.#.##|#.#.###.#|###.###.##.##|{word}@{word}.org"
     "|{word}.##@{word}#.{word}.com|https://{word}.{word}.com/{word}/####|{Word} {Word}"
     "|{Word} {Word} {Word}|{Word} {WORD} {Word} {Word}|{Word}. {Word}. {Word}|at {word} at|at|at"
     '|At {word}|the name of|the street|a dot|({word})|[{word}]|"{Word} {word}"|{Word}: {Word}'
     "|{word}'s|{word}-{word}|{word};|{word}?|+##|-|* {Word}|<{word}>|{word}/{word}|&|[{WORD}]"
 )
+ENCLOSURES = (*["{}"] * 12, '"{}"', '"{}"', "'{}'", "({})", "[{}]", "漢字{}漢字", "{}'s")
 DECORATIONS = ("!!", "??", "$$$", "%%%", "&&&", "***", "###", "~~", " |", "...")
 ENDINGS = (*[" "] * 12, ", ", ", ", ". ", ". ", ".\n", "\n")
 
 
-def starter_examples(spark: SparkSession, count: int = 3000, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, count: int = 8000, seed: int = 0) -> DataFrame:
     """``count`` short texts with their ``spans``; extend them with examples of your own."""
     generator = random.Random(seed)
     examples = (_example(generator) for _ in range(count))
@@ -75,16 +91,17 @@ def _example(generator: random.Random) -> tuple[str, list[dict]]:
     plain = "{WORD}" if generator.random() < 0.05 else "{word}|" * 9 + "{Word}"
     for _ in range(generator.randint(1, 12)):
         lot = generator.random()
-        if lot < 0.16:
+        if lot < 0.2:
             kind, leads, forms = generator.choice(PERSONAL)
-            text += one_of(leads)
-            value = one_of(forms)
+            opening, closing = generator.choice(ENCLOSURES).split("{}")
+            lead, value = one_of(leads), one_of(forms)
+            text += opening + lead
             spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
-            text += value
-        elif lot < 0.36:
+            text += value + (lead[-1] if lead.endswith(("'", '"')) else "") + closing
+        elif lot < 0.4:
             text += one_of(HARMLESS)
         else:
-            word = generator.choice(CUE_WORDS) if lot < 0.39 else one_of(plain)
+            word = generator.choice(CUE_WORDS) if lot < 0.44 else one_of(plain)
             text += word[0].upper() + word[1:] if text[-2:-1] in ("", ".") else word
         text += decoration + generator.choice(ENDINGS)
     return text.rstrip(), spans
@@ -93,8 +110,8 @@ def _example(generator: random.Random) -> tuple[str, list[dict]]:
 def _fill(slot: str, generator: random.Random) -> str:
     if slot == "#":
         return generator.choice(string.digits)
-    if slot == "{hex}":
-        return generator.randbytes(generator.choice((4, 8, 20))).hex()
+    if slot in ("{hex}", "{key}"):
+        return generator.randbytes(4 if slot == "{hex}" else 20).hex()
     if slot == "{card}":
         body = "".join(generator.choices(string.digits, k=generator.randint(12, 18)))
         return next(body + digit for digit in string.digits if passes_luhn(body + digit))

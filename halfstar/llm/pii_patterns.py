@@ -1,14 +1,15 @@
 """Personal data of fixed form: email addresses, IPv4 addresses, card and international numbers.
 
 Per kind, the leftmost non-overlapping matches are taken, and those that fail the kind's check are
-dropped without a second try. Every search is linear in the length of the text.
+dropped without a second try. Every search is linear in the length of the text, and repeats no
+group without bound, which would take memory for every turn.
 """
 
 from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 # A kind, and the start and exclusive end in code points.
 Span = tuple[str, int, int]
@@ -16,24 +17,32 @@ SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART_CHARS = string.ascii_letters + string.digits + "._%+-"
-MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+\.[A-Za-z0-9-][A-Za-z0-9.-]*?(?!\.?[A-Za-z0-9-])")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
-CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
+CARD = re.compile(r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}(?![ -]?[0-9])")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# Every match of the three numeric patterns lies within one match of this.
-NUMERIC_STRETCH = re.compile(r"[+0-9][ ().0-9-]+")
+# Every valid match of the three numeric patterns lies within one match of this.
+NUMERIC_STRETCH = re.compile(r"[+0-9][ ().0-9-]{6,}")
+# A character of UTF-8 that no match holds, so that a text may be cut before it.
+BETWEEN_MATCHES = re.compile(rb"[^A-Za-z0-9._%+@() \x80-\xbf-]|(?<=[A-Za-z]) ")
+NO_PUNCTUATION = str.maketrans("", "", "+ ().-")
 LUHN_DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
 
 def pattern_spans(text: str) -> list[Span]:
     """The spans of a text, by kind as in ``PATTERN_KINDS`` and then by start."""
     spans = list(_emails(text))
-    stretches = [stretch.span() for stretch in NUMERIC_STRETCH.finditer(text)]
     searches = (("ip", IP, _is_ip), ("card", CARD, _is_card), ("phone", PHONE, _is_phone))
-    for kind, pattern, is_valid in searches:
-        matches = (match for stretch in stretches for match in pattern.finditer(text, *stretch))
-        spans += [(kind, *match.span()) for match in matches if is_valid(match[0])]
-    return spans
+    for stretch in NUMERIC_STRETCH.finditer(text):
+        for kind, pattern, is_valid in searches:
+            matches = pattern.finditer(text, *stretch.span())
+            spans += [(kind, *match.span()) for match in matches if is_valid(match[0])]
+    return by_kind(spans)
+
+
+def by_kind(spans: Iterable[Span]) -> list[Span]:
+    """Spans by kind as in ``PATTERN_KINDS``, and otherwise as they came."""
+    return sorted(spans, key=lambda span: PATTERN_KINDS.index(span[0]))
 
 
 def passes_luhn(digits: str) -> bool:
@@ -55,7 +64,7 @@ def _emails(text: str) -> Iterator[Span]:
 
 
 def _digits(match: str) -> str:
-    return re.sub("[^0-9]", "", match)
+    return match.translate(NO_PUNCTUATION)
 
 
 def _is_ip(match: str) -> bool:
@@ -64,8 +73,7 @@ def _is_ip(match: str) -> bool:
 
 
 def _is_card(match: str) -> bool:
-    digits = _digits(match)
-    return 16 <= len(digits) <= 19 and passes_luhn(digits)
+    return passes_luhn(_digits(match))
 
 
 def _is_phone(match: str) -> bool:

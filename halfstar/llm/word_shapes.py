@@ -1,56 +1,69 @@
-"""Cut texts into runs of letters, runs of digits and single marks, and name each one's shape."""
+"""Cut texts into words, numbers and single marks, and name each one's shape."""
 
 from __future__ import annotations
 
+import itertools
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from halfstar.llm.characters import CASELESS, stand_ins
 from halfstar.llm.pii_patterns import passes_luhn
-from halfstar.llm.texts import from_bytes, to_bytes
+from halfstar.llm.texts import from_bytes, is_long, next_cut, offsets_of, piece_bounds, to_bytes
 
 # Words that announce or belong to personal data, in English, German, French and Spanish.
 CUES = {
     "title": "mr mrs ms miss dr prof herr frau monsieur madame mme señor señora sra",
     "greeting": "dear sincerely regards",
+    "nobody": "customer customers client sir sirs madam user member reader readers colleague "
+    "colleagues friend friends team all everyone valued guest",
     "name": "name nom nombre",
-    "street": "street avenue road lane boulevard drive straße rue calle avenida",
+    "street": "street st avenue ave road rd lane boulevard blvd drive square straße rue calle "
+    "avenida",
     "telephone": "tel phone telephone fax mobile call telefon téléphone teléfono",
+    "key": "token key apikey secret bearer credentials",
+    "password": "password passwd pwd passphrase passwort contraseña",
     "at": "at",
     "dot": "dot",
     "domain": "com org net edu",
 }
 CUE_WORDS = [word for words in CUES.values() for word in words.split()]
+PLAIN_CUES = [bytes(stand_ins(np.frombuffer(cue.encode(), np.uint8))).decode() for cue in CUE_WORDS]
 CUE_NUMBERS = np.array([*(n for n, w in enumerate(CUES.values(), 1) for _ in w.split()), 0])
 BLANKS = " \t\r\v\f"
 MARKS = "\n" + string.punctuation
 CARD_DIGITS = range(13, 20)
+# The lengths from which a code, which has both letters and digits, takes the next shape.
+CODE_LENGTHS = (6, 16)
+ENDLESS_CHARS = 64
 
 # Shape 0 is no token. Words come in three cases for each kind of cue and for none.
 FIRST_WORD = 1
 FIRST_NUMBER = FIRST_WORD + 3 * (len(CUES) + 1)
 CHECKED_NUMBER = FIRST_NUMBER + CARD_DIGITS.start
-OTHER_MARK = CHECKED_NUMBER + 1
+FIRST_CODE = CHECKED_NUMBER + 1
+LONG_CODE = FIRST_CODE + len(CODE_LENGTHS)
+OTHER_MARK = LONG_CODE + 1
 AFTER_BLANK = 128
 
-BLANK, LETTER, DIGIT, MARK = range(4)
-BYTE_KINDS = np.full(256, MARK, np.uint8)
-BYTE_KINDS[list(BLANKS.encode())] = BLANK
-BYTE_KINDS[[*string.ascii_letters.encode(), *range(0x80, 0x100)]] = LETTER
-BYTE_KINDS[list(string.digits.encode())] = DIGIT
-MARK_SHAPES = np.full(256, OTHER_MARK, np.uint8)
-MARK_SHAPES[list(MARKS.encode())] += np.arange(1, len(MARKS) + 1, dtype=np.uint8)
+BLANK, ALPHANUMERIC, CASELESS_LETTER, MARK = range(4)
+KINDS = np.full(128, MARK, np.uint8)
+KINDS[list(BLANKS.encode())] = BLANK
+KINDS[list((string.ascii_letters + string.digits).encode())] = ALPHANUMERIC
+KINDS[ord(CASELESS)] = CASELESS_LETTER
+MARK_SHAPES = np.full(128, OTHER_MARK, np.uint8)
+MARK_SHAPES[list((MARKS + CASELESS).encode())] += np.arange(1, len(MARKS) + 2, dtype=np.uint8)
 
 
 @dataclass(frozen=True)
 class Tokens:
     """The tokens of some texts end to end; those of text n start at ``offsets[n]``.
 
-    The other arrays are byte positions: of the tokens, of the texts, and of the bytes that
-    continue a character.
+    The other arrays are positions in code points, counted across the texts.
     """
 
     shapes: np.ndarray
@@ -58,47 +71,89 @@ class Tokens:
     starts: np.ndarray
     ends: np.ndarray
     text_starts: np.ndarray
-    continuing: np.ndarray
 
     def locate(self, firsts: np.ndarray, lasts: np.ndarray) -> list[np.ndarray]:
         """For runs of tokens, the number of their text and their start and end in code points."""
         texts = self.offsets.searchsorted(firsts, "right") - 1
-        places = np.stack([self.text_starts[texts], self.starts[firsts], self.ends[lasts]])
-        zero, starts, ends = places - self.continuing.searchsorted(places)
-        return [texts, starts - zero, ends - zero]
+        zero = self.text_starts[texts]
+        return [texts, self.starts[firsts] - zero, self.ends[lasts] - zero]
 
 
-def shape_tokens(texts: pa.Array) -> Tokens:
+class LongTextTokens:
+    """Like :class:`Tokens`, for one text. It keeps only the shapes, and finds positions anew."""
+
+    def __init__(self, data: np.ndarray):
+        self.data, shapes = data, bytearray()
+        for own_shapes, _, _ in self._pieces():
+            shapes.extend(own_shapes.data)
+        self.shapes, self.offsets = np.frombuffer(shapes, np.uint8), np.array([0, len(shapes)])
+
+    def locate(self, firsts: np.ndarray, lasts: np.ndarray) -> list[np.ndarray]:
+        """As :meth:`Tokens.locate`, for runs in ascending order."""
+        found, passed = np.zeros((2, len(firsts)), np.int64), [0, 0]
+        for _, *positions in self._pieces() if len(firsts) else ():
+            for side, (numbers, places) in enumerate(zip((firsts, lasts), positions)):
+                here = slice(*numbers.searchsorted([passed[side], passed[side] + len(places)]))
+                found[side, here] = places[numbers[here] - passed[side]]
+                passed[side] += len(places)
+        return [np.zeros(len(firsts), np.int64), *found]
+
+    def _pieces(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per piece, the shapes and starts of the tokens that start in it, and the ends in it.
+
+        A character of context before a piece and an endless token's worth after it decide them.
+        """
+        data, done = self.data, 0
+        for start, end in piece_bounds(data):
+            low, high = next_cut(data, max(start - 4, 0)), next_cut(data, end + 4 * ENDLESS_CHARS)
+            parts = [stand_ins(data[a:b]) for a, b in itertools.pairwise((low, start, end, high))]
+            _, first, last, size = offsets_of([len(part) for part in parts])
+            tokens = _tokenised(np.concatenate(parts), np.array([0, size]))
+            starting = (first <= tokens.starts) & (tokens.starts < last)
+            ends = tokens.ends[(first < tokens.ends) & (tokens.ends <= last)]
+            yield tokens.shapes[starting], tokens.starts[starting] + done - first, ends + done - first
+            done += last - first
+
+
+def shape_tokens(texts: pa.Array) -> Tokens | LongTextTokens:
     """Tokenise whole texts. A shape also tells whether the token stands apart from the last."""
-    data, text_starts = to_bytes(texts)
-    kinds = BYTE_KINDS.take(data)
+    data, _ = to_bytes(texts)
+    if is_long(texts):
+        return LongTextTokens(data)
+    return _tokenised(stand_ins(data), offsets_of(pc.utf8_length(texts).to_numpy()))
+
+
+def _tokenised(data: np.ndarray, text_starts: np.ndarray) -> Tokens:
+    kinds = KINDS.take(data)
     previous = np.insert(kinds, 0, BLANK)
     previous[text_starts] = previous[np.flatnonzero(data == ord("\n")) + 1] = BLANK
     starts = np.flatnonzero((kinds != BLANK) & ((kinds != previous[:-1]) | (kinds == MARK)))
     tokens = pc.ascii_rtrim(from_bytes(data, np.append(starts, len(data))), BLANKS)
+    lengths = pc.binary_length(tokens).to_numpy()
 
-    shapes = np.where(kinds[starts] == LETTER, _word_shapes(tokens), MARK_SHAPES[data[starts]])
-    numbers = np.flatnonzero(kinds[starts] == DIGIT)
-    shapes[numbers] = _number_shapes(tokens.take(numbers))
+    is_word = kinds[starts] == ALPHANUMERIC
+    shapes = np.where(is_word, _word_shapes(tokens), MARK_SHAPES[data[starts]])
+    with_digits = np.flatnonzero(is_word & ~np.asarray(pc.ascii_is_alpha(tokens)))
+    shapes[with_digits] = _number_shapes(tokens.take(with_digits))
+    shapes[is_word & (lengths >= ENDLESS_CHARS)] = LONG_CODE
     shapes[previous[starts] == BLANK] += AFTER_BLANK
-    ends = starts + pc.binary_length(tokens).to_numpy()
-    continuing = np.flatnonzero(data & 0xC0 == 0x80)
-    return Tokens(shapes, starts.searchsorted(text_starts), starts, ends, text_starts, continuing)
+    return Tokens(shapes, starts.searchsorted(text_starts), starts, starts + lengths, text_starts)
 
 
 def _word_shapes(words: pa.Array) -> np.ndarray:
-    cues = pc.index_in(pc.ascii_lower(words), pa.array(CUE_WORDS)).fill_null(-1).to_numpy()
+    cues = pc.index_in(pc.ascii_lower(words), pa.array(PLAIN_CUES)).fill_null(-1).to_numpy()
     shapes = (FIRST_WORD + 3 * CUE_NUMBERS).astype(np.uint8)[cues]
-    others = np.flatnonzero(pc.invert(pc.utf8_is_lower(words)))
-    titled, upper = pc.utf8_is_title(words.take(others)), pc.utf8_is_upper(words.take(others))
-    shapes[others] += np.where(upper, 2, titled).astype(np.uint8)
+    others = np.flatnonzero(pc.invert(pc.ascii_is_lower(words)))
+    capitalised = pc.match_substring_regex(words.take(others), "^[A-Z]")
+    upper = pc.ascii_is_upper(words.take(others))
+    shapes[others] += np.where(upper, 2, capitalised).astype(np.uint8)
     return shapes
 
 
-def _number_shapes(numbers: pa.Array) -> np.ndarray:
-    lengths = pc.binary_length(numbers).to_numpy()
+def _number_shapes(tokens: pa.Array) -> np.ndarray:
+    lengths, is_number = pc.binary_length(tokens).to_numpy(), pc.ascii_is_decimal(tokens)
     shapes = FIRST_NUMBER + np.minimum(lengths, CARD_DIGITS.start) - 1
-    for place in np.flatnonzero(np.isin(lengths, CARD_DIGITS)):
-        if passes_luhn(numbers[place].as_py()):
+    for place in np.flatnonzero(np.isin(lengths, CARD_DIGITS) & is_number):
+        if passes_luhn(tokens[place].as_py()):
             shapes[place] = CHECKED_NUMBER
-    return shapes
+    return np.where(is_number, shapes, FIRST_CODE + np.digitize(lengths, CODE_LENGTHS))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import SparkSession
 
+from halfstar.llm import pii
+from halfstar.llm.pii_examples import starter_examples
 from tests.llm.corpus import odd_tables, write_corpus
 
 
@@ -25,3 +27,8 @@ def empty_corpus(tmp_path_factory) -> str:
 def setting(request) -> tuple[SparkSession, str]:
     """A session and a data folder: in turn the sample, odd rows and empty tables."""
     return tuple(map(request.getfixturevalue, request.param))
+
+
+@pytest.fixture(scope="session")
+def tagger(spark) -> pii.Tagger:
+    return pii.train_tagger(starter_examples(spark))

@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from halfstar.llm import crf, jobs, pii
 from halfstar.llm.pii_examples import starter_examples
 from halfstar.llm.pii_patterns import SPANS, pattern_spans
+from halfstar.llm.word_shapes import shape_tokens
 from halfstar.operators.frames import small_table
 from tests.comparison import rows_of
 from tests.llm.corpus import in_order, read_rows, text_table
@@ -26,6 +27,26 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 FRAGMENTS = [*"a1.@_ -+()é\n", "b.c", "@d.e", "25", "0.0", "256.", "+44", "4111", "1111", "0000"]
+# Written by hand, not by the generator of the examples. ⟦kind:text⟧ marks what must be tagged.
+SENTENCES = [
+    "We spoke with Dr.\u00a0⟦person:Ada Quill⟧ about the results.",
+    'The badge read "Dr. ⟦person:Ada Quill⟧" in gold letters.',
+    "She signed as “Mrs ⟦person:Éva Müller-Roth⟧” that year.",
+    "Ask Prof.\u2009⟦person:Иван Петров⟧ or Mr. ⟦person:Sean O’Leary⟧ instead.",
+    "Dear ⟦person:Tomas McAllister⟧, thank you for writing.",
+    "Dear Customer, your parcel is on its way.",
+    "Please call ⟦telephone:212–555–0147⟧ before noon.",
+    "Our desk: ⟦telephone:(212)\u00a0555\u20110147⟧, weekdays only.",
+    "電話は⟦telephone:２１２－５５５－０１４７⟧です。",
+    "Tours start at ⟦address:1600 Pennsylvania Ave⟧ every hour.",
+    "He moved to ⟦address:48 Old Mill Rd⟧. It was quiet there.",
+    'Set token = "⟦secret:9f2c41d07be35a6688c0de14f7a9b3c2d5e60718⟧" and restart.',
+    "export API_KEY=⟦secret:demo-Zq81LmT0pXw4Rb7Ny2Kc⟧ before you run it",
+    "Send Authorization: Bearer ⟦secret:c2VjcmV0IGZvciB0ZXN0cyBvbmx5⟧ with each request.",
+    "The default password: ⟦secret:tulip2024⟧ must be changed.",
+    "Fixed in commit 9f2c41d07be35a6688c0de14f7a9b3c2d5e60718 last week.",
+    "The key point is that a token of thanks costs 15–20 €, said The Times.",
+]
 
 
 def plain_spans(text):
@@ -42,11 +63,6 @@ def plain_spans(text):
     return [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
 
 
-@pytest.fixture(scope="module")
-def tagger(spark):
-    return pii.train_tagger(starter_examples(spark))
-
-
 @settings(max_examples=1000, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), min_size=8, max_size=40).map("".join))
 def test_the_linear_searches_find_what_the_plain_patterns_do(text):
@@ -59,17 +75,24 @@ def test_endless_words_and_numbers_take_no_time():
 
 
 def test_the_listed_spans_include_those_of_the_plain_patterns(setting):
-    expected, listings = [], {}
+    expected, listings, secrets = [], {}, set()
     for doc_id, text in read_rows(setting[1], "documents", "doc_id", "text"):
         spans = plain_spans(text or "")
         listing = ",".join(":".join(map(str, span)) for span in spans)
         digest = hashlib.sha256(listing.encode()).hexdigest()
         expected.append((doc_id, *(listing.count(kind) for kind in PATTERNS), digest))
         listings[digest] = listing
+        keys = re.finditer('(?<=token = ")[0-9a-f]+', text or "")
+        secrets |= {(doc_id, f"secret:{key.start()}:{key.end()}") for key in keys}
     found = rows_of(jobs.personal_data(*setting))
     assert [row[:6] for row in found] == in_order(expected)
     assert all(spans.startswith(listings[digest]) for *_, digest, spans in found)
-    assert sum(spans != listings[digest] for *_, digest, spans in found) <= 0.01 * len(found)
+    added = {
+        (doc_id, span)
+        for doc_id, *_, digest, spans in found
+        for span in filter(None, spans.removeprefix(listings[digest]).split(","))
+    }
+    assert secrets <= added and len(added - secrets) <= 0.01 * len(found)
 
 
 def test_held_out_spans_are_tagged(spark, tagger):
@@ -80,6 +103,29 @@ def test_held_out_spans_are_tagged(spark, tagger):
     assert len(found & truth) > 0.95 * max(len(found), len(truth))
 
 
+@pytest.mark.parametrize("sentence", SENTENCES)
+def test_ordinary_sentences_are_tagged(tagger, sentence):
+    text = re.sub(r"⟦\w+:|⟧", "", sentence)
+    found = [(kind, text[start:end]) for _, (kind, start, end) in tagger.tag(pa.array([text]))]
+    assert found == re.findall(r"⟦(\w+):(.*?)⟧", sentence)
+
+
+def test_windows_decode_as_one_pass_over_the_whole_text_does(spark, tagger):
+    text = " ".join(row.text for row in starter_examples(spark, 300, seed=2).collect())
+    tokens = shape_tokens(pa.array([text]))
+    scores, steps = tagger.field.emissions(np.pad(tokens.shapes, 1)[:, None])[:, 0], []
+    best, states = scores[0].astype(float), [0]
+    for local in scores[1:]:
+        options = best[:, None] + tagger.field.transitions
+        best = options.max(axis=0) + local
+        steps.append(options.argmax(axis=0))
+    for origins in reversed(steps[1:]):
+        states.append(origins[states[-1]])
+    expected = [[number, state] for number, state in enumerate(states[:0:-1]) if state]
+    assert len(tokens.shapes) > 20 * pii.STRIDE_TOKENS
+    assert tagger._inside_spans(tokens.shapes, tokens.offsets).T.tolist() == expected
+
+
 def test_spans_are_found_wherever_the_windows_fall(tagger):
     texts = ["é " * words + "call 212-555-0147 today" for words in (*range(150, 170), 50_000)]
     found = [texts[number][start:end] for number, (_, start, end) in tagger.tag(pa.array(texts))]
