@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import itertools
+import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,14 +12,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.llm.bloom import keep_one_per_key
 from halfstar.llm.pigeonring import spanning_links
-from halfstar.llm.texts import over_texts
+from halfstar.llm.texts import over_texts, piece_bounds, to_bytes
 from halfstar.operators.graph import component_roots
 from halfstar.operators.joins import lookup
-from halfstar.operators.ordering import top_k
 from halfstar.storage.scratch import materialize, tidies_up
 
 HASH_SEED = 42
+BLANK = re.compile(rb"\s")
 # Few enough for the votes on a bit to fit 16 bits.
 SHINGLES_AT_ONCE = 50_000
 
@@ -29,24 +32,35 @@ def fingerprint(shingle_words: int = 3) -> Column:
     occur. A shorter text is one shingle. A null text or one without words has the fingerprint 0.
     """
 
-    def of_text(text: bytes) -> bytes:
-        words = text.lower().split()
-        width = min(shingle_words, len(words))
-        runs = zip(*(itertools.islice(words, skipped, None) for skipped in range(width)))
+    def of_text(text: np.ndarray) -> bytes:
+        runs = itertools.chain.from_iterable(_shingles_by_piece(text, shingle_words))
         hashes = map(xxhash.xxh64_digest, map(b" ".join, runs), itertools.repeat(HASH_SEED))
-        votes = np.zeros(64, np.int64)
+        votes, shingles = np.zeros(64, np.int64), 0
         while digests := b"".join(itertools.islice(hashes, SHINGLES_AT_ONCE)):
             bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64)
             votes += bits.sum(axis=0, dtype=np.uint16)
-        return np.packbits(2 * votes > len(words) - width + 1).tobytes()
+            shingles += len(bits)
+        return np.packbits(2 * votes > shingles).tobytes()
 
     def of_texts(texts: pa.Array) -> pa.Array:
-        packed = b"".join(map(of_text, texts.cast(pa.binary()).to_pylist()))
+        data, offsets = to_bytes(texts)
+        packed = b"".join(of_text(data[start:end]) for start, end in itertools.pairwise(offsets))
         return pa.array(np.frombuffer(packed, ">i8").astype(np.int64))
 
     return over_texts(of_texts, "long")
 
 
+def _shingles_by_piece(data: np.ndarray, width: int) -> Iterator[Iterable]:
+    """Runs of ``width`` words. A piece ends at a blank, and carries its last words to the next."""
+    words, count = [], 0
+    for start, end in piece_bounds(data, BLANK):
+        new = data[start:end].tobytes().lower().split()
+        words, count = words[max(len(words) - width + 1, 0) :] + new, count + len(new)
+        yield zip(*(itertools.islice(words, skipped, None) for skipped in range(width)))
+    if 0 < count < width:
+        yield [words]
+
+
 @tidies_up
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, bucket_size: int = 2048
@@ -59,7 +73,7 @@ def near_duplicate_groups(
 
     Texts without words form a group like any other. Repeated rows repeat, and other columns are
     ignored. A null id takes part but names a group only if it has no other. An empty input gives
-    no rows.
+    no rows. A long text is hashed in pieces, so only its longest word is ever copied whole.
     """
     rows = materialize(docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint")))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
@@ -80,7 +94,8 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each of :func:`near_duplicate_groups`.
 
     That is the row with the least ``doc_id``, null last. Rows that share an id are told apart by
-    their texts, and of rows that share both, any one stays.
+    their texts, and of rows that share both, any one stays. Only about one text in a hundred is
+    shuffled, and a row whose id and text repeat.
     """
     identity = F.struct(
         F.isnull("doc_id").alias("missing"), "doc_id", F.xxhash64("text").alias("text_hash")
@@ -88,7 +103,8 @@ def drop_near_duplicates(
     identified = docs.select(identity.alias("doc_id"), "text")
     groups = near_duplicate_groups(identified, shingle_words, max_distance)
     # A struct key would be cast for the join, and the texts then shuffled a second time.
-    leaders = materialize(groups.select(F.to_json("component_id").alias("identity")).distinct())
-    rows = docs.select(F.to_json(identity).alias("identity"), F.struct("*").alias("row"))
-    single = top_k(rows, ["identity"], ["identity"], 1)
-    return single.join(leaders, "identity").select("row.*")
+    verdicts = groups.groupBy(F.to_json("doc_id").alias("key")).agg(
+        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_kept"),
+        F.count("*").alias("copies"),
+    )
+    return keep_one_per_key(docs, F.to_json(identity), materialize(verdicts))

@@ -78,5 +78,16 @@ def test_every_stage_takes_odd_rows_that_earlier_ones_would_drop(awkward_spark,
         assert result.columns == docs.columns and None in [row.text for row in result.collect()]
 
 
+@pytest.mark.parametrize("extra", ["1 AS other", "'many' AS n_chars"])
+def test_no_stage_adds_or_overwrites_a_column_that_is_not_the_character_count(
+    spark, odd_corpus, tagger, monkeypatch, extra
+):
+    monkeypatch.setattr(corpus_pipeline.pii, "train_tagger", lambda _: tagger)
+    docs = spark.range(1).selectExpr("id AS doc_id", "'a@b.c d' AS text", "'s' AS source", extra)
+    for _, stage in corpus_pipeline.STAGES[2:4]:
+        result = stage(spark, docs, odd_corpus)
+        assert result.dtypes == docs.dtypes and result.first()[-1] == docs.first()[-1]
+
+
 def test_no_documents_give_no_pieces(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).count() == 0

@@ -12,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from halfstar.llm import jobs
+from halfstar.llm import bloom, jobs
 from halfstar.llm.pigeonring import BIT_VALUES, bounded_buckets, chain_prefixes, spanning_links
 from halfstar.llm.simhash import drop_near_duplicates
 from halfstar.operators.frames import small_table
@@ -78,7 +78,7 @@ def test_a_crowded_bucket_is_split(spark, crowded):
     assert buckets.groupBy("bucket").count().agg(F.max("count")).first()[0] <= 40
 
 
-def test_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(awkward_spark):
+def test_one_row_of_each_group_stays_after_one_shuffle_of_the_doubtful_texts(awkward_spark):
     generator = random.Random(4)
     long, other, third = prose(generator, 3000), prose(generator, 50), prose(generator, 50)
     kept = [(None, third, "x"), (1, long + " more", "x"), (1, other, "x"), (7, None, "x")]
@@ -86,4 +86,18 @@ def test_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(awkward_spar
     docs = small_table(awkward_spark, dropped + kept, "doc_id long, text string, identity string")
     unique = drop_near_duplicates(docs)
     # The other exchange carries the keys of the rows to keep.
-    assert plan_of(unique).count("Exchange") == 2 and rows_of(unique) == in_order(kept)
+    assert plan_of(unique).count("Exchange hash") == 2 and rows_of(unique) == in_order(kept)
+
+
+@pytest.mark.parametrize("max_words, most_shuffled", [(1 << 22, 400), (1, 20_000)])
+def test_few_rows_are_shuffled_to_drop_the_losers_and_a_full_filter_is_still_exact(
+    spark, monkeypatch, max_words, most_shuffled
+):
+    shuffled, top_k = [], bloom.top_k
+    monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
+    monkeypatch.setattr(bloom, "top_k", lambda *args: shuffled.append(args[0]) or top_k(*args))
+    rows = spark.range(20_000).selectExpr("least(id, 19981) AS key", "'payload' AS word")
+    verdicts = rows.groupBy("key").agg(F.count("*").alias("copies"), F.expr("key % 10 > 0 is_kept"))
+    kept = rows_of(bloom.keep_one_per_key(rows, F.col("key"), verdicts))
+    assert kept == [(key, "payload") for key in range(19_982) if key % 10]
+    assert shuffled[0].count() <= most_shuffled
