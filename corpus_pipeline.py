@@ -18,18 +18,28 @@ from halfstar.storage.scratch import materialize, tidies_up
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier learned from the folder's labels rejects.
 
-    A null text is judged as an empty one. Without any labels, no document is accepted.
+    Only the whole text counts, so repeated rows fare alike, and a score at the threshold passes.
+    A null text is judged as an empty one, and a long one is measured in pieces. Without any labels,
+    no document is accepted.
     """
     return docs.where(jobs.learned_quality(spark, sf_dir) >= jobs.MIN_QUALITY)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of copies and near copies."""
+    """Keep the document with the least id, null last, of each group of copies and near copies.
+
+    Of repeated rows one stays. Null, empty and blank texts are all one group, so one of them stays
+    too. A long text is hashed in pieces.
+    """
     return simhash.drop_near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders. Every row stays, and a null text stays null."""
+    """Replace personal data and secrets by placeholders.
+
+    Every row stays, repeated ones included, and a null or empty text stays as it is. A long text
+    is searched in pieces. Overlapping finds become one placeholder.
+    """
     tagger = pii.train_tagger(starter_examples(spark))
     return _recounted(docs.withColumn("text", pii.redacted_text(tagger)))
 
@@ -37,13 +47,19 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, drop and cut documents until each source has its target number of words.
 
-    A document that is taken twice is two rows with one id. Texts without words go.
+    A document that is taken twice is two rows with one id, and repeated rows count each time. Null
+    is a source like any other. Null texts and those without words go. Only the one text per source
+    that is cut, however long, is split into its words.
     """
     return _recounted(mixing.apply_mix(docs, jobs.mix_plan(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeated ones included, its place in a training sequence."""
+    """Give every piece of every row, repeated ones included, its place in a training sequence.
+
+    A null or empty text is the end token alone, and a null id is kept. A long text is encoded bit
+    by bit. Equally long pieces are placed by rising id. Other columns are ignored.
+    """
     return jobs.sequence_layout(docs)
 
 
@@ -66,4 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.length("text").cast("long"))
+    """Bring ``n_chars`` up to date, if the documents have such a count."""
+    kind = dict(docs.dtypes).get("n_chars")
+    is_count = kind in ("int", "bigint")
+    return docs.withColumn("n_chars", F.length("text").cast(kind)) if is_count else docs
