@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import utc_date
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import top_k
-from halfstar.operators.sessions import rating_sessions
 from halfstar.operators.totals import pooled_mean, totals_by
 from halfstar.session import concurrently
 from halfstar.sources.datasets import SCHEMAS
-from halfstar.sources.ratings import PAIR
 from halfstar.storage.scratch import output_folder
 from halfstar.streaming.runner import CATCH_UP, Intake, message_stream, run_stream
-from halfstar.streaming.sinks import AppendTable, KeyedTable
+from halfstar.streaming.sinks import AppendTable, ChangeLog, KeyedTable
+from halfstar.streaming.state import SITTINGS, changed_sittings, rating_changes
 
 WINDOW_DAYS = 7
 LIST_LENGTH = 10
@@ -28,36 +27,19 @@ def stream_current_movie_means(
 ) -> DataFrame:
     """Keep each movie's live mean, in which a user's newer rating replaces their older one.
 
-    The state is per user and movie. A movie's totals move by the difference between its changed
-    pairs and what they were, so a popular movie is never recounted.
+    The state holds each user's current rating of each movie, and each movie's totals. Those move
+    by the difference between its changed ratings and what they were, so nothing is recounted.
     """
     folder = output_folder(spark, out_dir)
-    pairs = KeyedTable(
-        spark,
-        f"{folder}/live_ratings",
-        "user_id BIGINT, movie_id BIGINT, rating DOUBLE, n_replaced BIGINT",
-        PAIR,
-    )
-    means = KeyedTable(
-        spark,
-        f"{folder}/live_movie_means",
-        "movie_id BIGINT, n_users BIGINT, n_replaced BIGINT, stars DOUBLE, mean_rating DOUBLE",
-        ["movie_id"],
-        derived={"mean_rating": F.col("stars") / F.col("n_users")},
+    columns = "movie_id BIGINT, n_users BIGINT, n_replaced BIGINT, mean_rating DOUBLE"
+    means = ChangeLog(spark, f"{folder}/live_movie_means", columns, ["movie_id"])
+    current = rating_changes(message_stream(spark, data_dir, intake)).groupBy("movie_id").agg(
+        F.sum("n_users").alias("n_users"),
+        F.sum("n_replaced").alias("n_replaced"),
+        (F.sum("stars") / F.sum("n_users")).alias("mean_rating"),
     )
-
-    def update(changed: DataFrame, batch_id: int) -> None:
-        new = pairs.upsert(changed, batch_id)
-        gained = new.selectExpr("movie_id", "1L AS n_users", "n_replaced", "rating AS stars")
-        lost = pairs.previous(new, batch_id).selectExpr("movie_id", "-1L", "-n_replaced", "-rating")
-        means.add(gained.union(lost), batch_id)
-
-    newest = F.max(F.struct("rated_at", "message_id", "rating"))
-    current = message_stream(spark, data_dir, intake).groupBy(*PAIR).agg(
-        newest["rating"].alias("rating"), (F.count("*") - 1).alias("n_replaced")
-    )
-    run_stream(current, update, f"{folder}/checkpoints/live_movie_means", intake)
-    return means.read().drop("stars")
+    run_stream(current, means.upsert, f"{folder}/checkpoints/live_movie_means", intake)
+    return means.read()
 
 
 def stream_trending_movies(
@@ -110,32 +92,14 @@ def stream_rating_sessions(
 ) -> DataFrame:
     """Keep each user's sittings: runs of ratings with no pause longer than half an hour.
 
-    A late message may bridge sittings of any age, so a batch rebuilds those of the users in it.
+    A late message may bridge sittings of any age. It finds them in the state by its own time, so
+    the user's other ratings are never read again.
     """
     folder = output_folder(spark, out_dir)
-    events = KeyedTable(
-        spark,
-        f"{folder}/session_ratings",
-        f"message_id BIGINT, {SCHEMAS['ratings']}",
-        ["message_id"],
-        bucket_by=F.xxhash64("user_id"),
-    )
-    sessions = KeyedTable(
-        spark,
-        f"{folder}/rating_sessions",
-        "user_id BIGINT, first_rated_at BIGINT, last_rated_at BIGINT, "
-        "n_ratings BIGINT, n_movies BIGINT, mean_rating DOUBLE",
-        ["user_id"],
-    )
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        users = events.upsert(batch, batch_id).select("user_id")
-        their_ratings = events.read(before=batch_id + 1, having=users)
-        sessions.upsert(rating_sessions(their_ratings, SESSION_GAP_SECONDS), batch_id)
-
-    messages = _dated_messages(spark, data_dir, intake)
-    run_stream(messages, update, f"{folder}/checkpoints/rating_sessions", intake)
-    return sessions.read()
+    sessions = ChangeLog(spark, f"{folder}/rating_sessions", SITTINGS, ["user_id", "first_rated_at"])
+    changes = changed_sittings(_dated_messages(spark, data_dir, intake), SESSION_GAP_SECONDS)
+    run_stream(changes, sessions.upsert, f"{folder}/checkpoints/rating_sessions", intake)
+    return sessions.read().dropna(subset="n_ratings")
 
 
 def stream_late_ratings(

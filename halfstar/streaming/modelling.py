@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import utc_date
 from halfstar.models.effects import DEFAULT_LAMBDA, EffectModel, load_model
 from halfstar.models.factors import STANDARD_FACTORS
+from halfstar.operators.frames import union_all
 from halfstar.operators.totals import deviation_sum, pooled_mean, roll_up, totals_by
 from halfstar.plans.modelling import history_model
 from halfstar.sources.datasets import read_dataset
-from halfstar.sources.ratings import history, with_features
+from halfstar.sources.ratings import RATING_COLUMNS, history, valid, with_features
 from halfstar.storage.scratch import output_folder
 from halfstar.storage.tables import read_or_build, read_table, table_exists
 from halfstar.streaming.ingest import PREPARED_FEED
 from halfstar.streaming.online import OnlineModel
-from halfstar.streaming.runner import CATCH_UP, Intake, message_stream, run_stream
+from halfstar.streaming.runner import CATCH_UP, Intake, deliveries, message_stream, run_stream
 from halfstar.streaming.sinks import AppendTable, KeyedTable
 
 ONLINE_PREDICTIONS = ", ".join(
@@ -107,8 +108,8 @@ def stream_online_model(
 ) -> DataFrame:
     """Predict each arriving batch, then update all five effects from it; return the predictions.
 
-    The model starts as the fit of the history. A batch rewrites only the effects of its own
-    users, movies, years and genres. Each stored prediction keeps the effects that made it up.
+    The model starts as the fit of the history. A batch fetches and rewrites the effects of only its
+    own users and movies. Each stored prediction keeps the effects that made it up.
     """
     folder = output_folder(spark, out_dir)
     start = _saved_model(spark, data_dir, f"{folder}/online_model/start")
@@ -116,13 +117,17 @@ def stream_online_model(
     predictions = AppendTable(spark, f"{folder}/online_predictions", ONLINE_PREDICTIONS)
 
     def predict_then_learn(batch: DataFrame, batch_id: int) -> None:
-        numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        rows = with_features(numbered, read_dataset(spark, data_dir, "movies"))
-        predicted = predictions.append(model.read(before=batch_id).predict(rows), batch_id)
-        model.learn(predicted, batch_id)
-
-    messages = message_stream(spark, data_dir, intake)
-    run_stream(messages, predict_then_learn, f"{folder}/checkpoints/online_model", intake)
+        messages = batch.dropna(subset="message_id").select("message_id", *RATING_COLUMNS)
+        if not messages.isEmpty():
+            numbered = messages.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            rows = with_features(numbered, read_dataset(spark, data_dir, "movies"))
+            predicted = predictions.append(model.before(batch, batch_id).predict(rows), batch_id)
+            model.learn(predicted, batch_id)
+
+    arriving = valid(deliveries(spark, data_dir, intake))
+    stream = union_all([arriving.dropDuplicates(["message_id"]), model.id_effects(arriving)])
+    checkpoint = f"{folder}/checkpoints/online_model"
+    run_stream(stream, predict_then_learn, checkpoint, intake, feeds_itself=True)
     return predictions.read().select("batch_id", "message_id", "rating", "prediction", "fell_back")
 
 

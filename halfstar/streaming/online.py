@@ -1,4 +1,10 @@
-"""An additive model that learns from each batch of ratings without a refit."""
+"""An additive model that learns from each batch of ratings without a refit.
+
+The effects of users and movies grow with the history, so a batch must not read them whole. They are
+held in Spark's state store, by an aggregate that the stream feeds with two kinds of rows: the
+effects that earlier batches wrote, and empty ones for the ids in new messages. It gives back the
+current effect of just the ids that it was fed, and being an aggregate it doesn't mind hot ones.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models.effects import EffectModel
+from halfstar.models.factors import Factor
+from halfstar.operators.frames import union_all
 from halfstar.operators.joins import Facts
-from halfstar.streaming.sinks import KeyedTable
+from halfstar.streaming.sinks import ChangeLog, KeyedTable
 
 
 class OnlineModel:
@@ -22,24 +30,42 @@ class OnlineModel:
     def __init__(self, start: EffectModel, folder: str):
         self._start = start
         self._tables = {
-            factor: KeyedTable(
-                effects.sparkSession,
-                f"{folder}/{factor.name}",
-                effects.schema.toNullable().toDDL(),
-                [factor.column],
-                initial=effects,
-                bucket_by=None if factor.is_id else F.lit(0),
-            )
+            factor: _effect_table(factor, effects, f"{folder}/{factor.name}")
             for factor, effects in start.effects.items()
         }
 
-    def read(self, before: int | None = None) -> EffectModel:
-        """The current model, or the one that stood before a batch."""
-        effects = {factor: table.read(before) for factor, table in self._tables.items()}
+    def read(self) -> EffectModel:
+        """The whole current model."""
+        effects = {factor: table.read() for factor, table in self._tables.items()}
         return replace(self._start, effects=effects)
 
+    def id_effects(self, ratings: DataFrame) -> DataFrame:
+        """A stream of ``factor, id, n_ratings, effect`` that covers each batch's known ids.
+
+        It reads what :meth:`learn` writes, so it must be run as a stream that feeds itself.
+        """
+        fed = []
+        for factor in filter(lambda factor: factor.is_id, self._tables):
+            rows = union_all([self._tables[factor].stream(), ratings.select(factor.column)])
+            key = F.lit(factor.name).alias("factor"), F.col(factor.column).alias("id")
+            fed.append(rows.select(*key, F.struct("n_ratings", "effect").alias("value")))
+        # Counts only rise, so the greatest value is the newest.
+        newest = union_all(fed).groupBy("factor", "id").agg(F.max("value").alias("value"))
+        return newest.select("factor", "id", "value.*").dropna(subset="n_ratings")
+
+    def before(self, id_effects: DataFrame, batch_id: int) -> EffectModel:
+        """The model as it stood before a batch, for the ids in that batch's :meth:`id_effects`."""
+
+        def table(factor: Factor) -> DataFrame:
+            if not factor.is_id:
+                return self._tables[factor].read(before=batch_id)
+            own = id_effects.where(F.col("factor") == factor.name)
+            return own.select(F.col("id").alias(factor.column), "n_ratings", "effect")
+
+        return replace(self._start, effects={factor: table(factor) for factor in self._tables})
+
     def learn(self, attached: DataFrame, batch_id: int) -> None:
-        """Update the effects from ratings that carry those of ``read(before=batch_id)``.
+        """Update the effects from ratings that carry those of :meth:`before`.
 
         Factors are taken in fitting order, each with the earlier ones already updated.
         """
@@ -55,3 +81,10 @@ class OnlineModel:
             values = rows.join(*earlier.sides("new_")).groupBy(factor.column)
             changes = values.agg(count.alias("n_ratings"), effect.alias("effect"))
             updated[factor] = table.upsert(changes, batch_id)
+
+
+def _effect_table(factor: Factor, start: DataFrame, path: str) -> ChangeLog | KeyedTable:
+    described = start.sparkSession, path, start.schema.toNullable().toDDL(), [factor.column]
+    if factor.is_id:
+        return ChangeLog(*described).starting_with(start)
+    return KeyedTable(*described, initial=start, bucket_by=F.lit(0))

@@ -22,6 +22,8 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# By default Spark would skip a file that arrives with a modification time a week old.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 Handler = Callable[[DataFrame, int], object]
 
@@ -41,10 +43,7 @@ class Intake:
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A stream reader that takes files at this pace."""
-        # By default Spark would skip a file that arrives with a modification time a week old.
-        return spark.readStream.options(
-            maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d"
-        )
+        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, **ANY_FILE_AGE)
 
 
 CATCH_UP = Intake()
@@ -62,24 +61,34 @@ def message_stream(spark: SparkSession, data_dir: str, intake: Intake) -> DataFr
     return valid(deliveries(spark, data_dir, intake)).dropDuplicates(["message_id"])
 
 
-def run_stream(stream: DataFrame, handle: Handler, checkpoint: str, intake: Intake) -> None:
+def run_stream(
+    stream: DataFrame, handle: Handler, checkpoint: str, intake: Intake, feeds_itself: bool = False
+) -> None:
     """Pass each batch's new or updated rows to ``handle``, going on where ``checkpoint`` left off.
 
     A batch is written out first. That commits the state exactly once however often the handler
     reads it, and lets the handler's joins be planned by real sizes and adaptively, which Spark
     does not do inside a stateful stream.
+
+    A stream that ``feeds_itself`` reads files that ``handle`` writes. It has caught up when it finds
+    nothing new, not when it is through with the files that it found at its start.
     """
 
     def handle_stored(batch: DataFrame, batch_id: int) -> None:
         with temporarily_stored(stream.sparkSession, batch) as stored:
             handle(stored, batch_id)
 
-    trigger = {"processingTime": intake.interval} if intake.interval else {"availableNow": True}
+    takes_known_files = not (intake.interval or feeds_itself)
+    pace = intake.interval or "0 seconds"
+    trigger = {"availableNow": True} if takes_known_files else {"processingTime": pace}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_stored).trigger(**trigger)
     with _defaults(stream.sparkSession, STATE_STORE_DEFAULTS):
         query = writer.option("checkpointLocation", checkpoint).start()
     try:
-        query.awaitTermination()
+        if intake.interval or takes_known_files:
+            query.awaitTermination()
+        else:
+            query.processAllAvailable()
     finally:
         query.stop()
 

@@ -17,9 +17,17 @@ from pyspark.sql.types import StructType
 
 from halfstar.operators.frames import small_table, union_all
 from halfstar.operators.joins import lookup
+from halfstar.operators.merge import latest
 from halfstar.session import shuffle_partitions
 from halfstar.storage import files
-from halfstar.storage.tables import VERSION_GLOB, complete_versions, current_version, write_table
+from halfstar.storage.tables import (
+    VERSION_GLOB,
+    complete_versions,
+    current_version,
+    table_exists,
+    write_table,
+)
+from halfstar.streaming.runner import ANY_FILE_AGE
 
 MAX_LAYERS = 8
 LAYERS_FILE = "_layers.json"
@@ -47,6 +55,33 @@ class AppendTable:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 
+class ChangeLog:
+    """A table whose content is the newest row of each key. Writing to it reads none of it."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        self._log, self._keys = AppendTable(spark, path, f"{schema}, _batch BIGINT"), keys
+
+    def starting_with(self, rows: DataFrame) -> ChangeLog:
+        """This table, filled with ``rows`` unless it has been written to before."""
+        if not table_exists(self._log.spark, f"{self._log.path}/batch-*"):
+            self.upsert(rows, -1)
+        return self
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Replace the rows of these keys and return the new ones as read back."""
+        numbered = rows.withColumn("_batch", F.lit(batch_id).cast("long"))
+        return self._log.append(numbered, batch_id).drop("_batch")
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return latest(self._log.read(), self._keys, ["_batch"]).drop("_batch")
+
+    def stream(self) -> DataFrame:
+        """Every row ever written, as a stream. Those of a replayed batch may come twice."""
+        reader = self._log.spark.readStream.options(**ANY_FILE_AGE).schema(self._log.schema)
+        return reader.parquet(f"{self._log.path}/batch-*/{VERSION_GLOB}").drop("_batch")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which a batch replaces all rows of the keys that it writes.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import posixpath
 from functools import partial
@@ -35,15 +36,15 @@ FEED_STREAMS = {
 DELIVERIES = [inputs.odd_tables()["rating_feed"][part::3] for part in range(3)]
 
 
-def run_and_die_in_second_batch(stream, handle, checkpoint, intake):
+def run_and_die_in_second_batch(stream, handle, checkpoint, intake, **options):
     """Stop at the worst moment: the batch's output is written, but Spark has not recorded that."""
 
     def handle_then_die(batch, batch_id):
         handle(batch, batch_id)
-        if batch_id == 1:
+        if batch_id >= 1:
             raise InterruptedError
 
-    runner.run_stream(stream, handle_then_die, checkpoint, intake)
+    runner.run_stream(stream, handle_then_die, checkpoint, intake, **options)
 
 
 @pytest.fixture(scope="module")
@@ -113,7 +114,7 @@ def test_the_online_model_predicts_each_batch_before_it_learns_from_it(resumed,
             residual = residual - effect(rows, column)
 
     found = resumed[modelling.stream_online_model].toPandas().set_index("message_id").sort_index()
-    assert found.index.equals(feed.index) and set(found.batch_id) == {0, 1, 2}
+    assert found.index.equals(feed.index) and found.batch_id.nunique() == len(DELIVERIES)
     learn(past)
     for _, batch in found.groupby("batch_id"):
         rows = feed.loc[batch.index]
@@ -195,7 +196,64 @@ def test_a_small_batch_reads_only_its_buckets_however_long_the_history(
     for job, result in results.items():
         assert_matches_sql(result, folder, FEED_STREAMS[job])
 
-    for detail in ("live_ratings", "daily_movie_counts", "session_ratings"):
-        read = [buckets for path, buckets in scans if path.endswith(detail)]
-        assert len(read) >= 40 and len(set().union(*read)) == 2
-        assert all(len(set(buckets)) <= 1 and len(buckets) <= sinks.MAX_LAYERS for buckets in read)
+    read = [buckets for path, buckets in scans if path.endswith("daily_movie_counts")]
+    assert len(read) >= 40 and len(set().union(*read)) == 2
+    assert all(len(set(buckets)) <= 1 and len(buckets) <= sinks.MAX_LAYERS for buckets in read)
+
+
+def delivered(folder, batches):
+    """Write one file for each batch of messages, and give the intake that takes them in turn."""
+    folder.mkdir()
+    for number, messages in enumerate(batches):
+        pq.write_table(inputs.arrow_table("rating_feed", messages), folder / f"{number}.parquet")
+        os.utime(folder / f"{number}.parquet", (inputs.YEAR_2000 + number,) * 2)
+    return Intake(files_per_batch=1, inbox=str(folder))
+
+
+@pytest.mark.parametrize(
+    "job", [activity.stream_current_movie_means, activity.stream_rating_sessions]
+)
+def test_messages_in_any_order_bridge_sittings_and_replace_ratings(spark, tmp_path, job):
+    draws = np.random.default_rng(1).integers([3, 8, 10, 500], size=(600, 4)).tolist()
+    feed = [
+        (n, inputs.instant(0), user, movie, (stars + 1) / 2, 900 * (time - 250) + n % 2)
+        for n, (user, movie, stars, time) in enumerate(draws)
+    ]
+    folder = inputs.write_tables(tmp_path / "in", rating_feed=feed)
+    intake = delivered(tmp_path / "inbox", [feed[part::4] for part in range(4)])
+    assert_matches_sql(job(spark, folder, None, intake), folder, FEED_STREAMS[job])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        activity.stream_current_movie_means,
+        activity.stream_rating_sessions,
+        modelling.stream_online_model,
+    ],
+)
+def test_a_batch_of_a_thousand_reads_no_more_after_ten_times_the_history(
+    spark, tmp_path, monkeypatch, job
+):
+    session = spark.newSession()
+    # Vectored reads would escape the file system's count of bytes.
+    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    users = np.random.default_rng(2).integers(np.arange(1, 31_001)).tolist()
+    feed = [(n, inputs.instant(0), user, n % 50, 1 + n % 4, n) for n, user in enumerate(users)]
+    bounds = itertools.pairwise([0, 2000, 3000, 4000, 29_000, 30_000, 31_000])
+    intake = delivered(tmp_path / "inbox", [feed[start:end] for start, end in bounds])
+    folder, read = inputs.write_tables(tmp_path / "in", ratings=[(1, 1, 4.0, 0)]), []
+
+    def metered(stream, handle, *others, **options):
+        def handle_and_note(batch, batch_id):
+            handle(batch, batch_id)
+            counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+            read.append(sum(counter.getBytesRead() for counter in counters))
+
+        runner.run_stream(stream, handle_and_note, *others, **options)
+
+    monkeypatch.setattr(f"{job.__module__}.run_stream", metered)
+    job(session, folder, None, intake)
+    early, late = read[2] - read[1], read[5] - read[4]
+    assert 10_000 < late < 1.25 * early
