@@ -3,8 +3,12 @@
 The sums behind all correlations form a sparse matrix product, which is computed in tiles. Movies
 are hashed into at most ``MAX_BLOCKS`` blocks, and a tile is a pair of blocks. A user's ratings
 travel only to the tiles in whose two blocks that user rated something, so a rating is copied at
-most once per block however large the data is. A tile with too many ratings for one task is divided
-by user, and its partial sums are added up.
+most once per block however large the data is.
+
+A whole tile sees all users of its pairs and sends on only those with enough of them, so there are
+as many blocks as it takes for a tile to fit a task. A tile that is still too large is divided by
+user. Its shards first count their pairs, in five bytes each, and then sum the ratings of only those
+that can qualify.
 
 A pair of movies with ``min_common`` users has one outside any ``min_common - 1`` users. The busiest
 are therefore set aside for the whole job and only add to the pairs that others propose, which keeps
@@ -15,16 +19,19 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from halfstar.operators import tile_product
+from halfstar.operators.frames import union_all
 from halfstar.operators.joins import Facts, Side, lookup, measured
-from halfstar.operators.tile_product import MOMENTS, SCHEMA, tile_moments
+from halfstar.operators.tile_product import MOMENTS
 from halfstar.storage.scratch import materialize, materialize_with
 
-MOVIES_PER_BLOCK = 20_000
 MAX_BLOCKS = 32
 RATINGS_PER_TASK = 6_000_000
+# A tile holds the ratings of two blocks, which may be larger than the average.
+BLOCKS_PER_TASK = 3
 # Each user who is set aside takes one bit of a movie's ``busy_bits``.
 MAX_BUSY_USERS = 31
 # A variance below this share of the mean square is rounding noise: the ratings are constant.
@@ -46,22 +53,30 @@ def movie_correlations(
         movies=F.count("*"),
         ratings=F.sum("support"),
     )
-    enough_for_all_cores = math.isqrt(2 * ratings.sparkSession.sparkContext.defaultParallelism) + 1
-    blocks = min(max(totals["movies"] // MOVIES_PER_BLOCK, enough_for_all_cores), MAX_BLOCKS)
+    cores, total = ratings.sparkSession.sparkContext.defaultParallelism, totals["ratings"] or 0
+    blocks = _block_count(totals["movies"], total, ratings_per_task, cores)
 
     others = ratings.where(~F.col("user_id").isin(busiest))
     others = lookup(others, movies.select("movie_id", "busy_bits"), ["movie_id"], "inner")
     routed = _route(materialize(_segments(others, blocks)), blocks)
-    may_overflow = (totals["ratings"] or 0) > ratings_per_task
-    shards = _shards(routed, ratings_per_task) if may_overflow else {}
-    moments = _multiply(routed, [shards.get(tile, 1) for tile in range(blocks**2)], min_common)
-    if shards:
+    shards, ballots = [1] * blocks**2, [0] * blocks**2
+    for tile, *counts in _crowded(routed, ratings_per_task) if total > ratings_per_task else ():
+        shards[tile], ballots[tile] = counts
+    moments = _multiply(routed.withColumn("ballots", _of_tile(ballots)), shards, min_common)
+    if any(ballots):
         sums = [F.sum(name).alias(name) for name in MOMENTS]
         moments = moments.groupBy("movie_a", "movie_b", "n_busy").agg(*sums)
     qualifying = materialize(moments.where(F.col("n") + F.col("n_busy") >= min_common))
     return _pearson(_add_busiest(qualifying, movies, len(busiest)))
 
 
+def _block_count(movies: int, ratings: int, limit: int, cores: int) -> int:
+    """Enough for a tile's ratings to fit a task, or else for all pairs of its movies to."""
+    fitting = min(BLOCKS_PER_TASK * ratings / limit, movies / math.sqrt(limit))
+    enough_for_all_cores = math.isqrt(2 * cores) + 1
+    return min(max(math.ceil(fitting), enough_for_all_cores), MAX_BLOCKS)
+
+
 def _with_busy_ratings(ratings: DataFrame, busiest: list[int]) -> DataFrame:
     """Per movie, its ``support``, each busy user's rating or null, and a bit for each rating."""
     own = [F.col("user_id") == user for user in busiest]
@@ -104,22 +119,34 @@ def _route(segments: DataFrame, blocks: int) -> DataFrame:
     )
 
 
-def _shards(routed: DataFrame, limit: int) -> dict[int, int]:
-    """The tiles with over ``limit`` ratings, and the number of shards that each needs."""
-    loads = routed.groupBy("tile").agg(F.ceil(F.sum("length") / limit).alias("shards"))
-    return dict(loads.where("shards > 1").collect())
+def _crowded(routed: DataFrame, limit: int) -> list[tuple[int, int, int]]:
+    """Each tile with over ``limit`` ratings, its shards, and the ballots that count its pairs."""
+    shards = F.ceil(F.sum("length") / limit).alias("shards")
+    most_pairs = F.sum(F.pow("length", 2)) / 2
+    loads = routed.groupBy("tile").agg(shards, F.ceil(most_pairs / limit))
+    return loads.where("shards > 1").collect()
+
+
+def _of_tile(numbers: list[int]) -> Column:
+    return F.expr(f"array({', '.join(map(str, numbers))})[tile]")
 
 
 def _multiply(routed: DataFrame, shards_by_tile: list[int], min_common: int) -> DataFrame:
-    shards = F.lit(shards_by_tile)[F.col("tile")]
-    # A shard sees only some of the users, so it cannot yet tell which pairs have enough of them.
-    needed = F.when(shards == 1, min_common).otherwise(1)
-    return (
-        routed.withColumns({"shard": F.pmod(F.xxhash64("user_id"), shards), "min_common": needed})
-        .repartition(sum(shards_by_tile), "tile", "shard")
-        .groupBy("tile", "shard")
-        .applyInArrow(tile_moments, SCHEMA)
-    )
+    def by_shard(rows: DataFrame, tasks: int) -> GroupedData:
+        return rows.repartition(tasks, "tile", "shard").groupBy("tile", "shard")
+
+    shard = F.pmod(F.xxhash64("user_id"), _of_tile(shards_by_tile))
+    dealt = routed.withColumns({"shard": shard, "min_common": F.lit(min_common)})
+    if voters := sum(count for count in shards_by_tile if count > 1):
+        votes = by_shard(dealt.where("ballots > 0"), voters).applyInArrow(
+            tile_product.tile_votes, tile_product.VOTES
+        )
+        candidates = votes.groupBy("tile", "ballot").applyInArrow(
+            tile_product.elected, tile_product.CANDIDATES
+        )
+        dealt = union_all([dealt, candidates])
+    tiles = by_shard(dealt, sum(shards_by_tile))
+    return tiles.applyInArrow(tile_product.tile_moments, tile_product.SCHEMA)
 
 
 def _add_busiest(moments: DataFrame, movies: DataFrame, count: int) -> DataFrame:

@@ -1,4 +1,10 @@
-"""The NumPy kernel that multiplies one tile of the user-by-movie matrix inside a Spark task."""
+"""The NumPy kernels that multiply one tile of the user-by-movie matrix inside Spark tasks.
+
+The shards of a divided tile count their pairs by hash first, as in Park, Chen and Yu, "An Effective
+Hash-Based Algorithm for Mining Association Rules" (1995). A pair's hash names a ballot and a code
+in it. A shard's vote is its share of the users that the pair needs, rounded up. Pairs with one hash
+pool their votes, so a needless candidate is possible, but never a lost one.
+"""
 
 from __future__ import annotations
 
@@ -19,7 +25,12 @@ SCHEMA = (
     "movie_a BIGINT, movie_b BIGINT, n_busy BIGINT, "
     "n BIGINT, x DOUBLE, y DOUBLE, xx DOUBLE, yy DOUBLE, xy DOUBLE"
 )
-PRODUCTS_PER_STEP = 200_000
+VOTES = "tile INT, shard BIGINT, ballot BIGINT, codes BINARY, votes BINARY"
+CANDIDATES = "tile INT, shard BIGINT, candidates ARRAY<BIGINT>"
+PRODUCTS_PER_STEP, PRODUCTS_PER_VOTE = 200_000, 2_000_000
+ENOUGH_VOTES, CODE_BITS = 255, 32
+# The multipliers of the SplitMix64 hash.
+MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
 class _Block(NamedTuple):
@@ -44,18 +55,56 @@ class _Block(NamedTuple):
         return cls(movie_ids, busy_bits[first], lengths, user, movie[order], rating[order])
 
 
+class _Pairs(NamedTuple):
+    """Distinct pairs of movies ``a`` and ``b``; entries ``i`` and ``j`` multiply for a ``pair``."""
+
+    a: np.ndarray
+    b: np.ndarray
+    n_busy: np.ndarray
+    n: np.ndarray
+    pair: np.ndarray
+    i: np.ndarray
+    j: np.ndarray
+
+    def hashes(self, ballots: int) -> np.ndarray:
+        """Each pair's ballot, followed by the bits of its code."""
+        mixed = self.a.astype(np.uint64) * MIXERS[0] + self.b.astype(np.uint64)
+        for mixer in MIXERS[1:]:
+            mixed = (mixed ^ mixed >> 30) * mixer
+        return ((mixed ^ mixed >> 31) % (ballots << CODE_BITS)).astype(np.int64)
+
+
 class _Tile:
     """Two blocks with the same users, or on the diagonal one block twice."""
 
-    def __init__(self, left: _Block, right: _Block, min_common: int):
-        self.left, self.right, self.min_common = left, right, min_common
+    def __init__(self, segments: pa.Table):
+        self.min_common, self.ballots = (segments[n][0].as_py() for n in ("min_common", "ballots"))
+        is_left = segments["is_left"]
+        self.left = self.right = left = _Block.of(segments.filter(is_left))
+        if not pc.all(is_left).as_py():
+            self.right = _Block.of(segments.filter(pc.invert(is_left)))
         # Each left entry meets a run of its user's right entries: on the diagonal, the later ones.
-        self.run_end = np.cumsum(right.lengths)[left.user]
+        self.run_end = np.cumsum(self.right.lengths)[left.user]
         later = self.run_end - np.arange(1, len(left.user) + 1)
-        self.run_length = later if left is right else right.lengths[left.user]
+        self.run_length = later if left is self.right else self.right.lengths[left.user]
+
+    def steps(self, products: int) -> Iterator[_Pairs]:
+        """All pairs, in portions of about this many products that never divide a left movie."""
+        portion = np.cumsum(np.bincount(self.left.movie, self.run_length)) // products
+        order = np.argsort(self.left.movie, kind="stable")
+        starts = np.flatnonzero(np.diff(portion[self.left.movie[order]])) + 1
+        return map(self._pairs, np.split(order, starts))
+
+    def moments(self, pairs: _Pairs, keep: np.ndarray) -> pa.RecordBatch:
+        """The moments of the pairs to ``keep``."""
+        used, count = keep[pairs.pair], keep.sum()
+        pair = (np.cumsum(keep) - 1)[pairs.pair[used]]
+        x, y = self.left.rating[pairs.i[used]], self.right.rating[pairs.j[used]]
+        sums = [np.bincount(pair, v, count).astype(float) for v in (x, y, x * x, y * y, x * y)]
+        columns = [pairs.a[keep], pairs.b[keep], pairs.n_busy[keep], pairs.n[keep], *sums]
+        return pa.record_batch(columns, ["movie_a", "movie_b", "n_busy", *MOMENTS])
 
-    def moments(self, entries: np.ndarray) -> pa.RecordBatch:
-        """The moments of the qualifying pairs whose left movie has its entries among these."""
+    def _pairs(self, entries: np.ndarray) -> _Pairs:
         left, right, lengths = self.left, self.right, self.run_length[entries]
         i = np.repeat(entries, lengths)
         j = np.repeat(self.run_end[entries] - np.cumsum(lengths), lengths) + np.arange(len(i))
@@ -63,30 +112,46 @@ class _Tile:
         codes, pair, n = np.unique(codes, return_inverse=True, return_counts=True)
         a, b = np.divmod(codes, len(right.movie_ids))
         n_busy = np.bitwise_count(left.busy_bits[a] & right.busy_bits[b]).astype(np.int64)
+        return _Pairs(left.movie_ids[a], right.movie_ids[b], n_busy, n, pair, i, j)
 
-        keep = n + n_busy >= self.min_common
-        a, b, used = a[keep], b[keep], keep[pair]
-        pair, x, y = (np.cumsum(keep) - 1)[pair[used]], left.rating[i[used]], right.rating[j[used]]
-        sums = [np.bincount(pair, v, len(a)).astype(float) for v in (x, y, x * x, y * y, x * y)]
-        columns = [left.movie_ids[a], right.movie_ids[b], n_busy[keep], n[keep], *sums]
-        return pa.record_batch(columns, ["movie_a", "movie_b", "n_busy", *MOMENTS])
+
+def tile_votes(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A shard's ``votes`` for its pairs and their ``codes``, packed by ``ballot``."""
+    tile = _Tile(pa.Table.from_batches(batches))
+    for pairs in filter(lambda pairs: len(pairs.n), tile.steps(PRODUCTS_PER_VOTE)):
+        shares = -(-ENOUGH_VOTES * pairs.n // (tile.min_common - pairs.n_busy))
+        cast = np.sort(pairs.hashes(tile.ballots) << 8 | np.minimum(shares, ENOUGH_VOTES))
+        ballots, firsts = np.unique(cast >> (8 + CODE_BITS), return_index=True)
+        fields = {"codes": (cast >> 8).astype(np.uint32), "votes": cast.astype(np.uint8)}
+        packed = {name: list(map(bytes, np.split(x, firsts[1:]))) for name, x in fields.items()}
+        origin = {name: pa.repeat(x, len(ballots)) for name, x in zip(("tile", "shard"), key)}
+        yield pa.record_batch({**origin, "ballot": ballots, **packed})
+
+
+def elected(ballot: pa.Table) -> pa.Table:
+    """For each row of votes in a ballot, the hashes of its pairs that got enough of them in all."""
+    codes, votes = (ballot[name].to_pylist() for name in ("codes", "votes"))
+    distinct, pair = np.unique(np.frombuffer(b"".join(codes), np.uint32), return_inverse=True)
+    has_enough = np.bincount(pair, np.frombuffer(b"".join(votes), np.uint8)) >= ENOUGH_VOTES
+    hashes = distinct.astype(np.int64) | ballot["ballot"][0].as_py() << CODE_BITS
+    by_row = np.split(pair, np.cumsum([len(row) for row in votes])[:-1])
+    candidates = pa.array([hashes[own[has_enough[own]]] for own in by_row], pa.list_(pa.int64()))
+    return ballot.select(["tile", "shard"]).append_column("candidates", candidates)
 
 
 def tile_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count and sum the ratings of every pair of movies that ``min_common`` users share.
 
-    ``n_busy`` counts the users that were set aside. They help a pair qualify, but are in no sum.
+    ``n_busy`` counts the users that were set aside. They help a pair qualify, but are in no sum. A
+    shard of a divided tile cannot tell which pairs qualify, and gets rows of ``candidates``.
     """
-    segments = pa.Table.from_batches(batches)
-    is_left = segments["is_left"]
-    left = _Block.of(segments.filter(is_left))
-    right = left if pc.all(is_left).as_py() else _Block.of(segments.filter(pc.invert(is_left)))
-    tile = _Tile(left, right, segments["min_common"][0].as_py())
-    yield from map(tile.moments, _steps(left.movie, tile.run_length))
-
-
-def _steps(movie: np.ndarray, products: np.ndarray) -> list[np.ndarray]:
-    """Entry numbers in portions of about ``PRODUCTS_PER_STEP`` that never divide a movie."""
-    portion = np.cumsum(np.bincount(movie, products)) // PRODUCTS_PER_STEP
-    order = np.argsort(movie, kind="stable")
-    return np.split(order, np.flatnonzero(np.diff(portion[movie[order]])) + 1)
+    rows = pa.Table.from_batches(batches)
+    tile = _Tile(rows.filter(rows["is_left"].is_valid()) if rows["is_left"].null_count else rows)
+    if tile.ballots:
+        candidates = np.append(np.unique(pc.list_flatten(rows["candidates"])), 2**63 - 1)
+    for pairs in tile.steps(PRODUCTS_PER_STEP):
+        if tile.ballots:
+            hashes = pairs.hashes(tile.ballots)
+            yield tile.moments(pairs, candidates[candidates.searchsorted(hashes)] == hashes)
+        else:
+            yield tile.moments(pairs, pairs.n + pairs.n_busy >= tile.min_common)

@@ -85,6 +85,24 @@ def test_the_rows_routed_per_rating_do_not_grow_with_the_ratings(spark, traffic)
     assert shards > 1 and many / 499 <= 1.01 * few / 49
 
 
+@pytest.mark.parametrize("max_blocks, is_by_user", [(32, False), (3, True)])
+def test_crowded_tiles_of_sparse_ratings_send_on_few_more_pairs_than_whole_ones(
+    spark, traffic, monkeypatch, max_blocks, is_by_user
+):
+    monkeypatch.setattr(correlation, "MAX_BLOCKS", max_blocks)
+    movie = "bigint(pow(pmod(hash(id), 10000) / 10000, 2) * 1500) AS movie_id"
+    pairs = spark.range(40_000).selectExpr("id div 20 AS user_id", movie).distinct()
+    ratings = pairs.withColumn("rating", F.expr("pmod(hash(user_id, movie_id), 5) + 1D"))
+
+    def correlations(ratings_per_task):
+        found = movie_correlations(ratings, 10, ratings_per_task).collect()
+        return sorted((min(a, b), max(a, b), n, round(r, 12)) for a, b, n, r in found)
+
+    assert correlations(1_000_000) == correlations(15_000)
+    (_, _, whole), (_, shards, divided) = traffic
+    assert (shards > 1) == is_by_user and 500 < whole <= divided <= 2 * whole < 10_000
+
+
 def similar_pairs(sets, min_size):
     """All pairs of large enough sets with a Jaccard similarity of at least a half."""
     large = sorted(user for user in sets if len(sets[user]) >= min_size)
