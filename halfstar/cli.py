@@ -16,13 +16,16 @@ from halfstar.plans import (
     curation,
     diagnostics,
     drift,
+    duplicates,
     estimates,
     experiments,
+    features,
     ingest,
     learning,
     modelling,
     profile,
     recommendations,
+    releases,
     segments,
     selection,
     similarity,
@@ -51,6 +54,8 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     curation.upsert_ratings,
     curation.upsert_movie_catalog,
     curation.restate_prepared_ratings,
+    duplicates.merge_duplicate_movies,
+    features.point_in_time_features,
     profile.exploration_report,
     profile.dataset_summary,
     profile.popularity_histograms,
@@ -87,6 +92,7 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     modelling.score_new_ratings,
     modelling.refit_with_feed,
     modelling.joint_effects,
+    releases.retrain_and_promote,
     diagnostics.fallback_policy_comparison,
     diagnostics.error_by_segment,
     diagnostics.error_by_support,
@@ -150,6 +156,7 @@ OPTIONS = {
     "runs": {"type": run_settings, "nargs": "+", "metavar": "SEED,PERCENT,FOLDS[,LAMBDA...]"},
     "model_dir": {"help": "folder of a saved model, such as OUT_DIR/model after tuning"},
     "lam": {"type": float, "help": "shrinkage of the effects"},
+    "min_gain": {"type": float, "help": "share by which a candidate must lower the error"},
     "k": {"type": int, "help": "length of each list"},
     "min_partners": {"type": int, "help": "partners that each member of the core needs"},
     "in_parts": {"action": "store_true", "help": "each file is a folder file_name=NAME of pieces"},
