@@ -62,9 +62,10 @@ def spelled_out(rules: DataFrame, items: DataFrame) -> DataFrame:
     """
 
     def extended(sets: Column, choices: Column) -> Column:
-        return F.flatten(
-            F.transform(choices, lambda token: F.transform(sets, lambda s: F.array_append(s, token)))
-        )
+        def each_with(token: Column) -> Column:
+            return F.transform(sets, lambda tokens: F.array_append(tokens, token))
+
+        return F.flatten(F.transform(choices, each_with))
 
     stemmed = lookup(rules.withColumn("item", F.col("items")[0]), items.drop("choices"), ["item"])
     parts = stemmed.select("items", "verdict", F.explode(F.concat("stem", "items")).alias("item"))

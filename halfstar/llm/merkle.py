@@ -182,10 +182,8 @@ def _ranked(leaves: DataFrame) -> tuple[DataFrame, int, int]:
     rows = materialize(leaves.select(wrapped(), "source"))
     ordered, _ = running_total(rows, ["source", "row.doc_id", "row.leaf"], F.lit(1), "position")
     ordered = materialize(ordered)
-    sources, found = materialize_with(
-        ordered.groupBy("source").agg(F.min("position").alias("first"), F.count("*").alias("width")),
-        widest=F.max("width"),
-    )
+    extent = F.min("position").alias("first"), F.count("*").alias("width")
+    sources, found = materialize_with(ordered.groupBy("source").agg(*extent), widest=F.max("width"))
     trees, n_trees = running_total(sources, ["first"], F.lit(1), "number")
     placed = lookup(ordered, materialize(trees), ["source"], "inner", nullable=["source"])
     ranked = materialize(

@@ -127,8 +127,8 @@ def redacted_text(tagger: Tagger) -> Column:
     def redact(texts: pa.Array) -> pa.Array:
         data, offsets = to_bytes(texts)
         spans = (matched + tagged for matched, tagged in zip(*tagger.find(texts)))
-        rows = zip(itertools.pairwise(offsets), spans)
-        return pa.array([_masked(data[a:b], own) if own else None for (a, b), own in rows], "string")
+        rows = zip(np.split(data, offsets[1:-1]), spans)
+        return pa.array([_masked(text, own) if own else None for text, own in rows], pa.string())
 
     return F.coalesce(over_texts(redact, "string"), "text")
 

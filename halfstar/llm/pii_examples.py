@@ -20,7 +20,11 @@ from halfstar.operators.frames import small_table
 # A kind, what may lead up to it, and its forms.
 NAMES = "{Word}|{Word} {Word}|{Word} {Word}|{Word}-{Word} {Word}|{Word} {Word}-{Word}"
 PERSONAL = (
-    ("person", "Mr. |Mrs |Dr. |Frau |Prof. Dr. |Dear Ms. |Dear Mr ", NAMES + "|{Word} {WORD}. {Word}"),
+    (
+        "person",
+        "Mr. |Mrs |Dr. |Frau |Prof. Dr. |Dear Ms. |Dear Mr ",
+        NAMES + "|{Word} {WORD}. {Word}",
+    ),
     ("person", "Mr. |Mrs |Dr. ", NAMES + "|{WORD}'{Word}|{Word} {WORD}'{Word}"),
     ("person", "Dear |my name is |My name is |Name: |Regards, |regards, |Sincerely,\n", NAMES),
     (

@@ -93,7 +93,7 @@ def _site() -> Column:
 
 
 def _subtrees() -> Column:
-    """A page's distinct subtree ``digests``, and one of its ``article`` as markup alone shows it."""
+    """A page's distinct subtree ``digests``, and one of the ``article`` that its markup shows."""
 
     def hash_pages(htmls: pa.Array) -> pa.Array:
         articles, digests = [], []

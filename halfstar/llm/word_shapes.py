@@ -111,7 +111,8 @@ class LongTextTokens:
             tokens = _tokenised(np.concatenate(parts), np.array([0, size]))
             starting = (first <= tokens.starts) & (tokens.starts < last)
             ends = tokens.ends[(first < tokens.ends) & (tokens.ends <= last)]
-            yield tokens.shapes[starting], tokens.starts[starting] + done - first, ends + done - first
+            shift = done - first
+            yield tokens.shapes[starting], tokens.starts[starting] + shift, ends + shift
             done += last - first
 
 

@@ -27,7 +27,7 @@ LONE_PAGES = {
     "<header>Site</header><article><header><h1>T</h1></header>x<footer>By</footer>": "T\nx",
     '<nav>n</nav><div class="top-ad">a</div><article></article><aside>s</aside><form>f</form>': "",
     '<main><p>x</p><div id="readerComments"><article>Nice!</article></div></main>y': "x",
-    '<form><nav>n</nav><div class="has-sidebar"><h1>T</h1><p>Some text</div></form>': "T\nSome text",
+    '<form><nav>n</nav><div class="has-sidebar"><h1>T</h1><p>Text</div></form>': "T\nText",
     '<div>Hi</div><h1>T</h1><div class="post"><p>x<button>Like</button>y</div>': "T\nxy",
     "<ul><li><a>Home</a><li><a>News</a></ul><p>Read <a>it</a>.<p><a>Source</a><p>End": (
         "Read it.\nSource\nEnd"
@@ -47,7 +47,7 @@ def extracted(spark, pages, **options):
 def unmarked_page(paragraphs, number):
     """A page whose markup gives nothing away, with one of three adverts."""
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
-    top = f'<div><div class="x{number}">Welcome, reader</div><div>Buy thing {number % 3}</div></div>'
+    top = f'<div><div class="x{number}">Welcome</div><div>Buy thing {number % 3}</div></div>'
     return f"{top}<div>{body}<p>{NOTICE}</p></div><p>{NOTICE * 9}</p>"
 
 
@@ -101,7 +101,8 @@ def test_markup_decides_on_hosts_with_one_page(spark):
 def test_deleted_text_is_counted_and_other_columns_stay(spark):
     rows = [("http://a.test/", f"<div>Same</div><p>Page {n}", "old", 1, 2) for n in range(3)]
     pages = small_table(spark, rows, "url string, html string, text string, row int, site int")
-    assert rows_of(extract_main_text(pages).drop("url")) == [(f"Page {n}", 1, 2, 4) for n in range(3)]
+    found = rows_of(extract_main_text(pages).drop("url"))
+    assert found == [(f"Page {n}", 1, 2, 4) for n in range(3)]
 
 
 @settings(max_examples=500, deadline=None)
