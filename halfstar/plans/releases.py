@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_date
 from halfstar.functions.metrics import rmse
-from halfstar.models.effects import DEFAULT_LAMBDA, EffectModel, fit_model, load_model
+from halfstar.models.effects import DEFAULT_LAMBDA, fit_model, load_model
 from halfstar.operators.frames import small_table
 from halfstar.session import map_concurrently
 from halfstar.sources.datasets import read_dataset

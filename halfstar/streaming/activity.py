@@ -95,8 +95,8 @@ def stream_rating_sessions(
     A late message may bridge sittings of any age. It finds them in the state by its own time, so
     the user's other ratings are never read again.
     """
-    folder = output_folder(spark, out_dir)
-    sessions = ChangeLog(spark, f"{folder}/rating_sessions", SITTINGS, ["user_id", "first_rated_at"])
+    folder, keys = output_folder(spark, out_dir), ["user_id", "first_rated_at"]
+    sessions = ChangeLog(spark, f"{folder}/rating_sessions", SITTINGS, keys)
     changes = changed_sittings(_dated_messages(spark, data_dir, intake), SESSION_GAP_SECONDS)
     run_stream(changes, sessions.upsert, f"{folder}/checkpoints/rating_sessions", intake)
     return sessions.read().dropna(subset="n_ratings")

@@ -70,8 +70,8 @@ def run_stream(
     reads it, and lets the handler's joins be planned by real sizes and adaptively, which Spark
     does not do inside a stateful stream.
 
-    A stream that ``feeds_itself`` reads files that ``handle`` writes. It has caught up when it finds
-    nothing new, not when it is through with the files that it found at its start.
+    A stream that ``feeds_itself`` reads files that ``handle`` writes. It has caught up when it
+    finds nothing new, not when it is through with the files that it found at its start.
     """
 
     def handle_stored(batch: DataFrame, batch_id: int) -> None:

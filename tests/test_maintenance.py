@@ -31,7 +31,8 @@ def monthly_dir(tmp_path_factory):
         for user in range(20 if n != 1 else 1)
     ]
     feed += [feed[0], (999, inputs.instant(0), None, 1, 3.0, 0)]
-    return inputs.write_tables(tmp_path_factory.mktemp("monthly"), ratings=ratings, rating_feed=feed)
+    folder = tmp_path_factory.mktemp("monthly")
+    return inputs.write_tables(folder, ratings=ratings, rating_feed=feed)
 
 
 def plain_decisions(data_dir):
