@@ -82,7 +82,8 @@ class _CurrentRating(StatefulProcessor):
         self.current = handle.getValueState("current", RATING)
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        old = tuple(self.current.get() or ())
+        # Spark logs a warning whenever a missing value is fetched.
+        old = tuple(self.current.get()) if self.current.exists() else ()
         new, messages = old, 0
         for _, _, *rating, count in rows:
             new, messages = max(new, tuple(rating)), messages + count
@@ -156,8 +157,8 @@ class _UserSlots:
 
     def _root(self, number: int) -> tuple[int, _Slot] | None:
         if number not in self.stored:
-            value = self.state.getValue((number,)) if self.has_any else None
-            self.stored[number] = value and _Slot(*value)
+            exists = self.has_any and self.state.containsKey((number,))
+            self.stored[number] = _Slot(*self.state.getValue((number,))) if exists else None
         slot = self.changed.get(number) or self.stored[number]
         return slot and ((number, slot) if slot.parent is None else self._root(slot.parent))
 
