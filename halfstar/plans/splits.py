@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import MAX_STARS, MIN_STARS
+from halfstar.models.effects import EffectModel, fit_model
 from halfstar.models.tuning import FOLDS, LAMBDA_GRID
 from halfstar.operators.frames import union_all
 from halfstar.operators.joins import Facts, Side, lookup
@@ -35,8 +36,10 @@ from halfstar.sources.ratings import (
     RATING_COLUMNS,
     history,
     messages,
+    movie_features,
     prepare,
     with_features,
+    with_rating_year,
 )
 from halfstar.storage.scratch import materialize, output_folder, tidies_up
 from halfstar.storage.tables import write_tables
@@ -140,16 +143,21 @@ class Holdouts:
         self._outer, self._drawn = _nested_draws(history(spark, data_dir), settings)
         self.train_ratings = self._drawn.where(~F.col("held_out")).drop("held_out")
 
-    @cached_property
-    def train(self) -> DataFrame:
-        """The rows on which models are fitted."""
-        return prepare(self.train_ratings, self._movies)
+    def fit(self, lam: float) -> EffectModel:
+        """The additive model of the train set, whose rows are not joined to the catalog for it."""
+        attributes = movie_features(self._movies)
+        return fit_model(with_rating_year(self.train_ratings), lam, attributes=attributes)
 
     @cached_property
     def folded_train(self) -> DataFrame:
         """The same rows with a ``fold`` that is drawn from them alone."""
         return folded(self.train_ratings, self._movies, self.settings)
 
+    @cached_property
+    def drawn_for_test(self) -> DataFrame:
+        """The test set together with the drawn rows whose user or movie the train set lacks."""
+        return prepare(self._drawn.where("held_out").drop("held_out"), self._movies)
+
     @cached_property
     def test(self) -> DataFrame:
         """The rows on which models are compared."""
