@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.text import release_year
+from halfstar.operators.frames import union_all
 from halfstar.operators.joins import lookup
 from halfstar.operators.merge import latest
 from halfstar.sources.archives import list_members, member_lines, read_archives
@@ -62,9 +63,11 @@ def rating_line_rejects(
     return write_table(rejects, f"{output_folder(spark, out_dir)}/quarantine/rating_line_rejects")
 
 
+@tidies_up
 def archive_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """List the members of a folder's zip archives with sizes and line counts; flag broken ones."""
-    members = list_members(read_archives(spark, folder))
+    sound, broken = _sound_and_broken(list_members(read_archives(spark, folder)))
+    members = union_all([sound, broken.distinct().withColumn("readable", F.lit(False))])
     return members.select("archive_id", "member_name", "readable", "n_bytes", "n_lines")
 
 
@@ -76,11 +79,7 @@ def ingest_archives(spark: SparkSession, folder: str, out_dir: str | None = None
     Unreadable archives and rejected lines go to quarantine tables.
     """
     lines = member_lines(read_archives(spark, folder), [RATINGS_MEMBER, MOVIES_MEMBER])
-    parsed, found = materialize_with(_parsed(lines), broken=F.count_if(~F.col("readable")))
-    broken = parsed.where("NOT readable").select("archive_id", "archive_name")
-    if found["broken"]:
-        broken = materialize(broken)
-        parsed = lookup(parsed, broken.select("archive_name"), ["archive_name"], "left_anti")
+    parsed, broken = _sound_and_broken(_parsed(lines))
 
     movie_lines = parsed.where("NOT is_rating AND reason IS NULL").withColumns(movie_columns())
     listings = latest(movie_lines, ["movie_id"], ["archive_id", "archive_name", "block", "line"])
@@ -92,6 +91,16 @@ def ingest_archives(spark: SparkSession, folder: str, out_dir: str | None = None
     return write_tables(output_folder(spark, out_dir), tables)["movie_ratings"]
 
 
+def _sound_and_broken(unpacked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows of archives in which no task met damage, and the archive of each damage."""
+    rows, found = materialize_with(unpacked, broken=F.count_if(~F.col("readable")))
+    broken = rows.where("NOT readable").select("archive_id", "archive_name")
+    if found["broken"]:
+        broken = materialize(broken)
+        rows = lookup(rows, broken.select("archive_name"), ["archive_name"], "left_anti")
+    return rows, broken
+
+
 def _parsed(lines: DataFrame) -> DataFrame:
     """Each line with its ``reason``, if it has a fault. A sound rating is typed instead of raw."""
     is_rating = F.substring_index("member_name", "/", -1) == RATINGS_MEMBER

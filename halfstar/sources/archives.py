@@ -1,10 +1,10 @@
 """Zip archives in a folder, unpacked on the executors.
 
-Spark has no zip codec, so the tasks get the archives' paths. A task streams an archive of any size
-through ``zipfile`` and hands the text back in blocks of whole lines; a block with a very long line
-travels as numbered pieces. Joining, splitting and parsing stay in the JVM, after a shuffle that
-spreads the blocks of a large archive over the cluster. The folder must be on a file system that
-PyArrow can open.
+Spark has no zip codec, so the tasks get the archives' paths. The members of a large archive are
+dealt over many tasks. A task streams members of any size through ``zipfile`` and hands the text
+back in blocks of whole lines; a block with a very long line travels as numbered pieces. Joining,
+splitting and parsing stay in the JVM, after a shuffle that spreads the blocks of a large member
+over the cluster. The folder must be on a file system that PyArrow can open.
 """
 
 from __future__ import annotations
@@ -42,6 +42,8 @@ BLOCK_CHARS = 1 << 18
 BATCH_CHARS = 1 << 24
 READ_BYTES = 1 << 20
 ZIP_BYTES_PER_TASK = 1 << 25
+BLOCK_NUMBERS_PER_MEMBER = 1 << 32
+ALL_MEMBERS = slice(None)
 # What zipfile and its decompressors raise for a cut-off, damaged, encrypted or foreign file.
 DAMAGE = (
     zipfile.BadZipFile,
@@ -55,7 +57,7 @@ DAMAGE = (
     ValueError,
 )
 
-Unpacker = Callable[[zipfile.ZipFile], Iterator[dict]]
+Unpacker = Callable[[zipfile.ZipFile, slice], Iterator[dict]]
 
 
 class StorageFailure(Exception):
@@ -63,21 +65,30 @@ class StorageFailure(Exception):
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``*.zip`` file of a folder as ``archive_id, archive_name, uri``.
+    """Every ``*.zip`` file of a folder as ``archive_id, archive_name, uri, first, end``.
 
-    The id is the number that ends the file's name, as in ``volume-0042.zip``, or null.
+    The id is the number that ends the file's name, as in ``volume-0042.zip``, or null. A row stands
+    for the members from ``first`` up to ``end``, where null sets no bound. A large archive has
+    several rows, which different tasks unpack.
     """
     uris, size = files.listing(spark, folder, "*.zip")
-    tasks = size // ZIP_BYTES_PER_TASK
-    if tasks > spark.sparkContext.defaultParallelism:
-        uris = uris.repartition(tasks, "uri")
     name = percent_decoded(F.substring_index("uri", "/", -1))
     number = F.regexp_extract(name, r"((?:^-)?[0-9]+)\.zip$", 1).try_cast("long")
-    return uris.select(number.alias("archive_id"), name.alias("archive_name"), "uri")
+    bounds = [F.lit(None).cast("int").alias(bound) for bound in ("first", "end")]
+    whole = uris.select(number.alias("archive_id"), name.alias("archive_name"), "uri", *bounds)
+    if size <= ZIP_BYTES_PER_TASK:
+        return whole
+    tasks = max(size // ZIP_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    divide = partial(_member_runs, ZIP_BYTES_PER_TASK)
+    runs = _unpack(whole, divide, "uri STRING, first INT, end INT").select(*whole.columns)
+    return runs.repartition(tasks, "uri", "first")
 
 
 def list_members(archives: DataFrame) -> DataFrame:
-    """One row per file in a readable archive, with its size and lines; one per other archive."""
+    """One row per file in an archive, with its size and lines.
+
+    A damaged archive has at least one row with ``readable`` false; its others must be discarded.
+    """
     return _unpack(
         archives, _describe_members, "member_name STRING, n_bytes BIGINT, n_lines BIGINT"
     )
@@ -91,7 +102,7 @@ def member_lines(archives: DataFrame, base_names: Collection[str]) -> DataFrame:
     ``readable`` false, and its lines must be discarded.
     """
     unpacker = partial(_member_pieces, frozenset(base_names))
-    pieces = _unpack(archives, unpacker, "member_name STRING, block INT, piece INT, text STRING")
+    pieces = _unpack(archives, unpacker, "member_name STRING, block BIGINT, piece INT, text STRING")
     # A stated count keeps Spark from merging partitions, which are small but slow to parse.
     dealt = pieces.repartition(shuffle_partitions(archives.sparkSession), "archive_name", "block")
     in_order = F.sort_array(F.collect_list(F.struct("piece", "text")))["text"]
@@ -112,7 +123,8 @@ def _unpack(archives: DataFrame, unpacker: Unpacker, columns: str) -> DataFrame:
         for batch in batches:
             rows, chars = [], 0
             for source in batch.to_pylist():
-                for row in _rows_until_damage(source.pop("uri"), unpacker):
+                members = slice(source["first"], source["end"])
+                for row in _rows_until_damage(source["uri"], members, unpacker):
                     rows.append({**source, "readable": True, **row})
                     chars += len(row.get("text", ""))
                     if chars >= BATCH_CHARS:
@@ -120,16 +132,17 @@ def _unpack(archives: DataFrame, unpacker: Unpacker, columns: str) -> DataFrame:
                         rows, chars = [], 0
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return archives.select("archive_id", "archive_name", "uri").mapInArrow(unpack_partition, schema)
+    return archives.mapInArrow(unpack_partition, schema)
 
 
-def _rows_until_damage(uri: str, unpacker: Unpacker) -> Iterator[dict]:
+def _rows_until_damage(uri: str, members: slice, unpacker: Unpacker) -> Iterator[dict]:
     # PyArrow knows S3 by another scheme than Hadoop does, and takes only ASCII in a URI.
     ascii_uri = quote(re.sub("^s3[an]:", "s3:", uri), safe=string.punctuation)
     file_system, path = FileSystem.from_uri(ascii_uri)
     with file_system.open_input_file(path) as file:
         try:
-            yield from unpacker(zipfile.ZipFile(io.BufferedReader(_StoredFile(file), READ_BYTES)))
+            archive = zipfile.ZipFile(io.BufferedReader(_StoredFile(file), READ_BYTES))
+            yield from unpacker(archive, members)
         except DAMAGE:
             yield {"readable": False}
 
@@ -176,16 +189,29 @@ def _count_lines(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> int:
     return ends + (last != "\n")
 
 
-def _describe_members(archive: zipfile.ZipFile) -> Iterator[dict]:
-    counted = [(member, _count_lines(archive, member)) for member in archive.infolist()]
-    for member, lines in counted:
+def _member_runs(run_bytes: int, archive: zipfile.ZipFile, members: slice) -> Iterator[dict]:
+    """Cut members into runs that each end on reaching ``run_bytes``, from the directory alone."""
+    first, size = members.start or 0, 0
+    for number, member in enumerate(archive.infolist()[members], first):
+        if size >= run_bytes:
+            yield {"first": first, "end": number}
+            first, size = number, 0
+        size += member.compress_size
+    yield {"first": first, "end": members.stop}
+
+
+def _describe_members(archive: zipfile.ZipFile, members: slice) -> Iterator[dict]:
+    for member in archive.infolist()[members]:
+        lines = _count_lines(archive, member)
         if not member.filename.endswith("/"):
             yield {"member_name": member.filename, "n_bytes": member.file_size, "n_lines": lines}
 
 
-def _member_pieces(base_names: frozenset[str], archive: zipfile.ZipFile) -> Iterator[dict]:
-    numbers = itertools.count()
-    for member in archive.infolist():
+def _member_pieces(
+    base_names: frozenset[str], archive: zipfile.ZipFile, members: slice = ALL_MEMBERS
+) -> Iterator[dict]:
+    numbers = itertools.count((members.start or 0) * BLOCK_NUMBERS_PER_MEMBER)
+    for member in archive.infolist()[members]:
         if posixpath.basename(member.filename) not in base_names:
             # Reading a member to its end verifies its checksum.
             _count_lines(archive, member)

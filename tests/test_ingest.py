@@ -111,6 +111,32 @@ def test_ratings_get_the_last_listing_and_broken_archives_give_nothing(spark, vo
     ]
 
 
+def test_a_large_archive_is_shared_among_tasks_and_loads_the_same(spark, tmp_path, monkeypatch):
+    members = {}
+    for part in range(12):
+        members[f"{part}/ratings.dat"] = f"{part}::1::4::{part}\n" * 100
+        members[f"{part}/movies.dat"] = f"1::Listing {part} (1999)::Drama"
+    sound = zipped(members, zipfile.ZIP_STORED)
+    # Made-up damage: two members that go to different tasks no longer match their checksums.
+    damaged = sound.replace(b"3::1::4::3", b"3::1::5::3").replace(b"9::1::4::9", b"9::1::5::9")
+    for number, content in enumerate([sound, damaged, b"no archive", zipped({})], 1):
+        (tmp_path / f"{number}.zip").write_bytes(content)
+    folder, out_dir = str(tmp_path), f"{tmp_path}-out"
+    undivided = rows_of(ingest.archive_manifest(spark, folder))
+
+    monkeypatch.setattr(archives, "ZIP_BYTES_PER_TASK", 2000)
+    runs = archives.read_archives(spark, folder).selectExpr("*", "spark_partition_id() AS task")
+    assert len({run.task for run in runs.collect() if run.archive_id == 1}) > 1
+    manifest = ingest.archive_manifest(spark, folder)
+    assert rows_of(manifest) == undivided
+    verdicts = [(1, True)] * len(members) + [(2, False), (3, False)]
+    assert rows_of(manifest, "archive_id", "readable") == verdicts
+    expected = [(part, 1, 4.0, part, "Listing 11 (1999)", "Drama") for part in range(12)]
+    assert sorted(rows_of(ingest.ingest_archives(spark, folder, out_dir))) == sorted(expected * 100)
+    broken = read_table(spark, f"{out_dir}/quarantine/archives")
+    assert rows_of(broken, "archive_id") == [(2,), (3,)]
+
+
 def test_no_damage_to_any_byte_stops_the_job(spark, tmp_path):
     methods = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2)
     sound = [zipped({"ratings.dat": "1::1::4::10\n" * 20}, method) for method in methods]
