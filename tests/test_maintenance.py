@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.models.effects import load_model
 from halfstar.operators.frames import small_table
-from halfstar.operators.timeline import with_past_totals
+from halfstar.operators.timeline import _with_period, with_past_totals
 from halfstar.plans import duplicates, releases
 from halfstar.storage.tables import complete_versions, read_table
 from tests import brute_force, inputs
@@ -106,6 +106,17 @@ def test_a_hot_key_and_a_hot_instant_are_spread_over_the_tasks(spark):
     assert largest_partition(found.where(F.col("sum_key") >= 0)) < 15_000
 
 
+def test_the_plan_of_a_period_filter_does_not_grow_with_the_partitions(spark):
+    def lookups(partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        periods = _with_period(session.range(1000), "id")
+        assert periods.select("_period").distinct().count() == 8 * partitions - 1
+        return plan_of(periods.where("_period > 3")).count("id#")
+
+    assert lookups(2) == lookups(16) == lookups(50)
+
+
 def test_duplicate_movies_are_merged_and_no_rating_is_lost(spark, tmp_path):
     titles = [" CAFÉ  Noir (1999) ", "café noir (1999)", "Café Noir (1999)", "Cafe Noir (1999)"]
     titles += ["Café Noir", "Café Noir", None, None, "X (2000)\n", "X (2000)\n"]
