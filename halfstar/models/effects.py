@@ -115,13 +115,12 @@ def load_model(spark: SparkSession, path: str) -> EffectModel:
     header = stored.first()
 
     def effect_table(factor: Factor) -> DataFrame:
-        folder = f"{version}/factor={factor.name}"
-        table = (
-            spark.read.schema(stored.schema).parquet(folder)
-            if header.n_ratings
-            else stored.limit(0)
-        )
-        return table.select(factor.column, "n_ratings", "effect")
+        own = stored.select(factor.column, "n_ratings", "effect")
+        if not header.n_ratings:
+            return own.limit(0)
+        # The other columns are null and take no room. Read and then dropped, they would make Spark
+        # take the table for a fraction of its size, and broadcast one that is far too large.
+        return spark.read.schema(own.schema).parquet(f"{version}/factor={factor.name}")
 
     lambdas = {Factor(*fields): lam for *fields, lam in header.factors}
     effects = {factor: effect_table(factor) for factor in lambdas}

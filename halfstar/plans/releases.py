@@ -12,7 +12,6 @@ from halfstar.functions.dates import utc_date
 from halfstar.functions.metrics import rmse
 from halfstar.models.effects import DEFAULT_LAMBDA, fit_model, load_model
 from halfstar.operators.frames import small_table
-from halfstar.session import map_concurrently
 from halfstar.sources.datasets import read_dataset
 from halfstar.sources.ratings import prepared_history, valid, with_features
 from halfstar.storage.scratch import materialize_with, output_folder, tidies_up
@@ -51,10 +50,10 @@ def retrain_and_promote(
     versions = dict(enumerate(sorted(months), 1))
     cycle = _Cycle(output_folder(spark, out_dir), past, feed, versions, lam, min_gain)
 
-    # A candidate doesn't depend on any decision, so the missing ones are fitted side by side.
-    map_concurrently(spark, cycle.save_candidate, versions)
     decisions, serving = [], 1
+    # One model is fitted or tried at a time, so broadcasts don't pile up with the months.
     for version in versions:
+        cycle.save_candidate(version)
         decisions.append(cycle.decision(version, serving))
         serving = version if decisions[-1].promoted else serving
     return small_table(spark, decisions, DECISION)
@@ -93,7 +92,7 @@ class _Cycle:
         def trial(number: int) -> Row:
             return models[number].score(unseen).agg(F.count("*"), rmse(F.col("error"))).first()
 
-        trials = map_concurrently(spark, trial, models)
+        trials = {number: trial(number) for number in models}
         (n_scored, serving_rmse), (_, candidate_rmse) = trials[serving], trials[version]
         promoted = candidate_rmse < (1 - self.min_gain) * serving_rmse
         if promoted or version == serving:

@@ -10,7 +10,7 @@ from halfstar.models.effects import fit_model, load_model
 from halfstar.models.factors import STANDARD_FACTORS, Factor
 from halfstar.models.joint import fit_jointly
 from halfstar.models.tuning import tuning_curve
-from halfstar.operators.frames import small_table
+from halfstar.operators.frames import estimated_bytes, small_table
 from halfstar.plans import experiments, modelling, selection
 from halfstar.sources.datasets import SCHEMAS
 from halfstar.sources.ratings import history, with_features
@@ -96,6 +96,12 @@ def test_a_saved_model_comes_back_whole(spark, models, tmp_path):
     assert rows_of(loaded.as_table()) == rows_of(models[2].as_table())
 
 
+def test_a_loaded_effect_table_is_not_taken_for_smaller_than_its_files(models, tmp_path):
+    for factor, table in models[2].save(str(tmp_path)).effects.items():
+        files = tmp_path.glob(f"*/factor={factor.name}/*.parquet")
+        assert estimated_bytes(table) >= sum(file.stat().st_size for file in files) > 0
+
+
 def test_any_categorical_column_can_be_a_factor(spark):
     rows = small_table(
         spark, [("tv", 4.0), ("tv", 5.0), (None, 1.5)], "device STRING, rating DOUBLE"
