@@ -1,9 +1,9 @@
 """Exact Pearson correlations between movies over the users who rated both.
 
 The sums behind all correlations form a sparse matrix product, which is computed in tiles. Movies
-are hashed into at most ``MAX_BLOCKS`` blocks, and a tile is a pair of blocks. A user's ratings
-travel only to the tiles in whose two blocks that user rated something, so a rating is copied at
-most once per block however large the data is.
+are hashed into at most ``MAX_BLOCKS`` blocks, and a tile is a pair of blocks. Users are hashed into
+groups. A group's ratings of one block are packed once, in a few bytes each, and travel as a single
+row to the block's tiles. So a rating is copied at most once per block however large the data is.
 
 A whole tile sees all users of its pairs and sends on only those with enough of them, so there are
 as many blocks as it takes for a tile to fit a task. A tile that is still too large is divided by
@@ -29,9 +29,13 @@ from halfstar.operators.tile_product import MOMENTS
 from halfstar.storage.scratch import materialize, materialize_with
 
 MAX_BLOCKS = 32
-RATINGS_PER_TASK = 6_000_000
-# A tile holds the ratings of two blocks, which may be larger than the average.
-BLOCKS_PER_TASK = 3
+RATINGS_PER_TASK = 24_000_000
+# A tile holds the ratings of two blocks, which may be several times the average.
+BLOCKS_PER_TASK = 6
+# Groups are much smaller than a task, so that tiles can be divided evenly by group.
+GROUPS_PER_TASK, RATINGS_PER_GROUP = 3, 2_000_000
+# Counting a vote takes this many times the memory that holding a rating does.
+VOTE_WEIGHT = 4
 # Each user who is set aside takes one bit of a movie's ``busy_bits``.
 MAX_BUSY_USERS = 31
 # A variance below this share of the mean square is rounding noise: the ratings are constant.
@@ -55,10 +59,12 @@ def movie_correlations(
     )
     cores, total = ratings.sparkSession.sparkContext.defaultParallelism, totals["ratings"] or 0
     blocks = _block_count(totals["movies"], total, ratings_per_task, cores)
+    group_size = min(ratings_per_task / GROUPS_PER_TASK, RATINGS_PER_GROUP)
+    groups = max(math.ceil(total / group_size), cores)
 
     others = ratings.where(~F.col("user_id").isin(busiest))
     others = lookup(others, movies.select("movie_id", "busy_bits"), ["movie_id"], "inner")
-    routed = _route(materialize(_segments(others, blocks)), blocks)
+    routed = _route(materialize(_segments(others, blocks, groups)), blocks)
     shards, ballots = [1] * blocks**2, [0] * blocks**2
     for tile, *counts in _crowded(routed, ratings_per_task) if total > ratings_per_task else ():
         shards[tile], ballots[tile] = counts
@@ -88,42 +94,36 @@ def _with_busy_ratings(ratings: DataFrame, busiest: list[int]) -> DataFrame:
     ).withColumn("busy", F.col("busy").cast("array<double>"))
 
 
-def _segments(ratings: DataFrame, blocks: int) -> DataFrame:
-    """Each user's ratings of one block as arrays, with all that user's blocks as ``partners``."""
-    block = F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).cast("int").alias("block")
-    rated = F.collect_list(F.struct("movie_id", "rating", "busy_bits")).alias("rated")
-    segments = ratings.groupBy("user_id", block).agg(rated)
-    return segments.select(
-        "user_id",
-        "block",
-        F.size("rated").cast("long").alias("length"),
-        F.col("rated.movie_id").alias("movies"),
-        F.col("rated.rating").alias("ratings"),
-        F.col("rated.busy_bits").alias("busy_bits"),
-        F.collect_list("block").over(Window.partitionBy("user_id")).alias("partners"),
-    )
+def _segments(ratings: DataFrame, blocks: int, groups: int) -> DataFrame:
+    """Each ``group``'s packed ratings of one ``block``, with all its blocks as ``partners``."""
+
+    def hashed(column: str, count: int) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(count)).cast("int")
+
+    dealt = ratings.withColumn("group", hashed("user_id", groups)).repartitionById(groups, "group")
+    by_group = dealt.withColumn("block", hashed("movie_id", blocks)).groupBy("group")
+    return by_group.applyInArrow(tile_product.packed_segments, tile_product.SEGMENTS)
 
 
 def _route(segments: DataFrame, blocks: int) -> DataFrame:
     """Each segment once for every ``tile`` in which it has something to be multiplied with."""
     block, partner = F.col("block"), F.col("partner")
     paired = segments.withColumn("partner", F.explode("partners"))
-    return paired.where((block != partner) | (F.col("length") > 1)).select(
+    return paired.where((block != partner) | (F.col("squares") > F.col("length"))).select(
         (F.least(block, partner) * blocks + F.greatest(block, partner)).alias("tile"),
         (block <= partner).alias("is_left"),
-        "user_id",
+        "group",
         "length",
-        "movies",
-        "ratings",
-        "busy_bits",
+        "squares",
+        "packed",
     )
 
 
 def _crowded(routed: DataFrame, limit: int) -> list[tuple[int, int, int]]:
     """Each tile with over ``limit`` ratings, its shards, and the ballots that count its pairs."""
     shards = F.ceil(F.sum("length") / limit).alias("shards")
-    most_pairs = F.sum(F.pow("length", 2)) / 2
-    loads = routed.groupBy("tile").agg(shards, F.ceil(most_pairs / limit))
+    most_pairs = F.sum("squares") / 2
+    loads = routed.groupBy("tile").agg(shards, F.ceil(VOTE_WEIGHT * most_pairs / limit))
     return loads.where("shards > 1").collect()
 
 
@@ -135,7 +135,7 @@ def _multiply(routed: DataFrame, shards_by_tile: list[int], min_common: int) ->
     def by_shard(rows: DataFrame, tasks: int) -> GroupedData:
         return rows.repartition(tasks, "tile", "shard").groupBy("tile", "shard")
 
-    shard = F.pmod(F.xxhash64("user_id"), _of_tile(shards_by_tile))
+    shard = F.pmod("group", _of_tile(shards_by_tile)).cast("long")
     dealt = routed.withColumns({"shard": shard, "min_common": F.lit(min_common)})
     if voters := sum(count for count in shards_by_tile if count > 1):
         votes = by_shard(dealt.where("ballots > 0"), voters).applyInArrow(

@@ -9,7 +9,7 @@ pool their votes, so a needless candidate is possible, but never a lost one.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+from halfstar.operators.packed import Arrays, from_steps, pack, to_steps, unpack
+
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -25,6 +27,7 @@ SCHEMA = (
     "movie_a BIGINT, movie_b BIGINT, n_busy BIGINT, "
     "n BIGINT, x DOUBLE, y DOUBLE, xx DOUBLE, yy DOUBLE, xy DOUBLE"
 )
+SEGMENTS = "group INT, block INT, length BIGINT, squares BIGINT, partners ARRAY<INT>, packed BINARY"
 VOTES = "tile INT, shard BIGINT, ballot BIGINT, codes BINARY, votes BINARY"
 CANDIDATES = "tile INT, shard BIGINT, candidates ARRAY<BIGINT>"
 PRODUCTS_PER_STEP, PRODUCTS_PER_VOTE = 200_000, 2_000_000
@@ -39,20 +42,23 @@ class _Block(NamedTuple):
     movie_ids: np.ndarray
     busy_bits: np.ndarray
     lengths: np.ndarray
-    user: np.ndarray
     movie: np.ndarray
     rating: np.ndarray
 
     @classmethod
-    def of(cls, segments: pa.Table) -> _Block:
-        segments = segments.sort_by("user_id")
-        lengths = segments["length"].to_numpy()
-        lists = segments.select(["movies", "ratings", "busy_bits"]).columns
-        ids, rating, busy_bits = (pc.list_flatten(column).to_numpy() for column in lists)
-        movie_ids, first, movie = np.unique(ids, return_index=True, return_inverse=True)
-        user = np.repeat(np.arange(len(lengths)), lengths)
-        order = np.argsort(user * len(movie_ids) + movie)
-        return cls(movie_ids, busy_bits[first], lengths, user, movie[order], rating[order])
+    def of(cls, segments: Sequence[Arrays], wanted: Sequence[np.ndarray]) -> _Block:
+        """The ratings of those users of each segment who are marked in ``wanted``."""
+        ids = [from_steps(segment["movie_steps"]) for segment in segments]
+        movie_ids = np.sort(pa.chunked_array(ids).unique().to_numpy())
+        busy_bits, pieces = np.zeros(len(movie_ids), np.int32), []
+        for segment, own_ids, users in zip(segments, ids, wanted):
+            place = movie_ids.searchsorted(own_ids).astype(np.int32)
+            busy_bits[place] = segment["busy_bits"]
+            lengths = segment["lengths"].astype(np.int32)
+            kept = np.flatnonzero(np.repeat(users, lengths))
+            movie, rating = segment["movie"][kept], segment["rating"][kept]
+            pieces.append((lengths[users], place[movie], segment["stars"][rating]))
+        return cls(movie_ids, busy_bits, *map(np.concatenate, zip(*pieces)))
 
 
 class _Pairs(NamedTuple):
@@ -79,14 +85,21 @@ class _Tile:
 
     def __init__(self, segments: pa.Table):
         self.min_common, self.ballots = (segments[n][0].as_py() for n in ("min_common", "ballots"))
-        is_left = segments["is_left"]
-        self.left = self.right = left = _Block.of(segments.filter(is_left))
-        if not pc.all(is_left).as_py():
-            self.right = _Block.of(segments.filter(pc.invert(is_left)))
+        lefts, rights = [], []
+        for row in np.argsort(segments["group"].to_numpy()).tolist():
+            side = lefts if segments["is_left"][row].as_py() else rights
+            side.append(unpack(segments["packed"][row]))
+        if rights:
+            wanted = [(a["lengths"] > 0) & (b["lengths"] > 0) for a, b in zip(lefts, rights)]
+            self.left, self.right = _Block.of(lefts, wanted), _Block.of(rights, wanted)
+        else:
+            self.left = self.right = _Block.of(lefts, [a["lengths"] > 1 for a in lefts])
         # Each left entry meets a run of its user's right entries: on the diagonal, the later ones.
-        self.run_end = np.cumsum(self.right.lengths)[left.user]
-        later = self.run_end - np.arange(1, len(left.user) + 1)
-        self.run_length = later if left is self.right else self.right.lengths[left.user]
+        self.run_end = np.repeat(np.cumsum(self.right.lengths, dtype=np.int32), self.left.lengths)
+        if rights:
+            self.run_length = np.repeat(self.right.lengths, self.left.lengths)
+        else:
+            self.run_length = self.run_end - np.arange(1, len(self.run_end) + 1, dtype=np.int32)
 
     def steps(self, products: int) -> Iterator[_Pairs]:
         """All pairs, in portions of about this many products that never divide a left movie."""
@@ -108,13 +121,46 @@ class _Tile:
         left, right, lengths = self.left, self.right, self.run_length[entries]
         i = np.repeat(entries, lengths)
         j = np.repeat(self.run_end[entries] - np.cumsum(lengths), lengths) + np.arange(len(i))
-        codes = left.movie[i] * len(right.movie_ids) + right.movie[j]
+        codes = left.movie[i].astype(np.int64) * len(right.movie_ids) + right.movie[j]
         codes, pair, n = np.unique(codes, return_inverse=True, return_counts=True)
         a, b = np.divmod(codes, len(right.movie_ids))
         n_busy = np.bitwise_count(left.busy_bits[a] & right.busy_bits[b]).astype(np.int64)
         return _Pairs(left.movie_ids[a], right.movie_ids[b], n_busy, n, pair, i, j)
 
 
+def packed_segments(group: pa.Table) -> pa.Table:
+    """A group of users as a row per block, without those who rated too little to form a pair.
+
+    All rows pack ``lengths`` for the same users; ``length`` sums them, ``squares`` their squares.
+    """
+    group = group.sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
+    columns = ("user_id", "block", "movie_id", "rating", "busy_bits")
+    user_id, block, movie_id, rating, busy_bits = (group[name].to_numpy() for name in columns)
+    _, counts = np.unique(user_id, return_counts=True)
+    useful, counts = np.flatnonzero(np.repeat(counts > 1, counts)), counts[counts > 1]
+    user, block = np.repeat(np.arange(len(counts)), counts), block[useful]
+    partners, sizes, squares, packed = np.flatnonzero(np.bincount(block)).tolist(), [], [], []
+    for number in partners:
+        own = np.flatnonzero(block == number)
+        rows, lengths = useful[own], np.bincount(user[own], minlength=len(counts))
+        ids, first, movie = np.unique(movie_id[rows], return_index=True, return_inverse=True)
+        stars, code = np.unique(rating[rows], return_inverse=True)
+        movies = {"movie_steps": to_steps(ids), "busy_bits": busy_bits[rows[first]]}
+        packed.append(pack(**movies, stars=stars, lengths=lengths, movie=movie, rating=code))
+        sizes.append(len(rows))
+        squares.append(lengths @ lengths)
+    return pa.table(
+        {
+            "group": pa.repeat(group["group"][0], len(partners)),
+            "block": pa.array(partners, pa.int32()),
+            "length": pa.array(sizes, pa.int64()),
+            "squares": pa.array(squares, pa.int64()),
+            "partners": pa.array([partners] * len(partners), pa.list_(pa.int32())),
+            "packed": pa.array(packed, pa.binary()),
+        }
+    )
+
+
 def tile_votes(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A shard's ``votes`` for its pairs and their ``codes``, packed by ``ballot``."""
     tile = _Tile(pa.Table.from_batches(batches))

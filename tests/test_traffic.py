@@ -8,7 +8,9 @@ import uuid
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from halfstar.operators import correlation
 from halfstar.operators.frames import small_table
 from halfstar.operators.taste_search import best_in_reach
 from tests.comparison import rows_of
@@ -83,3 +85,22 @@ def test_a_taste_search_is_exact_and_shuffles_no_row_per_user_and_movie(session,
     found, tasks = metered(lambda: rows_of(best_in_reach(searches, rankings, 80, 200)))
     assert found == sorted(expected)
     assert tasks.shuffled.sum() < sum(depths) / 20
+
+
+def test_a_rating_travels_to_a_tile_in_a_few_bytes(session, metered, monkeypatch):
+    monkeypatch.setattr(correlation, "_block_count", lambda *sizes: 4)
+    routes, multiply = [], correlation._multiply
+
+    def noted(routed, *others):
+        routes.append(routed)
+        return multiply(routed, *others)
+
+    monkeypatch.setattr(correlation, "_multiply", noted)
+    # The ids span the whole range of 64 bits.
+    movie = "xxhash64(pmod(hash(id), 200)) AS movie_id"
+    pairs = session.range(120_000).selectExpr("id div 8 AS user_id", movie).distinct()
+    ratings = pairs.withColumn("rating", F.expr("pmod(hash(user_id, movie_id), 5) + 1D"))
+    found = correlation.movie_correlations(ratings, 2).toPandas()
+    assert {*found.movie_a, *found.movie_b} == set(ratings.toPandas().movie_id)
+    _, tasks = metered(lambda: routes[0].repartition(2, "tile").toArrow())
+    assert tasks.shuffled_bytes.sum() / 120_000 / 4 < 3
