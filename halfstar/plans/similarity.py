@@ -59,11 +59,14 @@ def neighbor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     means = per_movie.selectExpr("movie_id", "stars / n AS movie_mean")
 
     # Going from a message to its movie's few partners bounds the work, whatever its user rated.
-    partners = lookup(partners, means.toDF("similar_id", "similar_mean"), ["similar_id"])
-    asked = lookup(feed.select(*PAIR).distinct(), materialize(partners), ["movie_id"], "inner")
-    rated = asked.join(
+    # Few partners turn out to be rated, so only their ids are sent to find out.
+    links = partners.select("movie_id", "similar_id")
+    asked = lookup(feed.select(*PAIR).distinct(), links, ["movie_id"], "inner")
+    found = asked.join(
         current.withColumnRenamed("movie_id", "similar_id"), ["user_id", "similar_id"]
     )
+    partners = lookup(partners, means.toDF("similar_id", "similar_mean"), ["similar_id"])
+    rated = lookup(materialize(found), materialize(partners), links.columns, "inner")
     evidence = rated.groupBy(*PAIR).agg(
         F.count("*").cast("int").alias("n_neighbors"),
         F.expr("sum(similarity * (rating - similar_mean)) / sum(similarity) AS shift"),

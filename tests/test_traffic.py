@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from halfstar.operators import correlation
 from halfstar.operators.frames import small_table
 from halfstar.operators.taste_search import best_in_reach
+from halfstar.plans import similarity
+from tests import inputs
 from tests.comparison import rows_of
 
 METRICS = {
@@ -104,3 +106,24 @@ def test_a_rating_travels_to_a_tile_in_a_few_bytes(session, metered, monkeypatch
     assert {*found.movie_a, *found.movie_b} == set(ratings.toPandas().movie_id)
     _, tasks = metered(lambda: routes[0].repartition(2, "tile").toArrow())
     assert tasks.shuffled_bytes.sum() / 120_000 / 4 < 3
+
+
+def test_partners_that_a_user_has_not_rated_travel_as_ids(session, monkeypatch, tmp_path):
+    partners = session.range(100).selectExpr(
+        "id div 20 AS movie_id", "id * 7 AS similar_id", "abs(sin(id + 1)) AS similarity"
+    )
+    monkeypatch.setattr(similarity, "movie_partners", lambda current: partners)
+    sent, lookup = [], similarity.lookup
+
+    def noted(rows, table, keys, *others):
+        if keys == ["movie_id"]:
+            sent.append(table.columns)
+        return lookup(rows, table, keys, *others)
+
+    monkeypatch.setattr(similarity, "lookup", noted)
+    ratings = [(1, 7, 4.0, 0), (2, 7, 2.0, 0), (2, 0, 2.5, 0)]
+    feed = [(user, inputs.instant(0), user, 0, 3.0, 0) for user in (1, 3)]
+    folder = inputs.write_tables(tmp_path, ratings=ratings, rating_feed=feed)
+    found = rows_of(similarity.neighbor_predictions(session, folder))
+    assert found == [(1, 3.0, 1, 3.5), (3, 3.0, 0, 2.5)]
+    assert sent == [["movie_id", "similar_id"]]
