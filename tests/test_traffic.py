@@ -10,13 +10,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.models.effects import fit_model
+from halfstar.models.factors import MOVIE
 from halfstar.operators import correlation
 from halfstar.operators.frames import small_table
 from halfstar.operators.taste_search import best_in_reach
-from halfstar.plans import similarity
+from halfstar.plans import experiments, experiments_sql, similarity
 from tests import inputs
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
 
+RATINGS = 20_000
 METRICS = {
     "Shuffle Write Metrics.Shuffle Records Written": "shuffled",
     "Shuffle Write Metrics.Shuffle Bytes Written": "shuffled_bytes",
@@ -127,3 +130,39 @@ def test_partners_that_a_user_has_not_rated_travel_as_ids(session, monkeypatch,
     found = rows_of(similarity.neighbor_predictions(session, folder))
     assert found == [(1, 3.0, 1, 3.5), (3, 3.0, 0, 2.5)]
     assert sent == [["movie_id", "similar_id"]]
+
+
+@pytest.fixture(scope="module")
+def dense_dir(tmp_path_factory):
+    """Many ratings of few users and movies. One user and one movie each have a third of them."""
+    rng = np.random.default_rng(4)
+    users, movies = rng.integers(60, size=(2, RATINGS)) * (rng.random((2, RATINGS)) > 1 / 3)
+    stars = (1 + users % 3 + movies % 4 + rng.integers(5, size=RATINGS)) / 2
+    times = rng.choice([inputs.YEAR_2000, inputs.YEAR_2001], RATINGS)
+    ratings = list(zip(users.tolist(), movies.tolist(), stars.tolist(), times.tolist()))
+    return inputs.write_tables(
+        tmp_path_factory.mktemp("dense"),
+        ratings=ratings,
+        movies=[(n, f"Movie ({1990 + n % 3})", f"genre {n % 2}") for n in range(55)],
+        rating_feed=[(n, inputs.instant(0), *ratings[n]) for n in range(50)],
+    )
+
+
+@pytest.fixture
+def tasks_of(session, metered, dense_dir):
+    """Checks a job on the dense ratings against its statement, and gives its tasks' metrics."""
+
+    def run(job, sql):
+        return metered(lambda: assert_matches_sql(job(session, dense_dir), dense_dir, sql))[1]
+
+    return run
+
+
+def test_training_errors_take_no_shuffle_beyond_those_of_the_fits(tasks_of):
+    tasks = tasks_of(experiments.effect_order_comparison, experiments_sql.EFFECT_ORDER_COMPARISON)
+    assert tasks.shuffled.sum() < 8.5 * RATINGS
+
+
+def test_a_perfect_fit_leaves_no_rounding_noise_in_its_squares(spark):
+    rows = spark.range(RATINGS).selectExpr("id AS movie_id", "3 + sin(id) AS rating")
+    assert 0 <= fit_model(rows, 0, [MOVIE]).fitted_squares(rows)[-1] < 1e-20
