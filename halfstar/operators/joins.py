@@ -125,6 +125,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return small_table(rows.sparkSession, hot, schema) if hot else None
 
 
+def with_share(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a ``_share`` that divides the rows of each frequent key, and is null for other keys."""
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return rows.withColumn("_share", F.lit(None).cast("int"))
+    share = F.when(F.col("_salts") > 1, F.pmod(_row_hash(rows), "_salts"))
+    return _with_salt_count(rows, hot, keys).withColumn("_share", share).drop("_salts")
+
+
 def _with_salt_count(frame: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _equi_join(frame, F.broadcast(hot), keys, keys, "left").fillna({"_salts": 1})
 

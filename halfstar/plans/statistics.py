@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import utc_year
 from halfstar.functions.integers import ceil_div, floor_div
 from halfstar.functions.text import genre_names
+from halfstar.operators.audiences import audience_totals
 from halfstar.operators.frames import union_all
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import running_total
@@ -20,6 +21,9 @@ from halfstar.sources.datasets import read_dataset
 from halfstar.sources.ratings import history, with_features
 from halfstar.storage.scratch import materialize, materialize_with
 
+YEARS = ("release_year", "rating_year")
+GRAINS = {"both": YEARS, "release_year": YEARS[:1], "rating_year": YEARS[1:], "total": ()}
+
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each rated movie its ratings, audience, mean, spread and place by popularity."""
@@ -85,16 +89,22 @@ def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross release year with rating year; ``grain`` tells a margin from a missing year."""
-    rows = with_features(history(spark, data_dir), read_dataset(spark, data_dir, "movies"))
-    grains = F.lit(["both", "release_year", "rating_year", "total"])
-    cells = rows.cube("release_year", "rating_year").agg(
-        F.get(grains, F.grouping_id().cast("int")).alias("grain"),
-        F.count("*").alias("n_ratings"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.avg("rating").alias("mean_rating"),
+
+    def cell(number: int, used: tuple[str, ...]) -> Column:
+        years = [F.when(F.lit(year in used), F.col(year)).alias(year) for year in YEARS]
+        return F.struct(F.lit(number).alias("grain"), *years)
+
+    cells = audience_totals(
+        history(spark, data_dir),
+        partial(with_features, movies=read_dataset(spark, data_dir, "movies")),
+        *[cell(*grain) for grain in enumerate(GRAINS.values())],
     )
     return cells.select(
-        "grain", "release_year", "rating_year", "n_ratings", "n_users", "mean_rating"
+        F.get(F.lit(list(GRAINS)), "grain").alias("grain"),
+        *YEARS,
+        F.col("n").alias("n_ratings"),
+        "n_users",
+        (F.col("stars") / F.col("n")).alias("mean_rating"),
     )
 
 

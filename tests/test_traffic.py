@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from halfstar.models.effects import fit_model
 from halfstar.models.factors import MOVIE
-from halfstar.operators import correlation
+from halfstar.operators import audiences, correlation
 from halfstar.operators.frames import small_table
 from halfstar.operators.taste_search import best_in_reach
-from halfstar.plans import experiments, experiments_sql, similarity
+from halfstar.plans import experiments, experiments_sql, similarity, statistics, statistics_sql
 from tests import inputs
 from tests.comparison import assert_matches_sql, rows_of
 
@@ -166,3 +166,18 @@ def test_training_errors_take_no_shuffle_beyond_those_of_the_fits(tasks_of):
 def test_a_perfect_fit_leaves_no_rounding_noise_in_its_squares(spark):
     rows = spark.range(RATINGS).selectExpr("id AS movie_id", "3 + sin(id) AS rating")
     assert 0 <= fit_model(rows, 0, [MOVIE]).fitted_squares(rows)[-1] < 1e-20
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        pytest.param(statistics.year_cube, statistics_sql.YEAR_CUBE, id="years"),
+    ],
+)
+def test_users_are_counted_in_bounded_tasks(spark, metered, monkeypatch, tmp_path, job, sql):
+    monkeypatch.setattr(audiences, "MIN_PIECE_ROWS", 100)
+    monkeypatch.setattr(audiences, "MAX_PIECE_ROWS", 1000)
+    ratings = [(n // 2 if n % 3 else 0, n % 14, 1.0 + n % 5, n * 5000) for n in range(RATINGS)]
+    folder = inputs.write_tables(tmp_path, ratings=ratings, movies=inputs.ODD_MOVIES)
+    _, tasks = metered(lambda: assert_matches_sql(job(spark, folder), folder, sql))
+    assert tasks.received.max() < 3000 and tasks.shuffled.sum() < 1.3 * RATINGS
