@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Mapping, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,29 +51,42 @@ class EffectModel:
         """Lookups that add ``<factor>_effect`` and ``<factor>_support``, null if unknown."""
         return _sides(self.effects, prefix)
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the columns of :meth:`sides`."""
-        return Facts(rows).join(*self.sides())
+    def attach(self, rows: DataFrame, attributes: DataFrame | None = None) -> DataFrame:
+        """``rows`` with the columns of :meth:`sides`.
+
+        The effects of ``attributes``, as in :func:`fit_model`, arrive in the same join as the first
+        effect, and are unknown where that is.
+        """
+        if attributes is None:
+            return Facts(rows).join(*self.sides())
+        first, *others = self.sides()
+        supplied = [side for side in others if side.keys[0] in attributes.columns]
+        described = Facts(first.table.join(attributes, list(first.keys), "left")).join(*supplied)
+        sides = [side for side in others if side.keys[0] not in attributes.columns]
+        sides.append(replace(first, table=materialize(described)))
+        # The widest table of ids is the last of them, so that no shuffle carries its columns.
+        return Facts(rows).join(*sorted(sides, key=lambda side: side.few_keys))
 
     def stages(self, prefix: str = "") -> list[Column]:
         """Over attached rows: ``mu``, then one more effect each, null from the first unknown on."""
         effects = [F.col(f"{prefix}{factor.name}_effect") for factor in self.effects]
         return list(accumulate(effects, operator.add, initial=self.mean))
 
-    def predict(self, rows: DataFrame) -> DataFrame:
+    def predict(self, rows: DataFrame, attributes: DataFrame | None = None) -> DataFrame:
         """Attach effects and add an unclipped ``prediction``.
 
         If any one value is unknown, the known effects are not used either: the prediction is
         ``mu`` and ``fell_back`` is true.
         """
         total = self.stages()[-1]
-        return self.attach(rows).withColumns(
+        return self.attach(rows, attributes).withColumns(
             {"prediction": F.coalesce(total, self.mean), "fell_back": total.isNull()}
         )
 
-    def score(self, rows: DataFrame) -> DataFrame:
+    def score(self, rows: DataFrame, attributes: DataFrame | None = None) -> DataFrame:
         """Predict rated rows and add ``error``, the rating minus the prediction."""
-        return self.predict(rows).withColumn("error", F.col("rating") - F.col("prediction"))
+        error = F.col("rating") - F.col("prediction")
+        return self.predict(rows, attributes).withColumn("error", error)
 
     def fitted_squares(self, rows: DataFrame) -> list[float]:
         """The sum of squared errors that each of :meth:`stages` leaves of the fitted ``rows``.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.models.effects import fit_model
 from halfstar.sources.datasets import read_dataset
-from halfstar.sources.ratings import PAIR, history, prepared_history, with_features
+from halfstar.sources.ratings import PAIR, history, movie_features, with_features, with_rating_year
 from halfstar.storage.scratch import materialize_with, output_folder
 from halfstar.storage.tables import write_table
 
@@ -70,11 +70,12 @@ def approx_audience_sizes(
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the tail of the model's absolute error on the history, per year."""
-    rows = prepared_history(spark, data_dir)
+    rows = with_rating_year(history(spark, data_dir)).drop("rated_at")
+    catalog = movie_features(read_dataset(spark, data_dir, "movies"))
     shares = [percent / 100 for percent in ERROR_PERCENTILES]
     years = (
-        fit_model(rows)
-        .score(rows)
+        fit_model(rows, attributes=catalog)
+        .score(rows, catalog)
         .groupBy("rating_year")
         .agg(
             F.count("*").alias("n_ratings"),

@@ -15,8 +15,15 @@ from halfstar.models.factors import MOVIE
 from halfstar.operators import audiences, correlation
 from halfstar.operators.frames import small_table
 from halfstar.operators.taste_search import best_in_reach
-from halfstar.plans import experiments, experiments_sql, similarity, statistics, statistics_sql
-from tests import inputs
+from halfstar.plans import (
+    estimates,
+    experiments,
+    experiments_sql,
+    similarity,
+    statistics,
+    statistics_sql,
+)
+from tests import brute_force, inputs
 from tests.comparison import assert_matches_sql, rows_of
 
 RATINGS = 20_000
@@ -181,3 +188,15 @@ def test_users_are_counted_in_bounded_tasks(spark, metered, monkeypatch, tmp_pat
     folder = inputs.write_tables(tmp_path, ratings=ratings, movies=inputs.ODD_MOVIES)
     _, tasks = metered(lambda: assert_matches_sql(job(spark, folder), folder, sql))
     assert tasks.received.max() < 3000 and tasks.shuffled.sum() < 1.3 * RATINGS
+
+
+def test_error_quantiles_join_the_ratings_to_no_catalog(session, metered, dense_dir):
+    found, tasks = metered(lambda: rows_of(estimates.approx_error_quantiles(session, dense_dir)))
+    assert len(found) == 6 and tasks.shuffled.sum() < 4.5 * RATINGS
+    ratings = brute_force.history(dense_dir)
+    errors = (ratings.rating - brute_force.predict(ratings, ratings, [5] * 5)).abs()
+    for year, percent, n_ratings, error in found:
+        own = errors[ratings.rating_year == year]
+        assert n_ratings == len(own)
+        assert (own < error - 1e-9).mean() * 100 - 0.5 <= percent
+        assert (own <= error + 1e-9).mean() * 100 + 0.5 >= percent
