@@ -88,7 +88,7 @@ class EffectModel:
         error = F.col("rating") - F.col("prediction")
         return self.predict(rows, attributes).withColumn("error", error)
 
-    def fitted_squares(self, rows: DataFrame) -> list[float]:
+    def fitted_squares(self, rows: DataFrame, attributes: DataFrame | None = None) -> list[float]:
         """The sum of squared errors that each of :meth:`stages` leaves of the fitted ``rows``.
 
         A value's residuals sum to ``effect * (n + lam)``, so its effect takes ``effect ** 2 *
@@ -104,7 +104,7 @@ class EffectModel:
         if squares[-1] >= CANCELLATION * squares[0]:
             return squares
         errors = [F.sum(F.pow(F.col("rating") - prediction, 2)) for prediction in self.stages()]
-        return list(self.attach(rows).agg(*errors).first())
+        return list(self.attach(rows, attributes).agg(*errors).first())
 
     def as_table(self) -> DataFrame:
         """All effects as ``factor, factor_value, n_ratings, effect``; ``mu`` is factor 'mean'."""

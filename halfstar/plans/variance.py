@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import SECONDS_PER_DAY
 from halfstar.models.effects import MEAN, fit_model
-from halfstar.sources.ratings import PAIR, history, prepared_history
+from halfstar.sources.datasets import read_dataset
+from halfstar.sources.ratings import PAIR, history, movie_features, with_rating_year
 
 # A variance below this is rounding noise.
 NEGLIGIBLE_VARIANCE = 1e-12
@@ -16,7 +17,7 @@ NEGLIGIBLE_VARIANCE = 1e-12
 def variance_explained(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of the variation in the ratings each unregularized effect removes in turn."""
     share = F.when(F.col("varies"), 1 - F.col("residual_ss") / F.col("squares")[0])
-    return _stage_squares(prepared_history(spark, data_dir)).select(
+    return _stage_squares(spark, data_dir).select(
         "stage", "factor", "n_values", "residual_ss", share.alias("explained_share")
     )
 
@@ -33,7 +34,7 @@ def estimated_lambdas(spark: SparkSession, data_dir: str) -> DataFrame:
     beyond_chance = F.col("effect_ss") - (values - 1) * within
     between = F.try_divide(beyond_chance, n - F.col("squared_sizes") / n)
     return (
-        _stage_squares(prepared_history(spark, data_dir))
+        _stage_squares(spark, data_dir)
         .where("stage > 0")
         .select(
             "factor",
@@ -67,15 +68,17 @@ def rating_noise_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _stage_squares(rows: DataFrame) -> DataFrame:
+def _stage_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stage of the unregularized fit: the squares that it leaves and removes, and its sizes.
 
     Every row also has the ``squares`` of all stages and whether the rating ``varies`` at all.
     """
-    model = fit_model(rows, lam=0)
-    squares = [F.sum(F.pow(F.col("rating") - prediction, 2)) for prediction in model.stages()]
-    totals = model.attach(rows).agg(
-        F.array(*squares).alias("squares"), (F.min("rating") < F.max("rating")).alias("varies")
+    rows = with_rating_year(history(spark, data_dir))
+    catalog = movie_features(read_dataset(spark, data_dir, "movies"))
+    model = fit_model(rows, lam=0, attributes=catalog)
+    totals = rows.agg(
+        F.lit(model.fitted_squares(rows, catalog)).alias("squares"),
+        (F.min("rating") < F.max("rating")).alias("varies"),
     )
     stages = totals.select("*", F.posexplode("squares").alias("stage", "residual_ss"))
     sizes = model.as_table().groupBy("factor").agg(

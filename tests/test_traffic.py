@@ -22,6 +22,8 @@ from halfstar.plans import (
     similarity,
     statistics,
     statistics_sql,
+    variance,
+    variance_sql,
 )
 from tests import brute_force, inputs
 from tests.comparison import assert_matches_sql, rows_of
@@ -200,3 +202,8 @@ def test_error_quantiles_join_the_ratings_to_no_catalog(session, metered, dense_
         assert n_ratings == len(own)
         assert (own < error - 1e-9).mean() * 100 - 0.5 <= percent
         assert (own <= error + 1e-9).mean() * 100 + 0.5 >= percent
+
+
+def test_estimating_the_lambdas_shuffles_the_ratings_twice(tasks_of):
+    tasks = tasks_of(variance.estimated_lambdas, variance_sql.ESTIMATED_LAMBDAS)
+    assert tasks.shuffled.sum() < 2.5 * RATINGS
