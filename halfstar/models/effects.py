@@ -7,18 +7,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.models.factors import STANDARD_FACTORS, Factor
 from halfstar.operators.frames import small_table, union_all
-from halfstar.operators.joins import Facts, Side
+from halfstar.operators.joins import Facts, Side, broadcast_limit, with_share
 from halfstar.operators.totals import deviation_sum, pooled_mean, totals_by
 from halfstar.storage.scratch import materialize, materialize_with
 from halfstar.storage.tables import current_version, write_table
 
 DEFAULT_LAMBDA = 5.0
 MEAN = "mean"
+EFFECT_BYTES = 8
 # A difference below this share of what it was taken from has lost too many digits.
 CANCELLATION = 1e-2
 
@@ -182,7 +183,8 @@ def fit_with_lambdas(
     """Like :func:`fit_model`, with a lambda of its own for each factor.
 
     Once only coarse factors remain, the rows are rolled up to one per combination of them. The
-    standard model so reads the ratings three times: by movie, by user, and for the roll-up.
+    standard model so reads the ratings three times: by movie, by user, and for the roll-up. With
+    more ratings than effects could be broadcast, the last two share one read and one shuffle.
     """
     if min(lambdas.values()) < 0:
         raise ValueError("lambda must not be negative")
@@ -195,8 +197,16 @@ def fit_with_lambdas(
     described = _shrunk(totals.withColumn("residual", deviation_sum(mu)), lambdas[first])
     effects = {first: described.select(first.column, "n_ratings", "effect")}
 
-    ratings = Facts(_first_residuals(rows, mu, first.side(described), remaining))
-    level, pending = ratings, {}
+    is_large = (overall["n"] or 0) * EFFECT_BYTES > broadcast_limit(rows.sparkSession)
+    if is_large and _is_id_then_coarse(remaining) and remaining[0].column in rows.columns:
+        last_id = remaining.pop(0)
+        joined = Facts(with_share(rows, [last_id.column])).join(first.side(described))
+        joined = joined.withColumn("residual", F.col("rating") - F.lit(mu) - F.col("effect"))
+        effects[last_id], cells = _fit_and_roll_up(joined, last_id, lambdas[last_id], remaining)
+        ratings, level = None, Facts(cells)
+    else:
+        ratings = level = Facts(_first_residuals(rows, mu, first.side(described), remaining))
+    pending = {}
     while remaining:
         if level is ratings and len(remaining) > 1 and not any(f.is_id for f in remaining):
             level, pending = Facts(materialize(_residual_sums(level, pending, remaining))), {}
@@ -206,6 +216,44 @@ def fit_with_lambdas(
     return EffectModel(mu, overall["n"] or 0, lambdas, effects)
 
 
+def _is_id_then_coarse(factors: Sequence[Factor]) -> bool:
+    return len(factors) > 1 and factors[0].is_id and not any(f.is_id for f in factors[1:])
+
+
+def _fit_and_roll_up(
+    rows: DataFrame, factor: Factor, lam: float, coarse: Sequence[Factor]
+) -> tuple[DataFrame, DataFrame]:
+    """An id's effects, and the sums of what they leave per combination of the ``coarse`` factors.
+
+    The rows of an id meet in one task, which subtracts its effect on the spot. A frequent id comes
+    in shares instead, so it stays named in the sums and its effect is subtracted from those.
+    """
+    key, cell = factor.column, [each.column for each in coarse]
+    own, is_whole = Window.partitionBy(key, "_share"), F.isnull("_share")
+    effect = F.sum("residual").over(own) / (F.count("*").over(own) + lam)
+    marked = rows.select(
+        key,
+        *cell,
+        "residual",
+        F.when(is_whole, effect).alias("_explained"),
+        F.when(~is_whole, F.col(key)).alias("_frequent"),
+    )
+    sums = marked.groupingSets([[key], ["_frequent", *cell]], key, "_frequent", *cell).agg(
+        F.grouping(key).alias("_is_cell"),
+        F.count("*").alias("n"),
+        *[F.sum(name).alias(name) for name in ("residual", "_explained")],
+    )
+    sums = materialize(sums)
+    table = _shrunk(sums.where("_is_cell = 0").select(key, "n", "residual"), lam)
+
+    frequent = sums.dropna(subset="_frequent").groupBy("_frequent")
+    frequent = frequent.agg((F.sum("residual") / (F.sum("n") + lam)).alias("effect"))
+    left = F.col("residual") - F.coalesce("_explained", F.col("n") * F.col("effect"))
+    cells = sums.where("_is_cell = 1").join(F.broadcast(frequent), "_frequent", "left")
+    cells = cells.groupBy(*cell).agg(F.sum("n").alias("n"), F.sum(left).alias("residual"))
+    return materialize(table), materialize(cells)
+
+
 def _first_residuals(
     rows: DataFrame, mu: float | None, first: Side, remaining: Sequence[Factor]
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.frames import estimated_bytes, small_table
@@ -50,10 +50,14 @@ class Side:
         return is_tiny or fits_broadcast(self.table)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes of ``spark.sql.autoBroadcastJoinThreshold``."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    """Whether the table is within :func:`broadcast_limit`."""
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def measured(table: DataFrame) -> DataFrame:

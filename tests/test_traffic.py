@@ -207,3 +207,8 @@ def test_error_quantiles_join_the_ratings_to_no_catalog(session, metered, dense_
 def test_estimating_the_lambdas_shuffles_the_ratings_twice(tasks_of):
     tasks = tasks_of(variance.estimated_lambdas, variance_sql.ESTIMATED_LAMBDAS)
     assert tasks.shuffled.sum() < 2.5 * RATINGS
+
+
+def test_explaining_the_variance_stores_no_copy_of_the_ratings(tasks_of):
+    tasks = tasks_of(variance.variance_explained, variance_sql.VARIANCE_EXPLAINED)
+    assert tasks.stored.sum() < RATINGS / 10 and tasks.shuffled.sum() < 2.5 * RATINGS
