@@ -2,7 +2,7 @@
 
 Given the movie effects, each user's effect has a closed form. Substituting it leaves one linear
 system in the movie effects, which is solved by preconditioned conjugate gradients. A product with
-that system is two joins and two aggregations: from movies to users and back. Only scalars are
+that system goes from movies to users and back, over ratings that are packed once. Only scalars are
 collected, and every vector is a stored table.
 
 The system is diagonally dominant, so no effect is further from the optimum than the largest ratio
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import shrunk_mean
 from halfstar.models.factors import MOVIE, USER
+from halfstar.models.raters import Raters
 from halfstar.operators.joins import Facts
 from halfstar.operators.totals import deviation_sum, pooled_mean, totals_by
 from halfstar.storage.scratch import materialize, materialize_with
@@ -43,11 +44,12 @@ def fit_jointly(
     if lam <= 0:
         raise ValueError("the joint fit is unique only for a positive lambda")
     rows = Facts(ratings.select("user_id", "movie_id", "rating"))
-    users, overall = materialize_with(totals_by(ratings, "user_id"), mu=pooled_mean())
+    users, overall = materialize_with(totals_by(ratings, "user_id"), mu=pooled_mean(), n=F.sum("n"))
     mu = overall["mu"]
 
     system = _movie_system(rows, users, mu, lam)
-    solved, iterations, bound = _solve(rows, system, lam, tolerance, max_iterations)
+    raters = Raters(ratings, users, overall["n"] or 0)
+    solved, iterations, bound = _solve(raters, system, lam, tolerance, max_iterations)
     movies = solved.select("movie_id", "n_ratings", "effect")
 
     leftover = F.col("rating") - F.lit(mu) - F.col("effect")
@@ -70,7 +72,7 @@ def _movie_system(rows: Facts, users: DataFrame, mu: float | None, lam: float) -
 
 
 def _solve(
-    rows: Facts, movies: DataFrame, lam: float, tolerance: float, max_iterations: int
+    raters: Raters, movies: DataFrame, lam: float, tolerance: float, max_iterations: int
 ) -> tuple[DataFrame, int, float]:
     """Conjugate gradients from zero: the movies with their ``effect``, iterations, error bound."""
     effect, residual = F.col("effect"), F.col("residual")
@@ -87,7 +89,7 @@ def _solve(
             return movies, iterations, bound
 
         movies = movies.withColumn("direction", scaled + direction * (norm / previous_norm))
-        movies = _with_product(rows, movies, lam)
+        movies = _with_product(raters, movies, lam)
         movies, along = materialize_with(movies, curvature=F.sum(direction * product))
         step = norm / along["curvature"]
         moved = {"effect": effect + step * direction, "residual": residual - step * product}
@@ -95,11 +97,8 @@ def _solve(
         iterations, previous_norm = iterations + 1, norm
 
 
-def _with_product(rows: Facts, movies: DataFrame, lam: float) -> DataFrame:
+def _with_product(raters: Raters, movies: DataFrame, lam: float) -> DataFrame:
     """Add the system's matrix times ``direction``: its direct cost, less what the users absorb."""
-    by_user = rows.join(MOVIE.side(movies.select("movie_id", "direction"))).groupBy("user_id")
-    users = materialize(by_user.agg(shrunk_mean("direction", lam).alias("absorbed")))
-    by_movie = rows.join(USER.side(users)).groupBy("movie_id")
-    absorbed = by_movie.agg(F.sum("absorbed").alias("absorbed"))
+    absorbed = raters.absorbed(movies, "direction", lam)
     product = (F.col("n_ratings") + lam) * F.col("direction") - F.col("absorbed")
     return movies.join(absorbed, "movie_id").withColumn("product", product).drop("absorbed")

@@ -10,8 +10,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.models import raters
 from halfstar.models.effects import fit_model
 from halfstar.models.factors import MOVIE
+from halfstar.models.joint import fit_jointly
 from halfstar.operators import audiences, correlation
 from halfstar.operators.frames import small_table
 from halfstar.operators.taste_search import best_in_reach
@@ -25,6 +27,7 @@ from halfstar.plans import (
     variance,
     variance_sql,
 )
+from halfstar.sources.ratings import history
 from tests import brute_force, inputs
 from tests.comparison import assert_matches_sql, rows_of
 
@@ -212,3 +215,18 @@ def test_estimating_the_lambdas_shuffles_the_ratings_twice(tasks_of):
 def test_explaining_the_variance_stores_no_copy_of_the_ratings(tasks_of):
     tasks = tasks_of(variance.variance_explained, variance_sql.VARIANCE_EXPLAINED)
     assert tasks.stored.sum() < RATINGS / 10 and tasks.shuffled.sum() < 2.5 * RATINGS
+
+
+def test_the_steps_of_a_joint_fit_shuffle_no_rating_as_a_row(
+    session, metered, monkeypatch, dense_dir
+):
+    def effects():
+        fit = fit_jointly(history(session, dense_dir), 5, 0, max_iterations=2)
+        return np.array(rows_of(fit.movies))
+
+    packed, tasks = metered(effects)
+    assert tasks.shuffled.sum() < 2.5 * RATINGS
+    # The busiest user is now too large for a pack, and the others fill several on each shelf.
+    monkeypatch.setattr(raters, "PACK_ROWS", 3000)
+    monkeypatch.setattr(raters, "MIN_SHELF_ROWS", 10_000)
+    assert np.allclose(effects(), packed, rtol=0, atol=1e-9)
