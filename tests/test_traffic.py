@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.models import raters
+from halfstar.models import raters, user_blocks
 from halfstar.models.effects import fit_model
 from halfstar.models.factors import MOVIE
 from halfstar.models.joint import fit_jointly
@@ -230,3 +230,15 @@ def test_the_steps_of_a_joint_fit_shuffle_no_rating_as_a_row(
     monkeypatch.setattr(raters, "PACK_ROWS", 3000)
     monkeypatch.setattr(raters, "MIN_SHELF_ROWS", 10_000)
     assert np.allclose(effects(), packed, rtol=0, atol=1e-9)
+
+
+def test_the_totals_of_a_movie_are_not_sent_to_every_block(session, metered, monkeypatch):
+    cores = session.sparkContext.defaultParallelism
+    monkeypatch.setattr(user_blocks, "MIN_BLOCK_ROWS", 100)
+    monkeypatch.setattr(user_blocks, "MAX_BLOCK_ROWS", 500)
+    rows = session.range(4000 * cores, numPartitions=1).selectExpr(
+        "id AS user_id", "id % 200 AS movie_id", "3D AS rating", "int(id % 19) AS part"
+    )
+    blocks = user_blocks.UserBlocks(rows, 19, [])
+    table, tasks = metered(lambda: blocks.table)
+    assert table.count() == 8 * cores and tasks.shuffled.sum() < 1.5 * rows.count()
