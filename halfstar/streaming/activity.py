@@ -14,7 +14,7 @@ from halfstar.sources.datasets import SCHEMAS
 from halfstar.storage.scratch import output_folder
 from halfstar.streaming.runner import CATCH_UP, Intake, message_stream, run_stream
 from halfstar.streaming.sinks import AppendTable, ChangeLog, KeyedTable
-from halfstar.streaming.state import SITTINGS, changed_sittings, rating_changes
+from halfstar.streaming.state import COUNTED, SITTINGS, changed_sittings, rating_changes, recounted
 
 WINDOW_DAYS = 7
 LIST_LENGTH = 10
@@ -33,12 +33,16 @@ def stream_current_movie_means(
     folder = output_folder(spark, out_dir)
     columns = "movie_id BIGINT, n_users BIGINT, n_replaced BIGINT, mean_rating DOUBLE"
     means = ChangeLog(spark, f"{folder}/live_movie_means", columns, ["movie_id"])
-    current = rating_changes(message_stream(spark, data_dir, intake)).groupBy("movie_id").agg(
-        F.sum("n_users").alias("n_users"),
-        F.sum("n_replaced").alias("n_replaced"),
-        (F.sum("stars") / F.sum("n_users")).alias("mean_rating"),
-    )
-    run_stream(current, means.upsert, f"{folder}/checkpoints/live_movie_means", intake)
+    counted = ChangeLog(spark, f"{folder}/counted_ratings", COUNTED, ["user_id", "movie_id"])
+
+    def update(changes: DataFrame, batch_id: int) -> None:
+        if not changes.isEmpty():
+            totals = counted.upsert(recounted(changes), batch_id).where("user_id IS NULL")
+            figures = "n - n_users AS n_replaced", "stars / n_users AS mean_rating"
+            means.upsert(totals.selectExpr("movie_id", "n_users", *figures), batch_id)
+
+    stream = rating_changes(message_stream(spark, data_dir, intake), counted.stream())
+    run_stream(stream, update, f"{folder}/checkpoints/live_movie_means", intake, feeds_itself=True)
     return means.read()
 
 

@@ -14,18 +14,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import MapState
 
+from halfstar.operators.frames import union_all
+
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Of two ratings by one user of one movie, the one that is greater in these fields counts.
-PRECEDENCE = ("is_dated", "rated_at", "message_id", "rating")
-RATING = "is_dated BOOLEAN, rated_at BIGINT, message_id BIGINT, rating DOUBLE"
-RATING_CHANGES = "movie_id BIGINT, n_users BIGINT, n_replaced BIGINT, stars DOUBLE"
+PRECEDENCE = ("rated_at", "message_id", "rating")
+# What ``n`` messages of a user add to a movie's totals; with a null user, those totals themselves.
+COUNTED = "user_id BIGINT, movie_id BIGINT, n BIGINT, n_users BIGINT, stars DOUBLE"
 SITTINGS = (
     "user_id BIGINT, first_rated_at BIGINT, last_rated_at BIGINT, "
     "n_ratings BIGINT, n_movies BIGINT, mean_rating DOUBLE"
@@ -33,26 +35,38 @@ SITTINGS = (
 SLOT_TOTALS = "first BIGINT, last BIGINT, n BIGINT, stars DOUBLE"
 
 
-def rating_changes(messages: DataFrame) -> DataFrame:
-    """Per batch, user and movie, the amounts by which the totals of the movie's ratings move.
+def rating_changes(messages: DataFrame, counted: DataFrame) -> DataFrame:
+    """Per batch, each pair and movie with new messages: ``n``, ``rating`` and its ``old`` count.
 
     A user's current rating is their latest, undated ones first, and then their highest message.
+    An aggregate gives only new values, so it is also fed what :func:`recounted` made of earlier
+    batches, as the stream ``counted``. It must be run as a stream that feeds itself.
     """
+    pair_and_movie = F.explode(F.array("user_id", F.lit(None))).alias("user_id")
+    new = messages.select(pair_and_movie, "movie_id", F.struct(*PRECEDENCE).alias("message"))
+    old = counted.select("user_id", "movie_id", F.struct("n", "n_users", "stars").alias("old"))
+    # Counts only rise, so the greatest old value is the newest.
+    states = union_all([new, old]).groupBy("user_id", "movie_id").agg(
+        F.count("message").alias("n"),
+        F.max("message")["rating"].alias("rating"),
+        F.max("old").alias("old"),
+    )
+    return states.where(F.col("n") > F.zeroifnull("old.n"))
 
-    def newest_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ordered = pa.table(batch).sort_by([(name, "ascending") for name in PRECEDENCE])
-            pairs = ordered.group_by(["user_id", "movie_id"], use_threads=False)
-            lasts = [(name, "last") for name in PRECEDENCE]
-            newest = pairs.aggregate([*lasts, ([], "count_all")])
-            yield from newest.rename_columns([*batch.column_names, "n"]).to_batches()
-
-    ratings = messages.withColumn("is_dated", F.isnotnull("rated_at")).fillna(0, ["rated_at"])
-    combined = ratings.select("user_id", "movie_id", *PRECEDENCE).mapInArrow(
-        newest_in_task, f"user_id BIGINT, movie_id BIGINT, {RATING}, n BIGINT"
+
+def recounted(changes: DataFrame) -> DataFrame:
+    """The rows of ``COUNTED`` for one batch of :func:`rating_changes`."""
+    is_pair = F.isnotnull("user_id")
+
+    def moved(name: str, current: Column) -> Column:
+        old = F.zeroifnull(f"old.{name}")
+        return F.sum(F.when(is_pair, current - old).otherwise(old)).alias(name)
+
+    movies = changes.groupBy("movie_id").agg(
+        F.max("n").alias("n"), moved("n_users", F.lit(1)), moved("stars", F.col("rating"))
     )
-    by_pair = combined.groupBy("user_id", "movie_id")
-    return by_pair.transformWithState(_CurrentRating(), RATING_CHANGES, "Update", "None")
+    own = "user_id", "movie_id", "n", "1L AS n_users", "rating AS stars"
+    return union_all([changes.where(is_pair).selectExpr(*own), movies])
 
 
 def changed_sittings(messages: DataFrame, gap_seconds: int) -> DataFrame:
@@ -77,22 +91,6 @@ def changed_sittings(messages: DataFrame, gap_seconds: int) -> DataFrame:
     return by_user.transformWithState(_Sittings(gap_seconds), SITTINGS, "Update", "None")
 
 
-class _CurrentRating(StatefulProcessor):
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.current = handle.getValueState("current", RATING)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        # Spark logs a warning whenever a missing value is fetched.
-        old = tuple(self.current.get()) if self.current.exists() else ()
-        new, messages = old, 0
-        for _, _, *rating, count in rows:
-            new, messages = max(new, tuple(rating)), messages + count
-        if new != old:
-            self.current.update(new)
-        joined, stars = (0, new[-1] - old[-1]) if old else (1, new[-1])
-        yield Row(movie_id=key[1], n_users=joined, n_replaced=messages - joined, stars=stars)
-
-
 class _Slot(NamedTuple):
     """Ratings in one slot of time as long as the gap always belong to the same sitting.
 

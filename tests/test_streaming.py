@@ -22,7 +22,7 @@ from halfstar.streaming import activity, ingest, modelling, results_sql, runner,
 from halfstar.streaming.runner import Intake
 from halfstar.streaming.sinks import AppendTable, KeyedTable
 from tests import brute_force, inputs
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, plan_of, rows_of
 
 FEED_STREAMS = {
     ingest.stream_prepare_feed: results_sql.PREPARED_FEED,
@@ -224,6 +224,14 @@ def test_messages_in_any_order_bridge_sittings_and_replace_ratings(spark, tmp_pa
     assert_matches_sql(job(spark, folder, None, intake), folder, FEED_STREAMS[job])
 
 
+def test_live_means_call_no_python_for_their_keys(spark, odd_dir, monkeypatch):
+    streams = []
+    monkeypatch.setattr(activity, "run_stream", lambda stream, *_, **__: streams.append(stream))
+    activity.stream_current_movie_means(spark, odd_dir)
+    plan = plan_of(streams[0])
+    assert "StateStoreSave" in plan and "PySpark" not in plan and "Arrow" not in plan
+
+
 @pytest.mark.parametrize(
     "job",
     [
