@@ -6,18 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_date
+from halfstar.operators.frames import piece_count
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import top_k
 from halfstar.operators.totals import pooled_mean, totals_by
 from halfstar.session import concurrently
 from halfstar.sources.datasets import SCHEMAS
-from halfstar.storage.scratch import output_folder
+from halfstar.storage.scratch import output_folder, temporarily_stored
 from halfstar.streaming.runner import CATCH_UP, Intake, message_stream, run_stream
 from halfstar.streaming.sinks import AppendTable, ChangeLog, KeyedTable
 from halfstar.streaming.state import COUNTED, SITTINGS, changed_sittings, rating_changes, recounted
 
 WINDOW_DAYS = 7
 LIST_LENGTH = 10
+# The daily counts that one task turns into weeks.
+MIN_PIECE_ROWS, MAX_PIECE_ROWS = 20_000, 150_000
 SESSION_GAP_SECONDS = 1800
 GRACE_SECONDS = 3600
 
@@ -73,17 +76,25 @@ def stream_trending_movies(
     window_start = F.explode(starts).alias("window_start")
     window_days = F.array(*[F.date_add("window_start", ahead) for ahead in range(WINDOW_DAYS)])
 
-    def update(changed: DataFrame, batch_id: int) -> None:
-        touched = days.upsert(changed, batch_id).select(window_start).distinct()
+    def top_lists(touched: DataFrame, batch_id: int) -> DataFrame:
         needed = touched.select(F.explode(window_days).alias("day"))
-        counts = days.read(before=batch_id + 1, having=needed).select("*", window_start)
+        counts = days.read(before=batch_id + 1, having=needed)
+        # A movie has one row a day, so pieces of whole movies are even, and hold whole weeks.
+        pieces = piece_count(spark, counts.count(), MIN_PIECE_ROWS, MAX_PIECE_ROWS)
         weeks = (
-            lookup(counts, touched, ["window_start"], "left_semi", few_keys=True)
+            counts.repartition(pieces, "movie_id")
+            .select("*", window_start)
             .groupBy("window_start", "movie_id")
             .agg(F.sum("n").alias("n_ratings"), pooled_mean().alias("mean_rating"))
         )
-        lists = top_k(weeks, ["window_start"], [F.desc("n_ratings"), "movie_id"], LIST_LENGTH)
-        trending.upsert(lists, batch_id)
+        weeks = lookup(weeks, touched, ["window_start"], "left_semi", few_keys=True)
+        return top_k(weeks, ["window_start"], [F.desc("n_ratings"), "movie_id"], LIST_LENGTH)
+
+    def update(changed: DataFrame, batch_id: int) -> None:
+        windows = days.upsert(changed, batch_id).select("day").distinct().select(window_start)
+        # Stored, the few windows are known to be small enough to broadcast.
+        with temporarily_stored(spark, windows.distinct()) as touched:
+            trending.upsert(top_lists(touched, batch_id), batch_id)
 
     day = utc_date(F.col("rated_at")).alias("day")
     daily = totals_by(_dated_messages(spark, data_dir, intake), day, "movie_id")

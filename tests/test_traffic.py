@@ -28,6 +28,7 @@ from halfstar.plans import (
     variance_sql,
 )
 from halfstar.sources.ratings import history
+from halfstar.streaming import activity, results_sql
 from tests import brute_force, inputs
 from tests.comparison import assert_matches_sql, rows_of
 
@@ -242,3 +243,11 @@ def test_the_totals_of_a_movie_are_not_sent_to_every_block(session, metered, mon
     blocks = user_blocks.UserBlocks(rows, 19, [])
     table, tasks = metered(lambda: blocks.table)
     assert table.count() == 8 * cores and tasks.shuffled.sum() < 1.5 * rows.count()
+
+
+def test_daily_counts_become_weeks_only_after_their_last_shuffle(session, metered, tmp_path):
+    feed = [(n, inputs.instant(0), 1, n, 1.0 + n % 5, n % 3 * 86_400) for n in range(5000)]
+    folder, job = inputs.write_tables(tmp_path, rating_feed=feed), activity.stream_trending_movies
+    found, tasks = metered(lambda: job(session, folder))
+    assert_matches_sql(found, folder, results_sql.TRENDING_MOVIES)
+    assert max(tasks.shuffled.max(), tasks.received.max()) < 1.5 * len(feed)
