@@ -76,11 +76,12 @@ def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = history(spark, data_dir)
     catalog = read_dataset(spark, data_dir, "movies").select("movie_id", "genres")
     movies = totals_by(ratings, "movie_id").join(catalog, "movie_id", "left")
-    audience = lookup(ratings, catalog, ["movie_id"]).select("genres", "user_id").distinct()
+    with_genres = partial(lookup, table=catalog, keys=["movie_id"])
+    audience = audience_totals(ratings, with_genres, F.struct("genres")).select("genres", "n_users")
     stats = union_all([movies, audience]).groupBy("genres").agg(
         F.sum("n").alias("n_ratings"),
         F.count("movie_id").alias("n_movies"),
-        F.count("user_id").alias("n_users"),
+        F.sum("n_users").alias("n_users"),
         pooled_mean().alias("mean_rating"),
     )
     stats, totals = materialize_with(stats, ratings=F.sum("n_ratings"))

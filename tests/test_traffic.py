@@ -185,6 +185,7 @@ def test_a_perfect_fit_leaves_no_rounding_noise_in_its_squares(spark):
     ("job", "sql"),
     [
         pytest.param(statistics.year_cube, statistics_sql.YEAR_CUBE, id="years"),
+        pytest.param(statistics.genre_rating_stats, statistics_sql.GENRE_RATING_STATS, id="genres"),
     ],
 )
 def test_users_are_counted_in_bounded_tasks(spark, metered, monkeypatch, tmp_path, job, sql):
