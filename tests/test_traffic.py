@@ -16,12 +16,14 @@ from halfstar.models.factors import MOVIE
 from halfstar.models.joint import fit_jointly
 from halfstar.operators import audiences, correlation
 from halfstar.operators.frames import small_table
+from halfstar.operators.sampling import assign_folds
 from halfstar.operators.taste_search import best_in_reach
 from halfstar.plans import (
     estimates,
     experiments,
     experiments_sql,
     similarity,
+    splits,
     statistics,
     statistics_sql,
     variance,
@@ -252,3 +254,16 @@ def test_daily_counts_become_weeks_only_after_their_last_shuffle(session, metere
     found, tasks = metered(lambda: job(session, folder))
     assert_matches_sql(found, folder, results_sql.TRENDING_MOVIES)
     assert max(tasks.shuffled.max(), tasks.received.max()) < 1.5 * len(feed)
+
+
+def test_train_rows_reach_their_folds_without_tickets(spark, metered, dense_dir):
+    def folds(rows):
+        dealt = assign_folds(rows, splits.rating_draw("fold"), 5)
+        found, tasks = metered(lambda: rows_of(dealt))
+        return found, tasks.shuffled_bytes.sum() / tasks.shuffled.sum()
+
+    train = splits.Holdouts(spark, dense_dir).train_ratings
+    found, row_bytes = folds(train)
+    assert found == folds(train.select("user_id", "movie_id", "rating", "rated_at"))[0]
+    # A ticket alone has 16 bytes.
+    assert row_bytes < 16
