@@ -22,6 +22,8 @@ from halfstar.plans import (
     estimates,
     experiments,
     experiments_sql,
+    selection,
+    selection_sql,
     similarity,
     splits,
     statistics,
@@ -267,3 +269,12 @@ def test_train_rows_reach_their_folds_without_tickets(spark, metered, dense_dir)
     assert found == folds(train.select("user_id", "movie_id", "rating", "rated_at"))[0]
     # A ticket alone has 16 bytes.
     assert row_bytes < 16
+
+
+def test_the_leaderboard_fits_nothing_apart_from_its_blocks(session, monkeypatch, dense_dir):
+    def refused(*arguments):
+        pytest.fail("a separate fit shuffles the ratings again")
+
+    monkeypatch.setattr("halfstar.models.effects.fit_with_lambdas", refused)
+    board = selection.model_leaderboard(session, dense_dir)
+    assert_matches_sql(board, dense_dir, selection_sql.MODEL_LEADERBOARD)
